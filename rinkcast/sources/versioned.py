@@ -1,0 +1,100 @@
+"""Parquet tables that are updated by adding a folder, never by rewriting an earlier one.
+
+Each change goes to ``version=N`` and counts only once Spark has committed it. A job that stops
+halfway therefore leaves the table as it was, and readers are never disturbed. One job at a time
+may write to a table.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
+
+from rinkcast.operators.rows import latest_per_key
+from rinkcast.sources import folders
+
+
+@dataclass(frozen=True)
+class _VersionedTable:
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def versions(self, after: int = -1) -> list[int]:
+        """The committed versions, oldest first."""
+        numbers = folders.partition_numbers(self.spark, self.path, "version")
+        return [n for n in numbers if n > after and folders.is_committed(self.spark, self._at(n))]
+
+    def _at(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("version", LongType())])
+        reader, parts = self.spark.read.schema(schema), list(parts)
+        return (reader.option("basePath", self.path) if parts else reader).parquet(*parts)
+
+
+@dataclass(frozen=True)
+class Snapshots(_VersionedTable):
+    """A table in which each version replaces all rows."""
+
+    def publish(self, rows: DataFrame, version: int) -> None:
+        """Store ``rows`` as a version. A restarted job may store the newest one again."""
+        rows.write.parquet(self._at(version), mode="overwrite")
+
+    def read(self) -> DataFrame:
+        """The newest version."""
+        return self._scan(map(self._at, self.versions()[-1:])).drop("version")
+
+
+@dataclass(frozen=True)
+class SeasonVersions(_VersionedTable):
+    """A table in which a version replaces whole seasons, all at once. Reading needs no shuffle."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the seasons that occur in them."""
+        version = max(folders.partition_numbers(self.spark, self.path, "version"), default=-1) + 1
+        rows.hint("rebalance", "season").write.partitionBy("season").parquet(self._at(version))
+
+    def read(self) -> DataFrame:
+        """Every season as its newest version holds it."""
+        newest = {
+            season: f"{folder}/season={season}"
+            for folder in map(self._at, self.versions())
+            for season in folders.partition_numbers(self.spark, folder, "season")
+        }
+        return self._scan(newest.values()).selectExpr(*self.schema.names)
+
+
+@dataclass(frozen=True)
+class UpsertTable(_VersionedTable):
+    """A table with one row per key, in which a version costs only the rows that it brings."""
+
+    keys: Sequence[str]
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Insert or replace ``rows``, one per key. Higher versions win.
+
+        Repeating the newest version with the same rows, as a restarted job does, changes nothing.
+        """
+        rows.write.parquet(self._at(version), mode="overwrite")
+
+    def read(self) -> DataFrame:
+        """The newest row of every key."""
+        snapshots = self._snapshots
+        compacted = snapshots.versions()[-1:]
+        rows = self._scan(map(self._at, self.versions(*compacted)))
+        if compacted:
+            rows = rows.unionByName(snapshots._scan(map(snapshots._at, compacted)))
+        return latest_per_key(rows, self.keys, ["version"]).selectExpr(*self.schema.names)
+
+    def compact(self) -> None:
+        """Store the current rows as a snapshot, so that readers can skip all versions so far."""
+        changes = self.versions(*self._snapshots.versions()[-1:])
+        if changes:
+            self._snapshots.publish(self.read(), changes[-1])
+
+    @property
+    def _snapshots(self) -> Snapshots:
+        return Snapshots(self.spark, f"{self.path}/snapshots", self.schema)
