@@ -1,23 +1,45 @@
-"""Random hold-out splits that depend on an example's key and a seed, never on data layout."""
+"""Random draws that depend on an example's key and a seed, never on the data's layout.
 
-import zlib
+The arithmetic is the same for a Spark column and a NumPy array, so a query and a training task
+always agree on which examples are held out.
+"""
 
+import hashlib
+from typing import NamedTuple, TypeVar
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HELD_OUT_ONE_IN = 4
+HELD_OUT_SHARE = 0.25
+
+_PRIME = 2**31 - 1
+
+Ids = TypeVar("Ids", Column, np.ndarray)
 
 
 def derive_seed(*parts: object) -> int:
-    """A seed of its own for whatever the parts name, the same in every process."""
-    return zlib.crc32("/".join(map(str, parts)).encode())
+    """A positive seed of its own for whatever the parts name, the same in every process."""
+    digest = hashlib.sha256("/".join(map(str, parts)).encode()).digest()
+    return int.from_bytes(digest, "big") % (_PRIME - 1) + 1
 
 
 def example_id(*keys: str) -> Column:
-    """The number that stands for an example in every random draw."""
-    return F.xxhash64(*keys).alias("example_id")
+    """The number that stands for an example in every draw. It need not be unique."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_PRIME)).alias("example_id")
+
+
+def uniform(ids: Ids, seed: int) -> Ids:
+    """A number in [0, 1) per example id, unrelated to the numbers under other seeds."""
+    return (ids * derive_seed(seed, "slope") + derive_seed(seed, "offset")) % _PRIME / _PRIME
+
+
+class Draw(NamedTuple):
+    """One model's randomness: its seed, and the share of the examples that it doesn't train on."""
 
+    seed: int
+    held_out_share: float = HELD_OUT_SHARE
 
-def is_held_out(seed: int | Column) -> Column:
-    """Whether the split with this seed puts a row's ``example_id`` in its held-out quarter."""
-    return F.pmod(F.xxhash64("example_id", F.lit(seed).cast("long")), F.lit(_HELD_OUT_ONE_IN)) == 0
+    def holds_out(self, ids: Ids) -> Ids:
+        """Whether each example is held out."""
+        return uniform(ids, self.seed) < self.held_out_share

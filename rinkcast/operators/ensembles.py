@@ -43,6 +43,14 @@ def mean_over_files(
     return sized.withColumn("forecast", F.col("total") / F.col("n_files"))
 
 
+def mean_over_members(predictions: DataFrame, n_members: int) -> DataFrame:
+    """Per player, how many members scored them, and their sum divided by all ``n_members``."""
+    return predictions.groupBy("player_id", "display_name").agg(
+        F.count("*").cast("int").alias("n_members"),
+        (prediction_total() / n_members).alias("prediction"),
+    )
+
+
 def combine_run(predictions: DataFrame) -> DataFrame:
     """The forecast of one run's files as ``prediction`` per id and name."""
     player = ["player_id", "player_name"]

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from rinkcast.operators.histories import lagged
 from rinkcast.operators.one_hot import Vocabulary
 from rinkcast.operators.pivot import METRIC_ARRAYS, WIDE_METRICS, fill_missing_situations
+from rinkcast.operators.rows import with_computed
 from rinkcast.schemas import BOX_CATEGORIES
 
 _COUNT_FEATURES = ("games_played", *BOX_CATEGORIES)
 
 
+def _integers(values: Sequence[int]) -> Column:
+    """An array literal as one text that is folded once, not thousands of nodes in the plan."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast("array<int>")
+
+
 def season_feature_names(vocabulary: Vocabulary) -> list[str]:
     """The names of the elements of a season's ``vector``."""
     return [*_COUNT_FEATURES, *WIDE_METRICS, *vocabulary.names]
@@ -35,11 +41,21 @@ def feature_array(season_names: Sequence[str], lookback: int) -> Column:
     width = len(season_names)
     unsorted = [lagged(name, lag) for lag in range(lookback) for name in season_names]
     order = sorted(range(len(unsorted)), key=unsorted.__getitem__)
-    # One text literal, folded once, in place of thousands of literal nodes in the plan.
-    slots = F.split(F.lit(" ".join(map(str, order))), " ").cast("array<int>")
 
     def value(slot: Column) -> Column:
         candidates = [F.get(lagged("vector", lag), slot - lag * width) for lag in range(lookback)]
         return F.coalesce(*candidates, F.lit(0.0))
 
-    return F.transform(slots, value)
+    return F.transform(_integers(order), value)
+
+
+def reordered_features(rows: DataFrame, names: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """Rearrange ``features`` from one list of names to another; one it lacks becomes 0."""
+    if list(names) == list(wanted):
+        return rows
+    slots = {name: at for at, name in enumerate(names)}
+    picked = F.transform(
+        _integers([slots.get(name, -1) for name in wanted]),
+        lambda slot: F.coalesce(F.get("given", slot), F.lit(0.0)),
+    )
+    return with_computed(rows, given=F.col("features")).withColumn("features", picked).drop("given")

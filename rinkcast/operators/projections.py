@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkcast.operators.histories import lagged, latest_histories
 from rinkcast.operators.rows import join_null_safe
+from rinkcast.operators.seasons import display_name
 from rinkcast.operators.standings import with_season_length
 from rinkcast.settings import FULL_SCHEDULE_GAMES, LOOKBACKS
 
@@ -23,8 +24,10 @@ def trailing_mean_forecast(seasons: DataFrame, last_season: int) -> DataFrame:
         return F.when(F.col("span") >= lookback, total / lookback).otherwise(0.0)
 
     total = sum(map(member, LOOKBACKS))
-    return latest_histories(seasons, ["points"], last_season).select(
+    labelled = seasons.select("*", display_name())
+    return latest_histories(labelled, ["points", "display_name"], last_season).select(
         "player_id",
+        F.col(lagged("display_name", 0)).alias("display_name"),
         F.col("span").alias("n_members"),
         (total / len(LOOKBACKS)).alias("prediction"),
         (total / F.col("span")).alias("available_mean"),
@@ -39,15 +42,15 @@ def healthy_season_forecast(seasons: DataFrame, last_season: int) -> DataFrame:
     Players are those of ``last_season``; one without a usable record gets the position's rate.
     """
     age = last_season - F.col("season")
-    recent = seasons.where(age.between(0, len(RECENCY_WEIGHTS) - 1))
+    recent = seasons.where(F.col("season").between(last_season - len(RECENCY_WEIGHTS) + 1, last_season))
     games, points = F.col("games_played"), F.col("points")
     weight = F.when((games > 0) & points.isNotNull(), F.get(F.lit(list(RECENCY_WEIGHTS)), age))
     records = (
-        with_season_length(recent.select("player_id", "season", "pos", games, points))
+        with_season_length(recent.select("player_id", "season", "pos", games, points, display_name()))
         .groupBy("player_id")
         .agg(
             F.max("season").alias("season"),
-            F.max_by("pos", "season").alias("pos"),
+            *(F.max_by(name, "season").alias(name) for name in ("pos", "display_name")),
             F.sum(games).alias("games_played"),
             F.sum(F.col("season_length") - games).alias("games_missed"),
             F.sum(weight * games).alias("games"),
@@ -62,6 +65,7 @@ def healthy_season_forecast(seasons: DataFrame, last_season: int) -> DataFrame:
     rate = (points + PRIOR_GAMES * F.col("usual_rate")) / (F.col("games") + PRIOR_GAMES)
     return join_null_safe(records, positions, ["pos"]).select(
         "player_id",
+        "display_name",
         "games_played",
         "games_missed",
         rate.alias("points_per_game"),

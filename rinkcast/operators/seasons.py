@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.scoring import weighted_sum
@@ -81,12 +81,14 @@ def changed_points(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def display_name() -> Column:
+    """A season row's label, which is the player's current one if it is their latest row."""
+    return display_label(*map(F.col, ("player_name", "team", "season", "pos"))).alias("display_name")
+
+
 def directory_entries(rows: DataFrame, *carried: str) -> DataFrame:
     """Turn rows that each describe one player into directory entries."""
-    label = display_label(*map(F.col, ("player_name", "team", "season", "pos")))
-    return rows.select(
-        "player_id", F.col("season").alias("last_season"), label.alias("display_name"), *carried
-    )
+    return rows.select("player_id", F.col("season").alias("last_season"), display_name(), *carried)
 
 
 def build_directory(seasons: DataFrame) -> DataFrame:

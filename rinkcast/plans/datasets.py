@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.metrics import in_seasons
@@ -19,13 +19,19 @@ from rinkcast.operators.features import (
 )
 from rinkcast.operators.one_hot import Vocabulary
 from rinkcast.operators.ordinal import CodeBook
-from rinkcast.operators.seasons import attach_metrics, build_directory
+from rinkcast.operators.seasons import attach_metrics, display_name
 from rinkcast.plans.archive import Archive
 from rinkcast.schemas import BOX_COUNTS, METRICS
 from rinkcast.session import materialize
 from rinkcast.settings import LOOKBACKS
 
 
+def _latest(rows: DataFrame, last_season: int, features: Column) -> DataFrame:
+    """The histories to forecast from. Their newest season gives the current display name."""
+    label = F.col(histories.lagged("display_name", 0)).alias("display_name")
+    return rows.where(F.col("season") == last_season).select("player_id", label, features)
+
+
 @dataclass(frozen=True)
 class PlayerPanel:
     """The season table and every player's full-width histories, each computed once."""
@@ -51,17 +57,16 @@ class PlayerPanel:
         vocabulary = Vocabulary.fit(scored.where(in_seasons(settings.training_seasons)))
         needed = in_seasons(settings.seasons[-max_lookback:] if latest_only else settings.seasons)
         wide = attach_metrics(scored.where(needed), archive.pivoted.accepted.where(needed))
-        rows = histories.player_histories(
-            with_season_vector(wide, vocabulary), ["vector"], max_lookback
-        )
+        vectors = with_season_vector(wide, vocabulary).select("*", display_name())
+        rows = histories.player_histories(vectors, ["vector", "display_name"], max_lookback)
         if latest_only:
             rows = rows.where(F.col("season") == settings.last_season)
         return cls(scored.drop("variant"), materialize(rows), vocabulary, settings.last_season)
 
-    @property
-    def directory(self) -> DataFrame:
-        """Every player's current display name."""
-        return build_directory(self.seasons)
+    def example_counts(self) -> dict[int, int]:
+        """The number of examples of every lookback."""
+        counts = [F.count_if(F.col("span") >= lookback) for lookback in LOOKBACKS]
+        return dict(zip(LOOKBACKS, self.histories.dropna(subset="label").select(*counts).first()))
 
     def dataset(self, lookback: int) -> Dataset:
         """Examples keyed by ``player_id`` and ``season``, and latest rows by ``player_id``."""
@@ -71,8 +76,8 @@ class PlayerPanel:
         keys = ("player_id", "season")
         return Dataset(
             feature_names(season_names, lookback),
-            rows.dropna(subset="label").select(*keys, example_id(*keys), features, "label"),
-            rows.where(F.col("season") == self.last_season).select("player_id", features),
+            rows.dropna(subset="label").select(*keys, "span", example_id(*keys), features, "label"),
+            _latest(rows, self.last_season, features),
         )
 
     def datasets(self) -> Mapping[int, Dataset]:
@@ -80,6 +85,20 @@ class PlayerPanel:
         return {lookback: self.dataset(lookback) for lookback in LOOKBACKS}
 
 
+def summary_dataset(archive: Archive) -> Dataset:
+    """One-season histories with only games and the scoring categories as features."""
+    names = histories.SUMMARY_COLUMNS
+    vector = F.array(*names).cast("array<double>").alias("vector")
+    seasons = archive.seasons.select("*", vector, display_name())
+    rows = materialize(histories.player_histories(seasons, ["vector", "display_name"], 1))
+    features = feature_array(names, 1).alias("features")
+    return Dataset(
+        feature_names(names, 1),
+        rows.dropna(subset="label").select(example_id("player_id", "season"), features, "label"),
+        _latest(rows, archive.settings.last_season, features),
+    )
+
+
 def name_key_datasets(archive: Archive, folder: str) -> Mapping[int, Dataset]:
     """Each lookback's dataset keyed by ``name_key``, with ordinal codes as features.
 

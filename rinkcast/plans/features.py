@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.functions.metrics import in_seasons, is_season_total
-from rinkcast.functions.splits import derive_seed, example_id, is_held_out
+from rinkcast.functions.splits import Draw, derive_seed, example_id
 from rinkcast.operators import histories, name_keys
 from rinkcast.operators.arrays import spread_arrays
 from rinkcast.operators.evaluation import metric_correlations
@@ -43,7 +43,8 @@ def _store_lookbacks(panel: PlayerPanel, folder: str, labelled: bool) -> None:
 
     def store(lookback: int) -> None:
         dataset = panel.dataset(lookback)
-        rows = dataset.examples.drop("example_id") if labelled else dataset.latest
+        rows = dataset.examples if labelled else dataset.latest
+        rows = rows.drop("span", "example_id", "display_name")
         wide = spread_arrays(rows, {"features": _column_names(dataset.feature_names)})
         wide.write.parquet(f"{folder}/lookback_{lookback}", mode="overwrite")
 
@@ -206,9 +207,10 @@ def holdout_splits(
     seasons = Archive.read(spark, data_dir, settings).seasons
     keys = ["lookback", "player_id", "season"]
     examples = histories.per_lookback(histories.labelled_histories(seasons, ["points"]))
-    draws = [is_held_out(derive_seed(settings.seed, replica)) for replica in range(replicas)]
+    draws = [Draw(derive_seed(settings.seed, replica)) for replica in range(replicas)]
+    held_out = F.array(*(draw.holds_out(F.col("example_id")) for draw in draws))
     return examples.select(*keys, example_id(*keys)).select(
-        *keys, F.posexplode(F.array(*draws)).alias("replica", "held_out")
+        *keys, F.posexplode(held_out).alias("replica", "held_out")
     )
 
 
