@@ -1,22 +1,15 @@
-"""Expressions over the statistics provider's 147 metric columns.
-
-Wide expressions are given to Spark as SQL text: one call instead of several per column.
-"""
+"""Expressions over the statistics provider's rows and their 147 metric columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rinkcast.functions.sql_text import constant
 from rinkcast.schemas import ALL_SITUATIONS, METRICS
 
 
-def quoted(name: str) -> str:
-    """``name`` as an identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def in_seasons(seasons: range) -> Column:
     """Whether a row's ``season`` lies in a range."""
-    return F.col("season").between(seasons.start, seasons.stop - 1)
+    return F.expr(f"season >= {seasons.start} AND season < {seasons.stop}")
 
 
 def is_season_total() -> Column:
@@ -40,4 +33,4 @@ def metric_digest() -> Column:
 
 def metric_name(position: Column) -> Column:
     """The name of the metric at a position of ``metric_array``."""
-    return F.get(F.split(F.lit(" ".join(METRICS)), " "), position)
+    return F.get(constant(METRICS, "array<string>"), position)

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.functions.metrics import quoted
+from rinkcast.functions.sql_text import quoted
 from rinkcast.settings import FULL_SCHEDULE_GAMES
 
 
@@ -18,7 +18,8 @@ def weighted_sum(rows: DataFrame, terms: Iterable[tuple[str, float]]) -> Column:
     missing = {column for column, _ in terms} - set(rows.columns)
     if missing:
         raise ValueError(f"weights name missing columns: {sorted(missing)}")
-    return sum((F.col(quoted(column)) * float(weight) for column, weight in terms), F.lit(0.0))
+    products = [f"{quoted(column)} * double('{float(weight)}')" for column, weight in terms]
+    return F.expr(" + ".join(["0D", *products]))
 
 
 def per_full_schedule(value: Column, games: Column) -> Column:

@@ -7,7 +7,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COUNT_OR_BLANK = r"\A *+(?:[+-]?[0-9]{1,9})? *\z"
+from rinkcast.functions.sql_text import constant, quoted
+
+# A cell that is blank or holds a signed whole number of at most nine digits.
+COUNT_OR_BLANK = r"\A *+(?:[+-]?[0-9]{1,9})? *\z"
+
 _NOT_ASCII = r"[^\x00-\x7F]"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 
@@ -22,21 +26,9 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
-def is_bad_count(cell: Column) -> Column:
-    """Whether a cell is neither blank nor a signed whole number of at most nine digits."""
-    return cell.isNotNull() & ~cell.rlike(_COUNT_OR_BLANK)
-
-
-def to_count(cell: Column) -> Column:
-    """The integer in a cell that passed ``is_bad_count``; null if the cell is blank."""
-    return cell.try_cast("int")
-
-
 def remap(value: Column, aliases: Mapping[str, str]) -> Column:
     """Replace whole values that have an alias; others and null stay."""
-    if not aliases:
-        return value
-    lookup = F.create_map(*(F.lit(code) for pair in aliases.items() for code in pair))
+    lookup = constant(dict(aliases), "map<string, string>")
     return F.coalesce(F.try_element_at(lookup, value), value)
 
 
@@ -45,9 +37,10 @@ def name_key(name: Column, team: Column) -> Column:
     return F.concat(name, F.lit("-"), team)
 
 
-def display_label(*parts: Column) -> Column:
-    """The parts joined by underscores, with ``nan`` for a missing one."""
-    return F.concat_ws("_", *(F.coalesce(part.cast("string"), F.lit("nan")) for part in parts))
+def display_label(*columns: str) -> Column:
+    """The columns joined by underscores, with ``nan`` for a null."""
+    parts = ", ".join(f"coalesce(string({quoted(column)}), 'nan')" for column in columns)
+    return F.expr(f"concat_ws('_', {parts})")
 
 
 def upper_case(text: Column) -> Column:

@@ -104,10 +104,10 @@ class ModelGrid:
             run_together(self.spark, [partial(work, batch) for batch in _batches(members)])
 
     def run(self, members: Sequence[Member], run_id: str, retrain: bool = True) -> DataFrame:
-        """Bring a run to its end and return its predictions.
+        """Bring a run to its end and return the predictions of ``members``, each counted once.
 
         Members that an earlier attempt of the run finished are left alone; whatever it wrote for
-        others is replaced. Without ``retrain``, those of ``members`` that are stored are scored.
+        others is replaced. Without ``retrain`` the stored models are only scored.
         """
         finished = self.finished(run_id)
         attempt = max(finished.values(), default=0) + 1
@@ -116,11 +116,10 @@ class ModelGrid:
         if retrain:
             self.fit(pending, attempt, then=score)
         else:
-            stored = self.stored(pending)
-            if not stored and not finished:
-                raise ValueError(f"none of the configured models is stored in {self.folder}")
-            run_together(self.spark, [partial(score, batch) for batch in _batches(stored)])
-        return self.predictions(run_id)
+            run_together(self.spark, [partial(score, batch) for batch in _batches(pending)])
+        keys = next(iter(self.datasets.values())).latest.drop("features").schema
+        schema = StructType([*keys, *StructType.fromDDL(f"prediction double, {_MEMBER_SCHEMA}")])
+        return self._read(f"runs/{run_id}/predictions", schema, members)
 
     def stored(self, members: Sequence[Member]) -> list[Member]:
         """Those of ``members`` that have a stored model."""
@@ -138,12 +137,6 @@ class ModelGrid:
         """The stored rows of ``members``."""
         return self._read("models", StructType.fromDDL(_MODEL_SCHEMA), members)
 
-    def predictions(self, run_id: str) -> DataFrame:
-        """The predictions of a run's finished members, and of no others."""
-        keys = next(iter(self.datasets.values())).latest.drop("features").schema
-        schema = StructType([*keys, *StructType.fromDDL(f"prediction double, {_MEMBER_SCHEMA}")])
-        return self._read(f"runs/{run_id}/predictions", schema, list(self.finished(run_id)))
-
     def score_examples(self, members: Sequence[Member]) -> DataFrame:
         """Each stored member's ``prediction`` beside ``label`` and ``held_out``, per example."""
         none = small_table(self.spark, [], _SCORED_SCHEMA)

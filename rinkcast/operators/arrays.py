@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from rinkcast.functions.metrics import quoted
+from rinkcast.functions.sql_text import listed, quoted
 
 ArrayLayout = Mapping[str, Sequence[str]]
 
@@ -24,8 +24,5 @@ def gather_arrays(rows: DataFrame, layout: ArrayLayout) -> DataFrame:
     """The inverse of ``spread_arrays``."""
     gathered = {name for names in layout.values() for name in names}
     others = [quoted(name) for name in rows.columns if name not in gathered]
-    arrays = [
-        f"array({', '.join(map(quoted, names))}) AS {quoted(array)}"
-        for array, names in layout.items()
-    ]
+    arrays = [f"array({listed(names)}) AS {quoted(array)}" for array, names in layout.items()]
     return rows.selectExpr(*others, *arrays)

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.operators.evaluation import with_outcome
-from rinkcast.settings import FAMILIES, LOOKBACKS
+from rinkcast.settings import MODEL_TYPES
 from rinkcast.sources.tables import small_table
 
-MODEL_TYPES = list(product(LOOKBACKS, FAMILIES))
-
 _BLEND_SCHEMA = (
     "lookback int, family string, n_cases bigint, own_rmse double, weight double, blend_rmse double"
 )

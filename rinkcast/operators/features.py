@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkcast.functions.sql_text import constant
 from rinkcast.operators.histories import lagged
 from rinkcast.operators.one_hot import Vocabulary
 from rinkcast.operators.pivot import METRIC_ARRAYS, WIDE_METRICS, fill_missing_situations
@@ -14,11 +15,6 @@ from rinkcast.schemas import BOX_CATEGORIES
 _COUNT_FEATURES = ("games_played", *BOX_CATEGORIES)
 
 
-def _integers(values: Sequence[int]) -> Column:
-    """An array literal as one text that is folded once, not thousands of nodes in the plan."""
-    return F.split(F.lit(" ".join(map(str, values))), " ").cast("array<int>")
-
-
 def season_feature_names(vocabulary: Vocabulary) -> list[str]:
     """The names of the elements of a season's ``vector``."""
     return [*_COUNT_FEATURES, *WIDE_METRICS, *vocabulary.names]
@@ -46,7 +42,7 @@ def feature_array(season_names: Sequence[str], lookback: int) -> Column:
         candidates = [F.get(lagged("vector", lag), slot - lag * width) for lag in range(lookback)]
         return F.coalesce(*candidates, F.lit(0.0))
 
-    return F.transform(_integers(order), value)
+    return F.transform(constant(order, "array<int>"), value)
 
 
 def reordered_features(rows: DataFrame, names: Sequence[str], wanted: Sequence[str]) -> DataFrame:
@@ -55,7 +51,7 @@ def reordered_features(rows: DataFrame, names: Sequence[str], wanted: Sequence[s
         return rows
     slots = {name: at for at, name in enumerate(names)}
     picked = F.transform(
-        _integers([slots.get(name, -1) for name in wanted]),
+        constant([slots.get(name, -1) for name in wanted], "array<int>"),
         lambda slot: F.coalesce(F.get("given", slot), F.lit(0.0)),
     )
     return with_computed(rows, given=F.col("features")).withColumn("features", picked).drop("given")

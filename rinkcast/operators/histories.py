@@ -106,12 +106,14 @@ def _join_lags(
     return ends
 
 
-def labelled_name_histories(seasons: DataFrame, columns: Sequence[str], lookback: int) -> DataFrame:
-    """Histories to train on that follow a name key.
+def labelled_name_histories(
+    seasons: DataFrame, columns: Sequence[str], lookback: int, *with_label: str
+) -> DataFrame:
+    """Histories to train on that follow a name key, and any columns of the labelling row.
 
     A key may repeat within a season and then gives every combination, which a window can't.
     """
-    labels = _shifted(seasons, -1, "points AS label")
+    labels = _shifted(seasons, -1, "points AS label", *with_label)
     return _join_lags(labels, seasons, columns, range(lookback))
 
 

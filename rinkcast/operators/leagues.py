@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.scoring import weighted_sum
-from rinkcast.operators.rows import Checked, first_missing, split_by_reason
+from rinkcast.operators.rows import Checked, first_missing
 from rinkcast.schemas import CATEGORIES
 
 _SCORE_KEY = ("league_id", "player_id", "season")
@@ -62,7 +62,7 @@ def score_leniently(seasons: DataFrame, rules: DataFrame) -> Checked:
     )
     scored = _apply(seasons, remaining, F.col("value").try_cast("long"))
     reason = F.when(F.isnull("points"), "missing_value")
-    return split_by_reason(scored.withColumn("reason", reason), scored.columns, _SCORE_KEY)
+    return Checked(scored.withColumn("reason", reason), scored.columns, _SCORE_KEY)
 
 
 def score_box_lines(box: DataFrame, terms: Sequence[tuple[str, float]]) -> Checked:
@@ -71,4 +71,4 @@ def score_box_lines(box: DataFrame, terms: Sequence[tuple[str, float]]) -> Check
         {"points": weighted_sum(box, terms), "reason": first_missing(name for name, _ in terms)}
     )
     labels = ["file_name", "line_no", "season", "player_name"]
-    return split_by_reason(scored, [*labels, "points"], box.columns)
+    return Checked(scored, [*labels, "points"], box.columns)

@@ -14,23 +14,18 @@ _MISMATCHES = {"name": 2, "games": 3, "shots": 4, "hits": 5}
 
 def fingerprint_stats(pivoted: DataFrame) -> DataFrame:
     """Add the ``FINGERPRINT`` columns to pivoted statistics."""
-    return pivoted.withColumns(
-        {
-            "link_games": F.col("games_played"),
-            "link_shots": F.col("all_i_f_shotsongoal"),
-            "link_hits": F.col("all_i_f_hits"),
-        }
+    return pivoted.selectExpr(
+        "*",
+        "games_played AS link_games",
+        "all_i_f_shotsongoal AS link_shots",
+        "all_i_f_hits AS link_hits",
     )
 
 
 def fingerprint_box(box: DataFrame) -> DataFrame:
     """Add the ``FINGERPRINT`` columns to typed box scores."""
-    return box.withColumns(
-        {
-            "link_games": F.col("games"),
-            "link_shots": F.col("sog").cast("double"),
-            "link_hits": F.col("hits").cast("double"),
-        }
+    return box.selectExpr(
+        "*", "games AS link_games", "double(sog) AS link_shots", "double(hits) AS link_hits"
     )
 
 

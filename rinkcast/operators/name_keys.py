@@ -10,7 +10,7 @@ from rinkcast.functions.scoring import weighted_sum
 from rinkcast.functions.text import name_key, remap
 from rinkcast.operators.components import connected_components
 from rinkcast.operators.ranking import top_per_group
-from rinkcast.operators.rows import Checked, first_missing, join_null_safe, split_by_reason, stack
+from rinkcast.operators.rows import Checked, first_missing, join_null_safe, stack
 from rinkcast.schemas import BOX_COUNTS, BOX_LABELS, METRIC_CATEGORIES, PLAYER_SEASON_COLUMNS
 from rinkcast.session import materialize
 from rinkcast.settings import NAME_KEY_ALIASES
@@ -69,7 +69,7 @@ def score_seasons_by_name(
         }
     )
     columns = ["name_key", "season", "player_id", *BOX_LABELS, *COUNT_COLUMNS]
-    return split_by_reason(scored, [*columns, "points", "metrics"], columns)
+    return Checked(scored, [*columns, "points", "metrics"], columns)
 
 
 def repeated_keys(seasons: DataFrame) -> DataFrame:

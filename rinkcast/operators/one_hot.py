@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkcast.functions.sql_text import constant
 from rinkcast.sources.tables import small_table
 
 FLAGGED_COLUMNS = ("team", "pos")
@@ -56,4 +57,4 @@ class Vocabulary:
         return F.transform(self._literal(), lambda name: F.array_contains(own, name).cast("int"))
 
     def _literal(self) -> Column:
-        return F.lit(list(self.names)).cast("array<string>")
+        return constant(self.names, "array<string>")

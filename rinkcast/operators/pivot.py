@@ -1,10 +1,18 @@
-"""From one row per game situation to one row per player-season."""
+"""From one row per game situation to one row per player-season.
 
-from pyspark.sql import Column, DataFrame
+A pivoted row stands for a *variant* of a player-season: its id, season, name, team, position and
+games, kept both as columns and as the struct ``variant``. Identical rows count once and unknown
+situations are ignored. A variant with differing rows for one situation is rejected.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.metrics import metric_array, metric_digest
-from rinkcast.operators.rows import Checked, split_by_reason
+from rinkcast.functions.sql_text import first_case
+from rinkcast.operators.rows import Checked
 from rinkcast.schemas import (
     ALL_SITUATIONS,
     METRIC_CATEGORIES,
@@ -20,8 +28,8 @@ METRIC_ARRAYS = {
 }
 WIDE_METRICS = [name for names in METRIC_ARRAYS.values() for name in names]
 
-# Season totals that linking and scoring use. As plain columns they let Catalyst drop the arrays.
-_SCALAR_TOTALS = (
+# The metrics that linking and scoring use.
+_KEY_METRICS = (
     "i_f_shotsongoal",
     "i_f_primaryassists",
     "i_f_secondaryassists",
@@ -29,39 +37,56 @@ _SCALAR_TOTALS = (
 )
 
 
-def _in_situation(situation: str, column: str) -> Column:
-    return F.when(F.col("situation") == situation, F.col(column))
+def _in_situation(situation: str, column: str) -> str:
+    return f"IF(situation = '{situation}', {column}, NULL)"
 
 
-def pivot_by_situation(stats: DataFrame) -> Checked:
-    """One row per variant of a player-season: its id, season, name, team, position and games.
-
-    Identical rows count once and unknown situations are ignored. A variant with differing rows
-    for one situation is rejected. Accepted rows have those six columns, the same as the struct
-    ``variant``, a few totals named ``all_<metric>``, and one array of ``METRIC_ARRAYS`` per
-    situation, null where that situation has no row.
-    """
-    rows = stats.where(F.col("situation").isin(*SITUATIONS)).select(
-        F.struct(*PLAYER_SEASON_COLUMNS).alias("variant"),
-        "situation",
-        *_SCALAR_TOTALS,
-        metric_digest().alias("digest"),
-        metric_array().alias("metrics"),
+def _pivot(rows: DataFrame, cells: Mapping[str, str]) -> Checked:
+    digests = {name: _in_situation(name, "digest") for name in SITUATIONS}
+    conflict = first_case(
+        (f"min({digest}) != max({digest})", f"conflicting_rows:{name}")
+        for name, digest in digests.items()
     )
-    conflicts = []
-    for situation in SITUATIONS:
-        digest = _in_situation(situation, "digest")
-        conflicts.append(F.when(F.min(digest) != F.max(digest), f"conflicting_rows:{situation}"))
-    cells = {f"all_{name}": _in_situation(ALL_SITUATIONS, name) for name in _SCALAR_TOTALS}
-    cells |= {f"metrics_{name}": _in_situation(name, "metrics") for name in SITUATIONS}
-    pivoted = rows.groupBy("variant").agg(
-        F.coalesce(*conflicts).alias("reason"),
-        *(F.first(cell, ignorenulls=True).alias(name) for name, cell in cells.items()),
+    pivoted = (
+        rows.where(F.col("situation").isin(*SITUATIONS))
+        .withColumn("variant", F.struct(*PLAYER_SEASON_COLUMNS))
+        .groupBy("variant")
+        .agg(
+            conflict.alias("reason"),
+            *(F.expr(f"first({cell}) IGNORE NULLS AS {name}") for name, cell in cells.items()),
+        )
     )
-    return split_by_reason(pivoted, ["variant", "variant.*", *cells], ["variant.*"])
+    return Checked(pivoted, ["variant", "variant.*", *cells], ["variant.*"])
+
+
+def slim_stats(stats: DataFrame) -> DataFrame:
+    """Statistics rows with a ``digest`` in place of the metrics that linking and scoring ignore."""
+    kept = [name for name in stats.columns if name not in METRICS or name in _KEY_METRICS]
+    return stats.withColumn("digest", metric_digest()).selectExpr(*kept, "digest")
+
+
+def pivot_totals(slim: DataFrame) -> Checked:
+    """Pivot ``slim_stats`` to the season totals ``all_<metric>`` that linking and scoring use."""
+    return _pivot(slim, {f"all_{name}": _in_situation(ALL_SITUATIONS, name) for name in _KEY_METRICS})
+
+
+def pivot_metrics(stats: DataFrame) -> Checked:
+    """Pivot statistics to the ``METRIC_ARRAYS``; one is null if its situation has no row."""
+    rows = stats.select("*", metric_digest().alias("digest"), metric_array().alias("metrics"))
+    return _pivot(rows, {f"metrics_{name}": _in_situation(name, "metrics") for name in SITUATIONS})
+
+
+def attach_metrics(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """Replace the accepted ``variant`` of each row by its ``METRIC_ARRAYS``.
+
+    Linking moves only a few columns. This join runs on the pivot's own partitioning, so the bulk
+    of the data is shuffled just once.
+    """
+    arrays = pivot_metrics(stats).rows.selectExpr("variant", *METRIC_ARRAYS)
+    return rows.join(arrays, "variant").drop("variant")
 
 
 def fill_missing_situations(rows: DataFrame) -> DataFrame:
     """Give a situation without a row an array of nulls, so that all arrays are equally long."""
-    blank = F.array_repeat(F.lit(None).cast("double"), len(METRICS))
-    return rows.withColumns({array: F.coalesce(array, blank) for array in METRIC_ARRAYS})
+    blank = f"array_repeat(double(NULL), {len(METRICS)})"
+    return rows.withColumns({name: F.expr(f"coalesce({name}, {blank})") for name in METRIC_ARRAYS})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.metrics import metric_array, metric_digest, metric_name
-from rinkcast.functions.text import is_bad_count, is_blank, remap
+from rinkcast.functions.text import COUNT_OR_BLANK, is_blank, remap
 from rinkcast.schemas import (
     ALL_SITUATIONS,
     BOX_COUNTS,
@@ -60,7 +60,7 @@ def faulty_cells(cells: DataFrame) -> DataFrame:
     names = [*BOX_LABELS, *BOX_COUNTS]
     position, cell = F.col("position"), F.col("cell")
     problem = F.when(is_blank(cell), "missing").when(
-        (position >= len(BOX_LABELS)) & is_bad_count(cell), "not_integer"
+        (position >= len(BOX_LABELS)) & ~cell.rlike(COUNT_OR_BLANK), "not_integer"
     )
     return (
         cells.select("*", F.posexplode(F.array(*names)).alias("position", "cell"))

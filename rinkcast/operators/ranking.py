@@ -5,13 +5,14 @@ range-partitioned into slices instead. Each slice counts its own rows, and the s
 slices before it are added as an offset.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkcast.operators.rows import join_null_safe
-from rinkcast.session import materialize
+from rinkcast.session import materialize, run_together
 
 Order = Sequence[str | Column]
 
@@ -78,18 +79,21 @@ def value_counts(rows: DataFrame, value: str, within: Sequence[str]) -> DataFram
     return running_counts(counts, F.col("n_tied"), [F.desc(value)], within)
 
 
-def with_rank(
-    rows: DataFrame, value: str, within: Sequence[str], name: str, average_ties: bool = False
+def with_ranks(
+    rows: DataFrame, ranks: Mapping[str, tuple[str, Sequence[str]]], average_ties: bool = False
 ) -> DataFrame:
-    """Rank each group's rows from 1, highest value first, leaving out null values.
+    """Add ranks from 1, highest value first, each given as name: (value, group columns).
 
-    Tied rows share the first of their positions, or with ``average_ties`` the mean of them.
+    Tied rows share the first of their positions, or with ``average_ties`` the mean of them. Rows
+    with a null value are left out. ``rows`` is read once per rank, so it should be stored.
     """
     among_tied = (F.col("n_tied") + 1) / 2 if average_ties else F.lit(1)
-    ranks = value_counts(rows, value, within).select(
-        *within, value, (F.col("n_before") + among_tied).alias(name)
-    )
-    return join_null_safe(rows, ranks, [*within, value])
+    counting = [partial(value_counts, rows, value, within) for value, within in ranks.values()]
+    for name, counts in zip(ranks, run_together(rows.sparkSession, counting)):
+        value, within = ranks[name]
+        lookup = counts.select(*within, value, (F.col("n_before") + among_tied).alias(name))
+        rows = join_null_safe(rows, lookup, [*within, value])
+    return rows
 
 
 def medians(rows: DataFrame, value: str, within: Sequence[str], name: str) -> DataFrame:

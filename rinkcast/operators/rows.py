@@ -1,36 +1,50 @@
 """Small building blocks that stay distributed when one key holds much of the data."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.functions.metrics import quoted
+from rinkcast.functions.sql_text import first_case, listed, quoted
+from rinkcast.session import materialize
 
 
-class Checked(NamedTuple):
-    """The rows that passed a step, and those that didn't with a ``reason`` column."""
+@dataclass(frozen=True)
+class Checked:
+    """The outcome of a step that may reject rows: ``reason`` is null in those that passed.
 
-    accepted: DataFrame
-    rejected: DataFrame
+    ``kept`` and ``reported`` are SQL expressions for the columns of accepted and rejected rows.
+    """
 
+    rows: DataFrame
+    kept: Sequence[str]
+    reported: Sequence[str]
 
-def split_by_reason(
-    rows: DataFrame, accepted: Sequence[str | Column], rejected: Sequence[str | Column]
-) -> Checked:
-    """Accept the rows whose ``reason`` is null, keeping the given columns on either side."""
-    passed = F.col("reason").isNull()
-    return Checked(
-        rows.where(passed).select(*accepted), rows.where(~passed).select(*rejected, "reason")
-    )
+    @cached_property
+    def accepted(self) -> DataFrame:
+        """The rows that passed."""
+        return self.rows.where("reason IS NULL").selectExpr(*self.kept)
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """The other rows, with their ``reason``."""
+        return self.rows.where("reason IS NOT NULL").selectExpr(*self.reported, "reason")
+
+    def materialized(self) -> "Checked":
+        """The same outcome, computed once for a job that uses both sides."""
+        sides = self.rows.selectExpr(
+            "reason",
+            f"IF(reason IS NULL, struct({', '.join(self.kept)}), NULL) AS kept",
+            f"IF(reason IS NULL, NULL, struct({', '.join(self.reported)})) AS reported",
+        )
+        return Checked(materialize(sides), ["kept.*"], ["reported.*"])
 
 
 def first_missing(columns: Iterable[str]) -> Column:
     """A ``reason`` that names the first null among ``columns``; null if all are filled."""
-    faults = [F.when(F.isnull(name), f"missing_value:{name}") for name in columns]
-    return F.coalesce(*faults, F.lit(None).cast("string"))
+    return first_case((f"{quoted(name)} IS NULL", f"missing_value:{name}") for name in columns)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -57,7 +71,7 @@ def join_null_safe(
     even if ``right`` has just been aggregated by it.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(renamed[key])}" for key in keys))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -68,9 +82,9 @@ def latest_per_key(
 
     As a plain aggregate it is reduced before the shuffle and also works on a stream.
     """
-    values = ", ".join(quoted(column) for column in rows.columns if column not in keys)
+    values = listed(column for column in rows.columns if column not in keys)
     latest = rows.groupBy(*keys).agg(
-        F.max_by(F.expr(f"struct({values})"), F.struct(*order)).alias("latest"),
+        F.expr(f"max_by(struct({values}), struct({listed(order)})) AS latest"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     return latest.select(*keys, "latest.*", *aggregates)

@@ -1,68 +1,60 @@
 """The season table, with one scored row per player and season, and the player directory."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.scoring import weighted_sum
+from rinkcast.functions.sql_text import first_case
 from rinkcast.functions.text import display_label, remap
 from rinkcast.operators.linking import FINGERPRINT, fingerprint_box, fingerprint_stats
-from rinkcast.operators.pivot import METRIC_ARRAYS
-from rinkcast.operators.rows import Checked, join_null_safe, latest_per_key, split_by_reason
+from rinkcast.operators.rows import Checked, join_null_safe, latest_per_key
 from rinkcast.schemas import BOX_CATEGORIES, CATEGORIES, METRIC_CATEGORIES, PLAYER_SEASON_COLUMNS
+from rinkcast.settings import Settings
 
 SEASON_COLUMNS = (*PLAYER_SEASON_COLUMNS, *CATEGORIES, "points")
 
+_AMBIGUITIES = (
+    ("count(*) > 1", "several_linked_variants"),
+    ("bool_or(partners_differ)", "conflicting_box_rows"),
+)
+
 
 def _box_partners(box: DataFrame) -> DataFrame:
     """One row per fingerprint, so that the link can't multiply rows however often one repeats."""
-    versions = fingerprint_box(box).select(*FINGERPRINT, *BOX_CATEGORIES).distinct()
-    return versions.groupBy(*FINGERPRINT).agg(
-        F.count("*").alias("n_partners"), *(F.max(name).alias(name) for name in BOX_CATEGORIES)
+    differences = " OR ".join(
+        f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))"
+        for name in BOX_CATEGORIES
     )
+    values = [F.expr(f"max({name}) AS {name}") for name in BOX_CATEGORIES]
+    partners = fingerprint_box(box).groupBy(*FINGERPRINT)
+    return partners.agg(F.expr(differences).alias("partners_differ"), *values)
 
 
-def score_seasons(
-    pivoted: DataFrame,
-    box: DataFrame,
-    weights: Mapping[str, float],
-    team_aliases: Mapping[str, str],
-) -> Checked:
+def score_seasons(pivoted: DataFrame, box: DataFrame, settings: Settings) -> Checked:
     """Link the providers and score each player-season that has exactly one pair.
 
     Box rows that agree in all they contribute count as one partner; a player-season that still
     has several pairs is rejected. Accepted rows have ``SEASON_COLUMNS`` and ``variant``.
     """
-    sources = {name: name for name in BOX_CATEGORIES}
+    keys = ["player_id", "season"]
+    sources = {name: name for name in ("variant", *BOX_CATEGORIES)}
     sources |= {name: f"all_{metric}" for name, metric in METRIC_CATEGORIES.items()}
     linked = (
         join_null_safe(fingerprint_stats(pivoted), _box_partners(box), FINGERPRINT)
-        .groupBy("player_id", "season")
+        .groupBy(*keys)
         .agg(
-            F.sum("n_partners").alias("n_pairs"),
-            F.first("variant").alias("variant"),
-            *(F.first(sources[name]).alias(name) for name in CATEGORIES),
+            first_case(_AMBIGUITIES).alias("reason"),
+            *(F.expr(f"first({source}) AS {name}") for name, source in sources.items()),
         )
-        .select("n_pairs", "variant", "variant.*", *CATEGORIES)
+        .selectExpr("*", *(f"variant.{name}" for name in PLAYER_SEASON_COLUMNS if name not in keys))
     )
     scored = linked.withColumns(
         {
-            "team": remap(F.col("team"), team_aliases),
-            "points": F.round(weighted_sum(linked, weights.items()), 2),
-            "reason": F.when(F.col("n_pairs") > 1, "several_pairs"),
+            "team": remap(F.col("team"), settings.team_aliases),
+            "points": F.round(weighted_sum(linked, settings.weights.items()), 2),
         }
     )
-    return split_by_reason(scored, [*SEASON_COLUMNS, "variant"], ["player_id", "season", "n_pairs"])
-
-
-def attach_metrics(scored: DataFrame, pivoted: DataFrame) -> DataFrame:
-    """Give scored rows the situations' arrays of their ``variant``.
-
-    The link moves only a few columns. This join runs on the pivot's own partitioning, so the
-    bulk of the data is shuffled just once.
-    """
-    return scored.join(pivoted.select("variant", *METRIC_ARRAYS), "variant").drop("variant")
+    return Checked(scored, [*SEASON_COLUMNS, "variant"], keys)
 
 
 def changed_points(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -83,7 +75,7 @@ def changed_points(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def display_name() -> Column:
     """A season row's label, which is the player's current one if it is their latest row."""
-    return display_label(*map(F.col, ("player_name", "team", "season", "pos"))).alias("display_name")
+    return display_label("player_name", "team", "season", "pos").alias("display_name")
 
 
 def directory_entries(rows: DataFrame, *carried: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkcast.functions.metrics import in_seasons
 from rinkcast.operators.linking import link_pairs
 from rinkcast.operators.name_keys import score_seasons_by_name
-from rinkcast.operators.pivot import pivot_by_situation
+from rinkcast.operators.pivot import pivot_totals, slim_stats
 from rinkcast.operators.rows import Checked
-from rinkcast.operators.seasons import attach_metrics, build_directory, score_seasons
+from rinkcast.operators.seasons import build_directory, score_seasons
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources.box_scores import type_box_cells
 from rinkcast.sources.tables import read_table
@@ -24,14 +24,14 @@ class Archive:
     """
 
     all_stats: DataFrame
-    checked_box: Checked
+    all_box: DataFrame
     settings: Settings = DEFAULTS
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Archive":
         """Start from the tables ``situation_stats`` and ``box_scores`` in ``data_dir``."""
         box = type_box_cells(read_table(spark, data_dir, "box_scores"), settings.seasons)
-        return cls(read_table(spark, data_dir, "situation_stats"), box, settings)
+        return cls(read_table(spark, data_dir, "situation_stats"), box.accepted, settings)
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -41,12 +41,12 @@ class Archive:
     @cached_property
     def box(self) -> DataFrame:
         """The box-score provider's accepted lines."""
-        return self.checked_box.accepted.where(in_seasons(self.settings.seasons))
+        return self.all_box.where(in_seasons(self.settings.seasons))
 
     @cached_property
     def pivoted(self) -> Checked:
-        """The statistics with their situations side by side."""
-        return pivot_by_situation(self.stats)
+        """One row of season totals per player-season, and those whose rows conflict."""
+        return pivot_totals(slim_stats(self.stats))
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -56,19 +56,13 @@ class Archive:
     @cached_property
     def scored(self) -> Checked:
         """The linked and scored player-seasons, and the ambiguous ones."""
-        weights, aliases = self.settings.weights, self.settings.team_aliases
-        return score_seasons(self.pivoted.accepted, self.box, weights, aliases)
+        return score_seasons(self.pivoted.accepted, self.box, self.settings)
 
     @cached_property
     def seasons(self) -> DataFrame:
         """The season table: labels, scoring categories and points."""
         return self.scored.accepted.drop("variant")
 
-    @cached_property
-    def seasons_with_metrics(self) -> DataFrame:
-        """The season table with one array of metrics per situation."""
-        return attach_metrics(self.scored.accepted, self.pivoted.accepted)
-
     @cached_property
     def directory(self) -> DataFrame:
         """Every player's current display name."""

@@ -19,7 +19,8 @@ from rinkcast.operators.features import (
 )
 from rinkcast.operators.one_hot import Vocabulary
 from rinkcast.operators.ordinal import CodeBook
-from rinkcast.operators.seasons import attach_metrics, display_name
+from rinkcast.operators.pivot import attach_metrics
+from rinkcast.operators.seasons import display_name
 from rinkcast.plans.archive import Archive
 from rinkcast.schemas import BOX_COUNTS, METRICS
 from rinkcast.session import materialize
@@ -56,7 +57,7 @@ class PlayerPanel:
         scored = materialize(archive.scored.accepted)
         vocabulary = Vocabulary.fit(scored.where(in_seasons(settings.training_seasons)))
         needed = in_seasons(settings.seasons[-max_lookback:] if latest_only else settings.seasons)
-        wide = attach_metrics(scored.where(needed), archive.pivoted.accepted.where(needed))
+        wide = attach_metrics(scored.where(needed), archive.stats.where(needed))
         vectors = with_season_vector(wide, vocabulary).select("*", display_name())
         rows = histories.player_histories(vectors, ["vector", "display_name"], max_lookback)
         if latest_only:
@@ -106,22 +107,24 @@ def name_key_datasets(archive: Archive, folder: str) -> Mapping[int, Dataset]:
     row once, before rows are combined into histories.
     """
     settings = archive.settings
-    seasons = spread_arrays(materialize(archive.scored_by_name.accepted), {"metrics": METRICS})
+    # A key may repeat within a season, so examples are told apart by the rows that they combine.
+    table = materialize(archive.scored_by_name.accepted.selectExpr("*", "xxhash64(*) AS row_id"))
+    seasons = spread_arrays(table, {"metrics": METRICS})
     columns = name_keys.TEXT_COLUMNS, (*BOX_COUNTS, *METRICS)
     CodeBook.fit(seasons.where(in_seasons(settings.training_seasons)), *columns).save(folder)
     book = CodeBook.load(seasons.sparkSession, folder, *columns)
-    coded = book.encode(seasons, ["name_key", "season", "points"])
-    coded = materialize(coded.withColumn("vector", F.col("codes").cast("array<double>")).drop("codes"))
+    kept = ["name_key", "season", "points", "row_id"]
+    as_vector = "CAST(codes AS array<double>) AS vector"
+    coded = materialize(book.encode(seasons, kept).selectExpr(*kept, as_vector))
 
     def dataset(lookback: int) -> Dataset:
         features = feature_array(book.columns, lookback).alias("features")
-        # A key may repeat within a season, so the values help to tell its examples apart.
-        vectors = [histories.lagged("vector", lag) for lag in range(lookback)]
-        examples = histories.labelled_name_histories(coded, ["vector"], lookback)
+        row_ids = ["row_id", *(histories.lagged("row_id", lag) for lag in range(lookback))]
+        examples = histories.labelled_name_histories(coded, ["vector", "row_id"], lookback, "row_id")
         latest = histories.latest_name_histories(coded, ["vector"], lookback, settings.last_season)
         return Dataset(
             feature_names(book.columns, lookback),
-            examples.select(example_id("name_key", "season", *vectors), features, "label"),
+            examples.select(example_id(*row_ids), features, "label"),
             latest.select("name_key", features),
         )
 

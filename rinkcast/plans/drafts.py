@@ -3,15 +3,21 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rinkcast.operators import drafts, ensembles
+from rinkcast.operators.rows import stack
 from rinkcast.plans.archive import Archive
-from rinkcast.plans.ensembles import current_run
 from rinkcast.session import job_folder
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources.forecast_files import publish_draft_list
-from rinkcast.sources.ranked_lists import own_entries, public_entries
-from rinkcast.sources.tables import read_table
+from rinkcast.sources.ranked_lists import (
+    own_entries,
+    public_entries,
+    read_list_files,
+    write_list_files,
+)
+from rinkcast.sources.tables import read_run, read_table
 
 
 def _roster(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -29,11 +35,27 @@ def parse_own_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return own_entries(read_table(spark, data_dir, "ranked_list_lines"))
 
 
+def rankings_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ranked player on the published and own list files below a folder."""
+    lines = read_list_files(spark, folder)
+    kinds = {"public": public_entries(lines), "own": own_entries(lines)}
+    entries = stack(rows.withColumn("list_kind", F.lit(kind)) for kind, rows in kinds.items())
+    named = entries.dropna(subset="player_name")
+    return named.select("draft_id", "list_kind", "list_rank", "player_name", "team")
+
+
+def rankings_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the drafters' lists to CSV files and read both kinds into one table of rankings."""
+    folder = f"{job_folder(spark)}/lists"
+    write_list_files(read_table(spark, data_dir, "ranked_list_lines"), folder)
+    return rankings_from_folder(spark, folder)
+
+
 def draft_board(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank last season's players by the current forecast and publish the ``name-team`` list."""
-    forecasts = ensembles.run_forecasts(current_run(spark, data_dir, settings))
+    forecasts = ensembles.run_forecasts(read_run(spark, data_dir, settings.current_year))
     board = drafts.build_board(forecasts, _roster(spark, data_dir, settings))
     publish_draft_list(board, job_folder(spark, output_dir))
     return board
@@ -61,5 +83,5 @@ def underrated_players(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The players whom the current forecast ranks higher than the published lists do."""
-    forecast = ensembles.combine_run(current_run(spark, data_dir, settings))
+    forecast = ensembles.combine_run(read_run(spark, data_dir, settings.current_year))
     return drafts.underrated(forecast, parse_public_lists(spark, data_dir))

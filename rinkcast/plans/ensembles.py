@@ -5,25 +5,20 @@ from pyspark.sql import functions as F
 
 from rinkcast.functions.scoring import highest_first
 from rinkcast.operators import ensembles, evaluation
-from rinkcast.operators.blending import MODEL_TYPES, learn_blend
+from rinkcast.operators.blending import learn_blend
 from rinkcast.operators.ranking import with_place, with_place_among_copies
 from rinkcast.operators.seasons import build_directory, with_display_name
 from rinkcast.plans.archive import Archive
 from rinkcast.session import job_folder, materialize
-from rinkcast.settings import DEFAULTS, Settings
+from rinkcast.settings import DEFAULTS, MODEL_TYPES, MODELS_PER_TYPE, Settings
 from rinkcast.sources import forecast_files
-from rinkcast.sources.tables import read_table
+from rinkcast.sources.tables import read_run, read_table
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "member_predictions")
 
 
-def current_run(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The stored predictions for the current year."""
-    return _predictions(spark, data_dir).where(F.col("run_season") == settings.current_year)
-
-
 def leaderboard_from_folder(spark: SparkSession, predictions_dir: str, output_dir: str) -> DataFrame:
     """Combine every Parquet prediction table below a folder and publish the result as CSV."""
     forecast = ensembles.combine_run(forecast_files.read_prediction_tree(spark, predictions_dir))
@@ -36,7 +31,7 @@ def final_leaderboard(
 ) -> DataFrame:
     """Restore the current run's prediction files, combine them and publish the ranked forecast."""
     tree = f"{job_folder(spark)}/predictions"
-    forecast_files.write_prediction_tree(current_run(spark, data_dir, settings), tree)
+    forecast_files.write_prediction_tree(read_run(spark, data_dir, settings.current_year), tree)
     return leaderboard_from_folder(spark, tree, job_folder(spark, output_dir))
 
 
@@ -54,7 +49,9 @@ def member_rankings(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return ranked.select(*file, "place", "player_id", "display_name", "prediction")
 
 
-def ensemble_fixed_count(spark: SparkSession, data_dir: str, models_per_type: int = 3) -> DataFrame:
+def ensemble_fixed_count(
+    spark: SparkSession, data_dir: str, models_per_type: int = MODELS_PER_TYPE
+) -> DataFrame:
     """Sum each run's predictions by name and divide by the configured number of models."""
     members = ensembles.tagged(_predictions(spark, data_dir))
     totals = ensembles.sum_predictions(members, ["run_season", "player_name"])

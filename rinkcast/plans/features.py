@@ -15,8 +15,8 @@ from rinkcast.operators.evaluation import metric_correlations
 from rinkcast.operators.histories import SUMMARY_COLUMNS, lagged
 from rinkcast.operators.one_hot import FLAGGED_COLUMNS, Vocabulary
 from rinkcast.operators.ordinal import CodeBook
+from rinkcast.operators.pivot import attach_metrics
 from rinkcast.operators.rows import stack
-from rinkcast.operators.seasons import attach_metrics
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import PlayerPanel
 from rinkcast.schemas import METRICS
@@ -222,7 +222,7 @@ def feature_label_correlation(
     labels = histories.labelled_histories(archive.scored.accepted, ["variant"]).select(
         F.col(lagged("variant", 0)).alias("variant"), "label"
     )
-    return metric_correlations(attach_metrics(labels, archive.pivoted.accepted))
+    return metric_correlations(attach_metrics(labels, archive.stats))
 
 
 def history_attrition(

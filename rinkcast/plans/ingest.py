@@ -6,7 +6,12 @@ from rinkcast.operators.arrays import gather_arrays, spread_arrays
 from rinkcast.schemas import METRICS
 from rinkcast.session import job_folder, run_together
 from rinkcast.settings import DEFAULTS, Settings
-from rinkcast.sources.box_scores import parse_box_lines, rejected_box_files, type_box_cells
+from rinkcast.sources.box_scores import (
+    parse_box_lines,
+    parse_box_lines_by_position,
+    rejected_box_files,
+    type_box_cells,
+)
 from rinkcast.sources.situation_files import check_situation_headers, parse_situation_lines
 from rinkcast.sources.tables import (
     quarantine,
@@ -27,7 +32,7 @@ def ingest_situation_files(
     """
     folder = job_folder(spark, output_dir)
     lines = read_table(spark, data_dir, "situation_csv_lines")
-    parsed = parse_situation_lines(lines, loose_headers)
+    parsed = parse_situation_lines(lines, loose_headers).materialized()
     typed = spread_arrays(parsed.accepted, {"metrics": METRICS})
     report = check_situation_headers(lines, loose_headers)
     run_together(
@@ -51,7 +56,7 @@ def ingest_box_files(
     """
     folder = job_folder(spark, output_dir)
     lines = read_table(spark, data_dir, "box_csv_lines")
-    parsed = parse_box_lines(lines)
+    parsed = parse_box_lines(lines).materialized()
     run_together(
         spark,
         [
@@ -80,3 +85,22 @@ def load_box_scores(
         ],
     )
     return read_stored(spark, f"{folder}/box_rows", typed.accepted.schema)
+
+
+def ingest_box_files_by_position(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load all 17 columns of the downloaded box-score files that have the usual layout.
+
+    Stores the rows by season, as the name-keyed jobs need them, and the rejected lines.
+    """
+    folder = job_folder(spark, output_dir)
+    parsed = parse_box_lines_by_position(read_table(spark, data_dir, "box_csv_lines")).materialized()
+    run_together(
+        spark,
+        [
+            lambda: write_partitions(parsed.accepted, f"{folder}/downloaded_box_rows", "season"),
+            lambda: quarantine(parsed.rejected, folder, "box_lines"),
+        ],
+    )
+    return read_stored(spark, f"{folder}/downloaded_box_rows", parsed.accepted.schema)

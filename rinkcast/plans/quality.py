@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkcast.functions.metrics import in_seasons, is_season_total
 from rinkcast.operators import quality
-from rinkcast.operators.pivot import pivot_by_situation
+from rinkcast.operators.pivot import pivot_metrics
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources.box_scores import is_data_line
 from rinkcast.sources.tables import read_table
@@ -20,7 +20,7 @@ def situation_totals_check(
 ) -> DataFrame:
     """List the season totals that differ from the sum of the four game situations."""
     stats = read_table(spark, data_dir, "situation_stats").where(in_seasons(settings.seasons))
-    return quality.wrong_totals(pivot_by_situation(stats).accepted)
+    return quality.wrong_totals(pivot_metrics(stats).accepted)
 
 
 def box_cell_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Jobs that score and rank finished seasons."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.operators import leagues, standings
 from rinkcast.operators.ranking import top_per_group
-from rinkcast.operators.seasons import build_directory, with_display_name
+from rinkcast.operators.seasons import build_directory, display_name, with_display_name
 from rinkcast.plans.archive import Archive
 from rinkcast.session import job_folder, materialize
 from rinkcast.settings import BOX_ONLY_TERMS, DEFAULTS, Settings
@@ -15,6 +16,15 @@ from rinkcast.sources.box_scores import type_box_cells
 from rinkcast.sources.tables import quarantine, read_table
 
 
+def last_season_leaders(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 5
+) -> DataFrame:
+    """The players with the most points last season. No other season is read."""
+    archive = Archive.read(spark, data_dir, replace(settings, first_season=settings.last_season))
+    scored = archive.seasons.dropna(subset="points").select("player_id", display_name(), "points")
+    return scored.orderBy(F.desc("points"), "player_id").limit(count)
+
+
 def league_points(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

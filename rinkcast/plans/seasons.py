@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rinkcast.functions.metrics import in_seasons
 from rinkcast.operators.arrays import spread_arrays
 from rinkcast.operators.name_keys import keyless_rows
-from rinkcast.operators.pivot import METRIC_ARRAYS, WIDE_METRICS, fill_missing_situations
-from rinkcast.operators.rows import Checked
+from rinkcast.operators.pivot import (
+    METRIC_ARRAYS,
+    WIDE_METRICS,
+    attach_metrics,
+    fill_missing_situations,
+    pivot_metrics,
+)
+from rinkcast.operators.seasons import score_seasons
 from rinkcast.plans.archive import Archive
-from rinkcast.schemas import CATEGORIES, METRICS, PLAYER_SEASON_COLUMNS, SEASON_SCHEMA
-from rinkcast.session import job_folder, materialize, run_together
+from rinkcast.schemas import CATEGORIES, METRICS, SEASON_SCHEMA
+from rinkcast.session import job_folder, run_together
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources import box_scores, situation_files
 from rinkcast.sources.lines import read_lines, write_lines
@@ -24,8 +31,9 @@ def pivot_situations(
     Stores the rows by season with 735 named metric columns, and those whose rows conflict.
     """
     folder = job_folder(spark, output_dir)
-    pivoted = Archive.read(spark, data_dir, settings).pivoted
-    rows = materialize(pivoted.accepted.select(*PLAYER_SEASON_COLUMNS, *METRIC_ARRAYS))
+    stats = read_table(spark, data_dir, "situation_stats").where(in_seasons(settings.seasons))
+    pivoted = pivot_metrics(stats).materialized()
+    rows = pivoted.accepted.drop("variant")
     wide = spread_arrays(rows, METRIC_ARRAYS)
     run_together(
         spark,
@@ -47,14 +55,15 @@ def read_season_table(spark: SparkSession, folder: str, wide: bool = False) -> D
 def store_season_table(archive: Archive, folder: str) -> DataFrame:
     """Replace the archive's seasons in ``<folder>/season_table``; return it without metrics."""
     spark, path = archive.stats.sparkSession, f"{folder}/season_table"
-    wide = spread_arrays(archive.seasons_with_metrics, METRIC_ARRAYS)
+    pivoted = archive.pivoted.materialized()
+    scored = score_seasons(pivoted.accepted, archive.box, archive.settings).materialized()
+    wide = spread_arrays(attach_metrics(scored.accepted, archive.stats), METRIC_ARRAYS)
     run_together(
         spark,
         [
             lambda: replace_seasons(wide, path, archive.settings.seasons),
-            lambda: quarantine(archive.checked_box.rejected, folder, "box_lines"),
-            lambda: quarantine(archive.pivoted.rejected, folder, "conflicting_situations"),
-            lambda: quarantine(archive.scored.rejected, folder, "ambiguous_seasons"),
+            lambda: quarantine(pivoted.rejected, folder, "conflicting_situations"),
+            lambda: quarantine(scored.rejected, folder, "ambiguous_seasons"),
         ],
     )
     return read_season_table(spark, folder)
@@ -68,8 +77,17 @@ def season_table(
     Stores the table by season with all 735 situation metrics, replacing the seasons of an earlier
     run, and quarantines bad box lines, conflicting situation rows and ambiguous links.
     """
-    archive = Archive.read(spark, data_dir, settings)
-    return store_season_table(archive, job_folder(spark, output_dir))
+    folder = job_folder(spark, output_dir)
+    box = box_scores.type_box_cells(read_table(spark, data_dir, "box_scores"), settings.seasons)
+    archive = Archive(read_table(spark, data_dir, "situation_stats"), box.accepted, settings)
+    table, _ = run_together(
+        spark,
+        [
+            lambda: store_season_table(archive, folder),
+            lambda: quarantine(box.rejected, folder, "box_lines"),
+        ],
+    )
+    return table
 
 
 def read_downloads(
@@ -79,20 +97,27 @@ def read_downloads(
     output_dir: str,
     settings: Settings = DEFAULTS,
     loose_headers: bool = False,
+    by_position: bool = False,
 ) -> Archive:
-    """Parse two folders of downloaded CSV files, quarantining unusable files and statistics."""
+    """Parse two folders of downloaded CSV files, quarantining rejected files and lines.
+
+    ``by_position`` reads all 17 box columns, as the name-keyed jobs need, instead of finding the
+    ten that the fingerprint link needs by their headings.
+    """
 
     def read_stats() -> DataFrame:
         lines = read_lines(spark, situation_dir)
-        parsed = situation_files.parse_situation_lines(lines, loose_headers)
+        parsed = situation_files.parse_situation_lines(lines, loose_headers).materialized()
         quarantine(parsed.rejected, output_dir, "situation_lines")
-        return spread_arrays(materialize(parsed.accepted), {"metrics": METRICS})
+        return spread_arrays(parsed.accepted, {"metrics": METRICS})
 
-    def read_box() -> Checked:
+    def read_box() -> DataFrame:
         lines = read_lines(spark, box_dir)
         quarantine(box_scores.rejected_box_files(lines), output_dir, "box_files")
-        parsed = box_scores.parse_box_lines(lines)
-        return Checked(materialize(parsed.accepted), parsed.rejected)
+        parse = box_scores.parse_box_lines_by_position if by_position else box_scores.parse_box_lines
+        parsed = parse(lines).materialized()
+        quarantine(parsed.rejected, output_dir, "box_lines")
+        return parsed.accepted
 
     return Archive(*run_together(spark, [read_stats, read_box]), settings)
 
@@ -110,10 +135,8 @@ def season_table_from_folders(
     return store_season_table(archive, output_dir)
 
 
-def season_table_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Restore the downloads kept as tables of lines to CSV files and build the season table."""
+def restore_downloads(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Write the downloads that are kept as tables of lines to two new folders of CSV files."""
     downloads = job_folder(spark)
     situation_dir, box_dir = f"{downloads}/situations", f"{downloads}/box"
     situation_lines = read_table(spark, data_dir, "situation_csv_lines")
@@ -125,8 +148,15 @@ def season_table_from_files(
             lambda: write_lines(box_lines, box_dir, box_scores.HEADER_LINE),
         ],
     )
+    return situation_dir, box_dir
+
+
+def season_table_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build and store the season table from the newly downloaded files of both providers."""
     folder = job_folder(spark, output_dir)
-    return season_table_from_folders(spark, situation_dir, box_dir, folder, settings)
+    return season_table_from_folders(spark, *restore_downloads(spark, data_dir), folder, settings)
 
 
 def season_table_by_name(

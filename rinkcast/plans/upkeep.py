@@ -10,12 +10,13 @@ from rinkcast.functions.metrics import in_seasons
 from rinkcast.operators import histories
 from rinkcast.operators.arrays import gather_arrays
 from rinkcast.operators.one_hot import FLAGGED_COLUMNS
-from rinkcast.operators.pivot import METRIC_ARRAYS
-from rinkcast.operators.seasons import build_directory, changed_points
+from rinkcast.operators.pivot import METRIC_ARRAYS, pivot_totals, slim_stats
+from rinkcast.operators.rows import join_null_safe
+from rinkcast.operators.seasons import build_directory, changed_points, score_seasons
 from rinkcast.operators.updates import UPDATE_KEY, apply_updates, as_never_updated
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.seasons import read_season_table, store_season_table
-from rinkcast.session import job_folder, run_together
+from rinkcast.session import job_folder, materialize, run_together
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources.tables import read_stored, read_table, replace_seasons
 from rinkcast.sources.versioned import SeasonVersions, UpsertTable
@@ -56,10 +57,14 @@ def restate_season_points(
     """
     keys = ["player_id", "season"]
     archive = Archive.read(spark, data_dir, settings)
-    updates = read_table(spark, data_dir, "situation_updates").where(in_seasons(settings.seasons))
-    affected = archive.stats.join(updates.select(*keys).distinct(), keys, "left_semi")
-    corrected = apply_updates(as_never_updated(affected), updates)
-    old, new = (replace(archive, all_stats=stats).seasons for stats in (affected, corrected))
+    feed = read_table(spark, data_dir, "situation_updates").where(in_seasons(settings.seasons))
+    corrected_keys = feed.select(*keys).distinct()
+    affected = materialize(join_null_safe(slim_stats(archive.stats), corrected_keys, keys))
+    corrected = apply_updates(as_never_updated(affected), slim_stats(feed))
+    old, new = (
+        score_seasons(pivot_totals(stats).accepted, archive.box, settings).accepted
+        for stats in (affected, corrected)
+    )
     return changed_points(old, new)
 
 

@@ -53,6 +53,9 @@ METRICS = (
 # What the statistics provider repeats on each situation's row of a player-season.
 PLAYER_SEASON_COLUMNS = ("player_id", "season", "player_name", "team", "pos", "games_played")
 
+# What identifies a line of a provider's files.
+LINE_KEY = ("file_name", "line_no")
+
 # The cells of a box-score line, in file order.
 BOX_LABELS = ("player_name", "team", "pos")
 BOX_COUNTS = tuple(

@@ -59,6 +59,10 @@ LOOKBACKS = (1, 2, 3)
 NEURAL_NETS = "neural_nets"
 RANDOM_FORESTS = "random_forests"
 FAMILIES = (NEURAL_NETS, RANDOM_FORESTS)
+MODEL_TYPES = tuple((lookback, family) for lookback in LOOKBACKS for family in FAMILIES)
+
+# Replicas of each model type in the name-keyed ensemble.
+MODELS_PER_TYPE = 3
 
 FULL_SCHEDULE_GAMES = 82
 

@@ -1,17 +1,19 @@
 """Typed rows from the box-score provider, whose files have a banner, a header and no ids."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.csv_fields import header_position, line_fault, split_fields
 from rinkcast.functions.metrics import in_seasons
 from rinkcast.functions.paths import file_season
-from rinkcast.functions.text import empty_to_null, is_bad_count, to_count
-from rinkcast.operators.rows import Checked, split_by_reason, with_computed
-from rinkcast.schemas import BOX_COUNTS, BOX_LABELS
+from rinkcast.functions.sql_text import first_case
+from rinkcast.functions.text import COUNT_OR_BLANK
+from rinkcast.operators.rows import Checked, with_computed
+from rinkcast.schemas import BOX_COUNTS, BOX_LABELS, LINE_KEY
 
 HEADER_LINE = 2
-LINE_KEY = ("file_name", "line_no")
 
 # Header text of each needed column, and which occurrence of it: the provider heads overall,
 # power-play and short-handed goals and assists alike.
@@ -34,21 +36,20 @@ def is_data_line() -> Column:
     return F.col("line_no") > HEADER_LINE
 
 
-def _count_fault(cells: dict[str, Column]) -> Column:
-    return F.coalesce(
-        *(F.when(is_bad_count(cell), f"not_integer:{name}") for name, cell in cells.items())
+def _count_fault(counts: Sequence[str]) -> Column:
+    return first_case(
+        (f"{name} NOT RLIKE r'{COUNT_OR_BLANK}'", f"not_integer:{name}") for name in counts
     )
 
 
-def split_box_lines(lines: DataFrame) -> Checked:
-    """Split the data lines of files in the usual layout into their 17 text cells, by position."""
-    names = BOX_LABELS + BOX_COUNTS
-    rows = with_computed(lines.where(is_data_line()), fields=split_fields(F.col("raw_line")))
-    reason = line_fault(F.col("raw_line"), F.col("fields"), F.lit(len(names)))
-    cells = [empty_to_null(F.get("fields", at)).alias(name) for at, name in enumerate(names)]
-    return split_by_reason(
-        rows.withColumn("reason", reason), [*LINE_KEY, *cells], [*LINE_KEY, "raw_line"]
-    )
+def _as_integers(counts: Sequence[str]) -> list[str]:
+    return [f"try_cast({name} AS int) AS {name}" for name in counts]
+
+
+def _with_cells(lines: DataFrame, positions: Mapping[str, object]) -> DataFrame:
+    """Add a line's ``fields``, and a column for the field at each position; null if empty."""
+    cells = [f"nullif(get(fields, {at}), '') AS {name}" for name, at in positions.items()]
+    return with_computed(lines, fields=split_fields(F.col("raw_line"))).selectExpr("*", *cells)
 
 
 def type_box_cells(cells: DataFrame, seasons: range) -> Checked:
@@ -56,15 +57,13 @@ def type_box_cells(cells: DataFrame, seasons: range) -> Checked:
 
     A blank count is null. Any other text that isn't a whole number rejects its line.
     """
-    counts = {name: F.col(name) for name in BOX_COUNTS}
     rows = (
         cells.withColumn("season", file_season(F.col("file_name")))
         .where(is_data_line() & in_seasons(seasons))
-        .withColumn("reason", _count_fault(counts))
+        .withColumn("reason", _count_fault(BOX_COUNTS))
     )
     labels = [*LINE_KEY, "season", *BOX_LABELS]
-    typed = [to_count(cell).alias(name) for name, cell in counts.items()]
-    return split_by_reason(rows, [*labels, *typed], [*labels, *BOX_COUNTS])
+    return Checked(rows, [*labels, *_as_integers(BOX_COUNTS)], [*labels, *BOX_COUNTS])
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
@@ -80,13 +79,11 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
 def _file_fault() -> Column:
     missing = [
-        F.when(F.get("positions", at).isNull(), f"missing_column:{name}")
-        for at, name in enumerate(_HEADINGS)
+        (f"positions[{at}] IS NULL", f"missing_column:{name}") for at, name in enumerate(_HEADINGS)
     ]
     return F.coalesce(
         F.when(file_season(F.col("file_name")).isNull(), "no_season_in_name"),
-        F.when(F.col("n_fields").isNull(), "no_header"),
-        *missing,
+        first_case([("n_fields IS NULL", "no_header"), *missing]),
     )
 
 
@@ -96,21 +93,30 @@ def rejected_box_files(lines: DataFrame) -> DataFrame:
     return files.select("file_name", _file_fault().alias("reason")).dropna(subset="reason")
 
 
-def parse_box_lines(lines: DataFrame) -> Checked:
-    """The ten columns that the provider link needs, found in each file by its own header."""
+def _parse(lines: DataFrame, positions: Mapping[str, object], layout_fault: Column) -> Checked:
     laid_out = lines.where(is_data_line()).join(_layouts(lines), "file_name", "left")
-    rows = with_computed(laid_out, fields=split_fields(F.col("raw_line")))
-    counts = {name: F.get("fields", F.get("positions", at)) for at, name in enumerate(_HEADINGS)}
-    player_name = counts.pop("player_name")
+    labels = [name for name in positions if name in BOX_LABELS]
+    counts = [name for name in positions if name in BOX_COUNTS]
     reason = F.coalesce(
-        _file_fault(),
+        layout_fault,
         line_fault(F.col("raw_line"), F.col("fields"), F.col("n_fields")),
         _count_fault(counts),
     )
-    typed = [
-        *LINE_KEY,
-        file_season(F.col("file_name")).alias("season"),
-        empty_to_null(player_name).alias("player_name"),
-        *(to_count(cell).alias(name) for name, cell in counts.items()),
-    ]
-    return split_by_reason(rows.withColumn("reason", reason), typed, [*LINE_KEY, "raw_line"])
+    rows = _with_cells(laid_out, positions).withColumns(
+        {"season": file_season(F.col("file_name")), "reason": reason}
+    )
+    typed = [*LINE_KEY, "season", *labels, *_as_integers(counts)]
+    return Checked(rows, typed, [*LINE_KEY, "raw_line"])
+
+
+def parse_box_lines(lines: DataFrame) -> Checked:
+    """The ten columns that the provider link needs, found in each file by its own header."""
+    positions = {name: f"positions[{at}]" for at, name in enumerate(_HEADINGS)}
+    return _parse(lines, positions, _file_fault())
+
+
+def parse_box_lines_by_position(lines: DataFrame) -> Checked:
+    """All 17 columns, by position. A file whose header shows another order is rejected."""
+    positions = {name: at for at, name in enumerate(BOX_LABELS + BOX_COUNTS)}
+    moved = F.col("positions") != F.lit([positions[name] for name in _HEADINGS])
+    return _parse(lines, positions, F.coalesce(_file_fault(), F.when(moved, "moved_columns")))

@@ -1,18 +1,38 @@
 """Entries of the one-column CSV files in which drafters keep their rankings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.functions.csv_fields import unquote
 from rinkcast.functions.text import empty_to_null, is_blank, upper_case
 from rinkcast.operators.ranking import with_place
 from rinkcast.operators.rows import with_computed
+from rinkcast.sources.lines import read_lines, write_lines
 
 # rank. name, team (position and rank at that position), as in "7. Aldur Tolkemanik, Krv (C3)"
 _PUBLIC_ENTRY = (
     r"(?s)\A([0-9]{1,9})\. *+(.+?), *+([A-Za-z]{2,}+) *+\((?:([A-Z]*+)([0-9]{0,9})\))?"
 )
 
+_LIST_FILE = r"(-?[0-9]+)[/_](public|own)\.csv\z"
+
+
+def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the lists below ``folder``, named like ``17/public.csv`` or ``17_own.csv``."""
+    lines = read_lines(spark, folder).select(
+        F.regexp_extract("file_name", _LIST_FILE, 1).try_cast("long").alias("draft_id"),
+        F.regexp_extract("file_name", _LIST_FILE, 2).alias("list_kind"),
+        "line_no",
+        "raw_line",
+    )
+    return lines.dropna(subset="draft_id")
+
+
+def write_list_files(lines: DataFrame, folder: str) -> None:
+    """Restore a table of list lines to files that ``read_list_files`` reads."""
+    name = F.format_string("%d_%s.csv", "draft_id", "list_kind").alias("file_name")
+    write_lines(lines.select(name, "line_no", "raw_line"), folder)
+
 
 def _entries(lines: DataFrame, kind: str) -> DataFrame:
     listed = lines.where((F.col("list_kind") == kind) & ~is_blank(F.col("raw_line")))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from rinkcast.functions.csv_fields import line_fault, split_fields
 from rinkcast.functions.metrics import metric_name
+from rinkcast.functions.sql_text import constant, first_case
 from rinkcast.functions.text import empty_to_null, remap
-from rinkcast.operators.rows import Checked, split_by_reason, with_computed
-from rinkcast.schemas import METRICS, SITUATION_ROW_TYPES
+from rinkcast.operators.rows import Checked, first_missing, with_computed
+from rinkcast.schemas import LINE_KEY, METRICS, SITUATION_ROW_TYPES
 
 HEADER_LINE = 1
 
@@ -21,7 +22,7 @@ _OTHER_HEADINGS = {"playerid": "player_id", "name": "player_name", "position": "
 
 
 def _declared_names() -> Column:
-    return F.split(F.lit(" ".join(_DECLARED)), " ")
+    return constant(_DECLARED, "array<string>")
 
 
 def _headers(lines: DataFrame, loose_headers: bool) -> DataFrame:
@@ -43,22 +44,22 @@ def check_situation_headers(lines: DataFrame, loose_headers: bool = False) -> Da
     )
 
 
-def _value_fault(cells: dict[str, Column], metrics: Column) -> Column:
+def _value_fault() -> Column:
     """The first column that holds something other than its kind of number, or must be filled."""
     bad_integers = [
-        F.when(
-            cells[name].isNotNull()
-            & (~cells[name].rlike(_INTEGER) | cells[name].try_cast(kind).isNull()),
+        (
+            f"{name} IS NOT NULL"
+            f" AND ({name} NOT RLIKE r'{_INTEGER}' OR try_cast({name} AS {kind}) IS NULL)",
             f"not_integer:{name}",
         )
         for name, kind in SITUATION_ROW_TYPES.items()
         if kind != "string"
     ]
-    bad_metric = F.array_position(F.transform(metrics, lambda cell: cell.rlike(_DECIMAL)), False)
+    bad_metric = F.array_position(F.transform("metrics", lambda cell: cell.rlike(_DECIMAL)), False)
     return F.coalesce(
-        *bad_integers,
+        first_case(bad_integers),
         F.concat(F.lit("not_number:"), metric_name(bad_metric.cast("int") - 1)),
-        *(F.when(cells[name].isNull(), f"missing_value:{name}") for name in _REQUIRED),
+        first_missing(_REQUIRED),
     )
 
 
@@ -80,19 +81,18 @@ def parse_situation_lines(lines: DataFrame, loose_headers: bool = False) -> Chec
     rows = with_computed(
         rows, cells=F.transform("positions", lambda at: empty_to_null(F.get("fields", at)))
     )
-    cells = {name: F.get("cells", at) for at, name in enumerate(SITUATION_ROW_TYPES)}
-    metrics = F.slice("cells", len(cells) + 1, len(METRICS))
+    rows = rows.selectExpr(
+        "*",
+        *(f"cells[{at}] AS {name}" for at, name in enumerate(SITUATION_ROW_TYPES)),
+        f"slice(cells, {len(SITUATION_ROW_TYPES) + 1}, {len(METRICS)}) AS metrics",
+    )
     reason = F.coalesce(
         F.when(F.col("n_fields").isNull(), "no_header"),
         line_fault(F.col("raw_line"), F.col("fields"), F.col("n_fields")),
-        _value_fault(cells, metrics),
+        _value_fault(),
     )
-    typed = [
-        "file_name",
-        "line_no",
-        *(cells[name].try_cast(kind).alias(name) for name, kind in SITUATION_ROW_TYPES.items()),
-        metrics.try_cast("array<double>").alias("metrics"),
-    ]
-    return split_by_reason(
-        rows.withColumn("reason", reason), typed, ["file_name", "line_no", "raw_line"]
+    types = SITUATION_ROW_TYPES | {"metrics": "array<double>"}
+    typed = [f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items()]
+    return Checked(
+        rows.withColumn("reason", reason), [*LINE_KEY, *typed], [*LINE_KEY, "raw_line"]
     )

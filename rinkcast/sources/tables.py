@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rinkcast.functions.metrics import quoted
+from rinkcast.functions.sql_text import quoted
 from rinkcast.schemas import TABLE_SCHEMAS
 from rinkcast.sources import folders
 
@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_run(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
+    """The stored predictions of the run that forecast ``season``."""
+    return read_table(spark, data_dir, "member_predictions").where(f"run_season = {season:d}")
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few local rows as a DataFrame. Through Arrow, reading them needs no Python worker."""
     declared = StructType.fromDDL(schema)

@@ -1,7 +1,8 @@
 """The jobs' results stated in plain DuckDB SQL, as an independent check of the Spark code.
 
 The statements lie in ``sql/`` beside the jobs and assume the default settings. One may read
-another by name, which it declares in a line ``-- reads: a, b``.
+another by name, which it declares in a line ``-- reads: a, b``, or embed it as ``{a}`` to run it
+on other input.
 """
 
 import re
@@ -23,9 +24,13 @@ def _needed_by(name: str) -> list[str]:
     return list(dict.fromkeys(step for other in direct for step in (*_needed_by(other), other)))
 
 
+def statement_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_sources())
+
+
 def statement(name: str) -> str:
     """The named statement with all that it reads, ready to run over the input tables."""
+    body = re.sub(r"\{([a-z_]+)\}", lambda embedded: statement(embedded[1]), _sources()[name])
     steps = [f"{step} AS MATERIALIZED (\n{_sources()[step]})" for step in _needed_by(name)]
-    if not steps:
-        return _sources()[name]
-    return f"WITH {', '.join(steps)}\nSELECT * FROM (\n{_sources()[name]})"
+    return f"WITH {', '.join(steps)}\nSELECT * FROM (\n{body})" if steps else body

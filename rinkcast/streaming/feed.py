@@ -13,11 +13,10 @@ from rinkcast.operators.rows import latest_per_key
 from rinkcast.operators.seasons import directory_entries
 from rinkcast.operators.updates import UPDATE_KEY, UPDATE_ORDER
 from rinkcast.plans.archive import Archive
-from rinkcast.plans.ensembles import current_run
 from rinkcast.schemas import METRIC_CATEGORIES
 from rinkcast.session import job_folder, materialize
 from rinkcast.settings import DEFAULTS, Settings
-from rinkcast.sources.tables import read_table
+from rinkcast.sources.tables import read_run, read_table
 from rinkcast.streaming.inbox import DELIVERIES, replay, seconds, upsert_changes, watch
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -142,7 +141,7 @@ def stream_forecast_tracking(
 ) -> DataFrame:
     """Replay the stored feed into a table of scoring pace beside the preseason forecast."""
     folder = job_folder(spark)
-    forecasts = materialize(run_forecasts(current_run(spark, data_dir, settings)))
+    forecasts = materialize(run_forecasts(read_run(spark, data_dir, settings.current_year)))
     for inbox in _replay_feed(spark, data_dir, deliveries):
         table = follow_pace(spark, inbox, folder, forecasts, settings)
     return table

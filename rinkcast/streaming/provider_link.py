@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from rinkcast.functions.metrics import in_seasons, is_season_total
 from rinkcast.functions.paths import file_season
 from rinkcast.operators.linking import FINGERPRINT, fingerprint_box, fingerprint_stats
+from rinkcast.schemas import LINE_KEY
 from rinkcast.session import job_folder
 from rinkcast.settings import DEFAULTS, Settings
-from rinkcast.sources.box_scores import LINE_KEY, type_box_cells
+from rinkcast.sources.box_scores import type_box_cells
 from rinkcast.sources.tables import read_table
 from rinkcast.streaming.inbox import DELIVERIES, catch_up, replay, watch
 
