@@ -17,8 +17,16 @@ from rinkcast.session import build_session
 from rinkcast.settings import DEFAULTS, MODEL_TYPES, MODELS_PER_TYPE, Settings
 
 
+def _is_job(function: object) -> bool:
+    if not inspect.isfunction(function) or function.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(function)
+    takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_tables and signature.return_annotation is DataFrame
+
+
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that starts with ``spark`` and ``data_dir``."""
+    """Every public function of the job modules that turns a folder of tables into a DataFrame."""
     modules = [
         importlib.import_module(module.name)
         for package in (plans, streaming)
@@ -27,10 +35,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
+        for name, function in inspect.getmembers(module, _is_job)
         if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 

@@ -55,9 +55,9 @@ def _input_scale(summary: FeatureSummary) -> np.ndarray:
 class NeuralNet(ArrayLearner):
     """Minimises squared error on standardised inputs and labels.
 
-    ``penalty`` weighs the squared weights against the summed squared error, so it fades as the
-    data grows. A net stops once averaging improves that loss by less than ``tolerance``. The
-    scaling is folded into the fitted weights, which therefore apply to raw features.
+    The ``penalty`` on squared weights grows with the root of the number of features and fades with
+    the number of examples. A net stops once averaging improves the penalised loss by less than
+    ``tolerance``. The scaling is folded into the fitted weights, so they apply to raw features.
     """
 
     hidden_units: int = 100
@@ -65,7 +65,7 @@ class NeuralNet(ArrayLearner):
     batch_rows: int = 64
     learning_rate: float = 0.03
     rate_decay: float = 0.7
-    penalty: float = 150.0
+    penalty: float = 5.0
     tolerance: float = 0.01
 
     model_type = NetModel
@@ -124,7 +124,8 @@ class NeuralNet(ArrayLearner):
             rows = np.flatnonzero(~draws[at].holds_out(shard.ids))
             if not rows.size:
                 continue
-            targets, shrink = labels[at].standardize(shard.labels), self.penalty / labels[at].n_train
+            targets = labels[at].standardize(shard.labels)
+            shrink = self.penalty * math.sqrt(inputs.shape[1]) / labels[at].n_train
             net = self._layers(weights)
             size = np.square(net.hidden_weights).sum() + np.square(net.output_weights).sum()
             loss = np.square(net.predict(inputs) - targets)[rows].mean() + shrink * size

@@ -113,7 +113,7 @@ def labelled_name_histories(
 
     A key may repeat within a season and then gives every combination, which a window can't.
     """
-    labels = _shifted(seasons, -1, "points AS label", *with_label)
+    labels = _shifted(seasons, -1, "coalesce(points, 0) AS label", *with_label)
     return _join_lags(labels, seasons, columns, range(lookback))
 
 

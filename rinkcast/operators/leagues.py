@@ -27,7 +27,11 @@ def _apply(seasons: DataFrame, rules: DataFrame, value: Column) -> DataFrame:
     weights = rules.groupBy("league_id", "category").agg(
         F.count("weight").alias("n_rules"), F.sum("weight").alias("weight")
     )
-    values = seasons.unpivot(["player_id", "season"], list(CATEGORIES), "category", "value")
+    # Unlike ``unpivot``, a generator keeps the partitioning that the final aggregate needs.
+    cells = ", ".join(f"'{name}', double({name})" for name in CATEGORIES)
+    values = seasons.selectExpr(
+        "player_id", "season", f"stack({len(CATEGORIES)}, {cells}) AS (category, value)"
+    )
     total = F.round(F.coalesce(F.sum(F.col("weight") * value), F.lit(0.0)), 6)
     complete = F.bool_and(F.isnull("weight") | F.isnotnull("value"))
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkcast.functions.metrics import metric_array, metric_digest, metric_name
 from rinkcast.functions.text import COUNT_OR_BLANK, is_blank, remap
+from rinkcast.operators.rows import stack
 from rinkcast.schemas import (
     ALL_SITUATIONS,
     BOX_COUNTS,
@@ -129,12 +130,11 @@ def distinct_players(stats: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
         F.count("*").alias("n_rows"),
         *(F.theta_sketch_agg(value, log_size).alias(total) for total, value in counted.items()),
     )
-    estimates = teams.rollup("team").agg(
-        F.when(F.grouping("team") == 1, "total").otherwise("team").alias("scope"),
-        F.sum("n_rows").alias("n_rows"),
-        *(
-            F.theta_sketch_estimate(F.theta_union_agg(total, log_size)).alias(total)
-            for total in counted
-        ),
+    whole = teams.select(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        *(F.theta_union_agg(total, log_size).alias(total) for total in counted),
     )
-    return estimates.select("scope", "team", "n_rows", *counted)
+    scopes = {"team": teams, "total": whole}
+    sketches = stack(rows.withColumn("scope", F.lit(scope)) for scope, rows in scopes.items())
+    estimates = [F.theta_sketch_estimate(total).alias(total) for total in counted]
+    return sketches.select("scope", "team", "n_rows", *estimates)

@@ -16,7 +16,8 @@ _SESSION_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where a following aggregate then needs its own shuffle.
+    # Split a hot join key early, even where a following aggregate then needs its own shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for each expression is slow with thousands of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

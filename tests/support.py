@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -64,10 +65,17 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    """The DataFrame has the columns, types and rows that the statement gives."""
+def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> int:
+    """The DataFrame has the columns, types and rows that the statement gives; count the rows."""
     with connect(data_dir) as connection:
         result = connection.sql(sql)
         columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(result.columns, result.types)]
         assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
-        assert_rows(actual, result.fetchall())
+        expected = result.fetchall()
+    assert_rows(actual, expected)
+    return len(expected)
+
+
+def file_contents(folder: Path) -> dict[Path, bytes]:
+    """Every Parquet file below ``folder``, to show that a step left them alone."""
+    return {path: path.read_bytes() for path in folder.rglob("*.parquet")}

@@ -35,7 +35,7 @@ def comparisons(request, spark, rough_dir):
 
     def compare(job, data):
         result = _JOBS[job](spark, folders[data])
-        assert_matches_sql(result, folders[data], statement(_STATEMENT_OF.get(job, job)))
+        return assert_matches_sql(result, folders[data], statement(_STATEMENT_OF.get(job, job)))
 
     selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
     with ThreadPoolExecutor(4) as pool:
@@ -46,4 +46,5 @@ def comparisons(request, spark, rough_dir):
 @pytest.mark.parametrize("data", ["rough", "sample"])
 @pytest.mark.parametrize("job", _STATED)
 def test_job_matches_its_statement(comparisons, job, data):
-    comparisons[job, data].result()
+    n_rows = comparisons[job, data].result()
+    assert n_rows or data == "sample", "the rough league should give every job something to find"
