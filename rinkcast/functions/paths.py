@@ -17,7 +17,7 @@ def _part(path: Column, pattern: str, group: int) -> Column:
 
 def file_season(file_name: Column) -> Column:
     """The year stamped just before a final ``.csv``, or null."""
-    return _part(file_name, r"([0-9]{4})\.csv\z", 1).cast("int")
+    return F.regexp_extract(F.right(file_name, F.lit(8)), r"([0-9]{4})\.csv", 1).try_cast("int")
 
 
 def model_tags(path: Column) -> dict[str, Column]:

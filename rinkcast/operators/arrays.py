@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rinkcast.functions.sql_text import listed, quoted
 
@@ -20,6 +21,18 @@ def spread_arrays(rows: DataFrame, layout: ArrayLayout) -> DataFrame:
     return rows.selectExpr(*others, *elements)
 
 
+def explode_cells(
+    rows: DataFrame, array: Column, position: str, value: str, *carried: str
+) -> DataFrame:
+    """One row per element of a non-empty array, with its position from 0.
+
+    Building the array in a step of its own keeps the per-cell work in generated code, which Spark
+    turns off next to hundreds of columns. An outer explode adds no filter that rebuilds the array.
+    """
+    packed = rows.select(*carried, array.alias("cells"))
+    return packed.select(*carried, F.posexplode_outer("cells").alias(position, value))
+
+
 def gather_arrays(rows: DataFrame, layout: ArrayLayout) -> DataFrame:
     """The inverse of ``spread_arrays``."""
     gathered = {name for names in layout.values() for name in names}

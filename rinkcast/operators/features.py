@@ -1,57 +1,54 @@
-"""Feature arrays for the learners, in an order that depends only on the feature names."""
+"""Feature arrays for the learners. Ids, seasons, names and past points are never features."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.functions.sql_text import constant
 from rinkcast.operators.histories import lagged
 from rinkcast.operators.one_hot import Vocabulary
-from rinkcast.operators.pivot import METRIC_ARRAYS, WIDE_METRICS, fill_missing_situations
-from rinkcast.operators.rows import with_computed
-from rinkcast.schemas import BOX_CATEGORIES
+from rinkcast.operators.pivot import (
+    METRIC_ARRAYS,
+    WIDE_METRICS,
+    attach_metrics,
+    fill_missing_situations,
+)
+from rinkcast.schemas import BOX_CATEGORIES, METRICS
 
 _COUNT_FEATURES = ("games_played", *BOX_CATEGORIES)
 
 
+def filled_array(columns: Sequence[str]) -> Column:
+    """Number columns as one array of doubles, with 0 for null."""
+    return F.expr(f"array({', '.join(f'coalesce(double({name}), 0)' for name in columns)})")
+
+
 def season_feature_names(vocabulary: Vocabulary) -> list[str]:
     """The names of the elements of a season's ``vector``."""
     return [*_COUNT_FEATURES, *WIDE_METRICS, *vocabulary.names]
 
 
-def with_season_vector(seasons: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``vector`` to a season table with metrics. Ids, names and points are not in it."""
-    parts = [F.array(*_COUNT_FEATURES), *map(F.col, METRIC_ARRAYS), vocabulary.flags()]
-    vector = F.concat(*(part.cast("array<double>") for part in parts))
-    return fill_missing_situations(seasons).withColumn("vector", vector)
+def with_season_vector(scored: DataFrame, stats: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Give scored rows a ``vector`` of their counts, metrics and flags, with 0 for null."""
+    wide = fill_missing_situations(attach_metrics(scored, stats.fillna(0.0, METRICS)), 0.0)
+    flags = vocabulary.flags().cast("array<double>")
+    return wide.withColumn("vector", F.concat(filled_array(_COUNT_FEATURES), *METRIC_ARRAYS, flags))
 
 
 def feature_names(season_names: Sequence[str], lookback: int) -> list[str]:
     """The names of a history's features, in the order of ``feature_array``."""
-    return sorted(lagged(name, lag) for lag in range(lookback) for name in season_names)
-
-
-def feature_array(season_names: Sequence[str], lookback: int) -> Column:
-    """Merge a history's ``vector_lagN`` columns in the order of their names; null becomes 0."""
-    width = len(season_names)
-    unsorted = [lagged(name, lag) for lag in range(lookback) for name in season_names]
-    order = sorted(range(len(unsorted)), key=unsorted.__getitem__)
+    return [lagged(name, lag) for lag in range(lookback) for name in season_names]
 
-    def value(slot: Column) -> Column:
-        candidates = [F.get(lagged("vector", lag), slot - lag * width) for lag in range(lookback)]
-        return F.coalesce(*candidates, F.lit(0.0))
 
-    return F.transform(constant(order, "array<int>"), value)
+def feature_array(lookback: int) -> Column:
+    """A history's season vectors end to end, newest first."""
+    return F.concat(*(lagged("vector", lag) for lag in range(lookback))).alias("features")
 
 
 def reordered_features(rows: DataFrame, names: Sequence[str], wanted: Sequence[str]) -> DataFrame:
-    """Rearrange ``features`` from one list of names to another; one it lacks becomes 0."""
+    """Rearrange ``features`` from one list of names to another; one that it lacks becomes 0."""
     if list(names) == list(wanted):
         return rows
-    slots = {name: at for at, name in enumerate(names)}
-    picked = F.transform(
-        constant([slots.get(name, -1) for name in wanted], "array<int>"),
-        lambda slot: F.coalesce(F.get("given", slot), F.lit(0.0)),
-    )
-    return with_computed(rows, given=F.col("features")).withColumn("features", picked).drop("given")
+    elements = {name: f"features[{at}]" for at, name in enumerate(names)}
+    picked = ", ".join(elements.get(name, "0D") for name in wanted)
+    return rows.withColumn("features", F.expr(f"array({picked})"))

@@ -1,5 +1,6 @@
 """Flags for team and position from one vocabulary, so that all seasons share their columns."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,12 @@ def _flag_name(column: str) -> Column:
     return F.concat(F.lit(f"{column}_"), column)
 
 
+def _position(names: Sequence[str], column: str) -> Column:
+    """Where, from 1, a column's flag is among ``names``; 0 if it isn't."""
+    position = F.array_position(constant(names, "array<string>"), _flag_name(column))
+    return F.coalesce(position, F.lit(0)).cast("int")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The names of the flags, such as ``pos_D``, in code point order."""
@@ -49,12 +56,14 @@ class Vocabulary:
 
     def set_flag(self, column: str) -> Column:
         """The name of the flag that a column sets; null if its value is null or unseen."""
-        return F.when(F.array_contains(self._literal(), _flag_name(column)), _flag_name(column))
+        return F.when(_position(self.names, column) > 0, _flag_name(column))
 
     def flags(self) -> Column:
         """A row's flags as an array of 0 and 1."""
-        own = F.array_compact(F.array(*map(_flag_name, FLAGGED_COLUMNS)))
-        return F.transform(self._literal(), lambda name: F.array_contains(own, name).cast("int"))
-
-    def _literal(self) -> Column:
-        return constant(self.names, "array<string>")
+        runs = []
+        for column in sorted(FLAGGED_COLUMNS):
+            own = [name for name in self.names if name.startswith(f"{column}_")]
+            position = _position(own, column)
+            lengths = position - 1, (position > 0).cast("int"), len(own) - position
+            runs += [F.array_repeat(F.lit(flag), count) for flag, count in zip((0, 1, 0), lengths)]
+        return F.concat(*runs)

@@ -86,7 +86,7 @@ def attach_metrics(rows: DataFrame, stats: DataFrame) -> DataFrame:
     return rows.join(arrays, "variant").drop("variant")
 
 
-def fill_missing_situations(rows: DataFrame) -> DataFrame:
-    """Give a situation without a row an array of nulls, so that all arrays are equally long."""
-    blank = f"array_repeat(double(NULL), {len(METRICS)})"
-    return rows.withColumns({name: F.expr(f"coalesce({name}, {blank})") for name in METRIC_ARRAYS})
+def fill_missing_situations(rows: DataFrame, filler: float | None = None) -> DataFrame:
+    """Give a situation without a row an array of ``filler``, so that all are equally long."""
+    blank = F.array_repeat(F.lit(filler).cast("double"), len(METRICS))
+    return rows.withColumns({name: F.coalesce(name, blank) for name in METRIC_ARRAYS})

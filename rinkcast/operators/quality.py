@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.metrics import metric_array, metric_digest, metric_name
+from rinkcast.functions.sql_text import constant
 from rinkcast.functions.text import COUNT_OR_BLANK, is_blank, remap
+from rinkcast.operators.arrays import explode_cells
 from rinkcast.operators.rows import stack
 from rinkcast.schemas import (
     ALL_SITUATIONS,
@@ -20,6 +22,9 @@ from rinkcast.schemas import (
 # Five figures that are each rounded to two decimals can disagree by this much.
 ROUNDING_ALLOWANCE = 0.025
 
+_KLL_SIZE = 4096
+_TASKS_PER_MERGE = 256
+
 _NOT_ADDITIVE = [
     at for at, name in enumerate(METRICS) if name == "icetimerank" or name.endswith("percentage")
 ]
@@ -77,15 +82,11 @@ def faulty_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def _metric_cells(stats: DataFrame, *carried: str) -> DataFrame:
-    return stats.select(*carried, F.posexplode(metric_array()).alias("metric", "value"))
-
-
 def profile_metrics(stats: DataFrame) -> DataFrame:
     """Gaps, zeros, range and mean of every metric by season and situation."""
     value = F.col("value")
     return (
-        _metric_cells(stats, "season", "situation")
+        explode_cells(stats, metric_array(), "metric", "value", "season", "situation")
         .groupBy("season", "situation", "metric")
         .agg(
             F.count("*").alias("n_rows"),
@@ -100,13 +101,25 @@ def profile_metrics(stats: DataFrame) -> DataFrame:
 
 
 def metric_cut_points(stats: DataFrame, n_bins: int) -> DataFrame:
-    """Values that cut each metric into equally full bins, within a tenth of a percent of rows."""
-    cuts = F.percentile_approx("value", [cut / n_bins for cut in range(1, n_bins)], 1000)
-    return (
-        _metric_cells(stats)
-        .where(F.isnotnull("value"))
+    """Values that cut each metric into equally full bins, typically to within 0.1% of its rows.
+
+    Each task keeps one KLL sketch per metric. They are merged for a few tasks at a time and then
+    per metric, so neither cells nor all sketches ever meet in one place.
+    """
+    sketches = ", ".join(f"kll_sketch_agg_double({name}, {_KLL_SIZE})" for name in METRICS)
+    merged = (
+        stats.withColumn("part", F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}"))
+        .groupBy("part")
+        .agg(F.expr(f"array({sketches})").alias("sketches"))
+        .select(F.posexplode("sketches").alias("metric", "sketch"))
         .groupBy("metric")
-        .agg(F.count("*").alias("n_values"), cuts.alias("cuts"))
+        .agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    )
+    shares = constant([cut / n_bins for cut in range(1, n_bins)], "array<double>")
+    n_values = F.kll_sketch_get_n_double("sketch")
+    cuts = F.when(n_values > 0, F.kll_sketch_get_quantile_double("sketch", shares))
+    return (
+        merged.select("metric", n_values.alias("n_values"), cuts.alias("cuts"))
         .select("*", F.posexplode("cuts").alias("position", "cut_value"))
         .select(
             metric_name(F.col("metric")).alias("metric"),

@@ -14,12 +14,12 @@ from rinkcast.operators.arrays import spread_arrays
 from rinkcast.operators.features import (
     feature_array,
     feature_names,
+    filled_array,
     season_feature_names,
     with_season_vector,
 )
 from rinkcast.operators.one_hot import Vocabulary
 from rinkcast.operators.ordinal import CodeBook
-from rinkcast.operators.pivot import attach_metrics
 from rinkcast.operators.seasons import display_name
 from rinkcast.plans.archive import Archive
 from rinkcast.schemas import BOX_COUNTS, METRICS
@@ -57,8 +57,8 @@ class PlayerPanel:
         scored = materialize(archive.scored.accepted)
         vocabulary = Vocabulary.fit(scored.where(in_seasons(settings.training_seasons)))
         needed = in_seasons(settings.seasons[-max_lookback:] if latest_only else settings.seasons)
-        wide = attach_metrics(scored.where(needed), archive.stats.where(needed))
-        vectors = with_season_vector(wide, vocabulary).select("*", display_name())
+        vectors = with_season_vector(scored.where(needed), archive.stats.where(needed), vocabulary)
+        vectors = vectors.select("*", display_name())
         rows = histories.player_histories(vectors, ["vector", "display_name"], max_lookback)
         if latest_only:
             rows = rows.where(F.col("season") == settings.last_season)
@@ -72,7 +72,7 @@ class PlayerPanel:
     def dataset(self, lookback: int) -> Dataset:
         """Examples keyed by ``player_id`` and ``season``, and latest rows by ``player_id``."""
         season_names = season_feature_names(self.vocabulary)
-        features = feature_array(season_names, lookback).alias("features")
+        features = feature_array(lookback)
         rows = self.histories.where(F.col("span") >= lookback)
         keys = ("player_id", "season")
         return Dataset(
@@ -89,10 +89,10 @@ class PlayerPanel:
 def summary_dataset(archive: Archive) -> Dataset:
     """One-season histories with only games and the scoring categories as features."""
     names = histories.SUMMARY_COLUMNS
-    vector = F.array(*names).cast("array<double>").alias("vector")
+    vector = filled_array(names).alias("vector")
     seasons = archive.seasons.select("*", vector, display_name())
     rows = materialize(histories.player_histories(seasons, ["vector", "display_name"], 1))
-    features = feature_array(names, 1).alias("features")
+    features = feature_array(1)
     return Dataset(
         feature_names(names, 1),
         rows.dropna(subset="label").select(example_id("player_id", "season"), features, "label"),
@@ -118,7 +118,7 @@ def name_key_datasets(archive: Archive, folder: str) -> Mapping[int, Dataset]:
     coded = materialize(book.encode(seasons, kept).selectExpr(*kept, as_vector))
 
     def dataset(lookback: int) -> Dataset:
-        features = feature_array(book.columns, lookback).alias("features")
+        features = feature_array(lookback)
         row_ids = ["row_id", *(histories.lagged("row_id", lag) for lag in range(lookback))]
         examples = histories.labelled_name_histories(coded, ["vector", "row_id"], lookback, "row_id")
         latest = histories.latest_name_histories(coded, ["vector"], lookback, settings.last_season)

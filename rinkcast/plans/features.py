@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from rinkcast.functions.metrics import in_seasons, is_season_total
 from rinkcast.functions.splits import Draw, derive_seed, example_id
+from rinkcast.functions.sql_text import quoted
 from rinkcast.operators import histories, name_keys
 from rinkcast.operators.arrays import spread_arrays
 from rinkcast.operators.evaluation import metric_correlations
+from rinkcast.operators.features import reordered_features
 from rinkcast.operators.histories import SUMMARY_COLUMNS, lagged
 from rinkcast.operators.one_hot import FLAGGED_COLUMNS, Vocabulary
 from rinkcast.operators.ordinal import CodeBook
@@ -39,13 +41,15 @@ def _column_names(features: Sequence[str]) -> list[str]:
 
 
 def _store_lookbacks(panel: PlayerPanel, folder: str, labelled: bool) -> None:
-    """Write ``<folder>/lookback_K`` for every lookback, with a column per feature."""
+    """Write ``<folder>/lookback_K`` for every lookback, with the features in name order."""
 
     def store(lookback: int) -> None:
         dataset = panel.dataset(lookback)
         rows = dataset.examples if labelled else dataset.latest
         rows = rows.drop("span", "example_id", "display_name")
-        wide = spread_arrays(rows, {"features": _column_names(dataset.feature_names)})
+        names = _column_names(dataset.feature_names)
+        columns = [*rows.drop("features").columns, *sorted(names)]
+        wide = spread_arrays(rows, {"features": names}).selectExpr(*map(quoted, columns))
         wide.write.parquet(f"{folder}/lookback_{lookback}", mode="overwrite")
 
     run_together(panel.seasons.sparkSession, [partial(store, lookback) for lookback in LOOKBACKS])
@@ -153,15 +157,16 @@ def one_hot_flags(
 def feature_vectors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three-season feature matrix, one array per example, apart from its label.
 
-    The ordered names are in the metadata of ``features``, under ``feature_names``.
+    Features are in the order of their names, which are in the metadata of ``features``,
+    under ``feature_names``.
     """
     panel = PlayerPanel.build(Archive.read(spark, data_dir, settings))
     names, examples, _ = panel.dataset(histories.MAX_LOOKBACK)
-    return examples.select(
+    return reordered_features(examples, names, sorted(names)).select(
         "player_id",
         "season",
         F.lit(len(names)).alias("n_features"),
-        F.col("features").alias("features", metadata={"feature_names": list(names)}),
+        F.col("features").alias("features", metadata={"feature_names": sorted(names)}),
         "label",
     )
 
