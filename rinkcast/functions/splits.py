@@ -5,12 +5,15 @@ always agree on which examples are held out.
 """
 
 import hashlib
+from collections.abc import Sequence
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rinkcast.functions.sql_text import constant
+
 HELD_OUT_SHARE = 0.25
 
 _PRIME = 2**31 - 1
@@ -29,9 +32,17 @@ def example_id(*keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_PRIME)).alias("example_id")
 
 
+def _coefficients(seed: int) -> dict[str, int]:
+    return {name: derive_seed(seed, name) for name in ("slope", "offset")}
+
+
+def _scramble(ids: Ids, slope: int | Column, offset: int | Column) -> Ids:
+    return (ids * slope + offset) % _PRIME / _PRIME
+
+
 def uniform(ids: Ids, seed: int) -> Ids:
     """A number in [0, 1) per example id, unrelated to the numbers under other seeds."""
-    return (ids * derive_seed(seed, "slope") + derive_seed(seed, "offset")) % _PRIME / _PRIME
+    return _scramble(ids, **_coefficients(seed))
 
 
 class Draw(NamedTuple):
@@ -43,3 +54,12 @@ class Draw(NamedTuple):
     def holds_out(self, ids: Ids) -> Ids:
         """Whether each example is held out."""
         return uniform(ids, self.seed) < self.held_out_share
+
+
+def held_out_flags(draws: Sequence[Draw]) -> Column:
+    """An array that says for each draw whether it holds out a row's ``example_id``."""
+    table = [_coefficients(draw.seed) | {"share": draw.held_out_share} for draw in draws]
+    return F.transform(
+        constant(table, "array<struct<slope: bigint, offset: bigint, share: double>>"),
+        lambda draw: _scramble(F.col("example_id"), draw["slope"], draw["offset"]) < draw["share"],
+    )

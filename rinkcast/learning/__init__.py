@@ -1,11 +1,8 @@
 """Distributed learners and the grid of models that makes a forecast."""
 
-import sys
-
 from pyspark import cloudpickle
 
-from rinkcast.functions import splits
+import rinkcast
 
-# Tasks carry their few NumPy helpers with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(splits)
+# Tasks carry the functions that they call, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(rinkcast)

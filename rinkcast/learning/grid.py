@@ -14,11 +14,12 @@ from functools import partial
 from itertools import groupby
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rinkcast.functions.splits import HELD_OUT_SHARE, Draw, derive_seed
+from rinkcast.functions.splits import HELD_OUT_SHARE, Draw, derive_seed, held_out_flags
+from rinkcast.functions.sql_text import constant
 from rinkcast.learning.dataset import Dataset
 from rinkcast.learning.forest import RandomForest
 from rinkcast.learning.learner import Learner, each_prediction
@@ -29,7 +30,7 @@ from rinkcast.operators.rows import stack
 from rinkcast.session import materialize, run_together
 from rinkcast.settings import NEURAL_NETS, RANDOM_FORESTS
 from rinkcast.sources import folders
-from rinkcast.sources.tables import small_table, write_partitions
+from rinkcast.sources.tables import read_partitions, small_table, write_partitions
 
 LEARNERS = {NEURAL_NETS: NeuralNet(), RANDOM_FORESTS: RandomForest()}
 
@@ -66,11 +67,6 @@ def _batches(members: Sequence[Member]) -> Iterator[list[Member]]:
         yield from (alike[at : at + BATCH_MEMBERS] for at in range(0, len(alike), BATCH_MEMBERS))
 
 
-def _is_among(members: Sequence[Member]) -> Column:
-    names = ["/".join(map(str, member)) for member in members]
-    return F.concat_ws("/", *Member._fields).isin(names)
-
-
 @dataclass(frozen=True)
 class ModelGrid:
     """Fits members on their lookback's dataset, stores them, and scores with the stored copies."""
@@ -149,9 +145,13 @@ class ModelGrid:
         return stack([none, *run_together(self.spark, batches)])
 
     def _read(self, table: str, schema: StructType, members: Sequence[Member]) -> DataFrame:
-        path = f"{self.folder}/{table}"
-        paths = [path] if folders.exists(self.spark, path) else []
-        return self.spark.read.schema(schema).parquet(*paths).where(_is_among(members))
+        """Read only the members' own folders; others may be half written or being replaced."""
+        root, paths = f"{self.folder}/{table}", []
+        for (lookback, family), alike in groupby(sorted(members), key=lambda member: member[:2]):
+            parent = f"{root}/lookback={lookback}/family={family}"
+            present = set(folders.partition_numbers(self.spark, parent, "replica"))
+            paths += [f"{parent}/replica={m.replica}" for m in alike if m.replica in present]
+        return read_partitions(self.spark, root, paths, schema)
 
     def _attachments(self, member: Member) -> str:
         return f"{self.folder}/model_files/{'/'.join(map(str, member))}"
@@ -186,12 +186,11 @@ class ModelGrid:
             tags = {
                 "lookback": F.lit(lookback),
                 "family": F.lit(family),
-                "replica": F.get(F.lit([row.replica for row in alike]), "model"),
+                "replica": F.get(constant([row.replica for row in alike], "array<int>"), "model"),
             }
             if "example_id" in rows.columns:
                 draws = [Draw(row.seed, row.held_out_share) for row in alike]
-                held_out = F.array(*(draw.holds_out(F.col("example_id")) for draw in draws))
-                tags["held_out"] = F.get(held_out, "model")
+                tags["held_out"] = F.get(held_out_flags(draws), "model")
             parts.append(scored.withColumns(tags).drop("model"))
         return stack(parts)
 

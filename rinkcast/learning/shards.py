@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.functions.splits import Draw
+from rinkcast.functions.splits import Draw, held_out_flags
 
 SHARD_BYTES = 64 << 20
 N_QUANTILES = 32
@@ -165,7 +165,8 @@ class TrainingData:
     def __init__(self, examples: DataFrame, width: int, shard_bytes: int = SHARD_BYTES) -> None:
         self.examples = examples
         self.width = width
-        self.n_rows = examples.count()
+        self._labels = examples.select("example_id", "label").persist()
+        self.n_rows = self._labels.count()
         self.n_shards = max(
             math.ceil(self.n_rows * width * np.float32().itemsize / shard_bytes),
             min(self.n_rows // _SMALL_SET_ROWS + 1, _SMALL_SET_SHARDS),
@@ -186,6 +187,7 @@ class TrainingData:
 
     def __exit__(self, *_: object) -> None:
         self.shards.unpersist()
+        self._labels.unpersist()
 
     def feature_summary(self) -> FeatureSummary:
         """Describe the features in one pass; labels play no part.
@@ -203,10 +205,10 @@ class TrainingData:
 
     def label_summaries(self, draws: Sequence[Draw]) -> list[LabelSummary]:
         """Describe each draw's training labels, all in one pass."""
-        held_out = F.array(*(draw.holds_out(F.col("example_id")) for draw in draws))
+        held_out = held_out_flags(draws)
         label, lowest, highest = F.col("label"), F.min("label"), F.max("label")
         described = (
-            self.examples.select(label, F.posexplode(held_out).alias("draw", "held_out"))
+            self._labels.select(label, F.posexplode(held_out).alias("draw", "held_out"))
             .where(~F.col("held_out"))
             .groupBy("draw")
             .agg(

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.operators.histories import lagged
-from rinkcast.operators.one_hot import Vocabulary
 from rinkcast.operators.pivot import (
     METRIC_ARRAYS,
     WIDE_METRICS,
@@ -16,6 +15,7 @@ from rinkcast.operators.pivot import (
 from rinkcast.schemas import BOX_CATEGORIES, METRICS
 
 _COUNT_FEATURES = ("games_played", *BOX_CATEGORIES)
+VECTOR_NAMES = (*_COUNT_FEATURES, *WIDE_METRICS)
 
 
 def filled_array(columns: Sequence[str]) -> Column:
@@ -23,28 +23,17 @@ def filled_array(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'coalesce(double({name}), 0)' for name in columns)})")
 
 
-def season_feature_names(vocabulary: Vocabulary) -> list[str]:
-    """The names of the elements of a season's ``vector``."""
-    return [*_COUNT_FEATURES, *WIDE_METRICS, *vocabulary.names]
-
-
-def with_season_vector(scored: DataFrame, stats: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Give scored rows a ``vector`` of their counts, metrics and flags, with 0 for null."""
+def with_season_vector(scored: DataFrame, stats: DataFrame) -> DataFrame:
+    """Give scored rows a ``vector`` of the ``VECTOR_NAMES``, with 0 for what is missing."""
     wide = fill_missing_situations(attach_metrics(scored, stats.fillna(0.0, METRICS)), 0.0)
-    flags = vocabulary.flags().cast("array<double>")
-    return wide.withColumn("vector", F.concat(filled_array(_COUNT_FEATURES), *METRIC_ARRAYS, flags))
+    return wide.withColumn("vector", F.concat(filled_array(_COUNT_FEATURES), *METRIC_ARRAYS))
 
 
 def feature_names(season_names: Sequence[str], lookback: int) -> list[str]:
-    """The names of a history's features, in the order of ``feature_array``."""
+    """The names of several seasons' features end to end, newest season first."""
     return [lagged(name, lag) for lag in range(lookback) for name in season_names]
 
 
-def feature_array(lookback: int) -> Column:
-    """A history's season vectors end to end, newest first."""
-    return F.concat(*(lagged("vector", lag) for lag in range(lookback))).alias("features")
-
-
 def reordered_features(rows: DataFrame, names: Sequence[str], wanted: Sequence[str]) -> DataFrame:
     """Rearrange ``features`` from one list of names to another; one that it lacks becomes 0."""
     if list(names) == list(wanted):

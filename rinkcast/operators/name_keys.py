@@ -59,7 +59,8 @@ def score_seasons_by_name(
         .select("name_key", "season", "player_id", *FACEOFFS, "metrics")
     )
     lines = _with_name_key(box).select("name_key", "season", *BOX_LABELS, *BOX_COUNTS).distinct()
-    pairs = totals.join(lines, ["name_key", "season"])
+    # Spark takes any array for tiny, and must not broadcast the metrics.
+    pairs = totals.hint("merge").join(lines, ["name_key", "season"])
 
     terms = [(name, weight) for name, weight in weights.items() if weight and name in COUNT_COLUMNS]
     scored = pairs.withColumns(

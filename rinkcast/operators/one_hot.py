@@ -15,13 +15,13 @@ FLAGGED_COLUMNS = ("team", "pos")
 MAX_FLAGS = 100_000
 
 
-def _flag_name(column: str) -> Column:
-    return F.concat(F.lit(f"{column}_"), column)
+def _flag_name(column: str, suffix: str = "") -> Column:
+    return F.expr(f"concat('{column}_', {column}{suffix})")
 
 
-def _position(names: Sequence[str], column: str) -> Column:
-    """Where, from 1, a column's flag is among ``names``; 0 if it isn't."""
-    position = F.array_position(constant(names, "array<string>"), _flag_name(column))
+def _position(names: Sequence[str], flag: Column) -> Column:
+    """Where, from 1, a flag is among ``names``; 0 if it isn't."""
+    position = F.array_position(constant(names, "array<string>"), flag)
     return F.coalesce(position, F.lit(0)).cast("int")
 
 
@@ -56,14 +56,14 @@ class Vocabulary:
 
     def set_flag(self, column: str) -> Column:
         """The name of the flag that a column sets; null if its value is null or unseen."""
-        return F.when(_position(self.names, column) > 0, _flag_name(column))
+        return F.when(_position(self.names, _flag_name(column)) > 0, _flag_name(column))
 
-    def flags(self) -> Column:
-        """A row's flags as an array of 0 and 1."""
+    def flags(self, suffix: str = "") -> Column:
+        """A row's flags as an array of 0 and 1, from the columns whose names end in ``suffix``."""
         runs = []
         for column in sorted(FLAGGED_COLUMNS):
             own = [name for name in self.names if name.startswith(f"{column}_")]
-            position = _position(own, column)
+            position = _position(own, _flag_name(column, suffix))
             lengths = position - 1, (position > 0).cast("int"), len(own) - position
             runs += [F.array_repeat(F.lit(flag), count) for flag, count in zip((0, 1, 0), lengths)]
         return F.concat(*runs)

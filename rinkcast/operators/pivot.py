@@ -80,10 +80,10 @@ def attach_metrics(rows: DataFrame, stats: DataFrame) -> DataFrame:
     """Replace the accepted ``variant`` of each row by its ``METRIC_ARRAYS``.
 
     Linking moves only a few columns. This join runs on the pivot's own partitioning, so the bulk
-    of the data is shuffled just once.
+    of the data is shuffled just once. Spark takes any array for tiny; the hint stops a broadcast.
     """
     arrays = pivot_metrics(stats).rows.selectExpr("variant", *METRIC_ARRAYS)
-    return rows.join(arrays, "variant").drop("variant")
+    return rows.join(arrays.hint("merge"), "variant", "left").drop("variant")
 
 
 def fill_missing_situations(rows: DataFrame, filler: float | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,35 +10,38 @@ from pyspark.sql import functions as F
 from rinkcast.functions.metrics import in_seasons
 from rinkcast.functions.splits import example_id
 from rinkcast.learning.dataset import Dataset
-from rinkcast.operators import histories, name_keys
+from rinkcast.operators import features, histories, name_keys
 from rinkcast.operators.arrays import spread_arrays
-from rinkcast.operators.features import (
-    feature_array,
-    feature_names,
-    filled_array,
-    season_feature_names,
-    with_season_vector,
-)
-from rinkcast.operators.one_hot import Vocabulary
+from rinkcast.operators.histories import SUMMARY_COLUMNS, lagged
+from rinkcast.operators.one_hot import FLAGGED_COLUMNS, Vocabulary
 from rinkcast.operators.ordinal import CodeBook
 from rinkcast.operators.seasons import display_name
 from rinkcast.plans.archive import Archive
 from rinkcast.schemas import BOX_COUNTS, METRICS
-from rinkcast.session import materialize
+from rinkcast.session import materialize, run_together, working_table
 from rinkcast.settings import LOOKBACKS
 
+_KEYS = ("player_id", "season")
 
-def _latest(rows: DataFrame, last_season: int, features: Column) -> DataFrame:
-    """The histories to forecast from. Their newest season gives the current display name."""
-    label = F.col(histories.lagged("display_name", 0)).alias("display_name")
-    return rows.where(F.col("season") == last_season).select("player_id", label, features)
+
+def _player_dataset(rows: DataFrame, names: list[str], values: Column, last_season: int) -> Dataset:
+    """Split histories into examples and the latest, whose newest season gives the current label."""
+    rows = rows.select(
+        *_KEYS,
+        "span",
+        example_id(*_KEYS),
+        F.col(lagged("display_name", 0)).alias("display_name"),
+        values.alias("features"),
+        "label",
+    )
+    latest = rows.where(f"season = {last_season}").select("player_id", "display_name", "features")
+    return Dataset(names, rows.where("label IS NOT NULL").drop("display_name"), latest)
 
 
 @dataclass(frozen=True)
 class PlayerPanel:
-    """The season table and every player's full-width histories, each computed once."""
+    """Every player's full-width histories, computed once, and the flags to encode them with."""
 
-    seasons: DataFrame
     histories: DataFrame
     vocabulary: Vocabulary
     last_season: int
@@ -49,37 +53,38 @@ class PlayerPanel:
         max_lookback: int = histories.MAX_LOOKBACK,
         latest_only: bool = False,
     ) -> "PlayerPanel":
-        """Learn the flags from the training seasons and line up the seasons' feature vectors.
+        """Line up each player's seasons, and learn the flags from the training seasons.
 
         With ``latest_only`` there are no examples, and older seasons' metrics aren't moved.
         """
         settings = archive.settings
-        scored = materialize(archive.scored.accepted)
-        vocabulary = Vocabulary.fit(scored.where(in_seasons(settings.training_seasons)))
-        needed = in_seasons(settings.seasons[-max_lookback:] if latest_only else settings.seasons)
-        vectors = with_season_vector(scored.where(needed), archive.stats.where(needed), vocabulary)
-        vectors = vectors.select("*", display_name())
-        rows = histories.player_histories(vectors, ["vector", "display_name"], max_lookback)
+        needed = settings.seasons[-max_lookback:] if latest_only else settings.seasons
+        stats = archive.stats.where(in_seasons(needed))
+        seasons = features.with_season_vector(archive.scored.accepted, stats)
+        columns = [*SUMMARY_COLUMNS, *FLAGGED_COLUMNS, "display_name", "vector"]
+        rows = working_table(
+            histories.player_histories(seasons.select("*", display_name()), columns, max_lookback)
+        )
+        newest = {lagged(name, 0): name for name in FLAGGED_COLUMNS}
+        training = rows.where(in_seasons(settings.training_seasons)).withColumnsRenamed(newest)
         if latest_only:
-            rows = rows.where(F.col("season") == settings.last_season)
-        return cls(scored.drop("variant"), materialize(rows), vocabulary, settings.last_season)
+            rows = rows.where(f"season = {settings.last_season}")
+        return cls(rows, Vocabulary.fit(training), settings.last_season)
 
     def example_counts(self) -> dict[int, int]:
         """The number of examples of every lookback."""
-        counts = [F.count_if(F.col("span") >= lookback) for lookback in LOOKBACKS]
-        return dict(zip(LOOKBACKS, self.histories.dropna(subset="label").select(*counts).first()))
+        counts = [f"count_if(label IS NOT NULL AND span >= {lookback})" for lookback in LOOKBACKS]
+        return dict(zip(LOOKBACKS, self.histories.selectExpr(*counts).first()))
 
     def dataset(self, lookback: int) -> Dataset:
         """Examples keyed by ``player_id`` and ``season``, and latest rows by ``player_id``."""
-        season_names = season_feature_names(self.vocabulary)
-        features = feature_array(lookback)
-        rows = self.histories.where(F.col("span") >= lookback)
-        keys = ("player_id", "season")
-        return Dataset(
-            feature_names(season_names, lookback),
-            rows.dropna(subset="label").select(*keys, "span", example_id(*keys), features, "label"),
-            _latest(rows, self.last_season, features),
-        )
+        season_names = [*features.VECTOR_NAMES, *self.vocabulary.names]
+        parts = []
+        for lag in range(lookback):
+            parts += [lagged("vector", lag), self.vocabulary.flags(suffix=lagged("", lag))]
+        names = features.feature_names(season_names, lookback)
+        rows = self.histories.where(f"span >= {lookback}")
+        return _player_dataset(rows, names, F.concat(*parts), self.last_season)
 
     def datasets(self) -> Mapping[int, Dataset]:
         """The dataset of every lookback."""
@@ -88,16 +93,23 @@ class PlayerPanel:
 
 def summary_dataset(archive: Archive) -> Dataset:
     """One-season histories with only games and the scoring categories as features."""
-    names = histories.SUMMARY_COLUMNS
-    vector = filled_array(names).alias("vector")
+    vector = features.filled_array(SUMMARY_COLUMNS).alias("vector")
     seasons = archive.seasons.select("*", vector, display_name())
     rows = materialize(histories.player_histories(seasons, ["vector", "display_name"], 1))
-    features = feature_array(1)
-    return Dataset(
-        feature_names(names, 1),
-        rows.dropna(subset="label").select(example_id("player_id", "season"), features, "label"),
-        _latest(rows, archive.settings.last_season, features),
-    )
+    names = features.feature_names(SUMMARY_COLUMNS, 1)
+    return _player_dataset(rows, names, F.col(lagged("vector", 0)), archive.settings.last_season)
+
+
+def _coded_seasons(archive: Archive, folder: str) -> tuple[DataFrame, list[str]]:
+    """The name-keyed season table with a ``vector`` of ordinal codes, and the coded columns."""
+    # A key may repeat within a season, so examples are told apart by the rows that they combine.
+    table = materialize(archive.scored_by_name.accepted.selectExpr("*", "xxhash64(*) AS row_id"))
+    seasons = spread_arrays(table, {"metrics": METRICS})
+    training = seasons.where(in_seasons(archive.settings.training_seasons))
+    book = CodeBook.fit(training, name_keys.TEXT_COLUMNS, (*BOX_COUNTS, *METRICS)).save(folder)
+    kept = ["name_key", "season", "points", "row_id"]
+    coded = book.encode(seasons, kept).selectExpr(*kept, "CAST(codes AS array<double>) AS vector")
+    return materialize(coded), book.columns
 
 
 def name_key_datasets(archive: Archive, folder: str) -> Mapping[int, Dataset]:
@@ -106,26 +118,20 @@ def name_key_datasets(archive: Archive, folder: str) -> Mapping[int, Dataset]:
     One code book, learned on the training seasons and saved in ``folder``, encodes each season's
     row once, before rows are combined into histories.
     """
-    settings = archive.settings
-    # A key may repeat within a season, so examples are told apart by the rows that they combine.
-    table = materialize(archive.scored_by_name.accepted.selectExpr("*", "xxhash64(*) AS row_id"))
-    seasons = spread_arrays(table, {"metrics": METRICS})
-    columns = name_keys.TEXT_COLUMNS, (*BOX_COUNTS, *METRICS)
-    CodeBook.fit(seasons.where(in_seasons(settings.training_seasons)), *columns).save(folder)
-    book = CodeBook.load(seasons.sparkSession, folder, *columns)
-    kept = ["name_key", "season", "points", "row_id"]
-    as_vector = "CAST(codes AS array<double>) AS vector"
-    coded = materialize(book.encode(seasons, kept).selectExpr(*kept, as_vector))
+    coded, columns = _coded_seasons(archive, folder)
+    last_season = archive.settings.last_season
 
     def dataset(lookback: int) -> Dataset:
-        features = feature_array(lookback)
-        row_ids = ["row_id", *(histories.lagged("row_id", lag) for lag in range(lookback))]
-        examples = histories.labelled_name_histories(coded, ["vector", "row_id"], lookback, "row_id")
-        latest = histories.latest_name_histories(coded, ["vector"], lookback, settings.last_season)
+        lags = range(lookback)
+        values = F.concat(*(lagged("vector", lag) for lag in lags)).alias("features")
+        identity = example_id("row_id", *(lagged("row_id", lag) for lag in lags))
+        labelled = histories.labelled_name_histories(coded, ["vector", "row_id"], lookback, "row_id")
+        latest = histories.latest_name_histories(coded, ["vector"], lookback, last_season)
         return Dataset(
-            feature_names(book.columns, lookback),
-            examples.select(example_id(*row_ids), features, "label"),
-            latest.select("name_key", features),
+            features.feature_names(columns, lookback),
+            labelled.select(identity, values, "label"),
+            materialize(latest.select("name_key", values)),
         )
 
-    return {lookback: dataset(lookback) for lookback in LOOKBACKS}
+    built = run_together(coded.sparkSession, [partial(dataset, lookback) for lookback in LOOKBACKS])
+    return dict(zip(LOOKBACKS, built))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.functions.metrics import in_seasons, is_season_total
-from rinkcast.functions.splits import Draw, derive_seed, example_id
+from rinkcast.functions.splits import Draw, derive_seed, example_id, held_out_flags
 from rinkcast.functions.sql_text import quoted
 from rinkcast.operators import histories, name_keys
 from rinkcast.operators.arrays import spread_arrays
 from rinkcast.operators.evaluation import metric_correlations
 from rinkcast.operators.features import reordered_features
-from rinkcast.operators.histories import SUMMARY_COLUMNS, lagged
+from rinkcast.operators.histories import lagged
 from rinkcast.operators.one_hot import FLAGGED_COLUMNS, Vocabulary
 from rinkcast.operators.ordinal import CodeBook
 from rinkcast.operators.pivot import attach_metrics
@@ -52,7 +52,7 @@ def _store_lookbacks(panel: PlayerPanel, folder: str, labelled: bool) -> None:
         wide = spread_arrays(rows, {"features": names}).selectExpr(*map(quoted, columns))
         wide.write.parquet(f"{folder}/lookback_{lookback}", mode="overwrite")
 
-    run_together(panel.seasons.sparkSession, [partial(store, lookback) for lookback in LOOKBACKS])
+    run_together(panel.histories.sparkSession, [partial(store, lookback) for lookback in LOOKBACKS])
 
 
 def training_sets(
@@ -64,7 +64,7 @@ def training_sets(
     """
     panel = PlayerPanel.build(Archive.read(spark, data_dir, settings))
     _store_lookbacks(panel, f"{job_folder(spark, output_dir)}/training_sets", labelled=True)
-    rows = histories.per_lookback(histories.labelled_histories(panel.seasons, SUMMARY_COLUMNS))
+    rows = histories.per_lookback(panel.histories.where("label IS NOT NULL"))
     return rows.selectExpr("lookback", "player_id", "season", *histories.summary_features(), "label")
 
 
@@ -78,8 +78,7 @@ def inference_sets(
     """
     panel = PlayerPanel.build(Archive.read(spark, data_dir, settings), latest_only=True)
     _store_lookbacks(panel, f"{job_folder(spark, output_dir)}/inference_sets", labelled=False)
-    latest = histories.latest_histories(panel.seasons, SUMMARY_COLUMNS, settings.last_season)
-    return histories.per_lookback(latest).selectExpr(
+    return histories.per_lookback(panel.histories).selectExpr(
         "lookback", "player_id", *histories.summary_features()
     )
 
@@ -175,8 +174,7 @@ def _encode_totals(stats: DataFrame, learned: range, encoded: range, folder: str
     """Encode some seasons' totals with the saved code book of other, or the same, seasons."""
     totals = stats.where(is_season_total())
     columns = FLAGGED_COLUMNS, ("games_played", *METRICS)
-    CodeBook.fit(totals.where(in_seasons(learned)), *columns).save(folder)
-    book = CodeBook.load(stats.sparkSession, folder, *columns)
+    book = CodeBook.fit(totals.where(in_seasons(learned)), *columns).save(folder)
     named = book.columns[: -len(METRICS)]
     coded = book.encode(totals.where(in_seasons(encoded)), ["player_id", "season", "player_name"])
     return coded.select(
@@ -213,9 +211,8 @@ def holdout_splits(
     keys = ["lookback", "player_id", "season"]
     examples = histories.per_lookback(histories.labelled_histories(seasons, ["points"]))
     draws = [Draw(derive_seed(settings.seed, replica)) for replica in range(replicas)]
-    held_out = F.array(*(draw.holds_out(F.col("example_id")) for draw in draws))
     return examples.select(*keys, example_id(*keys)).select(
-        *keys, F.posexplode(held_out).alias("replica", "held_out")
+        *keys, F.posexplode(held_out_flags(draws)).alias("replica", "held_out")
     )
 
 

@@ -61,6 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def working_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for wide rows of which later steps read only some columns."""
+    spark = rows.sparkSession
+    path = job_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 6
 ) -> list[T]:

@@ -34,6 +34,14 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
+def read_partitions(
+    spark: SparkSession, root: str, paths: Sequence[str], schema: StructType
+) -> DataFrame:
+    """The given partition folders, possibly none, of the table at ``root``."""
+    reader = spark.read.schema(schema)
+    return (reader.option("basePath", root) if paths else reader).parquet(*paths)
+
+
 def write_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Write ``rows`` partitioned by ``columns``, replacing only the partitions that they fill.
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from rinkcast.operators.rows import latest_per_key
 from rinkcast.sources import folders
+from rinkcast.sources.tables import read_partitions
 
 
 @dataclass(frozen=True)
@@ -31,8 +32,7 @@ class _VersionedTable:
 
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("version", LongType())])
-        reader, parts = self.spark.read.schema(schema), list(parts)
-        return (reader.option("basePath", self.path) if parts else reader).parquet(*parts)
+        return read_partitions(self.spark, self.path, list(parts), schema)
 
 
 @dataclass(frozen=True)

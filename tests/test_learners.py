@@ -1,6 +1,10 @@
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -77,6 +81,12 @@ def test_saved_models_score_as_fitted(spark, tmp_path, make_learner):
     assert np.corrcoef(fitted, scored.label)[0, 1] > 0.6
 
 
+@OWN_LEARNERS
+def test_tasks_do_not_need_the_package_installed(learner):
+    load = "import pickle, sys; sys.modules['rinkcast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(learner), check=True)
+
+
 def test_forest_is_the_same_whether_divided_by_tree_or_by_rows(spark):
     examples, options = _examples(spark), {"n_trees": 6, "max_depth": 4}
     by_tree, by_rows = (
