@@ -82,7 +82,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 def _forecast(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     folders = args.situation_dir, args.box_dir, args.output
-    archive = read_downloads(spark, *folders, settings, loose_headers=True, by_position=args.by_name)
+    archive = read_downloads(
+        spark, *folders, settings, loose_headers=True, by_position=args.by_name
+    )
     counts = dict.fromkeys(MODEL_TYPES, args.models_per_type or MODELS_PER_TYPE)
     if args.by_name:
         return forecast_by_name(archive, args.output, counts, run_id=args.run_id)

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkcast.functions.paths import model_tags
+from rinkcast.functions.sql_text import constant
 from rinkcast.learning.dataset import Dataset
 from rinkcast.learning.forest import ForestModel
 from rinkcast.learning.grid import LEARNERS
 from rinkcast.learning.learner import each_prediction
 from rinkcast.learning.neural_net import NetModel
 from rinkcast.learning.shards import pack, unpack
+from rinkcast.operators.rows import MAX_BROADCAST_BYTES
 from rinkcast.session import materialize
 from rinkcast.settings import NEURAL_NETS
 
-MAX_BROADCAST_BYTES = 64 << 20
-
 _IDENTITY = ["model_path", "lookback", "family"]
 
 
@@ -32,7 +32,8 @@ def _net(exported: dict, slots: Mapping[str, int]) -> NetModel:
         for term in unit["terms"] or []:
             if term and term["feature"] in slots:
                 weights[slots[term["feature"]], at] += term["weight"] or 0.0
-    bias, output = (np.array([unit[part] or 0.0 for unit in units]) for part in ("bias", "out_weight"))
+    bias = np.array([unit["bias"] or 0.0 for unit in units])
+    output = np.array([unit["out_weight"] or 0.0 for unit in units])
     return NetModel(weights, bias, output, np.array([exported["intercept"] or 0.0]))
 
 
@@ -91,6 +92,6 @@ def score_group(group: DataFrame, datasets: Mapping[int, Dataset]) -> DataFrame:
     learner = LEARNERS[family]
     loaded = [learner.model_type(*unpack(model.payload)) for model in models]
     scored = each_prediction(learner.predict(loaded, datasets[lookback].latest))
-    path = F.get(F.lit([model.model_path for model in models]), "model")
+    path = F.get(constant([model.model_path for model in models], "array<string>"), "model")
     tags = {"model_path": path, "lookback": F.lit(lookback), "family": F.lit(family)}
     return scored.withColumns(tags).drop("model")

@@ -1,11 +1,12 @@
 """Random forests, grown many at a time.
 
-Spark ML fits one forest per job and always shuffles histograms, which with every one of hundreds
-of features a candidate is too slow for an ensemble of hundreds of forests. As in PLANET (Panda
-et al., 2009), the size of the binned examples decides how the work is divided:
+Spark ML fits one forest per job and shuffles a histogram per node from every partition. With all
+of hundreds of features as candidates, that is too slow for an ensemble of hundreds of forests.
+Here the binned examples form as few row groups as a task's memory allows, and the remaining cores
+divide the trees among them. As in PLANET (Panda et al., 2009):
 
-* Up to a limit, each task gets a copy of them and grows its share of the trees.
-* Beyond it, each task counts its share of the examples for all trees, one level per job.
+* With several row groups, trees grow one level per job, from histograms summed over the groups.
+* With one, no histogram needs to move, and each task grows its share of the trees to the end.
 
 Both ways use every example and grow the same trees.
 """
@@ -18,12 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.splits import Draw, derive_seed, uniform
 from rinkcast.learning.learner import ArrayLearner
 from rinkcast.learning.shards import (
+    KEYED_SCHEMA,
     Keyed,
     LabelSummary,
     Shard,
@@ -33,13 +36,14 @@ from rinkcast.learning.shards import (
     sum_by_key,
     unpack,
 )
-from rinkcast.learning.trees import Tree, best_split, grow, histogram
+from rinkcast.learning.trees import Split, Tree, best_split, grow, histogram
+from rinkcast.session import materialize
 
 # How often a bootstrap sample holds an example is Poisson with mean 1; this is its distribution.
 _POISSON = np.cumsum([1 / math.e / math.factorial(count) for count in range(12)])
 
-# Histograms are as large for few rows as for many, so a task counts up to this many shards.
-_SHARDS_PER_TASK = 16
+# An example's id and label.
+_BYTES_BESIDE_BINS = 16
 
 
 class ForestModel(NamedTuple):
@@ -79,7 +83,15 @@ def _binned(shards: DataFrame, cuts: np.ndarray) -> DataFrame:
             bins = sum((shard.features > cut for cut in cuts), np.uint8(0))
             yield keyed_batch(0, pack(shard._replace(features=bins)))
 
-    return shards.mapInArrow(reduce, shards.schema)
+    return shards.mapInArrow(reduce, KEYED_SCHEMA)
+
+
+def _dealt(shards: DataFrame, n_groups: int, n_shares: int) -> DataFrame:
+    """Put row group g into partition ``s * n_groups + g``, for every share s of the trees."""
+    group = F.spark_partition_id() % n_groups
+    targets = F.sequence("key", F.lit(n_groups * n_shares - 1), F.lit(n_groups))
+    copies = shards.withColumn("key", group).withColumn("key", F.explode(targets))
+    return copies.repartitionById(n_groups * n_shares, "key")
 
 
 def _bootstrap(shard: Shard, draw: Draw, labels: LabelSummary, tree: int) -> np.ndarray:
@@ -96,52 +108,51 @@ class RandomForest(ArrayLearner):
     n_trees: int = 100
     max_depth: int = 6
     min_leaf: int = 10
-    max_copied_bytes: int = 64 << 20
+    max_task_bytes: int = 192 << 20
 
     model_type = ForestModel
 
     def fit(self, data: TrainingData, draws: Sequence[Draw]) -> list[ForestModel]:
         cuts, labels = data.feature_summary().quantiles, data.label_summaries(draws)
-        shards, members = _binned(data.shards, cuts), list(zip(draws, labels))
-        row_bytes = data.width + 2 * np.float64().itemsize
-        if data.n_rows * row_bytes <= self.max_copied_bytes:
-            forests = self._grow_by_tree(shards, members)
+        members = list(zip(draws, labels))
+        size = data.n_rows * (data.width + _BYTES_BESIDE_BINS)
+        n_groups = min(size // self.max_task_bytes + 1, data.n_shards)
+        cores = data.shards.sparkSession.sparkContext.defaultParallelism
+        n_shares = min(math.ceil(cores / n_groups), self.n_trees)
+        tasks = _dealt(_binned(data.shards, cuts), n_groups, n_shares)
+        if n_groups == 1:
+            forests = self._grow_whole(tasks, n_shares, members)
         else:
-            forests = [self._grow_by_level(shards, data.n_shards, *member) for member in members]
+            tasks = materialize(tasks)
+            forests = [self._grow_by_level(tasks, n_groups, n_shares, *own) for own in members]
         return [self._assemble(trees, cuts, summary) for trees, summary in zip(forests, labels)]
 
-    def _grow_by_tree(
-        self, shards: DataFrame, members: Sequence[tuple[Draw, LabelSummary]]
+    def _grow_whole(
+        self, tasks: DataFrame, n_shares: int, members: Sequence[tuple[Draw, LabelSummary]]
     ) -> list[list[Tree]]:
         total = len(members) * self.n_trees
-        n_tasks = min(total, shards.sparkSession.sparkContext.defaultParallelism)
 
         def grow_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if not (batches := list(batches)):
-                return
-            task, shard = batches[0]["key"][0].as_py(), Shard.joined(list(Shard.each(batches)))
-            share = []
-            for number in range(task, total, n_tasks):
-                member, tree = divmod(number, self.n_trees)
-                stats = _bootstrap(shard, *members[member], tree)
-                share.append(grow(shard.features, stats, self.max_depth, self.min_leaf))
-            yield keyed_batch(task, pack(map(np.stack, zip(*share))))
-
-        copies = shards.withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-        grown = copies.repartitionById(n_tasks, "key").mapInArrow(grow_share, shards.schema)
+            if shard := Shard.joined(Shard.each(batches)):
+                share, grown = TaskContext.get().partitionId(), []
+                for number in range(share, total, n_shares):
+                    member, tree = divmod(number, self.n_trees)
+                    stats = _bootstrap(shard, *members[member], tree)
+                    grown.append(grow(shard.features, stats, self.max_depth, self.min_leaf))
+                yield keyed_batch(share, pack(map(np.stack, zip(*grown))))
+
         trees = [Tree.empty(self.max_depth)] * total
-        for task, payload in grown.collect():
-            trees[task::n_tasks] = map(Tree, *unpack(payload))
+        for share, payload in tasks.mapInArrow(grow_share, KEYED_SCHEMA).collect():
+            trees[share::n_shares] = map(Tree, *unpack(payload))
         return [trees[start : start + self.n_trees] for start in range(0, total, self.n_trees)]
 
     def _grow_by_level(
-        self, shards: DataFrame, n_shards: int, draw: Draw, labels: LabelSummary
+        self, tasks: DataFrame, n_groups: int, n_shares: int, draw: Draw, labels: LabelSummary
     ) -> list[Tree]:
-        cores = shards.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(math.ceil(n_shards / _SHARDS_PER_TASK), min(n_shards, cores))
-
         def count(shard: Shard, growing: list[tuple[tuple, list[int]]]) -> Keyed:
-            for tree, (arrays, nodes) in enumerate(growing):
+            share = TaskContext.get().partitionId() // n_groups
+            for tree in range(share, self.n_trees, n_shares):
+                arrays, nodes = growing[tree]
                 stats = _bootstrap(shard, draw, labels, tree)
                 rows = np.flatnonzero(stats.real)
                 reached = Tree(*arrays).route(shard.features, rows)
@@ -154,11 +165,11 @@ class RandomForest(ArrayLearner):
         choose = partial(best_split, min_leaf=self.min_leaf)
         while any(open_nodes):
             growing = list(zip(map(tuple, trees), open_nodes))
-            splits = sum_by_key(shards.coalesce(n_tasks), n_tasks, count, growing, choose)
+            splits = sum_by_key(tasks, n_groups, count, growing, choose)
             open_nodes = [[] for _ in trees]
             for key, split in splits.items():
                 node, tree = divmod(key, self.n_trees)
-                open_nodes[tree] += trees[tree].apply_split(node, split, self.min_leaf)
+                open_nodes[tree] += trees[tree].apply_split(node, Split(*split), self.min_leaf)
         return trees
 
     @staticmethod

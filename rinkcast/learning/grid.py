@@ -58,7 +58,7 @@ class Member(NamedTuple):
 
 def list_members(counts: MemberCounts) -> list[Member]:
     """The members that a count per lookback and family asks for, in order."""
-    return sorted(Member(*kind, replica) for kind, count in counts.items() for replica in range(count))
+    return [Member(*kind, replica) for kind in sorted(counts) for replica in range(counts[kind])]
 
 
 def _batches(members: Sequence[Member]) -> Iterator[list[Member]]:
@@ -89,7 +89,8 @@ class ModelGrid:
         with ExitStack() as cleanup:
 
             def prepare(dataset: Dataset) -> TrainingData:
-                return cleanup.enter_context(TrainingData(dataset.examples, len(dataset.feature_names)))
+                width = len(dataset.feature_names)
+                return cleanup.enter_context(TrainingData(dataset.examples, width))
 
             def work(batch: list[Member]) -> None:
                 self.fit_batch(batch, data[batch[0].lookback], attempt)
@@ -119,7 +120,7 @@ class ModelGrid:
 
     def stored(self, members: Sequence[Member]) -> list[Member]:
         """Those of ``members`` that have a stored model."""
-        return sorted(Member(*row) for row in self.models(members).select(*Member._fields).collect())
+        return sorted(map(Member._make, self.models(members).select(*Member._fields).collect()))
 
     def finished(self, run_id: str) -> dict[Member, int]:
         """The members that a run has finished, with the attempt that did so."""

@@ -21,7 +21,7 @@ def each_prediction(scored: DataFrame) -> DataFrame:
 
 
 class Learner(ABC):
-    """Fits, stores and applies several models at a time, so that they share passes over the data."""
+    """Fits, stores and applies several models at a time, which share their passes over the data."""
 
     @abstractmethod
     def fit(self, data: TrainingData, draws: Sequence[Draw]) -> list[Any]:

@@ -7,6 +7,7 @@ or histograms, and Spark adds those up. Only results of a model's own size leave
 import io
 import math
 import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, NamedTuple
 
@@ -20,14 +21,15 @@ from rinkcast.functions.splits import Draw, held_out_flags
 SHARD_BYTES = 64 << 20
 N_QUANTILES = 32
 
-# A small set is still split, into up to this many shards of about this many rows.
-_SMALL_SET_SHARDS = 4
-_SMALL_SET_ROWS = 400
+# Beyond this many rows, the shards' number and size grow alike until they reach ``SHARD_BYTES``.
+_UNSPLIT_ROWS = 400
 
 # Partial sums of one key that a task adds, and that may be fetched without a shuffle.
 _FAN_IN = 32
 _FETCHED_PARTS = 8
 
+KEYED_SCHEMA = "key bigint, payload binary"
+
 Keyed = Iterable[tuple[int, np.ndarray]]
 
 
@@ -53,7 +55,7 @@ def to_matrix(arrays: pa.Array) -> np.ndarray:
 
 
 def keyed_batch(key: int, payload: bytes) -> pa.RecordBatch:
-    """One row of ``key bigint, payload binary``."""
+    """One row of ``KEYED_SCHEMA``."""
     return pa.record_batch({"key": pa.array([key], pa.int64()), "payload": pa.array([payload])})
 
 
@@ -70,9 +72,10 @@ class Shard(NamedTuple):
         return (cls(*unpack(cell.as_py())) for batch in batches for cell in batch["payload"])
 
     @classmethod
-    def joined(cls, shards: Sequence["Shard"]) -> "Shard":
-        """Several shards as one."""
-        return shards[0] if len(shards) == 1 else cls(*map(np.concatenate, zip(*shards)))
+    def joined(cls, shards: Iterable["Shard"]) -> "Shard | None":
+        """Several shards as one; None if there are none."""
+        columns = [np.concatenate(pieces) for pieces in zip(*shards)]
+        return cls(*columns) if columns else None
 
 
 class FeatureSummary(NamedTuple):
@@ -98,53 +101,59 @@ class LabelSummary(NamedTuple):
 
 
 def _pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = [
-        Shard(batch["example_id"].to_numpy(), to_matrix(batch["features"]), batch["label"].to_numpy())
-        for batch in batches
-    ]
-    if pieces:
-        yield keyed_batch(0, pack(Shard.joined(pieces)))
+    pieces = (
+        Shard(ids.to_numpy(), to_matrix(features), labels.to_numpy())
+        for ids, features, labels in (batch.columns for batch in batches)
+    )
+    if shard := Shard.joined(pieces):
+        yield keyed_batch(0, pack(shard))
 
 
 def _add_up(payloads: Iterable[bytes]) -> np.ndarray:
     return sum((unpack(payload)[0] for payload in payloads), np.float64(0))
 
 
+def _merged(partials: DataFrame, finish: Callable[[np.ndarray], Any]) -> DataFrame:
+    """Add up each key's partial sums a few at a time."""
+
+    def merge(group: pa.Table) -> pa.Table:
+        total = finish(_add_up(group["payload"].to_pylist()))
+        label = group.select(["key", "part"]).slice(0, 1)
+        return label.append_column("payload", pa.array([pack([total])]))
+
+    groups = partials.withColumn("part", F.expr(f"part div {_FAN_IN}")).groupBy("key", "part")
+    return groups.applyInArrow(merge, "key bigint, part bigint, payload binary")
+
+
 def sum_by_key(
     shards: DataFrame,
-    n_tasks: int,
+    n_parts: int,
     task: Callable[[Shard, Any], Keyed],
     shared: Any = None,
-    finish: Callable[[np.ndarray], np.ndarray] | None = None,
+    finish: Callable[[np.ndarray], Any] | None = None,
 ) -> dict[int, np.ndarray]:
     """Add up, key by key, the arrays that ``task`` yields for each partition of ``shards``.
 
-    ``shared`` is broadcast to the tasks. Many partial sums are added in a tree of shuffles, so
-    that no task receives more than a few. ``finish`` shrinks each total before it is fetched.
+    A key may come from ``n_parts`` consecutive partitions. Many partial sums are added in a tree
+    of shuffles, so that no group holds more than a few. ``shared`` is broadcast to the tasks, and
+    ``finish`` shrinks each total before it is fetched.
     """
     broadcast = shards.sparkSession.sparkContext.broadcast(shared)
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if own := list(Shard.each(batches)):
-            for key, array in task(Shard.joined(own), broadcast.value):
+        if shard := Shard.joined(Shard.each(batches)):
+            for key, array in task(shard, broadcast.value):
                 yield keyed_batch(key, pack([array]))
 
-    def merged(partials: DataFrame, then: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        def merge(group: pa.Table) -> pa.Table:
-            total = then(_add_up(group["payload"].to_pylist()))
-            return group.select(["key", "part"]).slice(0, 1).append_column("payload", [[pack([total])]])
-
-        groups = partials.withColumn("part", F.expr(f"part div {_FAN_IN}")).groupBy("key", "part")
-        return groups.applyInArrow(merge, "key bigint, part bigint, payload binary")
-
-    partials = shards.mapInArrow(compute, shards.schema).withColumn("part", F.spark_partition_id())
-    while n_tasks > (_FAN_IN if finish else _FETCHED_PARTS):
-        partials, n_tasks = merged(partials, np.asarray), math.ceil(n_tasks / _FAN_IN)
-    fetched = (merged(partials, finish) if finish else partials).toArrow().to_pydict()
+    part = F.spark_partition_id() % n_parts
+    partials = shards.mapInArrow(compute, KEYED_SCHEMA).withColumn("part", part)
+    while n_parts > (_FAN_IN if finish else _FETCHED_PARTS):
+        partials, n_parts = _merged(partials, np.asarray), math.ceil(n_parts / _FAN_IN)
+    fetched = (_merged(partials, finish) if finish else partials).toArrow().to_pydict()
     broadcast.destroy()
-    payloads = {}
+    payloads = defaultdict(list)
     for key, payload in zip(fetched["key"], fetched["payload"]):
-        payloads.setdefault(key, []).append(payload)
+        payloads[key].append(payload)
     return {key: _add_up(parts) for key, parts in payloads.items()}
 
 
@@ -169,14 +178,14 @@ class TrainingData:
         self.n_rows = self._labels.count()
         self.n_shards = max(
             math.ceil(self.n_rows * width * np.float32().itemsize / shard_bytes),
-            min(self.n_rows // _SMALL_SET_ROWS + 1, _SMALL_SET_SHARDS),
+            math.isqrt(self.n_rows // _UNSPLIT_ROWS) + 1,
         )
         # Sharding and sorting by id makes a fit independent of how the examples were laid out.
         self.shards = (
             examples.select("example_id", F.col("features").cast("array<float>"), "label")
             .repartition(self.n_shards, "example_id")
             .sortWithinPartitions("example_id", "label")
-            .mapInArrow(_pack_partition, "key bigint, payload binary")
+            .mapInArrow(_pack_partition, KEYED_SCHEMA)
             .persist()
         )
         self._summary = None

@@ -34,9 +34,8 @@ class SparkRegressor(Learner):
         return models
 
     def predict(self, models: Sequence[PipelineModel], rows: DataFrame) -> DataFrame:
-        rows = rows.withColumns(
-            {"features": array_to_vector("features"), "predictions": F.array().cast("array<double>")}
-        )
+        none_yet = F.array().cast("array<double>")
+        rows = rows.withColumns({"features": array_to_vector("features"), "predictions": none_yet})
         for model in models:
             extended = F.array_append("predictions", F.col("prediction"))
             rows = model.transform(rows).withColumn("predictions", extended).select(*rows.columns)

@@ -10,10 +10,25 @@ import numpy as np
 
 from rinkcast.learning.shards import N_QUANTILES
 
+# Cells counted at a time, few enough to stay in the processor's cache.
 _CHUNK_CELLS = 1 << 16
 
-# Multiplied into a histogram's (weight, sum) pairs, these give the totals up to each bin.
-_UP_TO = [np.kron(np.tri(N_QUANTILES).T, pick).astype(np.float32) for pick in ([[1], [0]], [[0], [1]])]
+# Multiplied into a histogram's (weight, sum) pairs, these give the running totals over its bins.
+_RUNNING = np.tri(N_QUANTILES, dtype=np.float32).T
+_RUNNING_WEIGHT = np.kron(_RUNNING, np.float32([[1], [0]]))
+_RUNNING_SUM = np.kron(_RUNNING, np.float32([[0], [1]]))
+
+
+class Split(NamedTuple):
+    """A node's best cut, with the weight and label sum of its left side and of the whole node."""
+
+    gain: float
+    feature: int
+    last_bin: int
+    left_weight: float
+    left_sum: float
+    weight: float
+    total: float
 
 
 class Tree(NamedTuple):
@@ -29,20 +44,21 @@ class Tree(NamedTuple):
     def empty(cls, depth: int) -> "Tree":
         """A single leaf, with room to grow to ``depth``."""
         size = 2 ** (depth + 1)
-        return cls(np.full(size, -1, np.int32), np.zeros(size, np.uint8), *np.zeros((2, size), np.float32))
+        values, gains = np.zeros((2, size), np.float32)
+        return cls(np.full(size, -1, np.int32), np.zeros(size, np.uint8), values, gains)
 
-    def apply_split(self, node: int, split: np.ndarray, min_leaf: int) -> list[int]:
-        """Record the result of ``best_split`` and return the children that may split further."""
-        gain, feature, last_bin, left_weight, left_sum, weight, total = split.tolist()
-        self.values[node] = total / max(weight, 1)
-        if not gain:
+    def apply_split(self, node: int, split: Split, min_leaf: int) -> list[int]:
+        """Record a node's split and return the children that may split further."""
+        self.values[node] = split.total / max(split.weight, 1)
+        if not split.gain:
             return []
-        self.features[node], self.last_bins[node], self.gains[node] = feature, last_bin, gain
-        sides = {2 * node: (left_weight, left_sum), 2 * node + 1: (weight - left_weight, total - left_sum)}
-        for child, (size, summed) in sides.items():
-            self.values[child] = summed / size
-        has_room = 4 * node < len(self.values)
-        return [child for child, (size, _) in sides.items() if has_room and size >= 2 * min_leaf]
+        self.gains[node], self.features[node], self.last_bins[node] = split[:3]
+        left, right = 2 * node, 2 * node + 1
+        weights = {left: split.left_weight, right: split.weight - split.left_weight}
+        self.values[left] = split.left_sum / weights[left]
+        self.values[right] = (split.total - split.left_sum) / weights[right]
+        has_room = 2 * left < len(self.values)
+        return [child for child, weight in weights.items() if has_room and weight >= 2 * min_leaf]
 
     def route(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf that each of ``rows`` reaches."""
@@ -65,10 +81,10 @@ def histogram(bins: np.ndarray, rows: np.ndarray, stats: np.ndarray) -> np.ndarr
     return totals.reshape(width, N_QUANTILES)
 
 
-def best_split(totals: np.ndarray, min_leaf: int) -> np.ndarray:
+def best_split(totals: np.ndarray, min_leaf: int) -> Split:
     """Of all features and bins of a histogram, the cut that removes the most squared error."""
     pairs = totals.view(totals.real.dtype)
-    left_weight, left_sum = ((pairs @ up_to).ravel() for up_to in _UP_TO)
+    left_weight, left_sum = (pairs @ _RUNNING_WEIGHT).ravel(), (pairs @ _RUNNING_SUM).ravel()
     weight, total = left_weight[-1], left_sum[-1]
     mean = total / max(weight, 1)
     balance = left_weight * (weight - left_weight)
@@ -77,7 +93,8 @@ def best_split(totals: np.ndarray, min_leaf: int) -> np.ndarray:
     cell = merit.argmax()
     # What is left of a gain among equal labels is float noise.
     gain = merit[cell] * weight if merit[cell] > 1e-9 * mean**2 else 0.0
-    return np.array([gain, *divmod(cell, N_QUANTILES), left_weight[cell], left_sum[cell], weight, total])
+    feature, last_bin = divmod(cell, N_QUANTILES)
+    return Split(gain, feature, last_bin, left_weight[cell], left_sum[cell], weight, total)
 
 
 def grow(bins: np.ndarray, stats: np.ndarray, depth: int, min_leaf: int) -> Tree:
@@ -88,10 +105,9 @@ def grow(bins: np.ndarray, stats: np.ndarray, depth: int, min_leaf: int) -> Tree
         node, rows, totals = waiting.pop()
         if children := tree.apply_split(node, best_split(totals, min_leaf), min_leaf):
             goes_right = bins[rows, tree.features[node]] > tree.last_bins[node]
-            sides = rows[~goes_right], rows[goes_right]
-            smaller = int(sides[1].size < sides[0].size)
-            counted = histogram(bins, sides[smaller], stats)
-            for child in children:
-                side = child % 2
-                waiting.append((child, sides[side], counted if side == smaller else totals - counted))
+            sides = {2 * node: rows[~goes_right], 2 * node + 1: rows[goes_right]}
+            smaller, larger = sorted(sides, key=lambda child: sides[child].size)
+            counted = {smaller: histogram(bins, sides[smaller], stats)}
+            counted[larger] = totals - counted[smaller]
+            waiting += [(child, sides[child], counted[child]) for child in children]
     return tree

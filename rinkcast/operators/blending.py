@@ -42,7 +42,7 @@ def learn_blend(members: DataFrame, seasons: DataFrame) -> DataFrame:
     reduces all cases to that one small matrix.
     """
     forecasts = [
-        F.avg(F.when((F.col("lookback") == lookback) & (F.col("family") == family), F.col("prediction")))
+        F.expr(f"avg(prediction) FILTER (WHERE lookback = {lookback} AND family = '{family}')")
         for lookback, family in MODEL_TYPES
     ]
     by_type = members.groupBy("run_season", "player_id").agg(F.array(*forecasts).alias("forecasts"))

@@ -49,10 +49,11 @@ def resolve_players(entries: DataFrame, roster: DataFrame, aliases: Mapping[str,
 
     Candidates are counted before the joins, so a common name never multiplies entries.
     """
+    candidate = F.struct("player_id", "points")
     by_team = (
         _with_folded_name(roster)
         .groupBy("folded_name", "team")
-        .agg(F.count("*").alias("n_on_team"), F.min(F.struct("player_id", "points")).alias("on_team"))
+        .agg(F.count("*").alias("n_on_team"), F.min(candidate).alias("on_team"))
     )
     by_name = by_team.groupBy("folded_name").agg(
         F.sum("n_on_team").alias("n_named"), F.min("on_team").alias("named")

@@ -43,11 +43,12 @@ def mean_over_files(
     return sized.withColumn("forecast", F.col("total") / F.col("n_files"))
 
 
-def mean_over_members(predictions: DataFrame, n_members: int) -> DataFrame:
-    """Per player, how many members scored them, and their sum divided by all ``n_members``."""
+def mean_over_members(predictions: DataFrame, n_members: int | None) -> DataFrame:
+    """Per player, how many members scored them, and their sum over ``n_members`` or else those."""
+    divisor = F.count("*") if n_members is None else n_members
     return predictions.groupBy("player_id", "display_name").agg(
         F.count("*").cast("int").alias("n_members"),
-        (prediction_total() / n_members).alias("prediction"),
+        (prediction_total() / divisor).alias("prediction"),
     )
 
 

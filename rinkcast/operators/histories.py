@@ -74,6 +74,12 @@ def summary_features() -> list[str]:
     ]
 
 
+def summarize_examples(labelled: DataFrame) -> DataFrame:
+    """One row per history and lookback, with the lagged ``SUMMARY_COLUMNS`` and the label."""
+    keys = ["lookback", "player_id", "season"]
+    return per_lookback(labelled).selectExpr(*keys, *summary_features(), "label")
+
+
 def attrition(seasons: DataFrame, last_season: int) -> DataFrame:
     """Per lookback and season, the rows that become examples and those lost on the way."""
     rows = (

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.functions.metrics import is_season_total, metric_array, metric_digest
+from rinkcast.functions.metrics import is_season_total
 from rinkcast.functions.scoring import weighted_sum
 from rinkcast.functions.text import name_key, remap
 from rinkcast.operators.components import connected_components
@@ -41,25 +41,25 @@ def keyless_rows(stats: DataFrame, box: DataFrame) -> DataFrame:
 
 
 def score_seasons_by_name(
-    stats: DataFrame, box: DataFrame, weights: Mapping[str, float]
+    slim: DataFrame, box: DataFrame, weights: Mapping[str, float], *carried: str
 ) -> Checked:
-    """Pair season totals with box scores on season and name key, and score the pairs.
+    """Pair the totals of ``slim_stats`` with box scores on season and name key, and score them.
 
     Copies are dropped on each side before the join; keys that still repeat give every pair.
     Faceoffs are cut to whole numbers, weights that are 0 or name no column are skipped, and a
-    pair with a null in a weighted column is rejected.
+    pair with a null in a weighted column is rejected. Accepted ones keep the ``carried`` columns.
     """
     totals = (
-        _with_name_key(stats.where(is_season_total()))
-        .groupBy("name_key", *PLAYER_SEASON_COLUMNS, metric_digest())
+        _with_name_key(slim.where(is_season_total()))
+        .groupBy("name_key", *PLAYER_SEASON_COLUMNS, "digest")
         .agg(
             *(F.first(METRIC_CATEGORIES[name]).try_cast("long").alias(name) for name in FACEOFFS),
-            F.first(metric_array()).alias("metrics"),
+            *(F.first(name).alias(name) for name in carried),
         )
-        .select("name_key", "season", "player_id", *FACEOFFS, "metrics")
+        .select("name_key", "season", "player_id", *FACEOFFS, *carried)
     )
     lines = _with_name_key(box).select("name_key", "season", *BOX_LABELS, *BOX_COUNTS).distinct()
-    # Spark takes any array for tiny, and must not broadcast the metrics.
+    # Spark takes any array for tiny, and must not broadcast carried metrics.
     pairs = totals.hint("merge").join(lines, ["name_key", "season"])
 
     terms = [(name, weight) for name, weight in weights.items() if weight and name in COUNT_COLUMNS]
@@ -70,7 +70,7 @@ def score_seasons_by_name(
         }
     )
     columns = ["name_key", "season", "player_id", *BOX_LABELS, *COUNT_COLUMNS]
-    return Checked(scored, [*columns, "points", "metrics"], columns)
+    return Checked(scored, [*columns, "points", *carried], columns)
 
 
 def repeated_keys(seasons: DataFrame) -> DataFrame:
@@ -81,7 +81,9 @@ def repeated_keys(seasons: DataFrame) -> DataFrame:
         .where(F.col("n_rows") > 1)
     )
     leaders = top_per_group(repeated, [F.desc("n_rows"), "name_key"], ["season"], 1)
-    return repeated.join(leaders.select("season", F.col("name_key").alias("top")), "season").select(
+    # One row per season of the configured range.
+    tops = F.broadcast(leaders.select("season", F.col("name_key").alias("top")))
+    return repeated.join(tops, "season").select(
         *repeated.columns, (F.col("name_key") == F.col("top")).alias("most_frequent")
     )
 

@@ -74,7 +74,8 @@ def near_misses(
 
     Names are folded and compared by edit distance; counts by their summed absolute differences.
     """
-    value = F.struct("season", fold_name(F.col("player_name")).alias("name"), *_COUNTS)
+    counts = [F.col(count).cast("double").alias(count) for count in _COUNTS]
+    value = F.struct("season", fold_name(F.col("player_name")).alias("name"), *counts)
     rows = materialize(unlinked.dropna(subset=FINGERPRINT).withColumn("value", value))
     stats_rows = rows.where(F.col("side") == "stats").select(
         F.col("value").alias("stats"), "player_id", F.col("player_name").alias("stats_name")

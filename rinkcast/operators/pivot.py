@@ -67,7 +67,8 @@ def slim_stats(stats: DataFrame) -> DataFrame:
 
 def pivot_totals(slim: DataFrame) -> Checked:
     """Pivot ``slim_stats`` to the season totals ``all_<metric>`` that linking and scoring use."""
-    return _pivot(slim, {f"all_{name}": _in_situation(ALL_SITUATIONS, name) for name in _KEY_METRICS})
+    totals = {f"all_{name}": _in_situation(ALL_SITUATIONS, name) for name in _KEY_METRICS}
+    return _pivot(slim, totals)
 
 
 def pivot_metrics(stats: DataFrame) -> Checked:

@@ -42,11 +42,12 @@ def healthy_season_forecast(seasons: DataFrame, last_season: int) -> DataFrame:
     Players are those of ``last_season``; one without a usable record gets the position's rate.
     """
     age = last_season - F.col("season")
-    recent = seasons.where(F.col("season").between(last_season - len(RECENCY_WEIGHTS) + 1, last_season))
+    first_season = last_season - len(RECENCY_WEIGHTS) + 1
+    recent = seasons.where(F.col("season").between(first_season, last_season))
     games, points = F.col("games_played"), F.col("points")
     weight = F.when((games > 0) & points.isNotNull(), F.get(F.lit(list(RECENCY_WEIGHTS)), age))
     records = (
-        with_season_length(recent.select("player_id", "season", "pos", games, points, display_name()))
+        with_season_length(recent.select("*", display_name()))
         .groupBy("player_id")
         .agg(
             F.max("season").alias("season"),

@@ -113,7 +113,7 @@ def metric_cut_points(stats: DataFrame, n_bins: int) -> DataFrame:
         .agg(F.expr(f"array({sketches})").alias("sketches"))
         .select(F.posexplode("sketches").alias("metric", "sketch"))
         .groupBy("metric")
-        .agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+        .agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
     )
     shares = constant([cut / n_bins for cut in range(1, n_bins)], "array<double>")
     n_values = F.kll_sketch_get_n_double("sketch")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rinkcast.functions.sql_text import first_case, listed, quoted
 from rinkcast.session import materialize
 
+MAX_BROADCAST_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Checked:
@@ -62,6 +64,17 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Store a join's side, measure it, and mark it for broadcast only if it is small.
+
+    Spark can't foresee that a summary of a large table is small, and would shuffle the other side
+    before finding out. A side that is too large takes part in an ordinary shuffled join.
+    """
+    stored = materialize(rows)
+    (size,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.operators.rows import join_null_safe, latest_per_key
+from rinkcast.operators.rows import broadcast_if_small, join_null_safe, latest_per_key
 
 UPDATE_KEY = ("player_id", "season", "situation")
 
@@ -25,6 +25,6 @@ def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """
     was_updated = F.isnotnull("update_id")
     contenders = stored.where(was_updated).unionByName(updates.drop("received_at"))
-    touched = updates.select(*UPDATE_KEY).distinct()
+    touched = broadcast_if_small(updates.select(*UPDATE_KEY).distinct())
     untouched = join_null_safe(stored.where(~was_updated), touched, UPDATE_KEY, "left_anti")
     return untouched.unionByName(latest_per_key(contenders, UPDATE_KEY, UPDATE_ORDER))

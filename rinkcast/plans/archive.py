@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkcast.functions.metrics import in_seasons
+from rinkcast.functions.metrics import in_seasons, metric_array
 from rinkcast.operators.linking import link_pairs
 from rinkcast.operators.name_keys import score_seasons_by_name
 from rinkcast.operators.pivot import pivot_totals, slim_stats
@@ -70,5 +70,6 @@ class Archive:
 
     @cached_property
     def scored_by_name(self) -> Checked:
-        """The name-keyed season table, and the pairs that can't be scored."""
-        return score_seasons_by_name(self.stats, self.box, self.settings.weights)
+        """The name-keyed season table with the array ``metrics``, and the unscored pairs."""
+        slim = slim_stats(self.stats.withColumn("metrics", metric_array()))
+        return score_seasons_by_name(slim, self.box, self.settings.weights, "metrics")

@@ -125,11 +125,11 @@ def name_key_datasets(archive: Archive, folder: str) -> Mapping[int, Dataset]:
         lags = range(lookback)
         values = F.concat(*(lagged("vector", lag) for lag in lags)).alias("features")
         identity = example_id("row_id", *(lagged("row_id", lag) for lag in lags))
-        labelled = histories.labelled_name_histories(coded, ["vector", "row_id"], lookback, "row_id")
+        known = histories.labelled_name_histories(coded, ["vector", "row_id"], lookback, "row_id")
         latest = histories.latest_name_histories(coded, ["vector"], lookback, last_season)
         return Dataset(
             features.feature_names(columns, lookback),
-            labelled.select(identity, values, "label"),
+            known.select(identity, values, "label"),
             materialize(latest.select("name_key", values)),
         )
 

@@ -1,7 +1,5 @@
 """Jobs for draft day: published and own ranking lists, and the forecast's own list."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from rinkcast.sources.tables import read_run, read_table
 
 def _roster(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The season table of the last finished season alone."""
-    return Archive.read(spark, data_dir, replace(settings, first_season=settings.last_season)).seasons
+    return Archive.read(spark, data_dir, settings.since(settings.last_season)).seasons
 
 
 def parse_public_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +61,16 @@ def draft_board(
 
 def compare_draft_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each drafter's ranking beside the published one, ignoring case and accents."""
-    return drafts.compare_lists(parse_own_lists(spark, data_dir), parse_public_lists(spark, data_dir))
+    lines = read_table(spark, data_dir, "ranked_list_lines")
+    return drafts.compare_lists(own_entries(lines), public_entries(lines))
 
 
 def resolve_list_players(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Attach last season's player id and points to published entries, where name or team decide."""
-    entries = parse_public_lists(spark, data_dir)
-    return drafts.resolve_players(entries, _roster(spark, data_dir, settings), settings.team_aliases)
+    entries, roster = parse_public_lists(spark, data_dir), _roster(spark, data_dir, settings)
+    return drafts.resolve_players(entries, roster, settings.team_aliases)
 
 
 def public_consensus(spark: SparkSession, data_dir: str) -> DataFrame:

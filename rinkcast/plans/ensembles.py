@@ -19,7 +19,15 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "member_predictions")
 
 
-def leaderboard_from_folder(spark: SparkSession, predictions_dir: str, output_dir: str) -> DataFrame:
+def _forecast_seasons(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The season table from the first season that a stored run forecast; older ones aren't read."""
+    (first_run,) = _predictions(spark, data_dir).select(F.min("run_season")).first()
+    return Archive.read(spark, data_dir, settings.since(first_run or 0)).seasons
+
+
+def leaderboard_from_folder(
+    spark: SparkSession, predictions_dir: str, output_dir: str
+) -> DataFrame:
     """Combine every Parquet prediction table below a folder and publish the result as CSV."""
     forecast = ensembles.combine_run(forecast_files.read_prediction_tree(spark, predictions_dir))
     order = [highest_first("prediction"), "player_id", "player_name"]
@@ -55,7 +63,8 @@ def ensemble_fixed_count(
     """Sum each run's predictions by name and divide by the configured number of models."""
     members = ensembles.tagged(_predictions(spark, data_dir))
     totals = ensembles.sum_predictions(members, ["run_season", "player_name"])
-    forecast = totals.withColumn("prediction", F.col("total") / (len(MODEL_TYPES) * models_per_type))
+    n_models = len(MODEL_TYPES) * models_per_type
+    forecast = totals.withColumn("prediction", F.col("total") / n_models)
     return with_place(forecast, [highest_first("total"), "player_name"], ["run_season"])
 
 
@@ -70,13 +79,13 @@ def ensemble_by_model_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's forecast per run, beside the range and spread of the models that scored them."""
+    """Each player's forecast per run, beside the range and spread of their own predictions."""
     return ensembles.describe_forecasts(_predictions(spark, data_dir))
 
 
 def member_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each stored model's error against the season that it forecast."""
-    seasons = Archive.read(spark, data_dir, settings).seasons
+    seasons = _forecast_seasons(spark, data_dir, settings)
     return evaluation.errors_by_file(_predictions(spark, data_dir), seasons)
 
 
@@ -85,7 +94,7 @@ def rank_accuracy(
 ) -> DataFrame:
     """How closely each past run's order of players matched the order in which they finished."""
     forecasts = ensembles.run_forecasts(_predictions(spark, data_dir))
-    cases = evaluation.with_outcome(forecasts, Archive.read(spark, data_dir, settings).seasons)
+    cases = evaluation.with_outcome(forecasts, _forecast_seasons(spark, data_dir, settings))
     return evaluation.rank_agreement(cases, top)
 
 
@@ -93,7 +102,7 @@ def forecast_surprises(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 20
 ) -> DataFrame:
     """The players who most beat, and most missed, each past run's forecast."""
-    seasons = materialize(Archive.read(spark, data_dir, settings).seasons)
+    seasons = materialize(_forecast_seasons(spark, data_dir, settings))
     cases = evaluation.with_outcome(ensembles.run_forecasts(_predictions(spark, data_dir)), seasons)
     outliers = evaluation.surprises(cases, count).select(
         "run_season", "direction", "place", "player_id", "forecast", "points", "surprise"
@@ -106,11 +115,11 @@ def ensemble_size_curve(
 ) -> DataFrame:
     """How each past run's error changes as more replicas of every model type join."""
     members = ensembles.tagged(_predictions(spark, data_dir))
-    seasons = Archive.read(spark, data_dir, settings).seasons
+    seasons = _forecast_seasons(spark, data_dir, settings)
     return evaluation.error_by_ensemble_size(members, seasons)
 
 
 def blend_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn from past runs how to weight the six model types instead of averaging them."""
     members = ensembles.tagged(_predictions(spark, data_dir))
-    return learn_blend(members, Archive.read(spark, data_dir, settings).seasons)
+    return learn_blend(members, _forecast_seasons(spark, data_dir, settings))

@@ -64,8 +64,7 @@ def training_sets(
     """
     panel = PlayerPanel.build(Archive.read(spark, data_dir, settings))
     _store_lookbacks(panel, f"{job_folder(spark, output_dir)}/training_sets", labelled=True)
-    rows = histories.per_lookback(panel.histories.where("label IS NOT NULL"))
-    return rows.selectExpr("lookback", "player_id", "season", *histories.summary_features(), "label")
+    return histories.summarize_examples(panel.histories.where("label IS NOT NULL"))
 
 
 def inference_sets(
@@ -146,7 +145,8 @@ def one_hot_flags(
     """Flag each row's team and position by the saved vocabulary of the training seasons."""
     folder = job_folder(spark, output_dir)
     keys = ["player_id", "season"]
-    rows = materialize(Archive.read(spark, data_dir, settings).seasons.select(*keys, *FLAGGED_COLUMNS))
+    seasons = Archive.read(spark, data_dir, settings).seasons
+    rows = materialize(seasons.select(*keys, *FLAGGED_COLUMNS))
     Vocabulary.fit(rows.where(in_seasons(settings.training_seasons))).save(spark, folder)
     vocabulary = Vocabulary.load(spark, folder)
     set_flags = [vocabulary.set_flag(name).alias(f"{name}_flag") for name in FLAGGED_COLUMNS]

@@ -81,7 +81,7 @@ def load_box_scores(
         spark,
         [
             lambda: replace_seasons(typed.accepted, f"{folder}/box_rows", settings.seasons),
-            lambda: quarantine(typed.rejected, folder, "box_lines"),
+            lambda: quarantine(typed.rejected, folder, "box_cells", settings.seasons),
         ],
     )
     return read_stored(spark, f"{folder}/box_rows", typed.accepted.schema)
@@ -95,7 +95,8 @@ def ingest_box_files_by_position(
     Stores the rows by season, as the name-keyed jobs need them, and the rejected lines.
     """
     folder = job_folder(spark, output_dir)
-    parsed = parse_box_lines_by_position(read_table(spark, data_dir, "box_csv_lines")).materialized()
+    lines = read_table(spark, data_dir, "box_csv_lines")
+    parsed = parse_box_lines_by_position(lines).materialized()
     run_together(
         spark,
         [

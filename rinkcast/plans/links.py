@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkcast.operators import link_audit, linking, name_keys
 from rinkcast.operators.near_misses import near_misses
+from rinkcast.operators.pivot import pivot_totals, slim_stats
+from rinkcast.operators.seasons import score_seasons
 from rinkcast.plans.archive import Archive
 from rinkcast.schemas import BOX_CATEGORIES
+from rinkcast.session import materialize
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources.tables import read_table
 
@@ -18,10 +21,13 @@ def link_providers(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def unlinked_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of either provider that find no partner, and whether name, games, shots or hits
-    is the first thing that no row of the other side matches."""
+    """The rows of either provider that find no partner, and the first thing that fails to match.
+
+    That is the name, the games, the shots or the hits.
+    """
     archive = Archive.read(spark, data_dir, settings)
-    return linking.explain_unlinked(linking.both_sides(archive.pivoted.accepted, archive.box)).select(
+    sides = linking.both_sides(archive.pivoted.accepted, archive.box)
+    return linking.explain_unlinked(sides).select(
         "side", "season", "player_name", "player_id", "file_name", "line_no", "reason"
     )
 
@@ -37,8 +43,10 @@ def link_near_misses(
 def link_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per season, the players kept by the fingerprint link, by the name-team link and by both."""
     archive = Archive.read(spark, data_dir, settings)
-    by_name = archive.scored_by_name.accepted
-    return link_audit.coverage(archive.stats, archive.box, archive.seasons, by_name)
+    slim = materialize(slim_stats(archive.stats))
+    by_id = score_seasons(pivot_totals(slim).accepted, archive.box, settings)
+    by_name = name_keys.score_seasons_by_name(slim, archive.box, settings.weights)
+    return link_audit.coverage(slim, archive.box, by_id.accepted, by_name.accepted)
 
 
 def provider_discrepancies(

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rinkcast.functions.paths import folder_name
 from rinkcast.functions.scoring import highest_first
@@ -12,16 +13,16 @@ from rinkcast.operators.ensembles import mean_over_members
 from rinkcast.operators.ranking import with_place
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import PlayerPanel
-from rinkcast.session import job_folder, run_together
+from rinkcast.session import job_folder, new_run_id, run_together
 from rinkcast.settings import DEFAULTS, Settings
+from rinkcast.sources import folders
 from rinkcast.sources.forecast_files import publish_leaderboard
-from rinkcast.sources.tables import read_stored, read_table, small_table, write_partitions
+from rinkcast.sources.tables import read_stored, read_table, write_partitions
 
 _PREDICTION_SCHEMA = (
     "model_path string, lookback int, family string, player_id bigint, display_name string, "
-    "prediction double, model string"
+    "prediction double, run_id string"
 )
-_TABLE_PER_MODEL = ("lookback", "family", "model")
 
 
 def score_saved_models(
@@ -29,20 +30,23 @@ def score_saved_models(
 ) -> DataFrame:
     """Score the latest histories with every saved model whose path names its lookback and family.
 
-    Stores one labelled Parquet table per model, in place of the tables of an earlier run.
+    Stores one labelled Parquet table per model, replacing that model's earlier one, and returns
+    only the tables of this run.
     """
-    path = f"{job_folder(spark, output_dir)}/saved_model_predictions"
-    datasets = PlayerPanel.build(Archive.read(spark, data_dir, settings), latest_only=True).datasets()
+    path, run_id = f"{job_folder(spark, output_dir)}/saved_model_predictions", new_run_id()
+    archive = Archive.read(spark, data_dir, settings)
+    datasets = PlayerPanel.build(archive, latest_only=True).datasets()
     models = exported.import_models(read_table(spark, data_dir, "saved_models"), datasets)
+    stamps = {"model": folder_name(F.col("model_path")), "run_id": F.lit(run_id)}
 
     def store(group: DataFrame) -> None:
-        scored = exported.score_group(group, datasets)
-        write_partitions(scored.withColumn("model", folder_name(F.col("model_path"))), path, *_TABLE_PER_MODEL)
+        scored = exported.score_group(group, datasets).withColumns(stamps)
+        write_partitions(scored, path, "lookback", "family", "model")
 
-    nothing = small_table(spark, [], _PREDICTION_SCHEMA)
-    nothing.write.partitionBy(*_TABLE_PER_MODEL).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    folders.create(spark, path)
     run_together(spark, [partial(store, group) for group in exported.broadcast_groups(models)])
-    return read_stored(spark, path, nothing.schema).drop("model")
+    stored = read_stored(spark, path, StructType.fromDDL(_PREDICTION_SCHEMA))
+    return stored.where(F.col("run_id") == run_id).drop("run_id")
 
 
 def summed_model_predictions(

@@ -1,7 +1,6 @@
 """Jobs that score and rank finished seasons."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ def last_season_leaders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 5
 ) -> DataFrame:
     """The players with the most points last season. No other season is read."""
-    archive = Archive.read(spark, data_dir, replace(settings, first_season=settings.last_season))
+    archive = Archive.read(spark, data_dir, settings.since(settings.last_season))
     scored = archive.seasons.dropna(subset="points").select("player_id", display_name(), "points")
     return scored.orderBy(F.desc("points"), "player_id").limit(count)
 

@@ -19,6 +19,7 @@ from rinkcast.schemas import CATEGORIES, METRICS, SEASON_SCHEMA
 from rinkcast.session import job_folder, run_together
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources import box_scores, situation_files
+from rinkcast.sources.box_scores import parse_box_lines, parse_box_lines_by_position
 from rinkcast.sources.lines import read_lines, write_lines
 from rinkcast.sources.tables import quarantine, read_stored, read_table, replace_seasons
 
@@ -39,7 +40,7 @@ def pivot_situations(
         spark,
         [
             lambda: replace_seasons(wide, f"{folder}/pivoted_situations", settings.seasons),
-            lambda: quarantine(pivoted.rejected, folder, "conflicting_situations"),
+            lambda: quarantine(pivoted.rejected, folder, "conflicting_rows", settings.seasons),
         ],
     )
     return fill_missing_situations(rows)
@@ -54,16 +55,16 @@ def read_season_table(spark: SparkSession, folder: str, wide: bool = False) -> D
 
 def store_season_table(archive: Archive, folder: str) -> DataFrame:
     """Replace the archive's seasons in ``<folder>/season_table``; return it without metrics."""
-    spark, path = archive.stats.sparkSession, f"{folder}/season_table"
+    spark, seasons = archive.stats.sparkSession, archive.settings.seasons
     pivoted = archive.pivoted.materialized()
     scored = score_seasons(pivoted.accepted, archive.box, archive.settings).materialized()
     wide = spread_arrays(attach_metrics(scored.accepted, archive.stats), METRIC_ARRAYS)
     run_together(
         spark,
         [
-            lambda: replace_seasons(wide, path, archive.settings.seasons),
-            lambda: quarantine(pivoted.rejected, folder, "conflicting_situations"),
-            lambda: quarantine(scored.rejected, folder, "ambiguous_seasons"),
+            lambda: replace_seasons(wide, f"{folder}/season_table", seasons),
+            lambda: quarantine(pivoted.rejected, folder, "conflicting_rows", seasons),
+            lambda: quarantine(scored.rejected, folder, "ambiguous_seasons", seasons),
         ],
     )
     return read_season_table(spark, folder)
@@ -84,7 +85,7 @@ def season_table(
         spark,
         [
             lambda: store_season_table(archive, folder),
-            lambda: quarantine(box.rejected, folder, "box_lines"),
+            lambda: quarantine(box.rejected, folder, "box_cells", settings.seasons),
         ],
     )
     return table
@@ -104,6 +105,7 @@ def read_downloads(
     ``by_position`` reads all 17 box columns, as the name-keyed jobs need, instead of finding the
     ten that the fingerprint link needs by their headings.
     """
+    parse_box = parse_box_lines_by_position if by_position else parse_box_lines
 
     def read_stats() -> DataFrame:
         lines = read_lines(spark, situation_dir)
@@ -114,8 +116,7 @@ def read_downloads(
     def read_box() -> DataFrame:
         lines = read_lines(spark, box_dir)
         quarantine(box_scores.rejected_box_files(lines), output_dir, "box_files")
-        parse = box_scores.parse_box_lines_by_position if by_position else box_scores.parse_box_lines
-        parsed = parse(lines).materialized()
+        parsed = parse_box(lines).materialized()
         quarantine(parsed.rejected, output_dir, "box_lines")
         return parsed.accepted
 
@@ -170,18 +171,19 @@ def season_table_by_name(
     folder = job_folder(spark, output_dir)
     path = f"{folder}/season_table_by_name"
     archive = Archive.read(spark, data_dir, settings)
-    scored = archive.scored_by_name
+    scored = archive.scored_by_name.materialized()
+    keyless = keyless_rows(archive.stats, archive.box)
     wide = spread_arrays(scored.accepted, {"metrics": METRICS})
     run_together(
         spark,
         [
             lambda: replace_seasons(wide, path, settings.seasons),
-            lambda: quarantine(keyless_rows(archive.stats, archive.box), folder, "keyless_rows"),
-            lambda: quarantine(scored.rejected, folder, "unscored_pairs"),
+            lambda: quarantine(keyless, folder, "keyless_rows", settings.seasons),
+            lambda: quarantine(scored.rejected, folder, "unscored_pairs", settings.seasons),
         ],
     )
-    summary = scored.accepted.select("name_key", "season", "player_id", "games", *CATEGORIES, "points")
-    return read_stored(spark, path, summary.schema)
+    summary = ["name_key", "season", "player_id", "games", *CATEGORIES, "points"]
+    return read_stored(spark, path, scored.accepted.select(*summary).schema)
 
 
 def player_directory(

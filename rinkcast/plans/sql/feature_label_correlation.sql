@@ -14,6 +14,8 @@ WITH cells AS (
 SELECT situation, metric, count(amount) AS n_examples,
     if(min(amount) < max(amount) AND min(label) < max(label), corr(amount, label), NULL)
         AS correlation
-FROM (SELECT metric, unnest(['all', '5on5', '5on4', '4on5', 'other']) AS situation FROM metric_names)
+FROM (
+    SELECT metric, unnest(['all', '5on5', '5on4', '4on5', 'other']) AS situation FROM metric_names
+)
 LEFT JOIN cells USING (situation, metric)
 GROUP BY situation, metric

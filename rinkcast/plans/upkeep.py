@@ -16,7 +16,7 @@ from rinkcast.operators.seasons import build_directory, changed_points, score_se
 from rinkcast.operators.updates import UPDATE_KEY, apply_updates, as_never_updated
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.seasons import read_season_table, store_season_table
-from rinkcast.session import job_folder, materialize, run_together
+from rinkcast.session import job_folder, materialize
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources.tables import read_stored, read_table, replace_seasons
 from rinkcast.sources.versioned import SeasonVersions, UpsertTable
@@ -38,7 +38,8 @@ def merge_stat_updates(
     The first run stores the archive by season. Merging the same updates again changes nothing.
     """
     archived = as_never_updated(read_table(spark, data_dir, "situation_stats"))
-    table = SeasonVersions(spark, f"{job_folder(spark, output_dir)}/situation_stats", archived.schema)
+    path = f"{job_folder(spark, output_dir)}/situation_stats"
+    table = SeasonVersions(spark, path, archived.schema)
     if not table.versions():
         table.replace(archived)
     merge_into(table, read_table(spark, data_dir, "situation_updates"))
@@ -90,14 +91,14 @@ class SeasonStore:
         needed = range(labelled.start - histories.MAX_LOOKBACK + 1, added.stop)
         stored = self.seasons_with_metrics()
         examples = self._examples(stored.where(in_seasons(needed))).where(in_seasons(labelled))
+        replace_seasons(examples, f"{self.folder}/examples", labelled)
+        # The directory comes last: its version marks the seasons as whole.
         entries = build_directory(self.seasons().where(in_seasons(added)))
-        run_together(
-            self.spark,
-            [
-                lambda: replace_seasons(examples, f"{self.folder}/examples", labelled),
-                lambda: self._directory.upsert(entries, version=added[-1]),
-            ],
-        )
+        self._directory.upsert(entries, version=added[-1])
+
+    def last_added(self) -> int | None:
+        """The latest season that is in all three tables."""
+        return max(self._directory.versions(), default=None)
 
     def seasons(self) -> DataFrame:
         """The stored season table without its metrics."""
@@ -119,9 +120,7 @@ class SeasonStore:
 
     def training_sets(self) -> DataFrame:
         """The stored examples per lookback, with games and scoring categories."""
-        return histories.per_lookback(self.examples()).selectExpr(
-            "lookback", "player_id", "season", *histories.summary_features(), "label"
-        )
+        return histories.summarize_examples(self.examples())
 
     @property
     def _directory(self) -> UpsertTable:
@@ -139,13 +138,14 @@ def season_rollover(
 ) -> DataFrame:
     """Add the season that just finished to the store, and list what it means for each player.
 
-    An empty store is first filled with the seasons before. Their files are never rewritten.
+    Earlier seasons that the store lacks are added first; those that it has are not rewritten.
     """
     store = SeasonStore(spark, job_folder(spark, output_dir))
-    finished = settings.last_season
-    if settings.training_seasons and store.directory().isEmpty():
-        store.add(Archive.read(spark, data_dir, replace(settings, current_year=finished)))
-    store.add(Archive.read(spark, data_dir, replace(settings, first_season=finished)))
+    finished, last_added = settings.last_season, store.last_added()
+    lacking = settings if last_added is None else settings.since(last_added + 1)
+    if lacking.first_season < finished:
+        store.add(Archive.read(spark, data_dir, replace(lacking, current_year=finished)))
+    store.add(Archive.read(spark, data_dir, settings.since(finished)))
 
     seasons = store.seasons().groupBy("player_id").agg(F.count("*").alias("n_seasons"))
     examples = store.examples().groupBy("player_id").agg(F.sum("span").alias("n_examples"))

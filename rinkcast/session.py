@@ -19,6 +19,11 @@ _SESSION_CONF = {
     # Split a hot join key early, even where a following aggregate then needs its own shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams never expire their state, so it must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for each expression is slow with thousands of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many wide projections; keep their compiled code.
@@ -48,11 +53,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_run_id() -> str:
+    """A name that no other run has."""
+    return uuid.uuid4().hex
+
+
 def job_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """The caller's output folder, or else a new one in the shared folder."""
     if output_dir:
         return output_dir.rstrip("/")
-    return f"{shared_folder(spark)}/rinkcast-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/rinkcast-{new_run_id()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What a league or a year changes: the seasons to use, the scoring weights and the team codes."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # Points per unit. Power-play and short-handed weights are bonuses on top of goals and assists.
 STANDARD_WEIGHTS = {
@@ -100,5 +100,9 @@ class Settings:
         """The seasons whose following season is finished too and can label them."""
         return range(self.first_season, self.last_season)
 
+    def since(self, season: int) -> "Settings":
+        """The same settings without the seasons before ``season``; the last one always stays."""
+        return replace(self, first_season=min(max(season, self.first_season), self.last_season))
+
 
 DEFAULTS = Settings()

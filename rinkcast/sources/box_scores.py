@@ -10,7 +10,7 @@ from rinkcast.functions.metrics import in_seasons
 from rinkcast.functions.paths import file_season
 from rinkcast.functions.sql_text import first_case
 from rinkcast.functions.text import COUNT_OR_BLANK
-from rinkcast.operators.rows import Checked, with_computed
+from rinkcast.operators.rows import Checked, broadcast_if_small, with_computed
 from rinkcast.schemas import BOX_COUNTS, BOX_LABELS, LINE_KEY
 
 HEADER_LINE = 2
@@ -94,7 +94,8 @@ def rejected_box_files(lines: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, positions: Mapping[str, object], layout_fault: Column) -> Checked:
-    laid_out = lines.where(is_data_line()).join(_layouts(lines), "file_name", "left")
+    layouts = broadcast_if_small(_layouts(lines))
+    laid_out = lines.where(is_data_line()).join(layouts, "file_name", "left")
     labels = [name for name in positions if name in BOX_LABELS]
     counts = [name for name in positions if name in BOX_COUNTS]
     reason = F.coalesce(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkcast.functions.paths import folder_name
+from rinkcast.operators.rows import broadcast_if_small
 from rinkcast.session import materialize
 
 
@@ -36,7 +37,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select(*split, (lines_before + 1 - F.col("first")).alias("shift"))
         .withColumn("file_name", file_name)
     )
-    return lines.join(shifts, split).select(
+    return lines.join(broadcast_if_small(shifts), split).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "raw_line"
     )
 

@@ -7,7 +7,7 @@ from rinkcast.functions.csv_fields import line_fault, split_fields
 from rinkcast.functions.metrics import metric_name
 from rinkcast.functions.sql_text import constant, first_case
 from rinkcast.functions.text import empty_to_null, remap
-from rinkcast.operators.rows import Checked, first_missing, with_computed
+from rinkcast.operators.rows import Checked, broadcast_if_small, first_missing, with_computed
 from rinkcast.schemas import LINE_KEY, METRICS, SITUATION_ROW_TYPES
 
 HEADER_LINE = 1
@@ -67,7 +67,7 @@ def parse_situation_lines(lines: DataFrame, loose_headers: bool = False) -> Chec
     """Type each data line by its own file's header, with the metrics in the array ``metrics``.
 
     Absent columns and empty fields are null, and unknown columns are ignored. Headings must
-    match exactly, unless ``loose_headers`` allows any case and ``playerId``, ``name``, ``position``.
+    match exactly, unless ``loose_headers`` allows any case and the provider's other headings.
     """
     layouts = _headers(lines, loose_headers).select(
         "file_name",
@@ -76,7 +76,8 @@ def parse_situation_lines(lines: DataFrame, loose_headers: bool = False) -> Chec
             _declared_names(), lambda name: F.array_position("header", name).cast("int") - 1
         ).alias("positions"),
     )
-    rows = lines.where(F.col("line_no") > HEADER_LINE).join(layouts, "file_name", "left")
+    rows = lines.where(F.col("line_no") > HEADER_LINE)
+    rows = rows.join(broadcast_if_small(layouts), "file_name", "left")
     rows = with_computed(rows, fields=split_fields(F.col("raw_line")))
     rows = with_computed(
         rows, cells=F.transform("positions", lambda at: empty_to_null(F.get("fields", at)))

@@ -61,6 +61,15 @@ def replace_seasons(rows: DataFrame, path: str, seasons: range) -> None:
     write_partitions(rows, path, "season")
 
 
-def quarantine(rejected: DataFrame, output_dir: str, name: str) -> None:
-    """Keep what a job's latest run rejected under ``<output_dir>/quarantine/<name>``."""
-    rejected.write.parquet(f"{output_dir}/quarantine/{name}", mode="overwrite")
+def quarantine(
+    rejected: DataFrame, output_dir: str, name: str, seasons: range | None = None
+) -> None:
+    """Keep what a job's latest run rejected under ``<output_dir>/quarantine/<name>``.
+
+    With ``seasons``, what earlier runs rejected in other seasons stays.
+    """
+    path = f"{output_dir}/quarantine/{name}"
+    if seasons is None:
+        rejected.write.parquet(path, mode="overwrite")
+    else:
+        replace_seasons(rejected, path, seasons)

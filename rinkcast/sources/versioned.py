@@ -9,9 +9,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rinkcast.operators.rows import latest_per_key
+from rinkcast.operators.ranking import top_per_group
 from rinkcast.sources import folders
 from rinkcast.sources.tables import read_partitions
 
@@ -87,7 +88,9 @@ class UpsertTable(_VersionedTable):
         rows = self._scan(map(self._at, self.versions(*compacted)))
         if compacted:
             rows = rows.unionByName(snapshots._scan(map(snapshots._at, compacted)))
-        return latest_per_key(rows, self.keys, ["version"]).selectExpr(*self.schema.names)
+        # A key has at most one row per version, and a window lets readers prune columns.
+        newest = top_per_group(rows, [F.desc("version")], self.keys, 1)
+        return newest.selectExpr(*self.schema.names)
 
     def compact(self) -> None:
         """Store the current rows as a snapshot, so that readers can skip all versions so far."""

@@ -53,7 +53,7 @@ def follow_directory(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep ``directory`` current with the labels on season totals after the finished seasons."""
-    running = _feed(spark, inbox).where(is_season_total() & (F.col("season") > settings.last_season))
+    running = _feed(spark, inbox).where(is_season_total()).where(f"season > {settings.last_season}")
     order = ["season", *UPDATE_ORDER]
     team = remap(F.col("team"), settings.team_aliases).alias("team")
     labels = running.select("player_id", "player_name", team, "pos", *order)
@@ -76,7 +76,8 @@ def follow_pace(
 
     The points cover only the categories that the feed reports.
     """
-    running = _feed(spark, inbox).where(is_season_total() & (F.col("season") == settings.current_year))
+    totals = _feed(spark, inbox).where(is_season_total())
+    running = totals.where(F.col("season") == settings.current_year)
     terms = [
         (metric, settings.weights[category])
         for metric, category in _REPORTED_CATEGORIES.items()

@@ -21,8 +21,8 @@ COMPACT_EVERY = 20
 
 def watch(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that land anywhere below ``inbox``, with an input table's schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(inbox)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(inbox)
 
 
 def catch_up(writer: DataStreamWriter, path: str) -> None:

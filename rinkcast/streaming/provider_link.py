@@ -55,7 +55,7 @@ def follow_links(
 def stream_provider_link(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Replay both archives into the link table, one from its oldest season and one from its newest."""
+    """Replay both archives into the link table, one oldest season first and one newest first."""
     folder = job_folder(spark)
     stats = replay(read_table(spark, data_dir, "situation_stats"), F.col("season"), deliveries)
     newest_first = -file_season(F.col("file_name"))

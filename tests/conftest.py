@@ -6,7 +6,7 @@ from tests import rough_league
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -65,9 +65,15 @@ def _player_season(rng: random.Random, labels: dict) -> tuple[list[dict], list[d
         counts[rng.choice(BOX_COUNTS)] = None
     stats = []
     for situation in SITUATIONS:
-        metrics = {name: rng.choice([None, 0.0, *[rng.randint(-9, 400) / 5] * 60]) for name in METRICS}
-        metrics |= {"i_f_shotsongoal": counts["sog"], "i_f_hits": counts["hits"], "icetimerank": 0.1}
-        stats.append(stat_row(**labels, **metrics, situation=situation, games_played=counts["games"]))
+        metrics = {
+            name: rng.choice([None, 0.0, *[rng.randint(-9, 400) / 5] * 60]) for name in METRICS
+        }
+        metrics |= {
+            "i_f_shotsongoal": counts["sog"], "i_f_hits": counts["hits"], "icetimerank": 0.1
+        }
+        stats.append(
+            stat_row(**labels, **metrics, situation=situation, games_played=counts["games"])
+        )
     cells = {name: count if count is None else str(count) for name, count in counts.items()}
     box = [box_row(**labels, **cells)]
 
@@ -106,7 +112,9 @@ def _archives(rng: random.Random) -> tuple[list[dict], list[dict]]:
             if rng.random() < 0.15:
                 team = rng.choice(_TEAMS + ["NEW"] * 9 * (season == 2024))
             if rng.random() < 0.9:
-                labels = dict(player_id=player_id, season=season, player_name=name, team=team, pos=pos)
+                labels = dict(
+                    player_id=player_id, season=season, player_name=name, team=team, pos=pos
+                )
                 own_stats, own_box = _player_season(rng, labels)
                 stats += own_stats
                 box += own_box
@@ -125,7 +133,9 @@ def _updates(rng: random.Random, stats: list[dict]) -> list[dict]:
             + [{"season": 2025}, {"season": 2026}, {"season": 2025, "games_played": 0}]
         )
         delay = rng.choice([-0.0001, 0, 24, 24.0000001, 900])
-        updates.append(update_row(update_id, rng.randrange(8) * 11, delay, **rng.choice(targets) | change))
+        updates.append(
+            update_row(update_id, rng.randrange(8) * 11, delay, **rng.choice(targets) | change)
+        )
     return _hog(updates + rng.sample(updates, 20))
 
 
@@ -137,7 +147,9 @@ def _situation_files(rng: random.Random, stats: list[dict]) -> list[dict]:
         rng.shuffle(header)
         rows = [row for row in stats[:1400] if row["season"] == season]
         damaged = ["1e2", "-1.5E-1", ".5", "5.", "NaN", " 5", "1d", "٣"]
-        rows += [rows[0] | {"player_id": 600 + at, "shifts": text} for at, text in enumerate(damaged)]
+        rows += [
+            rows[0] | {"player_id": 600 + at, "shifts": text} for at, text in enumerate(damaged)
+        ]
         rows += [rows[0] | {"games_played": text} for text in ("+07", "7.0", "2147483648")]
         rows += [rows[0] | {"player_id": 2**63}, rows[0] | {"situation": ""}]
         records = [_csv_line([*map(row.get, header), "again"]) for row in rows]
@@ -150,7 +162,9 @@ def _situation_files(rng: random.Random, stats: list[dict]) -> list[dict]:
 def _box_files(box: list[dict]) -> list[dict]:
     lines = []
     for season in (2022, 2023, 2024, 2025):
-        rows = [row for row in box if row["file_name"] == f"box{season}.csv" and row["gwg"] != "5\n"]
+        rows = [
+            row for row in box if row["file_name"] == f"box{season}.csv" and row["gwg"] != "5\n"
+        ]
         records = [_csv_line(map(row.get, BOX_LABELS + BOX_COUNTS)) for row in rows]
         head = BOX_HEADER
         if season == 2023:
@@ -206,14 +220,21 @@ def _saved_models(rng: random.Random) -> list[dict]:
     paths = [f"{kind}/model_{replica}.bin" for kind in kinds for replica in range(3)]
     paths += [f"old/{kinds[1]}_v2/{kinds[4]}", "models/4_year/neural_nets/a", kinds[0].upper()]
     models = [
-        dict(model_path=path, intercept=number(), units=some(unit, 6), trees=some(lambda: some(node, 20), 6))
+        dict(
+            model_path=path,
+            intercept=number(),
+            units=some(unit, 6),
+            trees=some(lambda: some(node, 20), 6),
+        )
         for path in paths
     ]
     return models + [{"model_path": f"{kind}/blank"} for kind in kinds[:2]]
 
 
 def _rules(rng: random.Random) -> list[dict]:
-    rules = [(league, rng.choice(CATEGORIES), rng.randint(-9, 90) / 20) for league in [1, 2, 3, 4] * 7]
+    rules = [
+        (league, rng.choice(CATEGORIES), rng.randint(-9, 90) / 20) for league in [1, 2, 3, 4] * 7
+    ]
     rules += [(1, "hits", 0.0), (2, "Goals", 1.0), (3, "pim", None), (5, "saves", 2.0)]
     rules += [(6, "goals", 1.0), (6, "goals", -1.0), (7, "pim", 0.0), (4, "assists", 0.05)]
     return _hog([dict(zip(COLUMNS["scoring_rules"], rule)) for rule in rules])
@@ -228,7 +249,9 @@ def _lists(rng: random.Random) -> list[dict]:
         "123456789{rank}. {name}, {team} (C1)",
         '"{rank}. {doubled}, {team} (C1) ' + 'so ""very"" good, ' * 500 + '"',
     ]
-    own = ["{name}-{team}"] * 5 + ['" {doubled} - {team} "', "{name}", "{name}-", "-{team}", "{name}-éa"]
+    own = ["{name}-{team}"] * 5 + [
+        '" {doubled} - {team} "', "{name}", "{name}-", "-{team}", "{name}-éa"
+    ]
     lines = []
     for draft_id, length in ((-1, 0), (1, 25), (2, 25), (3, 90)):
         for kind, shapes in (("public", public), ("own", own)):
@@ -237,7 +260,9 @@ def _lists(rng: random.Random) -> list[dict]:
                 name = rng.choice([name for name in _NAMES if name] + ["ARI VALE", "No Body"])
                 team = rng.choice(["KRV", "Krv", "LA", "Ari", "K"])
                 doubled = name.replace('"', '""')
-                texts.append(rng.choice(shapes).format(rank=rank, name=name, doubled=doubled, team=team))
+                texts.append(
+                    rng.choice(shapes).format(rank=rank, name=name, doubled=doubled, team=team)
+                )
             lines += [
                 {"draft_id": draft_id, "list_kind": kind, "line_no": 2 * at + 1, "raw_line": text}
                 for at, text in enumerate(texts)
@@ -259,4 +284,6 @@ def write(folder: Path, seed: int = 0) -> str:
         "scoring_rules": _rules(rng),
         "ranked_list_lines": _lists(rng),
     }
-    return write_tables(folder, **{name: rng.sample(rows, len(rows)) for name, rows in tables.items()})
+    return write_tables(
+        folder, **{name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    )

@@ -69,7 +69,9 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> int:
     """The DataFrame has the columns, types and rows that the statement gives; count the rows."""
     with connect(data_dir) as connection:
         result = connection.sql(sql)
-        columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(result.columns, result.types)]
+        columns = [
+            (name, _SPARK_TYPES[str(kind)]) for name, kind in zip(result.columns, result.types)
+        ]
         assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
         expected = result.fetchall()
     assert_rows(actual, expected)

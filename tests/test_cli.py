@@ -20,7 +20,9 @@ def test_a_job_runs_with_the_given_settings(spark, tmp_path):
     assert pq.read_table(tmp_path / "result").to_pylist() == [expected]
 
 
-@pytest.mark.parametrize("options", [[], ["--by-name", "--models-per-type", "1"]], ids=["id", "name"])
+@pytest.mark.parametrize(
+    "options", [[], ["--by-name", "--models-per-type", "1"]], ids=["id", "name"]
+)
 def test_forecast_from_two_folders_of_csv_files(spark, tmp_path, capsys, options):
     header = ",".join(stat_row()).replace("player_id", "playerId").replace("i_f_", "I_F_")
     for season in (2023, 2024):

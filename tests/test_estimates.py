@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from rinkcast.operators.blending import best_mixture
-from rinkcast.operators.quality import distinct_players
+from rinkcast.operators.quality import distinct_players, metric_cut_points
 from rinkcast.plans import ensembles, quality, scoring
 from rinkcast.schemas import METRICS
 from rinkcast.settings import TEAM_ALIASES
@@ -56,6 +56,14 @@ def test_cut_points_make_equally_full_bins(spark, data_dir):
         _assert_quantiles(values, dict(zip(own.cut_no / 32, own.cut_value)), 0.005)
 
 
+def test_cut_points_stay_close_on_many_rows_and_skip_empty_metrics(spark):
+    blank = [f"double(NULL) AS {name}" for name in METRICS[1:]]
+    stats = spark.range(200_000).selectExpr(f"double(id) AS {METRICS[0]}", *blank)
+    cuts = metric_cut_points(stats, 32).toPandas()
+    assert len(cuts) == 31 and set(cuts.n_values) == {200_000}
+    _assert_quantiles(np.arange(200_000), dict(zip(cuts.cut_no / 32, cuts.cut_value)), 0.005)
+
+
 def test_distinct_counts_are_exact_for_small_tables(spark, data_dir):
     groups = defaultdict(list)
     sql = "SELECT team, player_id, player_name FROM situation_stats"
@@ -70,7 +78,9 @@ def test_distinct_counts_are_exact_for_small_tables(spark, data_dir):
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
-    rows = spark.range(300_000).selectExpr("id AS player_id", "string(id) AS player_name", "'A' AS team")
+    rows = spark.range(300_000).selectExpr(
+        "id AS player_id", "string(id) AS player_name", "'A' AS team"
+    )
     once, twice = (
         distinct_players(stats, {}).drop("n_rows").collect()
         for stats in (rows, rows.union(rows).repartition(3))
@@ -87,12 +97,15 @@ _GRID = np.array([steps for steps in product(range(11), repeat=4) if sum(steps)
 def test_no_mixture_beats_the_best(errors):
     weights = best_mixture(errors.T @ errors / len(errors))
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
-    assert np.square(errors @ weights).mean() <= np.square(errors @ _GRID.T).mean(axis=0).min() + 1e-6
+    best_on_grid = np.square(errors @ _GRID.T).mean(axis=0).min()
+    assert np.square(errors @ weights).mean() <= best_on_grid + 1e-6
 
 
 def test_blend_weights_minimise_the_error_of_past_runs(spark, data_dir):
     connection = connect(data_dir)
-    members, outcomes = (connection.sql(statement(name)).df() for name in ("tagged_predictions", "outcomes"))
+    members, outcomes = (
+        connection.sql(statement(name)).df() for name in ("tagged_predictions", "outcomes")
+    )
     case = ["run_season", "player_id"]
     forecasts = members.pivot_table("prediction", case, ["lookback", "family"])
     errors = forecasts.sub(outcomes.set_index(case).points, axis=0).dropna().to_numpy()

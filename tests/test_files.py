@@ -39,7 +39,8 @@ def test_splitting_inverts_a_csv_writer(spark):
     text = io.StringIO()
     csv.writer(text).writerows(records)
     lines = [*text.getvalue().splitlines(), '"open', 'a"b', '"a"b', 'a,"b" ']
-    split = spark.createDataFrame(enumerate(lines), "n int, line string").select("n", split_fields(F.col("line")))
+    numbered = spark.createDataFrame(enumerate(lines), "n int, line string")
+    split = numbered.select("n", split_fields(F.col("line")))
     assert_rows(split, enumerate([*records, None, None, None, None]))
 
 
@@ -48,7 +49,9 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, c
     long = [f"line {number}" if number % 7 else "" for number in range(1, 3000)]
     (tmp_path / "long.csv").write_bytes("\r\n".join(long).encode())
     (tmp_path / "short.csv").write_text("only\n")
-    lines = read_lines(spark, str(tmp_path)).withColumn("file_name", F.substring_index("file_name", "/", -1))
+    lines = read_lines(spark, str(tmp_path)).withColumn(
+        "file_name", F.substring_index("file_name", "/", -1)
+    )
     expected = file_lines("long.csv", *long) + file_lines("short.csv", "only")
     assert_rows(lines, [row.values() for row in expected])
 
@@ -79,8 +82,9 @@ def test_situation_files_report_headers_and_rejected_lines(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/situation_rows/season=2024")
     assert_rows(stored.select("player_id", "shifts", METRICS[-1]), [(7, 15.0, None)])
     reasons = "empty_line bad_quoting field_count not_integer:season not_number:shifts".split()
-    rejected = spark.read.parquet(f"{tmp_path}/quarantine/situation_lines").select("line_no", "reason")
-    assert_rows(rejected, enumerate([*reasons, "missing_value:situation", "no_header"], 3))
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine/situation_lines")
+    expected = enumerate([*reasons, "missing_value:situation", "no_header"], 3)
+    assert_rows(rejected.select("line_no", "reason"), expected)
     report = spark.read.parquet(f"{tmp_path}/header_report")
     assert_rows(
         report.select("file_name", F.size("missing_columns"), "unknown_columns"),
@@ -89,7 +93,9 @@ def test_situation_files_report_headers_and_rejected_lines(spark, tmp_path):
 
 
 def test_loose_headers_accept_the_providers_own_spelling(spark):
-    rows = file_lines("s.csv", "playerId,season,name,position,situation,I_F_goals", "7,2024,Al,D,all,3")
+    rows = file_lines(
+        "s.csv", "playerId,season,name,position,situation,I_F_goals", "7,2024,Al,D,all,3"
+    )
     lines = frame(spark, "situation_csv_lines", rows)
     assert parse_situation_lines(lines).accepted.isEmpty()
     loose = parse_situation_lines(lines, loose_headers=True).accepted
@@ -127,11 +133,12 @@ def test_leaderboard_csv_is_ordered_and_keeps_names(spark, tmp_path, many_partit
 
 
 def test_leaderboard_divides_by_every_file_in_the_tree(spark, tmp_path):
-    files = {"1_year/nets/a": [(1, 30.0), (2, 90.0)], "3_year/b": [(1, 60.0)], "c": [(1, None)]}
+    files = {"1_year/nets/a": [(1, 30.0), (2, 90.0)], "3 year/b": [(1, 60.0), (1, None)], "c": []}
     for name, rows in files.items():
         path = tmp_path / "predictions" / f"{name}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table("member_predictions", [prediction_row(*row, "") for row in rows]), path)
+        table = arrow_table("member_predictions", [prediction_row(*row, "") for row in rows])
+        pq.write_table(table, path)
     board = ensembles.leaderboard_from_folder(spark, f"{tmp_path}/predictions", str(tmp_path))
     assert_rows(board, [(1, "Player 1", 30.0, 0), (2, "Player 2", 30.0, 1)])
 

@@ -4,6 +4,7 @@ import pytest
 
 from rinkcast.learning import exported
 from rinkcast.learning.grid import ModelGrid, list_members
+from rinkcast.operators.ensembles import mean_over_members
 from rinkcast.plans import forecasts, saved_models, training
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import summary_dataset
@@ -35,16 +36,27 @@ def test_forecast_combines_only_its_own_runs_tables(spark, tmp_path):
     assert players.prediction.corr(points) > 0.6
     stored = pq.read_table(tmp_path / "runs/first/predictions").to_pandas()
     assert len(list(tmp_path.glob("runs/first/predictions/*/*/replica=*"))) == 4
-    assert players.prediction.values == pytest.approx(stored.groupby("player_id").prediction.sum() / 4)
+    assert players.prediction.values == pytest.approx(
+        stored.groupby("player_id").prediction.sum() / 4
+    )
 
     models = file_contents(tmp_path / "models")
     counts = {(1, RANDOM_FORESTS): 1, (1, NEURAL_NETS): 0, (2, NEURAL_NETS): 1}
     rescored = forecasts.forecast_leaderboard(spark, data_dir, folder, counts=counts, retrain=False)
     forest = stored[stored.family == RANDOM_FORESTS]
-    assert_rows(rescored.select("player_id", "prediction"), zip(forest.player_id, forest.prediction))
+    assert_rows(
+        rescored.select("player_id", "prediction"), zip(forest.player_id, forest.prediction)
+    )
     assert file_contents(tmp_path / "models") == models
 
 
+def test_short_histories_are_marked_down_unless_asked_otherwise(spark):
+    rows = [(1, "a", 30.0), (1, "a", 60.0), (2, "b", 90.0)]
+    predictions = spark.createDataFrame(rows, ["player_id", "display_name", "prediction"])
+    assert_rows(mean_over_members(predictions, 3), [(1, "a", 2, 30.0), (2, "b", 1, 30.0)])
+    assert_rows(mean_over_members(predictions, None), [(1, "a", 2, 45.0), (2, "b", 1, 90.0)])
+
+
 def test_scoring_without_any_stored_model_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="none of the configured models"):
         forecasts.forecast_leaderboard(spark, sample_dir("sf0.001"), str(tmp_path), retrain=False)
@@ -57,7 +69,9 @@ def test_stored_models_still_apply_after_the_vocabulary_grows(spark, tmp_path):
         stats += [stat_row(*key, team="AAA", pos="A") for key in newcomers]
         box = [box_row(*key) for key in keys + newcomers]
         data_dir = write_tables(tmp_path / name, situation_stats=stats, box_scores=box)
-        return forecasts.forecast_leaderboard(spark, data_dir, f"{tmp_path}/out", retrain=retrain).collect()
+        return forecasts.forecast_leaderboard(
+            spark, data_dir, f"{tmp_path}/out", retrain=retrain
+        ).collect()
 
     trained = run("before", [], retrain=True)
     assert {row.n_members for row in trained} == {3}
@@ -71,7 +85,8 @@ def test_name_keyed_forecast_scores_every_row_of_a_key(spark):
     board = board.set_index("name_key")
     n_rows = _table(data_dir, "inference_sets_by_name").name_key.value_counts()
     assert board.n_predictions.to_dict() == (6 * n_rows).to_dict()
-    points = _table(data_dir, "season_table_by_name").query("season == 2024").groupby("name_key").points
+    last = _table(data_dir, "season_table_by_name").query("season == 2024")
+    points = last.groupby("name_key").points
     assert (board.prediction / board.n_predictions).corr(points.mean()) > 0.6
 
 
@@ -80,13 +95,16 @@ def test_growing_a_name_keyed_run_counts_each_member_once(spark, rough_dir, tmp_
     options = {"output_dir": str(tmp_path), "run_id": "draft"}
     forecasts.large_ensemble_forecast(spark, rough_dir, models_per_type=1, **options)
     early = file_contents(tmp_path / "models")
-    board = forecasts.large_ensemble_forecast(spark, rough_dir, models_per_type=4, **options).toPandas()
+    board = forecasts.large_ensemble_forecast(
+        spark, rough_dir, models_per_type=4, **options
+    ).toPandas()
 
     assert early.items() < file_contents(tmp_path / "models").items()
     board = board.set_index("name_key").sort_index()
     n_rows = _table(rough_dir, "inference_sets_by_name").name_key.value_counts()
     assert board.n_predictions.to_dict() == (8 * n_rows).to_dict()
-    stored = pq.read_table(tmp_path / "runs/draft/predictions").to_pandas().groupby("name_key").prediction
+    predictions = pq.read_table(tmp_path / "runs/draft/predictions").to_pandas()
+    stored = predictions.groupby("name_key").prediction
     assert board.prediction.values == pytest.approx(stored.sum() / 24)
     assert board.spread.values == pytest.approx(stored.std())
 
@@ -122,7 +140,8 @@ def test_partly_written_output_is_never_read(spark, tmp_path):
 
 def test_plugin_regressor_matches_the_closed_form(spark, rough_dir):
     examples, latest = (
-        _table(rough_dir, name).query("lookback == 1") for name in ("training_sets", "inference_sets")
+        _table(rough_dir, name).query("lookback == 1")
+        for name in ("training_sets", "inference_sets")
     )
     inputs = examples.filter(like="_lag0")
     covariance = inputs.cov(ddof=0).to_numpy()
@@ -138,22 +157,32 @@ def test_forecast_from_files_covers_the_downloaded_players(spark):
     data_dir = sample_dir("sf0.1")
     board = forecasts.forecast_from_files(spark, data_dir).toPandas()
     _assert_ranked(board, "player_id")
-    last = _table(data_dir, "season_table_from_files").query("season == 2024").set_index("player_id")
-    assert sorted(board.player_id) == sorted(last.index)
-    assert board.set_index("player_id").prediction.corr(last.points) > 0.6
+    last = _table(data_dir, "season_table_from_files").query("season == 2024")
+    assert sorted(board.player_id) == sorted(last.player_id)
+    paired = board.merge(last, on="player_id")
+    assert paired.prediction.corr(paired.points) > 0.6
 
 
 def test_rescoring_replaces_the_tables_of_saved_models(spark, tmp_path):
     def run(name, intercepts):
-        models = [{"model_path": f"models/{path}", "intercept": value} for path, value in intercepts]
+        models = [
+            {"model_path": f"models/{path}", "intercept": value} for path, value in intercepts
+        ]
         data_dir = write_tables(
-            tmp_path / name, situation_stats=[stat_row()], box_scores=[box_row()], saved_models=models
+            tmp_path / name,
+            situation_stats=[stat_row()],
+            box_scores=[box_row()],
+            saved_models=models,
         )
         board = saved_models.forecast_without_retraining(spark, data_dir, f"{tmp_path}/out")
         return board.select("n_members", "prediction")
 
-    assert_rows(run("a", [("1_year/neural_nets/a", 10.0), ("1_year/neural_nets/b", 30.0)]), [(2, 20.0)])
-    assert_rows(run("b", [("1_year/neural_nets/a", 8.0), ("2_year/neural_nets/a", 9.0)]), [(1, 4.0)])
+    assert_rows(
+        run("a", [("1_year/neural_nets/a", 10.0), ("1_year/neural_nets/b", 30.0)]), [(2, 20.0)]
+    )
+    assert_rows(
+        run("b", [("1_year/neural_nets/a", 8.0), ("2_year/neural_nets/a", 9.0)]), [(1, 4.0)]
+    )
 
 
 def test_saved_models_are_broadcast_in_groups_of_bounded_size(spark):

@@ -22,7 +22,9 @@ def _season_table(spark, rows):
 
 @pytest.fixture
 def seasons(spark):
-    rows = [(player, year, 82, value) for player, own in POINTS.items() for year, value in own.items()]
+    rows = [
+        (player, year, 82, value) for player, own in POINTS.items() for year, value in own.items()
+    ]
     return _season_table(spark, rows)
 
 

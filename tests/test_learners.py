@@ -1,5 +1,6 @@
 import subprocess
 import sys
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ OWN_LEARNERS = pytest.mark.parametrize(
 def _examples(spark, labels=LABELS):
     count = len(labels)
     features = pa.array(FEATURES[:count].tolist(), pa.list_(pa.float64()))
-    return spark.createDataFrame(pa.table({"example_id": IDS[:count], "features": features, "label": labels}))
+    return spark.createDataFrame(
+        pa.table({"example_id": IDS[:count], "features": features, "label": labels})
+    )
 
 
 def _fit(learner, examples, *draws, **options):
@@ -87,11 +90,12 @@ def test_tasks_do_not_need_the_package_installed(learner):
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(learner), check=True)
 
 
-def test_forest_is_the_same_whether_divided_by_tree_or_by_rows(spark):
-    examples, options = _examples(spark), {"n_trees": 6, "max_depth": 4}
+@pytest.mark.parametrize("task_bytes", [40_000, 1])
+def test_forest_is_the_same_whether_divided_by_tree_or_by_rows(spark, task_bytes):
+    whole = RandomForest(n_trees=6, max_depth=4)
     by_tree, by_rows = (
-        _fit(RandomForest(**options, max_copied_bytes=limit), examples, Draw(5), shard_bytes=12_000)[0]
-        for limit in (1 << 30, 0)
+        _fit(forest, _examples(spark), Draw(5), shard_bytes=12_000)[0]
+        for forest in (whole, replace(whole, max_task_bytes=task_bytes))
     )
     assert (by_tree.features == by_rows.features).all()
     assert by_tree.predict(FEATURES) == pytest.approx(by_rows.predict(FEATURES), abs=0.01)
@@ -108,8 +112,8 @@ def test_best_split_matches_trying_every_cut():
         return sample.var() * len(sample) if len(sample) >= 25 else np.inf
 
     remaining = {
-        (feature, last): squared_error(bins[:, feature] <= last) + squared_error(bins[:, feature] > last)
-        for feature in range(5)
+        (feature, last): squared_error(column <= last) + squared_error(column > last)
+        for feature, column in enumerate(bins.T)
         for last in range(N_QUANTILES)
     }
     stats = (weights * (1 + 1j * labels)).astype(np.complex64)
@@ -137,7 +141,9 @@ def test_sums_over_more_shards_than_one_task_may_add(spark, finish):
         totals = sum_by_key(
             data.shards,
             data.n_shards,
-            lambda shard, factor: [(0, shard.labels.sum() * factor), (7, np.full(2, len(shard.ids)))],
+            lambda shard, factor: [
+                (0, shard.labels.sum() * factor), (7, np.full(2, len(shard.ids)))
+            ],
             shared=2,
             finish=finish,
         )
@@ -149,7 +155,8 @@ def test_sums_over_more_shards_than_one_task_may_add(spark, finish):
 @pytest.mark.parametrize("count", [1, 3, 300])
 def test_ridge_matches_its_closed_form(spark, count):
     learner, inputs, labels = SparkRegressor(Ridge(0.01)), FEATURES[:count, :-1], LABELS[:count]
-    scaled = (FEATURES[:500, :-1] - inputs.mean(axis=0)) / np.where(count > 1, inputs.std(axis=0), 1)
+    spread = inputs.std(axis=0) if count > 1 else 1
+    scaled = (FEATURES[:500, :-1] - inputs.mean(axis=0)) / spread
     known = scaled[:count]
     slopes = np.linalg.solve(known.T @ known + 0.01 * count * np.eye(WIDTH - 1), known.T @ labels)
 
@@ -157,4 +164,5 @@ def test_ridge_matches_its_closed_form(spark, count):
     moved_constant = F.concat(F.slice("features", 1, WIDTH - 1), F.array(F.lit(50.0)))
     rows = _examples(spark, LABELS[:500]).withColumn("features", moved_constant)
     scored = learner.predict(models, rows).toPandas().set_index("example_id").loc[IDS[:500]]
-    assert np.concatenate(scored.predictions.values) == pytest.approx(scaled @ slopes + labels.mean())
+    expected = scaled @ slopes + labels.mean()
+    assert np.concatenate(scored.predictions.values) == pytest.approx(expected)

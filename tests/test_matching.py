@@ -44,7 +44,9 @@ def test_near_misses_find_every_close_pair_in_crowded_groups(spark, many_partiti
     def values(whole: bool) -> list[tuple]:
         spellings = ["".join(rng.choices("abÁ\U0001f3d2", k=rng.randrange(11))) for _ in range(150)]
         step = 1 if whole else 0.5
-        counts = [(rng.randint(-3, 6), rng.randint(0, 12) * step, rng.randint(3, 6)) for _ in range(150)]
+        counts = [
+            (rng.randint(-3, 6), rng.randint(0, 12) * step, rng.randint(3, 6)) for _ in range(150)
+        ]
         return [(name, 1, 0, 0) for name in spellings] + [("Ari Vale", *count) for count in counts]
 
     stats, box = values(whole=False), values(whole=True)

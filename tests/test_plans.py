@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkcast.operators.ranking import with_place
-from rinkcast.operators.rows import join_null_safe
+from rinkcast.operators.rows import broadcast_if_small, join_null_safe
 from rinkcast.plans import drafts, ensembles, features, links, scoring
 from rinkcast.plans.archive import Archive
 from tests.support import sample_dir
@@ -55,8 +55,12 @@ def test_league_scoring_adds_no_shuffle_of_the_season_table(spark, plan_of):
 
 
 def test_leaders_are_trimmed_before_the_shuffle(spark, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(scoring.league_leaders(spark, sample_dir("sf0.001"))))
-    assert "TakeOrderedAndProject" in plan_of(scoring.last_season_leaders(spark, sample_dir("sf0.001")))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan_of(scoring.league_leaders(spark, sample_dir("sf0.001")))
+    )
+    assert "TakeOrderedAndProject" in plan_of(
+        scoring.last_season_leaders(spark, sample_dir("sf0.001"))
+    )
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan_of, configure):
@@ -67,12 +71,21 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan_of, con
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(90_000, numPartitions=9).select("id", F.expr("IF(id % 3 = 0, NULL, id) AS key"))
+    rows = spark.range(90_000, numPartitions=9).select(
+        "id", F.expr("IF(id % 3 = 0, NULL, id) AS key")
+    )
     joined = join_null_safe(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
+def test_a_side_is_broadcast_only_if_small(spark, plan_of, many_partitions, limit, is_broadcast):
+    joined = spark.range(1000).join(broadcast_if_small(spark.range(50), limit), "id")
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+    assert joined.count() == 50
+
+
 def test_one_group_is_ranked_in_several_tasks(spark, many_partitions):
     rows = spark.range(20_000).withColumn("team", F.lit("KRV"))
     tasks = with_place(rows, ["id"], ["team"]).groupBy(F.spark_partition_id()).agg(F.count("place"))

@@ -57,7 +57,9 @@ def test_ties_share_a_rank(rows, average_ties):
 
 
 def test_medians_are_exact(rows):
-    expected = [(team, statistics.median(_scores(team))) for team in ("hot", "a", "b", None, "lonely")]
+    expected = [
+        (team, statistics.median(_scores(team))) for team in ("hot", "a", "b", None, "lonely")
+    ]
     assert_rows(ranking.medians(rows, "score", ["team"], "median"), expected)
 
 

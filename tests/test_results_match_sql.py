@@ -37,7 +37,9 @@ def comparisons(request, spark, rough_dir):
         result = _JOBS[job](spark, folders[data])
         return assert_matches_sql(result, folders[data], statement(_STATEMENT_OF.get(job, job)))
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    selected = [
+        item.callspec.params for item in request.session.items if item.parent is request.node
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {(case["job"], case["data"]): pool.submit(compare, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

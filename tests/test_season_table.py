@@ -25,7 +25,9 @@ def test_points_keep_fractions_and_nulls(archive):
     built = archive(stats, [box_row(1), box_row(2), box_row(3)])
     assert_rows(built.seasons.select("player_id", "points"), [(1, 169.0), (2, 169.2), (3, None)])
     by_name = built.scored_by_name
-    assert_rows(by_name.accepted.select("player_id", "points"), [(1, 169.0), (2, 169.0), (3, 169.0)])
+    assert_rows(
+        by_name.accepted.select("player_id", "points"), [(1, 169.0), (2, 169.0), (3, 169.0)]
+    )
 
 
 def test_weights_and_aliases_are_settings(archive):
@@ -63,7 +65,9 @@ def test_a_value_moved_to_the_next_column_is_a_conflict(archive):
 
 def test_stored_table_is_wide_and_rejects_are_explained(spark, tmp_path):
     stats = [stat_row(player) for player in range(1, 6)]
-    stats += [stat_row(1, situation="5on4", icetime=7.0), stat_row(2, shifts=1.0), stat_row(3, pos="D")]
+    stats += [
+        stat_row(1, situation="5on4", icetime=7.0), stat_row(2, shifts=1.0), stat_row(3, pos="D")
+    ]
     box = [box_row(1), box_row(1, line_no=20, gwg="9"), box_row(2), box_row(3), box_row(4)]
     box += [box_row(4, line_no=21, assists=None), box_row(5, pim="3.7")]
     data_dir = write_tables(tmp_path / "in", situation_stats=stats, box_scores=box)
@@ -75,8 +79,8 @@ def test_stored_table_is_wide_and_rejects_are_explained(spark, tmp_path):
     assert set(WIDE_METRICS) <= set(stored("season_table", "*").columns)
     figures = stored("season_table/season=2024", "player_id", "5on4_icetime", "4on5_icetime")
     assert_rows(figures, [(1, 7.0, None)])
-    assert_rows(stored("quarantine/box_lines", "line_no", "reason"), [(7, "not_integer:pim")])
-    assert_rows(stored("quarantine/conflicting_situations", "player_id"), [(2,)])
+    assert_rows(stored("quarantine/box_cells", "line_no", "reason"), [(7, "not_integer:pim")])
+    assert_rows(stored("quarantine/conflicting_rows", "player_id"), [(2,)])
     assert_rows(
         stored("quarantine/ambiguous_seasons", "player_id", "reason"),
         [(3, "several_linked_variants"), (4, "conflicting_box_rows")],
@@ -101,9 +105,12 @@ def test_name_keyed_table_stores_all_columns_and_its_rejects(spark, tmp_path):
     table = seasons.season_table_by_name(spark, data_dir, str(tmp_path))
 
     assert_rows(table.select("name_key"), [("Player 1-UTA",)])
-    assert {*BOX_COUNTS, *METRICS} <= set(spark.read.parquet(f"{tmp_path}/season_table_by_name").columns)
-    reasons = spark.read.parquet(f"{tmp_path}/quarantine/*").select("reason")
-    assert_rows(reasons, [(f"missing_value:{name}",) for name in ("hits", "team", "player_name")])
+    assert {*BOX_COUNTS, *METRICS} <= set(
+        spark.read.parquet(f"{tmp_path}/season_table_by_name").columns
+    )
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine", recursiveFileLookup=True)
+    expected = [(f"missing_value:{name}",) for name in ("hits", "team", "player_name")]
+    assert_rows(rejected.select("reason"), expected)
 
 
 def test_box_only_terms_may_repeat_a_column(spark, tmp_path):

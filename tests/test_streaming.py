@@ -33,7 +33,7 @@ def test_late_and_redelivered_updates_never_overwrite_newer_ones(spark, deliver,
     assert set(METRICS) <= set(table.columns)
 
 
-def test_a_batch_that_stops_after_storing_is_not_counted_twice(spark, deliver, tmp_path, monkeypatch):
+def test_a_batch_that_stops_after_storing_counts_once(spark, deliver, tmp_path, monkeypatch):
     monkeypatch.setattr("rinkcast.streaming.inbox.COMPACT_EVERY", 2)
     inbox = deliver("situation_updates", update_row(1, hour=1, delay_hours=24))
     feed.follow_activity(spark, inbox, str(tmp_path))
@@ -56,7 +56,9 @@ def test_a_batch_that_stops_after_storing_is_not_counted_twice(spark, deliver, t
 
 def test_a_new_file_changes_the_forecast_of_players_it_lacks(spark, deliver, tmp_path):
     def board_after(*rows):
-        board = leaderboard.follow_leaderboard(spark, deliver("member_predictions", *rows), str(tmp_path))
+        board = leaderboard.follow_leaderboard(
+            spark, deliver("member_predictions", *rows), str(tmp_path)
+        )
         return board.select("player_id", "n_files", "prediction")
 
     assert_rows(board_after(prediction_row(1, 90.0, "a")), [(1, 1, 90.0)])
@@ -67,7 +69,8 @@ def test_a_new_file_changes_the_forecast_of_players_it_lacks(spark, deliver, tmp
 def test_each_match_is_appended_once_whichever_side_comes_first(spark, deliver, tmp_path):
     def links_after(stats, box):
         inboxes = deliver("situation_stats", *stats), deliver("box_scores", *box)
-        return provider_link.follow_links(spark, *inboxes, str(tmp_path)).select("player_id", "line_no")
+        links = provider_link.follow_links(spark, *inboxes, str(tmp_path))
+        return links.select("player_id", "line_no")
 
     assert_rows(links_after([stat_row(1)], [box_row(2, hits=None, sog="0")]), [])
     stats = [stat_row(1, shifts=9.0), stat_row(2, i_f_hits=None, i_f_shotsongoal=-0.0)]

@@ -16,7 +16,9 @@ from tests.support import assert_matches_sql, assert_rows, file_contents
 STORED = [stat_row(1), stat_row(1), stat_row(2), stat_row(2), stat_row(1, season=2023)]
 OLDER = [update_row(9, hour=1, i_f_goals=1.0), update_row(3, hour=2, i_f_goals=2.0)]
 NEWER = [update_row(4, hour=2, i_f_goals=None), update_row(5, hour=0, season=2025)]
-MERGED = [(1, 2024, None, 4), (1, 2025, 10.0, 5), (1, 2023, 10.0, None), *[(2, 2024, 10.0, None)] * 2]
+MERGED = [
+    (1, 2024, None, 4), (1, 2025, 10.0, 5), (1, 2023, 10.0, None), *[(2, 2024, 10.0, None)] * 2
+]
 
 
 @pytest.fixture
@@ -31,7 +33,9 @@ def _figures(table):
     return table.read().select("player_id", "season", "i_f_goals", "update_id")
 
 
-@pytest.mark.parametrize("batches", [(OLDER, NEWER), (NEWER, OLDER, NEWER, [])], ids=["in", "out_of"])
+@pytest.mark.parametrize(
+    "batches", [(OLDER, NEWER), (NEWER, OLDER, NEWER, [])], ids=["in", "out_of"]
+)
 def test_merging_ignores_order_and_repeats(spark, statistics, tmp_path, batches):
     for batch in batches:
         upkeep.merge_into(statistics, frame(spark, "situation_updates", batch))
