@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkcast.functions.metrics import in_seasons
 from rinkcast.operators.histories import lagged
 from rinkcast.operators.pivot import (
     METRIC_ARRAYS,
@@ -23,10 +24,12 @@ def filled_array(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'coalesce(double({name}), 0)' for name in columns)})")
 
 
-def with_season_vector(scored: DataFrame, stats: DataFrame) -> DataFrame:
-    """Give scored rows a ``vector`` of the ``VECTOR_NAMES``, with 0 for what is missing."""
-    wide = fill_missing_situations(attach_metrics(scored, stats.fillna(0.0, METRICS)), 0.0)
-    return wide.withColumn("vector", F.concat(filled_array(_COUNT_FEATURES), *METRIC_ARRAYS))
+def with_season_vector(scored: DataFrame, stats: DataFrame, seasons: range) -> DataFrame:
+    """Give the scored rows of ``seasons`` a ``vector`` of the ``VECTOR_NAMES``, 0 where missing."""
+    filled = stats.where(in_seasons(seasons)).fillna(0.0, METRICS)
+    wide = fill_missing_situations(attach_metrics(scored, filled), 0.0)
+    vector = F.concat(filled_array(_COUNT_FEATURES), *METRIC_ARRAYS)
+    return wide.withColumn("vector", F.when(in_seasons(seasons), vector))
 
 
 def feature_names(season_names: Sequence[str], lookback: int) -> list[str]:

@@ -6,8 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.text import remap
-from rinkcast.operators.rows import stack
-from rinkcast.schemas import METRIC_CATEGORIES
+from rinkcast.operators.linking import FINGERPRINT, fingerprint_box, fingerprint_stats
+from rinkcast.operators.rows import join_null_safe, stack
+from rinkcast.schemas import LINE_KEY
+from rinkcast.session import materialize
+
+# Box-score columns, with the pivoted statistics that report the same figure.
+_REPORTED_BY_BOTH = {
+    "goals": "all_i_f_goals",
+    "assists": "all_i_f_primaryassists + all_i_f_secondaryassists",
+    "pim": "all_i_f_penalityminutes",
+    "blocked_shots": "all_shotsblockedbyplayer",
+}
 
 
 def coverage(stats: DataFrame, box: DataFrame, by_id: DataFrame, by_name: DataFrame) -> DataFrame:
@@ -38,35 +48,66 @@ def coverage(stats: DataFrame, box: DataFrame, by_id: DataFrame, by_name: DataFr
     )
 
 
-def discrepancies(pairs: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """The figures that both providers report for a linked pair, where they differ."""
-    stats_values = {
-        name: F.col(f"all_{METRIC_CATEGORIES[name]}") for name in ("goals", "pim", "blocked_shots")
-    }
-    stats_values["assists"] = F.col("all_i_f_primaryassists") + F.col("all_i_f_secondaryassists")
+def discrepancies(pivoted: DataFrame, box: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """The figures that both providers report for a linked pair, where they differ.
+
+    Distinct figures are compared first, so pairs that agree are never formed.
+    """
+    stats_figures = F.expr(f"array({', '.join(_REPORTED_BY_BOTH.values())})")
+    box_figures = F.array(*_REPORTED_BY_BOTH).cast("array<double>")
+    link = F.struct(*FINGERPRINT).alias("link")
+    stats_rows = materialize(
+        fingerprint_stats(pivoted).select(link, stats_figures.alias("stats"), "player_id")
+    )
+    box_rows = fingerprint_box(box).select(link, box_figures.alias("box"), *LINE_KEY)
     comparisons = [
         F.struct(
             F.lit(category).alias("category"),
-            value.alias("stats_value"),
-            F.col(category).cast("double").alias("box_value"),
-            ((value - F.col(category)) * weights.get(category, 0)).alias("points_effect"),
+            F.col("stats")[at].alias("stats_value"),
+            F.col("box")[at].alias("box_value"),
+            F.lit(float(weights.get(category, 0))).alias("weight"),
         )
-        for category, value in stats_values.items()
+        for at, category in enumerate(_REPORTED_BY_BOTH)
     ]
-    compared = pairs.select(
-        "player_id", "season", "file_name", "line_no", F.inline(F.array(*comparisons))
+    differing = (
+        stats_rows.select("link", "stats")
+        .distinct()
+        .join(box_rows.select("link", "box").distinct(), "link")
+        .select("*", F.inline(F.array(*comparisons)))
+        .where("stats_value != box_value")
     )
-    return compared.where(F.col("stats_value") != F.col("box_value"))
+    return (
+        differing.join(stats_rows, ["link", "stats"])
+        .join(box_rows, ["link", "box"])
+        .selectExpr(
+            "player_id",
+            "link.season",
+            *LINE_KEY,
+            "category",
+            "stats_value",
+            "box_value",
+            "(stats_value - box_value) * weight AS points_effect",
+        )
+    )
+
+
+def team_mismatches(pivoted: DataFrame, box: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Linked rows' team codes that differ even after aliases, with their share of the box code.
+
+    Each side is counted per fingerprint and team, and the counts multiply to numbers of pairs.
+    """
 
+    def tally(rows: DataFrame, side: str) -> DataFrame:
+        team = remap(F.col("team"), aliases).alias(f"{side}_team")
+        groups = rows.dropna(subset="team").groupBy(*FINGERPRINT, team)
+        return groups.agg(F.count("*").alias(f"n_{side}"))
 
-def team_mismatches(pairs: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Pairs of team codes that differ even after aliases, with their share of the box code."""
-    teams = ["box_team", "stats_team"]
-    counts = (
-        pairs.dropna(subset=teams)
-        .groupBy(*(remap(F.col(team), aliases).alias(team) for team in teams))
+    sides = tally(fingerprint_stats(pivoted), "stats"), tally(fingerprint_box(box), "box")
+    counts = materialize(
+        join_null_safe(*sides, FINGERPRINT)
+        .groupBy("box_team", "stats_team")
         .agg(
-            F.count("*").alias("n_pairs"),
+            F.sum(F.col("n_stats") * F.col("n_box")).alias("n_pairs"),
             F.min("season").alias("first_season"),
             F.max("season").alias("last_season"),
         )

@@ -21,6 +21,8 @@ FACEOFFS = ("faceoffs_won", "faceoffs_lost")
 TEXT_COLUMNS = ("team", "pos")
 COUNT_COLUMNS = (*BOX_COUNTS, *FACEOFFS)
 
+_PAIR_KEY = ["name_key", "season"]
+
 
 def _with_name_key(rows: DataFrame) -> DataFrame:
     team = remap(F.col("team"), NAME_KEY_ALIASES)
@@ -40,44 +42,62 @@ def keyless_rows(stats: DataFrame, box: DataFrame) -> DataFrame:
     return rows.withColumn("reason", first_missing(labels)).dropna(subset="reason")
 
 
-def score_seasons_by_name(
-    slim: DataFrame, box: DataFrame, weights: Mapping[str, float], *carried: str
-) -> Checked:
-    """Pair the totals of ``slim_stats`` with box scores on season and name key, and score them.
+def _terms(weights: Mapping[str, float]) -> dict[str, float]:
+    """The weights that apply: those that are 0 or name no column are skipped."""
+    return {name: weight for name, weight in weights.items() if weight and name in COUNT_COLUMNS}
 
-    Copies are dropped on each side before the join; keys that still repeat give every pair.
-    Faceoffs are cut to whole numbers, weights that are 0 or name no column are skipped, and a
-    pair with a null in a weighted column is rejected. Accepted ones keep the ``carried`` columns.
-    """
-    totals = (
+
+def _distinct_totals(slim: DataFrame, *carried: str) -> DataFrame:
+    return (
         _with_name_key(slim.where(is_season_total()))
         .groupBy("name_key", *PLAYER_SEASON_COLUMNS, "digest")
         .agg(
             *(F.first(METRIC_CATEGORIES[name]).try_cast("long").alias(name) for name in FACEOFFS),
             *(F.first(name).alias(name) for name in carried),
         )
-        .select("name_key", "season", "player_id", *FACEOFFS, *carried)
+        .select(*_PAIR_KEY, "player_id", *FACEOFFS, *carried)
     )
-    lines = _with_name_key(box).select("name_key", "season", *BOX_LABELS, *BOX_COUNTS).distinct()
-    # Spark takes any array for tiny, and must not broadcast carried metrics.
-    pairs = totals.hint("merge").join(lines, ["name_key", "season"])
 
-    terms = [(name, weight) for name, weight in weights.items() if weight and name in COUNT_COLUMNS]
+
+def _distinct_lines(box: DataFrame) -> DataFrame:
+    return _with_name_key(box).selectExpr(*_PAIR_KEY, *BOX_LABELS, *BOX_COUNTS).distinct()
+
+
+def score_seasons_by_name(
+    slim: DataFrame, box: DataFrame, weights: Mapping[str, float], *carried: str
+) -> Checked:
+    """Pair the totals of ``slim_stats`` with box scores on season and name key, and score them.
+
+    Copies are dropped on each side before the join; keys that still repeat give every pair.
+    Faceoffs are cut to whole numbers, and a pair with a null in a weighted column is rejected.
+    Accepted ones keep the ``carried`` columns.
+    """
+    # Spark takes any array for tiny, and must not broadcast carried metrics.
+    pairs = _distinct_totals(slim, *carried).hint("merge").join(_distinct_lines(box), _PAIR_KEY)
+    terms = _terms(weights)
     scored = pairs.withColumns(
-        {
-            "points": F.round(weighted_sum(pairs, terms), 2),
-            "reason": first_missing(name for name, _ in terms),
-        }
+        {"points": F.round(weighted_sum(pairs, terms.items()), 2), "reason": first_missing(terms)}
     )
-    columns = ["name_key", "season", "player_id", *BOX_LABELS, *COUNT_COLUMNS]
+    columns = [*_PAIR_KEY, "player_id", *BOX_LABELS, *COUNT_COLUMNS]
     return Checked(scored, [*columns, "points", *carried], columns)
 
 
-def repeated_keys(seasons: DataFrame) -> DataFrame:
-    """The name keys with several rows in a season, marking each season's most frequent one."""
+def count_scored_pairs(slim: DataFrame, box: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """``n_pairs`` for each total that ``score_seasons_by_name`` accepts, without forming them."""
+
+    def scorable(side: DataFrame) -> DataFrame:
+        return side.dropna(subset=[name for name in _terms(weights) if name in side.columns])
+
+    partners = scorable(_distinct_lines(box)).groupBy(_PAIR_KEY).agg(F.count("*").alias("n_pairs"))
+    totals = scorable(_distinct_totals(slim)).dropna(subset="name_key")
+    return join_null_safe(totals, partners, _PAIR_KEY)
+
+
+def repeated_keys(pair_counts: DataFrame) -> DataFrame:
+    """The name keys with several scored rows in a season, marking each season's most frequent."""
     repeated = materialize(
-        seasons.groupBy("season", "name_key")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("player_id").alias("n_players"))
+        pair_counts.groupBy("season", "name_key")
+        .agg(F.sum("n_pairs").alias("n_rows"), F.count_distinct("player_id").alias("n_players"))
         .where(F.col("n_rows") > 1)
     )
     leaders = top_per_group(repeated, [F.desc("n_rows"), "name_key"], ["season"], 1)

@@ -5,7 +5,7 @@ games, kept both as columns and as the struct ``variant``. Identical rows count
 situations are ignored. A variant with differing rows for one situation is rejected.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,10 +59,15 @@ def _pivot(rows: DataFrame, cells: Mapping[str, str]) -> Checked:
     return Checked(pivoted, ["variant", "variant.*", *cells], ["variant.*"])
 
 
+def only_metrics(stats: DataFrame, metrics: Collection[str]) -> DataFrame:
+    """Statistics rows without the metric columns other than ``metrics``."""
+    kept = [name for name in stats.columns if name in metrics or name not in METRICS]
+    return stats.selectExpr(*kept)
+
+
 def slim_stats(stats: DataFrame) -> DataFrame:
     """Statistics rows with a ``digest`` in place of the metrics that linking and scoring ignore."""
-    kept = [name for name in stats.columns if name not in METRICS or name in _KEY_METRICS]
-    return stats.withColumn("digest", metric_digest()).selectExpr(*kept, "digest")
+    return only_metrics(stats.withColumn("digest", metric_digest()), _KEY_METRICS)
 
 
 def pivot_totals(slim: DataFrame) -> Checked:

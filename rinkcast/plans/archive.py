@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkcast.functions.metrics import in_seasons, metric_array
-from rinkcast.operators.linking import link_pairs
 from rinkcast.operators.name_keys import score_seasons_by_name
 from rinkcast.operators.pivot import pivot_totals, slim_stats
 from rinkcast.operators.rows import Checked
@@ -48,11 +47,6 @@ class Archive:
         """One row of season totals per player-season, and those whose rows conflict."""
         return pivot_totals(slim_stats(self.stats))
 
-    @cached_property
-    def pairs(self) -> DataFrame:
-        """All pairs of rows that the fingerprint links."""
-        return link_pairs(self.pivoted.accepted, self.box)
-
     @cached_property
     def scored(self) -> Checked:
         """The linked and scored player-seasons, and the ambiguous ones."""

@@ -1,7 +1,7 @@
 """What the learners see: labelled examples and the latest histories, for each lookback."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,27 +24,26 @@ from rinkcast.settings import LOOKBACKS
 _KEYS = ("player_id", "season")
 
 
-def _player_dataset(rows: DataFrame, names: list[str], values: Column, last_season: int) -> Dataset:
-    """Split histories into examples and the latest, whose newest season gives the current label."""
-    rows = rows.select(
-        *_KEYS,
-        "span",
-        example_id(*_KEYS),
-        F.col(lagged("display_name", 0)).alias("display_name"),
-        values.alias("features"),
-        "label",
+def _player_dataset(
+    rows: DataFrame, latest: DataFrame, names: list[str], values: Column
+) -> Dataset:
+    """Examples and latest rows from histories. The newest season gives the current label."""
+    values = values.alias("features")
+    label = F.col(lagged("display_name", 0)).alias("display_name")
+    return Dataset(
+        names,
+        rows.where("label IS NOT NULL").select(*_KEYS, "span", example_id(*_KEYS), values, "label"),
+        latest.select("player_id", label, values),
     )
-    latest = rows.where(f"season = {last_season}").select("player_id", "display_name", "features")
-    return Dataset(names, rows.where("label IS NOT NULL").drop("display_name"), latest)
 
 
 @dataclass(frozen=True)
 class PlayerPanel:
-    """Every player's full-width histories, computed once, and the flags to encode them with."""
+    """Every player's full-width histories, those of the last season, and the flags for both."""
 
     histories: DataFrame
+    latest: DataFrame
     vocabulary: Vocabulary
-    last_season: int
 
     @classmethod
     def build(
@@ -59,17 +58,15 @@ class PlayerPanel:
         """
         settings = archive.settings
         needed = settings.seasons[-max_lookback:] if latest_only else settings.seasons
-        stats = archive.stats.where(in_seasons(needed))
-        seasons = features.with_season_vector(archive.scored.accepted, stats)
+        seasons = features.with_season_vector(archive.scored.accepted, archive.stats, needed)
         columns = [*SUMMARY_COLUMNS, *FLAGGED_COLUMNS, "display_name", "vector"]
         rows = working_table(
             histories.player_histories(seasons.select("*", display_name()), columns, max_lookback)
         )
         newest = {lagged(name, 0): name for name in FLAGGED_COLUMNS}
         training = rows.where(in_seasons(settings.training_seasons)).withColumnsRenamed(newest)
-        if latest_only:
-            rows = rows.where(f"season = {settings.last_season}")
-        return cls(rows, Vocabulary.fit(training), settings.last_season)
+        latest = rows.where(f"season = {settings.last_season}")
+        return cls(latest if latest_only else rows, latest, Vocabulary.fit(training))
 
     def example_counts(self) -> dict[int, int]:
         """The number of examples of every lookback."""
@@ -83,12 +80,13 @@ class PlayerPanel:
         for lag in range(lookback):
             parts += [lagged("vector", lag), self.vocabulary.flags(suffix=lagged("", lag))]
         names = features.feature_names(season_names, lookback)
-        rows = self.histories.where(f"span >= {lookback}")
-        return _player_dataset(rows, names, F.concat(*parts), self.last_season)
+        rows, latest = (own.where(f"span >= {lookback}") for own in (self.histories, self.latest))
+        return _player_dataset(rows, latest, names, F.concat(*parts))
 
     def datasets(self) -> Mapping[int, Dataset]:
-        """The dataset of every lookback."""
-        return {lookback: self.dataset(lookback) for lookback in LOOKBACKS}
+        """The dataset of every lookback, with the latest rows set apart for repeated scoring."""
+        panel = replace(self, latest=materialize(self.latest))
+        return {lookback: panel.dataset(lookback) for lookback in LOOKBACKS}
 
 
 def summary_dataset(archive: Archive) -> Dataset:
@@ -97,7 +95,8 @@ def summary_dataset(archive: Archive) -> Dataset:
     seasons = archive.seasons.select("*", vector, display_name())
     rows = materialize(histories.player_histories(seasons, ["vector", "display_name"], 1))
     names = features.feature_names(SUMMARY_COLUMNS, 1)
-    return _player_dataset(rows, names, F.col(lagged("vector", 0)), archive.settings.last_season)
+    latest = rows.where(f"season = {archive.settings.last_season}")
+    return _player_dataset(rows, latest, names, F.col(lagged("vector", 0)))
 
 
 def _coded_seasons(archive: Archive, folder: str) -> tuple[DataFrame, list[str]]:

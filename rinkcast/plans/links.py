@@ -17,7 +17,9 @@ def link_providers(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Every pair of rows that agree in season, name, games, shots on goal and hits."""
     stats_columns = ["player_id", "season", "player_name", "games_played", "stats_team"]
     box_columns = ["box_team", "file_name", "line_no", "sog", "hits", *BOX_CATEGORIES]
-    return Archive.read(spark, data_dir, settings).pairs.select(*stats_columns, *box_columns)
+    archive = Archive.read(spark, data_dir, settings)
+    pairs = linking.link_pairs(archive.pivoted.accepted, archive.box)
+    return pairs.select(*stats_columns, *box_columns)
 
 
 def unlinked_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,23 +47,24 @@ def link_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     archive = Archive.read(spark, data_dir, settings)
     slim = materialize(slim_stats(archive.stats))
     by_id = score_seasons(pivot_totals(slim).accepted, archive.box, settings)
-    by_name = name_keys.score_seasons_by_name(slim, archive.box, settings.weights)
-    return link_audit.coverage(slim, archive.box, by_id.accepted, by_name.accepted)
+    by_name = name_keys.count_scored_pairs(slim, archive.box, settings.weights)
+    return link_audit.coverage(slim, archive.box, by_id.accepted, by_name)
 
 
 def provider_discrepancies(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Goals, assists, penalty minutes and blocks that linked rows disagree on, in points."""
-    return link_audit.discrepancies(Archive.read(spark, data_dir, settings).pairs, settings.weights)
+    archive = Archive.read(spark, data_dir, settings)
+    return link_audit.discrepancies(archive.pivoted.accepted, archive.box, settings.weights)
 
 
 def team_code_mismatches(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Team codes that linked rows disagree on. A share near 1 suggests a missing alias."""
-    pairs = Archive.read(spark, data_dir, settings).pairs
-    return link_audit.team_mismatches(pairs, settings.team_aliases)
+    archive = Archive.read(spark, data_dir, settings)
+    return link_audit.team_mismatches(archive.pivoted.accepted, archive.box, settings.team_aliases)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +76,6 @@ def duplicate_name_keys(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The name-team keys that repeat within a season and so multiply name-keyed histories."""
-    return name_keys.repeated_keys(Archive.read(spark, data_dir, settings).scored_by_name.accepted)
+    archive = Archive.read(spark, data_dir, settings)
+    counts = name_keys.count_scored_pairs(slim_stats(archive.stats), archive.box, settings.weights)
+    return name_keys.repeated_keys(counts)

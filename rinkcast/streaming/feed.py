@@ -1,6 +1,6 @@
 """Tables that follow the statistics provider's feed of corrections and running totals."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,12 @@ from rinkcast.functions.metrics import is_season_total
 from rinkcast.functions.scoring import per_full_schedule, weighted_sum
 from rinkcast.functions.text import remap
 from rinkcast.operators.ensembles import run_forecasts
+from rinkcast.operators.pivot import only_metrics
 from rinkcast.operators.rows import latest_per_key
 from rinkcast.operators.seasons import directory_entries
 from rinkcast.operators.updates import UPDATE_KEY, UPDATE_ORDER
 from rinkcast.plans.archive import Archive
-from rinkcast.schemas import METRIC_CATEGORIES
+from rinkcast.schemas import METRIC_CATEGORIES, METRICS
 from rinkcast.session import job_folder, materialize
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources.tables import read_run, read_table
@@ -33,8 +34,10 @@ def _feed(spark: SparkSession, inbox: str) -> DataFrame:
     return watch(spark, inbox, "situation_updates")
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, deliveries: int) -> Iterator[str]:
-    updates = read_table(spark, data_dir, "situation_updates")
+def _replay_feed(
+    spark: SparkSession, data_dir: str, deliveries: int, metrics: Collection[str] = ()
+) -> Iterator[str]:
+    updates = only_metrics(read_table(spark, data_dir, "situation_updates"), metrics)
     return replay(updates, seconds("received_at"), deliveries)
 
 
@@ -120,7 +123,7 @@ def stream_stat_upserts(
 ) -> DataFrame:
     """Replay the stored feed into a table of current statistics, and list its main figures."""
     folder = job_folder(spark)
-    for inbox in _replay_feed(spark, data_dir, deliveries):
+    for inbox in _replay_feed(spark, data_dir, deliveries, METRICS):
         table = follow_statistics(spark, inbox, folder)
     figures = ["games_played", "icetime", "i_f_goals", "i_f_hits", "shotsblockedbyplayer"]
     return table.select(*UPDATE_KEY, "update_id", "issued_at", "team", *figures, "n_updates")
@@ -143,7 +146,7 @@ def stream_forecast_tracking(
     """Replay the stored feed into a table of scoring pace beside the preseason forecast."""
     folder = job_folder(spark)
     forecasts = materialize(run_forecasts(read_run(spark, data_dir, settings.current_year)))
-    for inbox in _replay_feed(spark, data_dir, deliveries):
+    for inbox in _replay_feed(spark, data_dir, deliveries, _REPORTED_CATEGORIES):
         table = follow_pace(spark, inbox, folder, forecasts, settings)
     return table
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rinkcast.functions.metrics import in_seasons, is_season_total
 from rinkcast.functions.paths import file_season
 from rinkcast.operators.linking import FINGERPRINT, fingerprint_box, fingerprint_stats
+from rinkcast.operators.pivot import only_metrics
 from rinkcast.schemas import LINE_KEY
 from rinkcast.session import job_folder
 from rinkcast.settings import DEFAULTS, Settings
@@ -17,6 +18,8 @@ from rinkcast.streaming.inbox import DELIVERIES, catch_up, replay, watch
 # therefore spread over this many keys, and each statistics row is offered to all of them.
 SALTS = 8
 
+_LINK_METRICS = ("i_f_shotsongoal", "i_f_hits")
+
 
 def follow_links(
     spark: SparkSession,
@@ -31,7 +34,7 @@ def follow_links(
     totals = (
         watch(spark, stats_inbox, "situation_stats")
         .where(is_season_total() & in_seasons(settings.seasons))
-        .withColumnsRenamed({name: f"all_{name}" for name in ("i_f_shotsongoal", "i_f_hits")})
+        .withColumnsRenamed({name: f"all_{name}" for name in _LINK_METRICS})
     )
     players = (
         fingerprint_stats(totals)
@@ -57,7 +60,8 @@ def stream_provider_link(
 ) -> DataFrame:
     """Replay both archives into the link table, one oldest season first and one newest first."""
     folder = job_folder(spark)
-    stats = replay(read_table(spark, data_dir, "situation_stats"), F.col("season"), deliveries)
+    archived = only_metrics(read_table(spark, data_dir, "situation_stats"), _LINK_METRICS)
+    stats = replay(archived, F.col("season"), deliveries)
     newest_first = -file_season(F.col("file_name"))
     box = replay(read_table(spark, data_dir, "box_scores"), newest_first, deliveries)
     for stats_inbox, box_inbox in zip(stats, box):
