@@ -15,6 +15,7 @@ from rinkcast.plans.seasons import read_downloads
 from rinkcast.plans.training import STANDARD_COUNTS
 from rinkcast.session import build_session
 from rinkcast.settings import DEFAULTS, MODEL_TYPES, MODELS_PER_TYPE, Settings
+from rinkcast.sources.store import read_stored, replace_table
 
 
 def _is_job(function: object) -> bool:
@@ -76,8 +77,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     result = job(spark, args.data_dir, **taken)
     if not args.output:
         return result
-    result.write.parquet(f"{args.output}/result", mode="overwrite")
-    return spark.read.parquet(f"{args.output}/result")
+    replace_table(result, f"{args.output}/result")
+    return read_stored(spark, f"{args.output}/result")
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:

@@ -1,10 +1,10 @@
 """A grid of models, lookback by family by replica, with its store.
 
-Layout of the store::
+The store has two kinds of table, each with one partition per member:
 
-    models/lookback=K/family=F/replica=R/                  a model, its draw and feature order
-    runs/<run>/predictions/lookback=K/family=F/replica=R/  that model's predictions in a run
-    runs/<run>/finished/<batch>/                           members whose two outputs are whole
+* ``models`` holds every model with its draw and its feature order, flags included.
+* ``runs/<run>/predictions`` holds a run's predictions. They are written after the model, so their
+  commit records the member as finished.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -29,8 +29,8 @@ from rinkcast.operators.features import reordered_features
 from rinkcast.operators.rows import stack
 from rinkcast.session import materialize, run_together
 from rinkcast.settings import NEURAL_NETS, RANDOM_FORESTS
-from rinkcast.sources import folders
-from rinkcast.sources.tables import read_partitions, small_table, write_partitions
+from rinkcast.sources.store import current_partitions, read_folders, replace_partitions
+from rinkcast.sources.tables import small_table
 
 LEARNERS = {NEURAL_NETS: NeuralNet(), RANDOM_FORESTS: RandomForest()}
 
@@ -38,11 +38,10 @@ LEARNERS = {NEURAL_NETS: NeuralNet(), RANDOM_FORESTS: RandomForest()}
 BATCH_MEMBERS = 25
 
 _MEMBER_SCHEMA = "lookback int, family string, replica int"
-_FINISHED_SCHEMA = f"{_MEMBER_SCHEMA}, attempt int"
 _SCORED_SCHEMA = f"{_MEMBER_SCHEMA}, label double, held_out boolean, prediction double"
 _MODEL_SCHEMA = (
-    f"{_FINISHED_SCHEMA}, seed bigint, held_out_share double, feature_names array<string>, "
-    "payload binary"
+    f"{_MEMBER_SCHEMA}, attempt int, seed bigint, held_out_share double, "
+    "feature_names array<string>, payload binary"
 )
 
 MemberCounts = Mapping[tuple[int, str], int]
@@ -106,33 +105,29 @@ class ModelGrid:
         Members that an earlier attempt of the run finished are left alone; whatever it wrote for
         others is replaced. Without ``retrain`` the stored models are only scored.
         """
-        finished = self.finished(run_id)
-        attempt = max(finished.values(), default=0) + 1
-        pending = [member for member in members if member not in finished]
-        score = partial(self._score_batch, run_id, attempt)
+        finished = self.finished(members, run_id)
+        pending = sorted(set(members) - set(finished))
+        score = partial(self._score_batch, run_id)
         if retrain:
-            self.fit(pending, attempt, then=score)
+            earlier = self.models(finished).select(F.max("attempt")).first()[0] if finished else 0
+            self.fit(pending, earlier + 1, then=score)
         else:
             run_together(self.spark, [partial(score, batch) for batch in _batches(pending)])
         keys = next(iter(self.datasets.values())).latest.drop("features").schema
         schema = StructType([*keys, *StructType.fromDDL(f"prediction double, {_MEMBER_SCHEMA}")])
-        return self._read(f"runs/{run_id}/predictions", schema, members)
+        return self._read(self._predictions_path(run_id), schema, members)
 
     def stored(self, members: Sequence[Member]) -> list[Member]:
         """Those of ``members`` that have a stored model."""
-        return sorted(map(Member._make, self.models(members).select(*Member._fields).collect()))
+        return sorted(self._folders(self._models_path, members))
 
-    def finished(self, run_id: str) -> dict[Member, int]:
-        """The members that a run has finished, with the attempt that did so."""
-        root = f"{self.folder}/runs/{run_id}/finished"
-        records = [f"{root}/{name}" for name in folders.children(self.spark, root)]
-        whole = [record for record in records if folders.is_committed(self.spark, record)]
-        rows = self.spark.read.schema(_FINISHED_SCHEMA).parquet(*whole).collect() if whole else []
-        return {Member(*member): attempt for *member, attempt in rows}
+    def finished(self, members: Sequence[Member], run_id: str) -> list[Member]:
+        """Those of ``members`` whose model and predictions a run has stored whole."""
+        return sorted(self._folders(self._predictions_path(run_id), members))
 
     def models(self, members: Sequence[Member]) -> DataFrame:
         """The stored rows of ``members``."""
-        return self._read("models", StructType.fromDDL(_MODEL_SCHEMA), members)
+        return self._read(self._models_path, StructType.fromDDL(_MODEL_SCHEMA), members)
 
     def score_examples(self, members: Sequence[Member]) -> DataFrame:
         """Each stored member's ``prediction`` beside ``label`` and ``held_out``, per example."""
@@ -145,18 +140,6 @@ class ModelGrid:
         batches = [partial(score, batch) for batch in _batches(members)]
         return stack([none, *run_together(self.spark, batches)])
 
-    def _read(self, table: str, schema: StructType, members: Sequence[Member]) -> DataFrame:
-        """Read only the members' own folders; others may be half written or being replaced."""
-        root, paths = f"{self.folder}/{table}", []
-        for (lookback, family), alike in groupby(sorted(members), key=lambda member: member[:2]):
-            parent = f"{root}/lookback={lookback}/family={family}"
-            present = set(folders.partition_numbers(self.spark, parent, "replica"))
-            paths += [f"{parent}/replica={m.replica}" for m in alike if m.replica in present]
-        return read_partitions(self.spark, root, paths, schema)
-
-    def _attachments(self, member: Member) -> str:
-        return f"{self.folder}/model_files/{'/'.join(map(str, member))}"
-
     def fit_batch(self, batch: list[Member], data: TrainingData, attempt: int = 1) -> list[Any]:
         """Fit and store members of one lookback and family, and return their models."""
         lookback, family, _ = batch[0]
@@ -164,11 +147,11 @@ class ModelGrid:
         draws = [Draw(derive_seed(self.seed, *member), self.held_out_share) for member in batch]
         models = learner.fit(data, draws)
         rows = [
-            (*member, attempt, *draw, names, learner.save(model, self._attachments(member)))
+            (*member, attempt, *draw, names, learner.save(model, self.folder))
             for member, draw, model in zip(batch, draws, models)
         ]
         stored = small_table(self.spark, rows, _MODEL_SCHEMA)
-        write_partitions(stored, f"{self.folder}/models", *Member._fields)
+        replace_partitions(stored, self._models_path, Member._fields)
         return models
 
     def predict(self, batch: list[Member], rows: DataFrame) -> DataFrame:
@@ -178,10 +161,7 @@ class ModelGrid:
         parts = []
         for names, alike in groupby(self.models(batch).collect(), lambda row: row.feature_names):
             alike = list(alike)
-            models = [
-                learner.load(row.payload, self._attachments(Member(lookback, family, row.replica)))
-                for row in alike
-            ]
+            models = [learner.load(row.payload, self.folder) for row in alike]
             aligned = reordered_features(rows, current_names, names)
             scored = each_prediction(learner.predict(models, aligned))
             tags = {
@@ -195,10 +175,21 @@ class ModelGrid:
             parts.append(scored.withColumns(tags).drop("model"))
         return stack(parts)
 
-    def _score_batch(self, run_id: str, attempt: int, batch: list[Member]) -> None:
-        run = f"{self.folder}/runs/{run_id}"
+    def _score_batch(self, run_id: str, batch: list[Member]) -> None:
         predictions = self.predict(batch, self.datasets[batch[0].lookback].latest)
-        write_partitions(predictions, f"{run}/predictions", *Member._fields)
-        record = small_table(self.spark, [(*member, attempt) for member in batch], _FINISHED_SCHEMA)
-        name = "-".join(map(str, batch[0]))
-        record.coalesce(1).write.parquet(f"{run}/finished/{name}", mode="overwrite")
+        replace_partitions(predictions, self._predictions_path(run_id), Member._fields, batch)
+
+    def _folders(self, path: str, members: Sequence[Member]) -> dict[Member, str]:
+        current = current_partitions(self.spark, path, Member._fields, members)
+        named = {tuple(map(str, member)): member for member in members}
+        return {named[values]: folder for values, folder in current.items()}
+
+    def _read(self, path: str, schema: StructType, members: Sequence[Member]) -> DataFrame:
+        return read_folders(self.spark, path, self._folders(path, members).values(), schema)
+
+    def _predictions_path(self, run_id: str) -> str:
+        return f"{self.folder}/runs/{run_id}/predictions"
+
+    @property
+    def _models_path(self) -> str:
+        return f"{self.folder}/models"

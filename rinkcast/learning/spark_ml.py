@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rinkcast.functions.splits import Draw
 from rinkcast.learning.learner import Learner
 from rinkcast.learning.shards import TrainingData
+from rinkcast.session import new_run_id
 
 
 @dataclass(frozen=True)
@@ -42,11 +43,12 @@ class SparkRegressor(Learner):
         return rows.drop("features")
 
     def save(self, model: PipelineModel, folder: str) -> bytes:
-        model.write().overwrite().save(f"{folder}/spark_ml")
-        return b""
+        location = f"spark_ml_models/{new_run_id()}"
+        model.save(f"{folder}/{location}")
+        return location.encode()
 
     def load(self, payload: bytes, folder: str) -> PipelineModel:
-        return PipelineModel.load(f"{folder}/spark_ml")
+        return PipelineModel.load(f"{folder}/{payload.decode()}")
 
 
 class Ridge(Estimator):

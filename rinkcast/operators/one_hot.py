@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.functions.sql_text import constant
+from rinkcast.sources.store import read_stored, replace_table
 from rinkcast.sources.tables import small_table
 
 FLAGGED_COLUMNS = ("team", "pos")
@@ -40,7 +41,7 @@ class Vocabulary:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """Read what ``save`` wrote."""
-        return cls._collect(spark.read.schema("name string").parquet(f"{path}/vocabulary"))
+        return cls._collect(read_stored(spark, f"{path}/vocabulary", "name string"))
 
     @classmethod
     def _collect(cls, names: DataFrame) -> "Vocabulary":
@@ -52,7 +53,7 @@ class Vocabulary:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the vocabulary below ``path``."""
         names = small_table(spark, [(name,) for name in self.names], "name string")
-        names.coalesce(1).write.parquet(f"{path}/vocabulary", mode="overwrite")
+        replace_table(names, f"{path}/vocabulary")
 
     def set_flag(self, column: str) -> Column:
         """The name of the flag that a column sets; null if its value is null or unseen."""

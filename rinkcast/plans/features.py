@@ -24,14 +24,18 @@ from rinkcast.plans.datasets import PlayerPanel
 from rinkcast.schemas import METRICS
 from rinkcast.session import job_folder, materialize, run_together
 from rinkcast.settings import DEFAULTS, LOOKBACKS, Settings
+from rinkcast.sources.store import read_stored, replace_table
 from rinkcast.sources.tables import read_table
 
 _NAME_SUMMARY_COLUMNS = ("games", "goals", "assists", "faceoffs_won")
 
 
 def _column_names(features: Sequence[str]) -> list[str]:
-    """Feature names as column names. Spark can't store two that differ only in case, as flags
-    for ``KRV`` and ``Krv`` would, so later ones get a number."""
+    """Feature names as column names.
+
+    Spark can't store two that differ only in case, as flags for ``KRV`` and ``Krv`` would, so
+    later ones get a number.
+    """
     seen = Counter()
     names = []
     for name in features:
@@ -50,7 +54,7 @@ def _store_lookbacks(panel: PlayerPanel, folder: str, labelled: bool) -> None:
         names = _column_names(dataset.feature_names)
         columns = [*rows.drop("features").columns, *sorted(names)]
         wide = spread_arrays(rows, {"features": names}).selectExpr(*map(quoted, columns))
-        wide.write.parquet(f"{folder}/lookback_{lookback}", mode="overwrite")
+        replace_table(wide, f"{folder}/lookback_{lookback}")
 
     run_together(panel.histories.sparkSession, [partial(store, lookback) for lookback in LOOKBACKS])
 
@@ -77,7 +81,7 @@ def inference_sets(
     """
     panel = PlayerPanel.build(Archive.read(spark, data_dir, settings), latest_only=True)
     _store_lookbacks(panel, f"{job_folder(spark, output_dir)}/inference_sets", labelled=False)
-    return histories.per_lookback(panel.histories).selectExpr(
+    return histories.per_lookback(panel.latest).selectExpr(
         "lookback", "player_id", *histories.summary_features()
     )
 
@@ -94,8 +98,8 @@ def _store_name_histories(
         lags, path = range(lookback), f"{folder}/lookback_{lookback}"
         rows = combine(table, columns, lookback)
         layout = {lagged("metrics", lag): [lagged(name, lag) for name in METRICS] for lag in lags}
-        spread_arrays(rows, layout).write.parquet(path, mode="overwrite")
-        stored = spark.read.schema(rows.drop(*layout).schema).parquet(path)
+        replace_table(spread_arrays(rows, layout), path)
+        stored = read_stored(spark, path, rows.drop(*layout).schema)
         return stored.withColumn("lookback", F.lit(lookback))
 
     return stack(run_together(spark, [partial(store, lookback) for lookback in LOOKBACKS]))

@@ -6,20 +6,9 @@ from rinkcast.operators.arrays import gather_arrays, spread_arrays
 from rinkcast.schemas import METRICS
 from rinkcast.session import job_folder, run_together
 from rinkcast.settings import DEFAULTS, Settings
-from rinkcast.sources.box_scores import (
-    parse_box_lines,
-    parse_box_lines_by_position,
-    rejected_box_files,
-    type_box_cells,
-)
-from rinkcast.sources.situation_files import check_situation_headers, parse_situation_lines
-from rinkcast.sources.tables import (
-    quarantine,
-    read_stored,
-    read_table,
-    replace_seasons,
-    write_partitions,
-)
+from rinkcast.sources import box_scores, situation_files
+from rinkcast.sources.store import quarantine, read_seasons, replace_seasons, replace_table
+from rinkcast.sources.tables import read_table
 
 
 def ingest_situation_files(
@@ -31,20 +20,19 @@ def ingest_situation_files(
     file's missing and unknown columns. Returns the stored rows with the metrics as one array.
     """
     folder = job_folder(spark, output_dir)
-    lines = read_table(spark, data_dir, "situation_csv_lines")
-    parsed = parse_situation_lines(lines, loose_headers).materialized()
+    path, lines = f"{folder}/situation_rows", read_table(spark, data_dir, "situation_csv_lines")
+    parsed = situation_files.parse_situation_lines(lines, loose_headers).materialized()
     typed = spread_arrays(parsed.accepted, {"metrics": METRICS})
-    report = check_situation_headers(lines, loose_headers)
+    report = situation_files.check_situation_headers(lines, loose_headers)
     run_together(
         spark,
         [
-            lambda: write_partitions(typed, f"{folder}/situation_rows", "season"),
+            lambda: replace_seasons(typed, path),
             lambda: quarantine(parsed.rejected, folder, "situation_lines"),
-            lambda: report.write.parquet(f"{folder}/header_report", mode="overwrite"),
+            lambda: replace_table(report, f"{folder}/header_report"),
         ],
     )
-    stored = read_stored(spark, f"{folder}/situation_rows", typed.schema)
-    return gather_arrays(stored, {"metrics": METRICS})
+    return gather_arrays(read_seasons(spark, path, typed.schema), {"metrics": METRICS})
 
 
 def ingest_box_files(
@@ -55,53 +43,54 @@ def ingest_box_files(
     Stores the rows by season, and the rejected files and lines with their reasons.
     """
     folder = job_folder(spark, output_dir)
-    lines = read_table(spark, data_dir, "box_csv_lines")
-    parsed = parse_box_lines(lines).materialized()
+    path, lines = f"{folder}/box_link_rows", read_table(spark, data_dir, "box_csv_lines")
+    parsed = box_scores.parse_box_lines(lines).materialized()
     run_together(
         spark,
         [
-            lambda: write_partitions(parsed.accepted, f"{folder}/box_link_rows", "season"),
+            lambda: replace_seasons(parsed.accepted, path),
             lambda: quarantine(parsed.rejected, folder, "box_lines"),
-            lambda: quarantine(rejected_box_files(lines), folder, "box_files"),
+            lambda: quarantine(box_scores.rejected_box_files(lines), folder, "box_files"),
         ],
     )
-    return read_stored(spark, f"{folder}/box_link_rows", parsed.accepted.schema)
+    return read_seasons(spark, path, parsed.accepted.schema)
 
 
-def load_box_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+def ingest_box_files_by_position(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Type the archived box-score cells of the finished seasons, named in the files' names.
+    """Load all 17 columns of the downloaded box-score files that have the usual layout.
 
-    Stores the rows by season, and the lines with a count that isn't a whole number.
+    Stores the rows by season, as the name-keyed jobs need them, and the rejected lines.
     """
     folder = job_folder(spark, output_dir)
-    typed = type_box_cells(read_table(spark, data_dir, "box_scores"), settings.seasons)
+    path, lines = f"{folder}/downloaded_box_rows", read_table(spark, data_dir, "box_csv_lines")
+    parsed = box_scores.parse_box_lines_by_position(lines).materialized()
     run_together(
         spark,
         [
-            lambda: replace_seasons(typed.accepted, f"{folder}/box_rows", settings.seasons),
-            lambda: quarantine(typed.rejected, folder, "box_cells", settings.seasons),
+            lambda: replace_seasons(parsed.accepted, path),
+            lambda: quarantine(parsed.rejected, folder, "box_lines"),
         ],
     )
-    return read_stored(spark, f"{folder}/box_rows", typed.accepted.schema)
+    return read_seasons(spark, path, parsed.accepted.schema)
 
 
-def ingest_box_files_by_position(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def load_box_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load all 17 columns of the downloaded box-score files that have the usual layout.
+    """Type the archived box-score cells of the finished seasons, named in the files' names.
 
-    Stores the rows by season, as the name-keyed jobs need them, and the rejected lines.
+    Stores the rows by season, and the lines with a count that isn't a whole number.
     """
     folder = job_folder(spark, output_dir)
-    lines = read_table(spark, data_dir, "box_csv_lines")
-    parsed = parse_box_lines_by_position(lines).materialized()
+    path, cells = f"{folder}/box_rows", read_table(spark, data_dir, "box_scores")
+    typed = box_scores.type_box_cells(cells, settings.seasons)
     run_together(
         spark,
         [
-            lambda: write_partitions(parsed.accepted, f"{folder}/downloaded_box_rows", "season"),
-            lambda: quarantine(parsed.rejected, folder, "box_lines"),
+            lambda: replace_seasons(typed.accepted, path, settings.seasons),
+            lambda: quarantine(typed.rejected, folder, "box_cells", settings.seasons),
         ],
     )
-    return read_stored(spark, f"{folder}/downloaded_box_rows", parsed.accepted.schema)
+    return read_seasons(spark, path, typed.accepted.schema)

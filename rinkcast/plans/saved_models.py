@@ -13,15 +13,15 @@ from rinkcast.operators.ensembles import mean_over_members
 from rinkcast.operators.ranking import with_place
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import PlayerPanel
-from rinkcast.session import job_folder, new_run_id, run_together
+from rinkcast.session import job_folder, run_together
 from rinkcast.settings import DEFAULTS, Settings
-from rinkcast.sources import folders
 from rinkcast.sources.forecast_files import publish_leaderboard
-from rinkcast.sources.tables import read_stored, read_table, write_partitions
+from rinkcast.sources.store import read_folders, replace_partitions
+from rinkcast.sources.tables import read_table
 
 _PREDICTION_SCHEMA = (
     "model_path string, lookback int, family string, player_id bigint, display_name string, "
-    "prediction double, run_id string"
+    "prediction double"
 )
 
 
@@ -33,20 +33,19 @@ def score_saved_models(
     Stores one labelled Parquet table per model, replacing that model's earlier one, and returns
     only the tables of this run.
     """
-    path, run_id = f"{job_folder(spark, output_dir)}/saved_model_predictions", new_run_id()
+    path = f"{job_folder(spark, output_dir)}/saved_model_predictions"
     archive = Archive.read(spark, data_dir, settings)
     datasets = PlayerPanel.build(archive, latest_only=True).datasets()
     models = exported.import_models(read_table(spark, data_dir, "saved_models"), datasets)
-    stamps = {"model": folder_name(F.col("model_path")), "run_id": F.lit(run_id)}
 
-    def store(group: DataFrame) -> None:
-        scored = exported.score_group(group, datasets).withColumns(stamps)
-        write_partitions(scored, path, "lookback", "family", "model")
+    def store(group: DataFrame) -> str:
+        scored = exported.score_group(group, datasets)
+        named = scored.withColumn("model", folder_name(F.col("model_path")))
+        return replace_partitions(named, path, ["lookback", "family", "model"])
 
-    folders.create(spark, path)
-    run_together(spark, [partial(store, group) for group in exported.broadcast_groups(models)])
-    stored = read_stored(spark, path, StructType.fromDDL(_PREDICTION_SCHEMA))
-    return stored.where(F.col("run_id") == run_id).drop("run_id")
+    groups = exported.broadcast_groups(models)
+    written = run_together(spark, [partial(store, group) for group in groups])
+    return read_folders(spark, path, written, StructType.fromDDL(_PREDICTION_SCHEMA))
 
 
 def summed_model_predictions(

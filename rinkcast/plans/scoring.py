@@ -12,7 +12,8 @@ from rinkcast.plans.archive import Archive
 from rinkcast.session import job_folder, materialize
 from rinkcast.settings import BOX_ONLY_TERMS, DEFAULTS, Settings
 from rinkcast.sources.box_scores import type_box_cells
-from rinkcast.sources.tables import quarantine, read_table
+from rinkcast.sources.store import quarantine
+from rinkcast.sources.tables import read_table
 
 
 def last_season_leaders(

@@ -21,7 +21,8 @@ from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources import box_scores, situation_files
 from rinkcast.sources.box_scores import parse_box_lines, parse_box_lines_by_position
 from rinkcast.sources.lines import read_lines, write_lines
-from rinkcast.sources.tables import quarantine, read_stored, read_table, replace_seasons
+from rinkcast.sources.store import quarantine, read_seasons, replace_seasons
+from rinkcast.sources.tables import read_table
 
 
 def pivot_situations(
@@ -50,7 +51,7 @@ def read_season_table(spark: SparkSession, folder: str, wide: bool = False) -> D
     """The season table stored in ``folder``; with ``wide``, also its 735 metric columns."""
     metrics = [f"`{name}` double" for name in WIDE_METRICS] if wide else []
     schema = StructType.fromDDL(", ".join([SEASON_SCHEMA, *metrics]))
-    return read_stored(spark, f"{folder}/season_table", schema)
+    return read_seasons(spark, f"{folder}/season_table", schema)
 
 
 def store_season_table(archive: Archive, folder: str) -> DataFrame:
@@ -183,7 +184,7 @@ def season_table_by_name(
         ],
     )
     summary = ["name_key", "season", "player_id", "games", *CATEGORIES, "points"]
-    return read_stored(spark, path, scored.accepted.select(*summary).schema)
+    return read_seasons(spark, path, scored.accepted.select(*summary).schema)
 
 
 def player_directory(

@@ -16,18 +16,28 @@ from rinkcast.operators.seasons import build_directory, changed_points, score_se
 from rinkcast.operators.updates import UPDATE_KEY, apply_updates, as_never_updated
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.seasons import read_season_table, store_season_table
+from rinkcast.schemas import TABLE_SCHEMAS
 from rinkcast.session import job_folder, materialize
 from rinkcast.settings import DEFAULTS, Settings
-from rinkcast.sources.tables import read_stored, read_table, replace_seasons
-from rinkcast.sources.versioned import SeasonVersions, UpsertTable
+from rinkcast.sources.store import UpsertTable, current_partitions, read_seasons, replace_seasons
+from rinkcast.sources.tables import read_table
 
+_STATISTICS_SCHEMA = (
+    f"{TABLE_SCHEMAS['situation_stats']}, issued_at timestamp_ntz, update_id bigint"
+)
 _DIRECTORY_SCHEMA = "player_id bigint, last_season int, display_name string"
 
 
-def merge_into(table: SeasonVersions, updates: DataFrame) -> None:
+def read_statistics(spark: SparkSession, path: str) -> DataFrame:
+    """The statistics stored by season at ``path``, each row with the update that it came from."""
+    return read_seasons(spark, path, StructType.fromDDL(_STATISTICS_SCHEMA))
+
+
+def merge_into(path: str, updates: DataFrame) -> None:
     """Merge a batch of updates into stored statistics, rewriting only the seasons they touch."""
     touched = [row.season for row in updates.select("season").distinct().collect()]
-    table.replace(apply_updates(table.read().where(F.col("season").isin(touched)), updates))
+    stored = read_statistics(updates.sparkSession, path).where(F.col("season").isin(touched))
+    replace_seasons(apply_updates(stored, updates), path)
 
 
 def merge_stat_updates(
@@ -37,15 +47,13 @@ def merge_stat_updates(
 
     The first run stores the archive by season. Merging the same updates again changes nothing.
     """
-    archived = as_never_updated(read_table(spark, data_dir, "situation_stats"))
     path = f"{job_folder(spark, output_dir)}/situation_stats"
-    table = SeasonVersions(spark, path, archived.schema)
-    if not table.versions():
-        table.replace(archived)
-    merge_into(table, read_table(spark, data_dir, "situation_updates"))
+    if not current_partitions(spark, path, ["season"]):
+        replace_seasons(as_never_updated(read_table(spark, data_dir, "situation_stats")), path)
+    merge_into(path, read_table(spark, data_dir, "situation_updates"))
     labels = ["player_name", "team", "pos", "games_played"]
     metrics = ["icetime", "i_f_goals", "i_f_hits", "faceoffswon", "shotsblockedbyplayer"]
-    return table.read().select(*UPDATE_KEY, *labels, *metrics, "update_id")
+    return read_statistics(spark, path).select(*UPDATE_KEY, *labels, *metrics, "update_id")
 
 
 def restate_season_points(
@@ -92,13 +100,13 @@ class SeasonStore:
         stored = self.seasons_with_metrics()
         examples = self._examples(stored.where(in_seasons(needed))).where(in_seasons(labelled))
         replace_seasons(examples, f"{self.folder}/examples", labelled)
-        # The directory comes last: its version marks the seasons as whole.
+        # The directory comes last: a season that it knows is whole in all tables.
         entries = build_directory(self.seasons().where(in_seasons(added)))
-        self._directory.upsert(entries, version=added[-1])
+        self._directory.upsert(entries)
 
     def last_added(self) -> int | None:
         """The latest season that is in all three tables."""
-        return max(self._directory.versions(), default=None)
+        return self.directory().select(F.max("last_season")).first()[0]
 
     def seasons(self) -> DataFrame:
         """The stored season table without its metrics."""
@@ -116,7 +124,7 @@ class SeasonStore:
         """The stored examples, each with the ``span`` of lookbacks that it serves."""
         blank = F.lit(None).cast("array<double>")
         layout = self._examples(self.seasons().withColumns(dict.fromkeys(METRIC_ARRAYS, blank)))
-        return read_stored(self.spark, f"{self.folder}/examples", layout.schema)
+        return read_seasons(self.spark, f"{self.folder}/examples", layout.schema)
 
     def training_sets(self) -> DataFrame:
         """The stored examples per lookback, with games and scoring categories."""

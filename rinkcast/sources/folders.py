@@ -1,4 +1,4 @@
-"""Listing and moving folders on whatever file system Spark reads."""
+"""Finding, making and moving folders on whatever file system Spark reads."""
 
 from pyspark.sql import SparkSession
 
@@ -8,30 +8,16 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether the Spark write to ``path`` ran to its end."""
-    return exists(spark, f"{path}/_SUCCESS")
 
-
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
+def create(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
-def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
-    """The numbers N of a folder's ``<column>=N`` subfolders, in ascending order."""
-    prefix = f"{column}="
-    names = children(spark, path)
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -40,9 +26,3 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, destination = _locate(spark, target)
     if file_system.exists(destination) or not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
-
-
-def create(spark: SparkSession, path: str) -> None:
-    """Make a folder and its parents, unless they exist."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)

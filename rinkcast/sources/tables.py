@@ -1,4 +1,4 @@
-"""Reading and writing Parquet tables."""
+"""Reading the input tables."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rinkcast.functions.sql_text import quoted
 from rinkcast.schemas import TABLE_SCHEMAS
-from rinkcast.sources import folders
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,49 +25,3 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
-
-
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table that a job wrote, possibly empty, with partition columns back in their places."""
-    return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
-
-
-def read_partitions(
-    spark: SparkSession, root: str, paths: Sequence[str], schema: StructType
-) -> DataFrame:
-    """The given partition folders, possibly none, of the table at ``root``."""
-    reader = spark.read.schema(schema)
-    return (reader.option("basePath", root) if paths else reader).parquet(*paths)
-
-
-def write_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Write ``rows`` partitioned by ``columns``, replacing only the partitions that they fill.
-
-    Rebalancing merges small partitions into one task and splits large ones over many.
-    """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-
-
-def replace_seasons(rows: DataFrame, path: str, seasons: range) -> None:
-    """Make ``rows`` the whole content of ``seasons`` in a table; other seasons stay untouched."""
-    stored = set(folders.partition_numbers(rows.sparkSession, path, "season")) & set(seasons)
-    if stored:
-        filled = {row.season for row in rows.select("season").distinct().collect()}
-        for season in stored - filled:
-            rows.drop("season").limit(0).write.parquet(f"{path}/season={season}", mode="overwrite")
-    write_partitions(rows, path, "season")
-
-
-def quarantine(
-    rejected: DataFrame, output_dir: str, name: str, seasons: range | None = None
-) -> None:
-    """Keep what a job's latest run rejected under ``<output_dir>/quarantine/<name>``.
-
-    With ``seasons``, what earlier runs rejected in other seasons stays.
-    """
-    path = f"{output_dir}/quarantine/{name}"
-    if seasons is None:
-        rejected.write.parquet(path, mode="overwrite")
-    else:
-        replace_seasons(rejected, path, seasons)

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from rinkcast.schemas import TABLE_SCHEMAS
 from rinkcast.session import job_folder
 from rinkcast.sources import folders
-from rinkcast.sources.versioned import UpsertTable
+from rinkcast.sources.store import UpsertTable
 
 DELIVERIES = 3
 
 # A backlog is worked off in batches of this size, which also bounds any one key's share of a task.
 MAX_BATCH_BYTES = 4 << 30
 
-COMPACT_EVERY = 20
+MAX_LIVE_VERSIONS = 20
 
 
 def watch(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -37,23 +37,22 @@ def upsert_changes(
     keys: Sequence[str],
     initial: DataFrame | None = None,
     complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    after_batch: Callable[[UpsertTable, int], None] = lambda table, batch_id: None,
+    after_batch: Callable[[UpsertTable], None] = lambda table: None,
 ) -> DataFrame:
     """Keep the table at ``path`` equal to a streaming aggregate, and return the table.
 
-    A new table starts with the rows of ``initial``. Each batch stores its changed rows, passed
-    through ``complete``, as a version of its own, so a batch repeated after a stop replaces itself.
+    A new table starts with the rows of ``initial``. Each batch upserts its changed rows, passed
+    through ``complete``. They are totals, not increments, so repeating a batch does no harm.
     """
     table = UpsertTable(aggregate.sparkSession, path, complete(aggregate).schema, keys)
-    if initial is not None and not table.versions():
-        table.upsert(initial, version=0)
+    if initial is not None and not table.live_versions():
+        table.upsert(initial)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        table.upsert(complete(changed), version)
-        if version % COMPACT_EVERY == 0:
+        table.upsert(complete(changed))
+        if len(table.live_versions()) > MAX_LIVE_VERSIONS:
             table.compact()
-        after_batch(table, batch_id)
+        after_batch(table)
 
     catch_up(aggregate.writeStream.outputMode("update").foreachBatch(store), path)
     return table.read()
@@ -74,7 +73,7 @@ def replay(rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> It
     numbered.write.partitionBy("delivery").parquet(waiting)
     folders.create(spark, inbox)
     for number in range(deliveries):
-        if folders.exists(spark, f"{waiting}/delivery={number}"):
+        if folders.matches(spark, f"{waiting}/delivery={number}"):
             folders.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
         yield inbox
 

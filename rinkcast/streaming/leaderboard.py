@@ -2,19 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rinkcast.operators.ensembles import prediction_total
 from rinkcast.operators.rows import join_null_safe, stack
 from rinkcast.session import job_folder
+from rinkcast.sources.store import replace_table
 from rinkcast.sources.tables import read_table
-from rinkcast.sources.versioned import Snapshots
 from rinkcast.streaming.inbox import DELIVERIES, replay, seconds, upsert_changes, watch
 
 _PLAYER = ("run_season", "player_id", "player_name")
-_BOARD_SCHEMA = (
-    "run_season int, player_id bigint, player_name string, n_files bigint, prediction double"
-)
 
 
 def _leaderboard(tallies: DataFrame) -> DataFrame:
@@ -35,14 +31,14 @@ def follow_leaderboard(spark: SparkSession, inbox: str, output_dir: str) -> Data
     players = predictions.dropna(subset="player_name").select(*_PLAYER, "prediction")
     files = predictions.select("run_season", "file_path")
     keys = [*_PLAYER, "file_path"]
-    board = Snapshots(spark, f"{output_dir}/live_leaderboard", StructType.fromDDL(_BOARD_SCHEMA))
-    upsert_changes(
+    path = f"{output_dir}/live_leaderboard"
+    tallies = upsert_changes(
         stack([players, files]).groupBy(*keys).agg(prediction_total().alias("total")),
         f"{output_dir}/tallies",
         keys,
-        after_batch=lambda tallies, batch_id: board.publish(_leaderboard(tallies.read()), batch_id),
+        after_batch=lambda table: replace_table(_leaderboard(table.read()), path),
     )
-    return board.read()
+    return _leaderboard(tallies)
 
 
 def stream_leaderboard(

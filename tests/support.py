@@ -78,6 +78,11 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> int:
     return len(expected)
 
 
+def newest(table: Path) -> Path:
+    """The folder of a stored table's last write."""
+    return max(table.glob("version=*"), key=lambda folder: int(folder.name.partition("=")[2]))
+
+
 def file_contents(folder: Path) -> dict[Path, bytes]:
     """Every Parquet file below ``folder``, to show that a step left them alone."""
     return {path: path.read_bytes() for path in folder.rglob("*.parquet")}

@@ -3,6 +3,7 @@ import pytest
 
 from rinkcast.cli import main
 from tests.rows import BOX_HEADER, box_row, stat_row, write_tables
+from tests.support import newest
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -17,7 +18,7 @@ def test_a_job_runs_with_the_given_settings(spark, tmp_path):
     options = ["--current-year", "2031", "--weights", '{"goals": 2}', "--output", str(tmp_path)]
     main(["run", "last_season_leaders", data_dir, *options])
     expected = {"player_id": 1, "display_name": "Player 1_LAK_2030_C", "points": 20.0}
-    assert pq.read_table(tmp_path / "result").to_pylist() == [expected]
+    assert pq.read_table(newest(tmp_path / "result")).to_pylist() == [expected]
 
 
 @pytest.mark.parametrize(
@@ -35,5 +36,5 @@ def test_forecast_from_two_folders_of_csv_files(spark, tmp_path, capsys, options
 
     main(["forecast", f"{tmp_path}/stats", f"{tmp_path}/box", f"{tmp_path}/out", *options])
     assert "Player 60" in capsys.readouterr().out.splitlines()[3]
-    parts = [part.read_text().splitlines()[1:] for part in tmp_path.glob("out/leaderboard/part-*")]
-    assert sum(map(len, parts)) == 60
+    parts = newest(tmp_path / "out/leaderboard").glob("part-*")
+    assert sum(len(part.read_text().splitlines()) - 1 for part in parts) == 60

@@ -14,7 +14,7 @@ from rinkcast.operators.one_hot import Vocabulary
 from rinkcast.operators.ordinal import CodeBook
 from rinkcast.operators.rows import MAX_BROADCAST_BYTES
 from rinkcast.plans import features
-from tests.support import assert_rows, sample_dir
+from tests.support import assert_rows, newest, sample_dir
 
 _CODED = "n int, word string, x double, y int"
 
@@ -66,8 +66,8 @@ def test_stored_sets_hold_the_feature_matrix_under_its_names(spark, tmp_path):
 
     for lookback in (1, 2, 3):
         own = [name for name in names if int(name[-1]) < lookback]
-        training = pq.read_table(tmp_path / f"training_sets/lookback_{lookback}")
-        inference = pq.read_table(tmp_path / f"inference_sets/lookback_{lookback}")
+        training = pq.read_table(newest(tmp_path / f"training_sets/lookback_{lookback}"))
+        inference = pq.read_table(newest(tmp_path / f"inference_sets/lookback_{lookback}"))
         assert training.column_names == ["player_id", "season", "label", *own]
         assert inference.column_names == ["player_id", *own]
     stored = [(*row[:3], list(row[3:])) for row in zip(*training.to_pydict().values())]
@@ -78,7 +78,7 @@ def test_stored_name_keyed_sets_share_their_features(spark, tmp_path):
     features.training_sets_by_name(spark, sample_dir("sf0.001"), str(tmp_path))
     features.inference_sets_by_name(spark, sample_dir("sf0.001"), str(tmp_path))
     training, inference = (
-        pq.read_table(tmp_path / f"{kind}_sets_by_name/lookback_3").column_names
+        pq.read_table(newest(tmp_path / f"{kind}_sets_by_name/lookback_3")).column_names
         for kind in ("training", "inference")
     )
     assert [name for name in training if name != "label"] == inference

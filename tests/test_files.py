@@ -12,6 +12,7 @@ from rinkcast.schemas import METRICS
 from rinkcast.sources.forecast_files import publish_leaderboard
 from rinkcast.sources.lines import read_lines, write_lines
 from rinkcast.sources.situation_files import parse_situation_lines
+from rinkcast.sources.store import read_stored
 from tests.rows import (
     BOX_HEADER,
     arrow_table,
@@ -22,11 +23,11 @@ from tests.rows import (
     stat_row,
     write_tables,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, newest
 
 
 def _csv_parts(folder: Path) -> list[list[list[str]]]:
-    texts = [part.read_bytes().decode() for part in sorted(folder.glob("part-*"))]
+    texts = [part.read_bytes().decode() for part in sorted(newest(folder).glob("part-*"))]
     return [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
 
 
@@ -79,13 +80,13 @@ def test_situation_files_report_headers_and_rejected_lines(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", situation_csv_lines=lines)
     ingest.ingest_situation_files(spark, data_dir, str(tmp_path))
 
-    stored = spark.read.parquet(f"{tmp_path}/situation_rows/season=2024")
+    stored = spark.read.parquet(f"{tmp_path}/situation_rows/version=0/season=2024")
     assert_rows(stored.select("player_id", "shifts", METRICS[-1]), [(7, 15.0, None)])
     reasons = "empty_line bad_quoting field_count not_integer:season not_number:shifts".split()
-    rejected = spark.read.parquet(f"{tmp_path}/quarantine/situation_lines")
+    rejected = read_stored(spark, f"{tmp_path}/quarantine/situation_lines")
     expected = enumerate([*reasons, "missing_value:situation", "no_header"], 3)
     assert_rows(rejected.select("line_no", "reason"), expected)
-    report = spark.read.parquet(f"{tmp_path}/header_report")
+    report = read_stored(spark, f"{tmp_path}/header_report")
     assert_rows(
         report.select("file_name", F.size("missing_columns"), "unknown_columns"),
         [("s.csv", 150, ["extra"]), ("headless.csv", 154, [])],
@@ -113,10 +114,10 @@ def test_box_files_tell_repeated_headings_apart(spark, tmp_path):
     loaded = ingest.ingest_box_files(spark, data_dir, str(tmp_path))
     assert_rows(loaded, [("box2024.csv", 3, 2024, "Ari Vale", 70, 150, 30, 20, -4, 3, 5, 1, 0)])
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/quarantine/box_files"),
+        read_stored(spark, f"{tmp_path}/quarantine/box_files"),
         [("brief2024.csv", "missing_column:sh_goals"), ("box.csv", "no_season_in_name")],
     )
-    rejected = spark.read.parquet(f"{tmp_path}/quarantine/box_lines").select("line_no", "reason")
+    rejected = read_stored(spark, f"{tmp_path}/quarantine/box_lines").select("line_no", "reason")
     assert_rows(rejected, [(4, "not_integer:games"), (3, "no_season_in_name")])
 
 

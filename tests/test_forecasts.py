@@ -35,7 +35,7 @@ def test_forecast_combines_only_its_own_runs_tables(spark, tmp_path):
     points = _table(data_dir, "season_table").query("season == 2024").set_index("player_id").points
     assert players.prediction.corr(points) > 0.6
     stored = pq.read_table(tmp_path / "runs/first/predictions").to_pandas()
-    assert len(list(tmp_path.glob("runs/first/predictions/*/*/replica=*"))) == 4
+    assert len(list(tmp_path.glob("runs/first/predictions/*/*/*/replica=*"))) == 4
     assert players.prediction.values == pytest.approx(
         stored.groupby("player_id").prediction.sum() / 4
     )
@@ -127,15 +127,15 @@ def test_partly_written_output_is_never_read(spark, tmp_path):
     first = grid.run(members[:1], "run").collect()
 
     # Deliberately corrupt files, made up to stand for writes that a stop cut short.
-    member = f"lookback=1/family={RANDOM_FORESTS}/replica=1"
-    record = f"finished/1-{RANDOM_FORESTS}-1"
-    for folder in (f"models/{member}", f"runs/run/predictions/{member}", f"runs/run/{record}"):
+    member = f"version=1/lookback=1/family={RANDOM_FORESTS}/replica=1"
+    for folder in (f"models/{member}", f"runs/run/predictions/{member}"):
         (tmp_path / folder).mkdir(parents=True)
         (tmp_path / folder / "part-00000-cut.parquet").write_bytes(b"PAR1")
 
+    assert grid.stored(members) == grid.finished(members, "run") == members[:1]
     assert_rows(grid.run(members[:1], "run"), first)
     assert grid.run(members, "run").count() == 2 * len(first)
-    assert grid.finished("run") == {members[0]: 1, members[1]: 2}
+    assert_rows(grid.models(members).select("replica", "attempt"), [(0, 1), (1, 2)])
 
 
 def test_plugin_regressor_matches_the_closed_form(spark, rough_dir):

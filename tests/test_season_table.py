@@ -7,8 +7,9 @@ from rinkcast.plans import scoring, seasons
 from rinkcast.plans.archive import Archive
 from rinkcast.schemas import BOX_COUNTS, METRICS
 from rinkcast.settings import DEFAULTS, Settings
+from rinkcast.sources.store import read_seasons, read_stored
 from tests.rows import box_row, stat_row, write_tables
-from tests.support import assert_rows
+from tests.support import assert_rows, file_contents
 
 
 @pytest.fixture
@@ -74,10 +75,10 @@ def test_stored_table_is_wide_and_rejects_are_explained(spark, tmp_path):
     seasons.season_table(spark, data_dir, str(tmp_path))
 
     def stored(name, *columns):
-        return spark.read.parquet(str(tmp_path / name)).select(*columns)
+        return read_seasons(spark, str(tmp_path / name)).select(*columns)
 
     assert set(WIDE_METRICS) <= set(stored("season_table", "*").columns)
-    figures = stored("season_table/season=2024", "player_id", "5on4_icetime", "4on5_icetime")
+    figures = stored("season_table", "player_id", "5on4_icetime", "4on5_icetime")
     assert_rows(figures, [(1, 7.0, None)])
     assert_rows(stored("quarantine/box_cells", "line_no", "reason"), [(7, "not_integer:pim")])
     assert_rows(stored("quarantine/conflicting_rows", "player_id"), [(2,)])
@@ -94,8 +95,10 @@ def test_rerun_replaces_its_own_seasons_only(spark, tmp_path):
         return seasons.season_table(spark, data_dir, str(tmp_path / "out"), settings)
 
     run("first", [(1, 2022), (1, 2023), (1, 2024)], DEFAULTS)
+    earlier = file_contents(tmp_path / "out")
     table = run("second", [(2, 2024)], replace(DEFAULTS, first_season=2023))
     assert_rows(table.select("player_id", "season"), [(1, 2022), (2, 2024)])
+    assert earlier.items() < file_contents(tmp_path / "out").items()
 
 
 def test_name_keyed_table_stores_all_columns_and_its_rejects(spark, tmp_path):
@@ -106,7 +109,7 @@ def test_name_keyed_table_stores_all_columns_and_its_rejects(spark, tmp_path):
 
     assert_rows(table.select("name_key"), [("Player 1-UTA",)])
     assert {*BOX_COUNTS, *METRICS} <= set(
-        spark.read.parquet(f"{tmp_path}/season_table_by_name").columns
+        read_seasons(spark, f"{tmp_path}/season_table_by_name").columns
     )
     rejected = spark.read.parquet(f"{tmp_path}/quarantine", recursiveFileLookup=True)
     expected = [(f"missing_value:{name}",) for name in ("hits", "team", "player_name")]
@@ -117,7 +120,7 @@ def test_box_only_terms_may_repeat_a_column(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", box_scores=[box_row(1, hits=None), box_row(2, pim="")])
     standard = scoring.prototype_box_points(spark, data_dir, str(tmp_path))
     assert_rows(standard.select("points"), [(109.0,)])
-    rejected = spark.read.parquet(f"{tmp_path}/quarantine/unscored_box_lines")
+    rejected = read_stored(spark, f"{tmp_path}/quarantine/unscored_box_lines")
     assert_rows(rejected.select("reason"), [("missing_value:pim",)])
     own = scoring.prototype_box_points(spark, data_dir, terms=[("gwg", 1), ("gwg", 0.5)])
     assert_rows(own.select("points"), [(3.0,), (3.0,)])
@@ -134,10 +137,10 @@ def test_leagues_report_faulty_rules_and_unscored_rows(spark, tmp_path):
     shown = "league_id", "player_id", "points"
     strict = scoring.league_points(spark, data_dir, str(tmp_path))
     assert_rows(strict.select(*shown), [(1, 1, 21.0), (1, 2, None)])
-    faults = spark.read.parquet(f"{tmp_path}/quarantine/league_rules")
+    faults = read_stored(spark, f"{tmp_path}/quarantine/league_rules")
     assert_rows(faults, [(2, "Hits", 1.0, "unknown_category"), (3, "pim", None, "missing_weight")])
 
     lenient = scoring.league_points_lenient(spark, data_dir, str(tmp_path))
     assert_rows(lenient.select(*shown), [(1, 1, 20.0), (2, 1, 10.0), (3, 1, 0.0), (3, 2, 0.0)])
-    unscored = spark.read.parquet(f"{tmp_path}/quarantine/unscored_league_rows")
+    unscored = read_stored(spark, f"{tmp_path}/quarantine/unscored_league_rows")
     assert_rows(unscored.select("league_id", "player_id"), [(1, 2), (2, 2)])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rinkcast.schemas import METRICS
-from rinkcast.sources.versioned import UpsertTable
+from rinkcast.sources.store import UpsertTable
 from rinkcast.streaming import feed, leaderboard, provider_link
 from tests.rows import arrow_table, box_row, prediction_row, stat_row, update_row
 from tests.support import assert_rows
@@ -34,7 +34,7 @@ def test_late_and_redelivered_updates_never_overwrite_newer_ones(spark, deliver,
 
 
 def test_a_batch_that_stops_after_storing_counts_once(spark, deliver, tmp_path, monkeypatch):
-    monkeypatch.setattr("rinkcast.streaming.inbox.COMPACT_EVERY", 2)
+    monkeypatch.setattr("rinkcast.streaming.inbox.MAX_LIVE_VERSIONS", 2)
     inbox = deliver("situation_updates", update_row(1, hour=1, delay_hours=24))
     feed.follow_activity(spark, inbox, str(tmp_path))
     deliver("situation_updates", update_row(2, hour=2, delay_hours=48, season=2025))

@@ -8,7 +8,7 @@ from rinkcast.operators.updates import as_never_updated
 from rinkcast.plans import upkeep
 from rinkcast.plans.archive import Archive
 from rinkcast.settings import DEFAULTS
-from rinkcast.sources.versioned import SeasonVersions, UpsertTable
+from rinkcast.sources.store import UpsertTable, replace_seasons
 from rinkcast.statements import statement
 from tests.rows import frame, stat_row, update_row
 from tests.support import assert_matches_sql, assert_rows, file_contents
@@ -23,14 +23,13 @@ MERGED = [
 
 @pytest.fixture
 def statistics(spark, tmp_path):
-    archived = as_never_updated(frame(spark, "situation_stats", STORED))
-    table = SeasonVersions(spark, str(tmp_path), archived.schema)
-    table.replace(archived)
-    return table
+    replace_seasons(as_never_updated(frame(spark, "situation_stats", STORED)), str(tmp_path))
+    return str(tmp_path)
 
 
-def _figures(table):
-    return table.read().select("player_id", "season", "i_f_goals", "update_id")
+def _figures(spark, path):
+    stored = upkeep.read_statistics(spark, path)
+    return stored.select("player_id", "season", "i_f_goals", "update_id")
 
 
 @pytest.mark.parametrize(
@@ -39,29 +38,29 @@ def _figures(table):
 def test_merging_ignores_order_and_repeats(spark, statistics, tmp_path, batches):
     for batch in batches:
         upkeep.merge_into(statistics, frame(spark, "situation_updates", batch))
-    assert_rows(_figures(statistics), MERGED)
+    assert_rows(_figures(spark, statistics), MERGED)
     assert len(list(tmp_path.glob("*/season=2023"))) == 1
 
 
 def test_a_merge_that_stops_halfway_changes_nothing(spark, statistics, tmp_path):
-    before = _figures(statistics).collect()
+    before = _figures(spark, statistics).collect()
     # A deliberately corrupt file, made up to stand for a write that a stop cut short.
     (tmp_path / "version=1/season=2024").mkdir(parents=True)
     (tmp_path / "version=1/season=2024/part-00000-cut.parquet").write_bytes(b"PAR1")
-    assert_rows(_figures(statistics), before)
+    assert_rows(_figures(spark, statistics), before)
     upkeep.merge_into(statistics, frame(spark, "situation_updates", OLDER + NEWER))
-    assert_rows(_figures(statistics), MERGED)
+    assert_rows(_figures(spark, statistics), MERGED)
 
 
 def test_compaction_keeps_the_rows_and_skips_old_versions(spark, tmp_path):
     schema = StructType.fromDDL("key string, value int")
     table = UpsertTable(spark, str(tmp_path), schema, ["key"])
     assert table.read().isEmpty()
-    table.upsert(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
-    table.upsert(spark.createDataFrame([("a", None), (None, 2)], schema), 1)
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema))
+    table.upsert(spark.createDataFrame([("a", None), (None, 2)], schema))
     table.compact()
     table.compact()
-    table.upsert(spark.createDataFrame([("b", 3)], schema), 10)
+    table.upsert(spark.createDataFrame([("b", 3)], schema))
     assert_rows(table.read(), [("a", None), ("b", 3), (None, 2)])
     assert not any("version=0" in path for path in table.read().inputFiles())
 
