@@ -11,52 +11,59 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkcast.operators.rows import join_null_safe
+from rinkcast.operators.rows import broadcast_if_small, join_null_safe
 from rinkcast.session import materialize, run_together
 
+# The most values of one group that Spark's own median may gather in a task.
+MAX_GATHERED_VALUES = 100_000
+
 Order = Sequence[str | Column]
 
+_SLICE = ["_group", "_slice"]
 
-def running_counts(
-    rows: DataFrame, weight: Column, order: Order, within: Sequence[str] = ()
+
+def _stored_slices(rows: DataFrame, group: Column, slice_key: Column) -> DataFrame:
+    """Store rows as they lie, so that counting them and numbering them see the same slices."""
+    marks = {"_group": group, "_slice": slice_key, "_serial": F.monotonically_increasing_id()}
+    return materialize(rows.withColumns(marks))
+
+
+def _sorted(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+
+
+def _group(within: Sequence[str]) -> Column:
+    return F.struct(*within) if within else F.lit(0)
+
+
+def _size_before() -> Column:
+    """In a table of slices, the total ``size`` of a group's earlier ones."""
+    return F.sum("size").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("size")
+
+
+def number_in_place(
+    rows: DataFrame, group: Column, slice_key: Column, name: str, start: int
 ) -> DataFrame:
-    """Add ``n_before`` and ``n_total``: the weight of a group's earlier rows, and of all."""
-    group = F.struct(*within) if within else F.lit(0)
-    # Slice boundaries come from a sample, so both passes must read one stored copy.
-    sliced = materialize(
-        rows.repartitionByRange(*within, *order).withColumns(
-            {"_group": group, "_slice": F.spark_partition_id(), "_weight": weight.cast("long")}
-        )
-    )
-    slices = Window.partitionBy("_group")
-    offsets = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.sum("_weight").alias("size"))
-        .select(
-            "_group",
-            "_slice",
-            (F.sum("size").over(slices.orderBy("_slice")) - F.col("size")).alias("_offset"),
-            F.sum("size").over(slices).alias("n_total"),
-        )
-    )
-    so_far = (
-        Window.partitionBy("_group", "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        sliced.withColumn("_earlier", F.sum("_weight").over(so_far) - F.col("_weight"))
-        .join(offsets, ["_group", "_slice"])
-        .select(*rows.columns, (F.col("_offset") + F.col("_earlier")).alias("n_before"), "n_total")
+    """Number each group's rows from ``start`` as they already lie, without moving them.
+
+    A group's rows with one ``slice_key`` must lie together in a partition. That key orders slices.
+    """
+    sliced = _stored_slices(rows, group, slice_key)
+    shifts = (
+        sliced.groupBy(_SLICE)
+        .agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+        .select(*_SLICE, (_size_before() - F.col("first") + start).alias("_shift"))
     )
+    number = (F.col("_serial") + F.col("_shift")).alias(name)
+    return sliced.join(broadcast_if_small(shifts), _SLICE).select(*rows.columns, number)
 
 
 def with_place(
     rows: DataFrame, order: Order, within: Sequence[str] = (), name: str = "place", start: int = 0
 ) -> DataFrame:
     """Number each group's rows from ``start``. ``order`` should leave no ties."""
-    counted = running_counts(rows, F.lit(1), order, within)
-    return counted.select(*rows.columns, (F.col("n_before") + start).alias(name))
+    in_order = _sorted(rows, order, within)
+    return number_in_place(in_order, _group(within), F.spark_partition_id(), name, start)
 
 
 def with_place_among_copies(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
@@ -64,18 +71,37 @@ def with_place_among_copies(rows: DataFrame, order: Order, within: Sequence[str]
 
     A stored serial number breaks their ties, so that any number of them can span slices.
     """
-    numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    return with_place(numbered, [*order, "_serial"], within).drop("_serial")
+    numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
+    return with_place(numbered, [*order, "_copy"], within).drop("_copy")
 
 
-def value_counts(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
-    """Each group's distinct non-null values, with the number of rows equal to it (``n_tied``),
-    above it (``n_before``) and in the group (``n_total``)."""
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*within, value)
-        .agg(F.count("*").alias("n_tied"))
+def running_counts(
+    rows: DataFrame, weight: Column, order: Order, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``n_before`` and ``n_total``: the weight of a group's earlier rows, and of all."""
+    weight = weight.cast("long")
+    sliced = _stored_slices(_sorted(rows, order, within), _group(within), F.spark_partition_id())
+    total = F.sum("size").over(Window.partitionBy("_group"))
+    offsets = (
+        sliced.groupBy(_SLICE)
+        .agg(F.sum(weight).alias("size"))
+        .select(*_SLICE, _size_before().alias("_offset"), total.alias("n_total"))
+    )
+    earlier = F.sum(weight).over(Window.partitionBy(_SLICE).orderBy("_serial")) - weight
+    return (
+        sliced.withColumn("_earlier", earlier)
+        .join(offsets, _SLICE)
+        .select(*rows.columns, (F.col("_offset") + F.col("_earlier")).alias("n_before"), "n_total")
     )
+
+
+def value_counts(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
+    """Each group's distinct non-null values, with their place among the group's rows.
+
+    ``n_tied`` rows are equal to the value and ``n_before`` above it, of ``n_total`` in all.
+    """
+    ties = rows.where(F.isnotnull(value)).groupBy(*within, value)
+    counts = ties.agg(F.count("*").alias("n_tied"))
     return running_counts(counts, F.col("n_tied"), [F.desc(value)], within)
 
 
@@ -96,8 +122,7 @@ def with_ranks(
     return rows
 
 
-def medians(rows: DataFrame, value: str, within: Sequence[str], name: str) -> DataFrame:
-    """The exact median of each group that has a non-null value."""
+def _sliced_medians(rows: DataFrame, value: str, within: Sequence[str], name: str) -> DataFrame:
     first, count = F.col("n_before"), F.col("n_total")
 
     def value_at(position: Column) -> Column:
@@ -107,6 +132,27 @@ def medians(rows: DataFrame, value: str, within: Sequence[str], name: str) -> Da
     return value_counts(rows, value, within).groupBy(*within).agg((middle / 2).alias(name))
 
 
+def medians(
+    rows: DataFrame,
+    value: str,
+    within: Sequence[str],
+    name: str,
+    max_gathered: int = MAX_GATHERED_VALUES,
+) -> DataFrame:
+    """The exact median of each group that has a non-null value.
+
+    Groups are counted first. Only those too large for Spark's own median go through slices.
+    """
+    rows = rows.where(F.isnotnull(value)).select(*within, value)
+    sizes = rows.groupBy(*within).count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > max_gathered).drop("count"))
+    small = join_null_safe(rows, crowded, within, "left_anti")
+    found = small.groupBy(*within).agg(F.median(value).alias(name))
+    if crowded.isEmpty():
+        return found
+    return found.union(_sliced_medians(join_null_safe(rows, crowded, within), value, within, name))
+
+
 def top_per_group(rows: DataFrame, order: Order, within: Sequence[str], count: int) -> DataFrame:
     """Each group's first ``count`` rows, with their ``place`` from 0.
 

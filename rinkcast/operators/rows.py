@@ -64,7 +64,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store a join's side, measure it, and mark it for broadcast only if it is small.
 
     Spark can't foresee that a summary of a large table is small, and would shuffle the other side
@@ -72,7 +72,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     """
     stored = materialize(rows)
     (size,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
 def join_null_safe(

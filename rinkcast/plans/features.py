@@ -51,9 +51,9 @@ def _store_lookbacks(panel: PlayerPanel, folder: str, labelled: bool) -> None:
         dataset = panel.dataset(lookback)
         rows = dataset.examples if labelled else dataset.latest
         rows = rows.drop("span", "example_id", "display_name")
-        names = _column_names(dataset.feature_names)
-        columns = [*rows.drop("features").columns, *sorted(names)]
-        wide = spread_arrays(rows, {"features": names}).selectExpr(*map(quoted, columns))
+        slots = {name: at for at, name in enumerate(_column_names(dataset.feature_names))}
+        features = [f"features[{slots[name]}] AS {quoted(name)}" for name in sorted(slots)]
+        wide = rows.selectExpr("* EXCEPT (features)", *features)
         replace_table(wide, f"{folder}/lookback_{lookback}")
 
     run_together(panel.histories.sparkSession, [partial(store, lookback) for lookback in LOOKBACKS])

@@ -1,11 +1,10 @@
 """Text files as tables of numbered lines: ``file_name``, ``line_no`` from 1, ``raw_line``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.functions.paths import folder_name
-from rinkcast.operators.rows import broadcast_if_small
-from rinkcast.session import materialize
+from rinkcast.operators.ranking import number_in_place
 
 
 def logical_file(path: Column) -> Column:
@@ -19,27 +18,16 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A folder of Spark part files counts as one file. Large files are read in splits like any
     other text: each split numbers its own lines and adds the sizes of the splits before it.
     """
-    split = ["path", "split_start"]
-    lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("raw_line"),
-        )
-    )
-    file_name = logical_file(F.col("path"))
-    splits = Window.partitionBy(file_name).orderBy(F.length("path"), *split)
-    lines_before = F.sum("size").over(splits) - F.col("size")
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-        .select(*split, (lines_before + 1 - F.col("first")).alias("shift"))
-        .withColumn("file_name", file_name)
-    )
-    return lines.join(broadcast_if_small(shifts), split).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "raw_line"
+    path = F.col("_metadata.file_path")
+    # Part numbers outgrow their padding, so a longer path comes later.
+    split = F.struct(F.length(path), path, "_metadata.file_block_start")
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        logical_file(path).alias("file_name"),
+        split.alias("split"),
+        F.col("value").alias("raw_line"),
     )
+    numbered = number_in_place(lines, F.col("file_name"), F.col("split"), "line_no", start=1)
+    return numbered.select("file_name", "line_no", "raw_line")
 
 
 def write_lines(lines: DataFrame, folder: str, header_lines: int = 0) -> None:

@@ -1,7 +1,9 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from rinkcast.cli import main
+from rinkcast.cli import find_jobs, main
 from tests.rows import BOX_HEADER, box_row, stat_row, write_tables
 from tests.support import newest
 
@@ -11,6 +13,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "season_table: Pivot, link and score" in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in find_jobs() if f"`{name}`" not in listing] == []
+
+
 def test_a_job_runs_with_the_given_settings(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in", situation_stats=[stat_row(1, 2030)], box_scores=[box_row(1, 2030)]

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,7 +9,7 @@ from rinkcast.operators.ensembles import mean_over_members
 from rinkcast.plans import forecasts, saved_models, training
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import summary_dataset
-from rinkcast.settings import NEURAL_NETS, RANDOM_FORESTS
+from rinkcast.settings import NEURAL_NETS, RANDOM_FORESTS, Settings
 from rinkcast.statements import statement
 from tests.rows import box_row, frame, stat_row, write_tables
 from tests.support import assert_rows, connect, file_contents, sample_dir
@@ -153,6 +154,22 @@ def test_plugin_regressor_matches_the_closed_form(spark, rough_dir):
     assert_rows(found, zip(latest.player_id, expected))
 
 
+def test_injury_adjustment_forecasts_comebacks_better(spark):
+    data_dir = sample_dir("sf0.1")
+    forecast = pd.concat(
+        forecasts.injury_adjusted_forecast(spark, data_dir, Settings(current_year=year))
+        .toPandas()
+        .assign(season=year)
+        for year in (2016, 2018, 2024)
+    )
+    healthy = _table(data_dir, "season_table").query("games_played >= 75")
+    comebacks = forecast.query("games_missed >= 40").merge(healthy, on=["player_id", "season"])
+    errors = comebacks[["prediction", "unadjusted"]].sub(comebacks.points, axis=0)
+    assert len(comebacks) > 30
+    assert errors.prediction.abs().mean() < errors.unadjusted.abs().mean()
+    assert abs(errors.prediction.mean()) < -errors.unadjusted.mean()
+
+
 def test_forecast_from_files_covers_the_downloaded_players(spark):
     data_dir = sample_dir("sf0.1")
     board = forecasts.forecast_from_files(spark, data_dir).toPandas()

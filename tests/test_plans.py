@@ -37,9 +37,14 @@ def plan_of(capsys, configure):
         drafts.parse_own_lists,
     ],
 )
-def test_no_step_is_quadratic_single_task_or_row_wise_python(spark, plan_of, many_partitions, job):
+def test_no_step_is_quadratic_single_task_or_row_wise_python(
+    spark, plan_of, many_partitions, monkeypatch, job
+):
+    monkeypatch.setattr("rinkcast.operators.rows.MAX_BROADCAST_BYTES", -1)
     plan = plan_of(job(spark, sample_dir("sf0.001")))
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython|Broadcast", plan)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan)
+    # No side counts as small here, so any broadcast would be an unchecked one.
+    assert "Broadcast" not in plan
 
 
 def test_season_table_shuffles_no_metric_arrays_and_reads_only_wanted_seasons(spark, plan_of):
@@ -80,8 +85,11 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan_of, con
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
-def test_a_side_is_broadcast_only_if_small(spark, plan_of, many_partitions, limit, is_broadcast):
-    joined = spark.range(1000).join(broadcast_if_small(spark.range(50), limit), "id")
+def test_a_side_is_broadcast_only_if_small(
+    spark, plan_of, many_partitions, monkeypatch, limit, is_broadcast
+):
+    monkeypatch.setattr("rinkcast.operators.rows.MAX_BROADCAST_BYTES", limit)
+    joined = spark.range(1000).join(broadcast_if_small(spark.range(50)), "id")
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
     assert joined.count() == 50
 

@@ -56,11 +56,12 @@ def test_ties_share_a_rank(rows, average_ties):
     assert_rows(ranked, [(*row, rank(*row[1:])) for row in ROWS if row[2] is not None])
 
 
-def test_medians_are_exact(rows):
+@pytest.mark.parametrize("max_gathered", [0, 100, 1000])
+def test_medians_are_exact(rows, max_gathered):
     expected = [
         (team, statistics.median(_scores(team))) for team in ("hot", "a", "b", None, "lonely")
     ]
-    assert_rows(ranking.medians(rows, "score", ["team"], "median"), expected)
+    assert_rows(ranking.medians(rows, "score", ["team"], "median", max_gathered), expected)
 
 
 def test_top_rows_never_grow_with_ties(rows):
