@@ -7,7 +7,7 @@ The store has two kinds of table, each with one partition per member:
   commit records the member as finished.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
@@ -60,10 +60,13 @@ def list_members(counts: MemberCounts) -> list[Member]:
     return [Member(*kind, replica) for kind in sorted(counts) for replica in range(counts[kind])]
 
 
-def _batches(members: Sequence[Member]) -> Iterator[list[Member]]:
+def _batches(members: Sequence[Member]) -> list[list[Member]]:
+    """Members of one type at a time. Types take turns, so nets' waits overlap forests' work."""
+    batches = []
     for _, alike in groupby(sorted(members), key=lambda member: member[:2]):
         alike = list(alike)
-        yield from (alike[at : at + BATCH_MEMBERS] for at in range(0, len(alike), BATCH_MEMBERS))
+        batches += [alike[at : at + BATCH_MEMBERS] for at in range(0, len(alike), BATCH_MEMBERS)]
+    return sorted(batches, key=lambda batch: batch[0].replica)
 
 
 @dataclass(frozen=True)

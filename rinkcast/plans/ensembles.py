@@ -1,4 +1,4 @@
-"""Jobs that combine stored prediction files and judge them against what happened."""
+"""Jobs that combine stored prediction files and measure them against what happened."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
