@@ -18,7 +18,7 @@ from rinkcast.learning.grid import LEARNERS
 from rinkcast.learning.learner import each_prediction
 from rinkcast.learning.neural_net import NetModel
 from rinkcast.learning.shards import pack, unpack
-from rinkcast.operators.rows import MAX_BROADCAST_BYTES
+from rinkcast.operators.joins import MAX_BROADCAST_BYTES
 from rinkcast.session import materialize
 from rinkcast.settings import NEURAL_NETS
 

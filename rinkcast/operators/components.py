@@ -7,7 +7,7 @@ the number of steps grows only with the logarithm of the longest chain.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.operators.rows import join_null_safe
+from rinkcast.operators.joins import join_null_safe
 from rinkcast.session import materialize
 
 

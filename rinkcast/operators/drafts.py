@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rinkcast.functions.scoring import highest_first
 from rinkcast.functions.text import fold_name, name_key, remap
+from rinkcast.operators.joins import join_salted
 from rinkcast.operators.ranking import with_place
-from rinkcast.operators.rows import join_null_safe, stack
+from rinkcast.operators.rows import stack
+from rinkcast.session import materialize
 
 
 def _with_folded_name(rows: DataFrame) -> DataFrame:
@@ -47,7 +49,8 @@ def compare_lists(own: DataFrame, public: DataFrame) -> DataFrame:
 def resolve_players(entries: DataFrame, roster: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Find each entry's player in ``roster`` by name, or among namesakes by team.
 
-    Candidates are counted before the joins, so a common name never multiplies entries.
+    Candidates are counted first and each spelling is resolved once, so that neither namesakes nor
+    a player on every list multiply the work.
     """
     candidate = F.struct("player_id", "points")
     by_team = (
@@ -58,9 +61,13 @@ def resolve_players(entries: DataFrame, roster: DataFrame, aliases: Mapping[str,
     by_name = by_team.groupBy("folded_name").agg(
         F.sum("n_on_team").alias("n_named"), F.min("on_team").alias("named")
     )
-    rows = _with_folded_name(entries).withColumn("team", remap(F.col("team"), aliases))
-    rows = join_null_safe(rows, by_name, ["folded_name"], "left")
-    rows = join_null_safe(rows, by_team.dropna(subset="team"), ["folded_name", "team"], "left")
+    line, spelling = ["draft_id", "line_no"], ["player_name", "code"]
+    named = entries.dropna(subset="player_name").withColumnRenamed("team", "code")
+    named = materialize(named.select(*line, *spelling))
+    spellings = _with_folded_name(named.select(*spelling).distinct())
+    spellings = spellings.withColumn("team", remap(F.col("code"), aliases))
+    spellings = spellings.join(by_name, "folded_name", "left")
+    spellings = spellings.join(by_team, ["folded_name", "team"], "left")
 
     only_named, only_on_team = F.col("n_named") == 1, F.col("n_on_team") == 1
     player = F.when(only_named, F.col("named")).when(only_on_team, F.col("on_team"))
@@ -70,15 +77,14 @@ def resolve_players(entries: DataFrame, roster: DataFrame, aliases: Mapping[str,
         .when(F.isnull("n_named"), "unknown")
         .otherwise("ambiguous")
     )
-    return rows.select(
-        "draft_id",
-        "line_no",
-        "player_name",
+    resolved = spellings.select(
+        *spelling,
         F.coalesce("n_named", F.lit(0)).alias("n_candidates"),
         status.alias("status"),
         player["player_id"].alias("player_id"),
         player["points"].alias("points"),
     )
+    return join_salted(named, resolved, spelling, spread=line).drop("code")
 
 
 def _pooled_ranks(public: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.paths import prediction_tags
+from rinkcast.operators.joins import join_null_safe
 from rinkcast.operators.ranking import medians
-from rinkcast.operators.rows import join_null_safe
 
 
 def prediction_total() -> Column:

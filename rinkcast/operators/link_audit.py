@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.text import remap
+from rinkcast.operators.joins import join_null_safe, join_salted
 from rinkcast.operators.linking import FINGERPRINT, fingerprint_box, fingerprint_stats
-from rinkcast.operators.rows import join_null_safe, stack
+from rinkcast.operators.rows import stack
 from rinkcast.schemas import LINE_KEY
 from rinkcast.session import materialize
 
@@ -76,18 +77,15 @@ def discrepancies(pivoted: DataFrame, box: DataFrame, weights: Mapping[str, floa
         .select("*", F.inline(F.array(*comparisons)))
         .where("stats_value != box_value")
     )
-    return (
-        differing.join(stats_rows, ["link", "stats"])
-        .join(box_rows, ["link", "box"])
-        .selectExpr(
-            "player_id",
-            "link.season",
-            *LINE_KEY,
-            "category",
-            "stats_value",
-            "box_value",
-            "(stats_value - box_value) * weight AS points_effect",
-        )
+    players = differing.join(stats_rows, ["link", "stats"])
+    return join_salted(box_rows, players, ["link", "box"], spread=LINE_KEY).selectExpr(
+        "player_id",
+        "link.season",
+        *LINE_KEY,
+        "category",
+        "stats_value",
+        "box_value",
+        "(stats_value - box_value) * weight AS points_effect",
     )
 
 

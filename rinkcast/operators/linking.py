@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.operators.rows import join_null_safe, stack
+from rinkcast.operators.joins import join_null_safe, join_salted
+from rinkcast.operators.rows import stack
+from rinkcast.schemas import LINE_KEY
 from rinkcast.session import materialize
 
 FINGERPRINT = ("season", "player_name", "link_games", "link_shots", "link_hits")
@@ -31,10 +33,11 @@ def fingerprint_box(box: DataFrame) -> DataFrame:
 
 def link_pairs(pivoted: DataFrame, box: DataFrame) -> DataFrame:
     """Every statistics row beside every box row with its fingerprint; null equals null."""
-    return join_null_safe(
-        fingerprint_stats(pivoted).withColumnsRenamed({"team": "stats_team", "pos": "stats_pos"}),
+    return join_salted(
         fingerprint_box(box).withColumnsRenamed({"team": "box_team", "pos": "box_pos"}),
+        fingerprint_stats(pivoted).withColumnsRenamed({"team": "stats_team", "pos": "stats_pos"}),
         FINGERPRINT,
+        spread=LINE_KEY,
     )
 
 
@@ -49,27 +52,30 @@ def both_sides(pivoted: DataFrame, box: DataFrame) -> DataFrame:
     return materialize(stack([stats_side, box_side]))
 
 
-def _one_sided(sides: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def _one_sided(seen: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The values of ``keys`` that only one provider has."""
-    seen = sides.groupBy(*keys).agg(
-        F.bool_or(F.col("side") == "stats").alias("in_stats"),
-        F.bool_or(F.col("side") == "box").alias("in_box"),
-    )
-    return seen.where(F.col("in_stats") != F.col("in_box")).select(*keys)
+    is_stats = F.col("side") == "stats"
+    groups = seen.groupBy(*keys).agg((F.min(is_stats) == F.max(is_stats)).alias("alone"))
+    return groups.where("alone").select(*keys)
+
+
+def _rows_of(sides: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    return join_salted(sides, fingerprints, FINGERPRINT, spread=["player_id", *LINE_KEY])
 
 
 def unlinked(sides: DataFrame) -> DataFrame:
     """The rows of ``both_sides`` that are in no pair."""
-    return join_null_safe(sides, _one_sided(sides, FINGERPRINT), FINGERPRINT)
+    return _rows_of(sides, _one_sided(sides, FINGERPRINT))
 
 
 def explain_unlinked(sides: DataFrame) -> DataFrame:
     """``unlinked`` rows with the first part of the fingerprint that failed as ``reason``."""
     *partial, (last, _) = _MISMATCHES.items()
-    rows = unlinked(sides).withColumn("reason", F.lit(last))
+    explained = _one_sided(sides, FINGERPRINT).withColumn("reason", F.lit(last))
     for reason, length in reversed(partial):
         keys = FINGERPRINT[:length]
         failed = _one_sided(sides, keys).withColumn("earlier", F.lit(reason))
-        rows = join_null_safe(rows, failed, keys, "left")
-        rows = rows.withColumn("reason", F.coalesce("earlier", "reason")).drop("earlier")
-    return rows
+        explained = join_null_safe(explained, failed, keys, "left").select(
+            *FINGERPRINT, F.coalesce("earlier", "reason").alias("reason")
+        )
+    return _rows_of(sides, explained)

@@ -9,8 +9,9 @@ from rinkcast.functions.metrics import is_season_total
 from rinkcast.functions.scoring import weighted_sum
 from rinkcast.functions.text import name_key, remap
 from rinkcast.operators.components import connected_components
+from rinkcast.operators.joins import join_null_safe
 from rinkcast.operators.ranking import top_per_group
-from rinkcast.operators.rows import Checked, first_missing, join_null_safe, stack
+from rinkcast.operators.rows import Checked, first_missing, stack
 from rinkcast.schemas import BOX_COUNTS, BOX_LABELS, METRIC_CATEGORIES, PLAYER_SEASON_COLUMNS
 from rinkcast.session import materialize
 from rinkcast.settings import NAME_KEY_ALIASES

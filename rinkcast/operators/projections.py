@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.operators.histories import lagged, latest_histories
-from rinkcast.operators.rows import join_null_safe
+from rinkcast.operators.joins import join_null_safe
 from rinkcast.operators.seasons import display_name
 from rinkcast.operators.standings import with_season_length
 from rinkcast.settings import FULL_SCHEDULE_GAMES, LOOKBACKS

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkcast.operators.rows import broadcast_if_small, join_null_safe
+from rinkcast.operators.joins import broadcast_if_small, join_null_safe
 from rinkcast.session import materialize, run_together
 
 # The most values of one group that Spark's own median may gather in a task.

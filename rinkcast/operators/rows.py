@@ -1,4 +1,4 @@
-"""Small building blocks that stay distributed when one key holds much of the data."""
+"""Small building blocks: accepting and rejecting, stacking and picking rows."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from rinkcast.functions.sql_text import first_case, listed, quoted
 from rinkcast.session import materialize
 
-MAX_BROADCAST_BYTES = 128 << 20
-
 
 @dataclass(frozen=True)
 class Checked:
@@ -64,30 +62,6 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Store a join's side, measure it, and mark it for broadcast only if it is small.
-
-    Spark can't foresee that a summary of a large table is small, and would shuffle the other side
-    before finding out. A side that is too large takes part in an ordinary shuffled join.
-    """
-    stored = materialize(rows)
-    (size,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left or anti equi-join in which null equals null, with one copy of the keys.
-
-    Spark shuffles both sides afresh for such keys, so adaptive execution can split a hot key
-    even if ``right`` has just been aggregated by it.
-    """
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(renamed[key])}" for key in keys))
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:

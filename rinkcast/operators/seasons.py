@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from rinkcast.functions.scoring import weighted_sum
 from rinkcast.functions.sql_text import first_case
 from rinkcast.functions.text import display_label, remap
+from rinkcast.operators.joins import join_null_safe
 from rinkcast.operators.linking import FINGERPRINT, fingerprint_box, fingerprint_stats
-from rinkcast.operators.rows import Checked, join_null_safe, latest_per_key
+from rinkcast.operators.rows import Checked, latest_per_key
 from rinkcast.schemas import BOX_CATEGORIES, CATEGORIES, METRIC_CATEGORIES, PLAYER_SEASON_COLUMNS
 from rinkcast.settings import Settings
 
@@ -94,4 +95,4 @@ def with_display_name(rows: DataFrame, directory: DataFrame) -> DataFrame:
     columns = list(rows.columns)
     columns.insert(columns.index("player_id") + 1, "display_name")
     labels = directory.select("player_id", "display_name")
-    return join_null_safe(rows, labels, ["player_id"]).select(*columns)
+    return rows.join(labels, "player_id").select(*columns)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.operators.rows import broadcast_if_small, join_null_safe, latest_per_key
+from rinkcast.operators.joins import broadcast_if_small, join_null_safe
+from rinkcast.operators.rows import latest_per_key
 
 UPDATE_KEY = ("player_id", "season", "situation")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rinkcast.functions.scoring import highest_first
 from rinkcast.operators import ensembles, evaluation
 from rinkcast.operators.blending import learn_blend
+from rinkcast.operators.joins import join_salted
 from rinkcast.operators.ranking import with_place, with_place_among_copies
 from rinkcast.operators.seasons import build_directory, with_display_name
 from rinkcast.plans.archive import Archive
@@ -52,7 +53,9 @@ def member_rankings(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Rank the known players within each prediction file, under their current display names."""
     file = ["run_season", "file_path"]
     rows = _predictions(spark, data_dir).select(*file, "player_id", "prediction")
-    labelled = with_display_name(rows, Archive.read(spark, data_dir, settings).directory)
+    labels = Archive.read(spark, data_dir, settings).directory.drop("last_season")
+    spread = [*rows.columns, F.spark_partition_id()]
+    labelled = join_salted(rows, labels, ["player_id"], spread)
     ranked = with_place_among_copies(labelled, [F.desc_nulls_last("prediction"), "player_id"], file)
     return ranked.select(*file, "place", "player_id", "display_name", "prediction")
 

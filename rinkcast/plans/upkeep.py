@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from rinkcast.functions.metrics import in_seasons
 from rinkcast.operators import histories
 from rinkcast.operators.arrays import gather_arrays
+from rinkcast.operators.joins import broadcast_if_small
 from rinkcast.operators.one_hot import FLAGGED_COLUMNS
 from rinkcast.operators.pivot import METRIC_ARRAYS, pivot_totals, slim_stats
-from rinkcast.operators.rows import join_null_safe
 from rinkcast.operators.seasons import build_directory, changed_points, score_seasons
 from rinkcast.operators.updates import UPDATE_KEY, apply_updates, as_never_updated
 from rinkcast.plans.archive import Archive
@@ -67,8 +67,8 @@ def restate_season_points(
     keys = ["player_id", "season"]
     archive = Archive.read(spark, data_dir, settings)
     feed = read_table(spark, data_dir, "situation_updates").where(in_seasons(settings.seasons))
-    corrected_keys = feed.select(*keys).distinct()
-    affected = materialize(join_null_safe(slim_stats(archive.stats), corrected_keys, keys))
+    corrected_keys = broadcast_if_small(feed.select(*keys).distinct())
+    affected = materialize(slim_stats(archive.stats).join(corrected_keys, keys).distinct())
     corrected = apply_updates(as_never_updated(affected), slim_stats(feed))
     old, new = (
         score_seasons(pivot_totals(stats).accepted, archive.box, settings).accepted

@@ -10,7 +10,8 @@ from rinkcast.functions.metrics import in_seasons
 from rinkcast.functions.paths import file_season
 from rinkcast.functions.sql_text import first_case
 from rinkcast.functions.text import COUNT_OR_BLANK
-from rinkcast.operators.rows import Checked, broadcast_if_small, with_computed
+from rinkcast.operators.joins import broadcast_if_small
+from rinkcast.operators.rows import Checked, with_computed
 from rinkcast.schemas import BOX_COUNTS, BOX_LABELS, LINE_KEY
 
 HEADER_LINE = 2

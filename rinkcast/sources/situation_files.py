@@ -7,7 +7,8 @@ from rinkcast.functions.csv_fields import line_fault, split_fields
 from rinkcast.functions.metrics import metric_name
 from rinkcast.functions.sql_text import constant, first_case
 from rinkcast.functions.text import empty_to_null, remap
-from rinkcast.operators.rows import Checked, broadcast_if_small, first_missing, with_computed
+from rinkcast.operators.joins import broadcast_if_small
+from rinkcast.operators.rows import Checked, first_missing, with_computed
 from rinkcast.schemas import LINE_KEY, METRICS, SITUATION_ROW_TYPES
 
 HEADER_LINE = 1

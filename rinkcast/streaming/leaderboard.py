@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.operators.ensembles import prediction_total
-from rinkcast.operators.rows import join_null_safe, stack
+from rinkcast.operators.joins import join_null_safe
+from rinkcast.operators.rows import stack
 from rinkcast.session import job_folder
 from rinkcast.sources.store import replace_table
 from rinkcast.sources.tables import read_table

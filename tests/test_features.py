@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from rinkcast.functions.splits import Draw, example_id
 from rinkcast.operators.features import reordered_features
+from rinkcast.operators.joins import MAX_BROADCAST_BYTES
 from rinkcast.operators.one_hot import Vocabulary
 from rinkcast.operators.ordinal import CodeBook
-from rinkcast.operators.rows import MAX_BROADCAST_BYTES
 from rinkcast.plans import features
 from tests.support import assert_rows, newest, sample_dir
 

@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rinkcast.operators.joins import broadcast_if_small, join_null_safe, join_salted
 from rinkcast.operators.ranking import with_place
-from rinkcast.operators.rows import broadcast_if_small, join_null_safe
 from rinkcast.plans import drafts, ensembles, features, links, scoring
 from rinkcast.plans.archive import Archive
-from tests.support import sample_dir
+from tests.support import assert_rows, sample_dir
 
 
 @pytest.fixture
@@ -40,7 +40,7 @@ def plan_of(capsys, configure):
 def test_no_step_is_quadratic_single_task_or_row_wise_python(
     spark, plan_of, many_partitions, monkeypatch, job
 ):
-    monkeypatch.setattr("rinkcast.operators.rows.MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr("rinkcast.operators.joins.MAX_BROADCAST_BYTES", -1)
     plan = plan_of(job(spark, sample_dir("sf0.001")))
     assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan)
     # No side counts as small here, so any broadcast would be an unchecked one.
@@ -84,11 +84,20 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan_of, con
     assert "skew=true" in plan_of(joined)
 
 
+def test_salting_spreads_a_hot_key_and_keeps_every_pair(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("rinkcast.operators.joins.ROWS_PER_SALT", 20)
+    rows = spark.range(900).select("id", F.expr("IF(id % 3 = 0, id, NULL) AS key"))
+    lookup = spark.createDataFrame([(None, "a"), (None, "b"), (3, "c"), (4, "d")], ["key", "label"])
+    joined = join_salted(rows, lookup, ["key"], spread=["id"])
+    assert_rows(joined, join_null_safe(rows, lookup, ["key"]).collect())
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 400
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
 def test_a_side_is_broadcast_only_if_small(
     spark, plan_of, many_partitions, monkeypatch, limit, is_broadcast
 ):
-    monkeypatch.setattr("rinkcast.operators.rows.MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr("rinkcast.operators.joins.MAX_BROADCAST_BYTES", limit)
     joined = spark.range(1000).join(broadcast_if_small(spark.range(50)), "id")
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
     assert joined.count() == 50

@@ -40,7 +40,9 @@ def comparisons(request, spark, rough_dir):
     selected = [
         item.callspec.params for item in request.session.items if item.parent is request.node
     ]
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        # Low enough for the rough league's hot keys to be salted, though not the sample's.
+        patch.setattr("rinkcast.operators.joins.ROWS_PER_SALT", 60)
         yield {(case["job"], case["data"]): pool.submit(compare, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
