@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.text import fold_name
+from rinkcast.operators.joins import join_salted
 from rinkcast.operators.linking import FINGERPRINT
+from rinkcast.schemas import LINE_KEY
 from rinkcast.session import materialize
 
 _COUNTS = ("link_games", "link_shots", "link_hits")
@@ -81,7 +83,7 @@ def near_misses(
         F.col("value").alias("stats"), "player_id", F.col("player_name").alias("stats_name")
     )
     box_rows = rows.where(F.col("side") == "box").select(
-        F.col("value").alias("box"), "file_name", "line_no", F.col("player_name").alias("box_name")
+        F.col("value").alias("box"), *LINE_KEY, F.col("player_name").alias("box_name")
     )
     stats, box = stats_rows.select("stats").distinct(), box_rows.select("box").distinct()
 
@@ -94,17 +96,13 @@ def near_misses(
         .union(same_stats.where(name_distance <= max_name_distance))
         .distinct()
     )
-    return (
-        close.join(stats_rows, "stats")
-        .join(box_rows, "box")
-        .select(
-            "stats.season",
-            "player_id",
-            "stats_name",
-            "file_name",
-            "line_no",
-            "box_name",
-            name_distance.alias("name_distance"),
-            stat_distance.alias("stat_distance"),
-        )
+    proposed = close.join(stats_rows, "stats")
+    return join_salted(box_rows, proposed, ["box"], spread=LINE_KEY).select(
+        "stats.season",
+        "player_id",
+        "stats_name",
+        *LINE_KEY,
+        "box_name",
+        name_distance.alias("name_distance"),
+        stat_distance.alias("stat_distance"),
     )

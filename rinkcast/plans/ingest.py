@@ -1,4 +1,7 @@
-"""Jobs that turn the providers' files into typed tables."""
+"""Jobs that turn the providers' files into typed tables.
+
+Each run replaces the seasons that it loads, so it should be given all files of those seasons.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

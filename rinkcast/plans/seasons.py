@@ -21,7 +21,7 @@ from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources import box_scores, situation_files
 from rinkcast.sources.box_scores import parse_box_lines, parse_box_lines_by_position
 from rinkcast.sources.lines import read_lines, write_lines
-from rinkcast.sources.store import quarantine, read_seasons, replace_seasons
+from rinkcast.sources.store import quarantine, read_seasons, replace_seasons, replace_table
 from rinkcast.sources.tables import read_table
 
 
@@ -101,7 +101,7 @@ def read_downloads(
     loose_headers: bool = False,
     by_position: bool = False,
 ) -> Archive:
-    """Parse two folders of downloaded CSV files, quarantining rejected files and lines.
+    """Parse two folders of downloaded CSV files, reporting on headers and quarantining rejects.
 
     ``by_position`` reads all 17 box columns, as the name-keyed jobs need, instead of finding the
     ten that the fingerprint link needs by their headings.
@@ -112,6 +112,8 @@ def read_downloads(
         lines = read_lines(spark, situation_dir)
         parsed = situation_files.parse_situation_lines(lines, loose_headers).materialized()
         quarantine(parsed.rejected, output_dir, "situation_lines")
+        report = situation_files.check_situation_headers(lines, loose_headers)
+        replace_table(report, f"{output_dir}/header_report")
         return spread_arrays(parsed.accepted, {"metrics": METRICS})
 
     def read_box() -> DataFrame:

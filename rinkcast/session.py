@@ -37,6 +37,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds checkpoints and working tables.
 
@@ -45,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rinkcast-")
     if context.getCheckpointDir() is None:

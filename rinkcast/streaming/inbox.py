@@ -1,13 +1,14 @@
 """Reading folders as streams, storing what a stream yields, and replaying stored tables."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rinkcast.schemas import TABLE_SCHEMAS
-from rinkcast.session import job_folder
+from rinkcast.session import is_single_machine, job_folder
 from rinkcast.sources import folders
 from rinkcast.sources.store import UpsertTable
 
@@ -16,8 +17,11 @@ DELIVERIES = 3
 # A backlog is worked off in batches of this size, which also bounds any one key's share of a task.
 MAX_BATCH_BYTES = 4 << 30
 
+# A stored table is compacted once a reader would have to merge more versions than this.
 MAX_LIVE_VERSIONS = 20
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def watch(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that land anywhere below ``inbox``, with an input table's schema."""
@@ -25,10 +29,19 @@ def watch(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(inbox)
 
 
-def catch_up(writer: DataStreamWriter, path: str) -> None:
-    """Run the stream that fills ``path``, from where it last stopped until nothing new is left."""
-    resumable = writer.option("checkpointLocation", f"{path}_checkpoint")
-    resumable.trigger(availableNow=True).start().awaitTermination()
+def catch_up(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:
+    """Run the stream that fills ``path``, from where it last stopped until nothing new is left.
+
+    A stream keeps the number of partitions that it first starts with, and pays for each in every
+    batch. On one machine, where nobody chose a number, that is one per core instead of 200.
+    """
+    resumable = writer.option("checkpointLocation", f"{path}_checkpoint").trigger(availableNow=True)
+    with ExitStack() as restore:
+        if is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
+            spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+            restore.callback(spark.conf.unset, _PARTITIONS)
+        query = resumable.start()
+    query.awaitTermination()
 
 
 def upsert_changes(
@@ -54,7 +67,7 @@ def upsert_changes(
             table.compact()
         after_batch(table)
 
-    catch_up(aggregate.writeStream.outputMode("update").foreachBatch(store), path)
+    catch_up(table.spark, aggregate.writeStream.outputMode("update").foreachBatch(store), path)
     return table.read()
 
 

@@ -51,7 +51,7 @@ def follow_links(
     )
     matches = players.join(lines, ["fingerprint", "salt"]).select("player_id", *reported)
     path = f"{output_dir}/provider_links"
-    catch_up(matches.writeStream.format("parquet").option("path", path), path)
+    catch_up(spark, matches.writeStream.format("parquet").option("path", path), path)
     return spark.read.schema(matches.schema).parquet(path)
 
 

@@ -6,7 +6,12 @@ from tests import rough_league
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs load many classes and leave short-lived garbage.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn1g -XX:MetaspaceSize=512m",
+    }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session

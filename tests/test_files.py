@@ -3,6 +3,7 @@ import io
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -140,8 +141,10 @@ def test_leaderboard_divides_by_every_file_in_the_tree(spark, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         table = arrow_table("member_predictions", [prediction_row(*row, "") for row in rows])
         pq.write_table(table, path)
+    other_names = pa.table({"playerId": [2], "name": ["Player 2"], "prediction": [30.0]})
+    pq.write_table(other_names, tmp_path / "predictions/d.parquet")
     board = ensembles.leaderboard_from_folder(spark, f"{tmp_path}/predictions", str(tmp_path))
-    assert_rows(board, [(1, "Player 1", 30.0, 0), (2, "Player 2", 30.0, 1)])
+    assert_rows(board, [(2, "Player 2", 30.0, 0), (1, "Player 1", 22.5, 1)])
 
 
 def test_draft_list_is_written_in_rank_order(spark, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rinkcast.schemas import METRICS
-from rinkcast.sources.store import UpsertTable
+from rinkcast.sources.store import UpsertTable, read_stored
 from rinkcast.streaming import feed, leaderboard, provider_link
 from tests.rows import arrow_table, box_row, prediction_row, stat_row, update_row
 from tests.support import assert_rows
@@ -54,12 +54,20 @@ def test_a_batch_that_stops_after_storing_counts_once(spark, deliver, tmp_path,
     )
 
 
+def test_an_untuned_local_session_keeps_state_per_core(spark, deliver, tmp_path):
+    untuned, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    untuned.conf.unset(partitions)
+    feed.follow_activity(untuned, deliver("situation_updates", update_row(1, 0)), str(tmp_path))
+    state = tmp_path.glob("feed_activity_checkpoint/state/0/[0-9]*")
+    assert len(list(state)) == spark.sparkContext.defaultParallelism
+    assert untuned.conf.get(partitions, None) is None
+
+
 def test_a_new_file_changes_the_forecast_of_players_it_lacks(spark, deliver, tmp_path):
     def board_after(*rows):
-        board = leaderboard.follow_leaderboard(
-            spark, deliver("member_predictions", *rows), str(tmp_path)
-        )
-        return board.select("player_id", "n_files", "prediction")
+        leaderboard.follow_leaderboard(spark, deliver("member_predictions", *rows), str(tmp_path))
+        published = read_stored(spark, f"{tmp_path}/live_leaderboard")
+        return published.select("player_id", "n_files", "prediction")
 
     assert_rows(board_after(prediction_row(1, 90.0, "a")), [(1, 1, 90.0)])
     nameless = prediction_row(3, 5.0, "c", player_name=None)
