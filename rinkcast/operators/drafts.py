@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rinkcast.functions.scoring import highest_first
 from rinkcast.functions.text import fold_name, name_key, remap
 from rinkcast.operators.joins import join_salted
-from rinkcast.operators.ranking import with_place
+from rinkcast.operators.ranking import Order, with_place
 from rinkcast.operators.rows import stack
 from rinkcast.session import materialize
 
@@ -18,7 +18,7 @@ def _with_folded_name(rows: DataFrame) -> DataFrame:
     return named.withColumn("folded_name", fold_name(F.col("player_name")))
 
 
-def _consensus_order() -> list:
+def _consensus_order() -> Order:
     return ["mean_rank", F.desc("n_lists"), "folded_name"]
 
 

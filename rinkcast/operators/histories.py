@@ -20,44 +20,50 @@ def lagged(column: str, lag: int) -> str:
     return f"{column}_lag{lag}"
 
 
-def player_histories(
-    seasons: DataFrame, columns: Sequence[str], max_lookback: int = MAX_LOOKBACK
-) -> DataFrame:
-    """Each row of a season table with its lags, ``span`` and ``label``.
+def _seasons_ago(offset: int, value: Column) -> Column:
+    """``value`` in the player's row ``offset`` seasons earlier; null across a missed season.
 
-    ``span`` counts the unbroken seasons that end at the row, up to ``max_lookback``; lags
-    from there on are null. ``label`` is null only if the player lacks the next season. The table
-    has one row per player and season, so a window holds no more rows than there are seasons.
+    A season table has one row per player and season, so a window holds at most all seasons.
     """
+    if offset == 0:
+        return value
     career = Window.partitionBy("player_id").orderBy("season")
+    unbroken = F.lag("season", offset).over(career) == F.col("season") - offset
+    return F.when(unbroken, F.lag(value, offset).over(career))
+
+
+def with_label(seasons: DataFrame) -> DataFrame:
+    """Add the next season's points as ``label``: 0 if they are null, null without that season."""
+    return seasons.withColumn("label", _seasons_ago(-1, F.coalesce("points", F.lit(0.0))))
 
-    def at(offset: int, value: Column) -> Column:
-        if offset == 0:
-            return value
-        adjacent = F.lag("season", offset).over(career) == F.col("season") - offset
-        return F.when(adjacent, F.lag(value, offset).over(career))
 
+def player_histories(
+    seasons: DataFrame, columns: Sequence[str], max_lookback: int = MAX_LOOKBACK
+) -> DataFrame:
+    """Each row of a season table as its lagged ``columns``, its ``span`` and any ``label``.
+
+    ``span`` counts the unbroken seasons that end at the row, up to ``max_lookback``; lags from
+    there on are null.
+    """
     lags = range(max_lookback)
-    packed = seasons.select(
-        "player_id",
-        "season",
-        at(-1, F.coalesce("points", F.lit(0.0))).alias("label"),
-        *(at(lag, F.struct(*columns)).alias(f"lag{lag}") for lag in lags),
+    packed = seasons.withColumns(
+        {f"lag{lag}": _seasons_ago(lag, F.struct(*columns)) for lag in lags}
     )
     span = " + ".join(f"int(lag{lag} IS NOT NULL)" for lag in lags)
     values = [f"lag{lag}.{name} AS {lagged(name, lag)}" for lag in lags for name in columns]
-    return packed.selectExpr("player_id", "season", f"{span} AS span", *values, "label")
+    label = ["label"] if "label" in seasons.columns else []
+    return packed.selectExpr("player_id", "season", f"{span} AS span", *values, *label)
 
 
 def labelled_histories(seasons: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The histories to train on."""
-    return player_histories(seasons, columns).dropna(subset="label")
+    return player_histories(with_label(seasons), columns).dropna(subset="label")
 
 
 def latest_histories(seasons: DataFrame, columns: Sequence[str], last_season: int) -> DataFrame:
     """The unlabelled histories that end at ``last_season``. Older seasons aren't read."""
     recent = seasons.where(F.col("season").between(last_season - MAX_LOOKBACK + 1, last_season))
-    return player_histories(recent, columns).where(F.col("season") == last_season).drop("label")
+    return player_histories(recent, columns).where(F.col("season") == last_season)
 
 
 def per_lookback(histories: DataFrame) -> DataFrame:
@@ -83,7 +89,7 @@ def summarize_examples(labelled: DataFrame) -> DataFrame:
 def attrition(seasons: DataFrame, last_season: int) -> DataFrame:
     """Per lookback and season, the rows that become examples and those lost on the way."""
     rows = (
-        player_histories(seasons, ["points"])
+        player_histories(with_label(seasons), ["points"])
         .where(F.col("season") < last_season)
         .withColumn("lookback", F.explode(F.lit(list(LOOKBACKS))))
     )
@@ -113,13 +119,13 @@ def _join_lags(
 
 
 def labelled_name_histories(
-    seasons: DataFrame, columns: Sequence[str], lookback: int, *with_label: str
+    seasons: DataFrame, columns: Sequence[str], lookback: int, *beside_label: str
 ) -> DataFrame:
     """Histories to train on that follow a name key, and any columns of the labelling row.
 
     A key may repeat within a season and then gives every combination, which a window can't.
     """
-    labels = _shifted(seasons, -1, "coalesce(points, 0) AS label", *with_label)
+    labels = _shifted(seasons, -1, "coalesce(points, 0) AS label", *beside_label)
     return _join_lags(labels, seasons, columns, range(lookback))
 
 

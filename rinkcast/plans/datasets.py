@@ -58,7 +58,8 @@ class PlayerPanel:
         """
         settings = archive.settings
         needed = settings.seasons[-max_lookback:] if latest_only else settings.seasons
-        seasons = features.with_season_vector(archive.scored.accepted, archive.stats, needed)
+        labelled = histories.with_label(archive.scored.accepted)
+        seasons = features.with_season_vector(labelled, archive.stats, needed)
         columns = [*SUMMARY_COLUMNS, *FLAGGED_COLUMNS, "display_name", "vector"]
         rows = working_table(
             histories.player_histories(seasons.select("*", display_name()), columns, max_lookback)
@@ -92,7 +93,7 @@ class PlayerPanel:
 def summary_dataset(archive: Archive) -> Dataset:
     """One-season histories with only games and the scoring categories as features."""
     vector = features.filled_array(SUMMARY_COLUMNS).alias("vector")
-    seasons = archive.seasons.select("*", vector, display_name())
+    seasons = histories.with_label(archive.seasons).select("*", vector, display_name())
     rows = materialize(histories.player_histories(seasons, ["vector", "display_name"], 1))
     names = features.feature_names(SUMMARY_COLUMNS, 1)
     latest = rows.where(f"season = {archive.settings.last_season}")

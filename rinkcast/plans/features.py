@@ -225,9 +225,7 @@ def feature_label_correlation(
 ) -> DataFrame:
     """How strongly each of the 735 situation metrics goes with next season's points."""
     archive = Archive.read(spark, data_dir, settings)
-    labels = histories.labelled_histories(archive.scored.accepted, ["variant"]).select(
-        F.col(lagged("variant", 0)).alias("variant"), "label"
-    )
+    labels = histories.with_label(archive.scored.accepted).dropna(subset="label")
     return metric_correlations(attach_metrics(labels, archive.stats))
 
 
