@@ -84,7 +84,7 @@ def resolve_players(entries: DataFrame, roster: DataFrame, aliases: Mapping[str,
         player["player_id"].alias("player_id"),
         player["points"].alias("points"),
     )
-    return join_salted(named, resolved, spelling, spread=line).drop("code")
+    return join_salted(named, resolved, keys=spelling, spread=line).drop("code")
 
 
 def _pooled_ranks(public: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkcast.operators.joins import join_salted
 from rinkcast.schemas import CATEGORIES
 from rinkcast.settings import LOOKBACKS
 
@@ -109,38 +110,44 @@ def _shifted(seasons: DataFrame, lag: int, *values: str) -> DataFrame:
     return seasons.selectExpr("name_key", f"season + {lag} AS season", *values)
 
 
+def _as_lag(columns: Sequence[str], lag: int) -> list[str]:
+    return [f"{name} AS {lagged(name, lag)}" for name in columns]
+
+
 def _join_lags(
     ends: DataFrame, seasons: DataFrame, columns: Sequence[str], lags: range
 ) -> DataFrame:
-    for lag in lags:
-        values = [f"{name} AS {lagged(name, lag)}" for name in columns]
-        ends = ends.join(_shifted(seasons, lag, *values), ["name_key", "season"])
-    return ends
+    earlier = [_shifted(seasons, lag, *_as_lag(columns, lag)) for lag in lags]
+    keys = ["name_key", "season"]
+    return join_salted(ends, *earlier, keys=keys, spread=["row_id"], multiplying=True)
 
 
-def labelled_name_histories(
-    seasons: DataFrame, columns: Sequence[str], lookback: int, *beside_label: str
-) -> DataFrame:
-    """Histories to train on that follow a name key, and any columns of the labelling row.
+def with_row_id(seasons: DataFrame) -> DataFrame:
+    """Add the ``row_id`` that tells apart the rows of a key which repeats within a season."""
+    return seasons.selectExpr("*", "xxhash64(*) AS row_id")
+
+
+def labelled_name_histories(seasons: DataFrame, columns: Sequence[str], lookback: int) -> DataFrame:
+    """Histories to train on that follow a name key, each with its labelling row's ``row_id``.
 
     A key may repeat within a season and then gives every combination, which a window can't.
     """
-    labels = _shifted(seasons, -1, "coalesce(points, 0) AS label", *beside_label)
+    labels = _shifted(seasons, -1, "row_id", "coalesce(points, 0) AS label")
     return _join_lags(labels, seasons, columns, range(lookback))
 
 
 def latest_name_histories(
     seasons: DataFrame, columns: Sequence[str], lookback: int, last_season: int
 ) -> DataFrame:
-    """Unlabelled name-key histories that end at ``last_season``.
+    """Unlabelled name-key histories that end at ``last_season``, with that row's ``row_id``.
 
     Beyond one season, the key must also be present in the season before the history.
     """
-    at_end = F.col("season") == last_season
-    newest = [f"{name} AS {lagged(name, 0)}" for name in columns]
-    ends = seasons.where(at_end).selectExpr("name_key", "season", *newest)
-    if lookback > 1:
-        earlier = seasons.where(F.col("season") == last_season - lookback)
-        ends = ends.join(earlier.select("name_key"), "name_key", "left_semi")
+    newest = seasons.where(F.col("season") == last_season)
+    ends = _shifted(newest, 0, "row_id", *_as_lag(columns, 0))
+    if lookback == 1:
+        return ends
+    before = seasons.where(F.col("season") == last_season - lookback)
+    ends = ends.join(before.select("name_key").distinct(), "name_key", "left_semi")
     recent = seasons.where(F.col("season") > last_season - lookback)
     return _join_lags(ends, recent, columns, range(1, lookback))

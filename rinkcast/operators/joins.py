@@ -12,6 +12,10 @@ MAX_BROADCAST_BYTES = 128 << 20
 
 # A key with more rows than this is divided into parts of about this size.
 ROWS_PER_SALT = 5_000
+MULTIPLYING_ROWS_PER_SALT = 4
+
+# More parts than this would only repeat lookup rows within the same tasks.
+_MAX_SALTS = 100_000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -39,22 +43,32 @@ def join_null_safe(
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Sequence[str | Column]
+    rows: DataFrame,
+    *lookups: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str | Column],
+    multiplying: bool = False,
 ) -> DataFrame:
-    """An inner ``join_null_safe`` that divides each hot key of ``rows`` by the hash of ``spread``.
+    """Inner ``join_null_safe``s that divide each hot key of ``rows`` by the hash of ``spread``.
 
-    Adaptive execution goes by compressed size and so overlooks piles of near copies. Here the keys
-    are counted instead, and only the hot ones' ``lookup`` rows are repeated, once per part.
+    Adaptive execution goes by compressed input size. It overlooks piles of near copies, and keys
+    that are ``multiplying`` because they repeat on all sides. Here the keys are counted instead,
+    and only the hot ones' lookup rows are repeated, once per part.
     """
-    n_salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
+    part_size = MULTIPLYING_ROWS_PER_SALT if multiplying else ROWS_PER_SALT
+    n_salts = F.least(F.ceil(F.count("*") / part_size), F.lit(_MAX_SALTS)).alias("_salts")
     hot = broadcast_if_small(rows.groupBy(*keys).agg(n_salts).where("_salts > 1"))
-    if hot.isEmpty():
-        return join_null_safe(rows, lookup, keys)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
 
-    parts = F.coalesce("_salts", F.lit(1))
-    divided = salted(rows, F.pmod(F.xxhash64(*spread), parts))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return join_null_safe(divided, repeated, [*keys, "_salt"]).drop("_salt")
+    matched = list(keys)
+    if not hot.isEmpty():
+        parts = F.coalesce("_salts", F.lit(1))
+        rows = salted(rows, F.pmod(F.xxhash64(*spread), parts))
+        lookups = [salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1))) for lookup in lookups]
+        matched.append("_salt")
+    for lookup in lookups:
+        # A broadcast would leave a multiplying key's rows in the task that happens to read them.
+        rows = join_null_safe(rows, lookup.hint("merge") if multiplying else lookup, matched)
+    return rows.drop("_salt")

@@ -78,7 +78,7 @@ def discrepancies(pivoted: DataFrame, box: DataFrame, weights: Mapping[str, floa
         .where("stats_value != box_value")
     )
     players = differing.join(stats_rows, ["link", "stats"])
-    return join_salted(box_rows, players, ["link", "box"], spread=LINE_KEY).selectExpr(
+    return join_salted(box_rows, players, keys=["link", "box"], spread=LINE_KEY).selectExpr(
         "player_id",
         "link.season",
         *LINE_KEY,

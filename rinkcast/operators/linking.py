@@ -36,7 +36,7 @@ def link_pairs(pivoted: DataFrame, box: DataFrame) -> DataFrame:
     return join_salted(
         fingerprint_box(box).withColumnsRenamed({"team": "box_team", "pos": "box_pos"}),
         fingerprint_stats(pivoted).withColumnsRenamed({"team": "stats_team", "pos": "stats_pos"}),
-        FINGERPRINT,
+        keys=FINGERPRINT,
         spread=LINE_KEY,
     )
 
@@ -60,7 +60,7 @@ def _one_sided(seen: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def _rows_of(sides: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    return join_salted(sides, fingerprints, FINGERPRINT, spread=["player_id", *LINE_KEY])
+    return join_salted(sides, fingerprints, keys=FINGERPRINT, spread=["player_id", *LINE_KEY])
 
 
 def unlinked(sides: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from rinkcast.functions.metrics import is_season_total
 from rinkcast.functions.scoring import weighted_sum
 from rinkcast.functions.text import name_key, remap
 from rinkcast.operators.components import connected_components
-from rinkcast.operators.joins import join_null_safe
+from rinkcast.operators.joins import join_null_safe, join_salted
 from rinkcast.operators.ranking import top_per_group
 from rinkcast.operators.rows import Checked, first_missing, stack
 from rinkcast.schemas import BOX_COUNTS, BOX_LABELS, METRIC_CATEGORIES, PLAYER_SEASON_COLUMNS
@@ -25,9 +25,10 @@ COUNT_COLUMNS = (*BOX_COUNTS, *FACEOFFS)
 _PAIR_KEY = ["name_key", "season"]
 
 
-def _with_name_key(rows: DataFrame) -> DataFrame:
+def _keyed(rows: DataFrame) -> DataFrame:
     team = remap(F.col("team"), NAME_KEY_ALIASES)
-    return rows.withColumns({"team": team, "name_key": name_key(F.col("player_name"), team)})
+    keyed = rows.withColumns({"team": team, "name_key": name_key(F.col("player_name"), team)})
+    return keyed.dropna(subset="name_key")
 
 
 def keyless_rows(stats: DataFrame, box: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def _terms(weights: Mapping[str, float]) -> dict[str, float]:
 
 def _distinct_totals(slim: DataFrame, *carried: str) -> DataFrame:
     return (
-        _with_name_key(slim.where(is_season_total()))
+        _keyed(slim.where(is_season_total()))
         .groupBy("name_key", *PLAYER_SEASON_COLUMNS, "digest")
         .agg(
             *(F.first(METRIC_CATEGORIES[name]).try_cast("long").alias(name) for name in FACEOFFS),
@@ -61,7 +62,7 @@ def _distinct_totals(slim: DataFrame, *carried: str) -> DataFrame:
 
 
 def _distinct_lines(box: DataFrame) -> DataFrame:
-    return _with_name_key(box).selectExpr(*_PAIR_KEY, *BOX_LABELS, *BOX_COUNTS).distinct()
+    return _keyed(box).selectExpr(*_PAIR_KEY, *BOX_LABELS, *BOX_COUNTS).distinct()
 
 
 def score_seasons_by_name(
@@ -73,8 +74,8 @@ def score_seasons_by_name(
     Faceoffs are cut to whole numbers, and a pair with a null in a weighted column is rejected.
     Accepted ones keep the ``carried`` columns.
     """
-    # Spark takes any array for tiny, and must not broadcast carried metrics.
-    pairs = _distinct_totals(slim, *carried).hint("merge").join(_distinct_lines(box), _PAIR_KEY)
+    totals, lines = _distinct_totals(slim, *carried), materialize(_distinct_lines(box))
+    pairs = join_salted(lines, totals, keys=_PAIR_KEY, spread=lines.columns, multiplying=True)
     terms = _terms(weights)
     scored = pairs.withColumns(
         {"points": F.round(weighted_sum(pairs, terms.items()), 2), "reason": first_missing(terms)}
@@ -90,8 +91,7 @@ def count_scored_pairs(slim: DataFrame, box: DataFrame, weights: Mapping[str, fl
         return side.dropna(subset=[name for name in _terms(weights) if name in side.columns])
 
     partners = scorable(_distinct_lines(box)).groupBy(_PAIR_KEY).agg(F.count("*").alias("n_pairs"))
-    totals = scorable(_distinct_totals(slim)).dropna(subset="name_key")
-    return join_null_safe(totals, partners, _PAIR_KEY)
+    return join_null_safe(scorable(_distinct_totals(slim)), partners, _PAIR_KEY)
 
 
 def repeated_keys(pair_counts: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def repeated_keys(pair_counts: DataFrame) -> DataFrame:
 
 def cluster_identities(stats: DataFrame) -> DataFrame:
     """Group player ids that shared name keys connect, directly or through any chain."""
-    uses = materialize(_with_name_key(stats).select("player_id", "name_key").dropna().distinct())
+    uses = materialize(_keyed(stats).select("player_id", "name_key").distinct())
     # Tying each user of a key to its smallest one connects them all without listing all pairs.
     owners = uses.groupBy("name_key").agg(F.min("player_id").alias("owner"))
     ties = materialize(join_null_safe(uses, owners, ["name_key"]).select("player_id", "owner"))

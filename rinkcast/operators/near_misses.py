@@ -97,7 +97,7 @@ def near_misses(
         .distinct()
     )
     proposed = close.join(stats_rows, "stats")
-    return join_salted(box_rows, proposed, ["box"], spread=LINE_KEY).select(
+    return join_salted(box_rows, proposed, keys=["box"], spread=LINE_KEY).select(
         "stats.season",
         "player_id",
         "stats_name",

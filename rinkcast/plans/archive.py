@@ -1,4 +1,4 @@
-"""The lazy tables that most jobs start from."""
+"""The tables that most jobs start from."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,7 +19,7 @@ from rinkcast.sources.tables import read_table
 class Archive:
     """Both providers' typed rows and what follows from them for the finished seasons.
 
-    Nothing here is computed or cached: Catalyst reads only what a job ends up using.
+    Each is planned when first asked for, and Catalyst reads only what a job ends up using.
     """
 
     all_stats: DataFrame

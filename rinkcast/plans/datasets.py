@@ -102,14 +102,13 @@ def summary_dataset(archive: Archive) -> Dataset:
 
 def _coded_seasons(archive: Archive, folder: str) -> tuple[DataFrame, list[str]]:
     """The name-keyed season table with a ``vector`` of ordinal codes, and the coded columns."""
-    # A key may repeat within a season, so examples are told apart by the rows that they combine.
-    table = materialize(archive.scored_by_name.accepted.selectExpr("*", "xxhash64(*) AS row_id"))
+    table = materialize(histories.with_row_id(archive.scored_by_name.accepted))
     seasons = spread_arrays(table, {"metrics": METRICS})
     training = seasons.where(in_seasons(archive.settings.training_seasons))
     book = CodeBook.fit(training, name_keys.TEXT_COLUMNS, (*BOX_COUNTS, *METRICS)).save(folder)
     kept = ["name_key", "season", "points", "row_id"]
     coded = book.encode(seasons, kept).selectExpr(*kept, "CAST(codes AS array<double>) AS vector")
-    return materialize(coded), book.columns
+    return working_table(coded), book.columns
 
 
 def name_key_datasets(archive: Archive, folder: str) -> Mapping[int, Dataset]:
@@ -125,7 +124,7 @@ def name_key_datasets(archive: Archive, folder: str) -> Mapping[int, Dataset]:
         lags = range(lookback)
         values = F.concat(*(lagged("vector", lag) for lag in lags)).alias("features")
         identity = example_id("row_id", *(lagged("row_id", lag) for lag in lags))
-        known = histories.labelled_name_histories(coded, ["vector", "row_id"], lookback, "row_id")
+        known = histories.labelled_name_histories(coded, ["vector", "row_id"], lookback)
         latest = histories.latest_name_histories(coded, ["vector"], lookback, last_season)
         return Dataset(
             features.feature_names(columns, lookback),

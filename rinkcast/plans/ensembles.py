@@ -55,7 +55,7 @@ def member_rankings(spark: SparkSession, data_dir: str, settings: Settings = DEF
     rows = _predictions(spark, data_dir).select(*file, "player_id", "prediction")
     labels = Archive.read(spark, data_dir, settings).directory.drop("last_season")
     spread = [*rows.columns, F.spark_partition_id()]
-    labelled = join_salted(rows, labels, ["player_id"], spread)
+    labelled = join_salted(rows, labels, keys=["player_id"], spread=spread)
     ranked = with_place_among_copies(labelled, [F.desc_nulls_last("prediction"), "player_id"], file)
     return ranked.select(*file, "place", "player_id", "display_name", "prediction")
 

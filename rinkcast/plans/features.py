@@ -22,7 +22,7 @@ from rinkcast.operators.rows import stack
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import PlayerPanel
 from rinkcast.schemas import METRICS
-from rinkcast.session import job_folder, materialize, run_together
+from rinkcast.session import job_folder, materialize, run_together, working_table
 from rinkcast.settings import DEFAULTS, LOOKBACKS, Settings
 from rinkcast.sources.store import read_stored, replace_table
 from rinkcast.sources.tables import read_table
@@ -87,16 +87,16 @@ def inference_sets(
 
 
 def _store_name_histories(
-    archive: Archive, seasons: range, folder: str, combine: Callable[..., DataFrame]
+    archive: Archive, folder: str, combine: Callable[..., DataFrame]
 ) -> DataFrame:
     """Write each lookback's name-keyed histories at full width; return all with their summary."""
     spark = archive.stats.sparkSession
-    table = materialize(archive.scored_by_name.accepted.where(in_seasons(seasons)))
+    table = working_table(histories.with_row_id(archive.scored_by_name.accepted))
     columns = [*name_keys.TEXT_COLUMNS, *name_keys.COUNT_COLUMNS, "metrics"]
 
     def store(lookback: int) -> DataFrame:
         lags, path = range(lookback), f"{folder}/lookback_{lookback}"
-        rows = combine(table, columns, lookback)
+        rows = combine(table, columns, lookback).drop("row_id")
         layout = {lagged("metrics", lag): [lagged(name, lag) for name in METRICS] for lag in lags}
         replace_table(spread_arrays(rows, layout), path)
         stored = read_stored(spark, path, rows.drop(*layout).schema)
@@ -120,7 +120,6 @@ def training_sets_by_name(
     """
     rows = _store_name_histories(
         Archive.read(spark, data_dir, settings),
-        settings.seasons,
         f"{job_folder(spark, output_dir)}/training_sets_by_name",
         histories.labelled_name_histories,
     )
@@ -134,9 +133,9 @@ def inference_sets_by_name(
 
     Stores each lookback's table with the features of its training table.
     """
+    recent = settings.since(settings.last_season - histories.MAX_LOOKBACK)
     rows = _store_name_histories(
-        Archive.read(spark, data_dir, settings),
-        settings.seasons[-histories.MAX_LOOKBACK - 1 :],
+        Archive.read(spark, data_dir, recent),
         f"{job_folder(spark, output_dir)}/inference_sets_by_name",
         partial(histories.latest_name_histories, last_season=settings.last_season),
     )

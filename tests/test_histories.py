@@ -1,4 +1,7 @@
+from itertools import product
+
 import pytest
+from pyspark.sql import functions as F
 
 from rinkcast.operators import histories, projections
 from tests.support import assert_rows
@@ -17,7 +20,7 @@ _SCHEMA = "player_id bigint, season int, games_played int, points double"
 
 def _season_table(spark, rows):
     labels = "'Al' AS player_name", "'KRV' AS team", "'C' AS pos", "string(player_id) AS name_key"
-    return spark.createDataFrame(rows, _SCHEMA).selectExpr("*", *labels)
+    return histories.with_row_id(spark.createDataFrame(rows, _SCHEMA).selectExpr("*", *labels))
 
 
 @pytest.fixture
@@ -60,6 +63,14 @@ def test_longer_name_histories_need_one_more_season(seasons, lookback, keys):
     assert_rows(latest.select("name_key"), [(key,) for key in keys])
 
 
+def test_a_much_repeated_key_gives_every_combination_in_many_tasks(spark, many_partitions):
+    rows = [(1, year, 82, float(value)) for year in (2022, 2023, 2024) for value in range(30)]
+    combined = histories.labelled_name_histories(_season_table(spark, rows), ["points"], 2)
+    found = combined.select("label", "points_lag0", "points_lag1", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == list(product(range(30), repeat=3))
+    assert len({row[3] for row in found}) > 2
+
+
 def test_trailing_means_mark_short_histories_down(seasons):
     forecast = projections.trailing_mean_forecast(seasons, 2024)
     assert_rows(

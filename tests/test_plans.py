@@ -88,7 +88,7 @@ def test_salting_spreads_a_hot_key_and_keeps_every_pair(spark, many_partitions,
     monkeypatch.setattr("rinkcast.operators.joins.ROWS_PER_SALT", 20)
     rows = spark.range(900).select("id", F.expr("IF(id % 3 = 0, id, NULL) AS key"))
     lookup = spark.createDataFrame([(None, "a"), (None, "b"), (3, "c"), (4, "d")], ["key", "label"])
-    joined = join_salted(rows, lookup, ["key"], spread=["id"])
+    joined = join_salted(rows, lookup, keys=["key"], spread=["id"])
     assert_rows(joined, join_null_safe(rows, lookup, ["key"]).collect())
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 400
 
