@@ -18,7 +18,7 @@ MULTIPLYING_ROWS_PER_SALT = 4
 _MAX_SALTS = 100_000
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Store a join's side, measure it, and mark it for broadcast only if it is small.
 
     Spark can't foresee that a summary of a large table is small, and would shuffle the other side
@@ -26,7 +26,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     stored = materialize(rows)
     (size,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if size <= (max_bytes or MAX_BROADCAST_BYTES) else stored
 
 
 def join_null_safe(
