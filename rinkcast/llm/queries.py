@@ -4,6 +4,8 @@ The folder holds ``documents``, ``benchmark`` and ``labels``, each as ``<name>.p
 a job leaves go to ``output_dir``, or else to a new folder in the session's shared folder.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ from rinkcast.session import job_folder
 
 N_SHARDS = 24
 
+# The fixed results in plain DuckDB SQL, as an independent check of the Spark code.
+_SQL = files("rinkcast.llm") / "sql"
+CONTAMINATION_SQL = (_SQL / "contamination.sql").read_text("utf-8")
+NEAR_COPIES_SQL = (_SQL / "near_copies.sql").read_text("utf-8")
+EXACT_COPIES_SQL = (_SQL / "exact_copies.sql").read_text("utf-8")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the corpus's tables."""
