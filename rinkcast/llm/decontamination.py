@@ -161,7 +161,8 @@ def _with_findings(
         rows = docs.select("doc_id", text_key().alias("text_key"), found)
         return store(rows.where("found.n_hit > 0").distinct())
 
-    lists = [F.flatten(F.collect_list(f"found.{part}")).alias(part) for part in ("spans", "item_ids")]
+    parts = "spans", "item_ids"
+    lists = [F.flatten(F.collect_list(f"found.{part}")).alias(part) for part in parts]
     earlier = reduce(DataFrame.union, map(hits, others)).groupBy("doc_id", "text_key").agg(*lists)
     before = free_name(docs, "earlier")
     item_ids = F.concat(F.col(name)["item_ids"], F.coalesce(F.col(before)["item_ids"], F.array()))

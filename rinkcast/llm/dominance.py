@@ -24,7 +24,8 @@ def _dominant_company(others: np.ndarray, room: int) -> list[int] | None:
     if len(others) > 2 and others[:3].sum() <= room:
         return None
     # At most two fit. Pair each item with the largest earlier one that fits beside it.
-    partner = np.minimum(np.searchsorted(others, room - others, "right"), np.arange(len(others))) - 1
+    n_fitting = np.searchsorted(others, room - others, "right")
+    partner = np.minimum(n_fitting, np.arange(len(others))) - 1
     rivals = others[partner[(partner >= 0) & (others + others[partner] > largest)]]
     if not len(rivals):
         return [largest]
@@ -36,7 +37,7 @@ def _dominant_company(others: np.ndarray, room: int) -> list[int] | None:
 def reduce_instance(
     counts: Mapping[int, int], capacity: int
 ) -> tuple[list[tuple[tuple[int, ...], int]], dict[int, int]]:
-    """The sets of sizes that are fixed, each with its number of bins, and the counts that remain."""
+    """The sets of sizes that are fixed, each with its number of bins, and the counts left."""
     sizes = np.array(sorted(counts), np.int64)
     left = np.array([counts[size] for size in sizes], np.int64)
     fixed, n_fixed = [], -1

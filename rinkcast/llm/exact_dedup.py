@@ -43,7 +43,7 @@ class DigestIndex:
     def open(cls, spark: SparkSession, path: str, n_buckets: int | None = None) -> "DigestIndex":
         """Use the index in ``path``, from any session, or start one there.
 
-        A new index has ``n_buckets``, by default one per shuffle partition; an old one keeps its own.
+        A new one has ``n_buckets``, by default one per shuffle partition; an old one keeps its own.
         """
         wanted = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         (location,) = folders.matches(spark, f"{path}/buckets-*") or [f"{path}/buckets-{wanted}"]

@@ -112,7 +112,7 @@ def _word_counts(pairs: np.ndarray, n_before: np.ndarray) -> Iterator[list[np.nd
 
 
 def _build_shards(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total the trigrams, derive the lower orders, and send trigrams on by their first two words."""
+    """Total the trigrams, derive the lower orders, and pass trigrams on by their first words."""
     for shard, runs in groupby(each_run(batches), itemgetter("shard")):
         keys, counts = add_up(*concatenate(runs, 2))
         pairs, pair, n_before = np.unique(keys & _PAIR, return_inverse=True, return_counts=True)
@@ -201,7 +201,8 @@ class _Shard:
 
     def _pair_probability(self, pairs: np.ndarray, n_before: np.ndarray) -> np.ndarray:
         tables, first = self._tables, pairs >> WORD_BITS
-        own = (n_before - tables["pair_discounts"][np.minimum(n_before, 3)]) / tables["total"][first]
+        freed = tables["pair_discounts"][np.minimum(n_before, 3)]
+        own = (n_before - freed) / tables["total"][first]
         return own + tables["backoff"][first] * tables["unigram"][pairs & _WORD]
 
     def costs(self, keys: np.ndarray) -> np.ndarray:
@@ -277,7 +278,8 @@ class TrigramModel:
         context = trusted.sparkSession.sparkContext
         if n_shards is None:
             (size,) = store(trusted.agg(F.sum(F.octet_length("text")).alias("size"))).first()
-            n_shards = max((size or 0) // SHARD_TEXT_BYTES, min(4 * context.defaultParallelism, 256))
+            for_all_cores = min(4 * context.defaultParallelism, 256)
+            n_shards = max((size or 0) // SHARD_TEXT_BYTES, for_all_cores)
         partial_counts = trusted.select("text").mapInArrow(partial(_count_trigrams, n_shards), RUNS)
         build = partial(_build_shards, n_shards)
         runs = store(_in_groups(partial_counts, "shard").mapInArrow(build, RUNS))
@@ -291,7 +293,8 @@ class TrigramModel:
         loads = texts.sample(_LOAD_SAMPLE, seed=0).mapInArrow(count, "shard long, n long")
         shards, sampled = loads.groupBy("shard").sum("n").toArrow().columns
         replicas = np.ones(self.n_shards, np.int32)
-        replicas[shards.to_numpy()] = np.ceil(sampled.to_numpy() / _LOAD_SAMPLE / LOOKUPS_PER_REPLICA)
+        n_lookups = sampled.to_numpy() / _LOAD_SAMPLE
+        replicas[shards.to_numpy()] = np.ceil(n_lookups / LOOKUPS_PER_REPLICA)
         return replicas
 
     def _join(self, texts: DataFrame, replicas: np.ndarray) -> DataFrame:
@@ -321,5 +324,5 @@ class TrigramModel:
             "key",
             "n_rows",
             "n_trigrams div n_rows - 2 AS n_words",
-            f"exp(double(cost / n_rows) * {_COST_UNIT!r}D / (n_trigrams / n_rows - 1)) AS perplexity",
+            f"exp(double(cost / n_rows) * {_COST_UNIT}D / (n_trigrams / n_rows - 1)) AS perplexity",
         )

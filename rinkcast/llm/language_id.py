@@ -117,7 +117,8 @@ def _inverse_frequencies(examples: DataFrame, n_examples: int) -> np.ndarray:
 
 def _sparse_vectors(idf: np.ndarray, texts: pa.Array) -> pa.Array:
     features, weights, bounds, _ = _vectors(idf, texts)
-    return struct_column(features=list_column(features, bounds), weights=list_column(weights, bounds))
+    features, weights = list_column(features, bounds), list_column(weights, bounds)
+    return struct_column(features=features, weights=weights)
 
 
 def _cluster(n_centroids: int, sample: pa.Table) -> pa.Table:
@@ -127,7 +128,8 @@ def _cluster(n_centroids: int, sample: pa.Table) -> pa.Table:
     bounds = vectors.field("features").offsets.to_numpy()
     text, cluster = owners(bounds), np.minimum(np.arange(len(vectors)), n_centroids)
     for _ in range(_K_MEANS_STEPS):
-        cells = np.bincount(cluster[text] * N_FEATURES + features, weights, n_centroids * N_FEATURES)
+        cell = cluster[text] * N_FEATURES + features
+        cells = np.bincount(cell, weights, n_centroids * N_FEATURES)
         sums = cells[: n_centroids * N_FEATURES].reshape(n_centroids, N_FEATURES)
         sums = sums[sums.any(axis=1)]
         centroids = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
@@ -243,10 +245,13 @@ class LanguageModel:
         return self._with_verdict(docs, name).where(~F.col(name)["rejected"]).drop(name)
 
 
-def _calibrate(examples: DataFrame, languages: list[str], centroids: Broadcast) -> list[list[float]]:
+def _calibrate(
+    examples: DataFrame, languages: list[str], centroids: Broadcast
+) -> list[list[float]]:
     """Each language's floors, from the similarities of all examples that it rightly attracts."""
     found = examples.select("lang", _nearest_centroid(centroids).alias("found"))
-    right = found.select("lang", "found.*").where(F.lit(languages)[F.col("language")] == F.col("lang"))
+    predicted = F.lit(languages)[F.col("language")]
+    right = found.select("lang", "found.*").where(predicted == F.col("lang"))
     step = F.floor(F.col("similarity") * _SIMILARITY_STEPS)
     *cell, count = right.groupBy("language", "length_class", step).count().toArrow().columns
     histograms = np.zeros((len(languages), _N_LENGTH_CLASSES, _SIMILARITY_STEPS + 1))

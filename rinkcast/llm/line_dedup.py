@@ -47,7 +47,9 @@ def _split(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _class_keys(line: Column, length: Column, length_class: Column, edits: int) -> tuple[list, list]:
+def _class_keys(
+    line: Column, length: Column, length_class: Column, edits: int
+) -> tuple[list[Column], list[Column]]:
     """Keys of the substrings where a length class has its segments, and of the shifted ones.
 
     The first half of the segments is measured from the line's start and the rest from its end.
@@ -59,7 +61,8 @@ def _class_keys(line: Column, length: Column, length_class: Column, edits: int)
         start = number * size if from_start else length - (edits + 1 - number) * size
         reach = min(number, edits - number)
         for shift in range(-reach, reach + 1):
-            key = F.xxhash64(length_class, F.lit(number), F.substring(line, start + shift + 1, size))
+            substring = F.substring(line, start + shift + 1, size)
+            key = F.xxhash64(length_class, F.lit(number), substring)
             (shifted if shift else straight).append(key)
     return straight, shifted
 
@@ -212,7 +215,7 @@ def _without_repeats(docs: DataFrame, max_edits: int, name: str) -> DataFrame:
     losses = (
         find_repeated_lines(docs, max_edits)
         .groupBy("doc_id", "text_key")
-        .agg(F.sort_array(F.collect_list("line_no")).alias("lines"), F.count_if("near").alias("near"))
+        .agg(F.expr("sort_array(collect_list(line_no)) AS lines"), F.count_if("near").alias("near"))
     )
 
     def rest(lines: Column) -> Column:

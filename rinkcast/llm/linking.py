@@ -41,13 +41,15 @@ def shared_groups(members: DataFrame, worthwhile: Column | None = None) -> DataF
     They get the group's ``n_rows`` and ``total`` weight. The aggregate ``worthwhile`` can rule
     out further groups.
     """
-    members = members.withColumn("weight", F.greatest("weight", F.lit(BLOCK_BYTES // BLOCK_MEMBERS)))
+    least_weight = F.lit(BLOCK_BYTES // BLOCK_MEMBERS)
+    members = members.withColumn("weight", F.greatest("weight", least_weight))
     wanted = (F.count("*") > 1) & (F.lit(True) if worthwhile is None else worthwhile)
     groups = members.groupBy("group").agg(
         F.count("*").alias("n_rows"), F.sum("weight").alias("total"), wanted.alias("wanted")
     )
     groups = store(groups.where("wanted").drop("wanted"))
-    sized = with_group_values(members.select("group", "node", "weight"), groups, ["group"], ["node"])
+    members = members.select("group", "node", "weight")
+    sized = with_group_values(members, groups, ["group"], ["node"])
     return store(sized.where(F.isnotnull("n_rows")))
 
 
@@ -110,7 +112,7 @@ def _link_tiles(comparer: Comparer, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 
 def _compare(tiles: DataFrame, comparer: Comparer) -> DataFrame:
-    """For rows that are ``tracked`` or newly connected, the node ``to`` which ``root`` now leads."""
+    """For rows that are ``tracked`` or newly connected, the node ``to`` which ``root`` leads."""
     return store(
         tiles.repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "side", "root")
@@ -134,8 +136,9 @@ def _blocks_with_pivots(members: DataFrame) -> DataFrame:
 
 
 def _unsettled_groups(tracked: DataFrame) -> DataFrame:
-    """The groups with several components: the heaviest one, and the blocks outside and inside it."""
-    parts = tracked.groupBy("group", "root").agg(F.sum("weight").alias("part"), F.count("*").alias("n"))
+    """The groups with several components: the heaviest, and the blocks outside and inside it."""
+    sizes = F.sum("weight").alias("part"), F.count("*").alias("n")
+    parts = tracked.groupBy("group", "root").agg(*sizes)
     return (
         parts.groupBy("group")
         .agg(

@@ -29,7 +29,8 @@ def _families(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """Each node that band and signature tie to another, with its family as ``group``."""
     buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(0).alias("weight"))
     signatures = nodes.select("node", "signature")
-    tied = connected_components(link_groups(shared_groups(buckets), signatures, minhash.by_signature))
+    links = link_groups(shared_groups(buckets), signatures, minhash.by_signature)
+    tied = connected_components(links)
     ends = F.explode(F.array("node", "parent")).alias("node")
     return tied.select(F.col("parent").alias("group"), ends).distinct()
 
@@ -58,13 +59,14 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     filled = rows.where("n_shingles > 0")
 
     precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key", "row")
-    sets = filled.groupBy("digest").agg(F.min(precedence).alias("first"), F.count("*").alias("n_rows"))
+    n_rows = F.count("*").alias("n_rows")
+    sets = filled.groupBy("digest").agg(F.min(precedence).alias("first"), n_rows)
     sets = store(sets.withColumn("node", F.col("first.row")))
     nodes = store(filled.withColumnRenamed("row", "node").join(sets, "node", "left_semi"))
 
     rooted = sets.join(_confirmed_components(docs, nodes, minhash), "node", "left")
     rooted = store(rooted.withColumn("root", F.coalesce("parent", "node")))
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("n_rows"))
+    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"), n_rows)
     sizes = rooted.select("digest", "root", F.col("n_rows").alias("n_copies"))
     led = with_group_values(sizes, store(leaders), ["root"], ["digest"])
     led = store(led.select("digest", F.col("n_copies").alias("n_rows"), "leader"))

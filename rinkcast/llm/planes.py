@@ -12,7 +12,9 @@ import zstandard
 BYTE_PLANES, BIT_PLANES = 8, 1
 
 
-def compress_planes(values: np.ndarray, plane_bits: int = BYTE_PLANES, level: int = 3) -> list[bytes]:
+def compress_planes(
+    values: np.ndarray, plane_bits: int = BYTE_PLANES, level: int = 3
+) -> list[bytes]:
     """A checksummed zstandard frame per plane, from the lowest to the highest that isn't zero."""
     values = np.ascontiguousarray(values, values.dtype.newbyteorder("<"))
     by_byte = values.view(np.uint8).reshape(len(values), values.itemsize).T

@@ -55,7 +55,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of near equal bytes that keep equal texts together."""
     return assign_shards(read_corpus_table(spark, data_dir), n_shards=N_SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(null) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(null) grown_shard"
     )
 
 
@@ -105,7 +105,7 @@ def token_output(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def exact_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load all documents into the digest index, in two commits, and say which copy of each stays."""
+    """Load all documents into the digest index, in two commits, and say which copies stay."""
     index = DigestIndex.open(spark, f"{job_folder(spark, output_dir)}/digest_index")
     found = find_exact_copies(read_corpus_table(spark, data_dir), index, n_batches=2)
     sha256 = F.lower(F.hex("digest")).alias("text_sha256")

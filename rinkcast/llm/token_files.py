@@ -127,7 +127,8 @@ def read_chunk_index(spark: SparkSession, path: str) -> DataFrame:
 def _fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decode chunks, and divide each one's ids among its documents."""
     for batch in batches:
-        for chunk, documents in zip(batch.drop_columns("documents").to_pylist(), batch["documents"]):
+        chunks = batch.drop_columns("documents").to_pylist()
+        for chunk, documents in zip(chunks, batch["documents"]):
             ids = decompress_planes(chunk["planes"], chunk["n_ids"], ID_TYPE, chunk["plane_bits"])
             doc_ids, starts, n_tokens = documents.values.flatten()
             bounds = np.append(np.maximum(starts.to_numpy() - chunk["part_start"], 0), len(ids))

@@ -76,7 +76,8 @@ def test_spans_are_cut_from_the_original_spelling(spark):
 
 def test_colliding_hashes_are_told_apart(monkeypatch):
     monkeypatch.setattr(decontamination.Words, "hashes", lambda own: np.zeros(len(own.ends), "u8"))
-    index = decontamination._build_index(pa.table({"item_id": ["1", "2"], "text": ["a b", "c d"]}), 2)
+    items = pa.table({"item_id": ["1", "2"], "text": ["a b", "c d"]})
+    index = decontamination._build_index(items, 2)
     span = pa.struct({"first_word": pa.int64(), "n_words": pa.int64()})
     (found,) = decontamination._scan(index, pa.array(["a c d b"]), pa.array([[]], pa.list_(span)))
     assert (found["n_hit"].as_py(), found["item_ids"].as_py()) == (2, ["2"])

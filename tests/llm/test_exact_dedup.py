@@ -26,7 +26,7 @@ CASES = [
 
 
 def verdicts(docs, index, n_batches=1):
-    return find_exact_copies(docs, index, n_batches).select("doc_id", "keep_id", "group_size", "kept")
+    return find_exact_copies(docs, index, n_batches).drop("text_key", "digest")
 
 
 def test_odd_rows_in_batches_and_once_more_as_a_filter(spark, tmp_path):

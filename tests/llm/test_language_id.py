@@ -52,7 +52,8 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, model):
 
 def test_without_examples_nothing_with_a_letter_is_rejected(spark):
     docs = documents(spark, [(1, "text", None), (2, None, "aa")], lang=True)
-    assert_rows(LanguageModel.fit(docs).predict(docs), [(1, "und", 0.0, False), (2, "und", 0.0, True)])
+    found = LanguageModel.fit(docs).predict(docs)
+    assert_rows(found, [(1, "und", 0.0, False), (2, "und", 0.0, True)])
 
 
 def test_more_centroids_than_can_be_broadcast_are_refused(spark):

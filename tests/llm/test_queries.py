@@ -69,7 +69,8 @@ def test_perplexity_catches_junk_rather_than_other_untrusted_text(ask):
 
 def write_tables(spark, folder, rows, items):
     documents(spark, rows, lang=True).write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
