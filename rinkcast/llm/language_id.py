@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkcast.functions.sql_text import constant
 from rinkcast.llm.arrays import (
     code_points,
     flat_bytes,
@@ -217,8 +218,9 @@ class LanguageModel:
     def _with_verdict(self, docs: DataFrame, name: str) -> DataFrame:
         if self.languages:
             docs, found = docs.withColumn(name, _nearest_centroid(self.centroids)), F.col(name)
-            language, score = F.lit(self.languages)[found["language"]], found["similarity"]
-            floor = F.lit(self.floors)[found["language"]][found["length_class"]]
+            language, score = F.get(F.lit(self.languages), found["language"]), found["similarity"]
+            floors = constant(self.floors, "array<array<double>>")
+            floor = F.get(F.get(floors, found["language"]), found["length_class"])
             rejected = (score < floor) | (score == 0)
         else:
             language, score, rejected = F.lit(None), F.lit(0.0), ~F.col("text").rlike(r"\p{L}")
@@ -250,7 +252,7 @@ def _calibrate(
 ) -> list[list[float]]:
     """Each language's floors, from the similarities of all examples that it rightly attracts."""
     found = examples.select("lang", _nearest_centroid(centroids).alias("found"))
-    predicted = F.lit(languages)[F.col("language")]
+    predicted = F.get(F.lit(languages), "language")
     right = found.select("lang", "found.*").where(predicted == F.col("lang"))
     step = F.floor(F.col("similarity") * _SIMILARITY_STEPS)
     *cell, count = right.groupBy("language", "length_class", step).count().toArrow().columns
