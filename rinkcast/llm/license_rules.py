@@ -20,6 +20,7 @@ CUES = (
 )
 
 _VERSION = r" (?:as published by the free software foundation )?(?:either )?(?:version |v ?)?"
+_MEANT_AS_LICENSE = r"(?: license|(?= $| or | and )|(?<=identifier ...)(?! 0 ))"
 _GNU = r"(?:gnu )?"
 _CREATIVE_COMMONS = r"(?:cc by|creative commons (?:license )?(?:attribution|by))"
 _CC_TERMS = {
@@ -65,10 +66,10 @@ def _creative_commons_names() -> dict[str, str]:
 # How a notice names each licence.
 NAMES = {
     "Apache-2.0": rf"apache(?: software)?(?: license)?{_VERSION}2",
-    "MIT": r"(?:mit|expat)(?: license|(?= $)|(?= or )|(?= and ))",
+    "MIT": rf"(?:mit|expat){_MEANT_AS_LICENSE}",
     "BSD-3-Clause": r"(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
     "BSD-2-Clause": r"(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "ISC": r"isc(?: license|(?= $))",
+    "ISC": rf"isc{_MEANT_AS_LICENSE}",
     "BSL-1.0": rf"(?:boost software license|bsl){_VERSION}1 0",
     "MPL-2.0": rf"(?:mozilla public license|mpl){_VERSION}2",
     "EPL-2.0": rf"(?:eclipse public license|epl){_VERSION}2",
