@@ -51,7 +51,12 @@ def _forest(exported: dict, slots: Mapping[str, int]) -> ForestModel:
     nodes = [_node(node or {}, slots) for tree in trees for node in tree]
     features, thresholds, values = np.reshape(nodes, (-1, 3)).T
     sizes = np.array([len(tree) for tree in trees], np.int64)
-    return ForestModel(sizes, features.astype(np.int32), thresholds, values, np.zeros(0))
+    roots, own = sizes.cumsum() - sizes, np.arange(len(nodes))[:, None]
+    # Counted from 1, node n leads to 2n and 2n + 1. A walk ends where its next node doesn't exist.
+    children = 2 * own - roots.repeat(sizes)[:, None] + [1, 2]
+    exists = (children < sizes.cumsum().repeat(sizes)[:, None]) & (features >= 0)[:, None]
+    children = np.where(exists, children, own)
+    return ForestModel(roots, children, features.astype(np.int32), thresholds, values, np.zeros(0))
 
 
 def accepted_models(exported: DataFrame) -> DataFrame:

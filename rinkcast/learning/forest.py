@@ -2,13 +2,11 @@
 
 Spark ML fits one forest per job and shuffles a histogram per node from every partition. With all
 of hundreds of features as candidates, that is too slow for an ensemble of hundreds of forests.
-Here the binned examples form as few row groups as a task's memory allows, and the remaining cores
-divide the trees among them. As in PLANET (Panda et al., 2009):
+Here the binned examples form row groups of a bounded size, and the cores that are left over divide
+the trees among them. As in PLANET (Panda et al., 2009), one job grows one level of all trees of
+all forests: each row group counts its histograms, Spark adds them up, and the best splits return.
 
-* With several row groups, trees grow one level per job, from histograms summed over the groups.
-* With one, no histogram needs to move, and each task grows its share of the trees to the end.
-
-Both ways use every example and grow the same trees.
+The sums are exact, so the trees don't depend on the number of row groups, shards or cores.
 """
 
 import math
@@ -34,9 +32,8 @@ from rinkcast.learning.shards import (
     keyed_batch,
     pack,
     sum_by_key,
-    unpack,
 )
-from rinkcast.learning.trees import Split, Tree, best_split, grow, histogram
+from rinkcast.learning.trees import Split, Trees, best_split, histogram, route
 from rinkcast.session import materialize
 
 # How often a bootstrap sample holds an example is Poisson with mean 1; this is its distribution.
@@ -45,15 +42,20 @@ _POISSON = np.cumsum([1 / math.e / math.factorial(count) for count in range(12)]
 # An example's id and label.
 _BYTES_BESIDE_BINS = 16
 
+# Labels are rounded to whole steps of their range. Doubles add such numbers without any error up
+# to a total bootstrap weight of 2**33.
+_LABEL_STEPS = 1 << 20
+
 
 class ForestModel(NamedTuple):
-    """Trees of ``sizes`` nodes each, laid end to end, and each feature's share of the gains.
+    """The nodes of all trees, where each tree starts, and each feature's share of the gains.
 
-    Within a tree, node n counts from 1 and leads to 2n if its feature is at most its threshold,
-    else to 2n + 1. A walk ends at feature -1, or where the next node doesn't exist.
+    A node leads to its first child if its feature is at most its threshold, else to its second.
+    A walk ends at a node that leads to itself.
     """
 
-    sizes: np.ndarray
+    roots: np.ndarray
+    children: np.ndarray
     features: np.ndarray
     thresholds: np.ndarray
     values: np.ndarray
@@ -61,18 +63,15 @@ class ForestModel(NamedTuple):
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The mean of the trees for each row; 0 without trees."""
-        if not self.sizes.size:
+        if not self.roots.size:
             return np.zeros(len(features))
-        before = self.sizes.cumsum() - self.sizes - 1
-        rows = np.arange(len(features))[:, None]
-        nodes = np.ones((len(features), self.sizes.size), np.int64)
+        rows, nodes = np.arange(len(features))[:, None], np.tile(self.roots, (len(features), 1))
         while True:
-            at = before + nodes
-            onward = 2 * nodes + (features[rows, self.features[at]] > self.thresholds[at])
-            moves = (self.features[at] >= 0) & (onward <= self.sizes)
-            if not moves.any():
-                return self.values[at].mean(axis=1).clip(self.values.min(), self.values.max())
-            nodes = np.where(moves, onward, nodes)
+            goes_right = features[rows, self.features[nodes]] > self.thresholds[nodes]
+            onward = self.children.ravel()[2 * nodes + goes_right]
+            if (onward == nodes).all():
+                return self.values[nodes].mean(axis=1).clip(self.values.min(), self.values.max())
+            nodes = onward
 
 
 def _binned(shards: DataFrame, cuts: np.ndarray) -> DataFrame:
@@ -94,11 +93,14 @@ def _dealt(shards: DataFrame, n_groups: int, n_shares: int) -> DataFrame:
     return copies.repartitionById(n_groups * n_shares, "key")
 
 
-def _bootstrap(shard: Shard, draw: Draw, labels: LabelSummary, tree: int) -> np.ndarray:
-    """Each example's weight in a tree's sample, plus its weighted label as the imaginary part."""
-    weights = np.searchsorted(_POISSON, uniform(shard.ids, derive_seed(draw.seed, tree)))
-    stats = weights * (1 + 1j * labels.standardize(shard.labels))
-    return np.where(draw.holds_out(shard.ids), 0, stats).astype(np.complex64)
+def _label_step(labels: LabelSummary) -> float:
+    return (labels.highest - labels.lowest) / _LABEL_STEPS
+
+
+def _training_rows(shard: Shard, draw: Draw, labels: LabelSummary) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that a forest trains on, and for each 1 plus its label as the imaginary part."""
+    rows = np.flatnonzero(~draw.holds_out(shard.ids))
+    return rows, 1 + 1j * np.rint((shard.labels[rows] - labels.lowest) / (_label_step(labels) or 1))
 
 
 @dataclass(frozen=True)
@@ -113,75 +115,60 @@ class RandomForest(ArrayLearner):
     model_type = ForestModel
 
     def fit(self, data: TrainingData, draws: Sequence[Draw]) -> list[ForestModel]:
-        cuts, labels = data.feature_summary().quantiles, data.label_summaries(draws)
-        members = list(zip(draws, labels))
+        cuts, labels = data.feature_cuts(), data.label_summaries(draws)
         size = data.n_rows * (data.width + _BYTES_BESIDE_BINS)
         n_groups = min(size // self.max_task_bytes + 1, data.n_shards)
+        trees = Trees.stumps(np.repeat([summary.spread > 0 for summary in labels], self.n_trees))
         cores = data.shards.sparkSession.sparkContext.defaultParallelism
-        n_shares = min(math.ceil(cores / n_groups), self.n_trees)
-        tasks = _dealt(_binned(data.shards, cuts), n_groups, n_shares)
-        if n_groups == 1:
-            forests = self._grow_whole(tasks, n_shares, members)
-        else:
-            tasks = materialize(tasks)
-            forests = [self._grow_by_level(tasks, n_groups, n_shares, *own) for own in members]
-        return [self._assemble(trees, cuts, summary) for trees, summary in zip(forests, labels)]
-
-    def _grow_whole(
-        self, tasks: DataFrame, n_shares: int, members: Sequence[tuple[Draw, LabelSummary]]
-    ) -> list[list[Tree]]:
-        total = len(members) * self.n_trees
-
-        def grow_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if shard := Shard.joined(Shard.each(batches)):
-                share, grown = TaskContext.get().partitionId(), []
-                for number in range(share, total, n_shares):
-                    member, tree = divmod(number, self.n_trees)
-                    stats = _bootstrap(shard, *members[member], tree)
-                    grown.append(grow(shard.features, stats, self.max_depth, self.min_leaf))
-                yield keyed_batch(share, pack(map(np.stack, zip(*grown))))
-
-        trees = [Tree.empty(self.max_depth)] * total
-        for share, payload in tasks.mapInArrow(grow_share, KEYED_SCHEMA).collect():
-            trees[share::n_shares] = map(Tree, *unpack(payload))
-        return [trees[start : start + self.n_trees] for start in range(0, total, self.n_trees)]
-
-    def _grow_by_level(
-        self, tasks: DataFrame, n_groups: int, n_shares: int, draw: Draw, labels: LabelSummary
-    ) -> list[Tree]:
-        def count(shard: Shard, growing: list[tuple[tuple, list[int]]]) -> Keyed:
-            share = TaskContext.get().partitionId() // n_groups
-            for tree in range(share, self.n_trees, n_shares):
-                arrays, nodes = growing[tree]
-                stats = _bootstrap(shard, draw, labels, tree)
-                rows = np.flatnonzero(stats.real)
-                reached = Tree(*arrays).route(shard.features, rows)
-                for node in np.intersect1d(nodes, reached).astype(int):
-                    totals = histogram(shard.features, rows[reached == node], stats)
-                    yield node * self.n_trees + tree, totals
-
-        trees = [Tree.empty(self.max_depth) for _ in range(self.n_trees)]
-        open_nodes = [[1] for _ in trees]
+        n_shares = min(math.ceil(cores / n_groups), len(trees.tree))
+        tasks = materialize(_dealt(_binned(data.shards, cuts), n_groups, n_shares))
+        count = partial(self._histograms, list(zip(draws, labels)), n_groups, n_shares)
         choose = partial(best_split, min_leaf=self.min_leaf)
-        while any(open_nodes):
-            growing = list(zip(map(tuple, trees), open_nodes))
-            splits = sum_by_key(tasks, n_groups, count, growing, choose)
-            open_nodes = [[] for _ in trees]
-            for key, split in splits.items():
-                node, tree = divmod(key, self.n_trees)
-                open_nodes[tree] += trees[tree].apply_split(node, Split(*split), self.min_leaf)
-        return trees
-
-    @staticmethod
-    def _assemble(trees: Sequence[Tree], cuts: np.ndarray, labels: LabelSummary) -> ForestModel:
-        nodes = Tree(*(np.stack(arrays)[:, 1:].ravel() for arrays in zip(*trees)))
+        for _ in range(self.max_depth):
+            if not trees.growing.any():
+                break
+            shape = trees.features, trees.last_bins, trees.left, trees.growing
+            nodes, splits = zip(*sorted(sum_by_key(tasks, n_groups, count, shape, choose).items()))
+            trees = trees.split(np.array(nodes), Split(*np.transpose(splits)), self.min_leaf)
+        return [self._assemble(trees, at, cuts, summary) for at, summary in enumerate(labels)]
+
+    def _histograms(
+        self,
+        members: Sequence[tuple[Draw, LabelSummary]],
+        n_groups: int,
+        n_shares: int,
+        shard: Shard,
+        shape: tuple[np.ndarray, ...],
+    ) -> Keyed:
+        """This row group's histogram of every growing node in this task's share of the trees."""
+        share, (*splits, growing) = TaskContext.get().partitionId() // n_groups, shape
+        for member, (draw, labels) in enumerate(members):
+            known, units = _training_rows(shard, draw, labels)
+            for tree in range((share - member * self.n_trees) % n_shares, self.n_trees, n_shares):
+                chances = uniform(shard.ids[known], derive_seed(draw.seed, tree))
+                weights = np.searchsorted(_POISSON, chances)
+                rows, stats = known[weights > 0], (weights * units)[weights > 0]
+                reached = route(*splits, member * self.n_trees + tree, shard.features, rows)
+                order = np.argsort(reached, kind="stable")
+                nodes, starts = np.unique(reached[order], return_index=True)
+                for node, own in zip(nodes.tolist(), np.split(order, starts[1:])):
+                    if growing[node]:
+                        yield node, histogram(shard.features, rows[own], stats[own])
+
+    def _assemble(
+        self, trees: Trees, member: int, cuts: np.ndarray, labels: LabelSummary
+    ) -> ForestModel:
+        own = np.flatnonzero(trees.tree // self.n_trees == member)
+        nodes = Trees(*(column[own] for column in trees))
         splits = nodes.features >= 0
         gains = np.bincount(nodes.features[splits], nodes.gains[splits], cuts.shape[1])
+        left = np.searchsorted(own, nodes.left).astype(np.int32)
         # Training saw single precision, so all that it took for the cut itself must go left too.
-        cut = cuts[nodes.last_bins, nodes.features]
-        values = nodes.values.astype(np.float64) * labels.spread + labels.mean
+        cut = cuts[nodes.last_bins * splits, nodes.features]
+        values = labels.lowest + nodes.values * _label_step(labels)
         return ForestModel(
-            sizes=np.full(len(trees), nodes.features.size // len(trees)),
+            roots=np.arange(self.n_trees),
+            children=np.column_stack([left, left + splits]),
             features=nodes.features,
             thresholds=(cut.astype(np.float64) + np.nextafter(cut, np.float32(np.inf))) / 2,
             values=values.clip(labels.lowest, labels.highest),

@@ -1,7 +1,8 @@
 """Regression nets with one hidden layer, which Spark ML lacks.
 
-Training is local gradient descent with model averaging (McMahan et al., 2017): every shard
-improves the current weights on its own examples, and the results are averaged by row count.
+Every pass sums the loss and its gradient over all shards, and a quasi-Newton method takes one step
+on that sum. The shards are therefore only a layout: with any number of them the steps are the same,
+up to the rounding of doubles.
 """
 
 import math
@@ -13,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from rinkcast.functions.splits import Draw
+from rinkcast.learning.descent import minimise
 from rinkcast.learning.learner import ArrayLearner
 from rinkcast.learning.shards import (
     FeatureSummary,
@@ -23,12 +25,8 @@ from rinkcast.learning.shards import (
     sum_by_key,
 )
 
-_MOMENTUM = 0.9
 _INITIAL_SCALE = 0.1
 
-# Averaging costs a Spark job, so a small shard makes several passes to take this many steps.
-_MIN_LOCAL_STEPS = 30
-
 
 class NetModel(NamedTuple):
     """A layer of rectified linear units and their weighted sum."""
@@ -47,51 +45,42 @@ class NetModel(NamedTuple):
         return self.activations(features) @ self.output_weights + self.intercept
 
 
-def _input_scale(summary: FeatureSummary) -> np.ndarray:
-    return 1 / np.where(summary.spread > 0, summary.spread, np.inf)
-
-
 @dataclass(frozen=True)
 class NeuralNet(ArrayLearner):
-    """Minimises squared error on standardised inputs and labels.
+    """Minimises squared error on standardised inputs and labels, plus a penalty on the weights.
 
-    The ``penalty`` on squared weights grows with the root of the number of features and fades with
-    the number of examples. A net stops once averaging improves the penalised loss by less than
-    ``tolerance``. The scaling is folded into the fitted weights, so they apply to raw features.
+    The ``penalty`` grows with the root of the number of features and fades with the number of
+    examples; 0 leaves squared error alone. A net stops once ``patience`` steps together improve
+    the loss by less than the share ``tolerance``. The scaling is folded into the fitted weights,
+    so they apply to raw features.
     """
 
     hidden_units: int = 100
     max_passes: int = 1000
-    batch_rows: int = 64
-    learning_rate: float = 0.03
-    rate_decay: float = 0.7
     penalty: float = 5.0
-    tolerance: float = 0.01
+    tolerance: float = 0.04
+    patience: int = 4
 
     model_type = NetModel
 
     def fit(self, data: TrainingData, draws: Sequence[Draw]) -> list[NetModel]:
         summary, labels = data.feature_summary(), data.label_summaries(draws)
-        steps_per_pass = data.n_rows // (data.n_shards * self.batch_rows) + 1
-        passes = min(math.ceil(_MIN_LOCAL_STEPS / steps_per_pass), self.max_passes)
-
-        best = {at: self._initial(data.width, draw) for at, draw in enumerate(draws)}
-        best_loss = dict.fromkeys(best, math.inf)
-        training = {at: weights for at, weights in best.items() if labels[at].spread}
-        for step in range(self.max_passes // passes):
-            if not training:
-                break
-            task = partial(self._improve, summary, draws, labels, step, passes)
-            totals = sum_by_key(data.shards, data.n_shards, task, training)
-            for at, total in totals.items():
-                mean = total / labels[at].n_train
-                measured, loss = training.pop(at), mean[0]
-                if loss < best_loss[at] * (1 - self.tolerance):
-                    training[at] = mean[1:].astype(np.float32)
-                if loss < best_loss[at]:
-                    best[at], best_loss[at] = measured, loss
-        best |= training
-        return [self._unscaled(best[at], summary, labels[at]) for at in range(len(draws))]
+        fitted = [self._initial(data.width, draw) for draw in draws]
+        searches = {
+            at: minimise(weights, self.max_passes, self.tolerance, self.patience)
+            for at, weights in enumerate(fitted)
+            if labels[at].spread
+        }
+        trying = {at: next(search) for at, search in searches.items()}
+        task = partial(self._error_sums, summary, draws, labels)
+        while trying:
+            for at, sums in sum_by_key(data.shards, data.n_shards, task, trying).items():
+                measured = self._penalised(trying.pop(at), sums, labels[at].n_train)
+                try:
+                    trying[at] = searches[at].send(measured)
+                except StopIteration as finished:
+                    fitted[at] = finished.value
+        return [self._unscaled(weights, summary, own) for weights, own in zip(fitted, labels)]
 
     def _layers(self, weights: np.ndarray) -> NetModel:
         """Views of a flat weight vector as a net."""
@@ -101,66 +90,48 @@ class NeuralNet(ArrayLearner):
 
     def _initial(self, width: int, draw: Draw) -> np.ndarray:
         random = np.random.default_rng(draw.seed)
-        weights = np.zeros((width + 2) * self.hidden_units + 1, np.float32)
+        weights = np.zeros((width + 2) * self.hidden_units + 1)
         net = self._layers(weights)
         for layer in (net.hidden_weights, net.output_weights):
             layer[:] = random.normal(0, _INITIAL_SCALE / math.sqrt(len(layer)), layer.shape)
         return weights
 
-    def _improve(
+    def _error_sums(
         self,
         summary: FeatureSummary,
         draws: Sequence[Draw],
         labels: Sequence[LabelSummary],
-        step: int,
-        passes: int,
         shard: Shard,
-        training: dict[int, np.ndarray],
+        trying: dict[int, np.ndarray],
     ) -> Keyed:
-        """Per net, its loss on this shard followed by its new weights, both times the rows."""
-        inputs = ((shard.features - summary.mean) * _input_scale(summary)).astype(np.float32)
-        rate = self.learning_rate * self.rate_decay**step
-        for at, weights in training.items():
-            rows = np.flatnonzero(~draws[at].holds_out(shard.ids))
-            if not rows.size:
-                continue
-            targets = labels[at].standardize(shard.labels)
-            shrink = self.penalty * math.sqrt(inputs.shape[1]) / labels[at].n_train
-            net = self._layers(weights)
-            size = np.square(net.hidden_weights).sum() + np.square(net.output_weights).sum()
-            loss = np.square(net.predict(inputs) - targets)[rows].mean() + shrink * size
-
-            random = np.random.default_rng([draws[at].seed, step])
-            weights, velocity = weights.copy(), np.zeros_like(weights)
-            for _ in range(passes):
-                order = random.permutation(rows)
-                for batch in np.array_split(order, math.ceil(rows.size / self.batch_rows)):
-                    slope = self._gradient(weights, inputs[batch], targets[batch], shrink)
-                    velocity *= _MOMENTUM
-                    velocity -= rate / max(np.linalg.norm(slope), 1) * slope
-                    weights += velocity
-            yield at, np.append(loss, weights) * np.float32(rows.size)
-
-    def _gradient(
-        self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, shrink: float
-    ) -> np.ndarray:
-        net = self._layers(weights)
-        hidden = net.activations(inputs)
-        errors = (hidden @ net.output_weights + net.intercept - targets) / len(targets)
-        blame = np.outer(errors, net.output_weights) * (hidden > 0)
-        slopes = NetModel(
-            inputs.T @ blame + shrink * net.hidden_weights,
-            blame.sum(axis=0),
-            errors @ hidden + shrink * net.output_weights,
-            errors.sum(),
-        )
-        return np.concatenate(slopes, axis=None)
+        """Per net, half the squared error on its training rows here, followed by the gradient."""
+        standardized = summary.standardize(shard.features)
+        for at, weights in trying.items():
+            rows, net = ~draws[at].holds_out(shard.ids), self._layers(weights)
+            inputs = standardized[rows]
+            hidden = net.activations(inputs)
+            errors = hidden @ net.output_weights + net.intercept
+            errors -= labels[at].standardize(shard.labels[rows])
+            blame = np.outer(errors, net.output_weights) * (hidden > 0)
+            slopes = NetModel(inputs.T @ blame, blame.sum(axis=0), errors @ hidden, errors.sum())
+            yield at, np.concatenate([errors @ errors / 2, *slopes], axis=None)
+
+    def _penalised(
+        self, weights: np.ndarray, sums: np.ndarray, n_train: int
+    ) -> tuple[float, np.ndarray]:
+        """The loss per example and its gradient. Biases and the intercept are free."""
+        charged = weights.copy()
+        net = self._layers(charged)
+        net.hidden_bias[:] = net.intercept[:] = 0
+        strength = self.penalty * math.sqrt(len(net.hidden_weights))
+        loss, slope = sums[0] + strength * (charged @ charged) / 2, sums[1:] + strength * charged
+        return loss / n_train, slope / n_train
 
     def _unscaled(
         self, weights: np.ndarray, summary: FeatureSummary, labels: LabelSummary
     ) -> NetModel:
-        net = self._layers(weights.astype(np.float64))
-        hidden_weights = net.hidden_weights * _input_scale(summary)[:, None]
+        net = self._layers(weights)
+        hidden_weights = net.hidden_weights * summary.scale[:, None]
         return NetModel(
             hidden_weights,
             net.hidden_bias - summary.mean @ hidden_weights,

@@ -7,8 +7,10 @@ or histograms, and Spark adds those up. Only results of a model's own size leave
 import io
 import math
 import threading
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -21,8 +23,12 @@ from rinkcast.functions.splits import Draw, held_out_flags
 SHARD_BYTES = 64 << 20
 N_QUANTILES = 32
 
-# Beyond this many rows, the shards' number and size grow alike until they reach ``SHARD_BYTES``.
-_UNSPLIT_ROWS = 400
+# Shards only spread the work: no model depends on how many there are.
+_LEAST_SHARDS = 4
+
+# Quantiles are read from counts on a grid over the standardised values. Its cells are a fiftieth
+# of their distance from the mean wide, down to a three-thousandth of the standard deviation.
+_GRID_CELLS, _GRID_DENSITY, _GRID_CENTRE = 1536, 48, 1 / 64
 
 # Partial sums of one key that a task adds, and that may be fetched without a shuffle.
 _FAN_IN = 32
@@ -79,11 +85,19 @@ class Shard(NamedTuple):
 
 
 class FeatureSummary(NamedTuple):
-    """Per feature: its mean, its standard deviation (0 if constant) and a column of quantiles."""
+    """Per feature: its mean, and its standard deviation, which is 0 if it is constant."""
 
     mean: np.ndarray
     spread: np.ndarray
-    quantiles: np.ndarray
+
+    @property
+    def scale(self) -> np.ndarray:
+        """The factors that give unit variance, and 0 for constant features."""
+        return 1 / np.where(self.spread > 0, self.spread, np.inf)
+
+    def standardize(self, features: np.ndarray) -> np.ndarray:
+        """Features centred on their means, in units of their spreads."""
+        return (features - self.mean) * self.scale
 
 
 class LabelSummary(NamedTuple):
@@ -97,7 +111,7 @@ class LabelSummary(NamedTuple):
 
     def standardize(self, labels: np.ndarray) -> np.ndarray:
         """Labels centred on the mean, in units of the spread."""
-        return ((labels - self.mean) / (self.spread or math.inf)).astype(np.float32)
+        return (labels - self.mean) / (self.spread or math.inf)
 
 
 def _pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,20 +123,25 @@ def _pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield keyed_batch(0, pack(shard))
 
 
-def _add_up(payloads: Iterable[bytes]) -> np.ndarray:
-    return sum((unpack(payload)[0] for payload in payloads), np.float64(0))
+Producer = Callable[[Iterable[pa.RecordBatch]], Keyed]
+
 
+def _as_rows(produce: Producer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (keyed_batch(key, pack([array])) for key, array in produce(batches))
 
-def _merged(partials: DataFrame, finish: Callable[[np.ndarray], Any]) -> DataFrame:
-    """Add up each key's partial sums a few at a time."""
 
-    def merge(group: pa.Table) -> pa.Table:
-        total = finish(_add_up(group["payload"].to_pylist()))
-        label = group.select(["key", "part"]).slice(0, 1)
-        return label.append_column("payload", pa.array([pack([total])]))
+def _as_one_row(
+    produce: Producer, finish: Callable[[np.ndarray], Any], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    if results := [(key, finish(array)) for key, array in produce(batches)]:
+        yield keyed_batch(0, pack(map(np.array, zip(*results))))
 
-    groups = partials.withColumn("part", F.expr(f"part div {_FAN_IN}")).groupBy("key", "part")
-    return groups.applyInArrow(merge, "key bigint, part bigint, payload binary")
+
+def _added(batches: Iterable[pa.RecordBatch]) -> Keyed:
+    """The sum of each run of rows with one key."""
+    rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["payload"]))
+    for key, run in groupby(rows, itemgetter(0)):
+        yield key, sum(unpack(payload.as_py())[0] for _, payload in run)
 
 
 def sum_by_key(
@@ -132,36 +151,56 @@ def sum_by_key(
     shared: Any = None,
     finish: Callable[[np.ndarray], Any] | None = None,
 ) -> dict[int, np.ndarray]:
-    """Add up, key by key, the arrays that ``task`` yields for each partition of ``shards``.
+    """Add up, key by key, the arrays of one shape that ``task`` yields for each partition.
 
-    A key may come from ``n_parts`` consecutive partitions. Many partial sums are added in a tree
-    of shuffles, so that no group holds more than a few. ``shared`` is broadcast to the tasks, and
-    ``finish`` shrinks each total before it is fetched.
+    A key may come from ``n_parts`` consecutive partitions. Their sums meet in a tree of shuffles,
+    as deep as it takes for no task to add more than a few. ``shared`` is broadcast to the tasks,
+    and ``finish`` shrinks each total before it is fetched.
     """
     broadcast = shards.sparkSession.sparkContext.broadcast(shared)
 
-    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if shard := Shard.joined(Shard.each(batches)):
-            for key, array in task(shard, broadcast.value):
-                yield keyed_batch(key, pack([array]))
-
-    part = F.spark_partition_id() % n_parts
-    partials = shards.mapInArrow(compute, KEYED_SCHEMA).withColumn("part", part)
-    while n_parts > (_FAN_IN if finish else _FETCHED_PARTS):
-        partials, n_parts = _merged(partials, np.asarray), math.ceil(n_parts / _FAN_IN)
-    fetched = (_merged(partials, finish) if finish else partials).toArrow().to_pydict()
+    def compute(batches: Iterable[pa.RecordBatch]) -> Keyed:
+        shard = Shard.joined(Shard.each(batches))
+        return task(shard, broadcast.value) if shard else ()
+
+    rows, produce = shards, compute
+    while n_parts > (1 if finish else _FETCHED_PARTS):
+        part = F.floor(F.spark_partition_id() % n_parts / _FAN_IN)
+        n_ranges, n_parts = min(4 * n_parts, _FAN_IN), math.ceil(n_parts / _FAN_IN)
+        target = F.pmod(F.hash("key"), F.lit(n_ranges)) * n_parts + part
+        rows = rows.mapInArrow(partial(_as_rows, produce), KEYED_SCHEMA)
+        rows = rows.withColumn("target", target.cast("int"))
+        rows = rows.repartitionById(n_ranges * n_parts, "target").sortWithinPartitions("key")
+        produce = _added
+    report = partial(_as_one_row, produce, finish or np.asarray)
+    fetched, totals = rows.mapInArrow(report, KEYED_SCHEMA).toArrow(), {}
     broadcast.destroy()
-    payloads = defaultdict(list)
-    for key, payload in zip(fetched["key"], fetched["payload"]):
-        payloads[key].append(payload)
-    return {key: _add_up(parts) for key, parts in payloads.items()}
+    for payload in fetched["payload"]:
+        keys, arrays = unpack(payload.as_py())
+        for key, array in zip(keys.tolist(), arrays):
+            totals[key] = totals[key] + array if key in totals else array
+    return totals
+
 
+def _moments(shard: Shard, _: None) -> Keyed:
+    squares = np.einsum("ij,ij->j", shard.features, shard.features, dtype=np.float64)
+    yield 0, np.stack([shard.features.sum(axis=0, dtype=np.float64), squares])
 
-def _feature_sums(shard: Shard, _: None) -> Keyed:
-    values, count = shard.features, len(shard.ids)
-    cuts = np.sort(values, axis=0)[np.arange(1, N_QUANTILES) * count // N_QUANTILES]
-    squares = np.einsum("ij,ij->j", values, values, dtype=np.float64)
-    yield 0, np.vstack([values.sum(axis=0, dtype=np.float64), squares, cuts * np.float64(count)])
+
+def _grid_counts(summary: FeatureSummary, shard: Shard, _: None) -> Keyed:
+    counts = []
+    for values, mean, scale in zip(shard.features.T, summary.mean, summary.scale):
+        cells = np.ceil(np.arcsinh((values - mean) * scale / _GRID_CENTRE) * _GRID_DENSITY)
+        cells = (cells + _GRID_CELLS // 2).clip(0, _GRID_CELLS - 1).astype(int)
+        counts.append(np.bincount(cells, minlength=_GRID_CELLS))
+    yield 0, np.stack(counts)
+
+
+def _grid_quantiles(counts: np.ndarray) -> np.ndarray:
+    """The standardised upper edges of the cells that hold the quantiles."""
+    wanted = np.arange(1, N_QUANTILES) * counts[0].sum() // N_QUANTILES
+    cells = np.array([np.searchsorted(row, wanted, "right") for row in counts.cumsum(axis=1)]).T
+    return np.sinh((cells - _GRID_CELLS // 2) / _GRID_DENSITY) * _GRID_CENTRE
 
 
 class TrainingData:
@@ -171,15 +210,13 @@ class TrainingData:
     Spark rebuilds those that a lost executor held.
     """
 
-    def __init__(self, examples: DataFrame, width: int, shard_bytes: int = SHARD_BYTES) -> None:
+    def __init__(self, examples: DataFrame, width: int, n_shards: int | None = None) -> None:
         self.examples = examples
         self.width = width
         self._labels = examples.select("example_id", "label").persist()
         self.n_rows = self._labels.count()
-        self.n_shards = max(
-            math.ceil(self.n_rows * width * np.float32().itemsize / shard_bytes),
-            math.isqrt(self.n_rows // _UNSPLIT_ROWS) + 1,
-        )
+        size = self.n_rows * width * np.float32().itemsize
+        self.n_shards = n_shards or max(math.ceil(size / SHARD_BYTES), _LEAST_SHARDS)
         # Sharding and sorting by id makes a fit independent of how the examples were laid out.
         self.shards = (
             examples.select("example_id", F.col("features").cast("array<float>"), "label")
@@ -188,8 +225,8 @@ class TrainingData:
             .mapInArrow(_pack_partition, KEYED_SCHEMA)
             .persist()
         )
-        self._summary = None
-        self._lock = threading.Lock()
+        self._summary = self._cuts = None
+        self._lock = threading.RLock()
 
     def __enter__(self) -> "TrainingData":
         return self
@@ -199,19 +236,28 @@ class TrainingData:
         self._labels.unpersist()
 
     def feature_summary(self) -> FeatureSummary:
-        """Describe the features in one pass; labels play no part.
-
-        Every shard is a random sample, so the mean of their quantiles estimates the whole's.
-        """
+        """Describe the features in one pass; labels play no part."""
         with self._lock:
             if self._summary is None:
-                sums = sum_by_key(self.shards, self.n_shards, _feature_sums)
-                means = sums[0] / self.n_rows if sums else np.zeros((N_QUANTILES + 1, self.width))
-                variance = means[1] - means[0] ** 2
-                spread = np.sqrt(np.where(variance > 1e-12 * means[1], variance, 0.0))
-                self._summary = FeatureSummary(means[0], spread, means[2:].astype(np.float32))
+                sums = sum_by_key(self.shards, self.n_shards, _moments)
+                mean, square = sums[0] / self.n_rows if sums else np.zeros((2, self.width))
+                variance = square - mean**2
+                spread = np.sqrt(np.where(variance > 1e-12 * square, variance, 0.0))
+                # Single precision hides the last digits, which follow the order of the sums.
+                self._summary = FeatureSummary(*np.float32([mean, spread]).astype(np.float64))
             return self._summary
 
+    def feature_cuts(self) -> np.ndarray:
+        """A column per feature of the values that cut all examples into near equal bins."""
+        with self._lock:
+            if self._cuts is None:
+                summary = self.feature_summary()
+                count = partial(_grid_counts, summary)
+                found = sum_by_key(self.shards, self.n_shards, count, finish=_grid_quantiles)
+                edges = found.get(0, np.zeros((N_QUANTILES - 1, self.width)))
+                self._cuts = (summary.mean + edges * summary.spread).astype(np.float32)
+            return self._cuts
+
     def label_summaries(self, draws: Sequence[Draw]) -> list[LabelSummary]:
         """Describe each draw's training labels, all in one pass."""
         held_out = held_out_flags(draws)

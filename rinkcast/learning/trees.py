@@ -1,7 +1,7 @@
-"""The array arithmetic of one regression tree on binned features.
+"""The array arithmetic of regression trees on binned features.
 
-Nodes are numbered from 1, with 2n and 2n + 1 as the children of n. An example's bootstrap weight
-and weighted label travel as one complex number, so a single pass adds up both.
+An example's bootstrap weight and weighted label travel as one complex number, so a single pass
+adds up both. Both are whole numbers, which makes every sum exact in whatever order it is taken.
 """
 
 from typing import NamedTuple
@@ -11,12 +11,7 @@ import numpy as np
 from rinkcast.learning.shards import N_QUANTILES
 
 # Cells counted at a time, few enough to stay in the processor's cache.
-_CHUNK_CELLS = 1 << 16
-
-# Multiplied into a histogram's (weight, sum) pairs, these give the running totals over its bins.
-_RUNNING = np.tri(N_QUANTILES, dtype=np.float32).T
-_RUNNING_WEIGHT = np.kron(_RUNNING, np.float32([[1], [0]]))
-_RUNNING_SUM = np.kron(_RUNNING, np.float32([[0], [1]]))
+_CHUNK_CELLS = 1 << 15
 
 
 class Split(NamedTuple):
@@ -31,83 +26,85 @@ class Split(NamedTuple):
     total: float
 
 
-class Tree(NamedTuple):
-    """Per node: the feature split on (-1 for a leaf), the last bin that goes left, the mean
-    label, and the squared error that the split removes."""
+class Trees(NamedTuple):
+    """The nodes of many trees, roots first. Only nodes that exist take room, at any depth.
+
+    Per node: its tree, the feature split on (-1 for a leaf), the last bin that goes left, the left
+    child (the right one follows it; a leaf names itself), the mean label, the squared error that
+    the split removes, and whether the node is still to be split.
+    """
 
+    tree: np.ndarray
     features: np.ndarray
     last_bins: np.ndarray
+    left: np.ndarray
     values: np.ndarray
     gains: np.ndarray
+    growing: np.ndarray
+
+    @classmethod
+    def _leaves(cls, first: int, tree: np.ndarray, values: np.ndarray, growing: np.ndarray):
+        count = len(tree)
+        unsplit = np.full(count, -1, np.int32), np.full(count, N_QUANTILES, np.uint8)
+        own = np.arange(first, first + count, dtype=np.int32)
+        return cls(tree, *unsplit, own, values, np.zeros(count), growing)
 
     @classmethod
-    def empty(cls, depth: int) -> "Tree":
-        """A single leaf, with room to grow to ``depth``."""
-        size = 2 ** (depth + 1)
-        values, gains = np.zeros((2, size), np.float32)
-        return cls(np.full(size, -1, np.int32), np.zeros(size, np.uint8), values, gains)
-
-    def apply_split(self, node: int, split: Split, min_leaf: int) -> list[int]:
-        """Record a node's split and return the children that may split further."""
-        self.values[node] = split.total / max(split.weight, 1)
-        if not split.gain:
-            return []
-        self.gains[node], self.features[node], self.last_bins[node] = split[:3]
-        left, right = 2 * node, 2 * node + 1
-        weights = {left: split.left_weight, right: split.weight - split.left_weight}
-        self.values[left] = split.left_sum / weights[left]
-        self.values[right] = (split.total - split.left_sum) / weights[right]
-        has_room = 2 * left < len(self.values)
-        return [child for child, weight in weights.items() if has_room and weight >= 2 * min_leaf]
-
-    def route(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The leaf that each of ``rows`` reaches."""
-        nodes = np.ones(rows.size, np.int64)
-        while (inner := self.features[nodes] >= 0).any():
-            goes_right = bins[rows, self.features[nodes]] > self.last_bins[nodes]
-            nodes = np.where(inner, 2 * nodes + goes_right, nodes)
-        return nodes
+    def stumps(cls, growing: np.ndarray) -> "Trees":
+        """A lone root for each tree."""
+        return cls._leaves(0, np.arange(len(growing)), np.zeros(len(growing)), growing)
+
+    def split(self, nodes: np.ndarray, best: Split, min_leaf: int) -> "Trees":
+        """The trees one level deeper, from the growing nodes and the columns of their splits."""
+        grown = Trees(*(column.copy() for column in self))
+        grown.values[nodes], grown.growing[:] = best.total / best.weight, False
+        nodes, best = nodes[best.gain > 0], Split(*(column[best.gain > 0] for column in best))
+        grown.gains[nodes], grown.features[nodes], grown.last_bins[nodes] = best[:3]
+        grown.left[nodes] = len(self.tree) + 2 * np.arange(len(nodes))
+        weights = np.column_stack([best.left_weight, best.weight - best.left_weight]).ravel()
+        sums = np.column_stack([best.left_sum, best.total - best.left_sum]).ravel()
+        owners = self.tree[nodes].repeat(2)
+        children = self._leaves(len(self.tree), owners, sums / weights, weights >= 2 * min_leaf)
+        return Trees(*map(np.concatenate, zip(grown, children)))
+
+
+def route(
+    features: np.ndarray,
+    last_bins: np.ndarray,
+    left: np.ndarray,
+    root: int,
+    bins: np.ndarray,
+    rows: np.ndarray,
+) -> np.ndarray:
+    """The leaf that each of ``rows`` reaches from ``root``."""
+    nodes = np.full(rows.size, root)
+    while True:
+        onward = left[nodes] + (bins[rows, features[nodes]] > last_bins[nodes])
+        if (onward == nodes).all():
+            return nodes
+        nodes = onward
 
 
 def histogram(bins: np.ndarray, rows: np.ndarray, stats: np.ndarray) -> np.ndarray:
-    """The summed ``stats`` of ``rows`` per feature and bin."""
+    """The sums of ``stats``, one for each of ``rows``, per feature and bin."""
     width = bins.shape[1]
     offsets = np.arange(width) * N_QUANTILES
-    totals = np.zeros(width * N_QUANTILES, np.complex64)
+    totals = np.zeros(width * N_QUANTILES, np.complex128)
     step = _CHUNK_CELLS // width + 1
     for start in range(0, rows.size, step):
-        chunk = rows[start : start + step]
-        np.add.at(totals, (bins[chunk] + offsets).ravel(), stats[chunk].repeat(width))
+        chunk = slice(start, start + step)
+        np.add.at(totals, (bins[rows[chunk]] + offsets).ravel(), stats[chunk].repeat(width))
     return totals.reshape(width, N_QUANTILES)
 
 
 def best_split(totals: np.ndarray, min_leaf: int) -> Split:
-    """Of all features and bins of a histogram, the cut that removes the most squared error."""
-    pairs = totals.view(totals.real.dtype)
-    left_weight, left_sum = (pairs @ _RUNNING_WEIGHT).ravel(), (pairs @ _RUNNING_SUM).ravel()
+    """The cut that removes the most squared error; of equal ones, the lowest feature and bin."""
+    running = totals.cumsum(axis=1).ravel()
+    left_weight, left_sum = running.real, running.imag
     weight, total = left_weight[-1], left_sum[-1]
-    mean = total / max(weight, 1)
     balance = left_weight * (weight - left_weight)
     balance[balance < min_leaf * max(weight - min_leaf, min_leaf)] = np.inf
-    merit = np.square(left_sum - left_weight * mean) / balance
+    merit = np.square(left_sum - left_weight * (total / weight)) / balance
     cell = merit.argmax()
-    # What is left of a gain among equal labels is float noise.
-    gain = merit[cell] * weight if merit[cell] > 1e-9 * mean**2 else 0.0
-    feature, last_bin = divmod(cell, N_QUANTILES)
-    return Split(gain, feature, last_bin, left_weight[cell], left_sum[cell], weight, total)
-
-
-def grow(bins: np.ndarray, stats: np.ndarray, depth: int, min_leaf: int) -> Tree:
-    """Grow a whole tree. Of two siblings only the smaller is counted; the other is the rest."""
-    tree, rows = Tree.empty(depth), np.flatnonzero(stats.real)
-    waiting = [(1, rows, histogram(bins, rows, stats))]
-    while waiting:
-        node, rows, totals = waiting.pop()
-        if children := tree.apply_split(node, best_split(totals, min_leaf), min_leaf):
-            goes_right = bins[rows, tree.features[node]] > tree.last_bins[node]
-            sides = {2 * node: rows[~goes_right], 2 * node + 1: rows[goes_right]}
-            smaller, larger = sorted(sides, key=lambda child: sides[child].size)
-            counted = {smaller: histogram(bins, sides[smaller], stats)}
-            counted[larger] = totals - counted[smaller]
-            waiting += [(child, sides[child], counted[child]) for child in children]
-    return tree
+    cut = divmod(cell, N_QUANTILES)
+    return Split(merit[cell] * weight, *cut, left_weight[cell], left_sum[cell], weight, total)

@@ -15,6 +15,9 @@ from rinkcast.learning.forest import RandomForest
 from rinkcast.learning.neural_net import NeuralNet
 from rinkcast.learning.shards import N_QUANTILES, TrainingData, sum_by_key
 from rinkcast.learning.spark_ml import Ridge, SparkRegressor
+from rinkcast.plans.archive import Archive
+from rinkcast.plans.datasets import PlayerPanel
+from tests.support import sample_dir
 
 _rng = np.random.default_rng(6)
 N_ROWS, WIDTH = 4000, 8
@@ -45,7 +48,7 @@ def _fit(learner, examples, *draws, **options):
 @OWN_LEARNERS
 def test_learner_finds_a_bent_signal_across_many_shards(spark, learner):
     draws = Draw(1), Draw(2)
-    models = _fit(learner, _examples(spark), *draws, shard_bytes=12_000)
+    models = _fit(learner, _examples(spark), *draws, n_shards=8)
     for draw, model in zip(draws, models):
         held_out = draw.holds_out(IDS)
         error = np.abs(model.predict(FEATURES) - LABELS)[held_out].mean()
@@ -90,16 +93,37 @@ def test_tasks_do_not_need_the_package_installed(learner):
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(learner), check=True)
 
 
-@pytest.mark.parametrize("task_bytes", [40_000, 1])
-def test_forest_is_the_same_whether_divided_by_tree_or_by_rows(spark, task_bytes):
-    whole = RandomForest(n_trees=6, max_depth=4)
-    by_tree, by_rows = (
-        _fit(forest, _examples(spark), Draw(5), shard_bytes=12_000)[0]
-        for forest in (whole, replace(whole, max_task_bytes=task_bytes))
-    )
-    assert (by_tree.features == by_rows.features).all()
-    assert by_tree.predict(FEATURES) == pytest.approx(by_rows.predict(FEATURES), abs=0.01)
-    assert by_rows.importances[:2].sum() > 0.95 and by_rows.importances[-1] == 0
+@pytest.fixture(scope="module")
+def full_width(spark):
+    """The sample league's one-season examples, with their hundreds of related features."""
+    return PlayerPanel.build(Archive.read(spark, sample_dir("sf0.01")), max_lookback=1).dataset(1)
+
+
+def _fit_full_width(learner, dataset, n_shards):
+    with TrainingData(dataset.examples, len(dataset.feature_names), n_shards) as data:
+        return learner.fit(data, [Draw(5)])[0]
+
+
+def test_forest_is_identical_in_one_two_and_five_row_groups(full_width):
+    forest = replace(RandomForest(n_trees=20), max_task_bytes=1)
+    first, *others = (_fit_full_width(forest, full_width, n_groups) for n_groups in (1, 2, 5))
+    assert first.features.size > 20 * 30
+    for other in others:
+        assert all(map(np.array_equal, first, other))
+
+
+def test_net_is_the_same_in_two_and_eight_shards(full_width):
+    rows = np.stack(full_width.examples.toPandas().features)
+    two, eight = (_fit_full_width(NeuralNet(), full_width, count).predict(rows) for count in (2, 8))
+    assert two == pytest.approx(eight, abs=1e-6)
+
+
+def test_deep_trees_take_room_only_for_their_nodes(spark):
+    forest, labels = RandomForest(n_trees=2, max_depth=60, min_leaf=1), LABELS[:300]
+    (model,) = _fit(forest, _examples(spark, labels), Draw(5, held_out_share=0.0))
+    assert 2 * 300 < model.features.size < 2 * 600
+    assert np.mean(np.abs(model.predict(FEATURES[:300]) - labels) < 0.01) > 0.3
+    assert model.importances[:2].sum() > 0.9 and model.importances[-1] == 0
 
 
 def test_best_split_matches_trying_every_cut():
@@ -116,7 +140,7 @@ def test_best_split_matches_trying_every_cut():
         for feature, column in enumerate(bins.T)
         for last in range(N_QUANTILES)
     }
-    stats = (weights * (1 + 1j * labels)).astype(np.complex64)
+    stats = weights * (1 + 1j * labels)
     gain, *cut = trees.best_split(trees.histogram(bins, np.arange(200), stats), min_leaf=25)[:3]
     assert tuple(cut) == min(remaining, key=remaining.get)
     assert gain == pytest.approx(squared_error(slice(None)) - min(remaining.values()), rel=1e-4)
@@ -136,7 +160,7 @@ def test_net_stops_when_the_loss_stalls(spark, monkeypatch):
 
 @pytest.mark.parametrize("finish", [None, np.negative])
 def test_sums_over_more_shards_than_one_task_may_add(spark, finish):
-    with TrainingData(_examples(spark), WIDTH, shard_bytes=3_500) as data:
+    with TrainingData(_examples(spark), WIDTH, n_shards=37) as data:
         assert data.n_shards > 32
         totals = sum_by_key(
             data.shards,
