@@ -117,9 +117,12 @@ def _as_lag(columns: Sequence[str], lag: int) -> list[str]:
 def _join_lags(
     ends: DataFrame, seasons: DataFrame, columns: Sequence[str], lags: range
 ) -> DataFrame:
-    earlier = [_shifted(seasons, lag, *_as_lag(columns, lag)) for lag in lags]
+    # Each side's own row id lets it be divided even if its rows agree in all ``columns``.
+    ids = {lag: f"_row_id_{lag}" for lag in lags}
+    earlier = [_shifted(seasons, lag, f"row_id {ids[lag]}", *_as_lag(columns, lag)) for lag in lags]
     keys = ["name_key", "season"]
-    return join_salted(ends, *earlier, keys=keys, spread=["row_id"], multiplying=True)
+    joined = join_salted(ends, *earlier, keys=keys, spread=["row_id"], multiplying=True)
+    return joined.drop(*ids.values())
 
 
 def with_row_id(seasons: DataFrame) -> DataFrame:

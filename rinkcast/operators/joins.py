@@ -1,6 +1,7 @@
 """Joins that stay distributed when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,11 @@ from rinkcast.session import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
 
-# A key with more rows than this is divided into parts of about this size.
+# A key with more joined rows than this is divided into parts of about this size.
 ROWS_PER_SALT = 5_000
-MULTIPLYING_ROWS_PER_SALT = 4
 
-# More parts than this would only repeat lookup rows within the same tasks.
-_MAX_SALTS = 100_000
+# More parts per shuffle partition would only repeat rows within the same tasks.
+_SALTS_PER_PARTITION = 16
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
@@ -42,6 +42,24 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _hot_keys(counted: Sequence[DataFrame], keys: Sequence[str], most_salts: int) -> DataFrame:
+    """The keys whose counts multiply to many rows: their parts, and the side with the most rows."""
+    tagged = (side.select(*keys, F.lit(at).alias("_side")) for at, side in enumerate(counted))
+    counts = [F.count_if(F.col("_side") == at) for at in range(len(counted))]
+    n_joined = reduce(lambda product, count: product * count, counts, F.lit(1.0))
+    largest = F.array_position(F.array(*counts), F.array_max(F.array(*counts))) - 1
+    n_salts = F.ceil(F.least(n_joined / ROWS_PER_SALT, F.lit(most_salts)))
+    # A key that finds no partner is listed too if it is frequent, so that it is never shuffled.
+    is_hot = F.greatest(n_joined, *counts) > ROWS_PER_SALT
+    return (
+        reduce(DataFrame.union, tagged)
+        .groupBy(*keys)
+        .agg(n_salts.alias("_salts"), largest.alias("_largest"), is_hot.alias("_hot"))
+        .where("_hot")
+        .withColumn("_hot", F.monotonically_increasing_id())
+    )
+
+
 def join_salted(
     rows: DataFrame,
     *lookups: DataFrame,
@@ -49,26 +67,34 @@ def join_salted(
     spread: Sequence[str | Column],
     multiplying: bool = False,
 ) -> DataFrame:
-    """Inner ``join_null_safe``s that divide each hot key of ``rows`` by the hash of ``spread``.
+    """Inner ``join_null_safe``s that divide each key with many joined rows among the tasks.
 
     Adaptive execution goes by compressed input size. It overlooks piles of near copies, and keys
-    that are ``multiplying`` because they repeat on all sides. Here the keys are counted instead,
-    and only the hot ones' lookup rows are repeated, once per part.
+    that are ``multiplying`` because they may repeat in the lookups too. Here the keys are counted
+    instead. A hot key's largest side is divided, ``rows`` by the hash of ``spread`` and a lookup by
+    that of all its columns, and the other sides are repeated once per part.
     """
-    part_size = MULTIPLYING_ROWS_PER_SALT if multiplying else ROWS_PER_SALT
-    n_salts = F.least(F.ceil(F.count("*") / part_size), F.lit(_MAX_SALTS)).alias("_salts")
-    hot = broadcast_if_small(rows.groupBy(*keys).agg(n_salts).where("_salts > 1"))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-
-    matched = list(keys)
-    if not hot.isEmpty():
-        parts = F.coalesce("_salts", F.lit(1))
-        rows = salted(rows, F.pmod(F.xxhash64(*spread), parts))
-        lookups = [salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1))) for lookup in lookups]
-        matched.append("_salt")
-    for lookup in lookups:
-        # A broadcast would leave a multiplying key's rows in the task that happens to read them.
-        rows = join_null_safe(rows, lookup.hint("merge") if multiplying else lookup, matched)
-    return rows.drop("_salt")
+    sides = [rows, *lookups]
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _hot_keys(sides if multiplying else [rows], keys, n_partitions * _SALTS_PER_PARTITION)
+    hot = broadcast_if_small(hot)
+
+    def join_plainly(left: DataFrame, right: DataFrame) -> DataFrame:
+        # A broadcast would leave many multiplying keys in the task that happens to read them.
+        return join_null_safe(left, right.hint("merge") if multiplying else right, keys)
+
+    def in_parts(at: int) -> DataFrame:
+        own = F.array(F.pmod(F.xxhash64(*(sides[at].columns if at else spread)), "_salts"))
+        every = F.sequence(F.lit(0), F.col("_salts") - 1)
+        salts = F.when(F.col("_salts") > 0, F.when(F.col("_largest") == at, own).otherwise(every))
+        salted = join_null_safe(sides[at], hot, keys).withColumn("_salt", F.explode(salts))
+        # With a given number of partitions, small inputs aren't merged into one task again.
+        salted = salted.drop("_salts", "_largest", *(keys if at else ()))
+        return salted.repartition(n_partitions, "_hot", "_salt").hint("merge")
+
+    if hot.isEmpty():
+        return reduce(join_plainly, sides)
+    cold = reduce(join_plainly, (join_null_safe(side, hot, keys, "left_anti") for side in sides))
+    parts = map(in_parts, range(len(sides)))
+    joined = reduce(lambda left, right: left.join(right, ["_hot", "_salt"]), parts)
+    return cold.unionByName(joined.drop("_hot", "_salt"))

@@ -1,6 +1,7 @@
 """How well the two providers' rows link up and agree."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def discrepancies(pivoted: DataFrame, box: DataFrame, weights: Mapping[str, floa
     stats_rows = materialize(
         fingerprint_stats(pivoted).select(link, stats_figures.alias("stats"), "player_id")
     )
-    box_rows = fingerprint_box(box).select(link, box_figures.alias("box"), *LINE_KEY)
+    box_rows = materialize(fingerprint_box(box).select(link, box_figures.alias("box"), *LINE_KEY))
     comparisons = [
         F.struct(
             F.lit(category).alias("category"),
@@ -70,15 +71,14 @@ def discrepancies(pivoted: DataFrame, box: DataFrame, weights: Mapping[str, floa
         )
         for at, category in enumerate(_REPORTED_BY_BOTH)
     ]
-    differing = (
-        stats_rows.select("link", "stats")
-        .distinct()
-        .join(box_rows.select("link", "box").distinct(), "link")
-        .select("*", F.inline(F.array(*comparisons)))
-        .where("stats_value != box_value")
+    join = partial(join_salted, multiplying=True)
+    figures = stats_rows.drop("player_id").distinct(), box_rows.drop(*LINE_KEY).distinct()
+    compared = join(*figures, keys=["link"], spread=["stats"])
+    differing = materialize(
+        compared.select("*", F.inline(F.array(*comparisons))).where("stats_value != box_value")
     )
-    players = differing.join(stats_rows, ["link", "stats"])
-    return join_salted(box_rows, players, keys=["link", "box"], spread=LINE_KEY).selectExpr(
+    players = materialize(join(stats_rows, differing, keys=["link", "stats"], spread=["player_id"]))
+    return join(box_rows, players, keys=["link", "box"], spread=LINE_KEY).selectExpr(
         "player_id",
         "link.season",
         *LINE_KEY,

@@ -33,12 +33,10 @@ def fingerprint_box(box: DataFrame) -> DataFrame:
 
 def link_pairs(pivoted: DataFrame, box: DataFrame) -> DataFrame:
     """Every statistics row beside every box row with its fingerprint; null equals null."""
-    return join_salted(
-        fingerprint_box(box).withColumnsRenamed({"team": "box_team", "pos": "box_pos"}),
-        fingerprint_stats(pivoted).withColumnsRenamed({"team": "stats_team", "pos": "stats_pos"}),
-        keys=FINGERPRINT,
-        spread=LINE_KEY,
-    )
+    lines = fingerprint_box(box).withColumnsRenamed({"team": "box_team", "pos": "box_pos"})
+    renamed = {"team": "stats_team", "pos": "stats_pos"}
+    stats = materialize(fingerprint_stats(pivoted).withColumnsRenamed(renamed))
+    return join_salted(lines, stats, keys=FINGERPRINT, spread=LINE_KEY, multiplying=True)
 
 
 def both_sides(pivoted: DataFrame, box: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Neither search compares all rows that share a name or a stat line. Each derives
 close pair is certain to share, joins distinct values on them, and measures only those.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,13 +93,14 @@ def near_misses(
     stat_distance = sum(F.abs(F.col(f"stats.{count}") - F.col(f"box.{count}")) for count in _COUNTS)
     same_name = _same_name_candidates(stats, box, max_stat_distance).select("stats", "box")
     same_stats = _same_stats_candidates(stats, box, max_name_distance).select("stats", "box")
-    close = (
+    close = materialize(
         same_name.where(stat_distance <= max_stat_distance)
         .union(same_stats.where(name_distance <= max_name_distance))
         .distinct()
     )
-    proposed = close.join(stats_rows, "stats")
-    return join_salted(box_rows, proposed, keys=["box"], spread=LINE_KEY).select(
+    join = partial(join_salted, multiplying=True)
+    proposed = materialize(join(stats_rows, close, keys=["stats"], spread=stats_rows.columns))
+    return join(box_rows, proposed, keys=["box"], spread=LINE_KEY).select(
         "stats.season",
         "player_id",
         "stats_name",

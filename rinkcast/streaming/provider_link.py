@@ -15,7 +15,9 @@ from rinkcast.sources.tables import read_table
 from rinkcast.streaming.inbox import DELIVERIES, catch_up, replay, watch
 
 # Adaptive execution doesn't reach into a stream's state. Box lines that share a fingerprint are
-# therefore spread over this many keys, and each statistics row is offered to all of them.
+# therefore spread over this many keys, and each statistics row is offered to all of them. That
+# must happen for every row as it arrives: the lines that make its fingerprint hot may come later,
+# and a row in the state can't be offered to further keys. The copies hold an id and a fingerprint.
 SALTS = 8
 
 _LINK_METRICS = ("i_f_shotsongoal", "i_f_hits")
