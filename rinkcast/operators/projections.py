@@ -12,8 +12,8 @@ from rinkcast.settings import FULL_SCHEDULE_GAMES, LOOKBACKS
 # How much a game counts towards a scoring rate, from the last season backwards.
 RECENCY_WEIGHTS = (1.0, 0.6, 0.3)
 
-# Games at the position's usual rate that are added to every record, to temper short ones.
-PRIOR_GAMES = 10
+# A record of fewer games is a cameo, and is filled up to this many at the position's usual rate.
+CAMEO_GAMES = 15
 
 
 def trailing_mean_forecast(seasons: DataFrame, last_season: int) -> DataFrame:
@@ -37,9 +37,10 @@ def trailing_mean_forecast(seasons: DataFrame, last_season: int) -> DataFrame:
 def healthy_season_forecast(seasons: DataFrame, last_season: int) -> DataFrame:
     """Points over a full schedule at each player's recent rate per game played.
 
-    Missed games lower only the weight of a record, never its rate, and a wholly missed earlier
-    season is skipped. ``unadjusted`` is the same recency-weighted mean of plain season totals.
-    Players are those of ``last_season``; one without a usable record gets the position's rate.
+    Missed games lower only the weight of a season, never the rate; only a cameo is tempered.
+    ``unadjusted`` is the same recency-weighted mean of plain season totals. Players are those of
+    the last two seasons, and ``missed_last_season`` flags those who may be injured or retired.
+    One without a usable record gets the position's rate.
     """
     age = last_season - F.col("season")
     first_season = last_season - len(RECENCY_WEIGHTS) + 1
@@ -54,21 +55,25 @@ def healthy_season_forecast(seasons: DataFrame, last_season: int) -> DataFrame:
             *(F.max_by(name, "season").alias(name) for name in ("pos", "display_name")),
             F.sum(games).alias("games_played"),
             F.sum(F.col("season_length") - games).alias("games_missed"),
+            F.sum(F.when(weight.isNotNull(), games)).alias("evidence"),
             F.sum(weight * games).alias("games"),
             F.sum(weight * points).alias("points"),
             (F.sum(weight * points) / F.sum(weight)).alias("unadjusted"),
         )
-        .where(F.col("season") == last_season)
-        .fillna(0.0, ["games", "points"])
+        .where(F.col("season") >= last_season - 1)
+        .fillna(0, ["evidence", "games", "points"])
     )
     usual = F.coalesce(F.try_divide(F.sum("points"), F.sum("games")), F.lit(0.0))
     positions = records.groupBy("pos").agg(usual.alias("usual_rate"))
-    rate = (points + PRIOR_GAMES * F.col("usual_rate")) / (F.col("games") + PRIOR_GAMES)
+    trust = F.least(F.col("evidence") / CAMEO_GAMES, F.lit(1.0))
+    own_rate = F.coalesce(F.try_divide(points, F.col("games")), F.lit(0.0))
+    rate = trust * own_rate + (1 - trust) * F.col("usual_rate")
     return join_null_safe(records, positions, ["pos"]).select(
         "player_id",
         "display_name",
         "games_played",
         "games_missed",
+        (F.col("season") < last_season).alias("missed_last_season"),
         rate.alias("points_per_game"),
         "unadjusted",
         (rate * FULL_SCHEDULE_GAMES).alias("prediction"),

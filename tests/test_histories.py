@@ -80,15 +80,19 @@ def test_trailing_means_mark_short_histories_down(seasons):
 
 
 def test_missed_games_do_not_lower_the_injury_adjusted_forecast(spark):
-    star, injured_star, regular, cameo, unknown, retired = range(6)
+    star, injured_star, regular, cameo, unknown, retired, absent_star = range(7)
     rows = [(star, year, 82, 492.0) for year in (2022, 2023, 2024)]
     rows += [(injured_star, 2022, 82, 492.0), (injured_star, 2024, 30, 180.0)]
     rows += [(player, year, 82, 287.0) for player in (regular, 7, 8, 9) for year in (2023, 2024)]
-    rows += [(cameo, 2024, 1, 12.0), (unknown, 2024, None, None), (retired, 2023, 82, 300.0)]
+    rows += [(cameo, 2024, 1, 12.0), (unknown, 2024, None, None), (retired, 2022, 82, 300.0)]
+    rows += [(absent_star, 2023, 82, 492.0), (20, 2024, 20, 120.0), (82, 2024, 82, 492.0)]
     forecast = projections.healthy_season_forecast(_season_table(spark, rows), 2024)
     found = {row.player_id: row for row in forecast.collect()}
 
     assert retired not in found
+    assert [player for player, row in found.items() if row.missed_last_season] == [absent_star]
+    for player in (absent_star, 20, 82):
+        assert found[player].prediction == pytest.approx(492)
     assert found[injured_star].games_missed == 52
     assert found[injured_star].unadjusted < found[regular].unadjusted
     assert found[injured_star].prediction == pytest.approx(found[star].prediction, rel=0.05)
