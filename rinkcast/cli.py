@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkcast import plans, streaming
 from rinkcast.plans.forecasts import forecast, forecast_by_name
 from rinkcast.plans.seasons import read_downloads
-from rinkcast.plans.training import STANDARD_COUNTS
 from rinkcast.session import build_session
 from rinkcast.settings import DEFAULTS, MODEL_TYPES, MODELS_PER_TYPE, Settings
 from rinkcast.sources.store import read_stored, replace_table
@@ -48,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--first-season", type=int, default=DEFAULTS.first_season)
     common.add_argument("--weights", type=json.loads, default=DEFAULTS.weights, help="as JSON")
     common.add_argument("--seed", type=int, default=DEFAULTS.seed)
+    common.add_argument("--extra-metric", action="append", default=[], help="a further column")
+    common.add_argument("--season-as-feature", action="store_true")
 
     parser = argparse.ArgumentParser(prog="rinkcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -66,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--run-id", help="name of the run; give it again to resume a stopped one")
     mode = whole.add_mutually_exclusive_group()
     mode.add_argument("--by-name", action="store_true", help="identify players by name and team")
-    mode.add_argument("--keep-models", action="store_true", help="score without training")
+    mode.add_argument("--keep-models", action="store_true", help="score with all stored models")
     return parser
 
 
@@ -89,7 +90,7 @@ def _forecast(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     counts = dict.fromkeys(MODEL_TYPES, args.models_per_type or MODELS_PER_TYPE)
     if args.by_name:
         return forecast_by_name(archive, args.output, counts, run_id=args.run_id)
-    counts = counts if args.models_per_type else STANDARD_COUNTS
+    counts = counts if args.models_per_type else None
     return forecast(archive, args.output, counts, retrain=not args.keep_models, run_id=args.run_id)
 
 
@@ -100,7 +101,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in sorted(find_jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
-    settings = Settings(args.current_year, args.first_season, args.weights, seed=args.seed)
+    settings = Settings(
+        args.current_year,
+        args.first_season,
+        args.weights,
+        seed=args.seed,
+        extra_metrics=tuple(args.extra_metric),
+        season_as_feature=args.season_as_feature,
+    )
     command = _run_job if args.command == "run" else _forecast
     result = command(build_session(args.master), args, settings)
     (result.orderBy("place") if "place" in result.columns else result).show(truncate=60)

@@ -1,5 +1,7 @@
 """Expressions over the statistics provider's rows and their 147 metric columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,20 +19,20 @@ def is_season_total() -> Column:
     return F.col("situation") == ALL_SITUATIONS
 
 
-def metric_array() -> Column:
+def metric_array(metrics: Sequence[str] = METRICS) -> Column:
     """A row's metrics as one array, which is far cheaper to shuffle and lag than 147 columns."""
-    return F.expr(f"array({', '.join(METRICS)})")
+    return F.expr(f"array({', '.join(metrics)})")
 
 
-def metric_digest() -> Column:
+def metric_digest(metrics: Sequence[str] = METRICS) -> Column:
     """A 64-bit hash of a row's metrics, to tell copies from conflicts without moving the rows.
 
     Spark's hashes skip nulls, so a null is hashed as NaN to keep every value in its place.
     """
-    cells = ", ".join(f"coalesce({metric}, double('NaN'))" for metric in METRICS)
+    cells = ", ".join(f"coalesce({metric}, double('NaN'))" for metric in metrics)
     return F.expr(f"xxhash64({cells})")
 
 
-def metric_name(position: Column) -> Column:
+def metric_name(position: Column, metrics: Sequence[str] = METRICS) -> Column:
     """The name of the metric at a position of ``metric_array``."""
-    return F.get(constant(METRICS, "array<string>"), position)
+    return F.get(constant(metrics, "array<string>"), position)

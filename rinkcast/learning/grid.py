@@ -110,19 +110,32 @@ class ModelGrid:
         """
         finished = self.finished(members, run_id)
         pending = sorted(set(members) - set(finished))
-        score = partial(self._score_batch, run_id)
         if retrain:
             earlier = self.models(finished).select(F.max("attempt")).first()[0] if finished else 0
-            self.fit(pending, earlier + 1, then=score)
+            self.fit(pending, earlier + 1, then=partial(self._score_batch, run_id))
         else:
-            run_together(self.spark, [partial(score, batch) for batch in _batches(pending)])
+            self.score(pending, run_id)
+        return self.predictions(members, run_id)
+
+    def score(self, members: Sequence[Member], run_id: str) -> None:
+        """Write each stored member's predictions, highest first, in place of any that a run has."""
+        batches = [partial(self._score_batch, run_id, batch) for batch in _batches(members)]
+        run_together(self.spark, batches)
+
+    def predictions(self, members: Sequence[Member], run_id: str) -> DataFrame:
+        """The newest table that a run has written for each of ``members``."""
         keys = next(iter(self.datasets.values())).latest.drop("features").schema
         schema = StructType([*keys, *StructType.fromDDL(f"prediction double, {_MEMBER_SCHEMA}")])
         return self._read(self._predictions_path(run_id), schema, members)
 
-    def stored(self, members: Sequence[Member]) -> list[Member]:
-        """Those of ``members`` that have a stored model."""
-        return sorted(self._folders(self._models_path, members))
+    def stored(self, members: Sequence[Member] | None = None) -> list[Member]:
+        """Those of ``members`` that have a stored model, or without a list all that are stored."""
+        if members is not None:
+            return sorted(self._folders(self._models_path, members))
+        found = current_partitions(self.spark, self._models_path, Member._fields)
+        if unknown := {family for _, family, _ in found} - set(self.learners):
+            raise ValueError(f"stored models of {sorted(unknown)} need their learners")
+        return sorted(Member(int(lookback), family, int(n)) for lookback, family, n in found)
 
     def finished(self, members: Sequence[Member], run_id: str) -> list[Member]:
         """Those of ``members`` whose model and predictions a run has stored whole."""
@@ -180,7 +193,8 @@ class ModelGrid:
 
     def _score_batch(self, run_id: str, batch: list[Member]) -> None:
         predictions = self.predict(batch, self.datasets[batch[0].lookback].latest)
-        replace_partitions(predictions, self._predictions_path(run_id), Member._fields, batch)
+        path, order = self._predictions_path(run_id), [F.desc("prediction"), predictions.columns[0]]
+        replace_partitions(materialize(predictions), path, Member._fields, batch, order)
 
     def _folders(self, path: str, members: Sequence[Member]) -> dict[Member, str]:
         current = current_partitions(self.spark, path, Member._fields, members)

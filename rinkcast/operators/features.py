@@ -1,4 +1,4 @@
-"""Feature arrays for the learners. Ids, seasons, names and past points are never features."""
+"""Feature arrays for the learners. Ids, names and past points are never features."""
 
 from collections.abc import Sequence
 
@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.metrics import in_seasons
+from rinkcast.functions.sql_text import constant
 from rinkcast.operators.histories import lagged
 from rinkcast.operators.pivot import (
     METRIC_ARRAYS,
-    WIDE_METRICS,
-    attach_metrics,
+    attach_metrics_by_player,
     fill_missing_situations,
+    wide_metrics,
 )
-from rinkcast.schemas import BOX_CATEGORIES, METRICS
+from rinkcast.operators.rows import with_computed
+from rinkcast.schemas import BOX_CATEGORIES
 
 _COUNT_FEATURES = ("games_played", *BOX_CATEGORIES)
-VECTOR_NAMES = (*_COUNT_FEATURES, *WIDE_METRICS)
+
+
+def vector_names(metrics: Sequence[str]) -> list[str]:
+    """The names of the elements of a season's ``vector``."""
+    return [*_COUNT_FEATURES, *wide_metrics(metrics)]
 
 
 def filled_array(columns: Sequence[str]) -> Column:
@@ -24,10 +30,19 @@ def filled_array(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'coalesce(double({name}), 0)' for name in columns)})")
 
 
-def with_season_vector(scored: DataFrame, stats: DataFrame, seasons: range) -> DataFrame:
-    """Give the scored rows of ``seasons`` a ``vector`` of the ``VECTOR_NAMES``, 0 where missing."""
-    filled = stats.where(in_seasons(seasons)).fillna(0.0, METRICS)
-    wide = fill_missing_situations(attach_metrics(scored, filled), 0.0)
+def stored_vector(lag: int) -> Column:
+    """The ``vector`` of one season in a history that has its counts and unfilled metric arrays."""
+    values = F.concat(*(lagged(name, lag) for name in METRIC_ARRAYS))
+    counts = filled_array([lagged(name, lag) for name in _COUNT_FEATURES])
+    return F.concat(counts, F.transform(values, lambda value: F.coalesce(value, F.lit(0.0))))
+
+
+def with_season_vector(
+    scored: DataFrame, stats: DataFrame, seasons: range, metrics: Sequence[str]
+) -> DataFrame:
+    """Give the scored rows of ``seasons`` a ``vector`` of the ``vector_names``, 0 where missing."""
+    filled = stats.where(in_seasons(seasons)).fillna(0.0, metrics)
+    wide = fill_missing_situations(attach_metrics_by_player(scored, filled, metrics), 0.0, metrics)
     vector = F.concat(filled_array(_COUNT_FEATURES), *METRIC_ARRAYS)
     return wide.withColumn("vector", F.when(in_seasons(seasons), vector))
 
@@ -41,6 +56,8 @@ def reordered_features(rows: DataFrame, names: Sequence[str], wanted: Sequence[s
     """Rearrange ``features`` from one list of names to another; one that it lacks becomes 0."""
     if list(names) == list(wanted):
         return rows
-    elements = {name: f"features[{at}]" for at, name in enumerate(names)}
-    picked = ", ".join(elements.get(name, "0D") for name in wanted)
-    return rows.withColumn("features", F.expr(f"array({picked})"))
+    slots = {name: at for at, name in enumerate(names)}
+    positions = constant([slots.get(name, -1) for name in wanted], "array<int>")
+    picked = F.transform(positions, lambda at: F.coalesce(F.get("_given", at), F.lit(0.0)))
+    given = with_computed(rows, _given=F.col("features"))
+    return given.withColumn("features", picked).drop("_given")

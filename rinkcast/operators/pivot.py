@@ -5,14 +5,15 @@ games, kept both as columns and as the struct ``variant``. Identical rows count
 situations are ignored. A variant with differing rows for one situation is rejected.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.metrics import metric_array, metric_digest
-from rinkcast.functions.sql_text import first_case
-from rinkcast.operators.rows import Checked
+from rinkcast.functions.sql_text import first_case, quoted
+from rinkcast.operators.joins import broadcast_if_small
+from rinkcast.operators.rows import Checked, stack
 from rinkcast.schemas import (
     ALL_SITUATIONS,
     METRIC_CATEGORIES,
@@ -20,13 +21,24 @@ from rinkcast.schemas import (
     PLAYER_SEASON_COLUMNS,
     SITUATIONS,
 )
+from rinkcast.settings import DEFAULTS, Settings
 
-# Each situation's array column, with the names that its elements have at full width.
-METRIC_ARRAYS = {
-    f"metrics_{situation}": [f"{situation}_{metric}" for metric in METRICS]
-    for situation in SITUATIONS
-}
-WIDE_METRICS = [name for names in METRIC_ARRAYS.values() for name in names]
+# A player with more statistics rows than this has mostly copies, which are collapsed first.
+MAX_ROWS_PER_PLAYER = 1_000
+
+
+def metric_arrays(metrics: Sequence[str]) -> dict[str, list[str]]:
+    """Each situation's array column, with the names that its elements have at full width."""
+    return {f"metrics_{name}": [f"{name}_{metric}" for metric in metrics] for name in SITUATIONS}
+
+
+def wide_metrics(metrics: Sequence[str]) -> list[str]:
+    """The names of all metrics in all situations."""
+    return [name for names in metric_arrays(metrics).values() for name in names]
+
+
+METRIC_ARRAYS = metric_arrays(METRICS)
+WIDE_METRICS = wide_metrics(METRICS)
 
 # The metrics that linking and scoring use.
 _KEY_METRICS = (
@@ -41,22 +53,38 @@ def _in_situation(situation: str, column: str) -> str:
     return f"IF(situation = '{situation}', {column}, NULL)"
 
 
+def _array_cells() -> dict[str, str]:
+    return {f"metrics_{name}": _in_situation(name, "metrics") for name in SITUATIONS}
+
+
+def _firsts(cells: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"first({cell}) IGNORE NULLS").alias(name) for name, cell in cells.items()]
+
+
+def _by_variant(rows: DataFrame) -> DataFrame:
+    known = rows.where(F.col("situation").isin(*SITUATIONS))
+    return known.withColumn("variant", F.struct(*PLAYER_SEASON_COLUMNS))
+
+
+def _scoring_cells(settings: Settings) -> dict[str, tuple[str, str]]:
+    """The situation and metric of each full-width column that linking or a weight uses."""
+    return {
+        f"{situation}_{metric}": (situation, metric)
+        for situation in SITUATIONS
+        for metric in settings.metrics
+        if f"{situation}_{metric}" in settings.weights
+        or (situation == ALL_SITUATIONS and metric in _KEY_METRICS)
+    }
+
+
 def _pivot(rows: DataFrame, cells: Mapping[str, str]) -> Checked:
     digests = {name: _in_situation(name, "digest") for name in SITUATIONS}
     conflict = first_case(
         (f"min({digest}) != max({digest})", f"conflicting_rows:{name}")
         for name, digest in digests.items()
     )
-    pivoted = (
-        rows.where(F.col("situation").isin(*SITUATIONS))
-        .withColumn("variant", F.struct(*PLAYER_SEASON_COLUMNS))
-        .groupBy("variant")
-        .agg(
-            conflict.alias("reason"),
-            *(F.expr(f"first({cell}) IGNORE NULLS AS {name}") for name, cell in cells.items()),
-        )
-    )
-    return Checked(pivoted, ["variant", "variant.*", *cells], ["variant.*"])
+    pivoted = _by_variant(rows).groupBy("variant").agg(conflict.alias("reason"), *_firsts(cells))
+    return Checked(pivoted, ["variant", "variant.*", *map(quoted, cells)], ["variant.*"])
 
 
 def only_metrics(stats: DataFrame, metrics: Collection[str]) -> DataFrame:
@@ -65,21 +93,32 @@ def only_metrics(stats: DataFrame, metrics: Collection[str]) -> DataFrame:
     return stats.selectExpr(*kept)
 
 
-def slim_stats(stats: DataFrame) -> DataFrame:
+def slim_stats(stats: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Statistics rows with a ``digest`` in place of the metrics that linking and scoring ignore."""
-    return only_metrics(stats.withColumn("digest", metric_digest()), _KEY_METRICS)
+    used = {metric for _, metric in _scoring_cells(settings).values()}
+    digested = stats.withColumn("digest", metric_digest(settings.metrics))
+    return digested.drop(*(metric for metric in settings.metrics if metric not in used))
 
 
-def pivot_totals(slim: DataFrame) -> Checked:
-    """Pivot ``slim_stats`` to the season totals ``all_<metric>`` that linking and scoring use."""
-    totals = {f"all_{name}": _in_situation(ALL_SITUATIONS, name) for name in _KEY_METRICS}
-    return _pivot(slim, totals)
+def pivot_totals(slim: DataFrame, settings: Settings = DEFAULTS) -> Checked:
+    """Pivot ``slim_stats`` to the few ``<situation>_<metric>`` that linking and scoring use."""
+    cells = _scoring_cells(settings)
+    return _pivot(slim, {name: _in_situation(*cell) for name, cell in cells.items()})
 
 
-def pivot_metrics(stats: DataFrame) -> Checked:
-    """Pivot statistics to the ``METRIC_ARRAYS``; one is null if its situation has no row."""
-    rows = stats.select("*", metric_digest().alias("digest"), metric_array().alias("metrics"))
-    return _pivot(rows, {f"metrics_{name}": _in_situation(name, "metrics") for name in SITUATIONS})
+def pivot_metrics(stats: DataFrame, metrics: Sequence[str] = METRICS) -> Checked:
+    """Pivot statistics to the ``metric_arrays``; one is null if its situation has no row."""
+    rows = stats.withColumns({"digest": metric_digest(metrics), "metrics": metric_array(metrics)})
+    return _pivot(rows, _array_cells())
+
+
+def totals_from_arrays(pivoted: DataFrame, settings: Settings) -> DataFrame:
+    """The columns of ``pivot_totals``, picked from the accepted rows of ``pivot_metrics``."""
+    picked = [
+        f"metrics_{situation}[{settings.metrics.index(metric)}] AS {quoted(name)}"
+        for name, (situation, metric) in _scoring_cells(settings).items()
+    ]
+    return pivoted.selectExpr("variant", *PLAYER_SEASON_COLUMNS, *picked)
 
 
 def attach_metrics(rows: DataFrame, stats: DataFrame) -> DataFrame:
@@ -92,7 +131,34 @@ def attach_metrics(rows: DataFrame, stats: DataFrame) -> DataFrame:
     return rows.join(arrays.hint("merge"), "variant", "left").drop("variant")
 
 
-def fill_missing_situations(rows: DataFrame, filler: float | None = None) -> DataFrame:
+def attach_metrics_by_player(
+    rows: DataFrame, stats: DataFrame, metrics: Sequence[str]
+) -> DataFrame:
+    """``attach_metrics`` in one shuffle by ``player_id``, which a window over careers reuses."""
+    cells = _by_variant(stats).withColumn("metrics", metric_array(metrics))
+    cells = cells.select("player_id", "variant", "situation", "metrics")
+    sizes = stats.groupBy("player_id").count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > MAX_ROWS_PER_PLAYER))
+    if not crowded.isEmpty():
+        thinned = cells.join(crowded, "player_id", "left_semi")
+        thinned = thinned.dropDuplicates(["variant", "situation"])
+        thinned = thinned.join(rows, "variant", "left_semi")
+        cells = cells.join(crowded, "player_id", "left_anti").unionByName(thinned)
+    others = [name for name in rows.columns if name not in ("player_id", "variant")]
+    wanted = rows.select("player_id", "variant", F.struct(*others).alias("wanted"))
+    return (
+        stack([cells, wanted])
+        .repartition("player_id")
+        .groupBy("player_id", "variant")
+        .agg(*_firsts({"wanted": "wanted", **_array_cells()}))
+        .where("wanted IS NOT NULL")
+        .select("player_id", "wanted.*", *METRIC_ARRAYS)
+    )
+
+
+def fill_missing_situations(
+    rows: DataFrame, filler: float | None = None, metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """Give a situation without a row an array of ``filler``, so that all are equally long."""
-    blank = F.array_repeat(F.lit(filler).cast("double"), len(METRICS))
+    blank = F.array_repeat(F.lit(filler).cast("double"), len(metrics))
     return rows.withColumns({name: F.coalesce(name, blank) for name in METRIC_ARRAYS})

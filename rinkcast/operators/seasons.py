@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.scoring import weighted_sum
-from rinkcast.functions.sql_text import first_case
+from rinkcast.functions.sql_text import first_case, quoted
 from rinkcast.functions.text import display_label, remap
 from rinkcast.operators.joins import join_null_safe
 from rinkcast.operators.linking import FINGERPRINT, fingerprint_box, fingerprint_stats
@@ -31,31 +31,35 @@ def _box_partners(box: DataFrame) -> DataFrame:
     return partners.agg(F.expr(differences).alias("partners_differ"), *values)
 
 
-def score_seasons(pivoted: DataFrame, box: DataFrame, settings: Settings) -> Checked:
+def score_seasons(pivoted: DataFrame, box: DataFrame, settings: Settings, *carried: str) -> Checked:
     """Link the providers and score each player-season that has exactly one pair.
 
     Box rows that agree in all they contribute count as one partner; a player-season that still
-    has several pairs is rejected. Accepted rows have ``SEASON_COLUMNS`` and ``variant``.
+    has several pairs is rejected. Accepted rows have ``SEASON_COLUMNS``, ``variant`` and any
+    weighted metrics that are ``carried``.
     """
     keys = ["player_id", "season"]
     sources = {name: name for name in ("variant", *BOX_CATEGORIES)}
     sources |= {name: f"all_{metric}" for name, metric in METRIC_CATEGORIES.items()}
+    metrics = set(pivoted.columns) - {"variant", *PLAYER_SEASON_COLUMNS}
+    sources |= {name: name for name in settings.weights if name in metrics}
     linked = (
         join_null_safe(fingerprint_stats(pivoted), _box_partners(box), FINGERPRINT)
         .groupBy(*keys)
         .agg(
             first_case(_AMBIGUITIES).alias("reason"),
-            *(F.expr(f"first({source}) AS {name}") for name, source in sources.items()),
+            *(F.first(source).alias(name) for name, source in sources.items()),
         )
         .selectExpr("*", *(f"variant.{name}" for name in PLAYER_SEASON_COLUMNS if name not in keys))
     )
+    weighable = linked.select("games_played", *(name for name in sources if name != "variant"))
     scored = linked.withColumns(
         {
             "team": remap(F.col("team"), settings.team_aliases),
-            "points": F.round(weighted_sum(linked, settings.weights.items()), 2),
+            "points": F.round(weighted_sum(weighable, settings.weights.items()), 2),
         }
     )
-    return Checked(scored, [*SEASON_COLUMNS, "variant"], keys)
+    return Checked(scored, [*SEASON_COLUMNS, "variant", *map(quoted, carried)], keys)
 
 
 def changed_points(old: DataFrame, new: DataFrame) -> DataFrame:

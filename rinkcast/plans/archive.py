@@ -30,7 +30,8 @@ class Archive:
     def read(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Archive":
         """Start from the tables ``situation_stats`` and ``box_scores`` in ``data_dir``."""
         box = type_box_cells(read_table(spark, data_dir, "box_scores"), settings.seasons)
-        return cls(read_table(spark, data_dir, "situation_stats"), box.accepted, settings)
+        stats = read_table(spark, data_dir, "situation_stats", settings.extra_metrics)
+        return cls(stats, box.accepted, settings)
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -45,7 +46,7 @@ class Archive:
     @cached_property
     def pivoted(self) -> Checked:
         """One row of season totals per player-season, and those whose rows conflict."""
-        return pivot_totals(slim_stats(self.stats))
+        return pivot_totals(slim_stats(self.stats, self.settings), self.settings)
 
     @cached_property
     def scored(self) -> Checked:

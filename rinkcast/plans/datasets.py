@@ -19,7 +19,7 @@ from rinkcast.operators.seasons import display_name
 from rinkcast.plans.archive import Archive
 from rinkcast.schemas import BOX_COUNTS, METRICS
 from rinkcast.session import materialize, run_together, working_table
-from rinkcast.settings import LOOKBACKS
+from rinkcast.settings import LOOKBACKS, Settings
 
 _KEYS = ("player_id", "season")
 
@@ -37,6 +37,20 @@ def _player_dataset(
     )
 
 
+def wide_histories(archive: Archive, with_metrics: range, max_lookback: int) -> DataFrame:
+    """Every player-season's labelled history. The seasons ``with_metrics`` have a ``vector``."""
+    scored, metrics = archive.scored.accepted, archive.settings.metrics
+    seasons = features.with_season_vector(scored, archive.stats, with_metrics, metrics)
+    labelled = histories.with_label(seasons).select("*", display_name())
+    columns = [*SUMMARY_COLUMNS, *FLAGGED_COLUMNS, "display_name", "vector"]
+    return histories.player_histories(labelled, columns, max_lookback)
+
+
+def _flags_of(rows: DataFrame, seasons: range) -> Vocabulary:
+    newest = {lagged(name, 0): name for name in FLAGGED_COLUMNS}
+    return Vocabulary.fit(rows.where(in_seasons(seasons)).withColumnsRenamed(newest))
+
+
 @dataclass(frozen=True)
 class PlayerPanel:
     """Every player's full-width histories, those of the last season, and the flags for both."""
@@ -44,6 +58,7 @@ class PlayerPanel:
     histories: DataFrame
     latest: DataFrame
     vocabulary: Vocabulary
+    settings: Settings
 
     @classmethod
     def build(
@@ -58,16 +73,18 @@ class PlayerPanel:
         """
         settings = archive.settings
         needed = settings.seasons[-max_lookback:] if latest_only else settings.seasons
-        labelled = histories.with_label(archive.scored.accepted)
-        seasons = features.with_season_vector(labelled, archive.stats, needed)
-        columns = [*SUMMARY_COLUMNS, *FLAGGED_COLUMNS, "display_name", "vector"]
-        rows = working_table(
-            histories.player_histories(seasons.select("*", display_name()), columns, max_lookback)
-        )
-        newest = {lagged(name, 0): name for name in FLAGGED_COLUMNS}
-        training = rows.where(in_seasons(settings.training_seasons)).withColumnsRenamed(newest)
+        rows = working_table(wide_histories(archive, needed, max_lookback))
         latest = rows.where(f"season = {settings.last_season}")
-        return cls(latest if latest_only else rows, latest, Vocabulary.fit(training))
+        vocabulary = _flags_of(rows, settings.training_seasons)
+        return cls(latest if latest_only else rows, latest, vocabulary, settings)
+
+    def with_flags_of(self, seasons: range) -> "PlayerPanel":
+        """The same histories, with flags for only the teams and positions of some seasons."""
+        return replace(self, vocabulary=_flags_of(self.histories, seasons))
+
+    def with_season_as_feature(self, wanted: bool = True) -> "PlayerPanel":
+        """The same histories, with or without each season's year among the features."""
+        return replace(self, settings=replace(self.settings, season_as_feature=wanted))
 
     def example_counts(self) -> dict[int, int]:
         """The number of examples of every lookback."""
@@ -76,11 +93,14 @@ class PlayerPanel:
 
     def dataset(self, lookback: int) -> Dataset:
         """Examples keyed by ``player_id`` and ``season``, and latest rows by ``player_id``."""
-        season_names = [*features.VECTOR_NAMES, *self.vocabulary.names]
+        season_names = [*features.vector_names(self.settings.metrics), *self.vocabulary.names]
         parts = []
         for lag in range(lookback):
             parts += [lagged("vector", lag), self.vocabulary.flags(suffix=lagged("", lag))]
         names = features.feature_names(season_names, lookback)
+        if self.settings.season_as_feature:
+            parts.append(features.filled_array([f"season - {lag}" for lag in range(lookback)]))
+            names += features.feature_names(["season"], lookback)
         rows, latest = (own.where(f"span >= {lookback}") for own in (self.histories, self.latest))
         return _player_dataset(rows, latest, names, F.concat(*parts))
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +12,31 @@ from rinkcast.functions.metrics import in_seasons, is_season_total
 from rinkcast.functions.splits import Draw, derive_seed, example_id, held_out_flags
 from rinkcast.functions.sql_text import quoted
 from rinkcast.operators import histories, name_keys
-from rinkcast.operators.arrays import spread_arrays
+from rinkcast.operators.arrays import gather_arrays, spread_arrays
 from rinkcast.operators.evaluation import metric_correlations
 from rinkcast.operators.features import reordered_features
 from rinkcast.operators.histories import lagged
 from rinkcast.operators.one_hot import FLAGGED_COLUMNS, Vocabulary
 from rinkcast.operators.ordinal import CodeBook
-from rinkcast.operators.pivot import attach_metrics
+from rinkcast.operators.pivot import attach_metrics, wide_metrics
 from rinkcast.operators.rows import stack
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import PlayerPanel
+from rinkcast.plans.seasons import (
+    read_downloads,
+    read_season_table,
+    restore_downloads,
+    store_season_table,
+)
 from rinkcast.schemas import METRICS
 from rinkcast.session import job_folder, materialize, run_together, working_table
 from rinkcast.settings import DEFAULTS, LOOKBACKS, Settings
 from rinkcast.sources.store import read_stored, replace_table
 from rinkcast.sources.tables import read_table
 
+# Metrics that the statistics provider introduced in later seasons.
+LATER_METRICS = ("i_f_zoneentries", "skatingdistance")
+
 _NAME_SUMMARY_COLUMNS = ("games", "goals", "assists", "faceoffs_won")
 
 
@@ -44,7 +54,7 @@ def _column_names(features: Sequence[str]) -> list[str]:
     return names
 
 
-def _store_lookbacks(panel: PlayerPanel, folder: str, labelled: bool) -> None:
+def store_lookbacks(panel: PlayerPanel, folder: str, labelled: bool) -> None:
     """Write ``<folder>/lookback_K`` for every lookback, with the features in name order."""
 
     def store(lookback: int) -> None:
@@ -67,7 +77,7 @@ def training_sets(
     Stores each lookback's table at full width and returns games and scoring categories.
     """
     panel = PlayerPanel.build(Archive.read(spark, data_dir, settings))
-    _store_lookbacks(panel, f"{job_folder(spark, output_dir)}/training_sets", labelled=True)
+    store_lookbacks(panel, f"{job_folder(spark, output_dir)}/training_sets", labelled=True)
     return histories.summarize_examples(panel.histories.where("label IS NOT NULL"))
 
 
@@ -80,12 +90,40 @@ def inference_sets(
     scoring categories.
     """
     panel = PlayerPanel.build(Archive.read(spark, data_dir, settings), latest_only=True)
-    _store_lookbacks(panel, f"{job_folder(spark, output_dir)}/inference_sets", labelled=False)
+    store_lookbacks(panel, f"{job_folder(spark, output_dir)}/inference_sets", labelled=False)
     return histories.per_lookback(panel.latest).selectExpr(
         "lookback", "player_id", *histories.summary_features()
     )
 
 
+def add_provider_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    metrics: Sequence[str] = LATER_METRICS,
+) -> DataFrame:
+    """Carry further ``metrics`` from a full download into the season table and the features.
+
+    Stores the season table and every lookback's training and inference set. Returns each new
+    metric as an array over the five situations, null in the seasons before it appeared.
+    """
+    folder, tables = job_folder(spark, output_dir), ("situation_history_lines", "box_history_lines")
+    declared = tuple(dict.fromkeys([*settings.extra_metrics, *metrics]))
+    settings = replace(settings, extra_metrics=declared)
+    archive = read_downloads(spark, *restore_downloads(spark, data_dir, tables), folder, settings)
+
+    def store_sets() -> None:
+        panel = PlayerPanel.build(archive)
+        store_lookbacks(panel, f"{folder}/training_sets", labelled=True)
+        store_lookbacks(panel, f"{folder}/inference_sets", labelled=False)
+
+    run_together(spark, [partial(store_season_table, archive, folder), store_sets])
+    stored = read_season_table(spark, folder, metrics)
+    by_metric = gather_arrays(stored, {metric: wide_metrics([metric]) for metric in metrics})
+    return by_metric.select("player_id", "season", "points", *metrics)
+
+
 def _store_name_histories(
     archive: Archive, folder: str, combine: Callable[..., DataFrame]
 ) -> DataFrame:

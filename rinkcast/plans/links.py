@@ -45,8 +45,8 @@ def link_near_misses(
 def link_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per season, the players kept by the fingerprint link, by the name-team link and by both."""
     archive = Archive.read(spark, data_dir, settings)
-    slim = materialize(slim_stats(archive.stats))
-    by_id = score_seasons(pivot_totals(slim).accepted, archive.box, settings)
+    slim = materialize(slim_stats(archive.stats, settings))
+    by_id = score_seasons(pivot_totals(slim, settings).accepted, archive.box, settings)
     by_name = name_keys.count_scored_pairs(slim, archive.box, settings.weights)
     return link_audit.coverage(slim, archive.box, by_id.accepted, by_name)
 

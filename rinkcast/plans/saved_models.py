@@ -40,8 +40,9 @@ def score_saved_models(
 
     def store(group: DataFrame) -> str:
         scored = exported.score_group(group, datasets)
-        named = scored.withColumn("model", folder_name(F.col("model_path")))
-        return replace_partitions(named, path, ["lookback", "family", "model"])
+        by, model = ["lookback", "family", "model"], folder_name(F.col("model_path"))
+        covered = group.withColumn("model", model).select(by).collect()
+        return replace_partitions(scored.withColumn("model", model), path, by, covered)
 
     groups = exported.broadcast_groups(models)
     written = run_together(spark, [partial(store, group) for group in groups])

@@ -1,16 +1,24 @@
 """Jobs that score and rank finished seasons."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkcast.functions.scoring import weighted_sum
 from rinkcast.operators import leagues, standings
 from rinkcast.operators.ranking import top_per_group
-from rinkcast.operators.seasons import build_directory, display_name, with_display_name
+from rinkcast.operators.seasons import (
+    SEASON_COLUMNS,
+    build_directory,
+    display_name,
+    score_seasons,
+    with_display_name,
+)
 from rinkcast.plans.archive import Archive
 from rinkcast.session import job_folder, materialize
-from rinkcast.settings import BOX_ONLY_TERMS, DEFAULTS, Settings
+from rinkcast.settings import ALL_ROUND_WEIGHTS, BOX_ONLY_TERMS, DEFAULTS, Settings
 from rinkcast.sources.box_scores import type_box_cells
 from rinkcast.sources.store import quarantine
 from rinkcast.sources.tables import read_table
@@ -25,6 +33,28 @@ def last_season_leaders(
     return scored.orderBy(F.desc("points"), "player_id").limit(count)
 
 
+def points_on_any_metric(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    weights: Mapping[str, float] = ALL_ROUND_WEIGHTS,
+) -> DataFrame:
+    """Score every player-season by weights on any metric in any situation, beside its usual points.
+
+    The points are null if a weighted value is, and ``n_missing`` counts those values.
+    """
+    archive = Archive.read(spark, data_dir, replace(settings, weights=settings.weights | weights))
+    metrics = [name for name in archive.settings.weights if name not in SEASON_COLUMNS]
+    rows = score_seasons(archive.pivoted.accepted, archive.box, archive.settings, *metrics).accepted
+    return rows.select(
+        "player_id",
+        "season",
+        F.round(weighted_sum(rows, weights.items()), 2).alias("points"),
+        sum((F.isnull(name).cast("int") for name in weights), F.lit(0)).alias("n_missing"),
+        F.round(weighted_sum(rows, settings.weights.items()), 2).alias("usual_points"),
+    )
+
+
 def league_points(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

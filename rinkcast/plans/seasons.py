@@ -1,5 +1,7 @@
 """Jobs that build the scored season tables and the player directory."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,11 +9,11 @@ from rinkcast.functions.metrics import in_seasons
 from rinkcast.operators.arrays import spread_arrays
 from rinkcast.operators.name_keys import keyless_rows
 from rinkcast.operators.pivot import (
-    METRIC_ARRAYS,
-    WIDE_METRICS,
-    attach_metrics,
     fill_missing_situations,
+    metric_arrays,
     pivot_metrics,
+    totals_from_arrays,
+    wide_metrics,
 )
 from rinkcast.operators.seasons import score_seasons
 from rinkcast.plans.archive import Archive
@@ -33,10 +35,11 @@ def pivot_situations(
     Stores the rows by season with 735 named metric columns, and those whose rows conflict.
     """
     folder = job_folder(spark, output_dir)
-    stats = read_table(spark, data_dir, "situation_stats").where(in_seasons(settings.seasons))
-    pivoted = pivot_metrics(stats).materialized()
+    stats = read_table(spark, data_dir, "situation_stats", settings.extra_metrics)
+    pivoted = pivot_metrics(stats.where(in_seasons(settings.seasons)), settings.metrics)
+    pivoted = pivoted.materialized()
     rows = pivoted.accepted.drop("variant")
-    wide = spread_arrays(rows, METRIC_ARRAYS)
+    wide = spread_arrays(rows, metric_arrays(settings.metrics))
     run_together(
         spark,
         [
@@ -44,30 +47,41 @@ def pivot_situations(
             lambda: quarantine(pivoted.rejected, folder, "conflicting_rows", settings.seasons),
         ],
     )
-    return fill_missing_situations(rows)
+    return fill_missing_situations(rows, None, settings.metrics)
 
 
-def read_season_table(spark: SparkSession, folder: str, wide: bool = False) -> DataFrame:
-    """The season table stored in ``folder``; with ``wide``, also its 735 metric columns."""
-    metrics = [f"`{name}` double" for name in WIDE_METRICS] if wide else []
-    schema = StructType.fromDDL(", ".join([SEASON_SCHEMA, *metrics]))
+def read_season_table(spark: SparkSession, folder: str, metrics: Sequence[str] = ()) -> DataFrame:
+    """The season table stored in ``folder``, with some ``metrics`` in all five situations."""
+    wide = [f"`{name}` double" for name in wide_metrics(metrics)]
+    schema = StructType.fromDDL(", ".join([SEASON_SCHEMA, *wide]))
     return read_seasons(spark, f"{folder}/season_table", schema)
 
 
 def store_season_table(archive: Archive, folder: str) -> DataFrame:
-    """Replace the archive's seasons in ``<folder>/season_table``; return it without metrics."""
-    spark, seasons = archive.stats.sparkSession, archive.settings.seasons
-    pivoted = archive.pivoted.materialized()
-    scored = score_seasons(pivoted.accepted, archive.box, archive.settings).materialized()
-    wide = spread_arrays(attach_metrics(scored.accepted, archive.stats), METRIC_ARRAYS)
-    run_together(
-        spark,
-        [
-            lambda: replace_seasons(wide, f"{folder}/season_table", seasons),
-            lambda: quarantine(pivoted.rejected, folder, "conflicting_rows", seasons),
-            lambda: quarantine(scored.rejected, folder, "ambiguous_seasons", seasons),
-        ],
-    )
+    """Replace the archive's seasons in ``<folder>/season_table``; return it without metrics.
+
+    The metrics are read and shuffled once. Their pivot is cached where it lies, lends the link its
+    few columns, and is joined again on its own partitioning.
+    """
+    spark, settings = archive.stats.sparkSession, archive.settings
+    arrays = metric_arrays(settings.metrics)
+    pivoted = pivot_metrics(archive.stats, settings.metrics)
+    pivoted.rows.persist()
+    try:
+        totals = totals_from_arrays(pivoted.accepted, settings)
+        scored = score_seasons(totals, archive.box, settings).materialized()
+        metrics = pivoted.rows.select("variant", *arrays).hint("merge")
+        wide = spread_arrays(scored.accepted.join(metrics, "variant").drop("variant"), arrays)
+        run_together(
+            spark,
+            [
+                lambda: replace_seasons(wide, f"{folder}/season_table", settings.seasons),
+                lambda: quarantine(pivoted.rejected, folder, "conflicting_rows", settings.seasons),
+                lambda: quarantine(scored.rejected, folder, "ambiguous_seasons", settings.seasons),
+            ],
+        )
+    finally:
+        pivoted.rows.unpersist()
     return read_season_table(spark, folder)
 
 
@@ -81,7 +95,7 @@ def season_table(
     """
     folder = job_folder(spark, output_dir)
     box = box_scores.type_box_cells(read_table(spark, data_dir, "box_scores"), settings.seasons)
-    archive = Archive(read_table(spark, data_dir, "situation_stats"), box.accepted, settings)
+    archive = Archive.read(spark, data_dir, settings)
     table, _ = run_together(
         spark,
         [
@@ -109,12 +123,12 @@ def read_downloads(
     parse_box = parse_box_lines_by_position if by_position else parse_box_lines
 
     def read_stats() -> DataFrame:
-        lines = read_lines(spark, situation_dir)
-        parsed = situation_files.parse_situation_lines(lines, loose_headers).materialized()
+        lines, metrics = read_lines(spark, situation_dir), settings.metrics
+        parsed = situation_files.parse_situation_lines(lines, loose_headers, metrics).materialized()
         quarantine(parsed.rejected, output_dir, "situation_lines")
-        report = situation_files.check_situation_headers(lines, loose_headers)
+        report = situation_files.check_situation_headers(lines, loose_headers, metrics)
         replace_table(report, f"{output_dir}/header_report")
-        return spread_arrays(parsed.accepted, {"metrics": METRICS})
+        return spread_arrays(parsed.accepted, {"metrics": metrics})
 
     def read_box() -> DataFrame:
         lines = read_lines(spark, box_dir)
@@ -139,12 +153,15 @@ def season_table_from_folders(
     return store_season_table(archive, output_dir)
 
 
-def restore_downloads(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def restore_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    tables: tuple[str, str] = ("situation_csv_lines", "box_csv_lines"),
+) -> tuple[str, str]:
     """Write the downloads that are kept as tables of lines to two new folders of CSV files."""
     downloads = job_folder(spark)
     situation_dir, box_dir = f"{downloads}/situations", f"{downloads}/box"
-    situation_lines = read_table(spark, data_dir, "situation_csv_lines")
-    box_lines = read_table(spark, data_dir, "box_csv_lines")
+    situation_lines, box_lines = (read_table(spark, data_dir, table) for table in tables)
     run_together(
         spark,
         [

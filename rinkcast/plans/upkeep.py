@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rinkcast.functions.metrics import in_seasons
-from rinkcast.operators import histories
+from rinkcast.operators import features, histories
 from rinkcast.operators.arrays import gather_arrays
 from rinkcast.operators.joins import broadcast_if_small
-from rinkcast.operators.one_hot import FLAGGED_COLUMNS
-from rinkcast.operators.pivot import METRIC_ARRAYS, pivot_totals, slim_stats
-from rinkcast.operators.seasons import build_directory, changed_points, score_seasons
+from rinkcast.operators.one_hot import FLAGGED_COLUMNS, Vocabulary
+from rinkcast.operators.pivot import METRIC_ARRAYS, metric_arrays, pivot_totals, slim_stats
+from rinkcast.operators.seasons import build_directory, changed_points, display_name, score_seasons
 from rinkcast.operators.updates import UPDATE_KEY, apply_updates, as_never_updated
 from rinkcast.plans.archive import Archive
+from rinkcast.plans.datasets import PlayerPanel
 from rinkcast.plans.seasons import read_season_table, store_season_table
 from rinkcast.schemas import TABLE_SCHEMAS
 from rinkcast.session import job_folder, materialize
@@ -26,6 +27,7 @@ _STATISTICS_SCHEMA = (
     f"{TABLE_SCHEMAS['situation_stats']}, issued_at timestamp_ntz, update_id bigint"
 )
 _DIRECTORY_SCHEMA = "player_id bigint, last_season int, display_name string"
+_EXAMPLE_COLUMNS = (*histories.SUMMARY_COLUMNS, *FLAGGED_COLUMNS, *METRIC_ARRAYS)
 
 
 def read_statistics(spark: SparkSession, path: str) -> DataFrame:
@@ -66,12 +68,14 @@ def restate_season_points(
     """
     keys = ["player_id", "season"]
     archive = Archive.read(spark, data_dir, settings)
-    feed = read_table(spark, data_dir, "situation_updates").where(in_seasons(settings.seasons))
+    feed = read_table(spark, data_dir, "situation_updates", settings.extra_metrics)
+    feed = feed.where(in_seasons(settings.seasons))
     corrected_keys = broadcast_if_small(feed.select(*keys).distinct())
-    affected = materialize(slim_stats(archive.stats).join(corrected_keys, keys).distinct())
-    corrected = apply_updates(as_never_updated(affected), slim_stats(feed))
+    affected = slim_stats(archive.stats, settings).join(corrected_keys, keys)
+    affected = materialize(affected.distinct())
+    corrected = apply_updates(as_never_updated(affected), slim_stats(feed, settings))
     old, new = (
-        score_seasons(pivot_totals(stats).accepted, archive.box, settings).accepted
+        score_seasons(pivot_totals(stats, settings).accepted, archive.box, settings).accepted
         for stats in (affected, corrected)
     )
     return changed_points(old, new)
@@ -87,6 +91,7 @@ class SeasonStore:
 
     spark: SparkSession
     folder: str
+    settings: Settings = DEFAULTS
 
     def add(self, archive: Archive) -> None:
         """Add the archive's seasons after those in the store.
@@ -114,7 +119,8 @@ class SeasonStore:
 
     def seasons_with_metrics(self) -> DataFrame:
         """The stored season table with one array of metrics per situation."""
-        return gather_arrays(read_season_table(self.spark, self.folder, wide=True), METRIC_ARRAYS)
+        wide = read_season_table(self.spark, self.folder, self.settings.metrics)
+        return gather_arrays(wide, metric_arrays(self.settings.metrics))
 
     def directory(self) -> DataFrame:
         """The stored player directory."""
@@ -130,6 +136,20 @@ class SeasonStore:
         """The stored examples per lookback, with games and scoring categories."""
         return histories.summarize_examples(self.examples())
 
+    def panel(self) -> PlayerPanel:
+        """The stored examples and latest histories at full width, to train on and forecast from."""
+        lags = range(histories.MAX_LOOKBACK)
+        vectors = {histories.lagged("vector", lag): features.stored_vector(lag) for lag in lags}
+        seasons, columns = self.seasons_with_metrics().select("*", display_name()), _EXAMPLE_COLUMNS
+        last, training = self.settings.last_season, in_seasons(self.settings.training_seasons)
+        latest = histories.latest_histories(seasons, [*columns, "display_name"], last)
+        return PlayerPanel(
+            self.examples().where(training).withColumns(vectors),
+            latest.withColumns(vectors),
+            Vocabulary.fit(self.seasons().where(training)),
+            self.settings,
+        )
+
     @property
     def _directory(self) -> UpsertTable:
         schema = StructType.fromDDL(_DIRECTORY_SCHEMA)
@@ -137,8 +157,7 @@ class SeasonStore:
 
     @staticmethod
     def _examples(seasons: DataFrame) -> DataFrame:
-        columns = [*histories.SUMMARY_COLUMNS, *FLAGGED_COLUMNS, *METRIC_ARRAYS]
-        return histories.labelled_histories(seasons, columns)
+        return histories.labelled_histories(seasons, _EXAMPLE_COLUMNS)
 
 
 def season_rollover(
@@ -148,7 +167,7 @@ def season_rollover(
 
     Earlier seasons that the store lacks are added first; those that it has are not rewritten.
     """
-    store = SeasonStore(spark, job_folder(spark, output_dir))
+    store = SeasonStore(spark, job_folder(spark, output_dir), settings)
     finished, last_added = settings.last_season, store.last_added()
     lacking = settings if last_added is None else settings.since(last_added + 1)
     if lacking.first_season < finished:

@@ -116,6 +116,8 @@ TABLE_SCHEMAS = {
     "box_scores": ", ".join([_FILE_LINE, *(f"{name} string" for name in BOX_LABELS + BOX_COUNTS)]),
     "situation_csv_lines": f"{_FILE_LINE}, raw_line string",
     "box_csv_lines": f"{_FILE_LINE}, raw_line string",
+    "situation_history_lines": f"{_FILE_LINE}, raw_line string",
+    "box_history_lines": f"{_FILE_LINE}, raw_line string",
     "member_predictions": (
         "player_id bigint, player_name string, prediction double, run_season int, "
         "file_path string, written_at timestamp_ntz"

@@ -1,8 +1,11 @@
 """What a league or a year changes: the seasons to use, the scoring weights and the team codes."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from rinkcast.schemas import METRICS, SITUATION_ROW_TYPES
+
 # Points per unit. Power-play and short-handed weights are bonuses on top of goals and assists.
 STANDARD_WEIGHTS = {
     "goals": 5,
@@ -19,6 +22,17 @@ STANDARD_WEIGHTS = {
     "blocked_shots": 0.75,
 }
 
+# A league that also rewards shooting, puck handling and special teams.
+ALL_ROUND_WEIGHTS = STANDARD_WEIGHTS | {
+    "all_i_f_shotsongoal": 0.4,
+    "all_i_f_takeaways": 0.5,
+    "all_i_f_giveaways": -0.5,
+    "5on5_i_f_xgoals": 2,
+    "5on4_icetime": 0.01,
+    "4on5_shotsblockedbyplayer": 0.25,
+    "other_i_f_goals": 1,
+}
+
 # Terms of the early score that needs box scores only. It counts plus_minus twice.
 BOX_ONLY_TERMS = (
     ("goals", 5),
@@ -73,6 +87,10 @@ class Settings:
 
     ``current_year`` is the season to forecast; those from ``first_season`` up to the one before
     it are finished and serve as input. ``seed`` fixes every random split and model.
+
+    A weight may name ``games_played``, a scoring category or any ``<situation>_<metric>``.
+    ``extra_metrics`` are columns of the statistics to treat like the provider's standing 147.
+    With ``season_as_feature``, models also learn from the year of each season in a history.
     """
 
     current_year: int = 2025
@@ -80,10 +98,21 @@ class Settings:
     weights: Mapping[str, float] = field(default_factory=STANDARD_WEIGHTS.copy)
     team_aliases: Mapping[str, str] = field(default_factory=TEAM_ALIASES.copy)
     seed: int = 0
+    extra_metrics: tuple[str, ...] = ()
+    season_as_feature: bool = False
 
     def __post_init__(self) -> None:
         if self.first_season >= self.current_year:
             raise ValueError("first_season must lie before current_year")
+        names = [name.lower() for name in (*SITUATION_ROW_TYPES, *self.metrics)]
+        are_plain = all(re.fullmatch("[a-z][a-z0-9_]*", name) for name in names)
+        if len(set(names)) < len(names) or not are_plain:
+            raise ValueError(f"extra metrics need new, plain names, not {self.extra_metrics}")
+
+    @property
+    def metrics(self) -> tuple[str, ...]:
+        """All declared metrics."""
+        return (*METRICS, *self.extra_metrics)
 
     @property
     def last_season(self) -> int:

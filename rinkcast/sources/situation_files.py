@@ -1,5 +1,7 @@
 """Typed rows from the statistics provider's CSV files, whose columns differ between seasons."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from rinkcast.schemas import LINE_KEY, METRICS, SITUATION_ROW_TYPES
 
 HEADER_LINE = 1
 
-_DECLARED = (*SITUATION_ROW_TYPES, *METRICS)
 _REQUIRED = ("player_id", "season", "situation")
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
@@ -22,8 +23,8 @@ _DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _OTHER_HEADINGS = {"playerid": "player_id", "name": "player_name", "position": "pos"}
 
 
-def _declared_names() -> Column:
-    return constant(_DECLARED, "array<string>")
+def _declared_names(metrics: Sequence[str]) -> Column:
+    return constant([*SITUATION_ROW_TYPES, *metrics], "array<string>")
 
 
 def _headers(lines: DataFrame, loose_headers: bool) -> DataFrame:
@@ -34,18 +35,20 @@ def _headers(lines: DataFrame, loose_headers: bool) -> DataFrame:
     return headers.where(F.col("header").isNotNull()).select("file_name", "header")
 
 
-def check_situation_headers(lines: DataFrame, loose_headers: bool = False) -> DataFrame:
+def check_situation_headers(
+    lines: DataFrame, loose_headers: bool = False, metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """For each file, the declared columns that its header lacks and the unknown ones it has."""
     files = lines.select("file_name").distinct()
     header = F.coalesce("header", F.array())
     return files.join(_headers(lines, loose_headers), "file_name", "left").select(
         "file_name",
-        F.array_except(_declared_names(), header).alias("missing_columns"),
-        F.array_except(header, _declared_names()).alias("unknown_columns"),
+        F.array_except(_declared_names(metrics), header).alias("missing_columns"),
+        F.array_except(header, _declared_names(metrics)).alias("unknown_columns"),
     )
 
 
-def _value_fault() -> Column:
+def _value_fault(metrics: Sequence[str]) -> Column:
     """The first column that holds something other than its kind of number, or must be filled."""
     bad_integers = [
         (
@@ -59,12 +62,14 @@ def _value_fault() -> Column:
     bad_metric = F.array_position(F.transform("metrics", lambda cell: cell.rlike(_DECIMAL)), False)
     return F.coalesce(
         first_case(bad_integers),
-        F.concat(F.lit("not_number:"), metric_name(bad_metric.cast("int") - 1)),
+        F.concat(F.lit("not_number:"), metric_name(bad_metric.cast("int") - 1, metrics)),
         first_missing(_REQUIRED),
     )
 
 
-def parse_situation_lines(lines: DataFrame, loose_headers: bool = False) -> Checked:
+def parse_situation_lines(
+    lines: DataFrame, loose_headers: bool = False, metrics: Sequence[str] = METRICS
+) -> Checked:
     """Type each data line by its own file's header, with the metrics in the array ``metrics``.
 
     Absent columns and empty fields are null, and unknown columns are ignored. Headings must
@@ -74,7 +79,7 @@ def parse_situation_lines(lines: DataFrame, loose_headers: bool = False) -> Chec
         "file_name",
         F.size("header").alias("n_fields"),
         F.transform(
-            _declared_names(), lambda name: F.array_position("header", name).cast("int") - 1
+            _declared_names(metrics), lambda name: F.array_position("header", name).cast("int") - 1
         ).alias("positions"),
     )
     rows = lines.where(F.col("line_no") > HEADER_LINE)
@@ -86,12 +91,12 @@ def parse_situation_lines(lines: DataFrame, loose_headers: bool = False) -> Chec
     rows = rows.selectExpr(
         "*",
         *(f"cells[{at}] AS {name}" for at, name in enumerate(SITUATION_ROW_TYPES)),
-        f"slice(cells, {len(SITUATION_ROW_TYPES) + 1}, {len(METRICS)}) AS metrics",
+        f"slice(cells, {len(SITUATION_ROW_TYPES) + 1}, {len(metrics)}) AS metrics",
     )
     reason = F.coalesce(
         F.when(F.col("n_fields").isNull(), "no_header"),
         line_fault(F.col("raw_line"), F.col("fields"), F.col("n_fields")),
-        _value_fault(),
+        _value_fault(metrics),
     )
     types = SITUATION_ROW_TYPES | {"metrics": "array<double>"}
     typed = [f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items()]

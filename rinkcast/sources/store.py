@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rinkcast.functions.sql_text import quoted
-from rinkcast.operators.ranking import top_per_group
+from rinkcast.operators.ranking import Order, top_per_group
 from rinkcast.sources import folders
 
 _NUMBERING = threading.Lock()
@@ -73,14 +73,19 @@ def read_stored(
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, by: Sequence[str], covered: Iterable[Sequence] = ()
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str],
+    covered: Iterable[Sequence] = (),
+    order: Order = (),
 ) -> str:
     """Replace the partitions that ``rows`` fill, and the ``covered`` ones even if they don't.
 
-    Rebalancing merges small partitions into one task and splits large ones over many. Returns the
-    folder that was written.
+    Rebalancing merges small partitions into one task and splits large ones over many. With an
+    ``order``, a partition's files hold its rows in that order. Returns the folder that was written.
     """
-    writer = rows.hint("rebalance", *by).write.format("parquet").partitionBy(*by)
+    arranged = rows.orderBy(*by, *order) if order else rows.hint("rebalance", *by)
+    writer = arranged.write.format("parquet").partitionBy(*by)
     marks = [_partition(by, values) for values in covered]
     return write_version(rows.sparkSession, writer, path, marks)
 
@@ -103,6 +108,13 @@ def current_partitions(
     return {values: folder for _, values, folder in sorted(found)}
 
 
+def current_folders(spark: SparkSession, path: str, by: Sequence[str]) -> list[str]:
+    """The folders that hold a table's current rows, whether or not it is partitioned."""
+    if by:
+        return list(current_partitions(spark, path, by).values())
+    return [f"{path}/version={version}" for version in _committed(spark, path)[-1:]]
+
+
 def read_folders(
     spark: SparkSession, path: str, chosen: Iterable[str], schema: StructType | None = None
 ) -> DataFrame:

@@ -10,9 +10,15 @@ from pyspark.sql.types import StructType
 from rinkcast.schemas import TABLE_SCHEMAS
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, ``<data_dir>/<name>.parquet``, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, extra_metrics: Sequence[str] = ()
+) -> DataFrame:
+    """An input table, ``<data_dir>/<name>.parquet``, with its declared schema.
+
+    ``extra_metrics`` are further number columns, which are null where a file lacks them.
+    """
+    schema = ", ".join([TABLE_SCHEMAS[name], *(f"{metric} double" for metric in extra_metrics)])
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_run(spark: SparkSession, data_dir: str, season: int) -> DataFrame:

@@ -31,6 +31,8 @@ COLUMNS = {
     "box_scores": _LINE | dict.fromkeys(BOX_LABELS + BOX_COUNTS, _TEXT),
     "situation_csv_lines": _LINE | {"raw_line": _TEXT},
     "box_csv_lines": _LINE | {"raw_line": _TEXT},
+    "situation_history_lines": _LINE | {"raw_line": _TEXT},
+    "box_history_lines": _LINE | {"raw_line": _TEXT},
     "member_predictions": {
         "player_id": pa.int64(),
         "player_name": _TEXT,

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from rinkcast.schemas import TABLE_SCHEMAS
@@ -25,6 +26,8 @@ _SPARK_TYPES = {
 
 
 def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -6,7 +6,7 @@ import pytest
 from rinkcast.learning import exported
 from rinkcast.learning.grid import ModelGrid, list_members
 from rinkcast.operators.ensembles import mean_over_members
-from rinkcast.plans import forecasts, saved_models, training
+from rinkcast.plans import ensembles, forecasts, saved_models, training
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import summary_dataset
 from rinkcast.settings import NEURAL_NETS, RANDOM_FORESTS, Settings
@@ -51,6 +51,32 @@ def test_forecast_combines_only_its_own_runs_tables(spark, tmp_path):
     assert file_contents(tmp_path / "models") == models
 
 
+def test_every_stored_model_is_found_and_scored_with_its_own_features(spark, tmp_path):
+    data_dir, folder = sample_dir("sf0.01"), str(tmp_path)
+    found = forecasts.forecast_from_model_store(spark, data_dir, folder).toPandas()
+    histories = _table(data_dir, "inference_sets")
+    points = _table(data_dir, "season_table").query("season == 2024").set_index("player_id").points
+    members = found.groupby(["lookback", "family", "replica"])
+    assert len(members) == 12
+    for (lookback, family, replica), own in members:
+        _assert_ranked(own, "player_id")
+        assert sorted(own.player_id) == sorted(histories[histories.lookback == lookback].player_id)
+        assert set(own.n_features) == {lookback * (found.n_features.min() + replica)}
+        assert own.set_index("player_id").prediction.corr(points) > 0.5
+        table = f"runs/*/predictions/*/lookback={lookback}/family={family}/replica={replica}"
+        files = sorted(tmp_path.glob(f"{table}/*.parquet"))
+        written = [each for file in files for each in pq.read_table(file)["player_id"].to_pylist()]
+        assert written == own.sort_values("place").player_id.tolist()
+    means = found.groupby("player_id").prediction.sum() / 12
+    assert found.forecast.values == pytest.approx(means[found.player_id].values)
+
+    models = file_contents(tmp_path / "models")
+    assert len(models) == 12
+    kept = forecasts.forecast_leaderboard(spark, data_dir, folder, retrain=False)
+    assert_rows(kept.select("player_id", "prediction"), means.items())
+    assert file_contents(tmp_path / "models") == models
+
+
 def test_short_histories_are_marked_down_unless_asked_otherwise(spark):
     rows = [(1, "a", 30.0), (1, "a", 60.0), (2, "b", 90.0)]
     predictions = spark.createDataFrame(rows, ["player_id", "display_name", "prediction"])
@@ -202,6 +228,32 @@ def test_rescoring_replaces_the_tables_of_saved_models(spark, tmp_path):
     )
 
 
+def test_a_folder_of_rescored_models_counts_only_their_current_tables(spark, tmp_path):
+    out = tmp_path / "my + output"
+
+    def rescore(name, seasons, intercept):
+        paths = [f"models/{lookback}_year/neural_nets/a" for lookback in (1, 2)]
+        data_dir = write_tables(
+            tmp_path / name,
+            situation_stats=[stat_row(1, season) for season in seasons],
+            box_scores=[box_row(1, season) for season in seasons],
+            saved_models=[{"model_path": path, "intercept": intercept} for path in paths],
+        )
+        saved_models.score_saved_models(spark, data_dir, str(out))
+
+    def combined():
+        tables = f"{out}/saved_model_predictions"
+        return ensembles.leaderboard_from_folder(spark, tables, str(out)).first().prediction
+
+    rescore("first", [2023, 2024], 10.0)
+    # The two-season model now scores nobody, but still counts in the divisor.
+    rescore("second", [2024], 30.0)
+    assert combined() == 15.0
+    for marker in out.glob("saved_model_predictions/version=[23]/_SUCCESS"):
+        marker.unlink()
+    assert combined() == 10.0
+
+
 def test_saved_models_are_broadcast_in_groups_of_bounded_size(spark):
     dataset = summary_dataset(Archive.read(spark, sample_dir("sf0.001")))
     paths = [f"models/1_year/neural_nets/{number}" for number in range(7)]

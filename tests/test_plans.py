@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rinkcast.operators.joins import broadcast_if_small, join_null_safe, join_salted
 from rinkcast.operators.ranking import with_place
-from rinkcast.plans import drafts, ensembles, features, links, scoring
+from rinkcast.plans import drafts, ensembles, features, links, scoring, seasons
 from rinkcast.plans.archive import Archive
+from rinkcast.plans.datasets import wide_histories
+from tests.rows import box_row, stat_row, write_tables
 from tests.support import assert_rows, sample_dir
 
 
@@ -54,6 +56,44 @@ def test_season_table_shuffles_no_metric_arrays_and_reads_only_wanted_seasons(sp
     assert plan.count("FileScan") == 2
 
 
+def test_the_wide_season_table_reads_the_statistics_once(spark, tmp_path):
+    tables = write_tables(tmp_path, situation_stats=[stat_row()], box_scores=[box_row()])
+    archive, rows_read = Archive.read(spark, tables), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = archive.all_stats.mapInArrow(counting, archive.all_stats.schema)
+    assert seasons.store_season_table(Archive(counted, archive.all_box), str(tmp_path)).count() == 1
+    assert rows_read.value == 1
+
+
+def test_histories_pivot_and_lag_their_metrics_in_one_shuffle(spark, plan_of):
+    archive = Archive.read(spark, sample_dir("sf0.001"))
+    plan = plan_of(wide_histories(archive, archive.settings.seasons, 3))
+    above_scans = plan[: plan.index("Union")]
+    assert re.findall(r"Exchange (\w+\(\w+)", above_scans) == ["hashpartitioning(player_id"]
+    assert "Exchange" not in plan[plan.index("Union") : plan.index("FileScan")]
+
+
+def test_a_player_with_very_many_rows_has_the_same_history(spark, rough_dir, monkeypatch):
+    def digests():
+        archive = Archive.read(spark, rough_dir)
+        rows = wide_histories(archive, archive.settings.seasons, 1)
+        return rows.selectExpr("xxhash64(*)").collect()
+
+    plain = digests()
+    monkeypatch.setattr("rinkcast.operators.pivot.MAX_ROWS_PER_PLAYER", 12)
+    assert_rows(digests(), plain)
+
+
+def test_feature_vectors_compile(spark, configure):
+    configure({"spark.sql.codegen.fallback": "false"})
+    assert len(features.feature_vectors(spark, sample_dir("sf0.001")).collect()[0].features) > 2200
+
+
 def test_league_scoring_adds_no_shuffle_of_the_season_table(spark, plan_of):
     plan = plan_of(scoring.league_points(spark, sample_dir("sf0.001")))
     assert not re.search(r"hashpartitioning\(league_id#\d+L, player_id", plan)

@@ -1,17 +1,18 @@
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rinkcast.operators.updates import as_never_updated
-from rinkcast.plans import upkeep
+from rinkcast.plans import features, upkeep
 from rinkcast.plans.archive import Archive
 from rinkcast.settings import DEFAULTS
 from rinkcast.sources.store import UpsertTable, replace_seasons
 from rinkcast.statements import statement
 from tests.rows import frame, stat_row, update_row
-from tests.support import assert_matches_sql, assert_rows, file_contents
+from tests.support import assert_matches_sql, assert_rows, file_contents, newest
 
 STORED = [stat_row(1), stat_row(1), stat_row(2), stat_row(2), stat_row(1, season=2023)]
 OLDER = [update_row(9, hour=1, i_f_goals=1.0), update_row(3, hour=2, i_f_goals=2.0)]
@@ -88,3 +89,17 @@ def test_rollover_survives_a_stop_and_equals_a_full_build(spark, rough_dir, tmp_
     at_once.add(Archive.read(spark, rough_dir))
     whole_row = F.md5(F.to_json(F.struct("*")))
     assert_rows(store.examples().select(whole_row), at_once.examples().select(whole_row).collect())
+
+    panel = store.panel()
+    features.store_lookbacks(panel, f"{tmp_path}/from_store", labelled=True)
+    features.training_sets(spark, rough_dir, str(tmp_path))
+    for lookback in (1, 2, 3):
+        stored, built = (
+            pq.read_table(newest(tmp_path / f"{sets}/lookback_{lookback}")).sort_by(
+                [("player_id", "ascending"), ("season", "ascending")]
+            )
+            for sets in ("from_store", "training_sets")
+        )
+        assert len(built) and stored.to_pydict() == built.to_pydict()
+    names, _, latest = panel.dataset(1)
+    assert len(latest.first().features) == len(names)
