@@ -49,10 +49,10 @@ class NetModel(NamedTuple):
 class NeuralNet(ArrayLearner):
     """Minimises squared error on standardised inputs and labels, plus a penalty on the weights.
 
-    The ``penalty`` grows with the root of the number of features and fades with the number of
-    examples; 0 leaves squared error alone. A net stops once ``patience`` steps together improve
-    the loss by less than the share ``tolerance``. The scaling is folded into the fitted weights,
-    so they apply to raw features.
+    The ``penalty`` grows with the root of the number of features that vary and fades with the
+    number of examples; 0 leaves squared error alone. A net stops once ``patience`` steps together
+    improve the loss by less than the share ``tolerance``. The scaling is folded into the fitted
+    weights, so they apply to raw features.
     """
 
     hidden_units: int = 100
@@ -73,9 +73,10 @@ class NeuralNet(ArrayLearner):
         }
         trying = {at: next(search) for at, search in searches.items()}
         task = partial(self._error_sums, summary, draws, labels)
+        strength = self.penalty * math.sqrt(np.count_nonzero(summary.spread))
         while trying:
             for at, sums in sum_by_key(data.shards, data.n_shards, task, trying).items():
-                measured = self._penalised(trying.pop(at), sums, labels[at].n_train)
+                measured = self._penalised(trying.pop(at), sums, strength, labels[at].n_train)
                 try:
                     trying[at] = searches[at].send(measured)
                 except StopIteration as finished:
@@ -117,13 +118,12 @@ class NeuralNet(ArrayLearner):
             yield at, np.concatenate([errors @ errors / 2, *slopes], axis=None)
 
     def _penalised(
-        self, weights: np.ndarray, sums: np.ndarray, n_train: int
+        self, weights: np.ndarray, sums: np.ndarray, strength: float, n_train: int
     ) -> tuple[float, np.ndarray]:
         """The loss per example and its gradient. Biases and the intercept are free."""
         charged = weights.copy()
         net = self._layers(charged)
         net.hidden_bias[:] = net.intercept[:] = 0
-        strength = self.penalty * math.sqrt(len(net.hidden_weights))
         loss, slope = sums[0] + strength * (charged @ charged) / 2, sums[1:] + strength * charged
         return loss / n_train, slope / n_train
 
