@@ -6,32 +6,41 @@ seen before. A tokenizer that splits elsewhere is recognised and given whole tex
 """
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from rinkcast.llm.arrays import binary_column, flat_bytes, slices
-from rinkcast.llm.words import alphabet
+from rinkcast.llm.arrays import binary_column, bounds_of, flat_bytes, mix, ranges, slices
+from rinkcast.llm.words import alphabet, byte_reader
 
 ID_TYPE = np.dtype("<u4")
 
 # Larger chunks repeat more of their words, which are looked up only once per chunk.
 ENCODING_CHUNK_BYTES = 4 << 20
 
-# A worker remembers so many words of up to so many bytes, about 150 MB, and then starts anew.
-MAX_KNOWN_WORDS = 1_200_000
-_MAX_KNOWN_WORD_BYTES = 48
+# A worker remembers words in a table of so many slots, with so many bytes of ids: 192 MB in all.
+_SLOT_BITS = 22
+KNOWN_ID_BYTES = 64 << 20
 
-_BYTES_PER_CALL = 1 << 12
+_BYTES_PER_CALL = 1 << 13
+
+# Latin, Greek and Cyrillic end here. Their letters don't combine when a text is normalised.
+_ALPHABETS_END = 0x530
 
 _ASCII_LETTER = alphabet(rb"[A-Za-z]")
+_PUNCTUATION = alphabet(rb"[!-&(-/:;=?@]")
 # The bytes with which no Unicode white space begins.
 _VISIBLE_START = alphabet(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 
-_PROBE = "It's  a test, e.g. of the U.S.A.,\n\n  2,000.5 tons.\nOf the café \t(in the end)... "
+_PROBE = (
+    "It's  a test, e.g. of the U.S.A.,\n\n  2,000.5 tons.\n"
+    "Of the Café Ét \t(in the end)... so-called café; a&b! "
+)
 
 
 def tokenizer_file(name: str) -> str:
@@ -40,34 +49,116 @@ def tokenizer_file(name: str) -> str:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Mark a space before a visible character, and a full stop or comma after a letter."""
+    """Mark a space before a visible character, and common punctuation after a Latin letter."""
     raw, cuts = data.tobytes(), np.zeros(len(data) + 1, bool)
-    visible = np.frombuffer(raw.translate(_VISIBLE_START), bool)
-    letter = np.frombuffer(raw.translate(_ASCII_LETTER), bool)
-    cuts[:-2] = (data[:-1] == ord(" ")) & visible[1:]
-    cuts[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & letter[:-1]
+    cuts[:-2] = (data[:-1] == ord(" ")) & np.frombuffer(raw.translate(_VISIBLE_START), bool)[1:]
+    marks = np.flatnonzero(np.frombuffer(raw.translate(_PUNCTUATION), bool)[2:]) + 2
+    last = data[marks - 1]
+    # From À to ÿ all are letters but the signs for times and divided by.
+    accented = (data[marks - 2] == 0xC3) & (last != 0x97) & (last != 0xB7)
+    cuts[marks] = np.frombuffer(_ASCII_LETTER, bool)[last] | accented
     return cuts
 
 
-def _encodes_by_words(tokenizer: Tokenizer) -> bool:
-    """Whether cutting leaves the ids of a text with every kind of cut and added token alone."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = " ".join([_PROBE, *added, "end"])
-    data = np.frombuffer(probe.encode(), np.uint8)
-    words = [word.tobytes() for word in np.split(data, np.flatnonzero(_cuts(data)))]
-    whole = np.array(tokenizer.encode(probe, add_special_tokens=False).ids, ID_TYPE)
-    return b"".join(_encode_each(tokenizer, words)) == whole.tobytes()
-
-
-def _encode_each(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """The ids of each word, encoded alone."""
-    texts, encoded = [word.decode(errors="replace") for word in words], []
-    for part in slices(np.fromiter(map(len, words), np.int64, len(words)), _BYTES_PER_CALL):
-        encoding = tokenizer.encode(texts[part], is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(part.stop - part.start + 1))
-        ids = binary_column(np.array(encoding.ids, ID_TYPE), bounds)
-        encoded.extend(ids.to_numpy(zero_copy_only=False))
-    return encoded
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a leading space, and each letter that splits no word, reach the tokenizer's model."""
+
+    def prepared(text: str) -> list[str]:
+        normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        split = tokenizer.pre_tokenizer
+        return [word for word, _ in split.pre_tokenize_str(normalised)] if split else [normalised]
+
+    letters = [each for each in map(chr, range(_ALPHABETS_END)) if each.isalpha()]
+    joining = [letter for letter in letters if len(prepared(f"a{letter}a")) == 1]
+    return {ord(each): prepared(f"{each}a")[0][:-1] for each in [" ", *joining]}
+
+
+class _KnownWords:
+    """The ids of words under 24 bytes. A slot holds the last word that hashed to it, in full."""
+
+    def __init__(self) -> None:
+        self._slots = np.zeros((1 << _SLOT_BITS, 4), np.uint64)
+        self._ids, self._n_ids = np.zeros(KNOWN_ID_BYTES, np.uint8), 0
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each of the distinct ``words``. Those that are new go through ``encode``."""
+        data, bounds = flat_bytes(words)
+        read, ends, lengths = byte_reader(data), bounds[1:], np.diff(bounds)
+        starts = (np.minimum(bounds[:-1] + skip, ends) for skip in (0, 8, 16))
+        key = [read(start, ends - start) for start in starts]
+        key[2] |= np.minimum(lengths, 24).view(np.uint64) << 56
+        slot = (mix(mix(key[0]) + key[1] + 3 * key[2]) >> (64 - _SLOT_BITS)).view(np.int64)
+        *stored, place = self._slots.take(slot, axis=0).T
+        is_known = (stored[0] == key[0]) & (stored[1] == key[1]) & (stored[2] == key[2])
+        first, counts = np.divmod(place.astype(np.int64) * is_known, 1 << 16)
+        known = binary_column(self._ids[ranges(first, counts)], bounds_of(counts))
+
+        new = np.flatnonzero(~is_known)
+        encoded = encode(words.take(new))
+        self._remember(slot[new], [part[new] for part in key], lengths[new] < 24, encoded)
+        source = np.arange(len(words))
+        source[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([known, encoded]).take(source)
+
+    def _remember(self, slot: np.ndarray, key: list, short: np.ndarray, encoded: pa.Array) -> None:
+        ids, bounds = flat_bytes(encoded)
+        if self._n_ids + len(ids) > len(self._ids):
+            self._slots[:], self._n_ids = 0, 0
+            return
+        place = ((self._n_ids + bounds[:-1]) << 16 | np.diff(bounds)).view(np.uint64)
+        self._slots[slot[short]] = np.column_stack([*key, place])[short]
+        self._ids[self._n_ids : self._n_ids + len(ids)] = ids
+        self._n_ids += len(ids)
+
+
+class _WordEncoder:
+    """A worker's tokenizer, with the ids of the words that it has seen."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._spellings = tokenizer, _spellings(tokenizer)
+        self._known = _KnownWords()
+        self._plain_word = f"^ ?[a{''.join(map(chr, self._spellings))[1:]}]+$"
+        self.may_cut = True
+        self.may_cut = self._agrees_on_probe()
+
+    def _agrees_on_probe(self) -> bool:
+        """Whether a text with every kind of cut and added token keeps its ids, word by word."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, "end"])
+        data = np.frombuffer(probe.encode(), np.uint8)
+        whole = self._by_pipeline(pa.array([probe.encode()]))
+        words = binary_column(data, np.array([0, *np.flatnonzero(_cuts(data)), len(data)]))
+        return np.array_equal(*(flat_bytes(ids)[0] for ids in (self._encode_new(words), whole)))
+
+    def _by_pipeline(self, words: pa.Array) -> pa.Array:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return binary_column(np.array(encoding.ids, ID_TYPE), bounds)
+
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        """Words of plain letters need no splitting, which takes twice as long as their encoding."""
+        data, bounds = flat_bytes(words)
+        lines = np.insert(data, bounds[1:-1], ord("\n")).tobytes().decode()
+        ids, bounds = [], [0]
+        for found in map(self._tokenizer.model.tokenize, lines.translate(self._spellings).split()):
+            ids += [token.id for token in found]
+            bounds.append(len(ids))
+        return binary_column(np.array(ids, ID_TYPE), np.array(bounds))
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words.view(pa.string()), self._plain_word)
+        plain = plain.to_numpy(zero_copy_only=False) & self.may_cut
+        sizes, encoded = np.diff(flat_bytes(words)[1]), [pa.array([], pa.binary())]
+        for encode, chosen in ((self._by_pipeline, ~plain), (self._by_model, plain)):
+            own = words.filter(chosen)
+            encoded += [encode(own[part]) for part in slices(sizes[chosen], _BYTES_PER_CALL)]
+        source = np.where(plain, plain.cumsum() + (~plain).sum(), (~plain).cumsum()) - 1
+        return pa.concat_arrays(encoded).take(source)
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, encoded alone."""
+        return self._known.look_up(words, self._encode_new)
 
 
 class Encoder:
@@ -82,38 +173,24 @@ class Encoder:
         # A worker keeps a broadcast value from task to task, and with it what is added to it.
         self._state = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
 
-    def _worker_state(self) -> dict:
+    def _word_encoder(self) -> _WordEncoder:
         state = self._state.value
-        if "tokenizer" not in state:
+        if "words" not in state:
             tokenizer = Tokenizer.from_str(state["definition"])
             tokenizer.no_truncation()
             tokenizer.no_padding()
             tokenizer.encode_special_tokens = self._special_as_text
-            state.update(tokenizer=tokenizer, by_words=_encodes_by_words(tokenizer), known={})
-        return state
-
-    def _word_ids(self, words: list[bytes]) -> pa.Array:
-        state = self._worker_state()
-        known = state["known"]
-        found = list(map(known.get, words))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        if len(known) + len(missing) > MAX_KNOWN_WORDS:
-            known.clear()
-        new = [words[position] for position in missing]
-        for position, word, ids in zip(missing, new, _encode_each(state["tokenizer"], new)):
-            found[position] = ids
-            if len(word) <= _MAX_KNOWN_WORD_BYTES:
-                known[word] = ids
-        return pa.array(found, pa.large_binary())
+            state["words"] = _WordEncoder(tokenizer)
+        return state["words"]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """In a task, the ids of whole texts, each followed by the end id, and their bounds."""
-        data, text_bounds = flat_bytes(texts)
-        cuts = _cuts(data) if self._worker_state()["by_words"] else np.zeros(len(data) + 1, bool)
+        word_encoder, (data, text_bounds) = self._word_encoder(), flat_bytes(texts)
+        cuts = _cuts(data) if word_encoder.may_cut else np.zeros(len(data) + 1, bool)
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_column(data, word_bounds).dictionary_encode()
-        distinct = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = word_encoder.encode(words.dictionary)
         raw, id_bounds = flat_bytes(distinct.take(words.indices))
         bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
         ids = np.insert(raw.view(ID_TYPE), bounds[1:], self.end_id)

@@ -1,6 +1,7 @@
 """Finding and hashing the words, and runs of words, in a chunk of texts."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,13 @@ def alphabet(byte_class: bytes) -> bytes:
 NOT_WHITE_SPACE = alphabet(rb"[^\x20\x09-\x0D]")
 
 
+def byte_reader(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that reads up to eight of a number of bytes at each position, as one integer."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return lambda positions, counts: at[positions] & _LOW_BYTES[np.minimum(counts, 8)]
+
+
 @dataclass(frozen=True)
 class Words:
     """Word i is ``data[starts[i]:ends[i]]``; ``bounds`` divides the words among the texts."""
@@ -53,11 +61,10 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        eight_bytes = byte_reader(self.data)
 
         def read(positions: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-            return mix(eight_bytes_at[positions] & _LOW_BYTES[np.minimum(bytes_left, 8)])
+            return mix(eight_bytes(positions, bytes_left))
 
         lengths = self.ends - self.starts
         sums = read(self.starts, lengths) + lengths.view(np.uint64)
