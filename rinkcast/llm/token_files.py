@@ -1,19 +1,19 @@
 """A corpus as one stream of token ids, in compressed blocks with an index.
 
-The documents are divided into parts by ranges of doc_id, and each task cuts its part's ids into
-chunks of a fixed number; only a part's last chunk is shorter. A folder holds two Parquet tables,
-so that Spark commits them and any file system will do:
-
-``chunks``  part, chunk, part_start (the part's ids before it), n_ids, plane_bits, ``planes`` (a
-            zstandard frame for each bit or byte plane) and ``documents`` (doc_id, part_start and
-            n_tokens of each document that has ids in the chunk).
+The documents are divided into parts by ranges of doc_id, and each task divides its part into chunks
+of whole documents, about a million ids each. A chunk's ids are cut into blocks of a fixed number;
+only its last block is shorter. A folder holds two Parquet tables, so that Spark commits them and
+any file system will do:
+
+``chunks``  part, chunk, part_start (the part's ids before it), n_ids, n_bytes, block_ids,
+            plane_bits, its documents' doc_ids and n_tokens, and ``blocks``: for each block, a
+            zstandard frame per bit or byte plane.
 ``index``   part, chunk, start (all ids before it), part_start, n_ids and n_bytes. It is written
             last, and marks the folder as complete.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,86 +23,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rinkcast.llm.arrays import binary_column, struct_column, text_chunks
+from rinkcast.llm.arrays import binary_column, bounds_of, text_chunks
 from rinkcast.llm.frames import text_key
 from rinkcast.llm.planes import BIT_PLANES, BYTE_PLANES, compress_planes, decompress_planes
 from rinkcast.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, Encoder
 from rinkcast.operators.joins import broadcast_if_small
 
-CHUNK_IDS = 1 << 15
+BLOCK_IDS = 1 << 15
 
 _CHUNKS = (
-    "part int, chunk int, part_start long, n_ids int, plane_bits int, n_bytes int, "
-    "planes array<binary>, documents array<struct<doc_id long, part_start long, n_tokens long>>"
+    "part int, chunk int, part_start long, n_ids long, n_bytes long, block_ids int, "
+    "plane_bits int, doc_ids array<long>, n_tokens array<long>, blocks array<array<binary>>"
 )
-_FRAGMENTS = "part int, chunk int, doc_id long, part_start long, n_tokens long, ids binary"
+_DOCUMENTS = "part int, doc_id long, part_start long, n_tokens long, ids binary"
 
 # Small row groups keep a reader's batches small and let it skip to the chunks that it wants.
-_ROW_GROUP_BYTES = 16 << 20
-
-
-def _blocks(
-    batches: Iterable[pa.RecordBatch], encoder: Encoder, chunk_ids: int
-) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """A part's ids in blocks of ``chunk_ids``, each with the documents that reach into it."""
-    encoded = (
-        (batch["doc_id"][rows], *encoder.encode(batch["text"][rows]))
-        for batch in batches
-        for rows in text_chunks(batch["text"], ENCODING_CHUNK_BYTES)
-    )
-    waiting, written, documents = np.empty(0, ID_TYPE), 0, None
-    for more in chain(encoded, [None]):
-        if more:
-            doc_ids, ids, bounds = more
-            starts = written + len(waiting) + bounds[:-1]
-            new = struct_column(doc_id=doc_ids, part_start=starts, n_tokens=np.diff(bounds))
-            documents = pa.concat_arrays([documents, new]) if len(waiting) else new
-            waiting, starts = np.concatenate([waiting, ids]), documents.field(1).to_numpy()
-        while len(waiting) >= (chunk_ids if more else 1):
-            block, waiting = waiting[:chunk_ids], waiting[chunk_ids:]
-            written += len(block)
-            yield block, documents[: starts.searchsorted(written)]
-            unfinished = starts.searchsorted(written, "right") - 1
-            documents, starts = documents[unfinished:], starts[unfinished:]
+_ROW_GROUPS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 def _write_part(
     encoder: Encoder,
-    chunk_ids: int,
+    block_ids: int,
     plane_bits: int,
     schema: pa.Schema,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    part = TaskContext.get().partitionId()
-    for number, (ids, documents) in enumerate(_blocks(batches, encoder, chunk_ids)):
-        planes = compress_planes(ids, plane_bits)
-        fields = part, number, number * chunk_ids, len(ids), plane_bits, sum(map(len, planes))
-        listed = pa.ListArray.from_arrays([0, len(documents)], documents)
-        yield pa.record_batch([*([field] for field in fields), [planes], listed], schema=schema)
+    chunks = (
+        batch[rows]
+        for batch in batches
+        for rows in text_chunks(batch["text"], ENCODING_CHUNK_BYTES)
+    )
+    part, start = TaskContext.get().partitionId(), 0
+    for number, chunk in enumerate(chunks):
+        ids, bounds = encoder.encode(chunk["text"])
+        cuts = range(block_ids, len(ids), block_ids)
+        blocks = [compress_planes(block, plane_bits) for block in np.split(ids, cuts)]
+        n_bytes = sum(len(frame) for planes in blocks for frame in planes)
+        header = part, number, start, len(ids), n_bytes, block_ids, plane_bits
+        fields = *header, chunk["doc_id"].to_pylist(), np.diff(bounds), blocks
+        yield pa.record_batch([[field] for field in fields], schema=schema)
+        start += len(ids)
 
 
 def write_tokens(
     docs: DataFrame,
     path: str,
     encoder: Encoder,
-    chunk_ids: int = CHUNK_IDS,
+    block_ids: int = BLOCK_IDS,
     plane_bits: int = BYTE_PLANES,
 ) -> None:
     """Encode every row and write the ids, in the order of doc_id, to the new folder ``path``.
 
     A null or empty text is the end id alone. Null ids come first, and rows that share an id are
-    all written, in the order of their texts' hashes. A document may span any number of chunks.
+    all written, in the order of their texts' hashes. A document may span any number of blocks.
     """
-    if chunk_ids < 1 or plane_bits not in (BYTE_PLANES, BIT_PLANES):
-        raise ValueError("chunks need a positive size and planes of 1 or 8 bits")
+    if block_ids < 1 or plane_bits not in (BYTE_PLANES, BIT_PLANES):
+        raise ValueError("blocks need a positive size and planes of 1 or 8 bits")
     spark, order = docs.sparkSession, ["doc_id", "text_key"]
     schema = to_arrow_schema(StructType.fromDDL(_CHUNKS))
     (
         docs.select(F.col("doc_id").cast("long"), "text", text_key().alias("text_key"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_write_part, encoder, chunk_ids, plane_bits, schema), _CHUNKS)
-        .write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        .mapInArrow(partial(_write_part, encoder, block_ids, plane_bits, schema), _CHUNKS)
+        .write.options(**_ROW_GROUPS)
         .parquet(f"{path}/chunks", compression="none")
     )
     chunks = _chunks(spark, path)
@@ -124,31 +112,31 @@ def read_chunk_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/index")
 
 
-def _fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decode chunks, and divide each one's ids among its documents."""
-    for batch in batches:
-        chunks = batch.drop_columns("documents").to_pylist()
-        for chunk, documents in zip(chunks, batch["documents"]):
-            ids = decompress_planes(chunk["planes"], chunk["n_ids"], ID_TYPE, chunk["plane_bits"])
-            doc_ids, starts, n_tokens = documents.values.flatten()
-            bounds = np.append(np.maximum(starts.to_numpy() - chunk["part_start"], 0), len(ids))
-            place = {key: np.full(len(starts), chunk[key], np.int32) for key in ("part", "chunk")}
-            found = {"doc_id": doc_ids, "part_start": starts, "n_tokens": n_tokens}
-            yield pa.record_batch({**place, **found, "ids": binary_column(ids, bounds)})
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's documents with their ids."""
+    rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for (chunk,) in (row.to_pylist() for row in rows):
+        size, n_tokens = chunk["block_ids"], np.array(chunk["n_tokens"])
+        counts = np.minimum(chunk["n_ids"] - np.arange(0, chunk["n_ids"], size), size)
+        decode = partial(decompress_planes, dtype=ID_TYPE, plane_bits=chunk["plane_bits"])
+        ids = np.concatenate(list(map(decode, chunk["blocks"], counts)))
+        bounds = bounds_of(n_tokens)
+        yield pa.record_batch(
+            {
+                "part": np.full(len(n_tokens), chunk["part"], np.int32),
+                "doc_id": pa.array(chunk["doc_ids"], pa.int64()),
+                "part_start": chunk["part_start"] + bounds[:-1],
+                "n_tokens": n_tokens,
+                "ids": binary_column(ids, bounds),
+            }
+        )
 
 
 def _documents(chunks: DataFrame, index: DataFrame) -> DataFrame:
-    """The documents that lie wholly in these chunks. Only those that span chunks are shuffled."""
-    fragments = chunks.mapInArrow(_fragments, _FRAGMENTS)
-    keys = ["part", "doc_id", "part_start", "n_tokens"]
-    is_whole = F.octet_length("ids") == F.col("n_tokens") * ID_TYPE.itemsize
-    joined = F.expr("listagg(ids) WITHIN GROUP (ORDER BY chunk)").alias("ids")
-    spanning = fragments.where(~is_whole).groupBy(*keys).agg(joined)
+    """The documents in these chunks. No ids are shuffled."""
     shifts = index.selectExpr("part", "start - part_start AS shift").distinct()
     return (
-        fragments.select(*keys, "ids")
-        .union(spanning)
-        .where(is_whole)
+        chunks.mapInArrow(_decode, _DOCUMENTS)
         .join(broadcast_if_small(shifts), "part")
         .selectExpr("doc_id", "shift + part_start AS start", "n_tokens", "ids")
     )

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +19,7 @@ from tests.llm.corpus import documents, prose
 from tests.support import assert_rows
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-PARTS = [*"aZ9 .,'!\n\t\r\x1c\x85 ́  　éΣİ中😀", "'s", "  ", "<|endoftext|>"]
+PARTS = [*"aZ9 .,'!-×\n\t\r\x1c\x85 ́  　éΣİ中😀", "'s", "  ", "<|endoftext|>"]
 
 RNG = random.Random(2)
 ROWS = [
@@ -43,12 +44,13 @@ def encode(encoder, texts):
 
 @pytest.mark.parametrize("name", FILES)
 def test_encoding_by_words_equals_encoding_whole_texts(spark, name, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 500)
+    monkeypatch.setattr(tokens, "KNOWN_ID_BYTES", 50_000)
     path = tokenizer_file(name)
     encoder, tokenizer = Encoder(spark, path, 7), Tokenizer.from_file(path)
     awkward = st.lists(st.sampled_from(PARTS), max_size=30).map("".join)
+    lettered = st.text(st.characters(max_codepoint=0x530, categories=["L"], include_characters=" "))
 
-    @given(st.lists(st.none() | st.text() | awkward, min_size=1, max_size=6))
+    @given(st.lists(st.none() | st.text() | awkward | lettered, min_size=1, max_size=6))
     @settings(deadline=None, max_examples=400)
     def agree(texts):
         assert encode(encoder, texts) == [library_ids(tokenizer, text, 7) for text in texts]
@@ -90,8 +92,8 @@ def test_sequences_hold_every_piece_once_without_gaps(spark, many_partitions):
     assert sorted(sequences) == list(range(len(sequences))) and len(sequences) < 1.03 * total / 64
 
 
-@pytest.mark.parametrize(("plane_bits", "chunk_ids"), [(BYTE_PLANES, 50), (BIT_PLANES, 1000)])
-def test_token_files_round_trip(spark, many_partitions, configure, tmp_path, plane_bits, chunk_ids):
+@pytest.mark.parametrize(("plane_bits", "block_ids"), [(BYTE_PLANES, 50), (BIT_PLANES, 1000)])
+def test_token_files_round_trip(spark, many_partitions, configure, tmp_path, plane_bits, block_ids):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     path, folder = tokenizer_file(FILES[0]), str(tmp_path / "tokens")
     tokenizer, expected, total = Tokenizer.from_file(path), [], 0
@@ -100,12 +102,13 @@ def test_token_files_round_trip(spark, many_partitions, configure, tmp_path, pla
         expected.append((doc_id, total, len(ids), as_bytes(ids)))
         total += len(ids)
 
-    write_tokens(documents(spark, ROWS), folder, Encoder(spark, path, 0), chunk_ids, plane_bits)
+    write_tokens(documents(spark, ROWS), folder, Encoder(spark, path, 0), block_ids, plane_bits)
     assert_rows(read_tokens(spark, folder), expected)
     index = read_chunk_index(spark, folder).orderBy("start").collect()
     ends = [chunk.start + chunk.n_ids for chunk in index]
     assert [0, *ends] == [*(chunk.start for chunk in index), total]
-    assert sum(chunk.n_ids != chunk_ids for chunk in index) <= len({chunk.part for chunk in index})
+    for chunk in pq.read_table(f"{folder}/chunks").to_pylist():
+        assert len(chunk["blocks"]) == -(-chunk["n_ids"] // block_ids)
     inside = [row for row in expected if row[1] >= 1000 and row[1] + row[2] <= 3000]
     assert_rows(read_token_range(spark, folder, 1000, 3000), inside)
 
