@@ -47,53 +47,62 @@ def _split(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _class_keys(
-    line: Column, length: Column, length_class: Column, edits: int
-) -> tuple[list[Column], list[Column]]:
-    """Keys of the substrings where a length class has its segments, and of the shifted ones.
+def _is_filled(text: Column) -> Column:
+    """Whether a text has more than white space. Mostly its first character says so."""
+    return (F.ascii(text) > ord(" ")) | text.rlike(r"\S")
+
+
+def _class_keys(line: Column, step: int, edits: int) -> Column:
+    """Keys of the substrings where a length class has its segments, and then of the shifted ones.
 
     The first half of the segments is measured from the line's start and the rest from its end.
     """
-    size = F.floor(length_class * _LENGTHS_PER_CLASS / (edits + 1)) + LEAST_SEGMENT_CHARS
+    length_class, size = F.col(f"class_{step}"), F.col(f"size_{step}")
     straight, shifted = [], []
     for number in range(edits + 1):
         from_start = 2 * number <= edits
-        start = number * size if from_start else length - (edits + 1 - number) * size
+        start = number * size if from_start else F.col("length") - (edits + 1 - number) * size
         reach = min(number, edits - number)
         for shift in range(-reach, reach + 1):
-            substring = F.substring(line, start + shift + 1, size)
+            substring = F.substring(line, start + (shift + 1), size)
             key = F.xxhash64(length_class, F.lit(number), substring)
             (shifted if shift else straight).append(key)
-    return straight, shifted
+    return F.array(*straight, *shifted)
 
 
-def _segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """The keys of a line's own ``edits + 1`` segments, and then those with which it only probes."""
-    spare = length - (edits + 1) * LEAST_SEGMENT_CHARS
-    own = F.floor(spare / _LENGTHS_PER_CLASS)
-    parts = []
+def _with_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """Add the ``keys`` of a line's own ``edits + 1`` segments, and then those that only probe."""
+    spare = F.col("length") - (edits + 1) * LEAST_SEGMENT_CHARS
+    lines, parts = lines.withColumn("length", F.length("line")), []
     for step in range(-(-edits // _LENGTHS_PER_CLASS) + 1):
-        straight, shifted = _class_keys(line, length, own - step, edits)
-        has_partners = (own >= step) & (spare - edits < (own - step + 1) * _LENGTHS_PER_CLASS)
-        parts.append(F.when(has_partners, F.array(*straight, *shifted)).otherwise(F.array()))
-    return F.concat(*parts)
+        length_class = F.floor(spare / _LENGTHS_PER_CLASS).cast("int") - step
+        size = (length_class * _LENGTHS_PER_CLASS / (edits + 1)).cast("int") + LEAST_SEGMENT_CHARS
+        reached = (length_class >= 0) & (spare - edits < (length_class + 1) * _LENGTHS_PER_CLASS)
+        layout = {f"class_{step}": length_class, f"size_{step}": size}
+        lines, line = lines.withColumns(layout), F.col("line")
+        # Positions in a string are found by walking it. Bytes hash alike and need no walk.
+        keys = F.when(~reached, F.array())
+        if not step:
+            is_ascii = F.octet_length(line) == F.col("length")
+            keys = keys.when(is_ascii, _class_keys(line.cast("binary"), step, edits))
+        parts.append(keys.otherwise(_class_keys(line, step, edits)))
+    return lines.withColumn("keys", F.concat(*parts))
 
 
 def _occurrences(docs: DataFrame, edits: int) -> DataFrame:
     """Every line that isn't blank, as its place, a 128-bit digest and its keys."""
     line = F.col("line")
-    return (
+    lines = (
         docs.select("doc_id", text_key().alias("text_key"), "text")
         .select("doc_id", "text_key", F.posexplode(_split("text")).alias("line_no", "line"))
-        .where(line.rlike(r"\S"))
-        .withColumn("length", F.length(line))
-        .select(
-            F.struct("doc_id", "text_key", "line_no").alias("place"),
-            F.xxhash64(line).alias("hash_1"),
-            F.xxhash64(F.lit(1), line).alias("hash_2"),
-            F.octet_length(line).alias("weight"),
-            _segment_keys(line, F.col("length"), edits).alias("keys"),
-        )
+        .where(_is_filled(line))
+    )
+    return _with_keys(lines, edits).select(
+        F.struct("doc_id", "text_key", "line_no").alias("place"),
+        F.xxhash64(line).alias("hash_1"),
+        F.xxhash64(F.lit(1), line).alias("hash_2"),
+        F.octet_length(line).alias("weight"),
+        "keys",
     )
 
 
@@ -245,4 +254,4 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = DEFAULT_EDITS) -> Data
     """The rows with their remaining texts, except those that lose every line that isn't blank."""
     name = free_name(docs, "lost")
     rewritten = _without_repeats(docs, max_edits, name)
-    return rewritten.where(F.isnull(name) | F.col("text").rlike(r"\S")).drop(name)
+    return rewritten.where(F.isnull(name) | _is_filled(F.col("text"))).drop(name)

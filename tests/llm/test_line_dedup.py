@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from rinkcast.llm import line_dedup, linking
 from rinkcast.llm.arrays import code_points
@@ -49,9 +48,9 @@ def test_close_lines_always_share_a_segment_and_a_projection(spark, edits):
     lines = [prose(rng, 50)[: rng.randint(shortest, shortest + 50)] for _ in range(3000)]
     pairs = [sorted((line, edited(rng, line, edits)), key=len) for line in lines]
     pairs = [pair for pair in pairs if len(pair[0]) >= shortest]
-    index, probes = (line_dedup._segment_keys(F.col(name), F.length(name), edits) for name in "ab")
-    found = F.arrays_overlap(F.slice(index, 1, edits + 1), probes)
-    assert small_table(spark, pairs, "a string, b string").where(~found).collect() == []
+    lines = small_table(spark, [(line,) for pair in pairs for line in pair], "line string")
+    keys = dict(line_dedup._with_keys(lines, edits).select("line", "keys").collect())
+    assert all(set(keys[shorter][: edits + 1]) & set(keys[longer]) for shorter, longer in pairs)
     one, other = (line_dedup._projections(2 * edits + 1, 3, pa.array(side)) for side in zip(*pairs))
     assert all(set(a) & set(b) for a, b in zip(one.to_pylist(), other.to_pylist()))
 
