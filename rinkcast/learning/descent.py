@@ -14,18 +14,23 @@ _MAX_HALVINGS = 10
 Search = Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]
 
 
+def inner(one: np.ndarray, other: np.ndarray) -> float:
+    """A dot product on the calling thread. BLAS would wake a pool of threads for each."""
+    return np.einsum("i,i", one, other)
+
+
 def _direction(slope: np.ndarray, steps: deque) -> np.ndarray:
     """The way down, corrected by the curvature that earlier steps and their slopes showed."""
     if not steps:
-        return -slope / max(np.linalg.norm(slope), 1)
+        return -slope / max(inner(slope, slope) ** 0.5, 1)
     direction, shares = -slope, []
-    for step, change in reversed(steps):
-        shares.append(step @ direction / (step @ change))
+    for step, change, curvature in reversed(steps):
+        shares.append(inner(step, direction) / curvature)
         direction -= shares[-1] * change
-    step, change = steps[-1]
-    direction *= step @ change / (change @ change)
-    for (step, change), share in zip(steps, reversed(shares)):
-        direction += (share - change @ direction / (step @ change)) * step
+    _, change, curvature = steps[-1]
+    direction *= curvature / inner(change, change)
+    for (step, change, curvature), share in zip(steps, reversed(shares)):
+        direction += (share - inner(change, direction) / curvature) * step
     return direction
 
 
@@ -40,13 +45,14 @@ def minimise(weights: np.ndarray, max_passes: int, tolerance: float, patience: i
     step = _direction(slope, steps)
     for _ in range(max_passes - 1):
         loss, new_slope = yield weights + step
-        if not loss <= losses[-1] + _SUFFICIENT_DECREASE * (slope @ step):
+        if not loss <= losses[-1] + _SUFFICIENT_DECREASE * inner(slope, step):
             step, halvings = step / 2, halvings + 1
             if halvings > _MAX_HALVINGS:
                 break
             continue
-        if step @ (new_slope - slope) > 0:
-            steps.append((step, new_slope - slope))
+        change = new_slope - slope
+        if (curvature := inner(step, change)) > 0:
+            steps.append((step, change, curvature))
         weights, slope, losses = weights + step, new_slope, [*losses[-patience:], loss]
         if len(losses) > patience and loss >= losses[0] * (1 - tolerance):
             break

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from rinkcast.functions.splits import Draw
-from rinkcast.learning.descent import minimise
+from rinkcast.learning.descent import inner, minimise
 from rinkcast.learning.learner import ArrayLearner
 from rinkcast.learning.shards import (
     FeatureSummary,
@@ -124,8 +124,8 @@ class NeuralNet(ArrayLearner):
         charged = weights.copy()
         net = self._layers(charged)
         net.hidden_bias[:] = net.intercept[:] = 0
-        loss, slope = sums[0] + strength * (charged @ charged) / 2, sums[1:] + strength * charged
-        return loss / n_train, slope / n_train
+        loss = sums[0] + strength * inner(charged, charged) / 2
+        return loss / n_train, (sums[1:] + strength * charged) / n_train
 
     def _unscaled(
         self, weights: np.ndarray, summary: FeatureSummary, labels: LabelSummary
