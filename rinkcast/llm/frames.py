@@ -12,6 +12,9 @@ from rinkcast.session import working_table
 # Per-document results up to this measured size are broadcast, so that texts needn't be shuffled.
 MAX_BROADCAST_BYTES = 32 << 20
 
+# So are tables of up to so many rows of numbers, which is about 10 MB.
+MAX_BROADCAST_ROWS = 100_000
+
 # The largest groups of at least this many rows are spread over all tasks when they are joined.
 HOT_GROUP_ROWS = 100
 MAX_HOT_GROUPS = 10_000
@@ -40,6 +43,11 @@ def store_numbered(rows: DataFrame, name: str) -> DataFrame:
     return store(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast only if they are few."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """``name``, extended until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
@@ -71,6 +79,8 @@ def with_group_values(
     A bounded number of the largest groups is broadcast, and their rows pass the shuffle scattered
     by the hash of ``spread``. Any other group is tiny or under 1 / MAX_HOT_GROUPS of all rows.
     """
+    if groups.count() <= MAX_HOT_GROUPS:
+        return rows.join(F.broadcast(groups), list(keys), "left")
     values = F.struct(*(name for name in groups.columns if name not in keys))
     hot = (
         groups.where(F.col("n_rows") >= HOT_GROUP_ROWS)

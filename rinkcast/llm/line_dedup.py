@@ -26,8 +26,7 @@ from rinkcast.llm.frames import (
     with_document_values,
     with_group_values,
 )
-from rinkcast.llm.linking import PairTest, link_groups, shared_groups
-from rinkcast.operators.components import connected_components
+from rinkcast.llm.linking import PairTest, link_groups, shared_groups, with_leaders
 
 DEFAULT_EDITS = 2
 
@@ -174,13 +173,11 @@ def _by_edit_distance(edits: int, rows: pa.RecordBatch) -> PairTest:
 
 
 def _close_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """The distinct lines that are close to another, each with the ``root`` of its class."""
+    """Links that connect all distinct lines which are close to each other."""
     keyed = distinct.select("node", "weight", F.posexplode("keys").alias("number", "group"))
     members = shared_groups(keyed, worthwhile=F.min("number") <= edits)
     texts = _line_texts(docs, distinct.join(members, "node", "left_semi"))
-    links = link_groups(_thin_out(members, texts, edits), texts, partial(_by_edit_distance, edits))
-    ends = F.explode(F.array("node", "parent")).alias("node")
-    return connected_components(links).select(F.col("parent").alias("root"), ends).distinct()
+    return link_groups(_thin_out(members, texts, edits), texts, partial(_by_edit_distance, edits))
 
 
 def find_repeated_lines(docs: DataFrame, max_edits: int = DEFAULT_EDITS) -> DataFrame:
@@ -198,23 +195,20 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = DEFAULT_EDITS) -> Data
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
     lines = store(_occurrences(docs, max_edits))
-    summary = F.min("place").alias("first"), F.count("*").alias("n_copies")
+    summary = F.min("place").alias("first"), F.count("*").alias("n_rows")
     shared = [F.first(name).alias(name) for name in ("weight", "keys")]
     distinct = store_numbered(lines.groupBy(_DIGEST).agg(*summary, *shared), "node")
 
-    close = _close_lines(docs, distinct, max_edits)
-    rooted = distinct.drop("weight", "keys").join(close, "node", "left")
-    rooted = rooted.where("n_copies > 1 OR root IS NOT NULL")
-    rooted = store(rooted.withColumn("root", F.coalesce("root", "node")))
-    leader = F.min(F.struct("first", "node")).alias("leader")
-    classes = store(rooted.groupBy("root").agg(leader, F.count("*").alias("n_rows")))
-    led = with_group_values(rooted, classes, ["root"], ["node"]).selectExpr(
-        *_DIGEST, "n_copies AS n_rows", "leader.first", "leader.node != node AS near"
-    )
+    led = with_leaders(distinct.drop("weight", "keys"), _close_lines(docs, distinct, max_edits))
     return (
-        with_group_values(lines.select("place", *_DIGEST), store(led), _DIGEST, ["place"])
-        .where("place != first")
-        .selectExpr("place.*", "first.doc_id first_doc_id", "first.line_no first_line_no", "near")
+        with_group_values(lines.select("place", *_DIGEST), led, _DIGEST, ["place"])
+        .where("place != leader")
+        .selectExpr(
+            "place.*",
+            "leader.doc_id AS first_doc_id",
+            "leader.line_no AS first_line_no",
+            "leader != first AS near",
+        )
         .distinct()
     )
 

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.llm.arrays import bounds_of, owners, ranges, run_bounds, slices
-from rinkcast.llm.frames import store, with_group_values
+from rinkcast.llm.frames import broadcast_if_few, store, with_group_values
+from rinkcast.operators.components import connected_components
 
 # A block holds about so many bytes of payload, and at most about so many members.
 BLOCK_BYTES = 4 << 20
@@ -126,7 +127,8 @@ def _compare(tiles: DataFrame, comparer: Comparer) -> DataFrame:
 def _blocks_with_pivots(members: DataFrame) -> DataFrame:
     n_blocks = F.least(F.ceil(F.col("total") / BLOCK_BYTES), F.ceil(F.col("n_rows") / 2))
     n_pivots = F.least(F.lit(_PIVOTS), F.col("n_rows") / n_blocks)
-    is_pivot = F.pmod(F.xxhash64("node", "group"), "n_rows") < n_pivots
+    # Groups with much the same members draw the same pivots.
+    is_pivot = (F.hash("node") / 2**32 + 0.5) * F.col("n_rows") < n_pivots
     own = F.array(F.pmod(F.xxhash64("node"), n_blocks))
     blocks = F.when(is_pivot, F.sequence(F.lit(0), n_blocks - 1)).otherwise(own)
     # Pivots sort first, so that whatever they connect gets the same root in every block.
@@ -172,12 +174,34 @@ def link_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer) ->
     ``members`` come from ``shared_groups``. ``payloads`` is a stored table with a row per node,
     whose columns ``comparer`` finds in the rows that it is given.
     """
-    first = _compare(_blocks_with_pivots(members.join(payloads, "node")), comparer)
+    loaded = payloads.join(broadcast_if_few(members), "node")
+    first = _compare(_blocks_with_pivots(loaded), comparer)
     links = first.select("root", "to")
+    if first.where("tracked").isEmpty():
+        return links
     tracked = first.where("tracked").groupBy("group", F.col("root").alias("node"), "weight")
     tracked = store(tracked.agg(F.min("to").alias("root")))
-    if tracked.isEmpty():
-        return links
-    unsettled = with_group_values(tracked, store(_unsettled_groups(tracked)), ["group"], ["node"])
-    unsettled = unsettled.where(F.isnotnull("main")).join(payloads.hint("merge"), "node")
-    return links.union(_compare(_blocks_against_blocks(unsettled), comparer).select("root", "to"))
+    loaded = payloads.join(broadcast_if_few(tracked), "node")
+    unsettled = with_group_values(loaded, store(_unsettled_groups(tracked)), ["group"], ["node"])
+    tiles = _blocks_against_blocks(unsettled.where(F.isnotnull("main")))
+    return links.union(_compare(tiles, comparer).select("root", "to"))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Every linked node with its component as ``group``, ready to be joined."""
+    ends = F.explode(F.array("node", "parent")).alias("node")
+    found = connected_components(links).select(F.col("parent").alias("group"), ends)
+    return broadcast_if_few(store(found.distinct()))
+
+
+def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Store the nodes that are linked or stand for several ``n_rows``, each with a ``leader``.
+
+    That is the least value of ``first`` in the node's component.
+    """
+    grouped = nodes.join(components(links), "node", "left").where("n_rows > 1 OR group IS NOT NULL")
+    grouped = store(grouped.withColumn("group", F.coalesce("group", "node")))
+    summary = F.min("first").alias("leader"), F.count("*").alias("n_rows")
+    leaders = store(grouped.groupBy("group").agg(*summary))
+    led = with_group_values(grouped.withColumnRenamed("n_rows", "n"), leaders, ["group"], ["node"])
+    return store(led.drop("group", "node", "n_rows").withColumnRenamed("n", "n_rows"))

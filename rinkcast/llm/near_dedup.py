@@ -17,9 +17,8 @@ from rinkcast.llm.frames import (
     with_document_values,
     with_group_values,
 )
-from rinkcast.llm.linking import link_groups, shared_groups
+from rinkcast.llm.linking import components, link_groups, shared_groups, with_leaders
 from rinkcast.llm.minhash import SKETCH, MinHash
-from rinkcast.operators.components import connected_components
 
 # Every permutation passes over a chunk's shingles, so these should stay in the processor's cache.
 _SKETCH_CHUNK_BYTES = 1 << 19
@@ -30,18 +29,15 @@ def _families(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(0).alias("weight"))
     signatures = nodes.select("node", "signature")
     links = link_groups(shared_groups(buckets), signatures, minhash.by_signature)
-    tied = connected_components(links)
-    ends = F.explode(F.array("node", "parent")).alias("node")
-    return tied.select(F.col("parent").alias("group"), ends).distinct()
+    return store(nodes.drop("digest", "bands", "n_rows").join(components(links), "node"))
 
 
-def _confirmed_components(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    members = store(_families(nodes, minhash).join(nodes.drop("bands"), "node"))
-    wanted = members.select("doc_id", "text_key", "node", "signature")
+def _confirmed_links(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    members = _families(nodes, minhash)
+    wanted = members.select("first.doc_id", "first.text_key", "node", "signature")
     texts = with_document_values(docs.select("doc_id", "text"), wanted, "wanted")
     texts = texts.where(F.isnotnull("wanted")).select("wanted.node", "wanted.signature", "text")
-    links = link_groups(shared_groups(members), store(texts.distinct()), minhash.by_full_sets)
-    return connected_components(links)
+    return link_groups(shared_groups(members), store(texts.distinct()), minhash.by_full_sets)
 
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -55,26 +51,24 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     sketch = text_function(minhash.sketch, SKETCH, _SKETCH_CHUNK_BYTES)("text").alias("sketch")
     facts = text_key().alias("text_key"), F.octet_length("text").alias("weight")
     rows = docs.select("doc_id", *facts, sketch).select("doc_id", "text_key", "weight", "sketch.*")
-    rows = store_numbered(rows, "row")
-    filled = rows.where("n_shingles > 0")
-
+    # Empty sets equal nothing, so each gets a digest of its own.
+    digest = F.expr("if(n_shingles > 0, digest, binary(string(row)))")
+    rows = store_numbered(rows, "row").withColumn("digest", digest)
     precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key", "row")
-    n_rows = F.count("*").alias("n_rows")
-    sets = filled.groupBy("digest").agg(F.min(precedence).alias("first"), n_rows)
-    sets = store(sets.withColumn("node", F.col("first.row")))
-    nodes = store(filled.withColumnRenamed("row", "node").join(sets, "node", "left_semi"))
-
-    rooted = sets.join(_confirmed_components(docs, nodes, minhash), "node", "left")
-    rooted = store(rooted.withColumn("root", F.coalesce("parent", "node")))
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"), n_rows)
-    sizes = rooted.select("digest", "root", F.col("n_rows").alias("n_copies"))
-    led = with_group_values(sizes, store(leaders), ["root"], ["digest"])
-    led = store(led.select("digest", F.col("n_copies").alias("n_rows"), "leader"))
-
-    own = ["doc_id", "text_key", "n_shingles"]
-    linked = with_group_values(filled.select(*own, "digest", "row"), led, ["digest"], ["row"])
-    linked = linked.selectExpr(*own, "leader.doc_id AS component_id", "leader.row = row AS kept")
-    return linked.union(rows.where("n_shingles = 0").select(*own, "doc_id", F.lit(True)))
+    summary = F.min(precedence).alias("first"), F.count("*").alias("n_rows")
+    shared = [F.first(name).alias(name) for name in ("weight", "bands", "signature")]
+    nodes = rows.where("n_shingles > 0").groupBy("digest").agg(*summary, *shared)
+    nodes = store(nodes.withColumn("node", F.col("first.row")))
+
+    links = _confirmed_links(docs, nodes, minhash)
+    led = with_leaders(nodes.select("digest", "node", "first", "n_rows"), links)
+    return with_group_values(rows, led, ["digest"], ["row"]).selectExpr(
+        "doc_id",
+        "text_key",
+        "n_shingles",
+        "coalesce(leader.doc_id, doc_id) AS component_id",
+        "coalesce(leader.row = row, true) AS kept",
+    )
 
 
 def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

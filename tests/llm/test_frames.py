@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 from rinkcast.llm.frames import store, with_group_values
 
 
-def test_a_group_with_a_third_of_the_rows_is_joined_in_all_tasks(spark, many_partitions):
+def test_a_hot_group_is_joined_in_all_tasks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("rinkcast.llm.frames.MAX_HOT_GROUPS", 10)
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     groups = store(rows.where("key != 1").groupBy("key").agg(F.count("*").alias("n_rows")))
     joined = with_group_values(rows, groups, ["key"], ["id"])

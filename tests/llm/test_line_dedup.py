@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rinkcast.llm import line_dedup, linking
+from rinkcast.llm import line_dedup
 from rinkcast.llm.arrays import code_points
 from rinkcast.llm.edit_distance import within_distance
 from rinkcast.llm.line_dedup import deduplicate_lines, drop_repeated_lines
@@ -55,8 +55,7 @@ def test_close_lines_always_share_a_segment_and_a_projection(spark, edits):
     assert all(set(a) & set(b) for a, b in zip(one.to_pylist(), other.to_pylist()))
 
 
-def test_result_equals_brute_force_even_where_groups_are_divided(spark, monkeypatch):
-    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 16)
+def test_result_equals_brute_force_even_where_groups_are_divided(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(line_dedup, "CROWDED_LINES", 100)
     monkeypatch.setattr(line_dedup, "_COMPARISONS_PER_MOVE", 0)
     rng = random.Random(5)

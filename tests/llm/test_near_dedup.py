@@ -22,8 +22,7 @@ def numbered_words(start, stop):
     return " ".join(f"w{number}" for number in range(start, stop))
 
 
-def test_components_equal_brute_force_even_in_tiny_blocks(spark, monkeypatch):
-    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 16)
+def test_components_equal_brute_force_even_in_tiny_blocks(spark, as_if_large):
     rng = random.Random(4)
     base, long = prose(rng, 120), prose(rng, 30_000)
     texts = [
