@@ -43,9 +43,14 @@ def store_numbered(rows: DataFrame, name: str) -> DataFrame:
     return store(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def is_few(stored: DataFrame) -> bool:
+    """Count a stored table of narrow rows, and say whether one task can hold them."""
+    return stored.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, and mark it for broadcast only if they are few."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    """Mark a stored table of narrow rows for broadcast only if they are few."""
+    return F.broadcast(stored) if is_few(stored) else stored
 
 
 def free_name(rows: DataFrame, name: str) -> str:

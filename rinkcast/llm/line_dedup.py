@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.llm.arrays import bounds_of, code_points, list_column, mix, ranges, text_function
+from rinkcast.llm.components import with_leaders
 from rinkcast.llm.edit_distance import MAX_EDITS, within_distance
 from rinkcast.llm.frames import (
     free_name,
@@ -26,7 +27,7 @@ from rinkcast.llm.frames import (
     with_document_values,
     with_group_values,
 )
-from rinkcast.llm.linking import PairTest, link_groups, shared_groups, with_leaders
+from rinkcast.llm.linking import PairTest, link_groups, shared_groups
 
 DEFAULT_EDITS = 2
 

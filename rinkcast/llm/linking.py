@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.llm.arrays import bounds_of, owners, ranges, run_bounds, slices
+from rinkcast.llm.components import merge_labels
 from rinkcast.llm.frames import broadcast_if_few, store, with_group_values
-from rinkcast.operators.components import connected_components
 
 # A block holds about so many bytes of payload, and at most about so many members.
 BLOCK_BYTES = 4 << 20
@@ -68,16 +68,6 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = [rows[bounds[-1] :]]
 
 
-def _merge(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each row's first connected row, after adding links."""
-    while (labels[left] != labels[right]).any():
-        ends = labels[left], labels[right]
-        np.minimum.at(labels, np.maximum(*ends), np.minimum(*ends))
-        while (labels != labels[labels]).any():
-            labels = labels[labels]
-    return labels
-
-
 def _connect(rows: pa.RecordBatch, are_linked: PairTest) -> np.ndarray:
     """Each row's first connected row in its tile. Rows with one ``root`` start out connected.
 
@@ -100,7 +90,7 @@ def _connect(rows: pa.RecordBatch, are_linked: PairTest) -> np.ndarray:
             apart = labels[left] != labels[right]
             left, right = left[apart], right[apart]
             linked = are_linked(left, right)
-            labels = _merge(labels, left[linked], right[linked])
+            labels = merge_labels(labels, left[linked], right[linked])
     return labels
 
 
@@ -129,11 +119,13 @@ def _blocks_with_pivots(members: DataFrame) -> DataFrame:
     n_pivots = F.least(F.lit(_PIVOTS), F.col("n_rows") / n_blocks)
     # Groups with much the same members draw the same pivots.
     is_pivot = (F.hash("node") / 2**32 + 0.5) * F.col("n_rows") < n_pivots
-    own = F.array(F.pmod(F.xxhash64("node"), n_blocks))
-    blocks = F.when(is_pivot, F.sequence(F.lit(0), n_blocks - 1)).otherwise(own)
+    own = F.pmod(F.xxhash64("node"), n_blocks)
+    blocks = F.when(is_pivot, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(own))
+    # Each member of a divided group is tracked once, in its own block.
+    tracked = (n_blocks > 1) & (F.col("low") == own)
     # Pivots sort first, so that whatever they connect gets the same root in every block.
-    marks = {"side": (~is_pivot).cast("int"), "root": F.col("node"), "tracked": n_blocks > 1}
-    tiles = members.withColumns(marks).withColumn("low", F.explode(blocks))
+    marks = {"side": (~is_pivot).cast("int"), "root": F.col("node"), "tracked": tracked}
+    tiles = members.withColumn("low", F.explode(blocks)).withColumns(marks)
     return tiles.withColumn("high", F.col("low")).drop("n_rows", "total")
 
 
@@ -176,32 +168,12 @@ def link_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer) ->
     """
     loaded = payloads.join(broadcast_if_few(members), "node")
     first = _compare(_blocks_with_pivots(loaded), comparer)
-    links = first.select("root", "to")
-    if first.where("tracked").isEmpty():
+    links = first.where("root != to").select("root", "to")
+    tracked = first.where("tracked").selectExpr("group", "root AS node", "weight", "to AS root")
+    groups = store(_unsettled_groups(tracked))
+    if groups.isEmpty():
         return links
-    tracked = first.where("tracked").groupBy("group", F.col("root").alias("node"), "weight")
-    tracked = store(tracked.agg(F.min("to").alias("root")))
     loaded = payloads.join(broadcast_if_few(tracked), "node")
-    unsettled = with_group_values(loaded, store(_unsettled_groups(tracked)), ["group"], ["node"])
+    unsettled = with_group_values(loaded, groups, ["group"], ["node"])
     tiles = _blocks_against_blocks(unsettled.where(F.isnotnull("main")))
     return links.union(_compare(tiles, comparer).select("root", "to"))
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Every linked node with its component as ``group``, ready to be joined."""
-    ends = F.explode(F.array("node", "parent")).alias("node")
-    found = connected_components(links).select(F.col("parent").alias("group"), ends)
-    return broadcast_if_few(store(found.distinct()))
-
-
-def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Store the nodes that are linked or stand for several ``n_rows``, each with a ``leader``.
-
-    That is the least value of ``first`` in the node's component.
-    """
-    grouped = nodes.join(components(links), "node", "left").where("n_rows > 1 OR group IS NOT NULL")
-    grouped = store(grouped.withColumn("group", F.coalesce("group", "node")))
-    summary = F.min("first").alias("leader"), F.count("*").alias("n_rows")
-    leaders = store(grouped.groupBy("group").agg(*summary))
-    led = with_group_values(grouped.withColumnRenamed("n_rows", "n"), leaders, ["group"], ["node"])
-    return store(led.drop("group", "node", "n_rows").withColumnRenamed("n", "n_rows"))

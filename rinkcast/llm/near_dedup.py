@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.llm.arrays import text_function
+from rinkcast.llm.components import components, with_leaders
 from rinkcast.llm.frames import (
     keep_documents,
     store,
@@ -17,7 +18,7 @@ from rinkcast.llm.frames import (
     with_document_values,
     with_group_values,
 )
-from rinkcast.llm.linking import components, link_groups, shared_groups, with_leaders
+from rinkcast.llm.linking import link_groups, shared_groups
 from rinkcast.llm.minhash import SKETCH, MinHash
 
 # Every permutation passes over a chunk's shingles, so these should stay in the processor's cache.
@@ -29,7 +30,8 @@ def _families(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(0).alias("weight"))
     signatures = nodes.select("node", "signature")
     links = link_groups(shared_groups(buckets), signatures, minhash.by_signature)
-    return store(nodes.drop("digest", "bands", "n_rows").join(components(links), "node"))
+    members = nodes.drop("digest", "bands", "n_rows").join(components(links), "node")
+    return store(members.withColumnRenamed("component", "group"))
 
 
 def _confirmed_links(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -37,7 +39,9 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> Dat
     wanted = members.select("first.doc_id", "first.text_key", "node", "signature")
     texts = with_document_values(docs.select("doc_id", "text"), wanted, "wanted")
     texts = texts.where(F.isnotnull("wanted")).select("wanted.node", "wanted.signature", "text")
-    return link_groups(shared_groups(members), store(texts.distinct()), minhash.by_full_sets)
+    # Only a row that repeats in both id and text is fetched more than once.
+    texts = store(texts if members.where("repeats").isEmpty() else texts.distinct())
+    return link_groups(shared_groups(members), texts, minhash.by_full_sets)
 
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -54,8 +58,10 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     # Empty sets equal nothing, so each gets a digest of its own.
     digest = F.expr("if(n_shingles > 0, digest, binary(string(row)))")
     rows = store_numbered(rows, "row").withColumn("digest", digest)
-    precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key", "row")
-    summary = F.min(precedence).alias("first"), F.count("*").alias("n_rows")
+    precedence = F.isnull("doc_id").alias("nameless"), "doc_id", "text_key"
+    first = F.min(F.struct(*precedence, "row"))
+    repeats = first["row"] != F.min_by("row", F.struct(*precedence, -F.col("row")))
+    summary = first.alias("first"), repeats.alias("repeats"), F.count("*").alias("n_rows")
     shared = [F.first(name).alias(name) for name in ("weight", "bands", "signature")]
     nodes = rows.where("n_shingles > 0").groupBy("digest").agg(*summary, *shared)
     nodes = store(nodes.withColumn("node", F.col("first.row")))

@@ -44,7 +44,7 @@ def test_components_equal_brute_force_even_in_tiny_blocks(spark, as_if_large):
 def test_the_filter_keeps_one_row_of_each_group_whatever_the_ids(spark):
     one, two, three = (numbered_words(start, start + 60) for start in (0, 100, 200))
     stay = [(5, one), (7, two), (7, "same id, other text"), (None, three), (8, None), (8, None)]
-    go = [(6, one + " more"), (None, one), (7, two), (7, two), (None, three)]
+    go = [(5, one), (6, one + " more"), (None, one), (7, two), (7, two), (None, three)]
     docs = documents(spark, stay + go)
     assert_rows(ids_and_texts(drop_near_copies(docs), docs), stay)
 
@@ -57,7 +57,19 @@ def test_a_large_group_of_similar_members_costs_a_link_each(spark):
         return lambda left, right: np.ones(len(left), bool)
 
     links = link_groups(shared_groups(members), members.select("node"), all_alike).toPandas()
-    assert links.root.nunique() == 20_000 and links.to.nunique() == 1 and len(links) < 21_000
+    assert {*links.root, *links.to} == set(range(20_000))
+    assert links.to.nunique() == 1 and len(links) < 21_000
+
+
+def test_unlike_members_of_a_large_group_get_no_link(spark):
+    members = spark.range(2_500).selectExpr("1L AS group", "id AS node", "0 AS weight")
+
+    def only_two_alike(rows):
+        nodes = rows["node"].to_numpy()
+        return lambda left, right: nodes[left] + nodes[right] == 1
+
+    links = link_groups(shared_groups(members), members.select("node"), only_two_alike)
+    assert {frozenset(link) for link in links.collect()} == {frozenset((0, 1))}
 
 
 @pytest.mark.parametrize("bits", [1, 2, 8])
