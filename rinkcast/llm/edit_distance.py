@@ -1,53 +1,71 @@
-"""Banded bit-parallel edit distance, for many pairs of strings at once.
+"""Banded edit distance by diagonal transitions, for many pairs of strings at once.
 
 Within k edits only the 2k + 1 middle diagonals of the distance matrix matter. For each number of
-edits, one machine word has a bit per diagonal that says whether its cell in the current row can be
-reached, and a row follows from the last by a few shifts (Wu and Manber, 1992). Along a stretch
-where the strings agree those words don't change, so many rows are tried at once and skipped.
+edits it is enough to know the furthest row that each diagonal reaches, and from there to slide on
+while the strings agree (Ukkonen, 1985). Near copies mostly agree, so they take few steps.
 """
 
 import numpy as np
 
 MAX_EDITS = 30
 
-_CELLS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 12
+_CELLS_AT_ONCE = 1 << 18
 
+_UNREACHED = -(1 << 40)
 
-def _next_row(reached: np.ndarray, equal: np.ndarray, band: int) -> np.ndarray:
-    """The reachable diagonals after a match, or one more substitution, deletion or insertion."""
-    after = reached & equal
-    for edits in range(1, len(reached)):
-        fewer = reached[edits - 1]
-        after[edits] |= (fewer | fewer >> 1 | after[edits - 1] << 1) & band
-    return after
+
+def _agreement(codes: np.ndarray, one: np.ndarray, other: np.ndarray, most: np.ndarray):
+    """For how many characters, up to ``most``, the codes agree from two positions on."""
+    agreed, width = np.zeros_like(most), 8
+    going = np.flatnonzero(codes[one] == codes[other])
+    while len(going):
+        ahead = agreed[going, None] + np.arange(width)
+        own = codes.take(one[going, None] + ahead, mode="clip")
+        differs = own != codes.take(other[going, None] + ahead, mode="clip")
+        stops = differs.any(axis=1)
+        agreed[going] += np.where(stops, differs.argmax(axis=1), width)
+        going = going[~stops & (agreed[going] < most[going])]
+        width = min(3 * width, _CELLS_AT_ONCE // (len(going) + 1) + 1)
+    return np.minimum(agreed, most)
+
+
+def _are_close(
+    codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """``within_distance`` for pairs whose ``starts`` and ``lengths`` have a row for each side."""
+    surplus, close = lengths[1] - lengths[0], np.zeros(len(limits), bool)
+    pairs = np.flatnonzero(abs(surplus) <= limits)
+    rows, edits = np.zeros((len(pairs), 1), np.int64), 0
+    while len(pairs):
+        diagonals = np.arange(-edits, edits + 1)
+        ends = np.minimum(lengths[0, pairs, None], lengths[1, pairs, None] - diagonals)
+        rows, detour = np.minimum(rows, ends), abs(diagonals - surplus[pairs, None])
+        cells = np.nonzero((rows < ends) & (detour <= limits[pairs, None] - edits))
+        one, other = starts[:, pairs[cells[0]]] + rows[cells]
+        rows[cells] += _agreement(codes, one, other + diagonals[cells[1]], (ends - rows)[cells])
+        close[pairs] = ((rows == ends) & (detour == 0)).any(axis=1)
+
+        going = ~close[pairs] & (edits < limits[pairs])
+        pairs, edits = pairs[going], edits + 1
+        before = np.full((len(pairs), 2 * edits + 3), _UNREACHED)
+        before[:, 2:-2] = rows[going]
+        # One more insertion, substitution or deletion.
+        rows = np.maximum(before[:, :-2], np.maximum(before[:, 1:-1], before[:, 2:]) + 1)
+    return close
 
 
 def within_distance(
-    codes: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray, max_edits: int
+    codes: np.ndarray,
+    bounds: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    max_edits: np.ndarray | int,
 ) -> np.ndarray:
-    """Whether strings ``left[i]`` and ``right[i]`` are at most ``max_edits`` apart."""
-    lengths = np.diff(bounds)
-    last_diagonal = lengths[right] - lengths[left] + max_edits
-    diagonals = np.arange(2 * max_edits + 1)
-    close = np.zeros(len(left), bool)
-    pairs = np.flatnonzero((last_diagonal >= 0) & (last_diagonal <= 2 * max_edits))
-    top_row = ((2 << np.arange(max_edits + 1)) - 1) << max_edits
-    reached, row, stride = np.repeat(top_row[:, None], len(pairs), 1), np.zeros_like(pairs), 1
-    while True:
-        ended = row == lengths[left[pairs]]
-        close[pairs[ended]] = reached[-1, ended] >> last_diagonal[pairs[ended]] & 1
-        going = ~ended & (reached[-1] != 0)
-        pairs, reached, row = pairs[going], reached[:, going, None], row[going]
-        if not len(pairs):
-            return close
-
-        stride = min(2 * stride, max(4, _CELLS_AT_ONCE // len(pairs)))
-        ahead = row[:, None] + np.arange(stride)
-        own = codes.take(bounds[left[pairs], None] + ahead, mode="clip")
-        facing = bounds[right[pairs], None] + ahead - max_edits
-        equal = sum((codes.take(facing + bit, mode="clip") == own) << bit for bit in diagonals)
-        after = _next_row(reached, equal, (2 << 2 * max_edits) - 1)
-        stops = (after != reached).any(axis=0) | (ahead + 1 == lengths[left[pairs], None])
-        stops[:, -1] = True
-        skipped = stops.argmax(axis=1)
-        reached, row = after[:, np.arange(len(pairs)), skipped], row + skipped + 1
+    """Whether strings ``left[i]`` and ``right[i]`` are at most (their) ``max_edits`` apart."""
+    sides, limits = np.stack([left, right]), np.broadcast_to(max_edits, len(left))
+    starts, lengths, close = bounds[sides], np.diff(bounds)[sides], np.zeros(len(left), bool)
+    for first in range(0, len(left), _PAIRS_AT_ONCE):
+        part = slice(first, first + _PAIRS_AT_ONCE)
+        close[part] = _are_close(codes, starts[:, part], lengths[:, part], limits[part])
+    return close

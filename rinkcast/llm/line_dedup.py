@@ -1,10 +1,7 @@
 """Removing repeated and nearly repeated lines by a segment-partition edit join (Li et al., 2011).
 
-If two lines are at most k edits apart, and the shorter is cut into k + 1 segments, then some
-segment i occurs unchanged in the other, shifted by at most i from the start and k - i from the end.
-Lines are indexed by their segments and probe with just those substrings. Segments are laid out
-per class of lengths, so that one probe serves all partners' lengths in a class. Keys that no two
-lines share are discarded before any text moves, and the rest is verified by edit distance.
+Equal lines are merged first. The distinct ones are grouped by the segments that they share, and the
+members of a group are verified by edit distance. Longer lines may differ by more edits.
 """
 
 from functools import partial, reduce
@@ -19,6 +16,7 @@ from rinkcast.llm.arrays import bounds_of, code_points, list_column, mix, ranges
 from rinkcast.llm.components import with_leaders
 from rinkcast.llm.edit_distance import MAX_EDITS, within_distance
 from rinkcast.llm.frames import (
+    broadcast_if_few,
     free_name,
     let,
     store,
@@ -28,18 +26,17 @@ from rinkcast.llm.frames import (
     with_group_values,
 )
 from rinkcast.llm.linking import PairTest, link_groups, shared_groups
+from rinkcast.llm.segments import EDITS_MASK, allowed_edits, segment_groups
 
-DEFAULT_EDITS = 2
-
-# Lines with fewer characters per segment match only exactly: a few edits make them other lines.
-LEAST_SEGMENT_CHARS = 8
+# What the longest lines may differ by: enough to add or replace a word of 15 letters.
+DEFAULT_EDITS = 16
 
 # A key that more lines share is divided further, if that saves work. Moving a line once more
 # costs about as much as comparing it with so many others.
 CROWDED_LINES = 1024
 _COMPARISONS_PER_MOVE = 400
 
-_LENGTHS_PER_CLASS = 16
+_CHARACTER_BINS = 32
 _DIGEST = ["hash_1", "hash_2"]
 
 
@@ -52,76 +49,22 @@ def _is_filled(text: Column) -> Column:
     return (F.ascii(text) > ord(" ")) | text.rlike(r"\S")
 
 
-def _class_keys(line: Column, step: int, edits: int) -> Column:
-    """Keys of the substrings where a length class has its segments, and then of the shifted ones.
-
-    The first half of the segments is measured from the line's start and the rest from its end.
-    """
-    length_class, size = F.col(f"class_{step}"), F.col(f"size_{step}")
-    straight, shifted = [], []
-    for number in range(edits + 1):
-        from_start = 2 * number <= edits
-        start = number * size if from_start else F.col("length") - (edits + 1 - number) * size
-        reach = min(number, edits - number)
-        for shift in range(-reach, reach + 1):
-            substring = F.substring(line, start + (shift + 1), size)
-            key = F.xxhash64(length_class, F.lit(number), substring)
-            (shifted if shift else straight).append(key)
-    return F.array(*straight, *shifted)
-
-
-def _with_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """Add the ``keys`` of a line's own ``edits + 1`` segments, and then those that only probe."""
-    spare = F.col("length") - (edits + 1) * LEAST_SEGMENT_CHARS
-    lines, parts = lines.withColumn("length", F.length("line")), []
-    for step in range(-(-edits // _LENGTHS_PER_CLASS) + 1):
-        length_class = F.floor(spare / _LENGTHS_PER_CLASS).cast("int") - step
-        size = (length_class * _LENGTHS_PER_CLASS / (edits + 1)).cast("int") + LEAST_SEGMENT_CHARS
-        reached = (length_class >= 0) & (spare - edits < (length_class + 1) * _LENGTHS_PER_CLASS)
-        layout = {f"class_{step}": length_class, f"size_{step}": size}
-        lines, line = lines.withColumns(layout), F.col("line")
-        # Positions in a string are found by walking it. Bytes hash alike and need no walk.
-        keys = F.when(~reached, F.array())
-        if not step:
-            is_ascii = F.octet_length(line) == F.col("length")
-            keys = keys.when(is_ascii, _class_keys(line.cast("binary"), step, edits))
-        parts.append(keys.otherwise(_class_keys(line, step, edits)))
-    return lines.withColumn("keys", F.concat(*parts))
-
-
-def _occurrences(docs: DataFrame, edits: int) -> DataFrame:
-    """Every line that isn't blank, as its place, a 128-bit digest and its keys."""
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """Every line that isn't blank, with its place and a 128-bit digest."""
     line = F.col("line")
     lines = (
         docs.select("doc_id", text_key().alias("text_key"), "text")
         .select("doc_id", "text_key", F.posexplode(_split("text")).alias("line_no", "line"))
         .where(_is_filled(line))
     )
-    return _with_keys(lines, edits).select(
+    return lines.select(
         F.struct("doc_id", "text_key", "line_no").alias("place"),
         F.xxhash64(line).alias("hash_1"),
         F.xxhash64(F.lit(1), line).alias("hash_2"),
-        F.octet_length(line).alias("weight"),
-        "keys",
+        line,
     )
 
 
-def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Fetch the ``line`` of each wanted node from the place where it first occurs."""
-    listed = F.collect_list(F.struct("first.line_no", "node")).alias("lines")
-    by_document = wanted.groupBy("first.doc_id", "first.text_key").agg(listed)
-    found = with_document_values(docs.select("doc_id", "text"), by_document, "wanted")
-
-    def pick(lines: Column) -> Column:
-        return F.transform(
-            "wanted.lines",
-            lambda one: F.struct(one["node"].alias("node"), lines[one["line_no"]].alias("line")),
-        )
-
-    picked = found.where(F.isnotnull("wanted")).select(F.inline(let(_split("text"), pick)))
-    return store(picked.distinct())
-
-
 def _projections(n_sets: int, level: int, lines: pa.Array) -> pa.Array:
     """Deal the alphabet into sets, and hash what remains of each line within each set."""
     codes, bounds = code_points(lines)
@@ -136,7 +79,17 @@ def _projections(n_sets: int, level: int, lines: pa.Array) -> pa.Array:
     return list_column(hashes.view(np.int64).ravel(), bounds_of(np.full(len(lines), n_sets)))
 
 
-def _thin_out(members: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+def _projections_for(level: int, lines: pa.Array, edits: pa.Array) -> pa.Array:
+    """Each line's projections onto as many sets as its ``edits`` call for."""
+    edits = edits.to_numpy()
+    parts = [
+        _projections(2 * limit + 1, level, lines.filter(edits == limit))
+        for limit in np.unique(edits).tolist()
+    ]
+    return pa.concat_arrays(parts).take(np.argsort(np.argsort(edits, kind="stable")))
+
+
+def _thin_out(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Divide crowded groups, such as a template's lines, without separating any close pair.
 
     k edits touch at most 2k characters. Of 2k + 1 sets of characters one is therefore untouched,
@@ -144,15 +97,17 @@ def _thin_out(members: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """
     work = F.sum(F.col("n_rows").cast("double") + _COMPARISONS_PER_MOVE)
     is_crowded, finished = F.col("n_rows") > CROWDED_LINES, []
+    edits = F.col("group").bitwiseAND(EDITS_MASK)
+    subgroup = F.xxhash64("group", "key").bitwiseAND(~EDITS_MASK).bitwiseOR(edits)
     for level in count():
         crowded = members.where(is_crowded)
         (before,) = crowded.agg(work).first()
         if before is None:
             break
-        project = text_function(partial(_projections, 2 * edits + 1, level), "array<long>")
-        finer = crowded.join(texts, "node").withColumn("keys", project("line"))
+        project = text_function(partial(_projections_for, level), "array<long>")
+        finer = crowded.join(texts, "node").withColumn("keys", project("line", edits))
         finer = finer.withColumn("key", F.explode("keys"))
-        finer = shared_groups(finer.withColumn("group", F.xxhash64("group", "key")))
+        finer = shared_groups(finer.withColumn("group", subgroup))
         if (finer.agg(work).first()[0] or 0) >= before:
             break
         finished.append(members.where(~is_crowded))
@@ -160,47 +115,55 @@ def _thin_out(members: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return reduce(DataFrame.unionByName, finished, members)
 
 
-def _by_edit_distance(edits: int, rows: pa.RecordBatch) -> PairTest:
+def _by_edit_distance(max_edits: int, rows: pa.RecordBatch) -> PairTest:
     codes, bounds = code_points(rows["line"])
-    # A bit says whether its characters occur an odd number of times. An edit flips two at most.
-    parities = np.bitwise_xor.reduceat(np.uint64(1) << codes % 61, bounds[:-1])
+    lengths = np.diff(bounds)
+    allowed = allowed_edits(lengths, max_edits)
+    cells = np.repeat(np.arange(len(rows)) * _CHARACTER_BINS, lengths)
+    cells += codes % _CHARACTER_BINS
+    counts = np.bincount(cells, minlength=len(rows) * _CHARACTER_BINS)
+    counts = counts.astype(np.int32).reshape(-1, _CHARACTER_BINS)
 
     def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        linked = np.bitwise_count(parities[left] ^ parities[right]) <= 2 * edits
-        linked[linked] = within_distance(codes, bounds, left[linked], right[linked], edits)
+        limits = np.minimum(allowed[left], allowed[right])
+        # An edit changes two counts of characters by one, or else one count and the length.
+        changes = abs(counts[left] - counts[right]).sum(axis=1)
+        linked = changes + abs(lengths[left] - lengths[right]) <= 2 * limits
+        linked[linked] = within_distance(codes, bounds, left[linked], right[linked], limits[linked])
         return linked
 
     return are_linked
 
 
-def _close_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+def _close_lines(distinct: DataFrame, max_edits: int) -> DataFrame:
     """Links that connect all distinct lines which are close to each other."""
-    keyed = distinct.select("node", "weight", F.posexplode("keys").alias("number", "group"))
-    members = shared_groups(keyed, worthwhile=F.min("number") <= edits)
-    texts = _line_texts(docs, distinct.join(members, "node", "left_semi"))
-    return link_groups(_thin_out(members, texts, edits), texts, partial(_by_edit_distance, edits))
+    keyed = broadcast_if_few(segment_groups(distinct, max_edits))
+    keyed = distinct.select("node", "weight").join(keyed, "node")
+    members = shared_groups(keyed, worthwhile=F.bool_or("indexed"))
+    texts = distinct.select("node", "line")
+    return link_groups(_thin_out(members, texts), texts, partial(_by_edit_distance, max_edits))
 
 
 def find_repeated_lines(docs: DataFrame, max_edits: int = DEFAULT_EDITS) -> DataFrame:
     """Every line that repeats an earlier one, exactly or nearly, and the first line of its class.
 
     Returns doc_id, text_key, line_no (from 0), first_doc_id, first_line_no and ``near`` (whether
-    the two differ). Lines end at line feeds. Two are linked if they are equal, or if both have at
-    least 8 * (max_edits + 1) characters and are at most ``max_edits`` insertions, deletions and
-    substitutions of characters apart. A class is what links connect. Its first line is that of
-    the smallest doc_id, null first, and then line_no.
+    the two differ). Lines end at line feeds. Two are linked if they are equal, or few insertions,
+    deletions and substitutions of characters apart: two if the shorter has 24 characters, and one
+    more for every further 16, up to ``max_edits``. (If that is 1, 16 characters suffice.) A class
+    is what links connect. Its first line is that of the smallest doc_id, null first, then line_no.
 
     Blank lines and null texts repeat nothing. Rows with the same id and text are one document;
     other rows that share an id are ordered by their texts' hashes.
     """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
-    lines = store(_occurrences(docs, max_edits))
+    lines = _occurrences(docs)
     summary = F.min("place").alias("first"), F.count("*").alias("n_rows")
-    shared = [F.first(name).alias(name) for name in ("weight", "keys")]
-    distinct = store_numbered(lines.groupBy(_DIGEST).agg(*summary, *shared), "node")
+    distinct = lines.groupBy(_DIGEST).agg(*summary, F.first("line").alias("line"))
+    distinct = store_numbered(distinct.withColumn("weight", F.octet_length("line")), "node")
 
-    led = with_leaders(distinct.drop("weight", "keys"), _close_lines(docs, distinct, max_edits))
+    led = with_leaders(distinct.drop("weight", "line"), _close_lines(distinct, max_edits))
     return (
         with_group_values(lines.select("place", *_DIGEST), led, _DIGEST, ["place"])
         .where("place != leader")

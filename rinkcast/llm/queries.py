@@ -43,7 +43,7 @@ def _with_checksum(rows: DataFrame) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one up to two edits."""
+    """Every document without the lines that repeat an earlier one, exactly or nearly."""
     return deduplicate_lines(read_corpus_table(spark, data_dir))
 
 

@@ -10,7 +10,7 @@ from rinkcast.llm import line_dedup
 from rinkcast.llm.arrays import code_points
 from rinkcast.llm.edit_distance import within_distance
 from rinkcast.llm.line_dedup import deduplicate_lines, drop_repeated_lines
-from rinkcast.sources.tables import small_table
+from rinkcast.llm.segments import segment_keys
 from tests.llm.corpus import documents, first_connected, ids_and_texts, prose
 from tests.support import assert_rows
 
@@ -40,17 +40,33 @@ def test_banded_distance_equals_the_full_table(lines, max_edits):
     left, right = np.divmod(np.arange(len(lines) ** 2), len(lines))
     found = within_distance(*code_points(pa.array(lines)), left, right, max_edits)
     assert found.tolist() == [distance(a, b) <= max_edits for a in lines for b in lines]
-
-
-@pytest.mark.parametrize("edits", [1, 2, 3, 4])
-def test_close_lines_always_share_a_segment_and_a_projection(spark, edits):
-    rng, shortest = random.Random(edits), 8 * (edits + 1)
-    lines = [prose(rng, 50)[: rng.randint(shortest, shortest + 50)] for _ in range(3000)]
+    limits = (left + 2 * right) % (max_edits + 1)
+    found = within_distance(*code_points(pa.array(lines)), left, right, limits)
+    assert (found == ([distance(a, b) for a in lines for b in lines] <= limits)).all()
+
+
+def test_wide_bands_equal_the_full_table():
+    rng, limits = random.Random(4), np.arange(31)
+    for _ in range(150):
+        line = prose(rng, rng.randint(10, 20))
+        other = edited(rng, line, rng.randint(0, 35))
+        found = within_distance(*code_points(pa.array([line, other])), [0] * 31, [1] * 31, limits)
+        assert (found == (distance(line, other) <= limits)).all()
+
+
+@pytest.mark.parametrize(
+    ("edits", "shortest", "max_edits"),
+    [(1, 16, 1), (2, 24, 2), (3, 40, 3), (4, 56, 4), (2, 24, 16), (8, 120, 16), (16, 248, 16)],
+)
+def test_close_lines_always_share_a_segment_and_a_projection(edits, shortest, max_edits):
+    rng = random.Random(edits)
+    lines = [prose(rng, 90)[: rng.randint(shortest, shortest + 80)] for _ in range(3000)]
     pairs = [sorted((line, edited(rng, line, edits)), key=len) for line in lines]
     pairs = [pair for pair in pairs if len(pair[0]) >= shortest]
-    lines = small_table(spark, [(line,) for pair in pairs for line in pair], "line string")
-    keys = dict(line_dedup._with_keys(lines, edits).select("line", "keys").collect())
-    assert all(set(keys[shorter][: edits + 1]) & set(keys[longer]) for shorter, longer in pairs)
+    shorter, longer = (zip(*segment_keys(pa.array(side), max_edits)) for side in zip(*pairs))
+    indexed = {(key, mark // 2) for key, mark in shorter if mark % 2 == 0}
+    met = indexed & {(key, mark // 2) for key, mark in longer}
+    assert {row for _, row in met} == set(range(len(pairs)))
     one, other = (line_dedup._projections(2 * edits + 1, 3, pa.array(side)) for side in zip(*pairs))
     assert all(set(a) & set(b) for a, b in zip(one.to_pylist(), other.to_pylist()))
 
@@ -66,8 +82,10 @@ def test_result_equals_brute_force_even_where_groups_are_divided(spark, as_if_la
     rng.shuffle(lines)
 
     def are_linked(one, other):
-        near = min(len(one), len(other)) >= 24 and abs(len(one) - len(other)) <= 2
-        return one.strip() and (one == other or near and distance(one, other, 2) <= 2)
+        shorter = min(len(one), len(other))
+        limit = 2 + (shorter - 24) // 16
+        near = shorter >= 24 and abs(len(one) - len(other)) <= limit
+        return one.strip() and (one == other or near and distance(one, other, limit) <= limit)
 
     firsts, rows, expected = first_connected(lines, are_linked), [], []
     for start in range(0, len(lines), 5):
@@ -80,13 +98,27 @@ def test_result_equals_brute_force_even_where_groups_are_divided(spark, as_if_la
     assert_rows(deduplicate_lines(documents(spark, rows)), expected)
 
 
+def test_a_line_with_one_word_replaced_goes_if_it_is_long_enough(spark):
+    rng, rows, expected = random.Random(7), [], []
+    # The line's length, the replaced word's, and whether the second line goes.
+    cases = [(39, 3, 0), (40, 3, 1), (119, 8, 0), (120, 8, 1)]
+    cases += [(333, 4, 1), (572, 16, 1), (572, 17, 0)]
+    for number, (length, letters, goes) in enumerate(cases):
+        rest = prose(rng, 200)[: length - letters - 2]
+        lines = [f"{rest[:20]} {letter * letters} {rest[20:]}" for letter in "xy"]
+        rows.append((number, "\n".join(lines)))
+        expected.append((number, "\n".join(lines[: 2 - goes]), [1] * goes, goes, goes))
+    assert_rows(deduplicate_lines(documents(spark, rows)), expected)
+
+
 def test_the_filter_on_odd_rows(spark):
     long = prose(random.Random(6), 40_000)
     cases = [
         ((None, "first\nfirst"), (None, "first")),
         ((1, f"first\n\n{long}"), (1, f"\n{long}")),
         ((2, f"own\nX{long[1:-1]}X"), (2, "own")),
-        ((3, f"XXX{long}XXX"), (3, f"XXX{long}XXX")),
+        ((3, f"XXX{long}XXX"), None),
+        ((3, f"{'Y' * 9}{long}{'Y' * 8}"), (3, f"{'Y' * 9}{long}{'Y' * 8}")),
         ((4, "own\n \nfirst"), None),
         ((5, "twice\nown"), (5, "twice")),
         ((5, "twice\nown"), (5, "twice")),
