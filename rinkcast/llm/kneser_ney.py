@@ -1,18 +1,17 @@
 """A trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Words end at ASCII white space and are hashed to 21 bits, so that a trigram is one integer and
-statistics of single words have a fixed size. Nothing is pruned. The counts of bigrams and trigrams
-grow with the trusted text; they are sharded and stay on the executors.
+Words end at ASCII white space. Words and n-grams are keyed by 64-bit hashes, and nothing is pruned.
+Statistics of every order grow with the trusted text; they are sharded and stay on the executors.
 
-A shard holds, for its pairs of words (a, b), the number of words seen before the pair and the
-trigrams that begin with it. Since
+With gain(a b c) = 1 + own(a b c) / (backoff(a b) * P(c | b)), and likewise for the lower orders,
 
-    P(c | a b) = P(c | b) * (backoff(a b) + own(a b c) / P(c | b)),
+    P(c | a b) = P(unseen word) * gain(c) * backoff(b) * gain(b c) * backoff(a b) * gain(a b c).
 
-a text's probability is a product of factors that each need just one shard: its trigram (a, b, c)
-goes to the shard of (a, b), and picks up there the bracket above and P(b | a).
+Each gain and backoff belongs to one n-gram, and is 1 if that was never seen. The model is therefore
+one table of costs by key, and a text's cost is the sum of what its n-grams find there.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -21,59 +20,70 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.llm.arrays import bounds_of, owners, ranges, run_bounds, text_chunks
+from rinkcast.llm.arrays import bounds_of, mix, owners, ranges, run_bounds, text_chunks
 from rinkcast.llm.count_runs import RUNS, add_up, by_shard, concatenate, each_run, pack, unpack
-from rinkcast.llm.frames import store
+from rinkcast.llm.frames import store, with_group_values
 from rinkcast.llm.words import NOT_WHITE_SPACE, RUN_MULTIPLIER, Words
 
-WORD_BITS = 21
-N_WORDS = 1 << WORD_BITS
 BEGIN, END = 0, 1
 
+# What the unigrams give up is spread over all seen words and an unseen one, but over at least so
+# many, so that unseen words stay unlikely where there is little trusted text.
+LEAST_VOCABULARY = 1 << 21
+
 # A shard has the counts of this much trusted text, about a million trigrams.
 SHARD_TEXT_BYTES = 8 << 20
 
-# A shard that more trigrams of the corpus ask for is copied, and they are divided among the copies.
+# A shard that more n-grams of the corpus ask for is copied, and they are divided among the copies.
 LOOKUPS_PER_REPLICA = 50_000_000
 _LOAD_SAMPLE = 0.05
 
 # The discounts where the counts are too few or too odd to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_TRIGRAMS_AT_ONCE = 1 << 20
-_WORD_RANGES = 16
+_NGRAMS_AT_ONCE = 1 << 20
 
 # Costs are whole multiples of this many nats, so that their sums don't depend on the order.
 _COST_UNIT = 2.0**-24
 
-_WORD, _PAIR = N_WORDS - 1, N_WORDS**2 - 1
-_BIGRAMS, _TRIGRAMS, _LOOKUPS, _WORD_COUNTS, _TRIGRAM_CLASSES = range(5)
+_COSTS, _LOOKUPS = range(2)
 
 
 def word_codes(words: Words) -> np.ndarray:
-    """The number of each word. The two lowest are kept for the beginning and end of a text."""
-    return np.maximum(words.hashes() >> (64 - WORD_BITS), 2).view(np.int64)
+    """The key of each word. The two lowest are kept for the beginning and end of a text."""
+    return np.maximum(words.hashes(), 2).view(np.int64)
+
+
+def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of n-grams that are one word longer."""
+    return mix(mix(keys.view(np.uint64) ^ RUN_MULTIPLIER) + words.view(np.uint64)).view(np.int64)
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigrams of BEGIN BEGIN words END END for each text with words, and whose they are."""
+def _trigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The trigrams (a, b, c) of BEGIN BEGIN words END for texts with words, and whose they are."""
     words = Words.split(texts, NOT_WHITE_SPACE, lower_ascii=False)
     n_words = np.diff(words.bounds)
-    bounds = bounds_of(n_words + 4)
+    bounds = bounds_of(n_words + 3)
     codes = np.full(bounds[-1], END, np.int64)
     codes[bounds[:-1]] = codes[bounds[:-1] + 1] = BEGIN
     codes[ranges(bounds[:-1] + 2, n_words)] = word_codes(words)
-    keys = codes[:-2] << 2 * WORD_BITS | codes[1:-1] << WORD_BITS | codes[2:]
-    counts = np.where(n_words > 0, n_words + 2, 0)
-    return keys[ranges(bounds[:-1], counts)], owners(bounds_of(counts))
+    counts = np.where(n_words > 0, n_words + 1, 0)
+    at = ranges(bounds[:-1], counts)
+    return codes[at], codes[at + 1], codes[at + 2], owners(bounds_of(counts))
 
 
-def _shard_of(pairs: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((pairs.view(np.uint64) * RUN_MULTIPLIER >> 32) * n_shards >> 32).view(np.int64)
+def _lookups(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the three n-grams that end at each word or END, and whose they are."""
+    a, b, c, text = _trigrams(texts)
+    keys = np.column_stack([c, _extended(b, c), _extended(_extended(a, b), c)])
+    return keys.ravel(), text.repeat(3)
+
+
+def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    return ((keys.view(np.uint64) >> 32) * n_shards >> 32).view(np.int64)
 
 
 def _gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
@@ -81,7 +91,7 @@ def _gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarr
     held = []
     for part in chain(parts, [None]):
         held += [part] if part else []
-        if held and (not part or sum(len(each[0]) for each in held) >= _TRIGRAMS_AT_ONCE):
+        if held and (not part or sum(len(each[0]) for each in held) >= _NGRAMS_AT_ONCE):
             columns, held = [np.concatenate(column) for column in zip(*held)], []
             yield columns
 
@@ -90,165 +100,106 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in text_chunks(batch["text"]))
 
 
-def _count_trigrams(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts, sent to the shard of each trigram's last two words."""
-    for (keys,) in _gathered(_trigrams(chunk["text"])[:1] for chunk in _chunks(batches)):
-        keys, counts = np.unique(keys[keys >> WORD_BITS & _WORD != END], return_counts=True)
-        for shard, own in by_shard(_shard_of(keys & _PAIR, n_shards)):
-            yield pack(shard, _TRIGRAMS, [keys[own], counts[own]])
+def _trigram_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches):
+        yield pa.record_batch(dict(zip("abc", _trigrams(chunk["text"]))))
+
+
+def _discounts(class_sizes: np.ndarray) -> np.ndarray:
+    """What counts of 0, 1, 2 and more give up, from how many n-grams have a count of 1 to 4."""
+    n, found = class_sizes[:4].astype(float), FALLBACK_DISCOUNTS
+    if n.all():
+        estimated = np.arange(1, 4) - np.arange(2, 5) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:3]
+        found = estimated if (estimated > 0).all() else found
+    return np.array([0.0, *found])
 
 
-def _classes(counts: np.ndarray) -> list[np.ndarray]:
-    """Which counts are 1, 2, 3, 4, and more."""
-    return [np.minimum(counts, 5) == size for size in range(1, 6)]
+def _freed(counts: DataFrame) -> Column:
+    """What each count ``n`` of a table of one order gives up."""
+    class_sizes = counts.agg(*(F.count_if(F.col("n") == size) for size in range(1, 5))).first()
+    discounts = F.lit(_discounts(np.array(class_sizes)).tolist())
+    return discounts[F.least("n", F.lit(3)).cast("int")]
 
 
-def _word_counts(pairs: np.ndarray, n_before: np.ndarray) -> Iterator[list[np.ndarray]]:
-    """By word: the pairs that it ends, and the sum and classes of the counts of those it begins."""
-    firsts, *as_context = add_up(pairs >> WORD_BITS, n_before, *_classes(n_before))
-    yield [firsts, np.zeros_like(firsts), *as_context]
-    seconds, n_ended = np.unique(pairs & _WORD, return_counts=True)
-    yield [seconds, n_ended, *[np.zeros_like(seconds)] * len(as_context)]
+def _counted(rows: DataFrame, *words: str) -> DataFrame:
+    return store(rows.groupBy(*words).agg(F.count("*").alias("n")))
 
 
-def _build_shards(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total the trigrams, derive the lower orders, and pass trigrams on by their first words."""
-    for shard, runs in groupby(each_run(batches), itemgetter("shard")):
-        keys, counts = add_up(*concatenate(runs, 2))
-        pairs, pair, n_before = np.unique(keys & _PAIR, return_inverse=True, return_counts=True)
-        yield pack(shard, _BIGRAMS, [pairs, n_before])
-        for target, own in by_shard(_shard_of(keys >> WORD_BITS, n_shards)):
-            yield pack(target, _TRIGRAMS, [keys[own], counts[own], n_before[pair[own]]])
-        yield pack(0, _TRIGRAM_CLASSES, [np.arange(5), np.sum(_classes(counts), axis=1)])
-        for columns in _word_counts(pairs, n_before):
-            for part, own in by_shard(columns[0] * _WORD_RANGES >> WORD_BITS):
-                yield pack(part, _WORD_COUNTS, [column[own] for column in columns])
+def _interpolate(counts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One order's n-grams with n, probability and gain, and its contexts with their backoff."""
+    words, freed = counts.columns[:-1], _freed(counts)
+    sums = F.count("*").alias("n_rows"), F.sum("n").alias("total")
+    # Decimals add up to the same in any order.
+    mass = F.sum(freed.cast("decimal(13, 12)")).cast("double").alias("mass")
+    contexts = store(counts.groupBy(words[:-1]).agg(*sums, mass))
+    lower = lower.selectExpr(*words[1:], "n AS n_rows", "probability AS lower")
+    grams = with_group_values(counts, lower, words[1:], words).drop("n_rows")
+    grams = with_group_values(grams, contexts, words[:-1], words)
+    own, inherited = F.col("n") - freed, F.col("mass") * F.col("lower")
+    probability = ((own + inherited) / F.col("total")).alias("probability")
+    return (
+        grams.select(*words, "n", probability, (1 + own / inherited).alias("gain")),
+        contexts.selectExpr(*words[:-1], "mass / total AS backoff"),
+    )
 
 
-def _sum_summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the shards' counts for a range of words, one run at a time."""
-    size = N_WORDS // _WORD_RANGES
-    for (part, kind), runs in groupby(each_run(batches), itemgetter("shard", "kind")):
-        sums = None
-        for keys, *counts in map(unpack, runs):
-            sums = np.zeros((len(counts), size), np.int64) if sums is None else sums
-            sums[:, keys - part * size] += counts
-        seen = np.flatnonzero(sums.any(axis=0))
-        yield pack(part, kind, [seen + part * size, *sums[:, seen]])
+def _cost_runs(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of keys and costs, from rows of an n-gram's words and then its factor."""
 
+    def keyed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        *words, factors = (column.to_numpy() for column in batch.columns)
+        return reduce(_extended, words), np.rint(np.log(factors) / -_COST_UNIT).astype(np.int64)
 
-def _discounts(class_sizes: np.ndarray) -> np.ndarray:
-    """What counts of 0, 1, 2 and more give up, from how many n-grams have a count of 1 to 4."""
-    n, found = class_sizes[:4].astype(float), FALLBACK_DISCOUNTS
-    if n.all():
-        estimated = np.arange(1, 4) - np.arange(2, 5) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:3]
-        found = estimated if (estimated > 0).all() else found
-    return np.array([0.0, *found])
+    for keys, costs in _gathered(map(keyed, batches)):
+        for shard, own in by_shard(_shard_of(keys, n_shards)):
+            order = own[np.argsort(keys[own])]
+            yield pack(shard, _COSTS, [keys[order], costs[order]])
 
 
-def _word_tables(summaries: list[dict]) -> dict[str, np.ndarray]:
-    """The discounts, and by word its unigram probability and its total and backoff as a context."""
-
-    def of_kind(kind: int) -> Iterator[list[np.ndarray]]:
-        return (unpack(run) for run in summaries if run["kind"] == kind)
-
-    n_ended, pair_classes, trigram_classes = np.zeros(N_WORDS, np.int32), np.zeros(5), np.zeros(5)
-    for sizes, counts in of_kind(_TRIGRAM_CLASSES):
-        trigram_classes[sizes] = counts
-    for words, ended, _, *classes in of_kind(_WORD_COUNTS):
-        n_ended[words] = ended
-        pair_classes += np.sum(classes, axis=1)
-    pair_discounts = _discounts(pair_classes)
-    total, backoff = np.ones(N_WORDS, np.float32), np.ones(N_WORDS, np.float32)
-    for words, _, sums, *classes in of_kind(_WORD_COUNTS):
-        freed, seen = pair_discounts[[1, 2, 3, 3, 3]] @ np.array(classes), sums > 0
-        total[words[seen]], backoff[words[seen]] = sums[seen], freed[seen] / sums[seen]
-    freed = _discounts(np.sum(_classes(n_ended), axis=1))[np.minimum(n_ended, 3)]
-    unigram = np.full(N_WORDS, 1 / N_WORDS, np.float32)
-    if n_ended.any():
-        unigram[:] = (n_ended - freed + freed.mean()) / n_ended.sum()
-    return {
-        "unigram": unigram,
-        "total": total,
-        "backoff": backoff,
-        "pair_discounts": pair_discounts,
-        "trigram_discounts": _discounts(trigram_classes),
-    }
-
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    """The values of the ``wanted`` among sorted keys."""
+def _lookup(keys: np.ndarray, costs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The costs of the ``wanted`` among sorted keys, and 0 for the others."""
     if not len(keys):
-        return np.full(len(wanted), default)
+        return np.zeros_like(wanted)
     position = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[position] == wanted, values[position], default)
-
-
-class _Shard:
-    """One shard's counts, ready to be joined with runs of a corpus's trigrams."""
-
-    def __init__(self, runs: list[dict], tables: dict[str, np.ndarray]):
-        self._tables = tables
-        self._n_before = concatenate((run for run in runs if run["kind"] == _BIGRAMS), 2)
-        keys, counts, n_before = concatenate((run for run in runs if run["kind"] == _TRIGRAMS), 3)
-        contexts = run_bounds(keys >> WORD_BITS)
-        freed = tables["trigram_discounts"][np.minimum(counts, 3)]
-        totals = np.add.reduceat(counts, contexts[:-1])
-        backoff = np.add.reduceat(freed, contexts[:-1]) / totals
-        self._backoff = keys[contexts[:-1]] >> WORD_BITS, backoff
-        own = (counts - freed) / np.repeat(totals, np.diff(contexts))
-        self._gain = keys, own / self._pair_probability(keys & _PAIR, n_before)
-
-    def _pair_probability(self, pairs: np.ndarray, n_before: np.ndarray) -> np.ndarray:
-        tables, first = self._tables, pairs >> WORD_BITS
-        freed = tables["pair_discounts"][np.minimum(n_before, 3)]
-        own = (n_before - freed) / tables["total"][first]
-        return own + tables["backoff"][first] * tables["unigram"][pairs & _WORD]
-
-    def costs(self, keys: np.ndarray) -> np.ndarray:
-        """The negative logarithm of the factors that these trigrams pick up here, in cost units."""
-        pairs = keys >> WORD_BITS
-        second = self._pair_probability(pairs, _lookup(*self._n_before, pairs, 0))
-        bracket = _lookup(*self._backoff, pairs, 1.0) + _lookup(*self._gain, keys, 0.0)
-        return np.rint(np.log(np.where(pairs == BEGIN, 1.0, second) * bracket) / -_COST_UNIT)
+    return np.where(keys[position] == wanted, costs[position], 0)
 
 
 def _shard_loads(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (keys,) in _gathered(_trigrams(chunk["text"])[:1] for chunk in _chunks(batches)):
-        shards, counts = np.unique(_shard_of(keys >> WORD_BITS, n_shards), return_counts=True)
+    for (keys,) in _gathered(_lookups(chunk["text"])[:1] for chunk in _chunks(batches)):
+        shards, counts = np.unique(_shard_of(keys, n_shards), return_counts=True)
         yield pa.record_batch({"shard": shards, "n": counts})
 
 
 def _request(replicas: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of the texts' trigrams for the shards that have ``replicas`` in this pass.
+    """Runs of the texts' n-grams for the shards that have ``replicas`` in this pass.
 
     Each run names its texts by their keys, so it doesn't depend on any other output of its task.
     """
 
     def wanted(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        keys, text = _trigrams(chunk["text"])
-        now = np.flatnonzero(replicas[_shard_of(keys >> WORD_BITS, len(replicas))])
+        keys, text = _lookups(chunk["text"])
+        now = np.flatnonzero(replicas[_shard_of(keys, len(replicas))])
         return keys[now], chunk["key"].to_numpy()[text[now]]
 
     for keys, askers in _gathered(map(wanted, _chunks(batches))):
-        for shard, own in by_shard(_shard_of(keys >> WORD_BITS, len(replicas))):
-            texts, order = run_bounds(askers[own]), np.argsort(keys[own], kind="stable")
+        for shard, own in by_shard(_shard_of(keys, len(replicas))):
+            texts, order = run_bounds(askers[own]), np.argsort(keys[own])
             names = askers[own[texts[:-1]]]
             replica = (int(names.sum()) + len(own)) % int(replicas[shard])
             yield pack(shard, _LOOKUPS, [keys[own[order]], owners(texts)[order], names], replica)
 
 
-def _answer(tables: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Load a shard, whose runs come first, and stream the requests past it."""
     for _, runs in groupby(each_run(batches), itemgetter("shard", "replica")):
-        counts, shard = [], None
+        costs, shard = [], None
         for run in runs:
             if run["kind"] != _LOOKUPS:
-                counts.append(run)
+                costs.append(run)
                 continue
-            shard = shard or _Shard(counts, tables.value)
+            shard = shard or add_up(*concatenate(costs, 2))
             keys, text, names = unpack(run)
-            sums = {"cost": shard.costs(keys), "n_trigrams": None, "n_rows": keys < N_WORDS}
+            sums = {"cost": _lookup(*shard, keys), "n_lookups": None, "n_rows": keys == END}
             sums = {name: np.bincount(text, each).astype(np.int64) for name, each in sums.items()}
             yield pa.record_batch({"key": names, **sums})
 
@@ -263,11 +214,15 @@ def _sum_by_key(costs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """Sharded counts in the shared folder, and 24 MB of broadcast statistics of single words."""
+    """Sharded costs in the shared folder, and the two factors that no n-gram of a text looks up.
 
-    counts: DataFrame
+    Those are the probability of an unseen word, and the backoff at the beginning of a text.
+    """
+
+    costs: DataFrame
     n_shards: int
-    tables: Broadcast
+    unseen: float
+    opening: float
 
     @classmethod
     def fit(cls, trusted: DataFrame, n_shards: int | None = None) -> "TrigramModel":
@@ -280,12 +235,32 @@ class TrigramModel:
             (size,) = store(trusted.agg(F.sum(F.octet_length("text")).alias("size"))).first()
             for_all_cores = min(4 * context.defaultParallelism, 256)
             n_shards = max((size or 0) // SHARD_TEXT_BYTES, for_all_cores)
-        partial_counts = trusted.select("text").mapInArrow(partial(_count_trigrams, n_shards), RUNS)
-        build = partial(_build_shards, n_shards)
-        runs = store(_in_groups(partial_counts, "shard").mapInArrow(build, RUNS))
-        summaries = _in_groups(runs.where(F.col("kind") > _LOOKUPS), "shard")
-        tables = _word_tables(summaries.mapInArrow(_sum_summaries, RUNS).toArrow().to_pylist())
-        return cls(runs.where(F.col("kind") < _LOOKUPS), n_shards, context.broadcast(tables))
+        rows = trusted.select("text").mapInArrow(_trigram_rows, "a long, b long, c long")
+        trigrams = _counted(rows, "a", "b", "c")
+        pairs = _counted(trigrams, "b", "c")
+        words = _counted(pairs, "c")
+
+        freed = _freed(words)
+        n_words, total, mass = words.agg(
+            F.count("*"), F.sum("n"), F.sum(freed.cast("decimal(13, 12)"))
+        ).first()
+        unseen = (float(mass) / total if total else 1) / max(n_words + 1, LEAST_VOCABULARY)
+        words = words.withColumn("probability", (F.col("n") - freed) / (total or 1) + unseen)
+        pairs, word_contexts = _interpolate(pairs, words)
+        pairs = store(pairs)
+        trigrams, pair_contexts = _interpolate(trigrams, pairs)
+
+        factors = (
+            words.select("c", (F.col("probability") / unseen).alias("gain")),
+            word_contexts,
+            pairs.select("b", "c", "gain"),
+            pair_contexts,
+            trigrams.select("a", "b", "c", "gain"),
+        )
+        runs = [table.mapInArrow(partial(_cost_runs, n_shards), RUNS) for table in factors]
+        openings = word_contexts.union(pair_contexts.drop("a")).where(F.col("b") == BEGIN)
+        opening = math.prod(row.backoff for row in openings.collect())
+        return cls(store(reduce(DataFrame.union, runs)), n_shards, unseen, opening)
 
     def _replicas(self, texts: DataFrame) -> np.ndarray:
         """How many tasks should share each shard's lookups. It only spreads the work."""
@@ -303,10 +278,10 @@ class TrigramModel:
         copies = {"shard": shards.repeat(replicas), "replica": ranges(0, replicas).astype(np.int32)}
         # It has a row for each task of the join.
         copies = F.broadcast(texts.sparkSession.createDataFrame(pa.table(copies)))
-        counts = self.counts.drop("replica").join(copies, "shard")
-        runs = texts.mapInArrow(partial(_request, replicas), RUNS).unionByName(counts)
+        costs = self.costs.drop("replica").join(copies, "shard")
+        runs = texts.mapInArrow(partial(_request, replicas), RUNS).unionByName(costs)
         answers = _in_groups(runs, "shard", "replica").mapInArrow(
-            partial(_answer, self.tables), "key long, cost long, n_trigrams long, n_rows long"
+            _answer, "key long, cost long, n_lookups long, n_rows long"
         )
         return store(_sum_by_key(answers.withColumn("cost", F.col("cost").cast("decimal(28)"))))
 
@@ -320,9 +295,11 @@ class TrigramModel:
         texts = docs.select(key.alias("key"), "text")
         replicas, turns = self._replicas(texts), np.arange(self.n_shards) % n_passes
         parts = [self._join(texts, replicas * (turns == turn)) for turn in np.unique(turns)]
-        return _sum_by_key(reduce(DataFrame.union, parts)).selectExpr(
+        n_predicted = F.expr("n_lookups div (3 * n_rows)")
+        cost = F.expr("double(cost / n_rows)") * _COST_UNIT - math.log(self.opening)
+        return _sum_by_key(reduce(DataFrame.union, parts)).select(
             "key",
             "n_rows",
-            "n_trigrams div n_rows - 2 AS n_words",
-            f"exp(double(cost / n_rows) * {_COST_UNIT}D / (n_trigrams / n_rows - 1)) AS perplexity",
+            (n_predicted - 1).alias("n_words"),
+            (F.exp(cost / n_predicted) / self.unseen).alias("perplexity"),
         )
