@@ -6,7 +6,8 @@ space, "licence" is spelled "license", and a space stands at both ends. Licences
 
 from typing import NamedTuple
 
-# Only sentences with one of these are legal text. Every pattern below implies one.
+# Only sentences with one of these are legal text. Every pattern below implies one, except
+# "or-later", which only qualifies a notice and means nothing in other sentences.
 CUES = (
     "licen",
     "copyright",
@@ -17,6 +18,7 @@ CUES = (
     "software",
     "public domain",
     "under",
+    "subject to",
 )
 
 _VERSION = r" (?:as published by the free software foundation )?(?:either )?(?:version |v ?)?"

@@ -48,13 +48,13 @@ def sentence_identifiers(
     text: Column, sentences: Mapping[str, str] = SENTENCES, cues: Sequence[str] = CUES
 ) -> Column:
     """The identifiers of a text's legal sentences, in order."""
-    last_words = [cue.split()[-1] for cue in cues]
+    key_words = [max(cue.split(" "), key=len) for cue in cues]
 
     def identify(lowered: Column) -> Column:
-        likely = F.filter(F.split(lowered, _SENTENCE_END), lambda raw: _has_cue(raw, last_words))
+        likely = F.filter(F.split(lowered, _SENTENCE_END), lambda raw: _has_cue(raw, key_words))
         legal = F.filter(F.transform(likely, _normalised), lambda words: _has_cue(words, cues))
         found = F.flatten(F.transform(legal, lambda words: _identifiers(words, sentences)))
-        return F.when(_has_cue(lowered, last_words), found).otherwise(F.array())
+        return F.when(_has_cue(lowered, key_words), found).otherwise(F.array())
 
     return let(F.lower(text), identify)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rinkcast.llm.licenses import scan_licenses
+from rinkcast.llm.licenses import UNKNOWN, scan_licenses
 from tests.llm.corpus import documents, physical_plan
 
 MIT = """Copyright (c) 2020 Example Inc. and others
@@ -40,6 +40,9 @@ CASES = [
     ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
     ("# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"]),
     ("This Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+    ("This file is subject to the terms of the GPLv2.", ["GPL-2.0-only"]),
+    ("Use is subject\nto CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("Prices are subject to change.", []),
     (MIT.format(""), ["MIT"]),
     (MIT.format("The Software shall be used for Good, not Evil."), ["JSON"]),
     (MIT.format("The software may not be sold."), []),
@@ -70,6 +73,18 @@ def test_notice(scanned, number):
     assert row.license == next(iter(row.licenses), None)
 
 
+def test_the_cues_hide_no_licence_and_no_known_sentence(spark, scanned):
+    def known(row):
+        return [name for name in row.sentence_ids if name != UNKNOWN]
+
+    rows = [(number, text) for number, (text, _) in enumerate(CASES) if len(text or "") < 10_000]
+    found = {row.doc_id: row for row in scanned}
+    # Every sentence holds the empty cue. Even a list's numbers then count, and can break a rule.
+    for row in scan_licenses(documents(spark, rows), cues=[""]).collect():
+        assert known(row) == known(found[row.doc_id])
+        assert set(row.licenses) <= set(found[row.doc_id].licenses)
+
+
 def test_repeated_rows_without_ids_are_each_scanned(scanned):
     assert [row.sentence_ids for row in scanned if row.doc_id is None] == [["under:MIT"]] * 2
 
