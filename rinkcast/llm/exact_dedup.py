@@ -71,13 +71,13 @@ class DigestIndex:
         self.join(entries, "left_anti").select("digest", "keep_id").write.insertInto(self.table)
 
 
-def _batches(entries: DataFrame, n_batches: int) -> list[DataFrame]:
-    """All entries, divided into ranges of ``keep_id`` from the highest down."""
-    low, high = entries.agg(F.min("keep_id"), F.max("keep_id")).first()
+def _batches(rows: DataFrame, n_batches: int) -> list[DataFrame]:
+    """All rows, divided into ranges of ``doc_id`` from the highest down. Null is in the last."""
+    low, high = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
     width = ((high or 0) - (low or 0) + 1) / n_batches
-    number = F.floor((F.col("keep_id").cast("double") - float(low or 0)) / width)
+    number = F.floor((F.col("doc_id").cast("double") - float(low or 0)) / width)
     number = F.least(F.coalesce(number, F.lit(0)), F.lit(n_batches - 1))
-    return [entries.where(number == batch) for batch in reversed(range(n_batches))]
+    return [rows.where(number == batch) for batch in reversed(range(n_batches))]
 
 
 def find_exact_copies(docs: DataFrame, index: DigestIndex, n_batches: int = 1) -> DataFrame:
@@ -95,12 +95,11 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex, n_batches: int = 1) -
     digest = F.unhex(F.sha2(lower_ascii(text_or_empty()), 256))
     rows = docs.select("doc_id", text_key().alias("text_key"), digest.alias("digest"))
     rows = store_numbered(rows, "row")
-    summary = F.max("doc_id").alias("keep_id"), F.count("*").alias("n_rows")
-    groups = store(rows.groupBy("digest").agg(*summary))
-    for batch in _batches(groups.select("digest", "keep_id"), n_batches):
-        index.add(batch)
+    for batch in _batches(rows, n_batches):
+        index.add(batch.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
 
-    recorded = store(index.join(groups.drop("keep_id"), "inner"))
+    sizes = rows.groupBy("digest").agg(F.count("*").alias("n_rows"))
+    recorded = store(index.join(sizes, "inner"))
     found = store(with_group_values(rows, recorded, ["digest"], ["row"]))
     keepers = found.where("doc_id <=> keep_id").groupBy("digest").agg(F.max("row").alias("keeper"))
     return found.join(keepers.select("keeper"), F.col("row") == F.col("keeper"), "left").selectExpr(

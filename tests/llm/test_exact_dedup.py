@@ -38,6 +38,20 @@ def test_odd_rows_in_batches_and_once_more_as_a_filter(spark, tmp_path):
     assert spark.table(index.table).count() == len(kept)
 
 
+def test_the_index_removes_copies_across_batches(spark, tmp_path, monkeypatch):
+    offered, add = [], DigestIndex.add
+
+    def recording_add(index, entries):
+        offered.append(sorted(row.keep_id for row in entries.collect()))
+        add(index, entries)
+
+    monkeypatch.setattr(DigestIndex, "add", recording_add)
+    index = DigestIndex.open(spark, str(tmp_path), 4)
+    verdicts(documents(spark, [(0, "a"), (1, "A"), (2, "b"), (8, "a"), (9, "c")]), index, 2)
+    assert offered == [[8, 9], [1, 2]]
+    assert_rows(spark.table(index.table).select("keep_id"), [(2,), (8,), (9,)])
+
+
 def test_a_reopened_index_decides_for_later_documents(spark, tmp_path):
     index = DigestIndex.open(spark, str(tmp_path), 4)
     verdicts(documents(spark, [(number, f"text {number}") for number in range(50)]), index)
