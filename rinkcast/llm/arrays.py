@@ -4,7 +4,7 @@ Lists of any kind are held as their values end to end plus ``bounds``: list i is
 ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -100,6 +100,19 @@ def struct_column(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches joined until they have ``n_rows`` or more; the last may have fewer, but not none."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += len(batch)
+        if n_waiting >= n_rows:
+            yield pa.concat_batches(waiting)
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield pa.concat_batches(waiting)
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts that have about ``chunk_bytes`` together."""
     return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, chunk_bytes)

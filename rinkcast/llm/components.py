@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkcast.llm.arrays import gathered
 from rinkcast.llm.frames import MAX_BROADCAST_ROWS, is_few, store, with_group_values
 from rinkcast.operators.components import connected_components
 
@@ -28,20 +29,8 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, n_waiting = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_waiting += len(batch)
-        if n_waiting >= LINKS_AT_ONCE:
-            yield pa.concat_batches(waiting)
-            waiting, n_waiting = [], 0
-    if n_waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for links in _chunks(batches):
+    for links in gathered(batches, LINKS_AT_ONCE):
         nodes, ends = np.unique(np.concatenate(links.columns), return_inverse=True)
         labels = merge_labels(np.arange(len(nodes)), *ends.reshape(2, -1))
         yield pa.record_batch({"node": nodes, "root": nodes[labels]})

@@ -3,11 +3,12 @@
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.llm.frames import (
     keep_documents,
+    lower_ascii,
     store,
     store_numbered,
     text_key,
@@ -16,16 +17,6 @@ from rinkcast.llm.frames import (
 )
 from rinkcast.sources import folders
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else. For pure ASCII, ``lower`` does that much faster."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
-    )
-
 
 @dataclass(frozen=True)
 class DigestIndex:
