@@ -20,6 +20,7 @@ from rinkcast.llm.near_dedup import find_near_copies
 from rinkcast.llm.packing import cut_pieces, pack_pieces
 from rinkcast.llm.quality import score_quality, trusted_documents
 from rinkcast.llm.sharding import assign_shards
+from rinkcast.llm.simhash import find_similar
 from rinkcast.llm.token_files import read_tokens, write_tokens
 from rinkcast.llm.tokens import Encoder, tokenizer_file
 from rinkcast.session import job_folder
@@ -89,6 +90,13 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(docs, MinHash(width=3, percent=85)).drop("text_key")
 
 
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint of three-word shingles, and its group at two differing bits."""
+    found = find_similar(read_corpus_table(spark, data_dir), width=3, radius=2)
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return found.select("doc_id", digits, "component_id", "kept")
+
+
 def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the well-labelled ones, and whether it stays."""
     docs = read_corpus_table(spark, data_dir)
