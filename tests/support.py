@@ -9,8 +9,6 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from rinkcast.schemas import TABLE_SCHEMAS
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -34,10 +32,8 @@ def sample_dir(name: str) -> str:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in ``data_dir``."""
     connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        path = f"{data_dir}/{table}.parquet"
-        if os.path.exists(path):
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return connection
 
 
