@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# The working tables that the innermost ``scratch_tables`` of a thread has seen made, by folder.
+_SCRATCH: ContextVar[dict[str, DataFrame]] = ContextVar("scratch")
+
 _SESSION_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -82,7 +87,32 @@ def working_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = job_folder(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = _SCRATCH.get({})[path] = spark.read.schema(rows.schema).parquet(path)
+    return table
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """At its end, remove the working tables that this thread makes within the block.
+
+    It yields a function that spares one of them. Nothing else can be removed: each is a folder
+    with a new random name that ``working_table`` wrote itself.
+    """
+    outer, made = _SCRATCH.get({}), {}
+
+    def keep(table: DataFrame) -> DataFrame:
+        (path,) = (path for path, own in made.items() if own is table)
+        outer[path] = made.pop(path)
+        return table
+
+    token = _SCRATCH.set(made)
+    try:
+        yield keep
+    finally:
+        _SCRATCH.reset(token)
+    for path, table in made.items():
+        folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def run_together(
