@@ -1,11 +1,11 @@
 """Spark sessions, the shared working folder and side-by-side actions."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# The working tables that the innermost ``scratch_tables`` of a thread has seen made, by folder.
-_SCRATCH: ContextVar[dict[str, DataFrame]] = ContextVar("scratch")
+# By thread, the folders of the working tables made in its innermost ``scratch_tables``, each with
+# the id of the DataFrame that reads it.
+_SCRATCH: dict[int, dict[str, int]] = {}
 
 _SESSION_CONF = {
     "spark.ui.enabled": "false",
@@ -87,7 +88,8 @@ def working_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = job_folder(spark)
     rows.write.parquet(path)
-    table = _SCRATCH.get({})[path] = spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _SCRATCH.get(threading.get_ident(), {})[path] = id(table)
     return table
 
 
@@ -98,21 +100,26 @@ def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     It yields a function that spares one of them. Nothing else can be removed: each is a folder
     with a new random name that ``working_table`` wrote itself.
     """
-    outer, made = _SCRATCH.get({}), {}
+    thread = threading.get_ident()
+    outer, made = _SCRATCH.get(thread), {}
 
     def keep(table: DataFrame) -> DataFrame:
-        (path,) = (path for path, own in made.items() if own is table)
-        outer[path] = made.pop(path)
+        *_, path = (path for path, own in made.items() if own == id(table))
+        del made[path]
+        if outer is not None:
+            outer[path] = id(table)
         return table
 
-    token = _SCRATCH.set(made)
+    _SCRATCH[thread] = made
     try:
         yield keep
     finally:
-        _SCRATCH.reset(token)
-    for path, table in made.items():
-        folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+        del _SCRATCH[thread]
+        if outer is not None:
+            _SCRATCH[thread] = outer
+    spark = SparkSession.active()
+    for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def run_together(

@@ -1,10 +1,13 @@
-"""Finding, making and moving folders on whatever file system Spark reads."""
+"""Finding, making and moving folders and small files on whatever file system Spark reads."""
+
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -14,6 +17,12 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
@@ -21,8 +30,24 @@ def create(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder to a path that is still free."""
+    """Move a file or folder to a path that is still free."""
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if file_system.exists(destination) or not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new, small file, which appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(content))
+    move(spark, draft, path)

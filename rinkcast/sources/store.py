@@ -2,7 +2,8 @@
 
 Each write goes to a new ``version=N`` below the table's path and counts only once Spark has
 committed it. A job that stops halfway therefore leaves the table as it was, and readers are never
-disturbed. One application at a time may write to a table.
+disturbed. One application at a time may write to a table. A partitioned table also keeps
+``manifests``, so that reading it costs the same however many versions it has.
 """
 
 import threading
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from rinkcast.functions.sql_text import quoted
 from rinkcast.operators.ranking import Order, top_per_group
-from rinkcast.sources import folders
+from rinkcast.sources import folders, manifests
 
 _NUMBERING = threading.Lock()
 
@@ -87,25 +88,42 @@ def replace_partitions(
     arranged = rows.orderBy(*by, *order) if order else rows.hint("rebalance", *by)
     writer = arranged.write.format("parquet").partitionBy(*by)
     marks = [_partition(by, values) for values in covered]
-    return write_version(rows.sparkSession, writer, path, marks)
+    folder = write_version(rows.sparkSession, writer, path, marks)
+    _record(rows.sparkSession, path, by, int(folder.rpartition("=")[2]))
+    return folder
+
+
+def _listed(spark: SparkSession, path: str, by: Sequence[str], version: int) -> manifests.Manifest:
+    found = folders.matches(spark, f"{path}/version={version}/{_partition(by, '*' * len(by))}")
+    return {"/".join(folder.split("/")[-len(by) :]): version for folder in found}
+
+
+def _manifest(spark: SparkSession, path: str, by: Sequence[str]) -> manifests.Manifest:
+    """The newest manifest. Only for a table that has none are the versions listed."""
+    if (found := manifests.newest(spark, path)) is not None:
+        return found
+    listings = (_listed(spark, path, by, version) for version in _committed(spark, path))
+    return {partition: version for listed in listings for partition, version in listed.items()}
+
+
+def _record(spark: SparkSession, path: str, by: Sequence[str], version: int) -> None:
+    written = _listed(spark, path, by, version)
+    with _NUMBERING:
+        current = _manifest(spark, path, by)
+        current |= {partition: max(version, current.get(partition, 0)) for partition in written}
+        manifests.append(spark, path, version, current)
 
 
 def current_partitions(
     spark: SparkSession, path: str, by: Sequence[str], only: Sequence[Sequence] | None = None
 ) -> dict[tuple[str, ...], str]:
     """The newest committed folder of every partition, or of ``only`` some, by its values."""
-    choices = ["*"] * len(by)
-    if only is not None:
-        only = {tuple(map(str, values)) for values in only}
-        choices = ["{" + ",".join(set(values)) + "}" for values in zip(*only)]
-    if not choices:
-        return {}
-    committed, found = _committed(spark, path), []
-    for folder in folders.matches(spark, f"{path}/version=*/{_partition(by, choices)}"):
-        version, *values = (part.partition("=")[2] for part in folder.split("/")[-len(by) - 1 :])
-        if int(version) in committed and (only is None or tuple(values) in only):
-            found.append((int(version), tuple(values), folder))
-    return {values: folder for _, values, folder in sorted(found)}
+    found = {}
+    for partition, version in _manifest(spark, path, by).items():
+        values = tuple(part.partition("=")[2] for part in partition.split("/"))
+        found[values] = f"{path}/version={version}/{partition}"
+    wanted = found if only is None else (tuple(map(str, values)) for values in only)
+    return {values: found[values] for values in wanted if values in found}
 
 
 def current_folders(spark: SparkSession, path: str, by: Sequence[str]) -> list[str]:

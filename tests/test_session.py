@@ -2,8 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from rinkcast.session import job_folder, run_together, shared_folder
+from rinkcast.session import job_folder, run_together, scratch_tables, shared_folder, working_table
 from rinkcast.settings import Settings
+from rinkcast.sources import folders
 
 
 def _cluster_session(conf):
@@ -30,6 +31,18 @@ def test_actions_run_together_keep_their_order_and_their_errors(spark):
         run_together(spark, [lambda: 1, lambda: 1 / 0])
 
 
+def test_a_scratch_block_removes_only_the_tables_that_it_made_and_did_not_keep(spark):
+    def remain(*tables):
+        return [folders.exists(spark, table.inputFiles()[0]) for table in tables]
+
+    earlier = working_table(spark.range(1))
+    with scratch_tables():
+        with scratch_tables() as keep:
+            passing, kept = working_table(earlier), keep(working_table(earlier))
+        assert remain(earlier, passing, kept) == [True, False, True]
+    assert remain(earlier, kept) == [True, False]
+
+
 def test_settings_need_a_finished_season():
     with pytest.raises(ValueError, match="first_season"):
         Settings(current_year=2010)

@@ -9,7 +9,7 @@ from rinkcast.operators.updates import as_never_updated
 from rinkcast.plans import features, upkeep
 from rinkcast.plans.archive import Archive
 from rinkcast.settings import DEFAULTS
-from rinkcast.sources.store import UpsertTable, replace_seasons
+from rinkcast.sources.store import UpsertTable, read_seasons, replace_seasons
 from rinkcast.statements import statement
 from tests.rows import frame, stat_row, update_row
 from tests.support import assert_matches_sql, assert_rows, file_contents, newest
@@ -53,6 +53,23 @@ def test_a_merge_that_stops_halfway_changes_nothing(spark, statistics, tmp_path)
     assert_rows(_figures(spark, statistics), MERGED)
 
 
+def test_a_read_lists_no_version(spark, tmp_path, monkeypatch):
+    path = str(tmp_path)
+    for write in range(5):
+        replace_seasons(spark.range(write, write + 1).selectExpr("id", "id % 3 AS season"), path)
+    expected = [(3, 0), (4, 1), (2, 2)]
+    with monkeypatch.context() as patch:
+        patch.delattr("rinkcast.sources.folders.matches")
+        assert_rows(read_seasons(spark, path), expected)
+
+    # A table without manifests is listed, and gets one with its next write.
+    with monkeypatch.context() as patch:
+        patch.setattr("rinkcast.sources.manifests.newest", lambda *_: None)
+        assert_rows(read_seasons(spark, path), expected)
+        replace_seasons(spark.range(1).selectExpr("id", "7 AS season"), path)
+    assert_rows(read_seasons(spark, path), [*expected, (0, 7)])
+
+
 def test_compaction_keeps_the_rows_and_skips_old_versions(spark, tmp_path):
     schema = StructType.fromDDL("key string, value int")
     table = UpsertTable(spark, str(tmp_path), schema, ["key"])
