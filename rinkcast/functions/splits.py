@@ -45,6 +45,13 @@ def uniform(ids: Ids, seed: int) -> Ids:
     return _scramble(ids, **_coefficients(seed))
 
 
+def uniform_by(seeds: Sequence[int], position: Column) -> Column:
+    """``uniform`` of a row's ``example_id`` under the seed at a position that the row gives."""
+    table = [_coefficients(seed) for seed in seeds]
+    chosen = F.get(constant(table, "array<struct<slope: bigint, offset: bigint>>"), position)
+    return _scramble(F.col("example_id"), chosen["slope"], chosen["offset"])
+
+
 class Draw(NamedTuple):
     """One model's randomness: its seed, and the share of the examples that it doesn't train on."""
 

@@ -11,7 +11,11 @@ _REMEMBERED_STEPS = 6
 _SUFFICIENT_DECREASE = 1e-4
 _MAX_HALVINGS = 10
 
-Search = Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]
+# About so many vectors of a model's size are alive during a search, its trials included.
+VECTORS_HELD = 2 * _REMEMBERED_STEPS + 9
+
+Measured = tuple[float, np.ndarray]
+Search = Generator[list[np.ndarray], list[Measured], np.ndarray]
 
 
 def inner(one: np.ndarray, other: np.ndarray) -> float:
@@ -34,27 +38,34 @@ def _direction(slope: np.ndarray, steps: deque) -> np.ndarray:
     return direction
 
 
-def minimise(weights: np.ndarray, max_passes: int, tolerance: float, patience: int) -> Search:
-    """Yield weights, be sent their loss and its gradient, and finally return the best weights.
+def minimise(
+    weights: np.ndarray, max_passes: int, tolerance: float, patience: int, n_trials: int
+) -> Search:
+    """Yield weights to try, be sent the loss and gradient of each, and return the best weights.
 
+    Most full steps succeed, so one is tried alone. If it fails, ``n_trials`` ever shorter ones
+    share the next pass and the longest that succeeds is taken, just as if each had had its own.
     It ends once ``patience`` steps together have lowered the loss by less than the share
     ``tolerance``, or no step lowers it at all.
     """
-    loss, slope = yield weights
-    losses, steps, halvings = [loss], deque(maxlen=_REMEMBERED_STEPS), 0
-    step = _direction(slope, steps)
+    ((loss, slope),) = yield [weights]
+    losses, steps = [loss], deque(maxlen=_REMEMBERED_STEPS)
+    direction, halvings = _direction(slope, steps), range(1)
     for _ in range(max_passes - 1):
-        loss, new_slope = yield weights + step
-        if not loss <= losses[-1] + _SUFFICIENT_DECREASE * inner(slope, step):
-            step, halvings = step / 2, halvings + 1
-            if halvings > _MAX_HALVINGS:
+        measured = yield [weights + direction / 2**count for count in halvings]
+        promised = _SUFFICIENT_DECREASE * inner(slope, direction)
+        for count, (loss, new_slope) in zip(halvings, measured):
+            if loss <= losses[-1] + promised / 2**count:
+                break
+        else:
+            if not (halvings := range(_MAX_HALVINGS + 1)[halvings.stop :][:n_trials]):
                 break
             continue
-        change = new_slope - slope
+        step, change = direction / 2**count, new_slope - slope
         if (curvature := inner(step, change)) > 0:
             steps.append((step, change, curvature))
         weights, slope, losses = weights + step, new_slope, [*losses[-patience:], loss]
         if len(losses) > patience and loss >= losses[0] * (1 - tolerance):
             break
-        step, halvings = _direction(slope, steps), 0
+        direction, halvings = _direction(slope, steps), range(1)
     return weights

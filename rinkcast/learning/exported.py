@@ -4,6 +4,7 @@ Unknown inputs and null numbers count as 0, and null lists as empty.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,7 @@ from pyspark.sql import functions as F
 from rinkcast.functions.paths import model_tags
 from rinkcast.functions.sql_text import constant
 from rinkcast.learning.dataset import Dataset
-from rinkcast.learning.forest import ForestModel
-from rinkcast.learning.grid import LEARNERS
-from rinkcast.learning.learner import each_prediction
+from rinkcast.learning.learner import each_prediction, with_predictions
 from rinkcast.learning.neural_net import NetModel
 from rinkcast.learning.shards import pack, unpack
 from rinkcast.operators.joins import MAX_BROADCAST_BYTES
@@ -25,6 +24,32 @@ from rinkcast.settings import NEURAL_NETS
 _IDENTITY = ["model_path", "lookback", "family"]
 
 
+class ExportedForest(NamedTuple):
+    """The nodes of all trees, and where each tree starts.
+
+    A node leads to its first child if its feature is at most its threshold, else to its second.
+    A walk ends at a node that leads to itself.
+    """
+
+    roots: np.ndarray
+    children: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    values: np.ndarray
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The mean of the trees for each row; 0 without trees."""
+        if not self.roots.size:
+            return np.zeros(len(features))
+        rows, nodes = np.arange(len(features))[:, None], np.tile(self.roots, (len(features), 1))
+        while True:
+            goes_right = features[rows, self.features[nodes]] > self.thresholds[nodes]
+            onward = self.children.ravel()[2 * nodes + goes_right]
+            if (onward == nodes).all():
+                return self.values[nodes].mean(axis=1).clip(self.values.min(), self.values.max())
+            nodes = onward
+
+
 def _net(exported: dict, slots: Mapping[str, int]) -> NetModel:
     units = [unit for unit in exported["units"] or [] if unit]
     weights = np.zeros((len(slots), len(units)))
@@ -46,7 +71,7 @@ def _node(exported: dict, slots: Mapping[str, int]) -> tuple[int, float, float]:
     return 0, np.inf if threshold >= 0 else -np.inf, estimate
 
 
-def _forest(exported: dict, slots: Mapping[str, int]) -> ForestModel:
+def _forest(exported: dict, slots: Mapping[str, int]) -> ExportedForest:
     trees = [tree for tree in exported["trees"] or [] if tree]
     nodes = [_node(node or {}, slots) for tree in trees for node in tree]
     features, thresholds, values = np.reshape(nodes, (-1, 3)).T
@@ -56,7 +81,7 @@ def _forest(exported: dict, slots: Mapping[str, int]) -> ForestModel:
     children = 2 * own - roots.repeat(sizes)[:, None] + [1, 2]
     exists = (children < sizes.cumsum().repeat(sizes)[:, None]) & (features >= 0)[:, None]
     children = np.where(exists, children, own)
-    return ForestModel(roots, children, features.astype(np.int32), thresholds, values, np.zeros(0))
+    return ExportedForest(roots, children, features.astype(np.int32), thresholds, values)
 
 
 def accepted_models(exported: DataFrame) -> DataFrame:
@@ -65,7 +90,7 @@ def accepted_models(exported: DataFrame) -> DataFrame:
 
 
 def import_models(exported: DataFrame, datasets: Mapping[int, Dataset]) -> DataFrame:
-    """The accepted models in the learners' own form, bound to their lookback's features."""
+    """The accepted models as arrays, bound to their lookback's features."""
     names = {lookback: dataset.feature_names for lookback, dataset in datasets.items()}
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,9 +119,11 @@ def score_group(group: DataFrame, datasets: Mapping[int, Dataset]) -> DataFrame:
     """One ``prediction`` per model of a broadcast group and latest row of its lookback."""
     models = group.collect()
     lookback, family = models[0].lookback, models[0].family
-    learner = LEARNERS[family]
-    loaded = [learner.model_type(*unpack(model.payload)) for model in models]
-    scored = each_prediction(learner.predict(loaded, datasets[lookback].latest))
+    kind = NetModel if family == NEURAL_NETS else ExportedForest
+    loaded, rows = [unpack(model.payload) for model in models], datasets[lookback].latest
+    scored = each_prediction(
+        with_predictions(rows, loaded, lambda arrays, matrix: kind(*arrays).predict(matrix))
+    )
     path = F.get(constant([model.model_path for model in models], "array<string>"), "model")
     tags = {"model_path": path, "lookback": F.lit(lookback), "family": F.lit(family)}
     return scored.withColumns(tags).drop("model")

@@ -1,176 +1,195 @@
-"""Random forests, grown many at a time.
+"""Random forests without a limit on depth or leaf size, grown many at a time.
 
-Spark ML fits one forest per job and shuffles a histogram per node from every partition. With all
-of hundreds of features as candidates, that is too slow for an ensemble of hundreds of forests.
-Here the binned examples form row groups of a bounded size, and the cores that are left over divide
-the trees among them. As in PLANET (Panda et al., 2009), one job grows one level of all trees of
-all forests: each row group counts its histograms, Spark adds them up, and the best splits return.
+Spark ML stops at depth 30, fits one forest per job and keeps it on the driver. Here the trees of
+several forests grow together in a *wave*. Nodes with more rows than one task may hold are split
+from histograms (``crown``), the others are finished from their rows (``branches``), and the tasks
+write the nodes straight to a table (``groves``).
 
-The sums are exact, so the trees don't depend on the number of row groups, shards or cores.
+Both ways choose the same cuts, so the trees don't depend on the size or number of tasks.
 """
 
+import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rinkcast.functions.splits import Draw, derive_seed, uniform
-from rinkcast.learning.learner import ArrayLearner
-from rinkcast.learning.shards import (
-    KEYED_SCHEMA,
-    Keyed,
-    LabelSummary,
-    Shard,
-    TrainingData,
-    keyed_batch,
-    pack,
-    sum_by_key,
-)
-from rinkcast.learning.trees import Split, Trees, best_split, histogram, route
-from rinkcast.session import materialize
-
-# How often a bootstrap sample holds an example is Poisson with mean 1; this is its distribution.
-_POISSON = np.cumsum([1 / math.e / math.factorial(count) for count in range(12)])
-
-# An example's id and label.
-_BYTES_BESIDE_BINS = 16
-
-# Labels are rounded to whole steps of their range. Doubles add such numbers without any error up
-# to a total bootstrap weight of 2**33.
-_LABEL_STEPS = 1 << 20
-
-
-class ForestModel(NamedTuple):
-    """The nodes of all trees, where each tree starts, and each feature's share of the gains.
-
-    A node leads to its first child if its feature is at most its threshold, else to its second.
-    A walk ends at a node that leads to itself.
-    """
-
-    roots: np.ndarray
-    children: np.ndarray
-    features: np.ndarray
-    thresholds: np.ndarray
-    values: np.ndarray
-    importances: np.ndarray
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """The mean of the trees for each row; 0 without trees."""
-        if not self.roots.size:
-            return np.zeros(len(features))
-        rows, nodes = np.arange(len(features))[:, None], np.tile(self.roots, (len(features), 1))
-        while True:
-            goes_right = features[rows, self.features[nodes]] > self.thresholds[nodes]
-            onward = self.children.ravel()[2 * nodes + goes_right]
-            if (onward == nodes).all():
-                return self.values[nodes].mean(axis=1).clip(self.values.min(), self.values.max())
-            nodes = onward
-
-
-def _binned(shards: DataFrame, cuts: np.ndarray) -> DataFrame:
-    """The shards with each feature reduced to a byte: the number of its cuts below the value."""
-
-    def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in Shard.each(batches):
-            bins = sum((shard.features > cut for cut in cuts), np.uint8(0))
-            yield keyed_batch(0, pack(shard._replace(features=bins)))
-
-    return shards.mapInArrow(reduce, KEYED_SCHEMA)
-
-
-def _dealt(shards: DataFrame, n_groups: int, n_shares: int) -> DataFrame:
-    """Put row group g into partition ``s * n_groups + g``, for every share s of the trees."""
-    group = F.spark_partition_id() % n_groups
-    targets = F.sequence("key", F.lit(n_groups * n_shares - 1), F.lit(n_groups))
-    copies = shards.withColumn("key", group).withColumn("key", F.explode(targets))
-    return copies.repartitionById(n_groups * n_shares, "key")
-
-
-def _label_step(labels: LabelSummary) -> float:
-    return (labels.highest - labels.lowest) / _LABEL_STEPS
-
-
-def _training_rows(shard: Shard, draw: Draw, labels: LabelSummary) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that a forest trains on, and for each 1 plus its label as the imaginary part."""
-    rows = np.flatnonzero(~draw.holds_out(shard.ids))
-    return rows, 1 + 1j * np.rint((shard.labels[rows] - labels.lowest) / (_label_step(labels) or 1))
+from rinkcast.functions.splits import Draw
+from rinkcast.functions.sql_text import constant
+from rinkcast.learning import groves
+from rinkcast.learning.branches import deal_branches, grow_branches
+from rinkcast.learning.crown import Crown, grow_crown
+from rinkcast.learning.cuts import MAX_TALLIES
+from rinkcast.learning.groves import CROWN, Grove, sum_estimates
+from rinkcast.learning.learner import MAX_BATCH_BYTES, Learner, with_predictions
+from rinkcast.learning.shards import TrainingData, each_row, positions_by_key
+from rinkcast.learning.waves import Wave
+from rinkcast.operators.rows import stack
+from rinkcast.session import job_folder, new_run_id, scratch_tables, working_table
+
+# A wave has as many trees as these allow: places in one row group, and nodes in its crown.
+MAX_PLACES = 1 << 22
+MAX_CROWN_NODES = 1 << 21
+
+# A lighter node may have so few rows that it isn't split by its histogram.
+_LEAST_BRANCH_WEIGHT = 150
+
+
+class Forest(NamedTuple):
+    """Where a forest's trees are stored, and the range of the labels that it learned from."""
+
+    groves: Sequence[Grove]
+    n_trees: int
+    lowest: float
+    highest: float
+
+    def leaves(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``tree``, with leaf, depth and estimate in place of ``features``."""
+        numbered = _numbered(rows)
+        reached = stack(groves.reach_leaves(grove, numbered) for grove in self.groves)
+        return numbered.drop("features").join(reached, "row").drop("row")
+
+    def importances(self, spark: SparkSession) -> np.ndarray:
+        """Each feature's share of the squared error that the splits remove; all 0 without any."""
+        parts = stack(grove.parts(spark) for grove in self.groves)
+        sums = parts.select(F.posexplode("gains")).groupBy("pos").sum("col").toArrow()
+        gains = sums.sort_by("pos")[1].to_numpy()
+        return gains / (gains.sum() or 1.0)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return working_table(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _mean_estimate(fetched: tuple, matrix: np.ndarray) -> np.ndarray:
+    (parts, n_trees, lowest, highest), matrix = fetched, matrix.astype(np.float32)
+    total = sum(sum_estimates(payloads, matrix) for payloads in parts)
+    return (total / n_trees).clip(lowest, highest)
+
+
+def _fetch(spark: SparkSession, forests: Sequence[Forest]) -> list[tuple]:
+    """Each forest with its groves as their parts' bytes."""
+    members, payloads = defaultdict(list), defaultdict(dict)
+    for grove in (grove for forest in forests for grove in forest.groves):
+        members[grove.path].append(grove.member)
+    for path, wanted in members.items():
+        found = groves.read_parts(spark, path, wanted).drop("gains").toArrow()
+        for member, part, payload in each_row(found.to_batches()):
+            payloads[path, member][part] = payload
+    return [([payloads[grove[:2]] for grove in forest.groves], *forest[1:]) for forest in forests]
+
+
+def _predict_by_routing(forests: Sequence[Forest], rows: DataFrame) -> DataFrame:
+    numbered = _numbered(rows)
+    reached = stack(
+        groves.reach_leaves(grove, numbered).withColumn("model", F.lit(at))
+        for at, forest in enumerate(forests)
+        for grove in forest.groves
+    )
+    means = [F.avg(F.when(F.col("model") == at, F.col("estimate"))) for at in range(len(forests))]
+    predictions = F.zip_with(
+        F.array(*means),
+        constant([[forest.lowest, forest.highest] for forest in forests], "array<array<double>>"),
+        lambda mean, bounds: F.least(F.greatest(mean, bounds[0]), bounds[1]),
+    )
+    scored = reached.groupBy("row").agg(predictions.alias("predictions"))
+    return numbered.drop("features").join(scored, "row").drop("row")
+
+
+def _crown_rows(wave: Wave, crown: Crown, parts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for member, roots in positions_by_key(wave.members):
+        nodes = crown.trees.by_level(roots)
+        payload = groves.crown_bytes(crown.trees, nodes, parts, wave.numbers[roots])
+        gains = np.bincount(crown.trees.features[nodes], crown.gains[nodes], wave.edges.shape[1])
+        yield groves.part_row(member, CROWN, payload, gains)
 
 
 @dataclass(frozen=True)
-class RandomForest(ArrayLearner):
-    """Regression trees on bootstrap samples, with every feature a candidate at every split."""
+class RandomForest(Learner):
+    """Regression trees on bootstrap samples, with every feature a candidate at every split.
+
+    A node is split unless its examples have one label or agree in every feature, and a leaf
+    estimates their mean label. Without examples a forest predicts 0. The trees are written below
+    ``folder``, or else to the shared folder. ``max_task_bytes`` bounds the features of a branch.
+    """
 
     n_trees: int = 100
-    max_depth: int = 6
-    min_leaf: int = 10
-    max_task_bytes: int = 192 << 20
-
-    model_type = ForestModel
-
-    def fit(self, data: TrainingData, draws: Sequence[Draw]) -> list[ForestModel]:
-        cuts, labels = data.feature_cuts(), data.label_summaries(draws)
-        size = data.n_rows * (data.width + _BYTES_BESIDE_BINS)
-        n_groups = min(size // self.max_task_bytes + 1, data.n_shards)
-        trees = Trees.stumps(np.repeat([summary.spread > 0 for summary in labels], self.n_trees))
-        cores = data.shards.sparkSession.sparkContext.defaultParallelism
-        n_shares = min(math.ceil(cores / n_groups), len(trees.tree))
-        tasks = materialize(_dealt(_binned(data.shards, cuts), n_groups, n_shares))
-        count = partial(self._histograms, list(zip(draws, labels)), n_groups, n_shares)
-        choose = partial(best_split, min_leaf=self.min_leaf)
-        for _ in range(self.max_depth):
-            if not trees.growing.any():
-                break
-            shape = trees.features, trees.last_bins, trees.left, trees.growing
-            nodes, splits = zip(*sorted(sum_by_key(tasks, n_groups, count, shape, choose).items()))
-            trees = trees.split(np.array(nodes), Split(*np.transpose(splits)), self.min_leaf)
-        return [self._assemble(trees, at, cuts, summary) for at, summary in enumerate(labels)]
-
-    def _histograms(
-        self,
-        members: Sequence[tuple[Draw, LabelSummary]],
-        n_groups: int,
-        n_shares: int,
-        shard: Shard,
-        shape: tuple[np.ndarray, ...],
-    ) -> Keyed:
-        """This row group's histogram of every growing node in this task's share of the trees."""
-        share, (*splits, growing) = TaskContext.get().partitionId() // n_groups, shape
-        for member, (draw, labels) in enumerate(members):
-            known, units = _training_rows(shard, draw, labels)
-            for tree in range((share - member * self.n_trees) % n_shares, self.n_trees, n_shares):
-                chances = uniform(shard.ids[known], derive_seed(draw.seed, tree))
-                weights = np.searchsorted(_POISSON, chances)
-                rows, stats = known[weights > 0], (weights * units)[weights > 0]
-                reached = route(*splits, member * self.n_trees + tree, shard.features, rows)
-                order = np.argsort(reached, kind="stable")
-                nodes, starts = np.unique(reached[order], return_index=True)
-                for node, own in zip(nodes.tolist(), np.split(order, starts[1:])):
-                    if growing[node]:
-                        yield node, histogram(shard.features, rows[own], stats[own])
-
-    def _assemble(
-        self, trees: Trees, member: int, cuts: np.ndarray, labels: LabelSummary
-    ) -> ForestModel:
-        own = np.flatnonzero(trees.tree // self.n_trees == member)
-        nodes = Trees(*(column[own] for column in trees))
-        splits = nodes.features >= 0
-        gains = np.bincount(nodes.features[splits], nodes.gains[splits], cuts.shape[1])
-        left = np.searchsorted(own, nodes.left).astype(np.int32)
-        # Training saw single precision, so all that it took for the cut itself must go left too.
-        cut = cuts[nodes.last_bins * splits, nodes.features]
-        values = labels.lowest + nodes.values * _label_step(labels)
-        return ForestModel(
-            roots=np.arange(self.n_trees),
-            children=np.column_stack([left, left + splits]),
-            features=nodes.features,
-            thresholds=(cut.astype(np.float64) + np.nextafter(cut, np.float32(np.inf))) / 2,
-            values=values.clip(labels.lowest, labels.highest),
-            importances=gains / (gains.sum() or 1.0),
-        )
+    max_task_bytes: int = 64 << 20
+    folder: str | None = None
+
+    def within(self, folder: str, driver_bytes: int) -> "RandomForest":
+        return replace(self, folder=folder)
+
+    def fit_each(self, data: TrainingData, draws: Sequence[Draw]) -> Iterator[tuple[int, Forest]]:
+        edges, labels = data.feature_cuts(), data.label_summaries(draws)
+        n_all, grown = len(draws) * self.n_trees, defaultdict(list)
+        step = self._wave_trees(data, max(len(draws), 1))
+        for start in range(0, n_all, step):
+            trees = range(start, min(start + step, n_all))
+            with scratch_tables():
+                for grove in self._grow(data, Wave.of(trees, self.n_trees, draws, labels, edges)):
+                    grown[grove.member].append(grove)
+            for at in range(start // self.n_trees, trees.stop // self.n_trees):
+                yield at, Forest(grown.pop(at), self.n_trees, labels[at].lowest, labels[at].highest)
+
+    def predict(self, models: Sequence[Forest], rows: DataFrame) -> DataFrame:
+        if sum(map(self.model_bytes, models)) > MAX_BATCH_BYTES:
+            return _predict_by_routing(models, rows)
+        return with_predictions(rows, _fetch(rows.sparkSession, models), _mean_estimate)
+
+    def model_bytes(self, model: Forest) -> int:
+        return sum(grove.n_bytes for grove in model.groves)
+
+    def save(self, model: Forest, folder: str) -> bytes:
+        def inside(grove: Grove) -> Grove:
+            if not grove.path.startswith(f"{folder}/"):
+                path = f"{folder}/forests/{new_run_id()}"
+                grove.parts(SparkSession.active()).write.parquet(path)
+                grove = grove._replace(path=path)
+            return grove._replace(path=grove.path.removeprefix(f"{folder}/"))
+
+        return json.dumps(model._replace(groves=list(map(inside, model.groves)))).encode()
+
+    def load(self, payload: bytes, folder: str) -> Forest:
+        stored, *facts = json.loads(payload)
+        return Forest([Grove(f"{folder}/{path}", *rest) for path, *rest in stored], *facts)
+
+    def _task_rows(self, data: TrainingData) -> int:
+        return max(self.max_task_bytes // data.row_bytes, _LEAST_BRANCH_WEIGHT)
+
+    def _branch_weight(self, data: TrainingData) -> int:
+        return min(self._task_rows(data), MAX_TALLIES)
+
+    def _wave_trees(self, data: TrainingData, n_forests: int) -> int:
+        """As many trees as the bounds allow; if that is a forest or more, equally many forests."""
+        n_rows = data.n_rows + 1
+        by_crown = MAX_CROWN_NODES * self._branch_weight(data) // (4 * n_rows)
+        most = max(min(MAX_PLACES * data.n_shards // n_rows, by_crown), 1)
+        if most < self.n_trees:
+            return most
+        n_waves = math.ceil(n_forests / (most // self.n_trees))
+        return math.ceil(n_forests / n_waves) * self.n_trees
+
+    def _grow(self, data: TrainingData, wave: Wave) -> list[Grove]:
+        spark = data.shards.sparkSession
+        crown, groups = grow_crown(data, wave, self._branch_weight(data))
+        # However many branches a part has, it never needs more rows than there are.
+        part_weight = self._task_rows(data) if data.n_rows > self._task_rows(data) else MAX_PLACES
+        cores = spark.sparkContext.defaultParallelism
+        parts = deal_branches(crown, min(part_weight, MAX_PLACES), cores)
+        rows = spark.createDataFrame(pa.Table.from_batches(_crown_rows(wave, crown, parts)))
+        rows = rows.coalesce(1)
+        if crown.is_branch.any():
+            rows = rows.union(grow_branches(groups, wave, crown, parts))
+
+        path = f"{job_folder(spark, self.folder)}/forests/{new_run_id()}"
+        members, written = np.unique(wave.members).tolist(), Observation()
+        sizes = [F.expr(f"sum(if(member = {at}, length(payload), 0)) AS `{at}`") for at in members]
+        rows.observe(written, *sizes).write.parquet(path)
+        return [Grove(path, int(member), n_bytes) for member, n_bytes in written.get.items()]

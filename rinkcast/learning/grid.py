@@ -5,14 +5,16 @@ The store has two kinds of table, each with one partition per member:
 * ``models`` holds every model with its draw and its feature order, flags included.
 * ``runs/<run>/predictions`` holds a run's predictions. They are written after the model, so their
   commit records the member as finished.
+
+A forest's row in ``models`` points to its trees, which lie in tables below ``forests``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from rinkcast.functions.splits import HELD_OUT_SHARE, Draw, derive_seed, held_ou
 from rinkcast.functions.sql_text import constant
 from rinkcast.learning.dataset import Dataset
 from rinkcast.learning.forest import RandomForest
-from rinkcast.learning.learner import Learner, each_prediction
+from rinkcast.learning.learner import MAX_BATCH_BYTES, Learner, each_prediction
 from rinkcast.learning.neural_net import NeuralNet
 from rinkcast.learning.shards import TrainingData
 from rinkcast.operators.features import reordered_features
@@ -34,16 +36,20 @@ from rinkcast.sources.tables import small_table
 
 LEARNERS = {NEURAL_NETS: NeuralNet(), RANDOM_FORESTS: RandomForest()}
 
-# Members fitted and scored together. It bounds what is broadcast, and what a restart repeats.
-BATCH_MEMBERS = 25
+# Members stored and scored together, if their bytes allow. It bounds what a restart repeats.
+BATCH_MEMBERS = 50
+
+# The driver's room for the state of all models that are being fitted.
+DRIVER_BYTES = 320 << 20
 
 _MEMBER_SCHEMA = "lookback int, family string, replica int"
 _SCORED_SCHEMA = f"{_MEMBER_SCHEMA}, label double, held_out boolean, prediction double"
 _MODEL_SCHEMA = (
     f"{_MEMBER_SCHEMA}, attempt int, seed bigint, held_out_share double, "
-    "feature_names array<string>, payload binary"
+    "feature_names array<string>, payload binary, n_bytes bigint"
 )
 
+T = TypeVar("T")
 MemberCounts = Mapping[tuple[int, str], int]
 
 
@@ -60,13 +66,23 @@ def list_members(counts: MemberCounts) -> list[Member]:
     return [Member(*kind, replica) for kind in sorted(counts) for replica in range(counts[kind])]
 
 
-def _batches(members: Sequence[Member]) -> list[list[Member]]:
-    """Members of one type at a time. Types take turns, so nets' waits overlap forests' work."""
-    batches = []
-    for _, alike in groupby(sorted(members), key=lambda member: member[:2]):
-        alike = list(alike)
-        batches += [alike[at : at + BATCH_MEMBERS] for at in range(0, len(alike), BATCH_MEMBERS)]
-    return sorted(batches, key=lambda batch: batch[0].replica)
+def _by_type(members: Iterable[Member]) -> list[list[Member]]:
+    return [list(alike) for _, alike in groupby(sorted(members), key=lambda member: member[:2])]
+
+
+def _in_batches(sized: Iterable[tuple[T, int]]) -> Iterator[list[T]]:
+    """Cut a stream of items with their bytes into batches. Only a lone item may be too large."""
+    batch, total = [], 0
+    for item, n_bytes in sized:
+        if batch and total + n_bytes > MAX_BATCH_BYTES:
+            yield batch
+            batch, total = [], 0
+        batch, total = [*batch, item], total + n_bytes
+        if len(batch) == BATCH_MEMBERS or total >= MAX_BATCH_BYTES:
+            yield batch
+            batch, total = [], 0
+    if batch:
+        yield batch
 
 
 @dataclass(frozen=True)
@@ -86,21 +102,31 @@ class ModelGrid:
         attempt: int = 1,
         then: Callable[[list[Member]], None] = lambda batch: None,
     ) -> None:
-        """Fit and store ``members``, each on its own split, calling ``then`` after each batch."""
-        lookbacks = sorted({member.lookback for member in members})
+        """Fit and store ``members``, each on its own split, calling ``then`` after each batch.
+
+        All members of a type go to their learner at once, so that they share their passes. The
+        types divide the driver's room in proportion to what they could use.
+        """
+        types, lookbacks = _by_type(members), sorted({member.lookback for member in members})
+        widths = {lookback: len(self.datasets[lookback].feature_names) for lookback in lookbacks}
+        needs = [
+            len(alike) * self.learners[alike[0].family].state_bytes(widths[alike[0].lookback])
+            for alike in types
+        ]
         with ExitStack() as cleanup:
 
-            def prepare(dataset: Dataset) -> TrainingData:
-                width = len(dataset.feature_names)
-                return cleanup.enter_context(TrainingData(dataset.examples, width))
+            def prepare(lookback: int) -> TrainingData:
+                examples = self.datasets[lookback].examples
+                return cleanup.enter_context(TrainingData(examples, widths[lookback]))
 
-            def work(batch: list[Member]) -> None:
-                self.fit_batch(batch, data[batch[0].lookback], attempt)
-                then(batch)
+            def work(alike: list[Member], need: int) -> None:
+                room = DRIVER_BYTES * need // max(sum(needs), 1)
+                for batch in self.fit_type(alike, data[alike[0].lookback], attempt, room):
+                    then(sorted(batch))
 
-            preparations = [partial(prepare, self.datasets[lookback]) for lookback in lookbacks]
+            preparations = [partial(prepare, lookback) for lookback in lookbacks]
             data = dict(zip(lookbacks, run_together(self.spark, preparations)))
-            run_together(self.spark, [partial(work, batch) for batch in _batches(members)])
+            run_together(self.spark, [partial(work, *each) for each in zip(types, needs)])
 
     def run(self, members: Sequence[Member], run_id: str, retrain: bool = True) -> DataFrame:
         """Bring a run to its end and return the predictions of ``members``, each counted once.
@@ -119,7 +145,7 @@ class ModelGrid:
 
     def score(self, members: Sequence[Member], run_id: str) -> None:
         """Write each stored member's predictions, highest first, in place of any that a run has."""
-        batches = [partial(self._score_batch, run_id, batch) for batch in _batches(members)]
+        batches = [partial(self._score_batch, run_id, batch) for batch in self._batches(members)]
         run_together(self.spark, batches)
 
     def predictions(self, members: Sequence[Member], run_id: str) -> DataFrame:
@@ -153,22 +179,28 @@ class ModelGrid:
             scored = self.predict(batch, self.datasets[batch[0].lookback].examples)
             return materialize(scored.select(*none.columns))
 
-        batches = [partial(score, batch) for batch in _batches(members)]
+        batches = [partial(score, batch) for batch in self._batches(members)]
         return stack([none, *run_together(self.spark, batches)])
 
-    def fit_batch(self, batch: list[Member], data: TrainingData, attempt: int = 1) -> list[Any]:
-        """Fit and store members of one lookback and family, and return their models."""
-        lookback, family, _ = batch[0]
-        learner, names = self.learners[family], list(self.datasets[lookback].feature_names)
-        draws = [Draw(derive_seed(self.seed, *member), self.held_out_share) for member in batch]
-        models = learner.fit(data, draws)
-        rows = [
-            (*member, attempt, *draw, names, learner.save(model, self.folder))
-            for member, draw, model in zip(batch, draws, models)
-        ]
-        stored = small_table(self.spark, rows, _MODEL_SCHEMA)
-        replace_partitions(stored, self._models_path, Member._fields)
-        return models
+    def fit_type(
+        self, alike: list[Member], data: TrainingData, attempt: int = 1, room: int = DRIVER_BYTES
+    ) -> Iterator[dict[Member, Any]]:
+        """Fit members of one lookback and family, and yield each batch's models once stored."""
+        lookback, family, _ = alike[0]
+        learner = self.learners[family].within(self.folder, room)
+        names = list(self.datasets[lookback].feature_names)
+        draws = [Draw(derive_seed(self.seed, *member), self.held_out_share) for member in alike]
+
+        def saved() -> Iterator[tuple[tuple, int]]:
+            for at, model in learner.fit_each(data, draws):
+                payload = learner.save(model, self.folder)
+                n_bytes = len(payload) + learner.model_bytes(model)
+                yield (model, (*alike[at], attempt, *draws[at], names, payload, n_bytes)), n_bytes
+
+        for batch in _in_batches(saved()):
+            stored = small_table(self.spark, [row for _, row in batch], _MODEL_SCHEMA)
+            replace_partitions(stored, self._models_path, Member._fields)
+            yield {Member(*row[:3]): model for model, row in batch}
 
     def predict(self, batch: list[Member], rows: DataFrame) -> DataFrame:
         """Score with the stored copies, giving each model its features in the order it knows."""
@@ -191,6 +223,13 @@ class ModelGrid:
             parts.append(scored.withColumns(tags).drop("model"))
         return stack(parts)
 
+    def _batches(self, members: Sequence[Member]) -> list[list[Member]]:
+        """Stored members of one type at a time, as many as their measured sizes allow."""
+        found = self.models(members).select(*Member._fields, "n_bytes").collect()
+        sizes = {Member(*member): n_bytes for *member, n_bytes in found}
+        types = ([(member, sizes[member]) for member in alike] for alike in _by_type(sizes))
+        return [batch for sized in types for batch in _in_batches(sized)]
+
     def _score_batch(self, run_id: str, batch: list[Member]) -> None:
         predictions = self.predict(batch, self.datasets[batch[0].lookback].latest)
         path, order = self._predictions_path(run_id), [F.desc("prediction"), predictions.columns[0]]

@@ -1,8 +1,8 @@
 """What the model grid needs from a family of models."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from typing import Any, ClassVar
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.splits import Draw
-from rinkcast.learning.shards import TrainingData, pack, to_matrix, unpack
+from rinkcast.learning.shards import TrainingData, to_matrix
+
+# The models that are stored and broadcast together take at most this much, unless one alone does.
+MAX_BATCH_BYTES = 64 << 20
 
 
 def each_prediction(scored: DataFrame) -> DataFrame:
@@ -20,12 +23,33 @@ def each_prediction(scored: DataFrame) -> DataFrame:
     return scored.select("*", each).drop("predictions")
 
 
+def with_predictions(
+    rows: DataFrame, models: Sequence[tuple], apply: Callable[[tuple, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """``Learner.predict`` for models that are broadcast as tuples and applied to matrices."""
+    shared = rows.sparkSession.sparkContext.broadcast([tuple(model) for model in models])
+
+    @F.arrow_udf("array<double>")
+    def predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for matrix in map(to_matrix, batches):
+            values = np.column_stack([apply(model, matrix) for model in shared.value])
+            offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+            yield pa.ListArray.from_arrays(offsets, values.ravel())
+
+    return rows.withColumn("predictions", predictions("features")).drop("features")
+
+
 class Learner(ABC):
     """Fits, stores and applies several models at a time, which share their passes over the data."""
 
     @abstractmethod
+    def fit_each(self, data: TrainingData, draws: Sequence[Draw]) -> Iterator[tuple[int, Any]]:
+        """Each draw's position and model, once that is fitted on all that isn't held out."""
+
     def fit(self, data: TrainingData, draws: Sequence[Draw]) -> list[Any]:
-        """One model per draw, fitted on all the examples that it doesn't hold out."""
+        """The models of ``fit_each`` in the order of their draws."""
+        fitted = dict(self.fit_each(data, draws))
+        return [fitted[at] for at in range(len(draws))]
 
     @abstractmethod
     def predict(self, models: Sequence[Any], rows: DataFrame) -> DataFrame:
@@ -39,28 +63,14 @@ class Learner(ABC):
     def load(self, payload: bytes, folder: str) -> Any:
         """Rebuild a model from what ``save`` left."""
 
+    def model_bytes(self, model: Any) -> int:
+        """The size of a model, if it isn't just that of what ``save`` returns."""
+        return 0
 
-class ArrayLearner(Learner):
-    """A learner whose models are named tuples of arrays with a ``predict(matrix)`` method."""
-
-    model_type: ClassVar[type]
+    def state_bytes(self, width: int) -> int:
+        """What the driver holds for one model of so many features while it is being fitted."""
+        return 0
 
-    def predict(self, models: Sequence[Any], rows: DataFrame) -> DataFrame:
-        model_type = self.model_type
-        shared = rows.sparkSession.sparkContext.broadcast([tuple(model) for model in models])
-
-        @F.arrow_udf("array<double>")
-        def predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            members = [model_type(*arrays) for arrays in shared.value]
-            for matrix in map(to_matrix, batches):
-                values = np.column_stack([member.predict(matrix) for member in members])
-                offsets = np.arange(0, values.size + 1, len(members), dtype=np.int32)
-                yield pa.ListArray.from_arrays(offsets, values.ravel())
-
-        return rows.withColumn("predictions", predictions("features")).drop("features")
-
-    def save(self, model: Any, folder: str) -> bytes:
-        return pack(model)
-
-    def load(self, payload: bytes, folder: str) -> Any:
-        return self.model_type(*unpack(payload))
+    def within(self, folder: str, driver_bytes: int) -> "Learner":
+        """This learner for a store in ``folder``, with so much room for its models' state."""
+        return self

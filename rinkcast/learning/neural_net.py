@@ -3,26 +3,32 @@
 Every pass sums the loss and its gradient over all shards, and a quasi-Newton method takes one step
 on that sum. The shards are therefore only a layout: with any number of them the steps are the same,
 up to the rounding of doubles.
+
+All nets that fit in the driver's room share each pass, and one that ends makes room for the next.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from rinkcast.functions.splits import Draw
-from rinkcast.learning.descent import inner, minimise
-from rinkcast.learning.learner import ArrayLearner
+from rinkcast.learning.descent import VECTORS_HELD, Measured, inner, minimise
+from rinkcast.learning.learner import Learner, with_predictions
 from rinkcast.learning.shards import (
     FeatureSummary,
     Keyed,
     LabelSummary,
     Shard,
     TrainingData,
+    pack,
     sum_by_key,
+    unpack,
 )
 
 _INITIAL_SCALE = 0.1
@@ -45,14 +51,19 @@ class NetModel(NamedTuple):
         return self.activations(features) @ self.output_weights + self.intercept
 
 
+def _apply(arrays: tuple, features: np.ndarray) -> np.ndarray:
+    return NetModel(*arrays).predict(features)
+
+
 @dataclass(frozen=True)
-class NeuralNet(ArrayLearner):
+class NeuralNet(Learner):
     """Minimises squared error on standardised inputs and labels, plus a penalty on the weights.
 
     The ``penalty`` grows with the root of the number of features that vary and fades with the
     number of examples; 0 leaves squared error alone. A net stops once ``patience`` steps together
     improve the loss by less than the share ``tolerance``. The scaling is folded into the fitted
-    weights, so they apply to raw features.
+    weights, so they apply to raw features. ``n_trials`` and ``driver_bytes`` change the number of
+    passes, but no net.
     """
 
     hidden_units: int = 100
@@ -60,28 +71,59 @@ class NeuralNet(ArrayLearner):
     penalty: float = 5.0
     tolerance: float = 0.04
     patience: int = 4
+    n_trials: int = 3
+    driver_bytes: int = 320 << 20
 
-    model_type = NetModel
+    def within(self, folder: str, driver_bytes: int) -> "NeuralNet":
+        return replace(self, driver_bytes=min(driver_bytes, self.driver_bytes))
 
-    def fit(self, data: TrainingData, draws: Sequence[Draw]) -> list[NetModel]:
+    def state_bytes(self, width: int) -> int:
+        return VECTORS_HELD * self._n_weights(width) * np.float64().itemsize
+
+    def fit_each(self, data: TrainingData, draws: Sequence[Draw]) -> Iterator[tuple[int, NetModel]]:
         summary, labels = data.feature_summary(), data.label_summaries(draws)
-        fitted = [self._initial(data.width, draw) for draw in draws]
-        searches = {
-            at: minimise(weights, self.max_passes, self.tolerance, self.patience)
-            for at, weights in enumerate(fitted)
-            if labels[at].spread
-        }
-        trying = {at: next(search) for at, search in searches.items()}
         task = partial(self._error_sums, summary, draws, labels)
         strength = self.penalty * math.sqrt(np.count_nonzero(summary.spread))
-        while trying:
-            for at, sums in sum_by_key(data.shards, data.n_shards, task, trying).items():
-                measured = self._penalised(trying.pop(at), sums, strength, labels[at].n_train)
+        limits = self.max_passes, self.tolerance, self.patience, self.n_trials
+        room = max(self.driver_bytes // self.state_bytes(data.width), 1)
+        for at in (at for at, own in enumerate(labels) if not own.spread):
+            yield at, self._unscaled(self._initial(data.width, draws[at]), summary, labels[at])
+        waiting, searches, trying = (at for at, own in enumerate(labels) if own.spread), {}, {}
+        while True:
+            for at in islice(waiting, room - len(searches)):
+                searches[at] = minimise(self._initial(data.width, draws[at]), *limits)
+                trying[at] = next(searches[at])
+            if not searches:
+                return
+            for at, found in self._measure(data, task, trying).items():
+                trials = zip(trying.pop(at), found)
+                measured = [self._penalised(*own, strength, labels[at].n_train) for own in trials]
                 try:
                     trying[at] = searches[at].send(measured)
                 except StopIteration as finished:
-                    fitted[at] = finished.value
-        return [self._unscaled(weights, summary, own) for weights, own in zip(fitted, labels)]
+                    del searches[at]
+                    yield at, self._unscaled(finished.value, summary, labels[at])
+
+    def predict(self, models: Sequence[NetModel], rows: DataFrame) -> DataFrame:
+        return with_predictions(rows, models, _apply)
+
+    def save(self, model: NetModel, folder: str) -> bytes:
+        return pack(model)
+
+    def load(self, payload: bytes, folder: str) -> NetModel:
+        return NetModel(*unpack(payload))
+
+    @staticmethod
+    def _measure(data: TrainingData, task: partial, trying: dict) -> dict[int, list[np.ndarray]]:
+        """One pass over the data: for each net, the sums of each of its trials."""
+        trials = [(at, weights) for at, own in trying.items() for weights in own]
+        n_bytes = sum(weights.nbytes for _, weights in trials)
+        totals = sum_by_key(data.shards, data.n_shards, task, trials, None, n_bytes)
+        sums = (totals[number] for number in range(len(trials)))
+        return {at: list(islice(sums, len(own))) for at, own in trying.items()}
+
+    def _n_weights(self, width: int) -> int:
+        return (width + 2) * self.hidden_units + 1
 
     def _layers(self, weights: np.ndarray) -> NetModel:
         """Views of a flat weight vector as a net."""
@@ -91,7 +133,7 @@ class NeuralNet(ArrayLearner):
 
     def _initial(self, width: int, draw: Draw) -> np.ndarray:
         random = np.random.default_rng(draw.seed)
-        weights = np.zeros((width + 2) * self.hidden_units + 1)
+        weights = np.zeros(self._n_weights(width))
         net = self._layers(weights)
         for layer in (net.hidden_weights, net.output_weights):
             layer[:] = random.normal(0, _INITIAL_SCALE / math.sqrt(len(layer)), layer.shape)
@@ -103,11 +145,11 @@ class NeuralNet(ArrayLearner):
         draws: Sequence[Draw],
         labels: Sequence[LabelSummary],
         shard: Shard,
-        trying: dict[int, np.ndarray],
+        trials: Sequence[tuple[int, np.ndarray]],
     ) -> Keyed:
-        """Per net, half the squared error on its training rows here, followed by the gradient."""
+        """Per trial, half the squared error on its net's training rows here, then the gradient."""
         standardized = summary.standardize(shard.features)
-        for at, weights in trying.items():
+        for number, (at, weights) in enumerate(trials):
             rows, net = ~draws[at].holds_out(shard.ids), self._layers(weights)
             inputs = standardized[rows]
             hidden = net.activations(inputs)
@@ -115,11 +157,11 @@ class NeuralNet(ArrayLearner):
             errors -= labels[at].standardize(shard.labels[rows])
             blame = np.outer(errors, net.output_weights) * (hidden > 0)
             slopes = NetModel(inputs.T @ blame, blame.sum(axis=0), errors @ hidden, errors.sum())
-            yield at, np.concatenate([errors @ errors / 2, *slopes], axis=None)
+            yield number, np.concatenate([errors @ errors / 2, *slopes], axis=None)
 
     def _penalised(
         self, weights: np.ndarray, sums: np.ndarray, strength: float, n_train: int
-    ) -> tuple[float, np.ndarray]:
+    ) -> Measured:
         """The loss per example and its gradient. Biases and the intercept are free."""
         charged = weights.copy()
         net = self._layers(charged)

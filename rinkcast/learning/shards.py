@@ -1,7 +1,7 @@
 """Training examples as cached NumPy shards, and sums computed across them.
 
-Both learners work the same way: tasks turn their shard into fixed-size arrays, such as weights
-or histograms, and Spark adds those up. Only results of a model's own size leave the cluster.
+Tasks turn their shards into arrays of a fixed size, such as gradients or counts, and Spark adds
+those up. Only results of a model's own size leave the cluster.
 """
 
 import io
@@ -9,7 +9,7 @@ import math
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
 
@@ -23,6 +23,8 @@ from rinkcast.functions.splits import Draw, held_out_flags
 SHARD_BYTES = 64 << 20
 N_QUANTILES = 32
 
+_ID_AND_LABEL_BYTES = 16
+
 # Shards only spread the work: no model depends on how many there are.
 _LEAST_SHARDS = 4
 
@@ -30,9 +32,13 @@ _LEAST_SHARDS = 4
 # of their distance from the mean wide, down to a three-thousandth of the standard deviation.
 _GRID_CELLS, _GRID_DENSITY, _GRID_CENTRE = 1536, 48, 1 / 64
 
-# Partial sums of one key that a task adds, and that may be fetched without a shuffle.
+# The shards, and later the partial sums of one key, that a task adds up.
+_SHARDS_PER_TASK = 16
 _FAN_IN = 32
+
+# Partial sums are fetched without a further shuffle if they are this few and this small in all.
 _FETCHED_PARTS = 8
+_FETCHED_BYTES = 48 << 20
 
 KEYED_SCHEMA = "key bigint, payload binary"
 
@@ -65,6 +71,21 @@ def keyed_batch(key: int, payload: bytes) -> pa.RecordBatch:
     return pa.record_batch({"key": pa.array([key], pa.int64()), "payload": pa.array([payload])})
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows as tuples. Each is converted only when its turn comes, as it may be large."""
+    return (tuple(cell.as_py() for cell in row) for batch in batches for row in zip(*batch.columns))
+
+
+def positions_by_key(
+    keys: np.ndarray, wanted: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key, ascending, with the ``wanted`` positions at which it stands."""
+    order = np.arange(len(keys)) if wanted is None else np.flatnonzero(wanted)
+    order = order[np.argsort(keys[order], kind="stable")]
+    runs = np.split(order, np.flatnonzero(np.diff(keys[order])) + 1)
+    return ((int(keys[run[0]]), run) for run in runs if len(run))
+
+
 class Shard(NamedTuple):
     """Some examples, one per row of each array."""
 
@@ -130,56 +151,58 @@ def _as_rows(produce: Producer, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     return (keyed_batch(key, pack([array])) for key, array in produce(batches))
 
 
-def _as_one_row(
-    produce: Producer, finish: Callable[[np.ndarray], Any], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    if results := [(key, finish(array)) for key, array in produce(batches)]:
-        yield keyed_batch(0, pack(map(np.array, zip(*results))))
-
-
 def _added(batches: Iterable[pa.RecordBatch]) -> Keyed:
     """The sum of each run of rows with one key."""
-    rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["payload"]))
-    for key, run in groupby(rows, itemgetter(0)):
-        yield key, sum(unpack(payload.as_py())[0] for _, payload in run)
+    for key, run in groupby(each_row(batches), itemgetter(0)):
+        yield key, sum(unpack(row[1])[0] for row in run)
+
+
+def _totals(parts: Keyed) -> dict[int, np.ndarray]:
+    totals = {}
+    for key, array in parts:
+        totals[key] = totals[key] + array if key in totals else array
+    return totals
 
 
 def sum_by_key(
     shards: DataFrame,
-    n_parts: int,
+    n_shards: int,
     task: Callable[[Shard, Any], Keyed],
     shared: Any = None,
-    finish: Callable[[np.ndarray], Any] | None = None,
+    finish: Callable[[np.ndarray], np.ndarray] | None = None,
+    n_bytes: int = 0,
 ) -> dict[int, np.ndarray]:
-    """Add up, key by key, the arrays of one shape that ``task`` yields for each partition.
+    """Add up, key by key, the arrays that ``task`` yields for each shard, ``n_bytes`` in all.
 
-    A key may come from ``n_parts`` consecutive partitions. Their sums meet in a tree of shuffles,
-    as deep as it takes for no task to add more than a few. ``shared`` is broadcast to the tasks,
-    and ``finish`` shrinks each total before it is fetched.
+    Once every core has work, a task takes several shards and sends only their sum. Those sums meet
+    in a tree of shuffles, as deep as it takes for no task to add, and the driver to fetch, more
+    than a few. ``shared`` is broadcast to the tasks, and ``finish`` shrinks each total.
     """
-    broadcast = shards.sparkSession.sparkContext.broadcast(shared)
+    context = shards.sparkSession.sparkContext
+    broadcast = context.broadcast(shared)
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Keyed:
-        shard = Shard.joined(Shard.each(batches))
-        return task(shard, broadcast.value) if shard else ()
+        found = (task(shard, broadcast.value) for shard in Shard.each(batches))
+        return _totals(chain.from_iterable(found)).items()
 
-    rows, produce = shards, compute
-    while n_parts > (1 if finish else _FETCHED_PARTS):
+    n_parts = min(n_shards, max(context.defaultParallelism, math.ceil(n_shards / _SHARDS_PER_TASK)))
+    rows, produce = shards.coalesce(n_parts) if n_parts < n_shards else shards, compute
+    n_fetched = 1 if finish else min(_FETCHED_BYTES // (n_bytes + 1), _FETCHED_PARTS)
+    while n_parts > max(n_fetched, 1):
         part = F.floor(F.spark_partition_id() % n_parts / _FAN_IN)
-        n_ranges, n_parts = min(4 * n_parts, _FAN_IN), math.ceil(n_parts / _FAN_IN)
+        n_ranges, n_parts = min(2 * n_parts, _FAN_IN), math.ceil(n_parts / _FAN_IN)
         target = F.pmod(F.hash("key"), F.lit(n_ranges)) * n_parts + part
         rows = rows.mapInArrow(partial(_as_rows, produce), KEYED_SCHEMA)
         rows = rows.withColumn("target", target.cast("int"))
         rows = rows.repartitionById(n_ranges * n_parts, "target").sortWithinPartitions("key")
         produce = _added
-    report = partial(_as_one_row, produce, finish or np.asarray)
-    fetched, totals = rows.mapInArrow(report, KEYED_SCHEMA).toArrow(), {}
+
+    def report(batches: Iterable[pa.RecordBatch]) -> Keyed:
+        return ((key, finish(total) if finish else total) for key, total in produce(batches))
+
+    fetched = rows.mapInArrow(partial(_as_rows, report), KEYED_SCHEMA).toArrow()
     broadcast.destroy()
-    for payload in fetched["payload"]:
-        keys, arrays = unpack(payload.as_py())
-        for key, array in zip(keys.tolist(), arrays):
-            totals[key] = totals[key] + array if key in totals else array
-    return totals
+    return _totals((key, unpack(payload)[0]) for key, payload in each_row(fetched.to_batches()))
 
 
 def _moments(shard: Shard, _: None) -> Keyed:
@@ -215,7 +238,8 @@ class TrainingData:
         self.width = width
         self._labels = examples.select("example_id", "label").persist()
         self.n_rows = self._labels.count()
-        size = self.n_rows * width * np.float32().itemsize
+        self.row_bytes = width * np.float32().itemsize + _ID_AND_LABEL_BYTES
+        size = self.n_rows * self.row_bytes
         self.n_shards = n_shards or max(math.ceil(size / SHARD_BYTES), _LEAST_SHARDS)
         # Sharding and sorting by id makes a fit independent of how the examples were laid out.
         self.shards = (
@@ -225,15 +249,24 @@ class TrainingData:
             .mapInArrow(_pack_partition, KEYED_SCHEMA)
             .persist()
         )
-        self._summary = self._cuts = None
+        self._summary = self._cuts = self._keyed = None
         self._lock = threading.RLock()
 
     def __enter__(self) -> "TrainingData":
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.shards.unpersist()
-        self._labels.unpersist()
+        for cached in (self._keyed, self.shards, self._labels):
+            if cached is not None:
+                cached.unpersist()
+
+    def keyed_shards(self) -> DataFrame:
+        """The shards numbered by ``key`` and cached by it, so that a join doesn't move them."""
+        with self._lock:
+            if self._keyed is None:
+                numbered = self.shards.withColumn("key", F.spark_partition_id().cast("long"))
+                self._keyed = numbered.repartition(self.n_shards, "key").persist()
+            return self._keyed
 
     def feature_summary(self) -> FeatureSummary:
         """Describe the features in one pass; labels play no part."""

@@ -1,6 +1,6 @@
 """Any Spark ML regressor as a family of the model grid."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -23,16 +23,16 @@ class SparkRegressor(Learner):
 
     estimator: Estimator
 
-    def fit(self, data: TrainingData, draws: Sequence[Draw]) -> list[PipelineModel]:
+    def fit_each(
+        self, data: TrainingData, draws: Sequence[Draw]
+    ) -> Iterator[tuple[int, PipelineModel]]:
         examples = data.examples.withColumn("features", array_to_vector("features"))
-        models = []
-        for draw in draws:
+        for at, draw in enumerate(draws):
             estimator = self.estimator
             if estimator.hasParam("seed"):
                 estimator = estimator.copy({estimator.getParam("seed"): draw.seed})
             training = examples.where(~draw.holds_out(F.col("example_id")))
-            models.append(Pipeline(stages=[estimator]).fit(training))
-        return models
+            yield at, Pipeline(stages=[estimator]).fit(training)
 
     def predict(self, models: Sequence[PipelineModel], rows: DataFrame) -> DataFrame:
         none_yet = F.array().cast("array<double>")

@@ -1,110 +1,74 @@
-"""The array arithmetic of regression trees on binned features.
-
-An example's bootstrap weight and weighted label travel as one complex number, so a single pass
-adds up both. Both are whole numbers, which makes every sum exact in whatever order it is taken.
-"""
+"""Regression trees as arrays of nodes, and their compact stored form."""
 
 from typing import NamedTuple
 
 import numpy as np
 
-from rinkcast.learning.shards import N_QUANTILES
-
-# Cells counted at a time, few enough to stay in the processor's cache.
-_CHUNK_CELLS = 1 << 15
-
+from rinkcast.learning.shards import pack, unpack
 
-class Split(NamedTuple):
-    """A node's best cut, with the weight and label sum of its left side and of the whole node."""
 
-    gain: float
-    feature: int
-    last_bin: int
-    left_weight: float
-    left_sum: float
-    weight: float
-    total: float
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
 class Trees(NamedTuple):
-    """The nodes of many trees, roots first. Only nodes that exist take room, at any depth.
+    """The nodes of some trees, roots first. Only nodes that exist take room, at any depth.
 
-    Per node: its tree, the feature split on (-1 for a leaf), the last bin that goes left, the left
-    child (the right one follows it; a leaf names itself), the mean label, the squared error that
-    the split removes, and whether the node is still to be split.
+    A node leads to ``left``, or to the node after that if its feature exceeds its threshold. A leaf
+    leads to itself. Features are compared in single precision.
     """
 
-    tree: np.ndarray
-    features: np.ndarray
-    last_bins: np.ndarray
     left: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
     values: np.ndarray
-    gains: np.ndarray
-    growing: np.ndarray
 
     @classmethod
-    def _leaves(cls, first: int, tree: np.ndarray, values: np.ndarray, growing: np.ndarray):
-        count = len(tree)
-        unsplit = np.full(count, -1, np.int32), np.full(count, N_QUANTILES, np.uint8)
-        own = np.arange(first, first + count, dtype=np.int32)
-        return cls(tree, *unsplit, own, values, np.zeros(count), growing)
+    def leaves(cls, count: int) -> "Trees":
+        """So many lone leaves, to be filled in."""
+        own, never = np.arange(count, dtype=np.int32), np.full(count, np.inf, np.float32)
+        return cls(own, np.zeros(count, np.int32), never, np.zeros(count))
+
+    @property
+    def is_split(self) -> np.ndarray:
+        """Whether each node has children."""
+        return self.left != np.arange(len(self.left))
+
+    def by_level(self, roots: np.ndarray) -> np.ndarray:
+        """The nodes at and below ``roots``, level by level."""
+        levels, is_split = [roots], self.is_split
+        while len(parents := levels[-1][is_split[levels[-1]]]):
+            levels.append((self.left[parents, None] + [0, 1]).ravel())
+        return np.concatenate(levels)
+
+    def step(self, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Where rows of a feature matrix go from their nodes."""
+        return self.left[nodes] + (matrix[rows, self.features[nodes]] > self.thresholds[nodes])
+
+    def walk(self, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarray):
+        """The leaves that rows reach from their nodes, and how many splits they pass."""
+        nodes, depths, moving = nodes.copy(), np.zeros(len(nodes), np.int32), np.arange(len(nodes))
+        while len(moving):
+            before = nodes[moving]
+            nodes[moving] = onward = self.step(matrix, rows[moving], before)
+            moving = moving[onward != before]
+            depths[moving] += 1
+        return nodes, depths
+
+    def to_bytes(self, nodes: np.ndarray) -> bytes:
+        """Nodes from ``by_level`` in about four bytes each: in that order, links are implied."""
+        is_split = self.is_split[nodes]
+        values, codes = np.unique(self.values[nodes[~is_split]], return_inverse=True)
+        cuts = _narrow(self.features[nodes[is_split]]), self.thresholds[nodes[is_split]]
+        return pack([np.packbits(is_split), *cuts, values, _narrow(codes)])
 
     @classmethod
-    def stumps(cls, growing: np.ndarray) -> "Trees":
-        """A lone root for each tree."""
-        return cls._leaves(0, np.arange(len(growing)), np.zeros(len(growing)), growing)
-
-    def split(self, nodes: np.ndarray, best: Split, min_leaf: int) -> "Trees":
-        """The trees one level deeper, from the growing nodes and the columns of their splits."""
-        grown = Trees(*(column.copy() for column in self))
-        grown.values[nodes], grown.growing[:] = best.total / best.weight, False
-        nodes, best = nodes[best.gain > 0], Split(*(column[best.gain > 0] for column in best))
-        grown.gains[nodes], grown.features[nodes], grown.last_bins[nodes] = best[:3]
-        grown.left[nodes] = len(self.tree) + 2 * np.arange(len(nodes))
-        weights = np.column_stack([best.left_weight, best.weight - best.left_weight]).ravel()
-        sums = np.column_stack([best.left_sum, best.total - best.left_sum]).ravel()
-        owners = self.tree[nodes].repeat(2)
-        children = self._leaves(len(self.tree), owners, sums / weights, weights >= 2 * min_leaf)
-        return Trees(*map(np.concatenate, zip(grown, children)))
-
-
-def route(
-    features: np.ndarray,
-    last_bins: np.ndarray,
-    left: np.ndarray,
-    root: int,
-    bins: np.ndarray,
-    rows: np.ndarray,
-) -> np.ndarray:
-    """The leaf that each of ``rows`` reaches from ``root``."""
-    nodes = np.full(rows.size, root)
-    while True:
-        onward = left[nodes] + (bins[rows, features[nodes]] > last_bins[nodes])
-        if (onward == nodes).all():
-            return nodes
-        nodes = onward
-
-
-def histogram(bins: np.ndarray, rows: np.ndarray, stats: np.ndarray) -> np.ndarray:
-    """The sums of ``stats``, one for each of ``rows``, per feature and bin."""
-    width = bins.shape[1]
-    offsets = np.arange(width) * N_QUANTILES
-    totals = np.zeros(width * N_QUANTILES, np.complex128)
-    step = _CHUNK_CELLS // width + 1
-    for start in range(0, rows.size, step):
-        chunk = slice(start, start + step)
-        np.add.at(totals, (bins[rows[chunk]] + offsets).ravel(), stats[chunk].repeat(width))
-    return totals.reshape(width, N_QUANTILES)
-
-
-def best_split(totals: np.ndarray, min_leaf: int) -> Split:
-    """The cut that removes the most squared error; of equal ones, the lowest feature and bin."""
-    running = totals.cumsum(axis=1).ravel()
-    left_weight, left_sum = running.real, running.imag
-    weight, total = left_weight[-1], left_sum[-1]
-    balance = left_weight * (weight - left_weight)
-    balance[balance < min_leaf * max(weight - min_leaf, min_leaf)] = np.inf
-    merit = np.square(left_sum - left_weight * (total / weight)) / balance
-    cell = merit.argmax()
-    cut = divmod(cell, N_QUANTILES)
-    return Split(merit[cell] * weight, *cut, left_weight[cell], left_sum[cell], weight, total)
+    def from_bytes(cls, payload: bytes) -> "Trees":
+        """The stored nodes, numbered in their stored order."""
+        marks, features, thresholds, values, codes = unpack(payload)
+        trees = cls.leaves(len(features) + len(codes))
+        is_split = np.unpackbits(marks, count=len(trees.left)).view(bool)
+        trees.left[is_split] = np.arange(len(codes) - len(features), len(is_split), 2)
+        trees.features[is_split], trees.thresholds[is_split] = features, thresholds
+        trees.values[~is_split] = values[codes]
+        return trees

@@ -1,6 +1,5 @@
 import subprocess
 import sys
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +9,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from rinkcast.functions.splits import Draw
-from rinkcast.learning import trees
+from rinkcast.learning import grid, shards
+from rinkcast.learning.dataset import Dataset
+from rinkcast.learning.descent import minimise
 from rinkcast.learning.forest import RandomForest
 from rinkcast.learning.neural_net import NeuralNet
-from rinkcast.learning.shards import N_QUANTILES, TrainingData, sum_by_key
+from rinkcast.learning.shards import TrainingData, sum_by_key
 from rinkcast.learning.spark_ml import Ridge, SparkRegressor
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import PlayerPanel
@@ -45,15 +46,22 @@ def _fit(learner, examples, *draws, **options):
         return learner.fit(data, draws)
 
 
+def _predict(spark, learner, *models):
+    """A row per model, with its prediction for each row of ``FEATURES``."""
+    scored = learner.predict(models, _examples(spark)).toPandas().set_index("example_id")
+    return np.stack(scored.predictions[IDS].values).T
+
+
 @OWN_LEARNERS
 def test_learner_finds_a_bent_signal_across_many_shards(spark, learner):
     draws = Draw(1), Draw(2)
     models = _fit(learner, _examples(spark), *draws, n_shards=8)
-    for draw, model in zip(draws, models):
+    predictions = _predict(spark, learner, *models)
+    for draw, predicted in zip(draws, predictions):
         held_out = draw.holds_out(IDS)
-        error = np.abs(model.predict(FEATURES) - LABELS)[held_out].mean()
+        error = np.abs(predicted - LABELS)[held_out].mean()
         assert error < 0.35 * np.abs(LABELS[~held_out].mean() - LABELS[held_out]).mean()
-    assert not np.allclose(*(model.predict(FEATURES) for model in models))
+    assert not np.allclose(*predictions)
 
 
 @OWN_LEARNERS
@@ -62,14 +70,15 @@ def test_held_out_labels_and_row_layout_have_no_influence(spark, learner):
     spoiled = np.where(draw.holds_out(IDS), -1e6, LABELS)
     (plain,) = _fit(learner, _examples(spark), draw)
     (other,) = _fit(learner, _examples(spark, spoiled).repartition(3), draw)
-    assert other.predict(FEATURES) == pytest.approx(plain.predict(FEATURES), abs=1e-6)
+    expected, found = _predict(spark, learner, plain, other)
+    assert found == pytest.approx(expected, abs=1e-6)
 
 
 @OWN_LEARNERS
 @pytest.mark.parametrize("labels", [[], [0.1], [0.1] * 50], ids=["none", "one", "equal"])
 def test_without_signal_the_mean_label_is_predicted(spark, learner, labels):
     (model,) = _fit(learner, _examples(spark, np.array(labels)), Draw(0, held_out_share=0.0))
-    assert set(model.predict(FEATURES)) == {0.1 if labels else 0.0}
+    assert set(*_predict(spark, learner, model)) == {0.1 if labels else 0.0}
 
 
 @pytest.mark.parametrize(
@@ -104,12 +113,18 @@ def _fit_full_width(learner, dataset, n_shards):
         return learner.fit(data, [Draw(5)])[0]
 
 
-def test_forest_is_identical_in_one_two_and_five_row_groups(full_width):
-    forest = replace(RandomForest(n_trees=20), max_task_bytes=1)
-    first, *others = (_fit_full_width(forest, full_width, n_groups) for n_groups in (1, 2, 5))
-    assert first.features.size > 20 * 30
-    for other in others:
-        assert all(map(np.array_equal, first, other))
+def test_forest_is_identical_in_one_two_and_five_row_groups_and_from_its_rows(spark, full_width):
+    def walks(forest, n_groups):
+        model = _fit_full_width(forest, full_width, n_groups)
+        reached = model.leaves(full_width.examples)
+        reached = reached.select("tree", "example_id", "depth", "estimate")
+        return sorted(reached.collect()), model.importances(spark)
+
+    expected, importances = walks(RandomForest(n_trees=20), 1)
+    assert max(row.depth for row in expected) > 15
+    for n_groups in (1, 2, 5):
+        found = walks(RandomForest(n_trees=20, max_task_bytes=1), n_groups)
+        assert found[0] == expected and found[1] == pytest.approx(importances, abs=1e-4)
 
 
 def test_net_is_the_same_in_two_and_eight_shards(full_width):
@@ -118,48 +133,63 @@ def test_net_is_the_same_in_two_and_eight_shards(full_width):
     assert two == pytest.approx(eight, abs=1e-6)
 
 
-def test_deep_trees_take_room_only_for_their_nodes(spark):
-    forest, labels = RandomForest(n_trees=2, max_depth=60, min_leaf=1), LABELS[:300]
-    (model,) = _fit(forest, _examples(spark, labels), Draw(5, held_out_share=0.0))
-    assert 2 * 300 < model.features.size < 2 * 600
-    assert np.mean(np.abs(model.predict(FEATURES[:300]) - labels) < 0.01) > 0.3
-    assert model.importances[:2].sum() > 0.9 and model.importances[-1] == 0
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of weight vectors in each pass that the nets make over their data."""
+    sizes = []
+
+    def counting(table, n_shards, task, trials, *others):
+        sizes.append(len(trials))
+        return sum_by_key(table, n_shards, task, trials, *others)
+
+    monkeypatch.setattr("rinkcast.learning.neural_net.sum_by_key", counting)
+    return sizes
 
 
-def test_best_split_matches_trying_every_cut():
-    rng = np.random.default_rng(7)
-    bins = rng.integers(0, N_QUANTILES, (200, 5), dtype=np.uint8)
-    weights, labels = rng.poisson(1, 200), rng.normal(size=200) + (bins[:, 3] > 28) * 3
+def test_net_stops_when_the_loss_stalls(spark, passes):
+    _fit(NeuralNet(), _examples(spark), Draw(6))
+    assert 2 < len(passes) < 30
 
-    def squared_error(rows):
-        sample = labels[rows].repeat(weights[rows])
-        return sample.var() * len(sample) if len(sample) >= 25 else np.inf
 
-    remaining = {
-        (feature, last): squared_error(column <= last) + squared_error(column > last)
-        for feature, column in enumerate(bins.T)
-        for last in range(N_QUANTILES)
-    }
-    stats = weights * (1 + 1j * labels)
-    gain, *cut = trees.best_split(trees.histogram(bins, np.arange(200), stats), min_leaf=25)[:3]
-    assert tuple(cut) == min(remaining, key=remaining.get)
-    assert gain == pytest.approx(squared_error(slice(None)) - min(remaining.values()), rel=1e-4)
+def test_several_trials_in_a_pass_give_the_same_steps_in_fewer_passes():
+    def descend(n_trials):
+        search, n_passes = minimise(np.array([0.01, 0.02]), 99, 0.01, 2, n_trials), 0
+        trials = next(search)
+        try:
+            while n_passes := n_passes + 1:
+                trials = search.send([(1 + 1e4 * x @ x, 2e4 * x) for x in trials])
+        except StopIteration as finished:
+            return finished.value.tolist(), n_passes
 
+    (one_by_one, many_passes), (together, fewer_passes) = descend(1), descend(3)
+    assert together == one_by_one and fewer_passes < many_passes
 
-def test_net_stops_when_the_loss_stalls(spark, monkeypatch):
-    steps = []
 
-    def counting(*arguments):
-        steps.append(len(steps))
-        return sum_by_key(*arguments)
+def test_batches_share_their_passes_as_far_as_the_driver_has_room(
+    spark, tmp_path, monkeypatch, passes
+):
+    rows, net = _examples(spark, LABELS[:400]), NeuralNet(max_passes=3, n_trials=1)
+    dataset = Dataset(list("abcdefgh"), rows, rows.drop("label"))
+    members = grid.list_members({(1, "nets"): 6})
+    # Two stored nets fit in a batch.
+    monkeypatch.setattr(grid, "MAX_BATCH_BYTES", 20_000)
 
-    monkeypatch.setattr("rinkcast.learning.neural_net.sum_by_key", counting)
-    _fit(NeuralNet(), _examples(spark), Draw(6))
-    assert 2 < len(steps) < 30
+    def fit(room):
+        monkeypatch.setattr(grid, "DRIVER_BYTES", room * net.state_bytes(WIDTH))
+        store = grid.ModelGrid(spark, f"{tmp_path}/{room}", {1: dataset}, {"nets": net})
+        batches = []
+        store.fit(members, then=batches.append)
+        assert list(map(len, batches)) == [2, 2, 2]
+        return sorted(store.models(members).collect())
+
+    assert fit(room=6) == fit(room=2)
+    assert passes == [6] * 3 + [2] * 9
 
 
 @pytest.mark.parametrize("finish", [None, np.negative])
-def test_sums_over_more_shards_than_one_task_may_add(spark, finish):
+@pytest.mark.parametrize("per_task", [1, 16])
+def test_sums_over_more_shards_than_one_task_may_add(spark, monkeypatch, finish, per_task):
+    monkeypatch.setattr(shards, "_SHARDS_PER_TASK", per_task)
     with TrainingData(_examples(spark), WIDTH, n_shards=37) as data:
         assert data.n_shards > 32
         totals = sum_by_key(
