@@ -1,26 +1,49 @@
-"""Linking the providers' rows as their files arrive, whichever side comes first."""
+"""Linking the providers' rows as their files arrive, whichever side comes first.
+
+A join of two streams keeps all rows of a fingerprint in one partition of its state, for good, and
+can't know in advance which fingerprints will grow hot. Here the stream only drops what it has seen
+before. The rest is stored once, by season and batch, and each batch is joined with what its seasons
+hold. That join counts its keys, and divides a hot one along whichever side is the larger.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rinkcast.functions.metrics import in_seasons, is_season_total
 from rinkcast.functions.paths import file_season
+from rinkcast.operators.joins import join_salted
 from rinkcast.operators.linking import FINGERPRINT, fingerprint_box, fingerprint_stats
 from rinkcast.operators.pivot import only_metrics
+from rinkcast.operators.rows import stack
 from rinkcast.schemas import LINE_KEY
 from rinkcast.session import job_folder
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources.box_scores import type_box_cells
+from rinkcast.sources.store import current_partitions, read_folders, replace_partitions
 from rinkcast.sources.tables import read_table
 from rinkcast.streaming.inbox import DELIVERIES, catch_up, replay, watch
 
-# Adaptive execution doesn't reach into a stream's state. Box lines that share a fingerprint are
-# therefore spread over this many keys, and each statistics row is offered to all of them. That
-# must happen for every row as it arrives: the lines that make its fingerprint hot may come later,
-# and a row in the state can't be offered to further keys. The copies hold an id and a fingerprint.
-SALTS = 8
-
 _LINK_METRICS = ("i_f_shotsongoal", "i_f_hits")
+_LINE_COLUMNS = (*LINE_KEY, "assists", "plus_minus")
+_MATCH_COLUMNS = ("player_id", *LINE_KEY, "season", "player_name", "assists", "plus_minus")
+
+
+def new_matches(arrived: DataFrame, batch: int) -> DataFrame:
+    """The matches among both sides' rows in which at least one row came with ``batch``.
+
+    New players meet all lines, and earlier players only the new lines.
+    """
+    is_new = F.col("batch") == batch
+    players = arrived.dropna(subset="player_id")
+    players = players.select(*FINGERPRINT, "player_id", is_new.alias("new"))
+    partners = F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
+    lines = arrived.dropna(subset="line_no").select(
+        *FINGERPRINT, *_LINE_COLUMNS, F.explode(partners).alias("new")
+    )
+    keys = [*FINGERPRINT, "new"]
+    joined = join_salted(lines, players, keys=keys, spread=LINE_KEY, multiplying=True)
+    return joined.select(*_MATCH_COLUMNS)
 
 
 def follow_links(
@@ -29,32 +52,32 @@ def follow_links(
     box_inbox: str,
     output_dir: str,
     settings: Settings = DEFAULTS,
-    salts: int = SALTS,
 ) -> DataFrame:
-    """Append each match of a player with a box line once. ``salts`` must stay as first chosen."""
-    fingerprint = F.struct(*FINGERPRINT).alias("fingerprint")
+    """Append each match of a player with a box line once. A repeated batch replaces its own."""
     totals = (
         watch(spark, stats_inbox, "situation_stats")
         .where(is_season_total() & in_seasons(settings.seasons))
         .withColumnsRenamed({name: f"all_{name}" for name in _LINK_METRICS})
     )
-    players = (
-        fingerprint_stats(totals)
-        .select("player_id", fingerprint)
-        .dropDuplicates()
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    reported = [*LINE_KEY, "season", "player_name", "assists", "plus_minus"]
     box = type_box_cells(watch(spark, box_inbox, "box_scores"), settings.seasons).accepted
-    lines = (
-        fingerprint_box(box)
-        .select(*reported, fingerprint, F.pmod(F.hash(*LINE_KEY), F.lit(salts)).alias("salt"))
-        .dropDuplicates(list(LINE_KEY))
-    )
-    matches = players.join(lines, ["fingerprint", "salt"]).select("player_id", *reported)
-    path = f"{output_dir}/provider_links"
-    catch_up(spark, matches.writeStream.format("parquet").option("path", path), path)
-    return spark.read.schema(matches.schema).parquet(path)
+    players = fingerprint_stats(totals).select(*FINGERPRINT, "player_id")
+    both = stack([players, fingerprint_box(box).select(*FINGERPRINT, *_LINE_COLUMNS)])
+    # The state compares bytes, in which -0.0 isn't 0.0.
+    signless = {name: F.col(name) + 0.0 for name, kind in both.dtypes if kind == "double"}
+    unseen = both.withColumns(signless).dropDuplicates()
+    path, by = f"{output_dir}/provider_links", ["season", "batch"]
+    arrivals, schema = f"{path}_arrivals", StructType(list(unseen.schema)).add("batch", "long")
+
+    def link(rows: DataFrame, batch: int) -> None:
+        replace_partitions(rows.withColumn("batch", F.lit(batch)), arrivals, by)
+        stored = current_partitions(spark, arrivals, by)
+        touched = [part for (season, _), part in stored.items() if (season, str(batch)) in stored]
+        matches = new_matches(read_folders(spark, arrivals, touched, schema), batch)
+        replace_partitions(matches.withColumn("batch", F.lit(batch)), path, ["batch"])
+
+    catch_up(spark, unseen.writeStream.foreachBatch(link), path)
+    linked = current_partitions(spark, path, ["batch"]).values()
+    return read_folders(spark, path, linked, unseen.select(*_MATCH_COLUMNS).schema)
 
 
 def stream_provider_link(

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkcast.operators import histories
+from rinkcast.operators.linking import FINGERPRINT
 from rinkcast.plans import links
+from rinkcast.streaming.provider_link import new_matches
 from tests.rows import box_row, stat_row, write_tables
 
 
@@ -39,3 +41,15 @@ def test_one_fingerprint_on_both_sides(spark, tmp_path, assert_spread, job, diff
     box = [box_row(line, player_name="Same", **difference) for line in range(1, 5001)]
     data_dir = write_tables(tmp_path, situation_stats=stats, box_scores=box)
     assert_spread(job(spark, data_dir), 2000 * 5000)
+
+
+@pytest.mark.parametrize(("n_players", "n_lines"), [(500_000, 1), (1, 500_000)])
+def test_a_hot_side_that_a_stream_has_stored(spark, assert_spread, n_players, n_lines):
+    arrived = spark.range(-n_players, n_lines).selectExpr(
+        "if(id < 0, id, NULL) AS player_id",
+        "if(id < 0, NULL, id) AS line_no",
+        f"int((id < 0) = {n_players == 1}) AS batch",
+        *(f"id div 1000000 AS {name}" for name in (*FINGERPRINT, "assists", "plus_minus")),
+        "'box2024.csv' AS file_name",
+    )
+    assert_spread(new_matches(arrived, 1), 500_000)
