@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--seed", type=int, default=DEFAULTS.seed)
     common.add_argument("--extra-metric", action="append", default=[], help="a further column")
     common.add_argument("--season-as-feature", action="store_true")
+    common.add_argument("--id-as-feature", action="store_true")
 
     parser = argparse.ArgumentParser(prog="rinkcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -84,9 +85,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 def _forecast(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     folders = args.situation_dir, args.box_dir, args.output
-    archive = read_downloads(
-        spark, *folders, settings, loose_headers=True, by_position=args.by_name
-    )
+    archive = read_downloads(spark, *folders, settings, loose_headers=True, by_name=args.by_name)
     counts = dict.fromkeys(MODEL_TYPES, args.models_per_type or MODELS_PER_TYPE)
     if args.by_name:
         return forecast_by_name(archive, args.output, counts, run_id=args.run_id)
@@ -108,6 +107,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         seed=args.seed,
         extra_metrics=tuple(args.extra_metric),
         season_as_feature=args.season_as_feature,
+        id_as_feature=args.id_as_feature,
     )
     command = _run_job if args.command == "run" else _forecast
     result = command(build_session(args.master), args, settings)

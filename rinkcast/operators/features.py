@@ -1,4 +1,4 @@
-"""Feature arrays for the learners. Ids, names and past points are never features."""
+"""Feature arrays for the learners. Names and past points are never features."""
 
 from collections.abc import Sequence
 

@@ -39,12 +39,12 @@ def with_label(seasons: DataFrame) -> DataFrame:
 
 
 def player_histories(
-    seasons: DataFrame, columns: Sequence[str], max_lookback: int = MAX_LOOKBACK
+    seasons: DataFrame, columns: Sequence[str], max_lookback: int = MAX_LOOKBACK, *carried: str
 ) -> DataFrame:
     """Each row of a season table as its lagged ``columns``, its ``span`` and any ``label``.
 
     ``span`` counts the unbroken seasons that end at the row, up to ``max_lookback``; lags from
-    there on are null.
+    there on are null. ``carried`` columns stay as they are.
     """
     lags = range(max_lookback)
     packed = seasons.withColumns(
@@ -53,7 +53,30 @@ def player_histories(
     span = " + ".join(f"int(lag{lag} IS NOT NULL)" for lag in lags)
     values = [f"lag{lag}.{name} AS {lagged(name, lag)}" for lag in lags for name in columns]
     label = ["label"] if "label" in seasons.columns else []
-    return packed.selectExpr("player_id", "season", f"{span} AS span", *values, *label)
+    return packed.selectExpr("player_id", "season", f"{span} AS span", *values, *label, *carried)
+
+
+def careers(seasons: DataFrame, columns: Sequence[str], max_lookback: int) -> DataFrame:
+    """A row per player with the ``histories`` of narrow columns, and their ``vectors`` by season.
+
+    Lagging the wide ``vector`` would store it once for every history that it is part of.
+    """
+    rows = player_histories(seasons, columns, max_lookback, "vector")
+    history = F.struct(*rows.drop("player_id", "vector").columns)
+    return rows.groupBy("player_id").agg(
+        F.collect_list(history).alias("histories"),
+        F.map_from_entries(F.collect_list(F.struct("season", "vector"))).alias("vectors"),
+    )
+
+
+def career_histories(stored: DataFrame, max_lookback: int) -> DataFrame:
+    """``careers`` as ``player_histories`` with lagged vectors. It needs no shuffle."""
+    vectors = [
+        f"IF(span > {lag}, vectors[season - {lag}], NULL) AS {lagged('vector', lag)}"
+        for lag in range(max_lookback)
+    ]
+    rows = stored.select("player_id", "vectors", F.inline("histories"))
+    return rows.selectExpr("* EXCEPT (vectors)", *vectors)
 
 
 def labelled_histories(seasons: DataFrame, columns: Sequence[str]) -> DataFrame:

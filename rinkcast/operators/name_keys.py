@@ -44,20 +44,24 @@ def keyless_rows(stats: DataFrame, box: DataFrame) -> DataFrame:
     return rows.withColumn("reason", first_missing(labels)).dropna(subset="reason")
 
 
-def _terms(weights: Mapping[str, float]) -> dict[str, float]:
-    """The weights that apply: those that are 0 or name no column are skipped."""
-    return {name: weight for name, weight in weights.items() if weight and name in COUNT_COLUMNS}
+def _terms(slim: DataFrame, weights: Mapping[str, float]) -> dict[str, float]:
+    """The weights that apply: those that are 0 or name no count or metric are skipped."""
+    metrics = (name for name, kind in slim.dtypes if kind == "double")
+    known = {*COUNT_COLUMNS, "games_played", *metrics}
+    return {name: weight for name, weight in weights.items() if weight and name in known}
 
 
-def _distinct_totals(slim: DataFrame, *carried: str) -> DataFrame:
+def _distinct_totals(slim: DataFrame, terms: Mapping[str, float], *carried: str) -> DataFrame:
+    weighted = [name for name in terms if name not in (*COUNT_COLUMNS, "games_played")]
     return (
         _keyed(slim.where(is_season_total()))
         .groupBy("name_key", *PLAYER_SEASON_COLUMNS, "digest")
         .agg(
             *(F.first(METRIC_CATEGORIES[name]).try_cast("long").alias(name) for name in FACEOFFS),
+            *(F.first(F.col(name) - F.col(name) % 1).alias(name) for name in weighted),
             *(F.first(name).alias(name) for name in carried),
         )
-        .select(*_PAIR_KEY, "player_id", *FACEOFFS, *carried)
+        .select(*_PAIR_KEY, "player_id", "games_played", *FACEOFFS, *weighted, *carried)
     )
 
 
@@ -71,12 +75,12 @@ def score_seasons_by_name(
     """Pair the totals of ``slim_stats`` with box scores on season and name key, and score them.
 
     Copies are dropped on each side before the join; keys that still repeat give every pair.
-    Faceoffs are cut to whole numbers, and a pair with a null in a weighted column is rejected.
-    Accepted ones keep the ``carried`` columns.
+    Faceoffs and weighted metrics are cut to whole numbers, and a pair with a null in a weighted
+    column is rejected. Accepted ones keep the ``carried`` columns.
     """
-    totals, lines = _distinct_totals(slim, *carried), materialize(_distinct_lines(box))
+    terms = _terms(slim, weights)
+    totals, lines = _distinct_totals(slim, terms, *carried), materialize(_distinct_lines(box))
     pairs = join_salted(lines, totals, keys=_PAIR_KEY, spread=lines.columns, multiplying=True)
-    terms = _terms(weights)
     scored = pairs.withColumns(
         {"points": F.round(weighted_sum(pairs, terms.items()), 2), "reason": first_missing(terms)}
     )
@@ -86,12 +90,13 @@ def score_seasons_by_name(
 
 def count_scored_pairs(slim: DataFrame, box: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """``n_pairs`` for each total that ``score_seasons_by_name`` accepts, without forming them."""
+    terms = _terms(slim, weights)
 
     def scorable(side: DataFrame) -> DataFrame:
-        return side.dropna(subset=[name for name in _terms(weights) if name in side.columns])
+        return side.dropna(subset=[name for name in terms if name in side.columns])
 
     partners = scorable(_distinct_lines(box)).groupBy(_PAIR_KEY).agg(F.count("*").alias("n_pairs"))
-    return join_null_safe(scorable(_distinct_totals(slim)), partners, _PAIR_KEY)
+    return join_null_safe(scorable(_distinct_totals(slim, terms)), partners, _PAIR_KEY)
 
 
 def repeated_keys(pair_counts: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def only_metrics(stats: DataFrame, metrics: Collection[str]) -> DataFrame:
 
 def slim_stats(stats: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Statistics rows with a ``digest`` in place of the metrics that linking and scoring ignore."""
-    used = {metric for _, metric in _scoring_cells(settings).values()}
+    used = {*settings.weights, *(metric for _, metric in _scoring_cells(settings).values())}
     digested = stats.withColumn("digest", metric_digest(settings.metrics))
     return digested.drop(*(metric for metric in settings.metrics if metric not in used))
 

@@ -6,10 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkcast.functions.metrics import in_seasons, metric_array
+from rinkcast.operators.features import with_season_vector
+from rinkcast.operators.histories import with_row_id
 from rinkcast.operators.name_keys import score_seasons_by_name
 from rinkcast.operators.pivot import pivot_totals, slim_stats
 from rinkcast.operators.rows import Checked
 from rinkcast.operators.seasons import build_directory, score_seasons
+from rinkcast.session import working_table
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources.box_scores import type_box_cells
 from rinkcast.sources.tables import read_table
@@ -58,6 +61,10 @@ class Archive:
         """The season table: labels, scoring categories and points."""
         return self.scored.accepted.drop("variant")
 
+    def with_vectors(self, seasons: range) -> DataFrame:
+        """The season table, in which the rows of some ``seasons`` have their feature ``vector``."""
+        return with_season_vector(self.scored.accepted, self.stats, seasons, self.settings.metrics)
+
     @cached_property
     def directory(self) -> DataFrame:
         """Every player's current display name."""
@@ -66,5 +73,11 @@ class Archive:
     @cached_property
     def scored_by_name(self) -> Checked:
         """The name-keyed season table with the array ``metrics``, and the unscored pairs."""
-        slim = slim_stats(self.stats.withColumn("metrics", metric_array()))
+        stats = self.stats.withColumn("metrics", metric_array(self.settings.metrics))
+        slim = slim_stats(stats, self.settings)
         return score_seasons_by_name(slim, self.box, self.settings.weights, "metrics")
+
+    @cached_property
+    def name_table(self) -> DataFrame:
+        """The name-keyed season table as a working table, each pair with its ``row_id``."""
+        return working_table(with_row_id(self.scored_by_name.accepted))

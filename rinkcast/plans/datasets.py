@@ -17,7 +17,7 @@ from rinkcast.operators.one_hot import FLAGGED_COLUMNS, Vocabulary
 from rinkcast.operators.ordinal import CodeBook
 from rinkcast.operators.seasons import display_name
 from rinkcast.plans.archive import Archive
-from rinkcast.schemas import BOX_COUNTS, METRICS
+from rinkcast.schemas import BOX_COUNTS
 from rinkcast.session import materialize, run_together, working_table
 from rinkcast.settings import LOOKBACKS, Settings
 
@@ -37,13 +37,11 @@ def _player_dataset(
     )
 
 
-def wide_histories(archive: Archive, with_metrics: range, max_lookback: int) -> DataFrame:
-    """Every player-season's labelled history. The seasons ``with_metrics`` have a ``vector``."""
-    scored, metrics = archive.scored.accepted, archive.settings.metrics
-    seasons = features.with_season_vector(scored, archive.stats, with_metrics, metrics)
+def wide_careers(seasons: DataFrame, max_lookback: int) -> DataFrame:
+    """The labelled ``careers`` of scored seasons that have their ``vector``."""
     labelled = histories.with_label(seasons).select("*", display_name())
-    columns = [*SUMMARY_COLUMNS, *FLAGGED_COLUMNS, "display_name", "vector"]
-    return histories.player_histories(labelled, columns, max_lookback)
+    columns = [*SUMMARY_COLUMNS, *FLAGGED_COLUMNS, "display_name"]
+    return histories.careers(labelled, columns, max_lookback)
 
 
 def _flags_of(rows: DataFrame, seasons: range) -> Vocabulary:
@@ -73,18 +71,27 @@ class PlayerPanel:
         """
         settings = archive.settings
         needed = settings.seasons[-max_lookback:] if latest_only else settings.seasons
-        rows = working_table(wide_histories(archive, needed, max_lookback))
+        panel = cls.of_seasons(archive.with_vectors(needed), settings, max_lookback)
+        return replace(panel, histories=panel.latest) if latest_only else panel
+
+    @classmethod
+    def of_seasons(
+        cls, seasons: DataFrame, settings: Settings, max_lookback: int = histories.MAX_LOOKBACK
+    ) -> "PlayerPanel":
+        """The panel of any scored seasons that have their ``vector``."""
+        stored = working_table(wide_careers(seasons, max_lookback))
+        rows = histories.career_histories(stored, max_lookback)
         latest = rows.where(f"season = {settings.last_season}")
-        vocabulary = _flags_of(rows, settings.training_seasons)
-        return cls(latest if latest_only else rows, latest, vocabulary, settings)
+        return cls(rows, latest, _flags_of(rows, settings.training_seasons), settings)
 
     def with_flags_of(self, seasons: range) -> "PlayerPanel":
         """The same histories, with flags for only the teams and positions of some seasons."""
         return replace(self, vocabulary=_flags_of(self.histories, seasons))
 
-    def with_season_as_feature(self, wanted: bool = True) -> "PlayerPanel":
-        """The same histories, with or without each season's year among the features."""
-        return replace(self, settings=replace(self.settings, season_as_feature=wanted))
+    def with_keys_as_features(self, season: bool = True, player_id: bool = True) -> "PlayerPanel":
+        """The same histories, with or without the years and the player's id among the features."""
+        settings = replace(self.settings, season_as_feature=season, id_as_feature=player_id)
+        return replace(self, settings=settings)
 
     def example_counts(self) -> dict[int, int]:
         """The number of examples of every lookback."""
@@ -101,6 +108,9 @@ class PlayerPanel:
         if self.settings.season_as_feature:
             parts.append(features.filled_array([f"season - {lag}" for lag in range(lookback)]))
             names += features.feature_names(["season"], lookback)
+        if self.settings.id_as_feature:
+            parts.append(features.filled_array(["player_id"]))
+            names.append("player_id")
         rows, latest = (own.where(f"span >= {lookback}") for own in (self.histories, self.latest))
         return _player_dataset(rows, latest, names, F.concat(*parts))
 
@@ -122,10 +132,10 @@ def summary_dataset(archive: Archive) -> Dataset:
 
 def _coded_seasons(archive: Archive, folder: str) -> tuple[DataFrame, list[str]]:
     """The name-keyed season table with a ``vector`` of ordinal codes, and the coded columns."""
-    table = materialize(histories.with_row_id(archive.scored_by_name.accepted))
-    seasons = spread_arrays(table, {"metrics": METRICS})
+    metrics = archive.settings.metrics
+    seasons = spread_arrays(archive.name_table, {"metrics": metrics})
     training = seasons.where(in_seasons(archive.settings.training_seasons))
-    book = CodeBook.fit(training, name_keys.TEXT_COLUMNS, (*BOX_COUNTS, *METRICS)).save(folder)
+    book = CodeBook.fit(training, name_keys.TEXT_COLUMNS, (*BOX_COUNTS, *metrics)).save(folder)
     kept = ["name_key", "season", "points", "row_id"]
     coded = book.encode(seasons, kept).selectExpr(*kept, "CAST(codes AS array<double>) AS vector")
     return working_table(coded), book.columns

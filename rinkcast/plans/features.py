@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +22,18 @@ from rinkcast.operators.rows import stack
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import PlayerPanel
 from rinkcast.plans.seasons import (
+    HISTORY_TABLES,
     read_downloads,
     read_season_table,
     restore_downloads,
     store_season_table,
 )
 from rinkcast.schemas import METRICS
-from rinkcast.session import job_folder, materialize, run_together, working_table
-from rinkcast.settings import DEFAULTS, LOOKBACKS, Settings
+from rinkcast.session import job_folder, materialize, run_together
+from rinkcast.settings import DEFAULTS, LATER_METRICS, LOOKBACKS, Settings
 from rinkcast.sources.store import read_stored, replace_table
 from rinkcast.sources.tables import read_table
 
-# Metrics that the statistics provider introduced in later seasons.
-LATER_METRICS = ("i_f_zoneentries", "skatingdistance")
-
 _NAME_SUMMARY_COLUMNS = ("games", "goals", "assists", "faceoffs_won")
 
 
@@ -108,10 +105,9 @@ def add_provider_metrics(
     Stores the season table and every lookback's training and inference set. Returns each new
     metric as an array over the five situations, null in the seasons before it appeared.
     """
-    folder, tables = job_folder(spark, output_dir), ("situation_history_lines", "box_history_lines")
-    declared = tuple(dict.fromkeys([*settings.extra_metrics, *metrics]))
-    settings = replace(settings, extra_metrics=declared)
-    archive = read_downloads(spark, *restore_downloads(spark, data_dir, tables), folder, settings)
+    folder, settings = job_folder(spark, output_dir), settings.with_metrics(metrics)
+    downloads = restore_downloads(spark, data_dir, HISTORY_TABLES)
+    archive = read_downloads(spark, *downloads, folder, settings)
 
     def store_sets() -> None:
         panel = PlayerPanel.build(archive)
@@ -124,18 +120,17 @@ def add_provider_metrics(
     return by_metric.select("player_id", "season", "points", *metrics)
 
 
-def _store_name_histories(
+def store_name_histories(
     archive: Archive, folder: str, combine: Callable[..., DataFrame]
 ) -> DataFrame:
     """Write each lookback's name-keyed histories at full width; return all with their summary."""
-    spark = archive.stats.sparkSession
-    table = working_table(histories.with_row_id(archive.scored_by_name.accepted))
+    spark, table, metrics = archive.stats.sparkSession, archive.name_table, archive.settings.metrics
     columns = [*name_keys.TEXT_COLUMNS, *name_keys.COUNT_COLUMNS, "metrics"]
 
     def store(lookback: int) -> DataFrame:
         lags, path = range(lookback), f"{folder}/lookback_{lookback}"
         rows = combine(table, columns, lookback).drop("row_id")
-        layout = {lagged("metrics", lag): [lagged(name, lag) for name in METRICS] for lag in lags}
+        layout = {lagged("metrics", lag): [lagged(name, lag) for name in metrics] for lag in lags}
         replace_table(spread_arrays(rows, layout), path)
         stored = read_stored(spark, path, rows.drop(*layout).schema)
         return stored.withColumn("lookback", F.lit(lookback))
@@ -156,7 +151,7 @@ def training_sets_by_name(
 
     Stores each lookback's table with all box columns and metrics per season.
     """
-    rows = _store_name_histories(
+    rows = store_name_histories(
         Archive.read(spark, data_dir, settings),
         f"{job_folder(spark, output_dir)}/training_sets_by_name",
         histories.labelled_name_histories,
@@ -172,7 +167,7 @@ def inference_sets_by_name(
     Stores each lookback's table with the features of its training table.
     """
     recent = settings.since(settings.last_season - histories.MAX_LOOKBACK)
-    rows = _store_name_histories(
+    rows = store_name_histories(
         Archive.read(spark, data_dir, recent),
         f"{job_folder(spark, output_dir)}/inference_sets_by_name",
         partial(histories.latest_name_histories, last_season=settings.last_season),

@@ -17,15 +17,17 @@ from rinkcast.operators.pivot import (
 )
 from rinkcast.operators.seasons import score_seasons
 from rinkcast.plans.archive import Archive
-from rinkcast.schemas import CATEGORIES, METRICS, SEASON_SCHEMA
+from rinkcast.schemas import CATEGORIES, SEASON_SCHEMA
 from rinkcast.session import job_folder, run_together
 from rinkcast.settings import DEFAULTS, Settings
 from rinkcast.sources import box_scores, situation_files
-from rinkcast.sources.box_scores import parse_box_lines, parse_box_lines_by_position
 from rinkcast.sources.lines import read_lines, write_lines
 from rinkcast.sources.store import quarantine, read_seasons, replace_seasons, replace_table
 from rinkcast.sources.tables import read_table
 
+# The tables that keep the full download of all seasons as lines.
+HISTORY_TABLES = ("situation_history_lines", "box_history_lines")
+
 
 def pivot_situations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -113,14 +115,13 @@ def read_downloads(
     output_dir: str,
     settings: Settings = DEFAULTS,
     loose_headers: bool = False,
-    by_position: bool = False,
+    by_name: bool = False,
 ) -> Archive:
     """Parse two folders of downloaded CSV files, reporting on headers and quarantining rejects.
 
-    ``by_position`` reads all 17 box columns, as the name-keyed jobs need, instead of finding the
-    ten that the fingerprint link needs by their headings.
+    ``by_name`` needs all 17 box columns, instead of the ten that the fingerprint link does.
     """
-    parse_box = parse_box_lines_by_position if by_position else parse_box_lines
+    headings = box_scores.ALL_HEADINGS if by_name else box_scores.LINK_HEADINGS
 
     def read_stats() -> DataFrame:
         lines, metrics = read_lines(spark, situation_dir), settings.metrics
@@ -132,8 +133,8 @@ def read_downloads(
 
     def read_box() -> DataFrame:
         lines = read_lines(spark, box_dir)
-        quarantine(box_scores.rejected_box_files(lines), output_dir, "box_files")
-        parsed = parse_box(lines).materialized()
+        quarantine(box_scores.rejected_box_files(lines, headings), output_dir, "box_files")
+        parsed = box_scores.parse_box_lines(lines, headings).materialized()
         quarantine(parsed.rejected, output_dir, "box_lines")
         return parsed.accepted
 
@@ -180,20 +181,13 @@ def season_table_from_files(
     return season_table_from_folders(spark, *restore_downloads(spark, data_dir), folder, settings)
 
 
-def season_table_by_name(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Link season totals to box scores by ``name-team`` and score the pairs; a key may repeat.
-
-    Stores the table by season with all box columns and 147 metrics, and quarantines rows without
-    a key and pairs that can't be scored.
-    """
-    folder = job_folder(spark, output_dir)
+def store_season_table_by_name(archive: Archive, folder: str) -> DataFrame:
+    """Replace the archive's seasons in ``<folder>/season_table_by_name``; return its summary."""
+    spark, settings = archive.stats.sparkSession, archive.settings
     path = f"{folder}/season_table_by_name"
-    archive = Archive.read(spark, data_dir, settings)
     scored = archive.scored_by_name.materialized()
     keyless = keyless_rows(archive.stats, archive.box)
-    wide = spread_arrays(scored.accepted, {"metrics": METRICS})
+    wide = spread_arrays(scored.accepted, {"metrics": settings.metrics})
     run_together(
         spark,
         [
@@ -206,6 +200,18 @@ def season_table_by_name(
     return read_seasons(spark, path, scored.accepted.select(*summary).schema)
 
 
+def season_table_by_name(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Link season totals to box scores by ``name-team`` and score the pairs; a key may repeat.
+
+    Stores the table by season with all box columns and metrics, and quarantines rows without a
+    key and pairs that can't be scored.
+    """
+    archive = Archive.read(spark, data_dir, settings)
+    return store_season_table_by_name(archive, job_folder(spark, output_dir))
+
+
 def player_directory(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -128,6 +128,7 @@ TABLE_SCHEMAS = {
         "terms: array<struct<feature: string, weight: double>>>>, "
         "trees array<array<struct<feature: string, threshold: double, estimate: double>>>"
     ),
+    "injuries": "injury_id bigint, player_id bigint, season int, games_missed int",
     "scoring_rules": "league_id bigint, category string, weight double",
     "ranked_list_lines": "draft_id bigint, list_kind string, line_no bigint, raw_line string",
 }

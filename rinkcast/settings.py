@@ -1,7 +1,7 @@
 """What a league or a year changes: the seasons to use, the scoring weights and the team codes."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from rinkcast.schemas import METRICS, SITUATION_ROW_TYPES
@@ -33,6 +33,12 @@ ALL_ROUND_WEIGHTS = STANDARD_WEIGHTS | {
     "other_i_f_goals": 1,
 }
 
+# What a league that goes by name and team awards besides, on season totals and winning goals.
+METRIC_LEAGUE_WEIGHTS = {"i_f_takeaways": 0.5, "i_f_xgoals": 2, "gwg": 1}
+
+# Metrics that the statistics provider introduced in later seasons.
+LATER_METRICS = ("i_f_zoneentries", "skatingdistance")
+
 # Terms of the early score that needs box scores only. It counts plus_minus twice.
 BOX_ONLY_TERMS = (
     ("goals", 5),
@@ -88,9 +94,11 @@ class Settings:
     ``current_year`` is the season to forecast; those from ``first_season`` up to the one before
     it are finished and serve as input. ``seed`` fixes every random split and model.
 
-    A weight may name ``games_played``, a scoring category or any ``<situation>_<metric>``.
+    A weight may name ``games_played``, a scoring category or any ``<situation>_<metric>``. In the
+    name-keyed jobs, which know only season totals, it may name any box count or plain metric.
     ``extra_metrics`` are columns of the statistics to treat like the provider's standing 147.
-    With ``season_as_feature``, models also learn from the year of each season in a history.
+    With ``season_as_feature``, models also learn from the year of each season in a history, and
+    with ``id_as_feature`` from the player's id.
     """
 
     current_year: int = 2025
@@ -100,6 +108,7 @@ class Settings:
     seed: int = 0
     extra_metrics: tuple[str, ...] = ()
     season_as_feature: bool = False
+    id_as_feature: bool = False
 
     def __post_init__(self) -> None:
         if self.first_season >= self.current_year:
@@ -129,6 +138,10 @@ class Settings:
         """The seasons whose following season is finished too and can label them."""
         return range(self.first_season, self.last_season)
 
+    def with_metrics(self, metrics: Sequence[str]) -> "Settings":
+        """The same settings with these metrics declared too."""
+        return replace(self, extra_metrics=tuple(dict.fromkeys([*self.extra_metrics, *metrics])))
+
     def since(self, season: int) -> "Settings":
         """The same settings without the seasons before ``season``; the last one always stays."""
         return replace(self, first_season=min(max(season, self.first_season), self.last_season))

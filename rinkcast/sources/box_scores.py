@@ -16,9 +16,11 @@ from rinkcast.schemas import BOX_COUNTS, BOX_LABELS, LINE_KEY
 
 HEADER_LINE = 2
 
-# Header text of each needed column, and which occurrence of it: the provider heads overall,
-# power-play and short-handed goals and assists alike.
-_HEADINGS = {
+Headings = Mapping[str, tuple[str, int]]
+
+# Header text of each column that the fingerprint link needs, and which occurrence of it: the
+# provider heads overall, power-play and short-handed goals and assists alike.
+LINK_HEADINGS = {
     "player_name": ("Player Name", 0),
     "games": ("Games", 0),
     "sog": ("SOG", 0),
@@ -31,6 +33,17 @@ _HEADINGS = {
     "sh_assists": ("A", 2),
 }
 
+# The name-keyed jobs need the other seven too.
+ALL_HEADINGS = LINK_HEADINGS | {
+    "team": ("Team", 0),
+    "pos": ("Pos", 0),
+    "goals": ("G", 0),
+    "pts": ("Pts", 0),
+    "pim": ("PIM", 0),
+    "gwg": ("GWG", 0),
+    "blocked_shots": ("Blk", 0),
+}
+
 
 def is_data_line() -> Column:
     """Whether a line comes after its file's banner and header."""
@@ -67,20 +80,20 @@ def type_box_cells(cells: DataFrame, seasons: range) -> Checked:
     return Checked(rows, [*labels, *_as_integers(BOX_COUNTS)], [*labels, *BOX_COUNTS])
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def _layouts(lines: DataFrame, headings: Headings) -> DataFrame:
     """Each readable header's field count and the positions of the needed columns."""
     headers = with_computed(
         lines.where(F.col("line_no") == HEADER_LINE), header=split_fields(F.col("raw_line"))
     )
-    positions = [header_position(F.col("header"), *heading) for heading in _HEADINGS.values()]
+    positions = [header_position(F.col("header"), *heading) for heading in headings.values()]
     return headers.where(F.col("header").isNotNull()).select(
         "file_name", F.size("header").alias("n_fields"), F.array(*positions).alias("positions")
     )
 
 
-def _file_fault() -> Column:
+def _file_fault(headings: Headings) -> Column:
     missing = [
-        (f"positions[{at}] IS NULL", f"missing_column:{name}") for at, name in enumerate(_HEADINGS)
+        (f"positions[{at}] IS NULL", f"missing_column:{name}") for at, name in enumerate(headings)
     ]
     return F.coalesce(
         F.when(file_season(F.col("file_name")).isNull(), "no_season_in_name"),
@@ -88,19 +101,23 @@ def _file_fault() -> Column:
     )
 
 
-def rejected_box_files(lines: DataFrame) -> DataFrame:
+def rejected_box_files(lines: DataFrame, headings: Headings = LINK_HEADINGS) -> DataFrame:
     """The files that lack a season in their name, a header or a needed column, with the reason."""
-    files = lines.select("file_name").distinct().join(_layouts(lines), "file_name", "left")
-    return files.select("file_name", _file_fault().alias("reason")).dropna(subset="reason")
+    files = lines.select("file_name").distinct()
+    files = files.join(_layouts(lines, headings), "file_name", "left")
+    return files.select("file_name", _file_fault(headings).alias("reason")).dropna(subset="reason")
 
 
-def _parse(lines: DataFrame, positions: Mapping[str, object], layout_fault: Column) -> Checked:
-    layouts = broadcast_if_small(_layouts(lines))
+def _parse(
+    lines: DataFrame, headings: Headings, positions: Mapping[str, object], *faults: Column
+) -> Checked:
+    layouts = broadcast_if_small(_layouts(lines, headings))
     laid_out = lines.where(is_data_line()).join(layouts, "file_name", "left")
     labels = [name for name in positions if name in BOX_LABELS]
     counts = [name for name in positions if name in BOX_COUNTS]
     reason = F.coalesce(
-        layout_fault,
+        _file_fault(headings),
+        *faults,
         line_fault(F.col("raw_line"), F.col("fields"), F.col("n_fields")),
         _count_fault(counts),
     )
@@ -111,14 +128,13 @@ def _parse(lines: DataFrame, positions: Mapping[str, object], layout_fault: Colu
     return Checked(rows, typed, [*LINE_KEY, "raw_line"])
 
 
-def parse_box_lines(lines: DataFrame) -> Checked:
-    """The ten columns that the provider link needs, found in each file by its own header."""
-    positions = {name: f"positions[{at}]" for at, name in enumerate(_HEADINGS)}
-    return _parse(lines, positions, _file_fault())
+def parse_box_lines(lines: DataFrame, headings: Headings = LINK_HEADINGS) -> Checked:
+    """The columns with these ``headings``, found in each file by its own header."""
+    return _parse(lines, headings, {name: f"positions[{at}]" for at, name in enumerate(headings)})
 
 
 def parse_box_lines_by_position(lines: DataFrame) -> Checked:
     """All 17 columns, by position. A file whose header shows another order is rejected."""
     positions = {name: at for at, name in enumerate(BOX_LABELS + BOX_COUNTS)}
-    moved = F.col("positions") != F.lit([positions[name] for name in _HEADINGS])
-    return _parse(lines, positions, F.coalesce(_file_fault(), F.when(moved, "moved_columns")))
+    moved = F.col("positions") != F.lit([positions[name] for name in LINK_HEADINGS])
+    return _parse(lines, LINK_HEADINGS, positions, F.when(moved, "moved_columns"))

@@ -1,11 +1,43 @@
+import pickle
+import subprocess
+import sys
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from rinkcast import build_session
 from tests import rough_league
 
+_LOAD_WITHOUT_PACKAGE = """
+import pickle, sys
+import pyspark.core.broadcast
+pyspark.core.broadcast._from_id = int
+sys.modules["rinkcast"] = None
+for task in pickle.load(sys.stdin.buffer):
+    pickle.loads(task)
+"""
+
+
+@pytest.fixture(scope="session")
+def bare_executors():
+    """Afterwards, load the tasks that the tests sent in a process that can't import the package."""
+    tasks, dumps = {}, CloudPickleSerializer.dumps
+
+    def recording(serializer, command):
+        task = dumps(serializer, command)
+        if b"tests." not in task and len(task) < 1 << 20:
+            tasks[len(task)] = task
+        return task
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", recording)
+        yield
+    sent = pickle.dumps(list(tasks.values()))
+    subprocess.run([sys.executable, "-c", _LOAD_WITHOUT_PACKAGE], input=sent, check=True)
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(bare_executors):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",

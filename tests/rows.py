@@ -47,6 +47,12 @@ COLUMNS = {
         "units": pa.list_(_UNIT),
         "trees": pa.list_(pa.list_(_NODE)),
     },
+    "injuries": {
+        "injury_id": pa.int64(),
+        "player_id": pa.int64(),
+        "season": pa.int32(),
+        "games_missed": pa.int32(),
+    },
     "scoring_rules": {"league_id": pa.int64(), "category": _TEXT, "weight": _NUMBER},
     "ranked_list_lines": {
         "draft_id": pa.int64(),

@@ -25,7 +25,7 @@ _SPARK_TYPES = {
 
 def sample_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -6,7 +6,7 @@ import pytest
 from rinkcast.learning import exported
 from rinkcast.learning.grid import ModelGrid, list_members
 from rinkcast.operators.ensembles import mean_over_members
-from rinkcast.plans import ensembles, forecasts, saved_models, training
+from rinkcast.plans import downloads, ensembles, forecasts, saved_models, training
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import summary_dataset
 from rinkcast.settings import NEURAL_NETS, RANDOM_FORESTS, Settings
@@ -180,10 +180,10 @@ def test_plugin_regressor_matches_the_closed_form(spark, rough_dir):
     assert_rows(found, zip(latest.player_id, expected))
 
 
-def test_injury_adjustment_forecasts_comebacks_better(spark):
+def test_a_full_schedule_forecasts_comebacks_better(spark):
     data_dir = sample_dir("sf0.1")
     forecast = pd.concat(
-        forecasts.injury_adjusted_forecast(spark, data_dir, Settings(current_year=year))
+        forecasts.full_schedule_forecast(spark, data_dir, Settings(current_year=year))
         .toPandas()
         .assign(season=year)
         for year in (2016, 2018, 2024)
@@ -198,7 +198,7 @@ def test_injury_adjustment_forecasts_comebacks_better(spark):
 
 def test_forecast_from_files_covers_the_downloaded_players(spark):
     data_dir = sample_dir("sf0.1")
-    board = forecasts.forecast_from_files(spark, data_dir).toPandas()
+    board = downloads.forecast_from_files(spark, data_dir).toPandas()
     _assert_ranked(board, "player_id")
     last = _table(data_dir, "season_table_from_files").query("season == 2024")
     assert sorted(board.player_id) == sorted(last.player_id)

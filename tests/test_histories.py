@@ -79,7 +79,7 @@ def test_trailing_means_mark_short_histories_down(seasons):
     )
 
 
-def test_missed_games_do_not_lower_the_injury_adjusted_forecast(spark):
+def test_missed_games_do_not_lower_the_full_schedule_forecast(spark):
     star, injured_star, regular, cameo, unknown, retired, absent_star = range(7)
     rows = [(star, year, 82, 492.0) for year in (2022, 2023, 2024)]
     rows += [(injured_star, 2022, 82, 492.0), (injured_star, 2024, 30, 180.0)]

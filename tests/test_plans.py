@@ -9,7 +9,7 @@ from rinkcast.operators.joins import broadcast_if_small, join_null_safe, join_sa
 from rinkcast.operators.ranking import with_place
 from rinkcast.plans import drafts, ensembles, features, links, scoring, seasons
 from rinkcast.plans.archive import Archive
-from rinkcast.plans.datasets import wide_histories
+from rinkcast.plans.datasets import PlayerPanel, wide_careers
 from tests.rows import box_row, stat_row, write_tables
 from tests.support import assert_rows, sample_dir
 
@@ -72,16 +72,28 @@ def test_the_wide_season_table_reads_the_statistics_once(spark, tmp_path):
 
 def test_histories_pivot_and_lag_their_metrics_in_one_shuffle(spark, plan_of):
     archive = Archive.read(spark, sample_dir("sf0.001"))
-    plan = plan_of(wide_histories(archive, archive.settings.seasons, 3))
+    plan = plan_of(wide_careers(archive.with_vectors(archive.settings.seasons), 3))
     above_scans = plan[: plan.index("Union")]
     assert re.findall(r"Exchange (\w+\(\w+)", above_scans) == ["hashpartitioning(player_id"]
     assert "Exchange" not in plan[plan.index("Union") : plan.index("FileScan")]
 
 
+def test_a_seasons_vector_is_stored_once_and_lagged_without_a_shuffle(spark, plan_of, tmp_path):
+    years = range(2020, 2025)
+    stats = [stat_row(1, year, games_played=year) for year in years]
+    box = [box_row(1, year, games=str(year)) for year in years]
+    tables = write_tables(tmp_path, situation_stats=stats, box_scores=box)
+    rows = PlayerPanel.build(Archive.read(spark, tables)).histories
+    (career,) = spark.read.parquet(*rows.inputFiles()).collect()
+    assert sorted(career.vectors) == list(years) and "vector" not in str(career.histories)
+    games = rows.where("span = 3").selectExpr(*(f"vector_lag{lag}[0]" for lag in range(3)))
+    assert sorted(games.collect()) == [(year, year - 1, year - 2) for year in years[2:]]
+    assert "Exchange" not in plan_of(rows)
+
+
 def test_a_player_with_very_many_rows_has_the_same_history(spark, rough_dir, monkeypatch):
     def digests():
-        archive = Archive.read(spark, rough_dir)
-        rows = wide_histories(archive, archive.settings.seasons, 1)
+        rows = PlayerPanel.build(Archive.read(spark, rough_dir), max_lookback=1).histories
         return rows.selectExpr("xxhash64(*)").collect()
 
     plain = digests()
