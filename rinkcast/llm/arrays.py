@@ -4,7 +4,7 @@ Lists of any kind are held as their values end to end plus ``bounds``: list i is
 ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -113,6 +113,19 @@ def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Reco
         yield pa.concat_batches(waiting)
 
 
+def joined_columns(parts: Iterable[Sequence[np.ndarray]], n_rows: int) -> Iterator[list[np.ndarray]]:
+    """``gathered`` for parts that are NumPy columns."""
+    waiting, n_waiting = [], 0
+    for part in parts:
+        waiting.append(part)
+        n_waiting += len(part[0])
+        if n_waiting >= n_rows:
+            columns, waiting, n_waiting = list(map(np.concatenate, zip(*waiting))), [], 0
+            yield columns
+    if n_waiting:
+        yield list(map(np.concatenate, zip(*waiting)))
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts that have about ``chunk_bytes`` together."""
     return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, chunk_bytes)

@@ -6,15 +6,26 @@ with the keys as differences and every column compressed by byte planes.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rinkcast.llm.arrays import run_bounds, spans
+from rinkcast.llm.arrays import joined_columns, run_bounds, spans
 from rinkcast.llm.planes import compress_planes, decompress_planes
 
 RUNS = "shard int, replica int, kind int, lengths array<int>, columns array<array<binary>>"
 
+# A task cuts what it sends at one time into at most so many runs.
+FAN_OUT = 256
+
+_ENTRIES_AT_ONCE = 1 << 19
+
 _SCHEMA = pa.schema(
     {
         "shard": pa.int32(),
@@ -26,20 +37,25 @@ _SCHEMA = pa.schema(
 )
 
 
-def pack(shard: int, kind: int, columns: Sequence[np.ndarray], replica: int = 0) -> pa.RecordBatch:
-    """A run of 64-bit columns, of which the first should ascend, as one row."""
-    columns = [np.diff(columns[0], prepend=0), *columns[1:]]
+def _to_run(shard: int, replica: int, kind: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     frames = [compress_planes(column.view(np.uint64), level=1) for column in columns]
     fields = shard, replica, kind, [len(column) for column in columns], frames
     return pa.record_batch([[field] for field in fields], schema=_SCHEMA)
 
 
+def _from_run(run: dict) -> list[np.ndarray]:
+    columns = zip(run["columns"], run["lengths"])
+    return [decompress_planes(frames, length, np.dtype("<i8")) for frames, length in columns]
+
+
+def pack(shard: int, kind: int, columns: Sequence[np.ndarray], replica: int = 0) -> pa.RecordBatch:
+    """A run of 64-bit columns, of which the first should ascend, as one row."""
+    return _to_run(shard, replica, kind, [np.diff(columns[0], prepend=0), *columns[1:]])
+
+
 def unpack(run: dict) -> list[np.ndarray]:
     """The columns that ``pack`` was given."""
-    steps, *others = (
-        decompress_planes(frames, length, np.dtype("<i8"))
-        for frames, length in zip(run["columns"], run["lengths"])
-    )
+    steps, *others = _from_run(run)
     return [steps.cumsum(), *others]
 
 
@@ -69,3 +85,61 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     for own in spans(run_bounds(shards[order])):
         yield int(shards[order[own.start]]), order[own]
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Sends entries to the shards of their evenly spread keys, in runs that stay long.
+
+    With a run per shard, runs would shrink to single entries as a corpus grows. A task therefore
+    sends to at most ``FAN_OUT`` ranges of shards. As many tasks as a range has shards share what
+    arrives for it, and pass it on to ranges that are that many times narrower.
+    """
+
+    n_shards: int
+    key_bits: int
+
+    @property
+    def _widest(self) -> int:
+        width = 1
+        while width * FAN_OUT < self.n_shards:
+            width *= FAN_OUT
+        return width
+
+    def runs(
+        self, kind: int, columns: Sequence[np.ndarray], width: int | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """Entries as rows of ``RUNS``. The first column has the keys; the last changes slowly."""
+        width = width or self._widest
+        shards = (columns[0] >> self.key_bits - 31) * self.n_shards >> 31
+        for number, own in by_shard(shards // width):
+            *others, last = (column[own] for column in columns)
+            last[1:] ^= last[:-1].copy()
+            target = number * width + int(others[0][0] >> 8) % width
+            yield _to_run(target, 0, kind, [*others, last])
+
+    def deliver(self, runs: DataFrame) -> DataFrame:
+        """The runs, each shard's in one partition and ordered by kind."""
+        width = self._widest
+        while True:
+            runs = runs.repartitionById(self.n_shards, F.col("shard"))
+            runs = runs.sortWithinPartitions("shard", "kind")
+            if not (width := width // FAN_OUT):
+                return runs
+            runs = runs.mapInArrow(partial(self._relay, width), RUNS)
+
+    @staticmethod
+    def arrivals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+        """The shard, the kind and the columns of delivered entries, a bounded number at a time."""
+
+        def entries(run: dict) -> list[np.ndarray]:
+            *others, last = _from_run(run)
+            return [*others, np.bitwise_xor.accumulate(last)]
+
+        for (shard, kind), runs in groupby(each_run(batches), itemgetter("shard", "kind")):
+            for columns in joined_columns(map(entries, runs), _ENTRIES_AT_ONCE):
+                yield shard, kind, columns
+
+    def _relay(self, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, kind, columns in self.arrivals(batches):
+            yield from self.runs(kind, columns, width)

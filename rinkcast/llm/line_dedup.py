@@ -1,7 +1,8 @@
 """Removing repeated and nearly repeated lines by a segment-partition edit join (Li et al., 2011).
 
-Equal lines are merged first. The distinct ones are grouped by the segments that they share, and the
-members of a group are verified by edit distance. Longer lines may differ by more edits.
+Equal lines are merged first. The distinct ones are grouped by the segments that they share. Most
+share one by chance, which a 32-byte sketch proves before any text moves. The members that remain
+are verified by edit distance. Longer lines may differ by more edits.
 """
 
 from functools import partial, reduce
@@ -12,7 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.llm.arrays import bounds_of, code_points, list_column, mix, ranges, text_function
+from rinkcast.llm.arrays import (
+    binary_column,
+    bounds_of,
+    code_points,
+    flat_bytes,
+    list_column,
+    mix,
+    ranges,
+    struct_column,
+    text_function,
+)
 from rinkcast.llm.components import with_leaders
 from rinkcast.llm.edit_distance import MAX_EDITS, within_distance
 from rinkcast.llm.frames import (
@@ -25,8 +36,9 @@ from rinkcast.llm.frames import (
     with_document_values,
     with_group_values,
 )
-from rinkcast.llm.linking import PairTest, link_groups, shared_groups
+from rinkcast.llm.linking import PairTest, link_groups, shared_groups, sift_groups
 from rinkcast.llm.segments import EDITS_MASK, allowed_edits, segment_groups
+from rinkcast.session import scratch_tables
 
 # What the longest lines may differ by: enough to add or replace a word of 15 letters.
 DEFAULT_EDITS = 16
@@ -36,6 +48,10 @@ DEFAULT_EDITS = 16
 CROWDED_LINES = 1024
 _COMPARISONS_PER_MOVE = 400
 
+# An edit takes away up to three trigrams and brings up to three, each of which flips one bit.
+_SKETCH_BITS = 256
+_FLIPS_PER_EDIT = 6
+
 _CHARACTER_BINS = 32
 _DIGEST = ["hash_1", "hash_2"]
 
@@ -135,13 +151,64 @@ def _by_edit_distance(max_edits: int, rows: pa.RecordBatch) -> PairTest:
     return are_linked
 
 
-def _close_lines(distinct: DataFrame, max_edits: int) -> DataFrame:
-    """Links that connect all distinct lines which are close to each other."""
-    keyed = broadcast_if_few(segment_groups(distinct, max_edits))
-    keyed = distinct.select("node", "weight").join(keyed, "node")
-    members = shared_groups(keyed, worthwhile=F.bool_or("indexed"))
+def sketches(lines: pa.Array) -> pa.Array:
+    """Each line's ``n_chars``, and as its ``sketch`` the parities of its trigrams' counts by hash."""
+    codes, bounds = code_points(lines)
+    lengths, padded = np.diff(bounds), np.append(codes, np.zeros(2, codes.dtype))
+    hashes = (padded[:-2] * 0x9E3779B1 + padded[1:-1]) * 0x85EBCA6B + padded[2:]
+    cells = np.repeat(np.arange(len(lines)) * _SKETCH_BITS, lengths)
+    cells += (hashes ^ hashes >> 15) * 0xC2B2AE35 >> 24
+    n_cells = len(lines) * _SKETCH_BITS
+    for back in (1, 2):
+        cells[bounds[1:][lengths >= back] - back] = n_cells
+    bits = np.packbits(np.bincount(cells, minlength=n_cells)[:n_cells].astype(np.uint8) & 1)
+    sketch = binary_column(bits, np.arange(len(lines) + 1) * _SKETCH_BITS // 8)
+    return struct_column(n_chars=lengths.astype(np.int32), sketch=sketch)
+
+
+def by_sketch(max_edits: int, rows: pa.RecordBatch) -> PairTest:
+    """A test that all close lines pass, and hardly any others."""
+    bits = flat_bytes(rows["sketch"])[0].view(np.uint64).reshape(len(rows), -1).T.copy()
+    lengths = rows["n_chars"].to_numpy()
+    allowed = allowed_edits(lengths, max_edits)
+
+    def may_be_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        limits = np.minimum(allowed[left], allowed[right])
+        likely = abs(lengths[left] - lengths[right]) <= limits
+        left, right = left[likely], right[likely]
+        flips = sum((np.bitwise_count(word[left] ^ word[right]) for word in bits), np.int16(0))
+        likely[likely] = flips <= _FLIPS_PER_EDIT * limits[likely]
+        return likely
+
+    return may_be_linked
+
+
+def _candidates(distinct: DataFrame, max_edits: int) -> DataFrame:
+    """The groups whose texts must be compared. Crowded ones are too large to be sifted."""
+    keyed = segment_groups(distinct, max_edits)
+    facts = F.count("*").alias("n_rows"), F.bool_or("indexed").alias("has_segment")
+    unusual = keyed.groupBy("group").agg(*facts)
+    unusual = store(unusual.where(f"n_rows > {CROWDED_LINES} OR NOT has_segment"))
+    keyed = with_group_values(keyed.drop("indexed"), unusual, ["group"], ["node"])
+    crowded, usual = keyed.where("has_segment"), keyed.where(F.isnull("n_rows"))
+    crowded = broadcast_if_few(store(crowded.select("group", "node")))
+    crowded = distinct.select("node", "weight").join(crowded, "node")
+    sketched = usual.join(distinct, "node").select("group", "node", "weight", "n_chars", "sketch")
+    sifted = sift_groups(sketched, partial(by_sketch, max_edits))
+    return shared_groups(store(sifted.unionByName(crowded).distinct()))
+
+
+def _leading_lines(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The stored digests of the lines that repeat or are close to another, with their leaders."""
+    summary = F.min("place").alias("first"), F.count("*").alias("n_rows")
+    sketch = text_function(sketches, "struct<n_chars int, sketch binary>")
+    distinct = lines.groupBy(_DIGEST).agg(*summary, F.first("line").alias("line"))
+    distinct = distinct.withColumns({"weight": F.octet_length("line"), "facts": sketch("line")})
+    distinct = store_numbered(distinct.select("*", "facts.*").drop("facts"), "node")
     texts = distinct.select("node", "line")
-    return link_groups(_thin_out(members, texts), texts, partial(_by_edit_distance, max_edits))
+    members = _thin_out(_candidates(distinct, max_edits), texts)
+    links = link_groups(members, texts, partial(_by_edit_distance, max_edits))
+    return with_leaders(distinct.select(*_DIGEST, "first", "n_rows", "node"), links)
 
 
 def find_repeated_lines(docs: DataFrame, max_edits: int = DEFAULT_EDITS) -> DataFrame:
@@ -153,17 +220,14 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = DEFAULT_EDITS) -> Data
     more for every further 16, up to ``max_edits``. (If that is 1, 16 characters suffice.) A class
     is what links connect. Its first line is that of the smallest doc_id, null first, then line_no.
 
-    Blank lines and null texts repeat nothing. Rows with the same id and text are one document;
-    other rows that share an id are ordered by their texts' hashes.
+    Lines of any length are compared whole. Blank lines and null texts repeat nothing. Rows with
+    the same id and text are one document; others that share an id go by their texts' hashes.
     """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
     lines = _occurrences(docs)
-    summary = F.min("place").alias("first"), F.count("*").alias("n_rows")
-    distinct = lines.groupBy(_DIGEST).agg(*summary, F.first("line").alias("line"))
-    distinct = store_numbered(distinct.withColumn("weight", F.octet_length("line")), "node")
-
-    led = with_leaders(distinct.drop("weight", "line"), _close_lines(distinct, max_edits))
+    with scratch_tables() as keep:
+        led = keep(_leading_lines(lines, max_edits))
     return (
         with_group_values(lines.select("place", *_DIGEST), led, _DIGEST, ["place"])
         .where("place != leader")

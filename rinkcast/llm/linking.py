@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.llm.arrays import bounds_of, owners, ranges, run_bounds, slices
+from rinkcast.llm.arrays import bounds_of, mix, owners, ranges, run_bounds, slices
 from rinkcast.llm.components import merge_labels
 from rinkcast.llm.frames import broadcast_if_few, store, with_group_values
 
@@ -36,19 +36,15 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Comparer = Callable[[pa.RecordBatch], PairTest]
 
 
-def shared_groups(members: DataFrame, worthwhile: Column | None = None) -> DataFrame:
+def shared_groups(members: DataFrame) -> DataFrame:
     """Store the members (group, node, weight in bytes) that aren't alone in their group.
 
-    They get the group's ``n_rows`` and ``total`` weight. The aggregate ``worthwhile`` can rule
-    out further groups.
+    They get the group's ``n_rows`` and ``total`` weight.
     """
     least_weight = F.lit(BLOCK_BYTES // BLOCK_MEMBERS)
     members = members.withColumn("weight", F.greatest("weight", least_weight))
-    wanted = (F.count("*") > 1) & (F.lit(True) if worthwhile is None else worthwhile)
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("n_rows"), F.sum("weight").alias("total"), wanted.alias("wanted")
-    )
-    groups = store(groups.where("wanted").drop("wanted"))
+    sizes = F.count("*").alias("n_rows"), F.sum("weight").alias("total")
+    groups = store(members.groupBy("group").agg(*sizes).where("n_rows > 1"))
     members = members.select("group", "node", "weight")
     sized = with_group_values(members, groups, ["group"], ["node"])
     return store(sized.where(F.isnotnull("n_rows")))
@@ -114,6 +110,32 @@ def _compare(tiles: DataFrame, comparer: Comparer) -> DataFrame:
     )
 
 
+def _sift_tiles(comparer: Comparer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_tiles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        marks = dict.fromkeys(("low", "high", "side"), np.zeros(len(batch), np.int8))
+        columns = dict(zip(batch.schema.names, batch.columns))
+        return pa.record_batch({**columns, **marks, "root": batch["node"]})
+
+    for rows in _whole_tiles(map(as_tiles, batches)):
+        labels, nodes = _connect(rows, comparer(rows)), rows["node"].to_numpy()
+        firsts = run_bounds(labels, nodes)[:-1]
+        firsts = firsts[np.bincount(labels[firsts])[labels[firsts]] > 1]
+        names = np.zeros(len(rows), np.uint64)
+        np.add.at(names, labels[firsts], mix(nodes[firsts].view(np.uint64) + 1))
+        found = rows.select(["node", "weight"]).take(firsts)
+        yield found.add_column(0, "group", pa.array(names[labels[firsts]].view(np.int64)))
+
+
+def sift_groups(members: DataFrame, comparer: Comparer) -> DataFrame:
+    """Replace groups of a bounded size by the parts that a cheap, generous test connects.
+
+    A part is named for its members (group, node, weight), so that nodes which share many groups
+    are left with copies of one. Members that the test connects with no other are dropped.
+    """
+    together = members.repartition("group").sortWithinPartitions("group", "node")
+    return together.mapInArrow(partial(_sift_tiles, comparer), "group long, node long, weight int")
+
+
 def _blocks_with_pivots(members: DataFrame) -> DataFrame:
     n_blocks = F.least(F.ceil(F.col("total") / BLOCK_BYTES), F.ceil(F.col("n_rows") / 2))
     n_pivots = F.least(F.lit(_PIVOTS), F.col("n_rows") / n_blocks)

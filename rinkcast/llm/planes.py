@@ -24,7 +24,7 @@ def compress_planes(
     else:
         planes = [np.packbits(by_byte[bit // 8] >> bit % 8 & 1) for bit in range(n_bits)]
     compressor = zstandard.ZstdCompressor(level, write_checksum=True)
-    return [compressor.compress(plane.tobytes()) for plane in planes]
+    return [compressor.compress(np.ascontiguousarray(plane)) for plane in planes]
 
 
 def decompress_planes(

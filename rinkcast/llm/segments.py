@@ -8,18 +8,19 @@ layout belong to a class of lengths, so that one probe serves all partners' leng
 A line has about k * k / 2 keys, of which few are shared, so they meet as compressed runs.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import cache, partial, reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.llm.arrays import code_points, mix, run_bounds, text_chunks
-from rinkcast.llm.count_runs import RUNS, by_shard, concatenate, each_run, pack
+from rinkcast.llm.arrays import code_points, joined_columns, mix, run_bounds, text_chunks
+from rinkcast.llm.count_runs import RUNS, Exchange
 from rinkcast.llm.frames import store
 from rinkcast.llm.words import RUN_MULTIPLIER
 
@@ -33,106 +34,172 @@ _LENGTHS_PER_CLASS = 16
 # The lowest bits of a key are the edits that its class allows.
 EDITS_MASK = 31
 
-# Keys are short so that they compress. A collision only adds a candidate.
-_KEY_BITS = 53
+# A key has six bytes of hash above that one. A collision only adds a candidate.
+_KEY_BITS = 56
 
-# Each pass takes some of the segments, and frees its shuffle before the next.
+# So it does if a long segment is hashed by only so many evenly spaced runs of eight characters.
+_MOST_READS = 8
+
+# Each pass takes some of the classes, and frees its shuffle before the next.
 _PASSES = 3
-_SHARD_TEXT_BYTES = 8 << 20
+SHARD_KEYS = 1 << 22
+_KEYS_AT_ONCE = 1 << 19
 
-# A key that so many lines of one chunk have is passed on without being gathered in its shard.
+# A key that so many of those have is passed on without being gathered in its shard.
 _COMMON_LINES = 32
 
+_FILTER_BITS = 23
+
+_SEGMENTS, _PROBES, _COMMON = range(3)
+
+
+class LengthClass(NamedTuple):
+    """Lines of ``least`` up to ``end`` characters may be so many ``edits`` from a longer one."""
+
+    least: int
+    end: int
+    edits: int
+
+    def substrings(self) -> np.ndarray:
+        """A column for each key of a line: its segment's number, and its shift."""
+        reaches = (min(number, self.edits - number) for number in range(self.edits + 1))
+        return np.array([(at, by) for at, r in enumerate(reaches) for by in range(-r, r + 1)]).T
+
 
-@cache
-def length_classes(max_edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each class's least length and its edits. Once these stop growing, the classes widen."""
-    edits = [min(LEAST_EDITS, max_edits)]
-    starts = [(edits[0] + 1) * LEAST_SEGMENT_CHARS]
-    while starts[-1] < 1 << 31:
-        width = _LENGTHS_PER_CLASS if edits[-1] < max_edits else starts[-1] // 4
-        starts.append(starts[-1] + width)
-        edits.append(min(edits[-1] + 1, max_edits))
-    return np.array(starts), np.array(edits)
+def length_classes(max_edits: int) -> list[LengthClass]:
+    """The classes of all lengths that allow edits. Once these stop growing, the classes widen."""
+    edits, classes = min(LEAST_EDITS, max_edits), []
+    least = (edits + 1) * LEAST_SEGMENT_CHARS
+    while least < 1 << 31:
+        width = _LENGTHS_PER_CLASS if edits < max_edits else least // 4
+        classes.append(LengthClass(least, least + width, edits))
+        least, edits = least + width, min(edits + 1, max_edits)
+    return classes
 
 
 def allowed_edits(lengths: np.ndarray, max_edits: int) -> np.ndarray:
     """How far lines of these lengths may be from a line that is at least as long."""
-    starts, edits = length_classes(max_edits)
+    starts, _, edits = np.array(length_classes(max_edits)).T
     return np.insert(edits, 0, 0)[np.searchsorted(starts, lengths, "right")]
 
 
-def segment_keys(
-    lines: pa.Array, max_edits: int, numbers: slice = slice(None)
-) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the segments ``numbers``, and for each twice its row, plus 1 if it's shifted."""
+def segment_keys(lines: pa.Array, classes: Sequence[LengthClass]) -> tuple[np.ndarray, np.ndarray]:
+    """The lines' keys in some classes, and for each twice its row, plus 1 if it is shifted."""
     codes, bounds = code_points(lines)
-    lengths, (starts, class_edits) = np.diff(bounds), length_classes(max_edits)
-    # A substring's polynomial hash is a difference of two sums, divided by its first power.
-    powers = np.full(len(codes), RUN_MULTIPLIER, np.uint64).cumprod()
-    inverses = np.full(len(codes), pow(RUN_MULTIPLIER, -1, 1 << 64), np.uint64).cumprod()
-    sums = np.insert((codes * powers).cumsum(), 0, 0)
+    lengths, folded = np.diff(bounds), np.append(codes.astype(np.uint8), np.zeros(8, np.uint8))
+    eight_chars = np.ndarray(len(codes), "<u8", folded, strides=(1,)).copy()
     keys, marks = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for least, end, edits in zip(starts.tolist(), starts[1:].tolist(), class_edits.tolist()):
+    for own in classes:
+        least, end, edits = own
         rows = np.flatnonzero((lengths >= least) & (lengths < end + edits))[:, None]
         if not len(rows):
             continue
-        size = least // (edits + 1)
-        for number in range(edits + 1)[numbers]:
-            reach = min(number, edits - number)
-            shifts = np.arange(-reach, reach + 1)
-            # The first half of the segments is measured from the start, the rest from the end.
-            if 2 * number <= edits:
-                at = bounds[rows] + number * size + shifts
-            else:
-                at = bounds[rows + 1] - (edits + 1 - number) * size + shifts
-            hashes = (sums[at + size] - sums[at]) * inverses[at]
-            hashes = mix(hashes + (least << 32 | number)) >> (64 - _KEY_BITS)
-            keys.append(hashes.view(np.int64).ravel() & ~EDITS_MASK | edits)
-            marks.append((2 * rows + (shifts != 0)).ravel())
+        size, (numbers, shifts) = least // (edits + 1), own.substrings()
+        # The first half of the segments is measured from the start, the rest from the end.
+        from_end = 2 * numbers > edits
+        at = np.where(from_end, bounds[rows + 1], bounds[rows])
+        at += (numbers - from_end * (edits + 1)) * size + shifts
+        hashes = mix((least << 32 | numbers).view(np.uint64))
+        for skip in np.linspace(0, size - 8, min(-(-size // 8), _MOST_READS)).astype(int):
+            hashes = (hashes ^ hashes >> 32 ^ eight_chars[skip:].take(at)) * RUN_MULTIPLIER
+        keys.append((hashes >> 72 - _KEY_BITS << 8 | edits).view(np.int64).ravel())
+        marks.append((2 * rows + (shifts != 0)).ravel())
     return np.concatenate(keys), np.concatenate(marks)
 
 
+def _finder(keys: np.ndarray):
+    """A function that gives the positions of those of its input among sorted keys, and theirs."""
+    mask, present = (1 << _FILTER_BITS) - 1, np.zeros(1 << _FILTER_BITS, bool)
+    present[keys >> 8 & mask] = True
+
+    def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        likely = np.flatnonzero(present.take(wanted >> 8 & mask))
+        slots = np.minimum(np.searchsorted(keys, wanted[likely]), len(keys) - 1)
+        found = keys[slots] == wanted[likely]
+        return likely[found], slots[found]
+
+    return find
+
+
 def _send_keys(
-    max_edits: int, numbers: slice, n_shards: int, batches: Iterable[pa.RecordBatch]
+    classes: Sequence[LengthClass], exchange: Exchange, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Runs of keys and marked nodes. Of a common key, only one line need go to the key's shard."""
-    for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["line"])):
-        keys, marks = segment_keys(chunk["line"], max_edits, numbers)
-        nodes, order = chunk["node"].to_numpy(), np.argsort(keys << 1 | marks & 1)
-        keys, marks = keys[order], (nodes[marks >> 1] << 1 | marks & 1)[order]
-        bounds = run_bounds(keys)
-        common = np.repeat(np.diff(bounds) >= _COMMON_LINES, np.diff(bounds))
-        if common.any():
-            # A shard of their own, which no other chunk is likely to draw.
-            yield pack(-1, 0, [keys[common], marks[common]], int(nodes[0]) % 1_000_000_007)
-        common[bounds[:-1]] = False
-        keys, marks = keys[~common], marks[~common]
-        for shard, own in by_shard((keys >> (_KEY_BITS - 31)) * n_shards >> 31):
-            yield pack(shard, 0, [keys[own], marks[own]])
+    """Runs of keys and nodes. Of a common key, only one line need go to the key's shard."""
+
+    def marked(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        keys, marks = segment_keys(chunk["line"], classes)
+        return keys, (chunk["node"].to_numpy()[:, None] << 1 | [0, 1]).take(marks)
+
+    chunks = (batch[rows] for batch in batches for rows in text_chunks(batch["line"]))
+    for keys, marks in joined_columns(map(marked, chunks), _KEYS_AT_ONCE):
+        ordered, reach = np.sort(keys), _COMMON_LINES - 1
+        often = np.unique(ordered[reach:][ordered[reach:] == ordered[:-reach]])
+        kinds = (marks & 1).astype(np.uint8)
+        if len(often):
+            common, slots = _finder(often)(keys)
+            anywhere = mix((keys[common] + marks[common]).view(np.uint64)) >> 64 - _KEY_BITS
+            yield from exchange.runs(_COMMON, [anywhere.view(np.int64), keys[common], marks[common]])
+            order = np.argsort(2 * slots + kinds[common])
+            kinds[np.delete(common, order[run_bounds(slots[order])[:-1]])] = _COMMON
+        for kind in (_SEGMENTS, _PROBES):
+            own = np.flatnonzero(kinds == kind)
+            yield from exchange.runs(kind, [keys[own], marks[own] >> 1])
+
+
+def _members(keys: np.ndarray, nodes: np.ndarray, indexed: np.ndarray | bool) -> pa.RecordBatch:
+    return pa.record_batch({"group": keys, "node": nodes, "indexed": np.full(len(keys), indexed)})
+
+
+def _join_shard(chunks: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """Hold one line for each distinct segment, and stream all else past them."""
+    keys = nodes = np.empty(0, np.int64)
+    find = probed = None
+    for _, kind, columns in chunks:
+        if kind == _SEGMENTS:
+            keys, nodes = (np.concatenate(both) for both in zip((keys, nodes), columns))
+            order = np.argsort(keys)
+            bounds = run_bounds(keys[order])
+            shared = order[np.repeat(np.diff(bounds) > 1, np.diff(bounds))]
+            yield _members(keys[shared], nodes[shared], True)
+            keys, nodes = keys[order[bounds[:-1]]], nodes[order[bounds[:-1]]]
+        elif kind == _PROBES:
+            if find is None:
+                find, probed = _finder(keys), np.zeros(len(keys), bool)
+            hits, slots = find(columns[0])
+            probed[slots] = True
+            yield _members(columns[0][hits], columns[1][hits], False)
+        else:
+            yield _members(columns[1], columns[2] >> 1, columns[2] & 1 == 0)
+    if find is not None:
+        yield _members(keys[probed], nodes[probed], True)
 
 
 def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (shard, _), runs in groupby(each_run(batches), itemgetter("shard", "replica")):
-        keys, marks = concatenate(runs, 2)
-        bounds, indexed = run_bounds(keys), marks & 1 == 0
-        shared = (np.diff(bounds) > 1) & np.logical_or.reduceat(indexed, bounds[:-1])
-        found = pa.record_batch({"group": keys, "node": marks >> 1, "indexed": indexed})
-        yield found.filter(np.repeat(shared | (shard < 0), np.diff(bounds)))
+    for _, chunks in groupby(Exchange.arrivals(batches), itemgetter(0)):
+        yield from _join_shard(chunks)
+
+
+def _keys_by_class(lines: DataFrame, classes: Sequence[LengthClass]) -> np.ndarray:
+    """About how many keys each class has."""
+    cases = (f"WHEN n_chars < {own.end} THEN {at}" for at, own in enumerate(classes))
+    classed = lines.where(F.col("n_chars") >= classes[0].least)
+    counts = dict(classed.groupBy(F.expr(f"CASE {' '.join(cases)} END")).count().collect())
+    return np.array([counts.get(at, 0) * own.substrings().shape[1] for at, own in enumerate(classes)])
 
 
 def segment_groups(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Rows (group, node, indexed) for the stored ``lines`` (node, line, weight in bytes).
+    """Stored rows (group, node, indexed) for the stored ``lines`` (node, line, n_chars).
 
-    Any two close lines share a group in which one of them is ``indexed``.
+    Any two close lines share a group in which one of them is ``indexed``. Rows may repeat.
     """
-    (size,) = lines.agg(F.sum("weight")).first()
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    n_shards, parts = max((size or 0) // _SHARD_TEXT_BYTES, 2 * cores), []
-    for turn in range(_PASSES):
-        send = partial(_send_keys, max_edits, slice(turn, None, _PASSES), n_shards)
-        runs = lines.select("node", "line").mapInArrow(send, RUNS)
-        runs = runs.repartition("shard", "replica").sortWithinPartitions("shard", "replica")
-        parts.append(store(runs.mapInArrow(_shared_keys, "group long, node long, indexed boolean")))
-    found = reduce(DataFrame.union, parts)
-    return store(found.groupBy("group", "node").agg(F.bool_or("indexed").alias("indexed")))
+    classes, cores = length_classes(max_edits), lines.sparkSession.sparkContext.defaultParallelism
+    n_keys, parts = _keys_by_class(lines, classes), []
+    turns = (n_keys.cumsum() - n_keys // 2) * _PASSES // (n_keys.sum() + 1)
+    for turn in np.unique(turns):
+        own = [each for each, its_turn in zip(classes, turns) if its_turn == turn]
+        exchange = Exchange(max(int(n_keys[turns == turn].sum()) // SHARD_KEYS, cores), _KEY_BITS)
+        wanted = lines.where(F.col("n_chars").between(own[0].least, own[-1].end + max_edits))
+        runs = wanted.select("node", "line").mapInArrow(partial(_send_keys, own, exchange), RUNS)
+        met = exchange.deliver(runs).mapInArrow(_shared_keys, "group long, node long, indexed boolean")
+        parts.append(store(met))
+    return reduce(DataFrame.union, parts)

@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 
 from rinkcast.llm import line_dedup
 from rinkcast.llm.arrays import code_points
+from rinkcast.llm.count_runs import FAN_OUT, Exchange
 from rinkcast.llm.edit_distance import within_distance
 from rinkcast.llm.line_dedup import deduplicate_lines, drop_repeated_lines
-from rinkcast.llm.segments import segment_keys
+from rinkcast.llm.segments import length_classes, segment_keys
 from tests.llm.corpus import documents, first_connected, ids_and_texts, prose
 from tests.support import assert_rows
 
@@ -58,22 +59,27 @@ def test_wide_bands_equal_the_full_table():
     ("edits", "shortest", "max_edits"),
     [(1, 16, 1), (2, 24, 2), (3, 40, 3), (4, 56, 4), (2, 24, 16), (8, 120, 16), (16, 248, 16)],
 )
-def test_close_lines_always_share_a_segment_and_a_projection(edits, shortest, max_edits):
+def test_close_lines_share_a_segment_and_a_projection_and_pass_the_sketch(edits, shortest, max_edits):
     rng = random.Random(edits)
     lines = [prose(rng, 90)[: rng.randint(shortest, shortest + 80)] for _ in range(3000)]
     pairs = [sorted((line, edited(rng, line, edits)), key=len) for line in lines]
     pairs = [pair for pair in pairs if len(pair[0]) >= shortest]
-    shorter, longer = (zip(*segment_keys(pa.array(side), max_edits)) for side in zip(*pairs))
+    classes = length_classes(max_edits)
+    shorter, longer = (zip(*segment_keys(pa.array(side), classes)) for side in zip(*pairs))
     indexed = {(key, mark // 2) for key, mark in shorter if mark % 2 == 0}
     met = indexed & {(key, mark // 2) for key, mark in longer}
     assert {row for _, row in met} == set(range(len(pairs)))
     one, other = (line_dedup._projections(2 * edits + 1, 3, pa.array(side)) for side in zip(*pairs))
     assert all(set(a) & set(b) for a, b in zip(one.to_pylist(), other.to_pylist()))
+    sketched = line_dedup.sketches(pa.array([line for pair in pairs for line in pair]))
+    test = line_dedup.by_sketch(max_edits, pa.RecordBatch.from_struct_array(sketched))
+    assert test(*np.arange(len(sketched)).reshape(-1, 2).T).all()
 
 
 def test_result_equals_brute_force_even_where_groups_are_divided(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(line_dedup, "CROWDED_LINES", 100)
     monkeypatch.setattr(line_dedup, "_COMPARISONS_PER_MOVE", 0)
+    monkeypatch.setattr("rinkcast.llm.count_runs.FAN_OUT", 3)
     rng = random.Random(5)
     stock = [prose(rng, rng.randint(1, 9)) for _ in range(40)]
     lines = [edited(rng, rng.choice(stock) + "..", rng.randint(0, 3)) for _ in range(250)]
@@ -128,3 +134,15 @@ def test_the_filter_on_odd_rows(spark):
     ]
     docs = documents(spark, [given for given, _ in cases])
     assert_rows(ids_and_texts(drop_repeated_lines(docs), docs), [left for _, left in cases if left])
+
+
+def test_an_empty_table(spark):
+    assert deduplicate_lines(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("n_shards", [5, 300, 10**7])
+def test_the_runs_that_a_task_sends_do_not_grow_with_the_corpus(n_shards):
+    keys = np.random.default_rng(8).integers(1 << 56, size=100_000)
+    runs = list(Exchange(n_shards, 56).runs(0, [keys, np.arange(len(keys))]))
+    arrived = np.hstack([columns for *_, columns in Exchange.arrivals(runs)])
+    assert len(runs) <= FAN_OUT and (arrived[0, np.argsort(arrived[1])] == keys).all()
