@@ -113,7 +113,7 @@ def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Reco
         yield pa.concat_batches(waiting)
 
 
-def joined_columns(parts: Iterable[Sequence[np.ndarray]], n_rows: int) -> Iterator[list[np.ndarray]]:
+def joined_columns(parts: Iterable[Sequence[np.ndarray]], n_rows: int) -> Iterator[list]:
     """``gathered`` for parts that are NumPy columns."""
     waiting, n_waiting = [], 0
     for part in parts:

@@ -1,8 +1,9 @@
 """Removing repeated and nearly repeated lines by a segment-partition edit join (Li et al., 2011).
 
 Equal lines are merged first. The distinct ones are grouped by the segments that they share. Most
-share one by chance, which a 32-byte sketch proves before any text moves. The members that remain
-are verified by edit distance. Longer lines may differ by more edits.
+share one by chance, which a 32-byte sketch proves before any text moves. The other matches tie
+lines into families, within which they are verified by edit distance, once however many segments
+they share. Longer lines may differ by more edits.
 """
 
 from functools import partial, reduce
@@ -24,10 +25,10 @@ from rinkcast.llm.arrays import (
     struct_column,
     text_function,
 )
-from rinkcast.llm.components import with_leaders
+from rinkcast.llm.components import components, with_leaders
 from rinkcast.llm.edit_distance import MAX_EDITS, within_distance
 from rinkcast.llm.frames import (
-    broadcast_if_few,
+    MAX_BROADCAST_BYTES,
     free_name,
     let,
     store,
@@ -36,16 +37,17 @@ from rinkcast.llm.frames import (
     with_document_values,
     with_group_values,
 )
-from rinkcast.llm.linking import PairTest, link_groups, shared_groups, sift_groups
+from rinkcast.llm.linking import PairTest, link_groups, link_small_groups, shared_groups
 from rinkcast.llm.segments import EDITS_MASK, allowed_edits, segment_groups
+from rinkcast.operators.joins import broadcast_if_small
 from rinkcast.session import scratch_tables
 
 # What the longest lines may differ by: enough to add or replace a word of 15 letters.
 DEFAULT_EDITS = 16
 
-# A key that more lines share is divided further, if that saves work. Moving a line once more
-# costs about as much as comparing it with so many others.
-CROWDED_LINES = 1024
+# The lines of a key that more share are never gathered, and are divided further if that saves work.
+# Moving a line once more costs about as much as comparing it with so many others.
+CROWDED_LINES = 8192
 _COMPARISONS_PER_MOVE = 400
 
 # An edit takes away up to three trigrams and brings up to three, each of which flips one bit.
@@ -112,8 +114,9 @@ def _thin_out(members: DataFrame, texts: DataFrame) -> DataFrame:
     and close lines are equal once all characters outside that set are left out.
     """
     work = F.sum(F.col("n_rows").cast("double") + _COMPARISONS_PER_MOVE)
-    is_crowded, finished = F.col("n_rows") > CROWDED_LINES, []
-    edits = F.col("group").bitwiseAND(EDITS_MASK)
+    edits, finished = F.col("group").bitwiseAND(EDITS_MASK), []
+    cost_of_dividing = (2 * edits + 1) * _COMPARISONS_PER_MOVE
+    is_crowded = F.col("n_rows") > F.greatest(cost_of_dividing, F.lit(CROWDED_LINES))
     subgroup = F.xxhash64("group", "key").bitwiseAND(~EDITS_MASK).bitwiseOR(edits)
     for level in count():
         crowded = members.where(is_crowded)
@@ -152,7 +155,7 @@ def _by_edit_distance(max_edits: int, rows: pa.RecordBatch) -> PairTest:
 
 
 def sketches(lines: pa.Array) -> pa.Array:
-    """Each line's ``n_chars``, and as its ``sketch`` the parities of its trigrams' counts by hash."""
+    """Each line's ``n_chars``, and as its ``sketch`` the parities of its hashed trigrams."""
     codes, bounds = code_points(lines)
     lengths, padded = np.diff(bounds), np.append(codes, np.zeros(2, codes.dtype))
     hashes = (padded[:-2] * 0x9E3779B1 + padded[1:-1]) * 0x85EBCA6B + padded[2:]
@@ -184,18 +187,19 @@ def by_sketch(max_edits: int, rows: pa.RecordBatch) -> PairTest:
 
 
 def _candidates(distinct: DataFrame, max_edits: int) -> DataFrame:
-    """The groups whose texts must be compared. Crowded ones are too large to be sifted."""
+    """The stored members (group, node) whose texts must be compared: families, and crowded keys."""
     keyed = segment_groups(distinct, max_edits)
     facts = F.count("*").alias("n_rows"), F.bool_or("indexed").alias("has_segment")
     unusual = keyed.groupBy("group").agg(*facts)
     unusual = store(unusual.where(f"n_rows > {CROWDED_LINES} OR NOT has_segment"))
     keyed = with_group_values(keyed.drop("indexed"), unusual, ["group"], ["node"])
     crowded, usual = keyed.where("has_segment"), keyed.where(F.isnull("n_rows"))
-    crowded = broadcast_if_few(store(crowded.select("group", "node")))
-    crowded = distinct.select("node", "weight").join(crowded, "node")
-    sketched = usual.join(distinct, "node").select("group", "node", "weight", "n_chars", "sketch")
-    sifted = sift_groups(sketched, partial(by_sketch, max_edits))
-    return shared_groups(store(sifted.unionByName(crowded).distinct()))
+    # A family is named for its least member, and like a key it must end in the edits it allows.
+    tagged = f"node * {EDITS_MASK + 1} + (`group` & {EDITS_MASK}) AS node"
+    sketched = usual.join(distinct, "node").selectExpr("group", tagged, "n_chars", "sketch")
+    families = components(store(link_small_groups(sketched, partial(by_sketch, max_edits))))
+    families = families.selectExpr("component AS group", f"node div {EDITS_MASK + 1} AS node")
+    return store(families.union(crowded.select("group", "node").distinct()))
 
 
 def _leading_lines(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -205,8 +209,12 @@ def _leading_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     distinct = lines.groupBy(_DIGEST).agg(*summary, F.first("line").alias("line"))
     distinct = distinct.withColumns({"weight": F.octet_length("line"), "facts": sketch("line")})
     distinct = store_numbered(distinct.select("*", "facts.*").drop("facts"), "node")
-    texts = distinct.select("node", "line")
-    members = _thin_out(_candidates(distinct, max_edits), texts)
+    with scratch_tables() as keep:
+        members = keep(_candidates(distinct, max_edits))
+    wanted = broadcast_if_small(members.select("node"), MAX_BROADCAST_BYTES)
+    fetched = store(distinct.select("node", "weight", "line").join(wanted, "node", "left_semi"))
+    texts = fetched.drop("weight")
+    members = _thin_out(shared_groups(members.join(fetched.drop("line"), "node")), texts)
     links = link_groups(members, texts, partial(_by_edit_distance, max_edits))
     return with_leaders(distinct.select(*_DIGEST, "first", "n_rows", "node"), links)
 

@@ -15,10 +15,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.llm.arrays import bounds_of, mix, owners, ranges, run_bounds, slices
+from rinkcast.llm.arrays import bounds_of, owners, ranges, run_bounds, slices
 from rinkcast.llm.components import merge_labels
 from rinkcast.llm.frames import broadcast_if_few, store, with_group_values
 
@@ -110,30 +110,22 @@ def _compare(tiles: DataFrame, comparer: Comparer) -> DataFrame:
     )
 
 
-def _sift_tiles(comparer: Comparer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_whole(comparer: Comparer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_tiles(batch: pa.RecordBatch) -> pa.RecordBatch:
-        marks = dict.fromkeys(("low", "high", "side"), np.zeros(len(batch), np.int8))
-        columns = dict(zip(batch.schema.names, batch.columns))
-        return pa.record_batch({**columns, **marks, "root": batch["node"]})
+        columns = dict(zip(batch.schema.names, batch.columns), root=batch["node"])
+        columns |= dict.fromkeys(("low", "high", "side"), np.zeros(len(batch), np.int8))
+        return pa.record_batch(columns | {"weight": np.full(len(batch), batch[:1].nbytes)})
 
     for rows in _whole_tiles(map(as_tiles, batches)):
-        labels, nodes = _connect(rows, comparer(rows)), rows["node"].to_numpy()
-        firsts = run_bounds(labels, nodes)[:-1]
-        firsts = firsts[np.bincount(labels[firsts])[labels[firsts]] > 1]
-        names = np.zeros(len(rows), np.uint64)
-        np.add.at(names, labels[firsts], mix(nodes[firsts].view(np.uint64) + 1))
-        found = rows.select(["node", "weight"]).take(firsts)
-        yield found.add_column(0, "group", pa.array(names[labels[firsts]].view(np.int64)))
+        nodes = rows["node"].to_numpy()
+        joined = nodes[_connect(rows, comparer(rows))]
+        yield pa.record_batch({"node": nodes, "to": joined}).filter(joined != nodes)
 
 
-def sift_groups(members: DataFrame, comparer: Comparer) -> DataFrame:
-    """Replace groups of a bounded size by the parts that a cheap, generous test connects.
-
-    A part is named for its members (group, node, weight), so that nodes which share many groups
-    are left with copies of one. Members that the test connects with no other are dropped.
-    """
+def link_small_groups(members: DataFrame, comparer: Comparer) -> DataFrame:
+    """``link_groups`` in one shuffle, for groups of a bounded size that bring their payloads."""
     together = members.repartition("group").sortWithinPartitions("group", "node")
-    return together.mapInArrow(partial(_sift_tiles, comparer), "group long, node long, weight int")
+    return together.mapInArrow(partial(_link_whole, comparer), "node long, to long")
 
 
 def _blocks_with_pivots(members: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ _COMMON_LINES = 32
 _FILTER_BITS = 23
 
 _SEGMENTS, _PROBES, _COMMON = range(3)
+_MEMBER = "group long, node long, indexed boolean"
 
 
 class LengthClass(NamedTuple):
@@ -137,8 +138,9 @@ def _send_keys(
         kinds = (marks & 1).astype(np.uint8)
         if len(often):
             common, slots = _finder(often)(keys)
-            anywhere = mix((keys[common] + marks[common]).view(np.uint64)) >> 64 - _KEY_BITS
-            yield from exchange.runs(_COMMON, [anywhere.view(np.int64), keys[common], marks[common]])
+            entries = keys[common], marks[common]
+            anywhere = mix(sum(entries).view(np.uint64)) >> 64 - _KEY_BITS
+            yield from exchange.runs(_COMMON, [anywhere.view(np.int64), *entries])
             order = np.argsort(2 * slots + kinds[common])
             kinds[np.delete(common, order[run_bounds(slots[order])[:-1]])] = _COMMON
         for kind in (_SEGMENTS, _PROBES):
@@ -180,11 +182,13 @@ def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keys_by_class(lines: DataFrame, classes: Sequence[LengthClass]) -> np.ndarray:
-    """About how many keys each class has."""
+    """About how many keys each class has, those of slightly longer lines included."""
     cases = (f"WHEN n_chars < {own.end} THEN {at}" for at, own in enumerate(classes))
     classed = lines.where(F.col("n_chars") >= classes[0].least)
     counts = dict(classed.groupBy(F.expr(f"CASE {' '.join(cases)} END")).count().collect())
-    return np.array([counts.get(at, 0) * own.substrings().shape[1] for at, own in enumerate(classes)])
+    n_keys = [counts.get(at, 0) * own.substrings().shape[1] for at, own in enumerate(classes)]
+    least, end, edits = np.array(classes).T
+    return (n_keys * (1 + edits / (end - least))).astype(np.int64)
 
 
 def segment_groups(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -200,6 +204,5 @@ def segment_groups(lines: DataFrame, max_edits: int) -> DataFrame:
         exchange = Exchange(max(int(n_keys[turns == turn].sum()) // SHARD_KEYS, cores), _KEY_BITS)
         wanted = lines.where(F.col("n_chars").between(own[0].least, own[-1].end + max_edits))
         runs = wanted.select("node", "line").mapInArrow(partial(_send_keys, own, exchange), RUNS)
-        met = exchange.deliver(runs).mapInArrow(_shared_keys, "group long, node long, indexed boolean")
-        parts.append(store(met))
+        parts.append(store(exchange.deliver(runs).mapInArrow(_shared_keys, _MEMBER)))
     return reduce(DataFrame.union, parts)

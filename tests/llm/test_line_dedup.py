@@ -59,7 +59,7 @@ def test_wide_bands_equal_the_full_table():
     ("edits", "shortest", "max_edits"),
     [(1, 16, 1), (2, 24, 2), (3, 40, 3), (4, 56, 4), (2, 24, 16), (8, 120, 16), (16, 248, 16)],
 )
-def test_close_lines_share_a_segment_and_a_projection_and_pass_the_sketch(edits, shortest, max_edits):
+def test_close_lines_share_a_segment_a_projection_and_a_close_sketch(edits, shortest, max_edits):
     rng = random.Random(edits)
     lines = [prose(rng, 90)[: rng.randint(shortest, shortest + 80)] for _ in range(3000)]
     pairs = [sorted((line, edited(rng, line, edits)), key=len) for line in lines]
