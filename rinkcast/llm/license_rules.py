@@ -1,7 +1,9 @@
 """The sentences by which licences are known, and the rules over them.
 
 Patterns match sentences in lower case, in which every run of punctuation and white space is one
-space, "licence" is spelled "license", and a space stands at both ends. Licences have SPDX names.
+space, "licence" is spelled "license", and a space stands at both ends. A plus after a version reads
+"or later", and the label "License:" reads "licensed under". Licences have SPDX names; a notice
+without a version gives the family's name.
 """
 
 from typing import NamedTuple
@@ -19,10 +21,12 @@ CUES = (
     "public domain",
     "under",
     "subject to",
+    "governed by",
+    "covered by",
 )
 
 _VERSION = r" (?:as published by the free software foundation )?(?:either )?(?:version |v ?)?"
-_MEANT_AS_LICENSE = r"(?: license|(?= $| or | and )|(?<=identifier ...)(?! 0 ))"
+_MEANT_AS_LICENSE = r"(?: license|(?= $| or | and | licensed )|(?<=identifier ...)(?! 0 ))"
 _GNU = r"(?:gnu )?"
 _CREATIVE_COMMONS = r"(?:cc by|creative commons (?:license )?(?:attribution|by))"
 _CC_TERMS = {
@@ -30,64 +34,90 @@ _CC_TERMS = {
     "SA": r"(?:sa|share ?alike)",
     "ND": r"(?:nd|no ?derivatives|no ?derivs)",
 }
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 _GNU_FAMILIES = {
     "AGPL": ("affero general public license", ["3.0"]),
     "LGPL": ("(?:lesser|library) general public license", ["2.0", "2.1", "3.0"]),
-    "GPL": ("general public license", ["2.0", "3.0"]),
-    "GFDL": ("free documentation license", ["1.2", "1.3"]),
+    "GPL": ("general public license", ["1.0", "2.0", "3.0"]),
+    "GFDL": ("free documentation license", ["1.1", "1.2", "1.3"]),
 }
+_NO_VERSION = rf"(?!(?: license)?{_VERSION}\d | instead )"
 
 
 def _number(version: str) -> str:
     major, minor = version.split(".")
-    return f"{major} {minor}" if minor != "0" else f"{major}(?! 1 )"
+    return f"{major} {minor}" if minor != "0" else f"{major}(?: 0)?(?! 1 )"
+
+
+def _gnu_name(short: str) -> str:
+    long, _ = _GNU_FAMILIES[short]
+    return f"{_GNU}(?:{long}(?: {short.lower()})?+|{short.lower()})"
 
 
 def _gnu_names() -> dict[str, str]:
     return {
         f"{short}-{version}": (
-            f"{_GNU}(?:(?:{long}(?: {short.lower()})?|{short.lower()}){_VERSION}"
-            f"|{short.lower()}v?){_number(version)}"
+            f"(?:(?:{_gnu_name(short)}(?: license)?{_VERSION}|{_GNU}{short.lower()}v?)"
+            f"{_number(version)}"
+            f"|version {_number(version)}(?: or later)? of the {_gnu_name(short)})"
         )
-        for short, (long, versions) in _GNU_FAMILIES.items()
+        for short, (_, versions) in _GNU_FAMILIES.items()
         for version in versions
     }
 
 
 def _creative_commons_names() -> dict[str, str]:
-    return {
-        "-".join(["CC-BY", *terms, version]): (
-            " ".join([_CREATIVE_COMMONS, *map(_CC_TERMS.get, terms)])
-            + f"(?: license)?{_VERSION}{version.replace('.', ' ')}"
-        )
-        for terms in ([], ["SA"], ["ND"], ["NC"], ["NC", "SA"], ["NC", "ND"])
-        for version in ("3.0", "4.0")
-    }
+    names, no_more_terms = {}, f"(?! (?:{'|'.join(_CC_TERMS.values())}) )"
+    for terms in ([], ["SA"], ["ND"], ["NC"], ["NC", "SA"], ["NC", "ND"]):
+        family = "-".join(["CC-BY", *terms])
+        wording = " ".join([_CREATIVE_COMMONS, *map(_CC_TERMS.get, terms)])
+        for version in _CC_VERSIONS:
+            number = version.replace(".", " ")
+            names[f"{family}-{version}"] = f"{wording}(?: license)?{_VERSION}{number}"
+        names[family] = f"{wording}{no_more_terms}{_NO_VERSION}"
+    return names
 
 
 # How a notice names each licence.
 NAMES = {
-    "Apache-2.0": rf"apache(?: software)?(?: license)?{_VERSION}2",
+    "Apache-2.0": rf"apache(?: software)?(?: license)?{_VERSION}2(?: 0)?",
     "MIT": rf"(?:mit|expat){_MEANT_AS_LICENSE}",
     "BSD-3-Clause": r"(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
     "BSD-2-Clause": r"(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "ISC": rf"isc{_MEANT_AS_LICENSE}",
     "BSL-1.0": rf"(?:boost software license|bsl){_VERSION}1 0",
-    "MPL-2.0": rf"(?:mozilla public license|mpl){_VERSION}2",
+    "MPL-1.1": rf"(?:mozilla public license|mpl){_VERSION}1 1",
+    "MPL-2.0": rf"(?:mozilla public license|mpl){_VERSION}2(?: 0)?",
+    "Artistic-2.0": rf"artistic(?: license)?{_VERSION}2(?: 0)?",
     "EPL-2.0": rf"(?:eclipse public license|epl){_VERSION}2",
     "CC0-1.0": r"(?:creative commons )?(?:cc0|cc zero|zero v1)",
     "Unlicense": r"unlicense",
     **_gnu_names(),
+    **{short: _gnu_name(short) + _NO_VERSION for short in _GNU_FAMILIES},
     **_creative_commons_names(),
 }
 
+# A notice that is denied, or that is about another work, is none.
+_AFFIRMED = r"(?<!(?: not| never| longer| cannot| nor|n t|with a work) (?:be |been |yet )?)"
 _GRANT = (
-    r"(?:(?<! not )(?<! never )(?<! longer )"
     r"(?:(?:licensed|released|distributed|published|available|provided|modify it"
-    r"|modify this document) under|subject to|spdx license identifier)"
-    r"(?: .{1,80}? (?:or|and))?(?: either)?(?: the terms(?: and conditions)? of)?(?: the| an?)?)"
+    r"|modify this document) under|subject to|(?:governed|covered) by|spdx license identifier)"
+    r"(?: .{1,80}? (?:or|and))?(?: either)?(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 )
 
+# The titles with which the full texts begin.
+_TITLES = {
+    "GPL-1.0-only": r"gnu general public license version 1 february 1989",
+    "GPL-2.0-only": r"gnu general public license version 2 june 1991",
+    "GPL-3.0-only": r"gnu general public license version 3 29 june 2007",
+    "LGPL-2.0-only": r"gnu library general public license version 2 june 1991",
+    "LGPL-2.1-only": r"gnu lesser general public license version 2 1 february 1999",
+    "LGPL-3.0-only": r"gnu lesser general public license version 3 29 june 2007",
+    "AGPL-3.0-only": r"gnu affero general public license version 3 19 november 2007",
+    "Apache-2.0": r"apache license version 2 0 january 2004",
+    "MPL-1.1": r"(?<=^ )mozilla public license version 1 1(?= $)",
+}
+
 
 def notice(license_name: str) -> str:
     """The identifier of a sentence that puts a work under a named licence."""
@@ -115,13 +145,19 @@ SENTENCES = {
     "bsd-endorsement": r"to endorse or promote products derived from this software without",
     "zlib-permission": r"permission is granted to anyone to use this software for any purpose",
     "zlib-origin": r"the origin of this software must not be misrepresented",
+    "artistic-intent": r"state the conditions under which a package may be copied",
+    "cc0-purpose": r"the laws of most jurisdictions .{1,60} exclusive copyright and related rights",
+    **{f"title:{name}": title for name, title in _TITLES.items()},
     "or-later": r"\d (?:of the license )?or (?:at your option )?(?:any later version|later)",
-    **{notice(name): f"{_GRANT} {pattern}" for name, pattern in NAMES.items()},
+    **{
+        notice(name): f"{_AFFIRMED}(?:{_GRANT} {pattern}|{pattern} licensed(?! under ))"
+        for name, pattern in NAMES.items()
+    },
 }
 
 
 class Rule(NamedTuple):
-    """A licence applies where these sentences follow each other, with no legal text between."""
+    """A licence applies where these sentences follow each other, with no other between."""
 
     license: str
     sentences: tuple[str, ...]
@@ -140,6 +176,9 @@ RULES = (
     Rule("ISC", ("isc-permission", "isc-as-is")),
     Rule("Zlib", ("zlib-permission", "zlib-origin")),
     Rule("Unlicense", ("unencumbered", "public-domain")),
+    Rule("Artistic-1.0", ("artistic-intent",)),
+    Rule("CC0-1.0", ("cc0-purpose",)),
+    *(Rule(name, (f"title:{name}",)) for name in _TITLES),
     *(Rule(f"{name}-or-later", (notice(name), "or-later")) for name in _gnu_names()),
     *(Rule(f"{name}-only", (notice(name),)) for name in _gnu_names()),
     *(Rule(name, (notice(name),)) for name in NAMES if name not in _gnu_names()),

@@ -18,9 +18,22 @@ from rinkcast.llm.license_rules import CUES, RULES, SENTENCES, Rule
 # A legal sentence that isn't known. It breaks a rule's sequence, as an added clause should.
 UNKNOWN = "unknown"
 
+# Sentences without a cue that stand between legal ones. They break a sequence too, unless they
+# have no two words, like the numbers of a list.
+OTHER = "other"
+_TWO_WORDS = r"\p{L}{2}\P{L}+\p{L}"
+
 # A stop that ends no abbreviation, or an empty line. Single line breaks only wrap a sentence.
 _SENTENCE_END = r"[.!?](?=\s)(?<!\b(?:v|ver|inc|ltd|co|corp)\.)|\n[ \t\r#*/;%-]*+\n"
 
+# Signs that mean something become words, and all others spaces. A label's value ends with its line.
+REWORDINGS = (
+    (r"(?<=\d)\+", " or later "),
+    (r"\n(?<=license:[^\n]{2,60}\n)", " and "),
+    (r"license:", " licensed under "),
+    (r"[^\p{L}\p{N}]+", " "),
+)
+
 
 def _has_cue(text: Column, cues: Sequence[str]) -> Column:
     return reduce(operator.or_, (text.contains(word) for word in cues))
@@ -28,8 +41,10 @@ def _has_cue(text: Column, cues: Sequence[str]) -> Column:
 
 def _normalised(sentence: Column) -> Column:
     padded = F.concat(F.lit(" "), sentence, F.lit(" "))
-    words = F.regexp_replace(padded, r"[^\p{L}\p{N}]+", " ")
-    return F.replace(words, F.lit("licenc"), F.lit("licens"))
+    spelled = F.replace(padded, F.lit("licenc"), F.lit("licens"))
+    for signs, words in REWORDINGS:
+        spelled = F.regexp_replace(spelled, signs, words)
+    return spelled
 
 
 def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
@@ -47,14 +62,23 @@ def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
 def sentence_identifiers(
     text: Column, sentences: Mapping[str, str] = SENTENCES, cues: Sequence[str] = CUES
 ) -> Column:
-    """The identifiers of a text's legal sentences, in order."""
+    """The identifiers of a text's legal sentences in order, with ``OTHER`` for text between."""
     key_words = [max(cue.split(" "), key=len) for cue in cues]
 
+    def of_sentence(raw: Column) -> Column:
+        other = F.when(raw.rlike(_TWO_WORDS), F.array(F.lit(OTHER))).otherwise(F.array())
+
+        def if_legal(words: Column) -> Column:
+            return F.when(_has_cue(words, cues), _identifiers(words, sentences))
+
+        return F.coalesce(F.when(_has_cue(raw, key_words), let(_normalised(raw), if_legal)), other)
+
     def identify(lowered: Column) -> Column:
-        likely = F.filter(F.split(lowered, _SENTENCE_END), lambda raw: _has_cue(raw, key_words))
-        legal = F.filter(F.transform(likely, _normalised), lambda words: _has_cue(words, cues))
-        found = F.flatten(F.transform(legal, lambda words: _identifiers(words, sentences)))
-        return F.when(_has_cue(lowered, key_words), found).otherwise(F.array())
+        found = F.flatten(F.transform(F.split(lowered, _SENTENCE_END), of_sentence))
+        listed = F.regexp_replace(F.array_join(found, " "), f"(?<={OTHER})(?: {OTHER})", "")
+        between = F.regexp_replace(listed, f"^{OTHER}|{OTHER}$", "")
+        names = F.regexp_extract_all(between, F.lit(r"\S+"), 0)
+        return F.when(_has_cue(lowered, key_words), names).otherwise(F.array())
 
     return let(F.lower(text), identify)
 
@@ -88,8 +112,9 @@ def scan_licenses(
 ) -> DataFrame:
     """A row per input row: doc_id, license, licenses and sentence_ids.
 
-    ``licenses`` has every licence found anywhere in the text, and ``license`` the one whose rule
-    comes first, or null. A null or empty text has no sentences. Ids are only passed through.
+    ``licenses`` has every licence whose rule matches anywhere in the text, however long that is,
+    and ``license`` the one whose rule comes first, or null. A denied notice is no match. A null or
+    empty text has no sentences. Ids are only passed through, so a repeated row is answered again.
     """
     identified = sentence_identifiers(text_or_empty(), sentences, cues).alias("sentence_ids")
     return (

@@ -1,8 +1,12 @@
 """The notices here are made up for the tests, around sentences of the public licence texts."""
 
+import random
+
 import pytest
+import regex
 
-from rinkcast.llm.licenses import UNKNOWN, scan_licenses
+from rinkcast.llm.license_rules import CUES, RULES, SENTENCES
+from rinkcast.llm.licenses import OTHER, REWORDINGS, UNKNOWN, scan_licenses
 from tests.llm.corpus import documents, physical_plan
 
 MIT = """Copyright (c) 2020 Example Inc. and others
@@ -52,6 +56,24 @@ CASES = [
     (GNU.format("", "3"), ["GPL-3.0-or-later"]),
     (GNU.format("Lesser ", "2.1"), ["LGPL-2.1-or-later"]),
     ("This file is not licensed under the MIT License.", []),
+    ("This file isn't licensed under the MIT License.", []),
+    ("This work may not be distributed under the MIT License.", []),
+    ("This project is not MIT licensed.", []),
+    ("This project is MIT licensed.", ["MIT"]),
+    ("License: MIT", ["MIT"]),
+    ("Name: example\nLicence: MIT\nAuthor: nobody", ["MIT"]),
+    ("SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]),
+    ("Use of this code is governed by the Apache License 2.0.", ["Apache-2.0"]),
+    ("Licensed under version 3 of the GNU General Public License.", ["GPL-3.0-only"]),
+    ("Licensed under the GNU General Public License (GPL) version 2.", ["GPL-2.0-only"]),
+    ("Licensed under the GPL.", ["GPL"]),
+    ("Licensed under CC BY-SA 2.5.", ["CC-BY-SA-2.5"]),
+    ("Available under the Creative Commons Attribution-ShareAlike License.", ["CC-BY-SA"]),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\nTerms.", ["LGPL-3.0-only"]),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 1, February 1989\n\nTerms.", ["GPL-1.0-only"]),
+    ("It is to state the conditions under which a\nPackage may be copied.", ["Artistic-1.0"]),
+    ("MOZILLA PUBLIC LICENSE\n Version 1.1\n\nAll Rights Reserved.", ["MPL-1.1", RESERVED]),
+    (MIT.format("No commercial use is allowed."), []),
     ("She studied at MIT and lost her driving license. The Apache License 2.0 is long.", []),
     ("word " * 200_000 + "Released under the GPLv2", ["GPL-2.0-only"]),
     ("Short. " * 100_000 + "Released under the ISC license.", ["ISC"]),
@@ -75,7 +97,7 @@ def test_notice(scanned, number):
 
 def test_the_cues_hide_no_licence_and_no_known_sentence(spark, scanned):
     def known(row):
-        return [name for name in row.sentence_ids if name != UNKNOWN]
+        return [name for name in row.sentence_ids if name not in (UNKNOWN, OTHER)]
 
     rows = [(number, text) for number, (text, _) in enumerate(CASES) if len(text or "") < 10_000]
     found = {row.doc_id: row for row in scanned}
@@ -85,6 +107,39 @@ def test_the_cues_hide_no_licence_and_no_known_sentence(spark, scanned):
         assert set(row.licenses) <= set(found[row.doc_id].licenses)
 
 
+def by_trying_every_rule(sentences):
+    """The licences of a list of sentences, with every pattern tried on every one of them."""
+    sequence, found = [], []
+    for words in (f" {each} ".lower().replace("licenc", "licens") for each in sentences):
+        for signs, meaning in REWORDINGS:
+            words = regex.sub(signs, meaning, words)
+        hits = {name: regex.search(f" (?:{form}) ", words) for name, form in SENTENCES.items()}
+        known = sorted((hit.start(), name) for name, hit in hits.items() if hit)
+        assert not known or any(cue in words for cue in CUES)
+        sequence += [name for _, name in known] or [None]
+    for name, wanted in RULES:
+        for at in range(len(sequence)):
+            if tuple(sequence[at : at + len(wanted)]) == wanted:
+                sequence[at : at + len(wanted)] = [None] * len(wanted)
+                found.append(name)
+    return list(dict.fromkeys(found))
+
+
+def test_shuffled_clauses_equal_trying_every_rule_at_every_place(spark):
+    rng = random.Random(3)
+    clauses = [SENTENCES[name].replace(".{0,40}", "") for name in dict(RULES[:5])["JSON"]]
+    others = [text for text, _ in CASES if text and len(text) < 80 and "\n" not in text]
+    others = [text for text in others if ". " not in text] + ["Nothing legal here"] * 9
+
+    def varied(clause):
+        return rng.choices([[clause], [], rng.sample(others, 2)], [4, 1, 1])[0]
+
+    texts = [[part for clause in clauses for part in varied(clause)] for _ in range(120)]
+    docs = documents(spark, enumerate("\n\n".join(sentences) for sentences in texts))
+    found = [row.licenses for row in sorted(scan_licenses(docs).collect())]
+    assert found == list(map(by_trying_every_rule, texts))
+
+
 def test_repeated_rows_without_ids_are_each_scanned(scanned):
     assert [row.sentence_ids for row in scanned if row.doc_id is None] == [["under:MIT"]] * 2
 
