@@ -187,7 +187,7 @@ def find_contamination(
     the runs of hit words, and ``item_ids`` the distinct items that occur, as sorted strings.
 
     A null text has no words, in either table. An item without an id hits words but isn't listed.
-    Repeated items count once. Document ids are only passed through.
+    Repeated items count once. Texts of any length are read whole, and their ids passed through.
     """
     found = _with_findings(docs.select("doc_id", "text"), benchmark, "found", width, share_bytes)
     item_ids = F.array_sort(F.array_distinct(F.array_compact("found.item_ids")))

@@ -50,7 +50,7 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     ``component_id`` is the smallest doc_id that links reach, and that row is ``kept``. A text that
     is null or has no words has no shingles, is linked with nothing and is kept. Every row counts as
     a document, even if its id is null or repeats; one row of a component is kept, and one without
-    an id only if the component has no other.
+    an id only if the component has no other. A text of any length is compared whole.
     """
     sketch = text_function(minhash.sketch, SKETCH, _SKETCH_CHUNK_BYTES)("text").alias("sketch")
     facts = text_key().alias("text_key"), F.octet_length("text").alias("weight")
