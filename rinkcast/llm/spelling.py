@@ -134,7 +134,7 @@ class _WordTrie:
 def _tally(
     ratio: float, residents: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each word that has near words in a meeting: how many, and the form that it finds there."""
+    """For each word that has near words in a meeting: how many, and its form among them."""
     home = _WordTrie(residents)
     for asking in chain([home.leaves], map(_Leaves.arrange, visitors)):
         sides = [home.leaves] if asking is home.leaves else [home.leaves, asking]

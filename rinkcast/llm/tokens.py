@@ -21,11 +21,11 @@ from rinkcast.llm.words import alphabet, byte_reader
 ID_TYPE = np.dtype("<u4")
 
 # Larger chunks repeat more of their words, which are looked up only once per chunk.
-ENCODING_CHUNK_BYTES = 4 << 20
+ENCODING_CHUNK_BYTES = 2 << 20
 
-# A worker remembers words in a table of so many slots, with so many bytes of ids: 192 MB in all.
-_SLOT_BITS = 22
-KNOWN_ID_BYTES = 64 << 20
+# A worker remembers words in a table of so many slots, with so many bytes of ids: 112 MB in all.
+_SLOT_BITS = 21
+KNOWN_ID_BYTES = 48 << 20
 
 _BYTES_PER_CALL = 1 << 13
 
@@ -45,6 +45,8 @@ _PROBE = (
 
 def tokenizer_file(name: str) -> str:
     """The path of a tokenizer's file in the folder that TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
