@@ -55,6 +55,33 @@ def _apply(arrays: tuple, features: np.ndarray) -> np.ndarray:
     return NetModel(*arrays).predict(features)
 
 
+def _layers(weights: np.ndarray, n_units: int) -> NetModel:
+    """Views of a flat weight vector as a net."""
+    hidden, bias, output, intercept = np.split(weights, [-2 * n_units - 1, -n_units - 1, -1])
+    return NetModel(hidden.reshape(-1, n_units), bias, output, intercept)
+
+
+def _error_sums(
+    n_units: int,
+    summary: FeatureSummary,
+    draws: Sequence[Draw],
+    labels: Sequence[LabelSummary],
+    shard: Shard,
+    trials: Sequence[tuple[int, np.ndarray]],
+) -> Keyed:
+    """Per trial, half the squared error on its net's training rows here, then the gradient."""
+    standardized = summary.standardize(shard.features)
+    for number, (at, weights) in enumerate(trials):
+        rows, net = ~draws[at].holds_out(shard.ids), _layers(weights, n_units)
+        inputs = standardized[rows]
+        hidden = net.activations(inputs)
+        errors = hidden @ net.output_weights + net.intercept
+        errors -= labels[at].standardize(shard.labels[rows])
+        blame = np.outer(errors, net.output_weights) * (hidden > 0)
+        slopes = NetModel(inputs.T @ blame, blame.sum(axis=0), errors @ hidden, errors.sum())
+        yield number, np.concatenate([errors @ errors / 2, *slopes], axis=None)
+
+
 @dataclass(frozen=True)
 class NeuralNet(Learner):
     """Minimises squared error on standardised inputs and labels, plus a penalty on the weights.
@@ -82,7 +109,7 @@ class NeuralNet(Learner):
 
     def fit_each(self, data: TrainingData, draws: Sequence[Draw]) -> Iterator[tuple[int, NetModel]]:
         summary, labels = data.feature_summary(), data.label_summaries(draws)
-        task = partial(self._error_sums, summary, draws, labels)
+        task = partial(_error_sums, self.hidden_units, summary, draws, labels)
         strength = self.penalty * math.sqrt(np.count_nonzero(summary.spread))
         limits = self.max_passes, self.tolerance, self.patience, self.n_trials
         room = max(self.driver_bytes // self.state_bytes(data.width), 1)
@@ -125,46 +152,20 @@ class NeuralNet(Learner):
     def _n_weights(self, width: int) -> int:
         return (width + 2) * self.hidden_units + 1
 
-    def _layers(self, weights: np.ndarray) -> NetModel:
-        """Views of a flat weight vector as a net."""
-        units = self.hidden_units
-        hidden, bias, output, intercept = np.split(weights, [-2 * units - 1, -units - 1, -1])
-        return NetModel(hidden.reshape(-1, units), bias, output, intercept)
-
     def _initial(self, width: int, draw: Draw) -> np.ndarray:
         random = np.random.default_rng(draw.seed)
         weights = np.zeros(self._n_weights(width))
-        net = self._layers(weights)
+        net = _layers(weights, self.hidden_units)
         for layer in (net.hidden_weights, net.output_weights):
             layer[:] = random.normal(0, _INITIAL_SCALE / math.sqrt(len(layer)), layer.shape)
         return weights
 
-    def _error_sums(
-        self,
-        summary: FeatureSummary,
-        draws: Sequence[Draw],
-        labels: Sequence[LabelSummary],
-        shard: Shard,
-        trials: Sequence[tuple[int, np.ndarray]],
-    ) -> Keyed:
-        """Per trial, half the squared error on its net's training rows here, then the gradient."""
-        standardized = summary.standardize(shard.features)
-        for number, (at, weights) in enumerate(trials):
-            rows, net = ~draws[at].holds_out(shard.ids), self._layers(weights)
-            inputs = standardized[rows]
-            hidden = net.activations(inputs)
-            errors = hidden @ net.output_weights + net.intercept
-            errors -= labels[at].standardize(shard.labels[rows])
-            blame = np.outer(errors, net.output_weights) * (hidden > 0)
-            slopes = NetModel(inputs.T @ blame, blame.sum(axis=0), errors @ hidden, errors.sum())
-            yield number, np.concatenate([errors @ errors / 2, *slopes], axis=None)
-
     def _penalised(
         self, weights: np.ndarray, sums: np.ndarray, strength: float, n_train: int
     ) -> Measured:
         """The loss per example and its gradient. Biases and the intercept are free."""
         charged = weights.copy()
-        net = self._layers(charged)
+        net = _layers(charged, self.hidden_units)
         net.hidden_bias[:] = net.intercept[:] = 0
         loss = sums[0] + strength * inner(charged, charged) / 2
         return loss / n_train, (sums[1:] + strength * charged) / n_train
@@ -172,7 +173,7 @@ class NeuralNet(Learner):
     def _unscaled(
         self, weights: np.ndarray, summary: FeatureSummary, labels: LabelSummary
     ) -> NetModel:
-        net = self._layers(weights)
+        net = _layers(weights, self.hidden_units)
         hidden_weights = net.hidden_weights * summary.scale[:, None]
         return NetModel(
             hidden_weights,
