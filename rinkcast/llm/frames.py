@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkcast.operators.joins import broadcast_if_small
+from rinkcast.operators.ranking import top_per_group
 from rinkcast.session import working_table
 
 # Per-document results up to this measured size are broadcast, so that texts needn't be shuffled.
@@ -116,6 +117,20 @@ def with_group_values(
     )
 
 
+def lowest_hashes(rows: DataFrame, groups: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` lowest distinct values of ``hash`` in each of a few groups, with their place.
+
+    Hashes are even, so a group's size tells below which bound they lie, but for a chance of one in
+    billions that fewer do. Only those below it are gathered.
+    """
+    distinct, keys = store(rows.distinct()), [*groups, "_all"]
+    distinct = distinct.withColumn("_all", F.isnotnull("hash"))
+    share = (count + 7 * count**0.5 + 20) / F.count("*")
+    bounds = distinct.groupBy(*keys).agg(((2 * share - 1) * 2.0**63).alias("_bound"))
+    low = distinct.join(F.broadcast(bounds), keys).where("hash <= _bound")
+    return top_per_group(low, ["hash"], keys, count).drop("_all", "_bound")
+
+
 def with_document_values(docs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """Left-join rows that are unique in ``doc_id`` and ``text_key``, as the struct ``name``."""
     packed = broadcast_if_small(values.select(F.struct("*").alias(name)), MAX_BROADCAST_BYTES)

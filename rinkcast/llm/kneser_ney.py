@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -23,17 +23,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.llm.arrays import bounds_of, mix, owners, ranges, run_bounds, text_chunks
+from rinkcast.llm.arrays import (
+    bounds_of,
+    joined_columns,
+    mix,
+    owners,
+    ranges,
+    run_bounds,
+    text_chunks,
+)
 from rinkcast.llm.count_runs import RUNS, add_up, by_shard, concatenate, each_run, pack, unpack
 from rinkcast.llm.frames import store, with_group_values
 from rinkcast.llm.words import NOT_WHITE_SPACE, RUN_MULTIPLIER, Words
+from rinkcast.session import scratch_tables
 
 BEGIN, END = 0, 1
 
-# What the unigrams give up is spread over all seen words and an unseen one, but over at least so
-# many, so that unseen words stay unlikely where there is little trusted text.
-LEAST_VOCABULARY = 1 << 21
-
 # A shard has the counts of this much trusted text, about a million trigrams.
 SHARD_TEXT_BYTES = 8 << 20
 
@@ -88,12 +93,7 @@ def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 def _gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
     """Join the columns of small parts into larger ones, whose sorted runs compress better."""
-    held = []
-    for part in chain(parts, [None]):
-        held += [part] if part else []
-        if held and (not part or sum(len(each[0]) for each in held) >= _NGRAMS_AT_ONCE):
-            columns, held = [np.concatenate(column) for column in zip(*held)], []
-            yield columns
+    return joined_columns(parts, _NGRAMS_AT_ONCE)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,15 +171,14 @@ def _shard_loads(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 
 def _request(replicas: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of the texts' n-grams for the shards that have ``replicas`` in this pass.
+    """Runs of the texts' n-grams for their shards, dealt among those shards' ``replicas``.
 
     Each run names its texts by their keys, so it doesn't depend on any other output of its task.
     """
 
     def wanted(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         keys, text = _lookups(chunk["text"])
-        now = np.flatnonzero(replicas[_shard_of(keys, len(replicas))])
-        return keys[now], chunk["key"].to_numpy()[text[now]]
+        return keys, chunk["key"].to_numpy()[text]
 
     for keys, askers in _gathered(map(wanted, _chunks(batches))):
         for shard, own in by_shard(_shard_of(keys, len(replicas))):
@@ -226,15 +225,23 @@ class TrigramModel:
 
     @classmethod
     def fit(cls, trusted: DataFrame, n_shards: int | None = None) -> "TrigramModel":
-        """Count all trigrams of every ``text``. Without any, all words are equally likely.
+        """Count all trigrams of every ``text``. Without any, every text has a perplexity of 1.
 
-        The number of shards follows the amount of text and doesn't change any probability.
+        What the unigrams give up is spread evenly over the seen words and one that stands for all
+        others. The number of shards follows the amount of text and doesn't change any probability.
         """
         context = trusted.sparkSession.sparkContext
         if n_shards is None:
             (size,) = store(trusted.agg(F.sum(F.octet_length("text")).alias("size"))).first()
-            for_all_cores = min(4 * context.defaultParallelism, 256)
+            for_all_cores = min(2 * context.defaultParallelism, 256)
             n_shards = max((size or 0) // SHARD_TEXT_BYTES, for_all_cores)
+        with scratch_tables() as keep:
+            model = cls._estimate(trusted, n_shards)
+            keep(model.costs)
+        return model
+
+    @classmethod
+    def _estimate(cls, trusted: DataFrame, n_shards: int) -> "TrigramModel":
         rows = trusted.select("text").mapInArrow(_trigram_rows, "a long, b long, c long")
         trigrams = _counted(rows, "a", "b", "c")
         pairs = _counted(trigrams, "b", "c")
@@ -244,7 +251,7 @@ class TrigramModel:
         n_words, total, mass = words.agg(
             F.count("*"), F.sum("n"), F.sum(freed.cast("decimal(13, 12)"))
         ).first()
-        unseen = (float(mass) / total if total else 1) / max(n_words + 1, LEAST_VOCABULARY)
+        unseen = (float(mass) / total if total else 1) / (n_words + 1)
         words = words.withColumn("probability", (F.col("n") - freed) / (total or 1) + unseen)
         pairs, word_contexts = _interpolate(pairs, words)
         pairs = store(pairs)
@@ -273,7 +280,7 @@ class TrigramModel:
         return replicas
 
     def _join(self, texts: DataFrame, replicas: np.ndarray) -> DataFrame:
-        """Each key's costs in the shards that have ``replicas``."""
+        """Each key's costs, with so many ``replicas`` of each shard."""
         shards = np.arange(self.n_shards, dtype=np.int32)
         copies = {"shard": shards.repeat(replicas), "replica": ranges(0, replicas).astype(np.int32)}
         # It has a row for each task of the join.
@@ -285,19 +292,19 @@ class TrigramModel:
         )
         return store(_sum_by_key(answers.withColumn("cost", F.col("cost").cast("decimal(28)"))))
 
-    def perplexities(self, docs: DataFrame, key: Column, n_passes: int = 4) -> DataFrame:
+    def perplexities(self, docs: DataFrame, key: Column, n_passes: int = 3) -> DataFrame:
         """For each ``key`` of texts with words: n_rows, n_words and the perplexity per word.
 
         The end of a text counts as a word to predict. Rows that share a key should share the text.
-        The shards are joined in ``n_passes`` scans of the texts, each of which frees its shuffle
-        before the next; more passes need less disk and give the same result.
+        The texts meet the shards in ``n_passes`` shares, each of which frees its shuffle before
+        the next; more passes need less disk and give the same result.
         """
-        texts = docs.select(key.alias("key"), "text")
-        replicas, turns = self._replicas(texts), np.arange(self.n_shards) % n_passes
-        parts = [self._join(texts, replicas * (turns == turn)) for turn in np.unique(turns)]
+        texts, share = docs.select(key.alias("key"), "text"), F.pmod(F.hash("key"), F.lit(n_passes))
+        replicas = -(-self._replicas(texts) // n_passes)
+        parts = [self._join(texts.where(share == turn), replicas) for turn in range(n_passes)]
         n_predicted = F.expr("n_lookups div (3 * n_rows)")
         cost = F.expr("double(cost / n_rows)") * _COST_UNIT - math.log(self.opening)
-        return _sum_by_key(reduce(DataFrame.union, parts)).select(
+        return reduce(DataFrame.union, parts).select(
             "key",
             "n_rows",
             (n_predicted - 1).alias("n_words"),

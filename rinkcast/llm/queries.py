@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from rinkcast.llm.decontamination import find_contamination
 from rinkcast.llm.exact_dedup import DigestIndex, find_exact_copies
-from rinkcast.llm.kneser_ney import TrigramModel
 from rinkcast.llm.language_id import LanguageModel
 from rinkcast.llm.licenses import scan_licenses
 from rinkcast.llm.line_dedup import deduplicate_lines
 from rinkcast.llm.minhash import MinHash
 from rinkcast.llm.near_dedup import find_near_copies
-from rinkcast.llm.packing import cut_pieces, pack_pieces
-from rinkcast.llm.quality import score_quality, trusted_documents
+from rinkcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from rinkcast.llm.quality import CrossFittedModel, score_quality, trusted_documents
 from rinkcast.llm.sharding import assign_shards
 from rinkcast.llm.simhash import find_similar
 from rinkcast.llm.token_files import read_tokens, write_tokens
@@ -60,10 +59,19 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _encoded_pieces(docs: DataFrame) -> DataFrame:
+    encoder = Encoder(docs.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return cut_pieces(docs, encoder)
+
+
 def packed_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in sequences of 4,096 tokens, with its checksum."""
-    encoder = Encoder(docs.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return pack_pieces(_with_checksum(cut_pieces(docs, encoder)))
+    return pack_pieces(_with_checksum(_encoded_pieces(docs)))
+
+
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences of ``packed_layout``, with their ids."""
+    return assemble_sequences(pack_pieces(_encoded_pieces(docs)))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +106,10 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's perplexity under a model of the well-labelled ones, and whether it stays."""
+    """Every document's perplexity under a model of well-labelled others, and whether it stays."""
     docs = read_corpus_table(spark, data_dir)
     trusted = trusted_documents(docs, read_corpus_table(spark, data_dir, "labels"))
-    return score_quality(docs, TrigramModel.fit(trusted)).drop("text_key")
+    return score_quality(docs, CrossFittedModel.fit(trusted)).drop("text_key")
 
 
 def token_output(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
