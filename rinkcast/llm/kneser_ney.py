@@ -125,16 +125,21 @@ def _counted(rows: DataFrame, *words: str) -> DataFrame:
     return store(rows.groupBy(*words).agg(F.count("*").alias("n")))
 
 
-def _interpolate(counts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _with_lower(counts: DataFrame, lower: DataFrame) -> DataFrame:
+    """Store one order's counts, each with the probability that the ``lower`` order gives it."""
+    words = counts.columns[:-1]
+    lower = lower.selectExpr(*words[1:], "n AS n_rows", "probability AS lower")
+    return store(with_group_values(counts, lower, words[1:], words).select(*words, "n", "lower"))
+
+
+def _interpolate(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One order's n-grams with n, probability and gain, and its contexts with their backoff."""
-    words, freed = counts.columns[:-1], _freed(counts)
+    words, freed = counts.columns[:-2], _freed(counts)
     sums = F.count("*").alias("n_rows"), F.sum("n").alias("total")
     # Decimals add up to the same in any order.
     mass = F.sum(freed.cast("decimal(13, 12)")).cast("double").alias("mass")
     contexts = store(counts.groupBy(words[:-1]).agg(*sums, mass))
-    lower = lower.selectExpr(*words[1:], "n AS n_rows", "probability AS lower")
-    grams = with_group_values(counts, lower, words[1:], words).drop("n_rows")
-    grams = with_group_values(grams, contexts, words[:-1], words)
+    grams = with_group_values(counts, contexts, words[:-1], words)
     own, inherited = F.col("n") - freed, F.col("mass") * F.col("lower")
     probability = ((own + inherited) / F.col("total")).alias("probability")
     return (
@@ -156,6 +161,15 @@ def _cost_runs(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
             yield pack(shard, _COSTS, [keys[order], costs[order]])
 
 
+def _as_runs(n_shards: int, *factors: DataFrame) -> DataFrame:
+    runs = (table.mapInArrow(partial(_cost_runs, n_shards), RUNS) for table in factors)
+    return reduce(DataFrame.union, runs)
+
+
+def _opening(contexts: DataFrame) -> float:
+    return math.prod(row.backoff for row in contexts.where(F.col("b") == BEGIN).collect())
+
+
 def _lookup(keys: np.ndarray, costs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The costs of the ``wanted`` among sorted keys, and 0 for the others."""
     if not len(keys):
@@ -235,39 +249,34 @@ class TrigramModel:
             (size,) = store(trusted.agg(F.sum(F.octet_length("text")).alias("size"))).first()
             for_all_cores = min(2 * context.defaultParallelism, 256)
             n_shards = max((size or 0) // SHARD_TEXT_BYTES, for_all_cores)
+        rows = trusted.select("text").mapInArrow(_trigram_rows, "a long, b long, c long")
+        # The counts take many times the room of the text, so each table goes once it has served.
         with scratch_tables() as keep:
-            model = cls._estimate(trusted, n_shards)
-            keep(model.costs)
-        return model
+            with scratch_tables() as hand_on:
+                counts = _counted(rows, "a", "b", "c")
+                bigram, pairs = cls._lower_orders(counts, n_shards)
+                lower_costs, counts = hand_on(bigram.costs), hand_on(_with_lower(counts, pairs))
+            trigrams, contexts = _interpolate(counts)
+            costs = _as_runs(n_shards, contexts, trigrams.select("a", "b", "c", "gain"))
+            costs = keep(store(costs.union(lower_costs)))
+            return cls(costs, n_shards, bigram.unseen, bigram.opening * _opening(contexts))
 
     @classmethod
-    def _estimate(cls, trusted: DataFrame, n_shards: int) -> "TrigramModel":
-        rows = trusted.select("text").mapInArrow(_trigram_rows, "a long, b long, c long")
-        trigrams = _counted(rows, "a", "b", "c")
-        pairs = _counted(trigrams, "b", "c")
-        words = _counted(pairs, "c")
-
-        freed = _freed(words)
-        n_words, total, mass = words.agg(
-            F.count("*"), F.sum("n"), F.sum(freed.cast("decimal(13, 12)"))
-        ).first()
-        unseen = (float(mass) / total if total else 1) / (n_words + 1)
-        words = words.withColumn("probability", (F.col("n") - freed) / (total or 1) + unseen)
-        pairs, word_contexts = _interpolate(pairs, words)
-        pairs = store(pairs)
-        trigrams, pair_contexts = _interpolate(trigrams, pairs)
-
-        factors = (
-            words.select("c", (F.col("probability") / unseen).alias("gain")),
-            word_contexts,
-            pairs.select("b", "c", "gain"),
-            pair_contexts,
-            trigrams.select("a", "b", "c", "gain"),
-        )
-        runs = [table.mapInArrow(partial(_cost_runs, n_shards), RUNS) for table in factors]
-        openings = word_contexts.union(pair_contexts.drop("a")).where(F.col("b") == BEGIN)
-        opening = math.prod(row.backoff for row in openings.collect())
-        return cls(store(reduce(DataFrame.union, runs)), n_shards, unseen, opening)
+    def _lower_orders(cls, trigrams: DataFrame, n_shards: int) -> tuple["TrigramModel", DataFrame]:
+        """The model without its trigrams, and the probabilities of its pairs."""
+        with scratch_tables() as keep:
+            pairs = _counted(trigrams, "b", "c")
+            words = _counted(pairs, "c")
+            freed = _freed(words)
+            sums = F.count("*"), F.sum("n"), F.sum(freed.cast("decimal(13, 12)"))
+            n_words, total, mass = words.agg(*sums).first()
+            unseen = (float(mass) / total if total else 1) / (n_words + 1)
+            words = words.withColumn("probability", (F.col("n") - freed) / (total or 1) + unseen)
+            pairs, contexts = _interpolate(_with_lower(pairs, words))
+            pairs = keep(store(pairs))
+            gains = words.select("c", (F.col("probability") / unseen).alias("gain"))
+            costs = keep(store(_as_runs(n_shards, gains, contexts, pairs.select("b", "c", "gain"))))
+            return cls(costs, n_shards, unseen, _opening(contexts)), pairs
 
     def _replicas(self, texts: DataFrame) -> np.ndarray:
         """How many tasks should share each shard's lookups. It only spreads the work."""
