@@ -50,9 +50,11 @@ class DigestIndex:
         return cls(spark, table, n_buckets)
 
     def join(self, entries: DataFrame, how: str) -> DataFrame:
-        """Sort-merge join rows that have a ``digest`` with the index, bucket by bucket."""
+        """Sort-merge join rows with a distinct ``digest`` to the index, bucket by bucket."""
         index = self.spark.table(self.table).hint("merge")
-        return entries.repartition(self.n_buckets, "digest").join(index, "digest", how)
+        # Unless they are stored, Spark moves an anti-join below the aggregate that made them
+        # distinct, and so sends all copies of a text to one task.
+        return store(entries).repartition(self.n_buckets, "digest").join(index, "digest", how)
 
     def add(self, entries: DataFrame) -> None:
         """Append those of the distinct (digest, keep_id) whose digest is new.
@@ -75,7 +77,7 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex, n_batches: int = 1) -
     """Add the documents to the index and say for each row which document stays in its place.
 
     Returns doc_id, text_key, digest, keep_id, group_size (equal texts among ``docs``) and kept.
-    Texts are equal if they are after lower-casing A to Z; null is empty. A text that the index
+    Texts of any length are compared with A to Z in lower case; null is empty. A text that the index
     knows stays with the document recorded there. Of a new text the largest doc_id stays, null being
     the smallest, and of repeated rows just one. Giving the same documents again gives the same.
 

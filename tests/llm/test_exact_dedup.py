@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import pyarrow.parquet as pq
 
 from rinkcast.llm.exact_dedup import DigestIndex, drop_exact_copies, find_exact_copies
@@ -38,6 +41,23 @@ def test_odd_rows_in_batches_and_once_more_as_a_filter(spark, tmp_path):
     assert spark.table(index.table).count() == len(kept)
 
 
+def test_result_equals_grouping_in_a_dictionary(spark, tmp_path):
+    rng, groups = random.Random(1), defaultdict(list)
+    rows = [(n, "".join(rng.choices("aAéÉ ", k=rng.randrange(4)))) for n in range(-300, 300)]
+    for doc_id, text in rows:
+        groups[text.encode().lower()].append(doc_id)
+    expected = [(n, max(ids), len(ids), n == max(ids)) for ids in groups.values() for n in ids]
+    index = DigestIndex.open(spark, str(tmp_path), 4)
+    assert_rows(verdicts(documents(spark, rows), index, 2), expected)
+
+
+def test_copies_are_merged_before_they_are_shuffled_to_the_index(spark, tmp_path):
+    copies = spark.range(1000).selectExpr("binary(string(id % 2)) AS digest", "id")
+    joined = DigestIndex.open(spark, str(tmp_path), 4).join(copies.groupBy("digest").max(), "anti")
+    assert "Aggregate" not in physical_plan(joined)
+    assert spark.read.parquet(*joined.inputFiles()).count() == 2
+
+
 def test_the_index_removes_copies_across_batches(spark, tmp_path, monkeypatch):
     offered, add = [], DigestIndex.add
 
