@@ -1,12 +1,14 @@
 """The jobs on the sample tables, and the pipeline on a corpus with planted cases."""
 
 import random
+import zlib
 
 import duckdb
 import pytest
 
 import corpus_pipeline
 from rinkcast.llm import queries
+from rinkcast.sources.store import read_stored
 from rinkcast.sources.tables import small_table
 from tests.llm.corpus import documents, prose, with_words_replaced
 from tests.support import assert_rows, sample_dir
@@ -68,12 +70,13 @@ def test_perplexity_catches_junk_rather_than_other_untrusted_text(ask):
 
 
 def write_tables(spark, folder, rows, items):
-    documents(spark, rows, lang=True).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows, lang=True).selectExpr("*", "-1 AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
     benchmark = small_table(spark, items, "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     rng = random.Random(9)
     clean = [prose(rng, 300) for _ in range(60)]
     question, footer = prose(rng, 30), prose(rng, 200)
@@ -82,6 +85,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         (0, clean[0], "aa"),
         (60, f"{prose(rng, 20)}\n{footer}", "aa"),
         (61, f"{prose(rng, 20)}\n{footer}!", None),
+        (62, prose(rng, 40_000), "aa"),
         (100, prose(rng, 300, "ка ло ми не су"), None),
         (101, None, "aa"),
         (102, clean[1], "aa"),
@@ -89,9 +93,20 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         (104, f"{prose(rng, 200)} {question}", "aa"),
     ]
     write_tables(spark, tmp_path, rows, [(1, question)])
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id").collect()
-    assert [piece.doc_id for piece in pieces] == list(range(62))
-    assert pieces[61].length < pieces[60].length / 5
+    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    pieces = pieces.orderBy("doc_id", "piece").collect()
+    assert [piece.doc_id for piece in pieces if piece.piece == 0] == list(range(63))
+    assert pieces[61].length < pieces[60].length / 5 and pieces[-1].start > 40_000
+    cleaned = read_stored(spark, f"{tmp_path}/out/decontamination")
+    assert all(row.n_chars == len(row.text) for row in cleaned.collect())
+
+    stages = [("cleaned", lambda *_: cleaned), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    written = corpus_pipeline.write_sequences(spark, str(tmp_path), f"{tmp_path}/out")
+    ids = dict(written.select("sequence_id", "ids").collect())
+    for piece in pieces:
+        own = ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(own) == piece.ids_crc32
 
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
