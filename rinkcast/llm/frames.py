@@ -22,22 +22,29 @@ MAX_HOT_GROUPS = 10_000
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark frees a stored table's shuffles at once, and hands texts to Python in small batches: both
+# sides keep the room that their largest batch took for as long as they live.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _WHILE_STORING}
     try:
+        for key, value in _WHILE_STORING.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and let Spark free the shuffles behind them."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _frugal(rows.sparkSession):
         return working_table(rows)
 
 
