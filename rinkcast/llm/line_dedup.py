@@ -190,13 +190,13 @@ def _candidates(distinct: DataFrame, max_edits: int) -> DataFrame:
     """The stored members (group, node) whose texts must be compared: families, and crowded keys."""
     keyed = segment_groups(distinct, max_edits)
     facts = F.count("*").alias("n_rows"), F.bool_or("indexed").alias("has_segment")
-    unusual = keyed.groupBy("group").agg(*facts)
-    unusual = store(unusual.where(f"n_rows > {CROWDED_LINES} OR NOT has_segment"))
-    keyed = with_group_values(keyed.drop("indexed"), unusual, ["group"], ["node"])
+    sizes = store(keyed.groupBy("group").agg(*facts).where(F.col("n_rows") > CROWDED_LINES))
+    keyed = with_group_values(keyed, sizes, ["group"], ["node"])
     crowded, usual = keyed.where("has_segment"), keyed.where(F.isnull("n_rows"))
     # A family is named for its least member, and like a key it must end in the edits it allows.
     tagged = f"node * {EDITS_MASK + 1} + (`group` & {EDITS_MASK}) AS node"
-    sketched = usual.join(distinct, "node").selectExpr("group", tagged, "n_chars", "sketch")
+    sketched = usual.join(distinct, "node")
+    sketched = sketched.selectExpr("group", tagged, "indexed", "n_chars", "sketch")
     families = components(store(link_small_groups(sketched, partial(by_sketch, max_edits))))
     families = families.selectExpr("component AS group", f"node div {EDITS_MASK + 1} AS node")
     return store(families.union(crowded.select("group", "node").distinct()))

@@ -117,13 +117,19 @@ def _link_whole(comparer: Comparer, batches: Iterable[pa.RecordBatch]) -> Iterat
         return pa.record_batch(columns | {"weight": np.full(len(batch), batch[:1].nbytes)})
 
     for rows in _whole_tiles(map(as_tiles, batches)):
-        nodes = rows["node"].to_numpy()
-        joined = nodes[_connect(rows, comparer(rows))]
-        yield pa.record_batch({"node": nodes, "to": joined}).filter(joined != nodes)
+        groups = run_bounds(rows["group"].to_numpy())
+        wanted = np.logical_or.reduceat(np.asarray(rows["indexed"]), groups[:-1])
+        if len(rows := rows.filter(wanted[owners(groups)])):
+            nodes = rows["node"].to_numpy()
+            joined = nodes[_connect(rows, comparer(rows))]
+            yield pa.record_batch({"node": nodes, "to": joined}).filter(joined != nodes)
 
 
 def link_small_groups(members: DataFrame, comparer: Comparer) -> DataFrame:
-    """``link_groups`` in one shuffle, for groups of a bounded size that bring their payloads."""
+    """``link_groups`` in one shuffle, for groups of a bounded size that bring their payloads.
+
+    A group in which no member is ``indexed`` is skipped.
+    """
     together = members.repartition("group").sortWithinPartitions("group", "node")
     return together.mapInArrow(partial(_link_whole, comparer), "node long, to long")
 
