@@ -29,8 +29,7 @@ from rinkcast.llm.arrays import (
     text_chunks,
     text_function,
 )
-from rinkcast.llm.frames import free_name, text_key
-from rinkcast.operators.ranking import top_per_group
+from rinkcast.llm.frames import free_name, lowest_hashes, text_key
 
 UNDETERMINED = "und"
 
@@ -140,8 +139,7 @@ def _cluster(n_centroids: int, sample: pa.Table) -> pa.Table:
 
 def _sample(examples: DataFrame, size: int) -> DataFrame:
     """Up to ``size`` distinct texts of each language, those with the lowest hashes."""
-    hashes = examples.select("lang", text_key().alias("hash")).distinct()
-    chosen = top_per_group(hashes, ["hash"], ["lang"], size)
+    chosen = lowest_hashes(examples.select("lang", text_key().alias("hash")), ["lang"], size)
     # It has at most ``size`` rows for each of a bounded number of languages.
     found = examples.withColumn("hash", text_key()).join(F.broadcast(chosen), ["lang", "hash"])
     return found.select("lang", "place", "text").distinct()
@@ -191,7 +189,8 @@ class LanguageModel:
         """Learn from the rows that have a ``lang`` and a text with a letter.
 
         Only the clustering uses a sample, of at most ``sample_per_language`` distinct texts.
-        Inverse document frequencies and rejection floors come from all of those rows.
+        Inverse document frequencies and rejection floors come from all of those rows. More
+        languages than ``MAX_CENTROIDS`` has room for are refused.
         """
         examples = docs.select("lang", "text").where(F.isnotnull("lang"))
         examples = examples.where(F.col("text").rlike(r"\p{L}"))
@@ -237,6 +236,7 @@ class LanguageModel:
         Only the text counts, all of it. A tie goes to the language that sorts first. A null text or
         one without letters is ``und``, scores 0 and is rejected; other rejected texts keep their
         nearest language. A model without languages says ``und`` and rejects no text with a letter.
+        A repeated row is answered again, alike.
         """
         judged = self._with_verdict(docs.select("doc_id", "text"), "verdict")
         return judged.select("doc_id", "verdict.*")

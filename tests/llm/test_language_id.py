@@ -1,10 +1,13 @@
 """The languages here are made up from syllables."""
 
+import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
-from rinkcast.llm.language_id import LanguageModel
+from rinkcast.llm.language_id import FEATURE_BITS, LanguageModel
 from tests.llm.corpus import documents, ids_and_texts, prose
 from tests.support import assert_rows
 
@@ -39,6 +42,32 @@ def test_held_out_texts_are_recognised_and_kept(spark, model):
     assert all(0.3 < row.score <= 1 and not row.rejected for row in found)
 
 
+def cosines_by_dictionary(text, idf, centroids):
+    letters = " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
+    letters, counts = f" {letters} ", Counter()
+    for size in (1, 2, 3):
+        for gram in (letters[at : at + size] for at in range(len(letters) - size + 1)):
+            value = 1
+            for letter in gram:
+                value = (value + ord(letter)) * 0x9E3779B1 % 2**32
+            counts[value >> 32 - FEATURE_BITS] += gram != " "
+    weights = {feature: (1 + math.log(n)) * idf[feature] for feature, n in counts.items() if n}
+    length = math.hypot(*weights.values())
+    return sum(weight / length * centroids[feature] for feature, weight in weights.items())
+
+
+def test_scores_equal_a_plain_calculation_and_ties_go_to_the_first_language(spark, model):
+    texts, arrays = [text for text, _ in examples(5)] + ["Ka, LO! 7 eau"], model.centroids.value
+    docs = documents(spark, enumerate(texts))
+    for row in model.predict(docs).collect():
+        cosines = cosines_by_dictionary(texts[row.doc_id], arrays["idf"], arrays["centroids"])
+        assert row.score == pytest.approx(cosines.max(), rel=1e-4)
+        assert row.lang_pred == model.languages[arrays["languages"][cosines.argmax()]]
+    alike = spark.sparkContext.broadcast(arrays | {"centroids": 0 * arrays["centroids"]})
+    tied = replace(model, centroids=alike).predict(docs)
+    assert {row.lang_pred for row in tied.collect()} == {"aa"}
+
+
 def test_unknown_languages_and_texts_without_letters_are_rejected(spark, model):
     unknown = [prose(RNG, 100, style) for style in ("zy wq px dj fy ba", "中 文 字 語")]
     known = [(None, prose(RNG, 50, STYLES[0][1]))] * 2
