@@ -4,6 +4,8 @@ Lists of any kind are held as their values end to end plus ``bounds``: list i is
 ``values[bounds[i]:bounds[i + 1]]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -131,12 +133,24 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sli
     return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, chunk_bytes)
 
 
+def _return_spare_memory() -> None:
+    """Give the system what a worker's earlier tasks freed, but its allocators still hold."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_function(
     compute: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
     """An Arrow UDF over a text and any further columns that calls ``compute`` chunk by chunk."""
+    is_new_task = True
 
     def by_chunks(*columns: pa.Array) -> pa.Array:
+        nonlocal is_new_task
+        if is_new_task:
+            is_new_task = False
+            _return_spare_memory()
         chunks = text_chunks(columns[0], chunk_bytes)
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in chunks])
 

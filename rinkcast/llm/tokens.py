@@ -5,9 +5,7 @@ where that split is certain therefore leaves its ids as they are, and most of th
 seen before. A tokenizer that splits elsewhere is recognised and given whole texts.
 """
 
-import ctypes
 import os
-import sys
 from collections.abc import Callable
 from pathlib import Path
 
@@ -165,13 +163,6 @@ class _WordEncoder:
         return self._known.look_up(words, self._encode_new)
 
 
-def _return_spare_memory() -> None:
-    """Give the system what a worker's earlier tasks freed, but its allocators still hold."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
-
-
 class Encoder:
     """A tokenizer file, sent to the executors, and the id that ends every document.
 
@@ -187,7 +178,6 @@ class Encoder:
     def _word_encoder(self) -> _WordEncoder:
         state = self._state.value
         if "words" not in state:
-            _return_spare_memory()
             tokenizer = Tokenizer.from_str(state["definition"])
             tokenizer.no_truncation()
             tokenizer.no_padding()
