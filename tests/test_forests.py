@@ -140,3 +140,11 @@ def test_the_stored_forest_has_pure_leaves_and_a_low_error_out_of_bag(spark):
     unseen = rows[rows.n_draws == 0].groupby(keys, as_index=False).estimate.mean()
     baseline = (unseen.label - unseen.label.mean()).abs().mean()
     assert (unseen.estimate - unseen.label).abs().mean() < 0.8 * baseline
+
+
+def test_a_hundred_forests_grow_in_one_wave(awkward):
+    forest = RandomForest(n_trees=2)
+    models = forest.fit(awkward, list(map(Draw, range(100))))
+    assert len({grove.path for model in models for grove in model.groves}) == 1
+    scored = np.stack(forest.predict(models, awkward.examples).toPandas().predictions)
+    assert np.unique(scored, axis=1).shape == (awkward.n_rows, 100)
