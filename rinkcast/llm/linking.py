@@ -6,7 +6,8 @@ so that a group of near copies, however large, is connected in this one pass.
 
 Members that the pass leaves outside their group's main component are then compared with all
 others, block against block. No link that could join two components is left untried, and the extra
-work is proportional to the number of such members times the size of their group.
+work is proportional to the number of such members times the size of their group. Where they are
+many, the group is *scattered*, and a caller that knows a cheaper exact way can take it over.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -26,6 +27,9 @@ from rinkcast.llm.frames import broadcast_if_few, store, with_group_values
 BLOCK_BYTES = 4 << 20
 BLOCK_MEMBERS = 1024
 
+# A group is scattered if more blocks than this lie outside its main component.
+MAX_OUTER_BLOCKS = 4
+
 _PIVOTS = 16
 _PAIRS_AT_ONCE = 1 << 17
 
@@ -138,7 +142,8 @@ def _blocks_with_pivots(members: DataFrame) -> DataFrame:
     n_blocks = F.least(F.ceil(F.col("total") / BLOCK_BYTES), F.ceil(F.col("n_rows") / 2))
     n_pivots = F.least(F.lit(_PIVOTS), F.col("n_rows") / n_blocks)
     # Groups with much the same members draw the same pivots.
-    is_pivot = (F.hash("node") / 2**32 + 0.5) * F.col("n_rows") < n_pivots
+    is_drawn = (F.hash("node") / 2**32 + 0.5) * F.col("n_rows") < n_pivots
+    is_pivot = is_drawn | (F.col("node") == F.col("group"))
     own = F.pmod(F.xxhash64("node"), n_blocks)
     blocks = F.when(is_pivot, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(own))
     # Each member of a divided group is tracked once, in its own block.
@@ -180,17 +185,35 @@ def _blocks_against_blocks(members: DataFrame) -> DataFrame:
     return tiles.withColumns(marks).drop("partner", "n_rows", "main", "n_outer", "n_inner")
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFrame:
+def tie_groups(members: DataFrame) -> DataFrame:
+    """Pairs of nodes that connect all members of each group, without comparing any."""
+    summary = F.min("node").alias("to"), F.count("*").alias("n_rows")
+    least = store(members.groupBy("group").agg(*summary))
+    return with_group_values(members, least, ["group"], ["node"]).selectExpr("node AS root", "to")
+
+
+def link_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    comparer: Comparer,
+    link_scattered: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Pairs of nodes that connect just what all linked pairs within the groups would connect.
 
     ``members`` come from ``shared_groups``. ``payloads`` is a stored table with a row per node,
-    whose columns ``comparer`` finds in the rows that it is given.
+    whose columns ``comparer`` finds in the rows that it is given. A member that its group is named
+    for is a pivot. ``link_scattered`` gives the pairs for the members of all scattered groups.
     """
     loaded = payloads.join(broadcast_if_few(members), "node")
     first = _compare(_blocks_with_pivots(loaded), comparer)
     links = first.where("root != to").select("root", "to")
     tracked = first.where("tracked").selectExpr("group", "root AS node", "weight", "to AS root")
     groups = store(_unsettled_groups(tracked))
+    is_scattered = F.col("n_outer") > MAX_OUTER_BLOCKS
+    if link_scattered and not groups.where(is_scattered).isEmpty():
+        scattered = with_group_values(tracked, groups, ["group"], ["node"]).where(is_scattered)
+        links = links.union(link_scattered(store(scattered.select("group", "node", "weight"))))
+        groups = groups.where(~is_scattered)
     if groups.isEmpty():
         return links
     loaded = payloads.join(broadcast_if_few(tracked), "node")

@@ -134,9 +134,13 @@ class MinHash:
         shingles, bounds = shingle_sets(rows["text"], self.width)
         codes, sizes = pa.array(shingles).dictionary_encode().indices.to_numpy(), np.diff(bounds)
         possible, marked = self.by_signature(rows), np.zeros(len(codes), bool)
+        # A set can share only those of its shingles that occur twice among these rows.
+        n_common = np.diff(bounds_of((np.bincount(codes) > 1)[codes])[bounds])
 
         def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            linked = possible(left, right)
+            most = np.minimum(n_common[left], n_common[right])
+            linked = 100 * most >= self.percent * (sizes[left] + sizes[right] - most)
+            linked[linked] = possible(left[linked], right[linked])
             tried = np.flatnonzero(linked)
             for run in spans(run_bounds(left[tried])):
                 one, others = left[tried[run.start]], right[tried[run]]

@@ -3,14 +3,20 @@
 1. Every document is sketched, and documents with equal sets become one node.
 2. Nodes that share a band are candidates. Their packed signatures connect them into families.
 3. Only the families' texts are fetched, once each, and connected by their true similarity.
+
+Many documents may be alike without being linked, as a template's pages are. Their bands join a
+family whole, which their rarest shingles then divide, so that they aren't all compared.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.llm.arrays import text_function
 from rinkcast.llm.components import components, with_leaders
 from rinkcast.llm.frames import (
+    broadcast_if_few,
     keep_documents,
     store,
     store_numbered,
@@ -18,8 +24,9 @@ from rinkcast.llm.frames import (
     with_document_values,
     with_group_values,
 )
-from rinkcast.llm.linking import link_groups, shared_groups
+from rinkcast.llm.linking import link_groups, shared_groups, tie_groups
 from rinkcast.llm.minhash import SKETCH, MinHash
+from rinkcast.llm.rare_shingles import divide_families
 
 # Every permutation passes over a chunk's shingles, so these should stay in the processor's cache.
 _SKETCH_CHUNK_BYTES = 1 << 19
@@ -29,11 +36,16 @@ def _families(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """Each node that band and signature tie to another, with its family as ``group``."""
     buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(0).alias("weight"))
     signatures = nodes.select("node", "signature")
-    links = link_groups(shared_groups(buckets), signatures, minhash.by_signature)
+    links = link_groups(shared_groups(buckets), signatures, minhash.by_signature, tie_groups)
     members = nodes.drop("digest", "bands", "n_rows").join(components(links), "node")
     return store(members.withColumnRenamed("component", "group"))
 
 
+def _link_divided(texts: DataFrame, minhash: MinHash, members: DataFrame) -> DataFrame:
+    divided = divide_families(texts.join(broadcast_if_few(members), "node"), minhash)
+    return link_groups(shared_groups(divided), texts, minhash.by_full_sets)
+
+
 def _confirmed_links(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     members = _families(nodes, minhash)
     wanted = members.select("first.doc_id", "first.text_key", "node", "signature")
@@ -41,7 +53,8 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> Dat
     texts = texts.where(F.isnotnull("wanted")).select("wanted.node", "wanted.signature", "text")
     # Only a row that repeats in both id and text is fetched more than once.
     texts = store(texts if members.where("repeats").isEmpty() else texts.distinct())
-    return link_groups(shared_groups(members), texts, minhash.by_full_sets)
+    link_scattered = partial(_link_divided, texts, minhash)
+    return link_groups(shared_groups(members), texts, minhash.by_full_sets, link_scattered)
 
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

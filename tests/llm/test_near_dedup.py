@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from rinkcast.llm import linking
 from rinkcast.llm.linking import link_groups, shared_groups
 from rinkcast.llm.minhash import MinHash
 from rinkcast.llm.near_dedup import drop_near_copies, find_near_copies
+from rinkcast.llm.rare_shingles import divide_families
 from tests.llm.corpus import documents, first_connected, ids_and_texts, prose, with_words_replaced
 from tests.support import assert_rows
 
@@ -41,6 +43,54 @@ def test_components_equal_brute_force_even_in_tiny_blocks(spark, as_if_large):
     assert_rows(found, [(at, len(sets[at]), first, at == first) for at, first in enumerate(firsts)])
 
 
+def is_near(one, other, percent=85):
+    return 100 * len(one & other) >= percent * len(one | other)
+
+
+def template_pages(first_word, n_pages, n_own):
+    """Pages of one template of 200 words, each followed by words of its own."""
+    template = numbered_words(first_word, first_word + 200)
+    starts = range(first_word + 200, first_word + 200 + n_pages * n_own, n_own)
+    return [f"{template} {numbered_words(start, start + n_own)}" for start in starts]
+
+
+def divided(spark, texts, minhash):
+    docs = documents(spark, enumerate(texts))
+    members = docs.selectExpr("0L AS group", "doc_id AS node", "0 AS weight", "text")
+    return {row.node: row.group for row in divide_families(members, minhash).collect()}
+
+
+def test_template_pages_get_the_components_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 16)
+    alike, loose = template_pages(0, 150, 30), template_pages(100_000, 400, 50)
+    around_bare = [numbered_words(200_000, 200_200), *template_pages(200_000, 150, 30)]
+    texts = [*alike, *loose, *around_bare, *(f"{page} more" for page in alike[:9] + loose[:9])]
+    firsts = first_connected([shingles(text, 3) for text in texts], is_near)
+    found = find_near_copies(documents(spark, enumerate(texts)), MinHash(3, 85))
+    assert len(set(firsts)) == 150 + 400 + 1
+    assert_rows(found.select("doc_id", "component_id"), list(enumerate(firsts)))
+
+
+def test_rare_shingles_leave_only_the_copies_among_template_pages(spark):
+    pages = template_pages(0, 500, 30)
+    groups = divided(spark, [*pages, *(f"{page} more" for page in pages[:20])], MinHash(3, 85))
+    assert groups == {first + shift: first for first in range(20) for shift in (0, 500)}
+
+
+def test_rare_shingles_part_no_pair_at_or_above_the_threshold(spark, as_if_large):
+    rng = random.Random(8)
+    spans = [(rng.randrange(1500), rng.randint(1, 45)) for _ in range(700)]
+    spans += [(9000, 17), (9000, 20), (9100, 37), (9103, 37)]
+    texts = [numbered_words(start, start + size) for start, size in spans]
+    sets, groups = [shingles(text, 1) for text in texts], divided(spark, texts, MinHash(1, 85))
+    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if is_near(sets[a], sets[b])]
+    assert len(pairs) > 20 and all(groups[one] == groups[other] for one, other in pairs)
+
+
+def test_an_empty_table_has_no_near_copies(spark):
+    assert drop_near_copies(documents(spark, [])).isEmpty()
+
+
 def test_the_filter_keeps_one_row_of_each_group_whatever_the_ids(spark):
     one, two, three = (numbered_words(start, start + 60) for start in (0, 100, 200))
     stay = [(5, one), (7, two), (7, "same id, other text"), (None, three), (8, None), (8, None)]
