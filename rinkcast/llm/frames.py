@@ -22,24 +22,38 @@ MAX_HOT_GROUPS = 10_000
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# Spark frees a stored table's shuffles at once, and hands texts to Python in small batches: both
-# sides keep the room that their largest batch took for as long as they live.
-_WHILE_STORING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+# An executor and its Python workers keep the room that their largest batch took while they live.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+# Vectored reads take further room outside the heap, and gain little where one column is most data.
+_PLAIN_READS = {"parquet.hadoop.vectored.io.enabled": "false"}
+
+_FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = _FREED_SHUFFLES | _SMALL_BATCHES
+
+
+def use_small_buffers(spark: SparkSession) -> None:
+    """Let the session move texts in small buffers from now on, unless its own settings differ.
+
+    Spark reads these settings when a result is computed, which may be long after it was returned.
+    """
+    for key, value in (_SMALL_BATCHES | _PLAIN_READS).items():
+        spark.conf.set(key, spark.conf.get(key, None) or value)
 
 
 @contextmanager
 def _frugal(spark: SparkSession) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in _WHILE_STORING}
+    before = {key: spark.conf.get(key, None) for key in _WHILE_STORING}
     try:
         for key, value in _WHILE_STORING.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def store(rows: DataFrame) -> DataFrame:

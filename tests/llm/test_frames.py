@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from rinkcast.llm.frames import store, with_group_values
+from rinkcast.llm.frames import store, use_small_buffers, with_group_values
 
 
 def test_a_hot_group_is_joined_in_all_tasks(spark, many_partitions, monkeypatch):
@@ -17,3 +17,14 @@ def test_storing_leaves_the_session_settings_alone(spark):
     before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
     assert store(spark.range(5).distinct()).count() == 5
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
+
+
+def test_small_buffers_outlast_storing_and_yield_to_the_users_settings(spark, configure):
+    batch = "spark.sql.execution.arrow.maxBytesPerBatch"
+    vectored = "parquet.hadoop.vectored.io.enabled"
+    configure({batch: "64m", vectored: "true"})
+    spark.conf.unset(batch)
+    store(spark.range(5))
+    use_small_buffers(spark)
+    store(spark.range(5))
+    assert (spark.conf.get(batch), spark.conf.get(vectored)) == ("4m", "true")
