@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.llm.arrays import gathered
-from rinkcast.llm.frames import MAX_BROADCAST_ROWS, is_few, store, with_group_values
+from rinkcast.llm.frames import MAX_BROADCAST_ROWS, NARROW_ROWS, is_few, store, with_group_values
 from rinkcast.operators.components import connected_components
 
 # A task contracts about so many links at a time. Whatever ``is_few`` fits in one such chunk.
@@ -58,7 +58,7 @@ def components(links: DataFrame) -> DataFrame:
     broadcast if it was counted to be small.
     """
     roots = F.array_sort(F.collect_set("root")).alias("roots")
-    gathered = store(_stars(links).groupBy("node").agg(roots))
+    gathered = store(_stars(links).groupBy("node").agg(roots), NARROW_ROWS)
     nodes = gathered.selectExpr("node", "roots[0] AS root")
     bridges = gathered.selectExpr("roots[0] AS root", "explode(slice(roots, 2, size(roots))) AS to")
     found = _with_parents(nodes, bridges).selectExpr("node", "coalesce(parent, root) AS component")

@@ -1,6 +1,6 @@
 """Storing narrow intermediate tables and joining them back without moving or piling up texts."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +31,16 @@ _PLAIN_READS = {"parquet.hadoop.vectored.io.enabled": "false"}
 _FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _WHILE_STORING = _FREED_SHUFFLES | _SMALL_BATCHES
 
+# Settings for ``store``. Under any limit but this one, Spark measures an Arrow batch after every
+# row. That costs more than a narrow row itself, whose batches the limit on rows keeps small anyway.
+NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
+# A dictionary of values that hardly repeat is built only to be given up.
+DISTINCT_VALUES = {"parquet.enable.dictionary": "false"}
+
+# Readers skip whole pages, so short ones let them pick a range out of sorted rows.
+SHORT_PAGES = {"parquet.page.row.count.limit": "2048"}
+
 
 def use_small_buffers(spark: SparkSession) -> None:
     """Let the session move texts in small buffers from now on, unless its own settings differ.
@@ -42,10 +52,10 @@ def use_small_buffers(spark: SparkSession) -> None:
 
 
 @contextmanager
-def _frugal(spark: SparkSession) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in _WHILE_STORING}
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key, value in _WHILE_STORING.items():
+        for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
@@ -56,15 +66,20 @@ def _frugal(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, and let Spark free the shuffles behind them."""
-    with _frugal(rows.sparkSession):
+def store(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, and let Spark free the shuffles behind them.
+
+    The session has the ``settings`` only meanwhile.
+    """
+    with _configured(rows.sparkSession, {**_WHILE_STORING, **(settings or {})}):
         return working_table(rows)
 
 
-def store_numbered(rows: DataFrame, name: str) -> DataFrame:
+def store_numbered(
+    rows: DataFrame, name: str, settings: Mapping[str, str] | None = None
+) -> DataFrame:
     """``store`` with a column that tells all rows apart, even repeated ones."""
-    return store(rows.withColumn(name, F.monotonically_increasing_id()))
+    return store(rows.withColumn(name, F.monotonically_increasing_id()), settings)
 
 
 def is_few(stored: DataFrame) -> bool:

@@ -28,7 +28,10 @@ from rinkcast.llm.arrays import (
 from rinkcast.llm.components import components, with_leaders
 from rinkcast.llm.edit_distance import MAX_EDITS, within_distance
 from rinkcast.llm.frames import (
+    DISTINCT_VALUES,
     MAX_BROADCAST_BYTES,
+    NARROW_ROWS,
+    SHORT_PAGES,
     free_name,
     let,
     store,
@@ -38,7 +41,7 @@ from rinkcast.llm.frames import (
     with_group_values,
 )
 from rinkcast.llm.linking import PairTest, link_groups, link_small_groups, shared_groups
-from rinkcast.llm.segments import EDITS_MASK, allowed_edits, segment_groups
+from rinkcast.llm.segments import EDITS_MASK, LINE_CHUNK_BYTES, allowed_edits, segment_groups
 from rinkcast.operators.joins import broadcast_if_small
 from rinkcast.session import scratch_tables
 
@@ -56,6 +59,7 @@ _FLIPS_PER_EDIT = 6
 
 _CHARACTER_BINS = 32
 _DIGEST = ["hash_1", "hash_2"]
+_LENGTH_BITS = 11
 
 
 def _split(text: Column | str) -> Column:
@@ -68,8 +72,14 @@ def _is_filled(text: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every line that isn't blank, with its place and a 128-bit digest."""
+    """Every line that isn't blank, with its place and a 128-bit digest.
+
+    A digest begins with the line's length. Merging equal lines thus sorts them by length, and each
+    pass of the join reads only the pages with its own.
+    """
     line = F.col("line")
+    length = F.least(F.octet_length(line), F.lit((1 << _LENGTH_BITS) - 1)).cast("long")
+    rest = F.shiftrightunsigned(F.xxhash64(line), _LENGTH_BITS + 1)
     lines = (
         docs.select("doc_id", text_key().alias("text_key"), "text")
         .select("doc_id", "text_key", F.posexplode(_split("text")).alias("line_no", "line"))
@@ -77,7 +87,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     )
     return lines.select(
         F.struct("doc_id", "text_key", "line_no").alias("place"),
-        F.xxhash64(line).alias("hash_1"),
+        F.shiftleft(length, 63 - _LENGTH_BITS).bitwiseOR(rest).alias("hash_1"),
         F.xxhash64(F.lit(1), line).alias("hash_2"),
         line,
     )
@@ -197,7 +207,8 @@ def _candidates(distinct: DataFrame, max_edits: int) -> DataFrame:
     tagged = f"node * {EDITS_MASK + 1} + (`group` & {EDITS_MASK}) AS node"
     sketched = usual.join(distinct, "node")
     sketched = sketched.selectExpr("group", tagged, "indexed", "n_chars", "sketch")
-    families = components(store(link_small_groups(sketched, partial(by_sketch, max_edits))))
+    links = link_small_groups(sketched, partial(by_sketch, max_edits))
+    families = components(store(links, NARROW_ROWS | DISTINCT_VALUES))
     families = families.selectExpr("component AS group", f"node div {EDITS_MASK + 1} AS node")
     return store(families.union(crowded.select("group", "node").distinct()))
 
@@ -205,10 +216,11 @@ def _candidates(distinct: DataFrame, max_edits: int) -> DataFrame:
 def _leading_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     """The stored digests of the lines that repeat or are close to another, with their leaders."""
     summary = F.min("place").alias("first"), F.count("*").alias("n_rows")
-    sketch = text_function(sketches, "struct<n_chars int, sketch binary>")
+    sketch = text_function(sketches, "struct<n_chars int, sketch binary>", LINE_CHUNK_BYTES)
     distinct = lines.groupBy(_DIGEST).agg(*summary, F.first("line").alias("line"))
     distinct = distinct.withColumns({"weight": F.octet_length("line"), "facts": sketch("line")})
-    distinct = store_numbered(distinct.select("*", "facts.*").drop("facts"), "node")
+    distinct = distinct.select("*", "facts.*").drop("facts")
+    distinct = store_numbered(distinct, "node", DISTINCT_VALUES | SHORT_PAGES)
     with scratch_tables() as keep:
         members = keep(_candidates(distinct, max_edits))
     wanted = broadcast_if_small(members.select("node"), MAX_BROADCAST_BYTES)

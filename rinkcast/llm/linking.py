@@ -134,7 +134,8 @@ def link_small_groups(members: DataFrame, comparer: Comparer) -> DataFrame:
 
     A group in which no member is ``indexed`` is skipped.
     """
-    together = members.repartition("group").sortWithinPartitions("group", "node")
+    # Spark sorts by a single number with a radix sort, and no order within a group is needed.
+    together = members.repartition("group").sortWithinPartitions("group")
     return together.mapInArrow(partial(_link_whole, comparer), "node long, to long")
 
 

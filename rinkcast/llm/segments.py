@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rinkcast.llm.arrays import code_points, joined_columns, mix, run_bounds, text_chunks
 from rinkcast.llm.count_runs import RUNS, Exchange
-from rinkcast.llm.frames import store
+from rinkcast.llm.frames import DISTINCT_VALUES, store
 from rinkcast.llm.words import RUN_MULTIPLIER
 
 # Lines with fewer characters per segment match only exactly: a few edits make them other lines.
@@ -45,6 +45,9 @@ _PASSES = 3
 SHARD_KEYS = 1 << 22
 _KEYS_AT_ONCE = 1 << 19
 
+# The arrays made from so many bytes of lines stay in the processor's cache.
+LINE_CHUNK_BYTES = 1 << 18
+
 # A key that so many of those have is passed on without being gathered in its shard.
 _COMMON_LINES = 32
 
@@ -131,7 +134,7 @@ def _send_keys(
         keys, marks = segment_keys(chunk["line"], classes)
         return keys, (chunk["node"].to_numpy()[:, None] << 1 | [0, 1]).take(marks)
 
-    chunks = (batch[rows] for batch in batches for rows in text_chunks(batch["line"]))
+    chunks = (own[rows] for own in batches for rows in text_chunks(own["line"], LINE_CHUNK_BYTES))
     for keys, marks in joined_columns(map(marked, chunks), _KEYS_AT_ONCE):
         ordered, reach = np.sort(keys), _COMMON_LINES - 1
         often = np.unique(ordered[reach:][ordered[reach:] == ordered[:-reach]])
@@ -204,5 +207,6 @@ def segment_groups(lines: DataFrame, max_edits: int) -> DataFrame:
         exchange = Exchange(max(int(n_keys[turns == turn].sum()) // SHARD_KEYS, cores), _KEY_BITS)
         wanted = lines.where(F.col("n_chars").between(own[0].least, own[-1].end + max_edits))
         runs = wanted.select("node", "line").mapInArrow(partial(_send_keys, own, exchange), RUNS)
-        parts.append(store(exchange.deliver(runs).mapInArrow(_shared_keys, _MEMBER)))
+        members = exchange.deliver(runs).mapInArrow(_shared_keys, _MEMBER)
+        parts.append(store(members, DISTINCT_VALUES))
     return reduce(DataFrame.union, parts)

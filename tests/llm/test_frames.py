@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from rinkcast.llm.frames import store, use_small_buffers, with_group_values
+from rinkcast.llm.frames import NARROW_ROWS, store, use_small_buffers, with_group_values
 
 
 def test_a_hot_group_is_joined_in_all_tasks(spark, many_partitions, monkeypatch):
@@ -28,3 +28,12 @@ def test_small_buffers_outlast_storing_and_yield_to_the_users_settings(spark, co
     use_small_buffers(spark)
     store(spark.range(5))
     assert (spark.conf.get(batch), spark.conf.get(vectored)) == ("4m", "true")
+
+
+def test_narrow_rows_come_in_bounded_batches_and_their_setting_is_taken_back(spark, configure):
+    (batch,) = NARROW_ROWS
+    configure({batch: "8m"})
+    rows = spark.range(25_000, numPartitions=1)
+    firsts = rows.mapInArrow(lambda batches: (own[:1] for own in batches), "id long")
+    assert [row.id for row in store(firsts, NARROW_ROWS).collect()] == [0, 10_000, 20_000]
+    assert spark.conf.get(batch) == "8m"

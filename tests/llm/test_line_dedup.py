@@ -136,6 +136,14 @@ def test_the_filter_on_odd_rows(spark):
     assert_rows(ids_and_texts(drop_repeated_lines(docs), docs), [left for _, left in cases if left])
 
 
+def test_digests_sort_lines_by_length_and_still_tell_the_longest_apart(spark):
+    lengths = [900, 3, 5000, 2046, 40, 5001]
+    docs = documents(spark, [(1, "\n".join("x" * length for length in lengths))])
+    lines = line_dedup._occurrences(docs).orderBy("hash_1").collect()
+    assert [len(row.line) for row in lines[:4]] == [3, 40, 900, 2046]
+    assert len({row.hash_1 for row in lines}) == len(lengths)
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
 
