@@ -18,6 +18,10 @@ def _file(path: str, number: int) -> str:
     return f"{path}/_manifests/{number}.json"
 
 
+def _read(spark: SparkSession, path: str, number: int) -> dict:
+    return json.loads(folders.read_file(spark, _file(path, number)))
+
+
 def _count(spark: SparkSession, path: str) -> int:
     """Double a guess until it is too high, and then bisect."""
     least, beyond = 0, 1
@@ -33,12 +37,20 @@ def _count(spark: SparkSession, path: str) -> int:
 def newest(spark: SparkSession, path: str) -> Manifest | None:
     """The manifest of the last write that still has its commit mark, if the table has any."""
     for number in reversed(range(_count(spark, path))):
-        stored = json.loads(folders.read_file(spark, _file(path, number)))
+        stored = _read(spark, path, number)
         if folders.exists(spark, f"{path}/version={stored['version']}/_SUCCESS"):
             return stored["partitions"]
     return None
 
 
+def highest_version(spark: SparkSession, path: str) -> int | None:
+    """The highest version that the last manifest names, whether or not its folder remains."""
+    if not (count := _count(spark, path)):
+        return None
+    stored = _read(spark, path, count - 1)
+    return max([stored["version"], *stored["partitions"].values()])
+
+
 def append(spark: SparkSession, path: str, version: int, partitions: Manifest) -> None:
     """Record how a table stands after a write. Calls for one table must not overlap."""
     content = json.dumps({"version": version, "partitions": partitions})

@@ -3,12 +3,13 @@
 Each write goes to a new ``version=N`` below the table's path and counts only once Spark has
 committed it. A job that stops halfway therefore leaves the table as it was, and readers are never
 disturbed. One application at a time may write to a table. A partitioned table also keeps
-``manifests``, so that reading it costs the same however many versions it has.
+``manifests``, so that neither reads nor writes list its versions, however many it has.
 """
 
 import threading
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,14 @@ def _committed(spark: SparkSession, path: str) -> list[int]:
     return _versions(spark, path, "_SUCCESS")
 
 
+def _free_folder(spark: SparkSession, path: str) -> str:
+    """The next version's folder. Its number is past the last manifest's and any stopped write's."""
+    if (last := manifests.highest_version(spark, path)) is None:
+        last = max(_versions(spark, path), default=-1)
+    later = (f"{path}/version={version}" for version in count(last + 1))
+    return next(folder for folder in later if not folders.exists(spark, folder))
+
+
 def _partition(by: Sequence[str], values: Iterable) -> str:
     return "/".join(f"{column}={value}" for column, value in zip(by, values))
 
@@ -43,7 +52,7 @@ def write_version(
 ) -> str:
     """Save a table's next version, with any empty subfolders as ``marks``; return its folder."""
     with _NUMBERING:
-        folder = f"{path}/version={max(_versions(spark, path), default=-1) + 1}"
+        folder = _free_folder(spark, path)
         folders.create(spark, folder)
     for mark in marks:
         folders.create(spark, f"{folder}/{mark}")
