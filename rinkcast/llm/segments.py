@@ -206,7 +206,9 @@ def segment_groups(lines: DataFrame, max_edits: int) -> DataFrame:
         own = [each for each, its_turn in zip(classes, turns) if its_turn == turn]
         exchange = Exchange(max(int(n_keys[turns == turn].sum()) // SHARD_KEYS, cores), _KEY_BITS)
         wanted = lines.where(F.col("n_chars").between(own[0].least, own[-1].end + max_edits))
-        runs = wanted.select("node", "line").mapInArrow(partial(_send_keys, own, exchange), RUNS)
+        # A pass wants only part of each file, so a task takes as many as give one shard's keys.
+        wanted = wanted.select("node", "line").coalesce(exchange.n_shards)
+        runs = wanted.mapInArrow(partial(_send_keys, own, exchange), RUNS)
         members = exchange.deliver(runs).mapInArrow(_shared_keys, _MEMBER)
         parts.append(store(members, DISTINCT_VALUES))
     return reduce(DataFrame.union, parts)
