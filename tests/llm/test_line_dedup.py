@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rinkcast.llm import line_dedup
+from rinkcast.llm import line_dedup, segments
 from rinkcast.llm.arrays import code_points
 from rinkcast.llm.count_runs import FAN_OUT, Exchange
 from rinkcast.llm.edit_distance import within_distance
@@ -154,3 +156,40 @@ def test_the_runs_that_a_task_sends_do_not_grow_with_the_corpus(n_shards):
     runs = list(Exchange(n_shards, 56).runs(0, [keys, np.arange(len(keys))]))
     arrived = np.hstack([columns for *_, columns in Exchange.arrivals(runs)])
     assert len(runs) <= FAN_OUT and (arrived[0, np.argsort(arrived[1])] == keys).all()
+
+
+def test_a_pass_takes_a_small_share_of_a_large_corpus_even_of_one_length():
+    classes = length_classes(16)
+    n_keys = np.zeros(len(classes), np.int64)
+    n_keys[15] = 4 * 10**9
+    passes = list(segments.plan_passes(classes, n_keys))
+    assert max(turn.n_keys for turn in passes) < n_keys.sum() / 10
+    for own in classes:
+        shares = [(turn.share, turn.n_shares) for turn in passes if own in turn.classes]
+        assert shares and shares == [(share, len(shares)) for share in range(len(shares))]
+
+
+def test_shared_keys_end_with_their_pass_and_a_link_is_kept_once(spark, monkeypatch):
+    monkeypatch.setattr(segments, "SHARD_KEYS", 5000)
+    monkeypatch.setattr(line_dedup, "LEAST_MEMBERS_AT_ONCE", 400)
+    store, components, key_files, n_links = line_dedup.store, line_dedup.components, [], []
+
+    def storing(rows, *options):
+        stored = store(rows, *options)
+        if "indexed" in rows.columns:
+            assert not any(file.exists() for file in key_files)
+            key_files.append(Path(urlparse(stored.inputFiles()[0]).path))
+        return stored
+
+    def connecting(links):
+        n_links.append(links.count())
+        return components(links)
+
+    monkeypatch.setattr(line_dedup, "store", storing)
+    monkeypatch.setattr(line_dedup, "components", connecting)
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=280)) for _ in range(30)]
+    rows = [(number, f"{line}\n{line[:-1]}.") for number, line in enumerate(lines)]
+    expected = [(number, line, [1], 1, 1) for number, line in enumerate(lines)]
+    assert_rows(deduplicate_lines(documents(spark, rows)), expected)
+    assert n_links == [30] and len(key_files) > 1
