@@ -136,3 +136,9 @@ def test_only_well_labelled_documents_are_trusted(spark):
     labels = small_table(spark, labels, "doc_id long, quality int, toxic int")
     docs = documents(spark, [(doc_id, "text") for doc_id in (1, 2, 3, 4, 5, 6, None)])
     assert_rows(trusted_documents(docs, labels).select("doc_id"), [(1,), (5,)])
+
+
+def test_the_models_learn_from_every_trusted_text(spark, monkeypatch):
+    monkeypatch.setattr(TrigramModel, "fit", lambda texts: texts.count())
+    trusted = spark.range(25_000).selectExpr("concat('text ', id) AS text")
+    assert sum(CrossFittedModel.fit(trusted).halves) == 25_000
