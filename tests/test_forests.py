@@ -148,3 +148,24 @@ def test_a_hundred_forests_grow_in_one_wave(awkward):
     assert len({grove.path for model in models for grove in model.groves}) == 1
     scored = np.stack(forest.predict(models, awkward.examples).toPandas().predictions)
     assert np.unique(scored, axis=1).shape == (awkward.n_rows, 100)
+
+
+def predictions_of(forest, data):
+    scored = forest.predict(forest.fit(data, [DRAW]), data.examples)
+    return np.stack(scored.toPandas().sort_values("example_id").predictions)
+
+
+def test_large_trees_take_turns_with_their_copies_of_the_rows(spark, awkward, monkeypatch):
+    frame, turns = type(awkward.shards), []
+    deal, expected = frame.repartitionById, predictions_of(RandomForest(n_trees=8), awkward)
+
+    def recording(rows, n_parts, target):
+        freed = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+        turns.append((n_parts, freed))
+        return deal(rows, n_parts, target)
+
+    monkeypatch.setattr(frame, "repartitionById", recording)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    found = predictions_of(RandomForest(n_trees=8, max_task_bytes=1400 * 24), awkward)
+    assert len(turns) > 1 and all(n_parts <= 4 and freed == "true" for n_parts, freed in turns)
+    assert found == pytest.approx(expected)

@@ -2,7 +2,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from rinkcast.session import job_folder, run_together, scratch_tables, shared_folder, working_table
+from rinkcast.session import (
+    job_folder,
+    run_together,
+    scratch_tables,
+    session_default,
+    shared_folder,
+    working_table,
+)
 from rinkcast.settings import Settings
 from rinkcast.sources import folders
 
@@ -46,3 +53,17 @@ def test_a_scratch_block_removes_only_the_tables_that_it_made_and_did_not_keep(s
 def test_settings_need_a_finished_season():
     with pytest.raises(ValueError, match="first_season"):
         Settings(current_year=2010)
+
+
+def test_a_default_lasts_until_its_last_user_ends_and_yields_to_the_session(spark, configure):
+    key = "rinkcast.example.option"
+    first, second = (session_default(spark, key, "default") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "default"
+    assert spark.conf.get(key, None) is None
+    configure({key: "own"})
+    with session_default(spark, key, "default"):
+        assert spark.conf.get(key) == "own"
+    assert spark.conf.get(key) == "own"
