@@ -169,3 +169,12 @@ def test_large_trees_take_turns_with_their_copies_of_the_rows(spark, awkward, mo
     found = predictions_of(RandomForest(n_trees=8, max_task_bytes=1400 * 24), awkward)
     assert len(turns) > 1 and all(n_parts <= 4 and freed == "true" for n_parts, freed in turns)
     assert found == pytest.approx(expected)
+
+
+def test_a_wave_of_large_trees_counts_about_twice_the_examples_at_most(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    examples = spark.range(400_000).selectExpr("id AS example_id", "array(0) features", "0D label")
+    with TrainingData(examples, 777) as data:
+        n_trees = RandomForest()._wave_trees(data, 1)
+    # A tree draws 63% of the rows, and the lighter siblings have up to half of those.
+    assert n_trees * 0.63 / 2 * data.width <= 2 * data.row_bytes and 100 % n_trees == 0
