@@ -5,9 +5,9 @@ import pyarrow as pa
 import pytest
 
 from rinkcast.functions.splits import Draw
-from rinkcast.learning import crown, cuts
+from rinkcast.learning import crown, cuts, groves
 from rinkcast.learning.forest import RandomForest
-from rinkcast.learning.shards import N_QUANTILES, TrainingData
+from rinkcast.learning.shards import N_QUANTILES, TrainingData, unpack
 from rinkcast.learning.waves import Wave, times_drawn
 from rinkcast.plans.training import full_depth_forest
 from rinkcast.statements import statement
@@ -178,3 +178,23 @@ def test_a_wave_of_large_trees_counts_about_twice_the_examples_at_most(spark, mo
         n_trees = RandomForest()._wave_trees(data, 1)
     # A tree draws 63% of the rows, and the lighter siblings have up to half of those.
     assert n_trees * 0.63 / 2 * data.width <= 2 * data.row_bytes and 100 % n_trees == 0
+
+
+def test_a_row_travels_once_per_bundle_of_trees_and_bundles_take_turns(spark, awkward, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    (model,) = RandomForest(n_trees=4).fit(awkward, [DRAW])
+    frame, trips = type(awkward.shards), []
+    deal = frame.repartitionById
+
+    def recording(rows, n_tasks, target):
+        visits = rows.where("part IS NULL").collect()
+        trips.append(sum(len(unpack(visit.payload)[0]) for visit in visits) / awkward.n_rows)
+        return deal(rows, n_tasks, target)
+
+    monkeypatch.setattr(frame, "repartitionById", recording)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    together = model.leaves(awkward.examples).collect()
+    assert trips == [1] and len(together) == 4 * awkward.n_rows
+    monkeypatch.setattr(groves, "BUNDLE_BYTES", 1)
+    assert_rows(model.leaves(awkward.examples), together)
+    assert trips == [1, 2, 2]
