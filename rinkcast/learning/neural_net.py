@@ -33,6 +33,9 @@ from rinkcast.learning.shards import (
 
 _INITIAL_SCALE = 0.1
 
+# The feature values that a task holds in double precision at a time.
+CHUNK_VALUES = 1 << 20
+
 
 class NetModel(NamedTuple):
     """A layer of rectified linear units and their weighted sum."""
@@ -69,17 +72,18 @@ def _error_sums(
     shard: Shard,
     trials: Sequence[tuple[int, np.ndarray]],
 ) -> Keyed:
-    """Per trial, half the squared error on its net's training rows here, then the gradient."""
-    standardized = summary.standardize(shard.features)
-    for number, (at, weights) in enumerate(trials):
-        rows, net = ~draws[at].holds_out(shard.ids), _layers(weights, n_units)
-        inputs = standardized[rows]
-        hidden = net.activations(inputs)
-        errors = hidden @ net.output_weights + net.intercept
-        errors -= labels[at].standardize(shard.labels[rows])
-        blame = np.outer(errors, net.output_weights) * (hidden > 0)
-        slopes = NetModel(inputs.T @ blame, blame.sum(axis=0), errors @ hidden, errors.sum())
-        yield number, np.concatenate([errors @ errors / 2, *slopes], axis=None)
+    """Per trial and chunk, half the squared error on its net's training rows, then the gradient."""
+    for chunk in shard.chunks(CHUNK_VALUES):
+        standardized = summary.standardize(chunk.features)
+        for number, (at, weights) in enumerate(trials):
+            rows, net = ~draws[at].holds_out(chunk.ids), _layers(weights, n_units)
+            inputs = standardized[rows]
+            hidden = net.activations(inputs)
+            errors = hidden @ net.output_weights + net.intercept
+            errors -= labels[at].standardize(chunk.labels[rows])
+            blame = np.outer(errors, net.output_weights) * (hidden > 0)
+            slopes = NetModel(inputs.T @ blame, blame.sum(axis=0), errors @ hidden, errors.sum())
+            yield number, np.concatenate([errors @ errors / 2, *slopes], axis=None)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 import subprocess
 import sys
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from rinkcast.functions.splits import Draw
-from rinkcast.learning import grid, shards
+from rinkcast.learning import grid, neural_net, shards
 from rinkcast.learning.dataset import Dataset
 from rinkcast.learning.descent import minimise
 from rinkcast.learning.forest import RandomForest
@@ -220,3 +221,20 @@ def test_ridge_matches_its_closed_form(spark, count):
     scored = learner.predict(models, rows).toPandas().set_index("example_id").loc[IDS[:500]]
     expected = scaled @ slopes + labels.mean()
     assert np.concatenate(scored.predictions.values) == pytest.approx(expected)
+
+
+def test_a_gradient_takes_less_room_than_its_shard_and_counts_every_row(monkeypatch):
+    rng, width, draw = np.random.default_rng(9), 800, Draw(1)
+    features = rng.random((20_000, width), np.float32)
+    shard = shards.Shard(np.arange(len(features)), features, rng.random(len(features)))
+    summary = shards.FeatureSummary(np.full(width, 0.5), np.full(width, 0.3))
+    labels = shards.LabelSummary(len(features), 0.5, 0.3, 0.0, 1.0)
+    given = 100, summary, [draw], [labels], shard, [(0, NeuralNet()._initial(width, draw))]
+    tracemalloc.start()
+    total = sum(sums for _, sums in neural_net._error_sums(*given))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < features.nbytes
+    monkeypatch.setattr(neural_net, "CHUNK_VALUES", features.size)
+    ((_, whole),) = neural_net._error_sums(*given)
+    np.testing.assert_allclose(total, whole, rtol=1e-9, atol=1e-9)
