@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from rinkcast.functions.splits import Draw
-from rinkcast.learning import crown, cuts, groves
+from rinkcast.learning import branches, crown, cuts, groves
 from rinkcast.learning.forest import RandomForest
 from rinkcast.learning.shards import N_QUANTILES, TrainingData, unpack
 from rinkcast.learning.waves import Wave, times_drawn
@@ -198,3 +198,23 @@ def test_a_row_travels_once_per_bundle_of_trees_and_bundles_take_turns(spark, aw
     monkeypatch.setattr(groves, "BUNDLE_BYTES", 1)
     assert_rows(model.leaves(awkward.examples), together)
     assert trips == [1, 2, 2]
+
+
+def test_a_branch_reuses_the_histograms_of_finished_nodes(monkeypatch):
+    rng, n_rows, used = np.random.default_rng(9), 6000, []
+    matrix, labels = rng.random((n_rows, 6), np.float32), np.sort(rng.random(n_rows))
+    edges = np.float32(np.arange(1, N_QUANTILES) / N_QUANTILES)[:, None].repeat(6, axis=1)
+    tallies = np.rint(labels * cuts.LABEL_STEPS) + cuts.WEIGHT_UNIT
+    drawn = branches._Drawn(np.arange(n_rows), np.ones(n_rows), labels, tallies)
+    grower = branches._Grower(matrix, cuts.to_cells(cuts.to_bins(matrix, edges)), edges, drawn)
+    find = grower._cuts_by_histogram
+
+    def recording(level, slots):
+        used.append(slots)
+        return find(level, slots)
+
+    monkeypatch.setattr(grower, "_cuts_by_histogram", recording)
+    trees, _ = grower.grow(np.array([n_rows]), np.array([1]), 0.0)
+    leaves, _ = trees.walk(matrix, drawn.rows, np.zeros(n_rows, np.int32))
+    assert (trees.values[leaves] == labels).all()
+    assert np.concatenate(used).max() < max(map(len, used))
