@@ -104,7 +104,8 @@ class SeasonStore:
         needed = range(labelled.start - histories.MAX_LOOKBACK + 1, added.stop)
         stored = self.seasons_with_metrics()
         examples = self._examples(stored.where(in_seasons(needed))).where(in_seasons(labelled))
-        replace_seasons(examples, f"{self.folder}/examples", labelled)
+        # They already lie evenly by player, and another shuffle would move each season thrice.
+        replace_seasons(examples, f"{self.folder}/examples", labelled, rebalance=False)
         # The directory comes last: a season that it knows is whole in all tables.
         entries = build_directory(self.seasons().where(in_seasons(added)))
         self._directory.upsert(entries)

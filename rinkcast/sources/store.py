@@ -88,13 +88,16 @@ def replace_partitions(
     by: Sequence[str],
     covered: Iterable[Sequence] = (),
     order: Order = (),
+    rebalance: bool = True,
 ) -> str:
     """Replace the partitions that ``rows`` fill, and the ``covered`` ones even if they don't.
 
     Rebalancing merges small partitions into one task and splits large ones over many. With an
     ``order``, a partition's files hold its rows in that order. Returns the folder that was written.
+    Rows that an earlier shuffle has left in tasks of a good size need no ``rebalance``.
     """
-    arranged = rows.orderBy(*by, *order) if order else rows.hint("rebalance", *by)
+    balanced = rows.hint("rebalance", *by) if rebalance else rows
+    arranged = rows.orderBy(*by, *order) if order else balanced
     writer = arranged.write.format("parquet").partitionBy(*by)
     marks = [_partition(by, values) for values in covered]
     folder = write_version(rows.sparkSession, writer, path, marks)
@@ -154,10 +157,12 @@ def read_folders(
     return reader.schema(schema).parquet(*chosen).selectExpr(*map(quoted, schema.names))
 
 
-def replace_seasons(rows: DataFrame, path: str, seasons: Iterable[int] = ()) -> None:
+def replace_seasons(
+    rows: DataFrame, path: str, seasons: Iterable[int] = (), rebalance: bool = True
+) -> None:
     """Make ``rows`` the whole content of their seasons and of ``seasons``; others stay."""
     stored = current_partitions(rows.sparkSession, path, ["season"], list(zip(seasons)))
-    replace_partitions(rows, path, ["season"], covered=stored)
+    replace_partitions(rows, path, ["season"], covered=stored, rebalance=rebalance)
 
 
 def read_seasons(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -5,8 +5,11 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 
 from rinkcast.operators.histories import SUMMARY_COLUMNS
+from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import PlayerPanel
+from rinkcast.plans.upkeep import SeasonStore
 from rinkcast.settings import DEFAULTS
+from rinkcast.sources import store
 
 
 def test_a_reader_of_careers_decodes_a_few_megabytes_at_a_time(spark):
@@ -23,3 +26,18 @@ def test_a_reader_of_careers_decodes_a_few_megabytes_at_a_time(spark):
     stored = pq.read_metadata(urlparse(file).path)
     sizes = [stored.row_group(at).total_byte_size for at in range(stored.num_row_groups)]
     assert stored.num_rows == 4000 and max(sizes) < 12 << 20
+
+
+def test_examples_are_stored_with_one_shuffle_before_they_widen(
+    spark, rough_dir, tmp_path, monkeypatch
+):
+    plans, write = {}, store.write_version
+
+    def recording(spark, writer, path, *marks):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        return write(spark, writer, path, *marks)
+
+    monkeypatch.setattr(store, "write_version", recording)
+    SeasonStore(spark, str(tmp_path)).add(Archive.read(spark, rough_dir))
+    plan = plans[f"{tmp_path}/examples"]
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(player_id" in plan
