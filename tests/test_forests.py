@@ -161,7 +161,8 @@ def test_large_trees_take_turns_with_their_copies_of_the_rows(spark, awkward, mo
 
     def recording(rows, n_parts, target):
         freed = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
-        turns.append((n_parts, freed))
+        if rows.dtypes == [("key", "bigint"), ("payload", "binary")]:
+            turns.append((n_parts, freed))
         return deal(rows, n_parts, target)
 
     monkeypatch.setattr(frame, "repartitionById", recording)
@@ -218,3 +219,9 @@ def test_a_branch_reuses_the_histograms_of_finished_nodes(monkeypatch):
     leaves, _ = trees.walk(matrix, drawn.rows, np.zeros(n_rows, np.int32))
     assert (trees.values[leaves] == labels).all()
     assert np.concatenate(used).max() < max(map(len, used))
+
+
+def test_every_task_of_a_crown_holds_one_shard(awkward):
+    with TrainingData(awkward.examples, 2, n_shards=12) as data:
+        tasks = data.keyed_shards().selectExpr("spark_partition_id()")
+        assert_rows(tasks, [(task,) for task in range(12)])
