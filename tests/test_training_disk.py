@@ -1,10 +1,14 @@
 """What fitting keeps on disk, and for how long."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rinkcast.functions.splits import Draw
 from rinkcast.learning.forest import RandomForest
 from rinkcast.learning.shards import TrainingData
+from rinkcast.session import run_together
 from tests.disk import shuffles, shuffles_left
 
 # Its trees have a crown, as the examples outweigh what one task may hold.
@@ -23,3 +27,20 @@ def test_a_finished_fit_leaves_no_copy_of_its_examples(spark, examples):
         data.feature_summary()
         assert shuffles(spark) - before
     assert not shuffles_left(spark, before)
+
+
+def test_large_forests_side_by_side_have_one_shuffle_at_a_time(spark, examples, monkeypatch):
+    write, running, at_once = DataFrameWriter.parquet, [], []
+
+    def recording(writer, *path, **options):
+        own = [writer] if {"gains", "threshold"} & set(writer._df.columns) else []
+        running.extend(own)
+        at_once.append(len(running))
+        write(writer, *path, **options)
+        if own:
+            running.remove(writer)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with TrainingData(examples, 2) as data:
+        run_together(spark, [partial(LARGE_TREES.fit, data, [Draw(seed)]) for seed in range(2)])
+    assert max(at_once) == 1
