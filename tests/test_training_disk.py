@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter
 from rinkcast.functions.splits import Draw
 from rinkcast.learning.forest import RandomForest
 from rinkcast.learning.shards import TrainingData
+from rinkcast.plans.archive import Archive
+from rinkcast.plans.datasets import name_key_datasets
 from rinkcast.session import run_together
 from tests.disk import shuffles, shuffles_left
 
@@ -44,3 +46,10 @@ def test_large_forests_side_by_side_have_one_shuffle_at_a_time(spark, examples,
     with TrainingData(examples, 2) as data:
         run_together(spark, [partial(LARGE_TREES.fit, data, [Draw(seed)]) for seed in range(2)])
     assert max(at_once) == 1
+
+
+def test_name_keyed_examples_leave_no_joins_on_disk(spark, rough_dir, tmp_path):
+    before = shuffles(spark)
+    datasets = name_key_datasets(Archive.read(spark, rough_dir), str(tmp_path))
+    assert datasets[1].examples.collect()
+    assert not shuffles_left(spark, before)
