@@ -53,3 +53,11 @@ def test_name_keyed_examples_leave_no_joins_on_disk(spark, rough_dir, tmp_path):
     datasets = name_key_datasets(Archive.read(spark, rough_dir), str(tmp_path))
     assert datasets[1].examples.collect()
     assert not shuffles_left(spark, before)
+
+
+def test_a_crown_makes_no_second_copy_of_the_examples(spark, examples):
+    with TrainingData(examples, 2) as data:
+        data.feature_cuts()
+        cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+        LARGE_TREES.fit(data, [Draw(0)])
+        assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
