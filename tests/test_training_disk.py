@@ -61,3 +61,11 @@ def test_a_crown_makes_no_second_copy_of_the_examples(spark, examples):
         cached = set(spark.sparkContext._jsc.getPersistentRDDs())
         LARGE_TREES.fit(data, [Draw(0)])
         assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_the_partial_sums_of_a_pass_end_with_it(spark, examples):
+    with TrainingData(examples, 2) as data:
+        data.feature_summary()
+        before = shuffles(spark)
+        data.feature_cuts()
+        assert not shuffles_left(spark, before)
