@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rinkcast.functions.splits import Draw
+from rinkcast.learning.dataset import Dataset
 from rinkcast.learning.forest import RandomForest
+from rinkcast.learning.grid import Member, ModelGrid
 from rinkcast.learning.shards import TrainingData
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import name_key_datasets
@@ -69,3 +71,18 @@ def test_the_partial_sums_of_a_pass_end_with_it(spark, examples):
         before = shuffles(spark)
         data.feature_cuts()
         assert not shuffles_left(spark, before)
+
+
+def test_overlapping_fits_share_one_copy_until_the_last_ends(spark, examples, monkeypatch):
+    grid, seen = ModelGrid(spark, "unused", {1: Dataset(["a", "b"], examples, examples)}), []
+
+    def fit_type(_, alike, data, *options):
+        if alike[0].family == "random_forests":
+            grid.fit([Member(1, "neural_nets", 0)])
+        seen.append((data, data.shards.storageLevel.useMemory))
+        return []
+
+    monkeypatch.setattr(ModelGrid, "fit_type", fit_type)
+    grid.fit([Member(1, "random_forests", 0)])
+    data = seen[0][0]
+    assert seen == [(data, True)] * 2 and not data.shards.storageLevel.useMemory
