@@ -193,3 +193,18 @@ def test_shared_keys_end_with_their_pass_and_a_link_is_kept_once(spark, monkeypa
     expected = [(number, line, [1], 1, 1) for number, line in enumerate(lines)]
     assert_rows(deduplicate_lines(documents(spark, rows)), expected)
     assert n_links == [30] and len(key_files) > 1
+
+
+def test_common_keys_are_told_from_rare_ones_in_the_same_cell():
+    rare = np.arange(1, 200) << 24 | 5 << 8
+    keys = np.concatenate([rare, np.full(32, 5 << 8), np.full(31, 6 << 8), np.full(40, 7 << 8)])
+    positions, numbers = segments.common_keys(keys)
+    assert keys[positions].tolist() == [5 << 8] * 32 + [7 << 8] * 40
+    assert len(set(zip(keys[positions], numbers))) == len(set(numbers)) == 2
+
+
+def test_a_run_names_a_line_once_for_all_its_keys():
+    keys, nodes = np.random.default_rng(8).integers(1 << 56, size=5000), np.arange(5000) // 100
+    (run,) = Exchange(1, 56).runs(0, [keys, nodes])
+    ((*_, arrived),) = Exchange.arrivals([run])
+    assert run["lengths"].to_pylist() == [[5000, 50, 50]] and np.array_equal(arrived, [keys, nodes])
