@@ -4,12 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rinkcast.llm import kneser_ney
-from rinkcast.llm.count_runs import add_up, concatenate
+from rinkcast.llm.count_runs import add_up, concatenate, hash_order
 from rinkcast.llm.kneser_ney import FALLBACK_DISCOUNTS, TrigramModel
 from rinkcast.llm.quality import (
     CrossFittedModel,
@@ -19,6 +20,7 @@ from rinkcast.llm.quality import (
 )
 from rinkcast.llm.words import NOT_WHITE_SPACE, Words
 from rinkcast.sources.tables import small_table
+from tests.disk import stored_tables
 from tests.llm.corpus import documents, ids_and_texts
 from tests.support import assert_rows
 
@@ -142,3 +144,31 @@ def test_the_models_learn_from_every_trusted_text(spark, monkeypatch):
     monkeypatch.setattr(TrigramModel, "fit", lambda texts: texts.count())
     trusted = spark.range(25_000).selectExpr("concat('text ', id) AS text")
     assert sum(CrossFittedModel.fit(trusted).halves) == 25_000
+
+
+def test_dividing_common_words_among_shards_changes_no_cost(spark, monkeypatch):
+    def fitted(n_shards):
+        model = TrigramModel.fit(trusted, n_shards)
+        costs = concatenate(model.costs.toArrow().to_pylist(), 2)
+        return sorted(zip(*costs)), model.unseen, model.opening
+
+    trusted = documents(spark, [(number, sentence(30)) for number in range(200)])
+    whole = fitted(1)
+    monkeypatch.setattr(kneser_ney, "TRIGRAMS_PER_WORD", 40)
+    assert kneser_ney._layout(trusted, 5).widths.max() >= 5
+    assert fitted(5) == whole
+
+
+def test_single_use_models_score_alike_and_leave_only_their_scores(spark):
+    docs = documents(spark, [(number, sentence(30)) for number in range(40)])
+    before = stored_tables(spark)
+    scores = CrossFittedModel.fit(docs, single_use=True).perplexities(docs, F.col("doc_id"))
+    left = [spark.read.parquet(path).columns for path in stored_tables(spark) - before]
+    assert left == [scores.columns] * 2
+    assert_rows(scores, CrossFittedModel.fit(docs).perplexities(docs, F.col("doc_id")).collect())
+
+
+def test_hashes_are_sorted_exactly_even_if_only_their_lowest_bits_differ():
+    rng = np.random.default_rng(8)
+    keys = np.concatenate([rng.integers(-(2**63), 2**63, 500), rng.integers(-9, 9, 500)])
+    assert np.array_equal(hash_order(keys), np.argsort(keys, kind="stable"))
