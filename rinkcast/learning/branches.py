@@ -7,6 +7,7 @@ Large trees share no parts, so each needs its own copy of the rows. The parts th
 and only one turn's copies are on disk at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkcast.functions.memory import return_spare_memory
 from rinkcast.learning import cuts
 from rinkcast.learning.crown import Crown
 from rinkcast.learning.cuts import CHUNK_CELLS, FEW_ROWS, Cuts, weights_and_sums
@@ -216,29 +218,46 @@ def _send_rows(
             yield keyed_batch(part, pack([shard.features[needed], shard.labels[needed], *own]))
 
 
+def _gather(payloads: Iterable[bytes], edges: np.ndarray) -> list[np.ndarray]:
+    """A part's features, cells, labels and places, from the pieces that ``_send_rows`` made.
+
+    Each piece is added to buffers that grow in place, so that no row is ever held twice.
+    """
+    buffers, n_rows = defaultdict(bytearray), 0
+    for matrix, labels, rows, *others in map(unpack, payloads):
+        columns = matrix, cuts.to_cells(cuts.to_bins(matrix, edges)), labels, rows + n_rows, *others
+        n_rows += len(labels)
+        for at, column in enumerate(columns):
+            buffers[at, column.dtype, column.shape[1:]] += column.tobytes()
+    return [np.frombuffer(own, kind).reshape(-1, *row) for (_, kind, row), own in buffers.items()]
+
+
+def _grow_part(
+    wave: Wave, owners: np.ndarray, part: int, branches: np.ndarray, payloads: Iterable[bytes]
+) -> Iterator[pa.RecordBatch]:
+    matrix, cells, labels, *columns = _gather(payloads, wave.edges)
+    return_spare_memory()
+    places = Places(*columns)
+    entries = dict(positions_by_key(wave.members[owners[places.nodes]]))
+    for member, own in positions_by_key(wave.members[owners[branches]]):
+        found, trees = places.pick(entries.get(member, slice(0))), owners[branches[own]]
+        order = np.lexsort((found.weights, labels[found.rows], found.nodes))
+        rows, nodes, weights = found.pick(order)
+        tallies = wave.tallies(owners[nodes], labels[rows], weights)
+        drawn = _Drawn(rows, weights.astype(np.float64), labels[rows], tallies)
+        sizes = np.diff(np.searchsorted(nodes, branches[own]), append=len(nodes))
+        grower = _Grower(matrix, cells, wave.edges, drawn)
+        grown, gains = grower.grow(sizes, wave.seeds[trees], wave.labels.mean[trees[0]])
+        yield part_row(member, part, grown.to_bytes(grown.by_level(np.arange(len(own)))), gains)
+
+
 def _grow_parts(
     wave: Wave, owners: np.ndarray, parts: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for part, sent in groupby(each_row(batches), itemgetter(0)):
-        pieces, n_rows = [unpack(payload) for _, payload in sent], 0
-        for _, labels, rows, *_ in pieces:
-            rows += n_rows
-            n_rows += len(labels)
-        matrix, labels, *columns = map(np.concatenate, zip(*pieces))
-        del pieces
-        places, cells = Places(*columns), cuts.to_cells(cuts.to_bins(matrix, wave.edges))
         branches = np.flatnonzero(parts == part)
-        entries = dict(positions_by_key(wave.members[owners[places.nodes]]))
-        for member, own in positions_by_key(wave.members[owners[branches]]):
-            found, trees = places.pick(entries.get(member, slice(0))), owners[branches[own]]
-            order = np.lexsort((found.weights, labels[found.rows], found.nodes))
-            rows, nodes, weights = found.pick(order)
-            tallies = wave.tallies(owners[nodes], labels[rows], weights)
-            drawn = _Drawn(rows, weights.astype(np.float64), labels[rows], tallies)
-            sizes = np.diff(np.searchsorted(nodes, branches[own]), append=len(nodes))
-            grower = _Grower(matrix, cells, wave.edges, drawn)
-            grown, gains = grower.grow(sizes, wave.seeds[trees], wave.labels.mean[trees[0]])
-            yield part_row(member, part, grown.to_bytes(grown.by_level(np.arange(len(own)))), gains)
+        yield from _grow_part(wave, owners, part, branches, map(itemgetter(1), sent))
+        return_spare_memory()
 
 
 def grow_branches(

@@ -1,5 +1,7 @@
 """Trees without a depth limit: their cuts against brute force, and their leaves."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from rinkcast.functions.splits import Draw
 from rinkcast.learning import branches, crown, cuts, groves
 from rinkcast.learning.forest import RandomForest
-from rinkcast.learning.shards import N_QUANTILES, TrainingData, unpack
+from rinkcast.learning.shards import N_QUANTILES, TrainingData, pack, unpack
 from rinkcast.learning.waves import Wave, times_drawn
 from rinkcast.plans.training import full_depth_forest
 from rinkcast.statements import statement
@@ -225,3 +227,14 @@ def test_every_task_of_a_crown_holds_one_shard(awkward):
     with TrainingData(awkward.examples, 2, n_shards=12) as data:
         tasks = data.keyed_shards().selectExpr("spark_partition_id()")
         assert_rows(tasks, [(task,) for task in range(12)])
+
+
+def test_a_part_never_holds_its_rows_twice():
+    matrix, rows = np.random.default_rng(9).random((100, 500), np.float32), np.arange(100)
+    pieces = [pack([matrix, rows / 2, rows, rows, rows])] * 50
+    tracemalloc.start()
+    features, _, _, places, *_ = branches._gather(pieces, np.sort(matrix[:31], axis=0))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(features[places], np.tile(matrix, (50, 1)))
+    assert places.max() == 4999 and peak < 2 * features.nbytes
