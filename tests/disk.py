@@ -4,13 +4,13 @@ import time
 from pathlib import Path
 from urllib.parse import urlparse
 
-from rinkcast.session import shared_folder
+from rinkcast.session import working_table
 
 
 def stored_tables(spark):
     """The folders of all working tables."""
-    shared_folder(spark)
-    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    table = working_table(spark.range(1))
+    folder = Path(urlparse(table.inputFiles()[0]).path).parents[1]
     return set(map(str, folder.glob("rinkcast-*")))
 
 
