@@ -4,13 +4,14 @@ import time
 from pathlib import Path
 from urllib.parse import urlparse
 
-from rinkcast.session import working_table
+from rinkcast.session import scratch_tables, working_table
 
 
 def stored_tables(spark):
     """The folders of all working tables."""
-    table = working_table(spark.range(1))
-    folder = Path(urlparse(table.inputFiles()[0]).path).parents[1]
+    with scratch_tables():
+        table = working_table(spark.range(1))
+        folder = Path(urlparse(table.inputFiles()[0]).path).parents[1]
     return set(map(str, folder.glob("rinkcast-*")))
 
 

@@ -155,7 +155,7 @@ def test_dividing_common_words_among_shards_changes_no_cost(spark, monkeypatch):
     trusted = documents(spark, [(number, sentence(30)) for number in range(200)])
     whole = fitted(1)
     monkeypatch.setattr(kneser_ney, "TRIGRAMS_PER_WORD", 40)
-    assert kneser_ney._layout(trusted, 5).widths.max() >= 5
+    assert kneser_ney._layout(trusted.select("text"), 5).widths.max() >= 5
     assert fitted(5) == whole
 
 
