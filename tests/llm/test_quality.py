@@ -2,15 +2,18 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rinkcast.llm import kneser_ney
-from rinkcast.llm.count_runs import add_up, concatenate, hash_order
+from rinkcast.llm.count_runs import add_up, concatenate, hash_order, pack
 from rinkcast.llm.kneser_ney import FALLBACK_DISCOUNTS, TrigramModel
 from rinkcast.llm.quality import (
     CrossFittedModel,
@@ -18,6 +21,7 @@ from rinkcast.llm.quality import (
     score_quality,
     trusted_documents,
 )
+from rinkcast.llm.trigram_shards import Layout
 from rinkcast.llm.words import NOT_WHITE_SPACE, Words
 from rinkcast.sources.tables import small_table
 from tests.disk import stored_tables
@@ -172,3 +176,37 @@ def test_hashes_are_sorted_exactly_even_if_only_their_lowest_bits_differ():
     rng = np.random.default_rng(8)
     keys = np.concatenate([rng.integers(-(2**63), 2**63, 500), rng.integers(-9, 9, 500)])
     assert np.array_equal(hash_order(keys), np.argsort(keys, kind="stable"))
+
+
+def peak_bytes(batches):
+    tracemalloc.start()
+    try:
+        assert sum(map(len, batches))
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_counts_several_shards_in_the_room_of_one():
+    layout = Layout(3, np.array([kneser_ney.BEGIN]), np.array([1]))
+    runs = list(layout.runs(*np.random.default_rng(8).integers(-(2**63), 2**63, (3, 300_000))))
+    one, three = (
+        peak_bytes(kneser_ney._each_shard(layout, kneser_ney._parts_of_sums, own))
+        for own in (runs[:1], runs)
+    )
+    assert len(runs) == 3 and three < 1.1 * one
+
+
+def test_loading_a_shard_takes_under_three_times_its_size():
+    keys = np.sort(np.random.default_rng(8).integers(-(2**63), 2**63, (20, 20_000)))
+    runs = [pack(0, kneser_ney._COSTS, [own, np.ones_like(own)]) for own in keys]
+    texts = pa.record_batch({"key": [1], "text": ["a b"]})
+    runs += kneser_ney._request(np.ones(1, np.int32), [texts])
+    assert peak_bytes(kneser_ney._answer(runs)) < 3 * (2 * keys.nbytes)
+
+
+def test_stored_costs_pass_through_no_second_compressor(spark):
+    model = TrigramModel.fit(documents(spark, [(1, "a b c")]), 1)
+    (file,) = model.costs.inputFiles()
+    stored = pq.read_metadata(urlparse(file).path).row_group(0)
+    assert {stored.column(at).compression for at in range(stored.num_columns)} == {"UNCOMPRESSED"}
