@@ -31,7 +31,7 @@ from rinkcast.plans.seasons import (
 from rinkcast.schemas import METRICS
 from rinkcast.session import job_folder, materialize, run_together
 from rinkcast.settings import DEFAULTS, LATER_METRICS, LOOKBACKS, Settings
-from rinkcast.sources.store import read_stored, replace_table
+from rinkcast.sources.store import read_stored, replace_matrix, replace_table
 from rinkcast.sources.tables import read_table
 
 _NAME_SUMMARY_COLUMNS = ("games", "goals", "assists", "faceoffs_won")
@@ -61,7 +61,7 @@ def store_lookbacks(panel: PlayerPanel, folder: str, labelled: bool) -> None:
         slots = {name: at for at, name in enumerate(_column_names(dataset.feature_names))}
         features = [f"features[{slots[name]}] AS {quoted(name)}" for name in sorted(slots)]
         wide = rows.selectExpr("* EXCEPT (features)", *features)
-        replace_table(wide, f"{folder}/lookback_{lookback}")
+        replace_matrix(wide, f"{folder}/lookback_{lookback}", rows.drop("features").columns)
 
     run_together(panel.histories.sparkSession, [partial(store, lookback) for lookback in LOOKBACKS])
 

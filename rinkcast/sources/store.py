@@ -24,6 +24,16 @@ _NUMBERING = threading.Lock()
 # Marks a version of an ``UpsertTable`` that holds all of its rows.
 _WHOLE = "_WHOLE"
 
+# With hundreds of numbers a row, a dictionary and statistics for each column cost more than
+# compressing whole pages of plain values, which take about the same room.
+_MANY_NUMBERS = {
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+}
+
 
 def _versions(spark: SparkSession, path: str, holding: str = "") -> list[int]:
     """The numbers of a table's version folders, or of those ``holding`` a name, in order."""
@@ -74,6 +84,16 @@ def replace_table(rows: DataFrame, path: str) -> None:
     write_version(rows.sparkSession, rows.write.format("parquet"), path)
 
 
+def replace_matrix(rows: DataFrame, path: str, keys: Iterable[str]) -> None:
+    """``replace_table`` for hundreds of number columns, which readers filter only by ``keys``.
+
+    Only the keys get the statistics by which a reader skips pages.
+    """
+    statistics = {f"parquet.column.statistics.enabled#{key}": True for key in keys}
+    writer = rows.write.format("parquet").options(**_MANY_NUMBERS, **statistics)
+    write_version(rows.sparkSession, writer, path)
+
+
 def read_stored(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 from rinkcast.operators.histories import SUMMARY_COLUMNS
 from rinkcast.plans.archive import Archive
 from rinkcast.plans.datasets import PlayerPanel
+from rinkcast.plans.features import training_sets
 from rinkcast.plans.upkeep import SeasonStore
 from rinkcast.settings import DEFAULTS
 from rinkcast.sources import store
+from tests.support import newest
 
 
 def test_a_reader_of_careers_decodes_a_few_megabytes_at_a_time(spark):
@@ -41,3 +43,15 @@ def test_examples_are_stored_with_one_shuffle_before_they_widen(
     SeasonStore(spark, str(tmp_path)).add(Archive.read(spark, rough_dir))
     plan = plans[f"{tmp_path}/examples"]
     assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(player_id" in plan
+
+
+def test_stored_features_need_no_dictionaries_and_only_keys_have_statistics(
+    spark, rough_dir, tmp_path
+):
+    training_sets(spark, rough_dir, str(tmp_path))
+    files = map(pq.read_metadata, newest(tmp_path / "training_sets/lookback_1").glob("*.parquet"))
+    group = next(file for file in files if file.num_rows).row_group(0)
+    columns = [group.column(at) for at in range(group.num_columns)]
+    assert len(columns) > 735 and not any(column.has_dictionary_page for column in columns)
+    bounded = [own.path_in_schema for own in columns if own.statistics and own.statistics.min]
+    assert {"player_id", "season"} <= set(bounded) <= {"player_id", "season", "label"}
