@@ -21,7 +21,7 @@ from rinkcast.llm.quality import (
     score_quality,
     trusted_documents,
 )
-from rinkcast.llm.trigram_shards import Layout
+from rinkcast.llm.trigram_shards import Layout, indexed_lookup
 from rinkcast.llm.words import NOT_WHITE_SPACE, Words
 from rinkcast.sources.tables import small_table
 from tests.disk import stored_tables
@@ -210,3 +210,43 @@ def test_stored_costs_pass_through_no_second_compressor(spark):
     (file,) = model.costs.inputFiles()
     stored = pq.read_metadata(urlparse(file).path).row_group(0)
     assert {stored.column(at).compression for at in range(stored.num_columns)} == {"UNCOMPRESSED"}
+
+
+def test_all_passes_together_make_each_ngram_once(monkeypatch):
+    extended, n_made = kneser_ney.extended, []
+
+    def counting(keys, words):
+        n_made.append(len(keys))
+        return extended(keys, words)
+
+    monkeypatch.setattr(kneser_ney, "extended", counting)
+    texts = pa.record_batch({"key": [1, 2], "text": [" ".join(VOCABULARY), None]})
+    runs = [run for own in kneser_ney._turns(8, 4) for run in kneser_ney._request(1 * own, [texts])]
+    n_lookups = sum(batch["n_lookups"].to_numpy().sum() for batch in kneser_ney._answer(runs))
+    assert sum(n_made) == n_lookups == 3 * (len(VOCABULARY) + 1)
+
+
+def test_fitting_stores_no_row_for_each_word_in_each_shard(spark, monkeypatch):
+    store, n_rows, rng = kneser_ney.store, [], random.Random(9)
+
+    def storing(rows, *options):
+        stored = store(rows, *options)
+        n_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(kneser_ney, "store", storing)
+    words = [f"v{number}" for number in range(1000)]
+    TrigramModel.fit(documents(spark, [(1, " ".join(rng.choices(words, k=20_000)))]), 4)
+    assert max(n_rows) < 1.1 * len(words)
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 2, 5000])
+@pytest.mark.parametrize("span", [(-(2**63), 2**63), (2**61, 2**62), (-9, 9)])
+def test_an_indexed_lookup_equals_a_dictionary(n_keys, span):
+    rng = np.random.default_rng(8)
+    keys = rng.integers(*span, n_keys)
+    keys = np.unique(np.concatenate([keys, keys[2:50] ^ 1, keys[2:50] ^ 2]))
+    table = {key: at + 1 for at, key in enumerate(keys.tolist())}
+    wanted = np.concatenate([keys, keys ^ 4, rng.integers(*span, 99), [-(2**63), 0, 2**63 - 1]])
+    found = indexed_lookup(keys, np.arange(len(keys)) + 1)(wanted)
+    assert found.tolist() == [table.get(key, 0) for key in wanted.tolist()]
