@@ -208,3 +208,43 @@ def test_a_run_names_a_line_once_for_all_its_keys():
     (run,) = Exchange(1, 56).runs(0, [keys, nodes])
     ((*_, arrived),) = Exchange.arrivals([run])
     assert run["lengths"].to_pylist() == [[5000, 50, 50]] and np.array_equal(arrived, [keys, nodes])
+
+
+def test_a_key_travels_in_about_five_bytes_and_is_hardly_ever_shared_by_chance():
+    rng, classes = random.Random(10), length_classes(16)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzéж", k=280)) for _ in range(2000)]
+    lines.append(f".{lines[0]}.")
+    lines = pa.record_batch({"node": np.arange(len(lines)) + (7 << 33), "line": lines})
+    turn, n_keys = segments.Pass(classes, 0, 1, 0), len(segment_keys(lines["line"], classes)[0])
+    runs = pa.concat_batches(list(segments._send_keys(turn, turn.exchange(20), [lines])))
+    assert runs.nbytes < 5.2 * n_keys
+    runs = runs.sort_by([("shard", "ascending"), ("kind", "ascending")])
+    members = pa.concat_batches(list(segments._shared_keys([runs])))
+    assert set(members["node"].to_numpy() - (7 << 33)) == {0, 2000}
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 3, 9])
+def test_copies_merge_into_their_first_wherever_a_batch_ends(batch_rows):
+    # The digest, doc_id, line and n_rows. Two lines agree in the first half of their digests.
+    given = [(1, 1, 5, "a", 1), (1, 2, 4, "b", 1), (1, 1, 7, None, 0), (1, 1, None, "a", 1)]
+    given += [(1, 2, 6, "b", 1), (2, 1, 3, None, 0), (2, 1, 2, "c", 200), (2, 1, 1, "c", 1)]
+    names = ["hash_1", "hash_2", "place", "line", "n_rows"]
+    rows = pa.Table.from_pylist([dict(zip(names, row), place={"doc_id": row[2]}) for row in given])
+    merged = pa.Table.from_batches(line_dedup._merge_sorted(rows.to_batches(batch_rows)))
+    found = [(row["place"]["doc_id"], row["line"], row["n_rows"]) for row in merged.to_pylist()]
+    expected = [(None, "a", 2), (4, "b", 2), (1, "c", 201)]
+    expected += [(doc_id, None, 0) for doc_id in (2, 3, 5, 6, 7)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_a_common_line_is_spread_and_its_repeats_are_known_without_splitting_again(
+    spark, many_partitions
+):
+    text = "concat('own ', id % 1500, '\\nfooter') AS text"
+    docs = spark.range(3000, numPartitions=4).selectExpr("nullif(id % 1500, 700) AS doc_id", text)
+    repeats = line_dedup.find_repeated_lines(docs)
+    assert "split(" not in repeats._jdf.queryExecution().optimizedPlan().toString()
+    expected = [(doc_id, 1, None, 1, False) for doc_id in range(1500) if doc_id != 700]
+    assert_rows(repeats.drop("text_key"), expected)
+    dealt = line_dedup._dealt_occurrences(docs).selectExpr("spark_partition_id() AS task")
+    assert max(size for _, size in dealt.groupBy("task").count().collect()) < 2000
